@@ -1,0 +1,28 @@
+"""Deduplication across batches."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobloom.cleaning.duplicates import dedup_by_id, dedup_by_listing
+from jobloom.operators.joins import unseen
+from jobloom.schemas import LISTING_COLUMNS, RAW_POSTINGS
+from jobloom.sources.batches import AppendTable
+
+_COLUMNS = {name: RAW_POSTINGS[name] for name in ("seq", "job_id", *LISTING_COLUMNS)}
+
+
+class SightingLedger:
+    """Remembers, for good, the id and listing of each row that was the first with its id.
+
+    If batches come in ``seq`` order, their first sightings are together exactly what ``deduplicate`` keeps of
+    all their rows. Streaming ``dropDuplicates`` could not promise that: it keeps any one row of a batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._seen = AppendTable(spark, path, _COLUMNS)
+
+    def first_sightings(self, raw: DataFrame, batch: int) -> DataFrame:
+        """Record a batch and return its rows that no earlier row hides. Repeating a batch gives the same rows."""
+        history = self._seen.history(batch)
+        new_ids = self._seen.write(unseen(dedup_by_id(raw.select(*_COLUMNS)), history, ["job_id"]), batch)
+        new_listings = unseen(dedup_by_listing(new_ids), history, LISTING_COLUMNS)
+        return raw.join(new_listings.select("seq"), "seq", "left_semi")

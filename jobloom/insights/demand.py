@@ -1,5 +1,6 @@
 """Which roles, work modes and skills employers ask for, and how that changes."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.dates import month_label, posted_within, week_start
 from jobloom.functions.numbers import growth_index, percent, rounded, share
+from jobloom.functions.text import column
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import ranked, top
 from jobloom.rules import AI_SKILLS, RECENT_DAYS
@@ -56,10 +58,17 @@ def remote_work_trend(postings: DataFrame) -> DataFrame:
 
 
 def widen_remote_work_trend(trend: DataFrame, modes: Sequence[str] | None = None) -> DataFrame:
-    """The trend with one row per month, ascending, and one share column per given or observed mode."""
+    """The trend with one row per month, ascending, and one share column per given or observed mode.
+
+    Column names ignore case, so a mode that differs from an earlier one only in case gets a numbered suffix.
+    """
     shares = trend.groupBy("month").pivot("remote_type", list(modes) if modes else None).agg(F.max("share_pct"))
-    filled = shares.toDF(*[f"_{place}" for place in range(len(shares.columns))]).fillna(0.0)
-    return filled.orderBy("_0").toDF(*shares.columns)
+    names, uses = [], Counter()
+    for name in shares.columns:
+        names.append(f"{name}_{uses[name.lower()]}" if uses[name.lower()] else name)
+        uses[name.lower()] += 1
+    filled = [F.zeroifnull(column(name)).alias(name) for name in names[1:]]
+    return shares.toDF(*names).select("month", *filled).orderBy("month")
 
 
 def hiring_velocity(postings: DataFrame) -> DataFrame:

@@ -53,11 +53,13 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(left, right, [*keys, *salts]).drop(*salts)
 
 
-def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key, nulls being equal, is absent from a much larger history.
+def unseen(rows: DataFrame, history: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key, nulls being equal, is absent from a much larger history, if there is one.
 
     If the rows are few, their keys are sent to the history's scan and the history is not shuffled.
     """
+    if history is None:
+        return rows
     batch = measure(rows)
     known = history.select(*keys)
     if batch.fits_broadcast:
