@@ -1,0 +1,10 @@
+"""Expressions over arrays that hold no value twice."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def jaccard(one: Column, other: Column) -> Column:
+    """The members that both sets have, divided by those that either has."""
+    shared = F.size(F.array_intersect(one, other))
+    return F.try_divide(shared, F.size(one) + F.size(other) - shared)

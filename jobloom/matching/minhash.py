@@ -1,0 +1,48 @@
+"""MinHash band keys: sets that are similar enough very likely share one, and others rarely do."""
+
+import math
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from jobloom.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_MEMBERS_AT_ONCE = 256
+
+
+def band_keys(members: Column, band_size: Column, similarity: float, miss_rate: float) -> Column:
+    """The keys of a non-empty set of 64-bit hashes, each key combining ``band_size`` minimum hashes.
+
+    There are enough bands that two sets with the given Jaccard similarity fail to share a key only at
+    ``miss_rate``. Longer bands need more of them, but let fewer dissimilar sets meet. Size 0 gives one common key.
+    """
+
+    def keys_of(sets: pa.Array, sizes: pa.Array) -> pa.Array:
+        bands_of = cache(lambda size: _band_multipliers(size, similarity, miss_rate))
+        keys = [
+            _keys(members.values.to_numpy().view(np.uint64), bands_of(size))
+            for members, size in zip(sets, sizes.to_pylist())
+        ]
+        return pa.array(keys, pa.list_(pa.int64()))
+
+    return F.arrow_udf(keys_of, "array<bigint>")(members, band_size)
+
+
+def _band_multipliers(size: int, similarity: float, miss_rate: float) -> np.ndarray:
+    """One odd multiplier, which permutes the 64-bit hashes, for each band and place in the band."""
+    band_miss = 1 - similarity**size
+    bands = math.ceil(math.log(miss_rate) / math.log(band_miss)) if band_miss else 1
+    return np.random.PCG64(size).random_raw((bands, size)) | np.uint64(1)
+
+
+def _keys(members: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    lowest = np.full(multipliers.shape, np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(members), _MEMBERS_AT_ONCE):
+        permuted = members[start : start + _MEMBERS_AT_ONCE, None, None] * multipliers
+        np.minimum(lowest, permuted.min(axis=0), out=lowest)
+    return lowest.sum(axis=1).view(np.int64)

@@ -45,9 +45,15 @@ def join_lookup(
 
 
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of two large tables. The matches of a key that is hot on either side spread over many tasks."""
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    left, right, left_salts = _salt(left, right, keys, hot_left, "_left_salt")
+    """Inner join in which a key may be hot on either side or both; pass the smaller side second.
+
+    Unless that side is small enough to broadcast, a hot key's matches are cut into a grid of tasks.
+    """
+    smaller = measure(right)
+    if smaller.fits_broadcast:
+        return join_on(left, F.broadcast(smaller.rows), keys)
+    hot_left, hot_right = hot_keys(left, keys), hot_keys(smaller.rows, keys)
+    left, right, left_salts = _salt(left, smaller.rows, keys, hot_left, "_left_salt")
     right, left, right_salts = _salt(right, left, keys, hot_right, "_right_salt")
     salts = [*left_salts, *right_salts]
     return join_on(left, right, [*keys, *salts]).drop(*salts)

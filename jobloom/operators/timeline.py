@@ -78,6 +78,12 @@ class Timeline:
         return replace(self, _rows=rows)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 in the given order, without sorting a large table in one task."""
+    timeline = Timeline.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    return timeline.with_total_before(name, F.lit(1)).rows.drop("_all")
+
+
 def _last_before(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

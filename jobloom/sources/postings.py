@@ -9,7 +9,7 @@ from jobloom.concurrency import run_together
 from jobloom.functions.fields import typed_field
 from jobloom.functions.text import column
 from jobloom.operators.joins import join_lookup
-from jobloom.operators.timeline import Timeline
+from jobloom.operators.timeline import numbered
 from jobloom.schemas import CLEANED_POSTINGS, RAW_POSTINGS
 from jobloom.sources.csv_datasets import read_csv, read_csv_text, write_csv
 from jobloom.sources.files import Location
@@ -53,8 +53,8 @@ def export_curated(postings: DataFrame, skills: DataFrame, postings_path: str, s
 
 def numbered_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file_path`` below a path with its ``file_no``, counted from 0 in path order. No content is read."""
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", F.lit(0).alias("listing"))
-    return Timeline.of(files, ["listing"], ["file_path"]).with_total_before("file_no", F.lit(1)).rows.drop("listing")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return numbered(files, ["file_path"], "file_no")
 
 
 def _with_seq(scan: DataFrame, path: str, row_no: Column) -> DataFrame:

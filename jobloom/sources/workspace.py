@@ -4,6 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,7 +48,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint`` but columnar, for wide rows that later steps read only in part."""
+    """Like ``checkpoint``, but as a Parquet table: for wide rows that are read only in part, and for loops.
+
+    A checkpoint inherits Spark's size estimate. In a loop with joins that estimate is raised to a power on every
+    pass, until planning stalls on the arithmetic; a table has its real size.
+    """
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -55,7 +60,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows with their size. Retried tasks can only make the figures too high."""
+    """Stored rows with their size. Retried tasks can only make the figures too high."""
 
     rows: DataFrame
     count: int
@@ -65,12 +70,16 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.bytes <= broadcast_bytes(self.rows.sparkSession)
 
+    def hinted(self, alike: DataFrame) -> DataFrame:
+        """Mark a table of about this size for broadcast if that fits; iterations then need not measure again."""
+        return F.broadcast(alike) if self.fits_broadcast else alike
+
 
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint the rows and take their size in the same pass, to choose how to go on."""
+def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Store the rows and take their size in the same pass, to choose how to go on."""
     size = Observation()
     row_bytes = sum(map(_field_bytes, rows.schema), F.lit(0).cast("bigint"))
-    stored = checkpoint(rows.observe(size, F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")))
+    stored = store(rows.observe(size, F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")))
     figures = size.get
     return Measured(stored, figures["count"], figures["bytes"] or 0)
 
