@@ -12,8 +12,6 @@ from jobloom.functions.text import look_up
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.quantiles import salary_medians
 
-FEATURE_COLUMNS = ("seniority_rank", "salary_vs_median_pct", "is_high_growth_role", "is_fresh_posting", "hiring_tier")
-
 
 def rank_seniority(postings: DataFrame, levels: Sequence[str] = rules.SENIORITY_LEVELS) -> DataFrame:
     """Add ``seniority_rank``: the level's place on the career ladder, from 1."""

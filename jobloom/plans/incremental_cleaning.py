@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.cleaning.features import FEATURE_COLUMNS, engineer_features
+from jobloom.cleaning.features import engineer_features
 from jobloom.cleaning.ledger import SightingLedger
 from jobloom.cleaning.steps import CleaningOptions, clean_rows
 from jobloom.operators.quantiles import exact_quantiles
-from jobloom.schemas import CLEANED_POSTINGS
+from jobloom.schemas import CLEANED_ROWS
 from jobloom.sources.batches import AppendTable, DoneMarkers
 
-_KEPT_ROWS = {name: kind for name, kind in CLEANED_POSTINGS.items() if name not in FEATURE_COLUMNS}
 _SALARY_COUNTS = {"role_category": "string", "salary_midpoint": "double", "postings": "bigint"}
 
 
@@ -24,7 +23,7 @@ class IncrementalCleaning:
     def __init__(self, spark: SparkSession, folder: str, options: CleaningOptions):
         self._options = options
         self._ledger = SightingLedger(spark, f"{folder}/sightings")
-        self._kept = AppendTable(spark, f"{folder}/postings", _KEPT_ROWS)
+        self._kept = AppendTable(spark, f"{folder}/postings", CLEANED_ROWS)
         self._salaries = AppendTable(spark, f"{folder}/salary_counts", _SALARY_COUNTS)
         self._begun = DoneMarkers(spark, f"{folder}/begun")
         self._done = DoneMarkers(spark, folder)

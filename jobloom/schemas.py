@@ -48,7 +48,8 @@ ARCHIVE_POSTINGS = {
     "date_posted": "date",
 }
 
-CLEANED_POSTINGS = {
+# A posting after the steps that look at one row only.
+CLEANED_ROWS = {
     "seq": "bigint",
     **ARCHIVE_POSTINGS,
     "year_month": "string",
@@ -61,6 +62,10 @@ CLEANED_POSTINGS = {
     "requires_sql": "boolean",
     "requires_cloud": "boolean",
     "requires_llm": "boolean",
+}
+
+CLEANED_POSTINGS = {
+    **CLEANED_ROWS,
     "seniority_rank": "int",
     "salary_vs_median_pct": "double",
     "is_high_growth_role": "boolean",
