@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobloom.cleaning.duplicates import dedup_by_id
 from jobloom.cleaning.skill_lists import SkillRules, explode_skills, rules_table
-from jobloom.functions.dates import is_older_than
+from jobloom.functions.dates import date_literal, is_older_than
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import first_per_key
 from jobloom.rules import MAX_AGE_DAYS, SKILL_RULES
@@ -51,7 +51,7 @@ def expire(stored: ArchiveTables, as_of: datetime, max_age_days: int = MAX_AGE_D
 
     A skill row goes with its posting; only one without a posting is judged by its own date.
     """
-    age = F.datediff(F.lit(as_of.date().isoformat()).cast("date"), "date_posted")
+    age = F.datediff(date_literal(as_of.date()), "date_posted")
     postings = stored.postings.where(~is_older_than(F.col("date_posted"), as_of, max_age_days))
     dates = stored.postings.select("job_id", F.col("date_posted").alias("posting_date"))
     expired = is_older_than(F.coalesce("posting_date", "date_posted"), as_of, max_age_days)

@@ -1,6 +1,6 @@
 """Calendar expressions. None depends on the session's time zone."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ DAY_SECONDS = 24 * 60 * 60
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. It is sent as text, since a Python date would pass through the JVM's own time zone."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def parse_date(text: Column) -> Column:
     """The date that a text spells exactly as ``yyyy-MM-dd``, else null."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
@@ -33,7 +38,7 @@ def is_older_than(day: Column, as_of: datetime, days: int) -> Column:
     """Whether a date's midnight lies more than ``days`` days before ``as_of``."""
     limit = as_of - timedelta(days=days)
     first_kept = limit.date() if limit.time() == time.min else limit.date() + timedelta(days=1)
-    return day < F.lit(first_kept.isoformat()).cast("date")
+    return day < date_literal(first_kept)
 
 
 def posted_within(days: int) -> Column:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.market import employers, pay, vacancies
-from jobloom.sources.tables import read_table
+from jobloom.market import employers, pay, summaries, vacancies
+from jobloom.sources.tables import read_table, write_table
+from jobloom.sources.workspace import scratch_folder
 
 
 def company_hiring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +42,17 @@ def open_postings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return vacancies.open_postings_daily(read_table(spark, data_dir, "raw_postings"))
 
 
+def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store monthly salary summaries, and from them alone estimate percentiles per role and location."""
+    path = f"{scratch_folder(spark, 'summaries')}/salaries"
+    return summaries.salary_percentiles(write_table(summaries.summarize_salaries(_postings(spark, data_dir)), path))
+
+
+def approx_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store weekly employer summaries, and from them alone estimate how many companies hire for each role."""
+    path = f"{scratch_folder(spark, 'summaries')}/employers"
+    return summaries.hiring_companies(write_table(summaries.summarize_employers(_postings(spark, data_dir)), path))
+
+
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archive_postings")

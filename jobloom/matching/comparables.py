@@ -36,7 +36,7 @@ def comparable_postings(postings: DataFrame, skills: DataFrame, k: int = 5, qual
     profiles = stage(
         postings.dropna(subset=["role_category", "seniority"])
         .select("job_id", "salary_midpoint", F.xxhash64("role_category", "seniority").alias("market"))
-        .join(skill_codes(skills, skill_vocabulary(skills)), "job_id")
+        .join(skill_codes(skills, skill_vocabulary(skills), "job_id"), "job_id")
     )
     salaried = top(profiles.dropna(subset="salary_midpoint"), k, "job_id", by=["market", "codes"]).drop("rank")
     root = {"node": F.col("market"), "used": F.lit(0)}
@@ -116,7 +116,7 @@ def _scan_whole(seekers: DataFrame, salaried: DataFrame, k: int) -> DataFrame:
     probes = seekers.select("job_id", "market", "codes", "best", F.posexplode("codes").alias("skipped", "code"))
     probes = probes.where((F.size("codes") - F.col("skipped")) / F.size("codes") >= _to_beat(k))
     holders = salaried.select("market", F.explode("codes").alias("code"), _candidate().alias("candidate"))
-    first_shared = F.array_min(F.array_intersect("codes", "candidate.codes"))
+    first_shared = F.array_max(F.array_intersect("codes", "candidate.codes"))
     met = join_skewed(holders, probes, ["market", "code"]).where(F.col("code") == first_shared)
     closest = top(met.withColumn("match", _match(F.col("candidate"))), k, "match", by=["job_id"])
     return _merge(closest, F.array("match"), k)

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def range_number(rows: DataFrame, order: Column, ranges: int) -> Column:
-    """An expression that puts each row in one of ``ranges`` about equally large ranges of ``order``, from 0."""
-    fractions = [cut / ranges for cut in range(1, ranges + 1)]
-    upper_ends = rows.select(F.percentile_approx(order, fractions, 100)).first()[0] or []
-    return sum(((order > end).cast("int") for end in upper_ends[:-1]), F.lit(0))
+def consecutive_ranges(rows: DataFrame, order: Column, count: int) -> list[Column]:
+    """Conditions for ``count`` about equally large ranges of a non-null ``order``. Each row meets exactly one."""
+    fractions = [cut / count for cut in range(1, count + 1)]
+    cuts = (rows.select(F.percentile_approx(order, fractions, 100)).first()[0] or [])[:-1]
+    after = [F.lit(True)] + [order > cut for cut in cuts]
+    until = [order <= cut for cut in cuts] + [F.lit(True)]
+    return [lower & upper for lower, upper in zip(after, until)]

@@ -14,14 +14,25 @@ from jobloom.sources.workspace import Measured, checkpoint, measure
 _SKILL_SETS = "skills array<string>, set_size int, job_count bigint, support double"
 
 
+def common_skills(skills: DataFrame, min_jobs: int) -> Measured:
+    """The skills that at least ``min_jobs`` jobs ask for, with that ``count``."""
+    return measure(skills.groupBy("skill").count().where(F.col("count") >= min_jobs))
+
+
+def skill_lists(skills: DataFrame, common: Measured) -> DataFrame:
+    """One row per job that asks for any of the common skills, with these as its sorted ``items``."""
+    asked = join_lookup(skills.select("job_id", "skill"), common, ["skill"], "left_semi")
+    return asked.groupBy("job_id").agg(F.sort_array(F.collect_set("skill")).alias("items"))
+
+
 def skill_ties(skills: DataFrame, min_shared: int = MIN_SKILL_POSTINGS) -> DataFrame:
     """The pairs ``skill_a`` < ``skill_b`` that at least ``min_shared`` jobs ask for, with their ``shared_jobs``."""
-    return _ties(skills, _common_skills(skills, min_shared), min_shared)
+    return _ties(skills, common_skills(skills, min_shared), min_shared)
 
 
 def skill_pair_network(skills: DataFrame, min_shared: int = MIN_SKILL_POSTINGS) -> DataFrame:
     """The ties with each skill's own job count, and the lift and Jaccard index that measure their strength."""
-    common = _common_skills(skills, min_shared)
+    common = common_skills(skills, min_shared)
     pairs = _ties(skills, common, min_shared)
     for end in ("a", "b"):
         pairs = pairs.join(common.hinted(common.rows.toDF(f"skill_{end}", f"jobs_{end}")), f"skill_{end}")
@@ -71,15 +82,7 @@ def frequent_skill_sets(skills: DataFrame, min_jobs: int = MIN_SKILL_POSTINGS, o
     )
 
 
-def _common_skills(skills: DataFrame, min_jobs: int) -> Measured:
-    return measure(skills.groupBy("skill").count().where(F.col("count") >= min_jobs))
-
-
 def _ties(skills: DataFrame, common: Measured, min_shared: int) -> DataFrame:
     """Rarer skills cannot be part of a tie, so they leave each job's list before anything is counted."""
-    lists = (
-        join_lookup(skills.select("job_id", "skill"), common, ["skill"], "left_semi")
-        .groupBy("job_id")
-        .agg(F.sort_array(F.collect_set("skill")).alias("items"), F.lit(1).alias("weight"))
-    )
-    return count_together(lists).where(F.col("weight") >= min_shared).toDF("skill_a", "skill_b", "shared_jobs")
+    pairs = count_together(skill_lists(skills, common).withColumn("weight", F.lit(1)))
+    return pairs.where(F.col("weight") >= min_shared).toDF("skill_a", "skill_b", "shared_jobs")

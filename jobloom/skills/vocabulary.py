@@ -1,4 +1,4 @@
-"""Skills as small numbers, for work that handles each job's skills as one compact set."""
+"""Skills as small numbers, for work that handles the skills of a job or an employer as one compact set."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,13 @@ from jobloom.operators.timeline import numbered
 from jobloom.sources.workspace import Measured, measure
 
 
-def skill_vocabulary(skills: DataFrame, min_jobs: int = 1) -> Measured:
-    """The skills of at least ``min_jobs`` jobs, with their ``count`` and a ``code`` from 0, rarest first."""
-    counts = skills.groupBy("skill").count().where(F.col("count") >= min_jobs)
-    return measure(numbered(counts, ["count", "skill"], "code").withColumn("code", F.col("code").cast("int")))
+def skill_vocabulary(skills: DataFrame) -> Measured:
+    """Each ``skill`` with a ``code`` from 0, commonest first and then in code-point order."""
+    counts = skills.groupBy("skill").agg((-F.count("*")).alias("rarity"))
+    return measure(numbered(counts, ["rarity", "skill"], "code").select("skill", F.col("code").cast("int")))
 
 
-def skill_codes(skills: DataFrame, vocabulary: Measured) -> DataFrame:
-    """One row per job with any skill of the vocabulary, holding their ascending ``codes``."""
-    coded = join_lookup(skills.select("job_id", "skill"), vocabulary, ["skill"])
-    return coded.groupBy("job_id").agg(F.sort_array(F.collect_set("code")).alias("codes"))
+def skill_codes(skills: DataFrame, vocabulary: Measured, owner: str) -> DataFrame:
+    """One row per value of the ``owner`` column, with the ``codes`` of its skills, rarest first."""
+    coded = join_lookup(skills.select(owner, "skill"), vocabulary, ["skill"])
+    return coded.groupBy(owner).agg(F.sort_array(F.collect_set("code"), asc=False).alias("codes"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.ranges import range_number
+from jobloom.operators.ranges import consecutive_ranges
 from jobloom.sources.files import Location
 from jobloom.streaming.job import StreamJob
 
@@ -28,8 +28,9 @@ def backfill(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int =
     for name, rows in tables.items():
         order = _DELIVERY_ORDER[name]
         position = F.xxhash64(order) if dict(rows.dtypes)[order] == "string" else F.col(order)
-        numbered = rows.withColumn("delivery", range_number(rows, position, deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{waiting}/{name}")
+        ranges = consecutive_ranges(rows, position, deliveries)
+        number = F.coalesce(*[F.when(in_range, delivery) for delivery, in_range in enumerate(ranges)])
+        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{waiting}/{name}")
 
     for delivery in range(deliveries):
         for name in tables:
