@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.archive import history, upkeep
-from jobloom.cleaning.queries import folder_options
+from jobloom.cleaning.steps import folder_options
 from jobloom.plans.archive_jobs import Archive
 from jobloom.plans.cleaning_job import Cleaning
 from jobloom.rules import SNAPSHOT_TIME

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.cleaning import audit, duplicates, features, salaries, skill_lists, standardize, validation
-from jobloom.cleaning.steps import CleaningOptions
+from jobloom.cleaning.steps import folder_options
 from jobloom.plans import cleaning_job
 from jobloom.rules import SKILL_FLAGS, SNAPSHOT_TIME
 from jobloom.schemas import LISTING_COLUMNS, RAW_COLUMNS
@@ -13,11 +13,6 @@ from jobloom.sources.workspace import scratch_folder
 _TEXT_COLUMNS = [name for name, kind in RAW_COLUMNS.items() if kind == "string"]
 
 
-def folder_options(spark: SparkSession, data_dir: str) -> CleaningOptions:
-    """The cleaning settings of a table folder: its own skill rules, judged at the snapshot time."""
-    return CleaningOptions(SNAPSHOT_TIME, read_table(spark, data_dir, "skill_rules"))
-
-
 def dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sighting of each job id."""
     return duplicates.dedup_by_id(_raw(spark, data_dir)).select("seq", "job_id")

@@ -140,7 +140,8 @@ LABEL_HIRING_TIER = f"SELECT job_id, company_tier, hiring_tier FROM {_WITH_FEATU
 
 CLEAN_POSTINGS = f"""
 SELECT seq, job_id, title, role_category, seniority, company, company_tier, industry, location, remote_type,
-       is_remote, nullif(salary_min, 'NaN'::DOUBLE) AS salary_min, nullif(salary_max, 'NaN'::DOUBLE) AS salary_max,
+       is_remote, if(isnan(salary_min), NULL, salary_min) AS salary_min,
+       if(isnan(salary_max), NULL, salary_max) AS salary_max,
        salary_midpoint, num_skills_required, yoe_min, yoe_max, education_required, visa_sponsorship, source,
        date_posted, days_since_posted, growth_trend, company_size_tier, year_month, week, salary_band,
        skills_list, num_skills, skills_clean, requires_python, requires_sql, requires_cloud, requires_llm,

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.duplicates import deduplicate
@@ -12,8 +12,9 @@ from jobloom.cleaning.salaries import SALARY_FLAGS, clean_salaries
 from jobloom.cleaning.skill_lists import SkillRules, clean_skills
 from jobloom.cleaning.standardize import standardize
 from jobloom.cleaning.validation import judge
-from jobloom.rules import MAX_AGE_DAYS, SKILL_RULES
+from jobloom.rules import MAX_AGE_DAYS, SKILL_RULES, SNAPSHOT_TIME
 from jobloom.schemas import COLLECTION_ONLY_COLUMNS, REQUIRED_COLUMNS
+from jobloom.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,11 @@ class CleaningOptions:
     min_skills: int = 1
 
 
+def folder_options(spark: SparkSession, data_dir: str) -> CleaningOptions:
+    """The settings for a table folder: its own skill rules, judged at the snapshot time."""
+    return CleaningOptions(SNAPSHOT_TIME, read_table(spark, data_dir, "skill_rules"))
+
+
 def clean_rows(raw: DataFrame, options: CleaningOptions) -> DataFrame:
     """Every step that looks at one row only, ending with the verdict in ``is_valid`` and ``reasons``."""
     return (

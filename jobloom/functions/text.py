@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +29,7 @@ def strip(text: Column | str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """Stripped text, or null if only a placeholder such as ``nan`` remains."""
-    stripped = strip(text)
-    return F.when(~stripped.isin(*PLACEHOLDERS), stripped)
+    return reduce(F.nullif, map(F.lit, PLACEHOLDERS), strip(text))
 
 
 def squash(text: Column | str) -> Column:

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame
 from jobloom.collection import drops
 from jobloom.collection.cards import as_raw_postings, with_annual_pay
 from jobloom.collection.pages import collect_job_cards
-from jobloom.schemas import SCRAPED_CARDS
+from jobloom.operators.timeline import numbered
+from jobloom.schemas import RAW_POSTINGS, SCRAPED_CARDS
 from jobloom.sources.csv_datasets import read_csv, write_csv_unless_empty
 from jobloom.sources.tables import small_table, write_table
 from jobloom.sources.workspace import checkpoint
 
 CARDS_DATASET = "job_cards"
+RAW_TABLE = "raw_postings.parquet"
+QUARANTINE_TABLE = "quarantine"
 
 
 def collect_cards(pages: DataFrame, output_dir: str) -> DataFrame:
@@ -37,6 +40,13 @@ def load_drops(delivered: DataFrame, quarantine_path: str) -> DataFrame:
     return drops.typed_records(records)
 
 
+def store_drops(delivered: DataFrame, output_dir: str) -> DataFrame:
+    """Store delivered CSV files as one raw table that the cleaner can read, with ``seq`` in delivery order."""
+    records = load_drops(delivered, f"{output_dir}/{QUARANTINE_TABLE}")
+    raw = numbered(records, ["file_id", "record_no"], "seq").select(*RAW_POSTINGS)
+    return write_table(raw, f"{output_dir}/{RAW_TABLE}")
+
+
 def save_raw_csv(raw: DataFrame, path: str) -> DataFrame:
     """Write raw postings as a CSV dataset, unless there are none, and return them as read back."""
     if not write_csv_unless_empty(raw, path):

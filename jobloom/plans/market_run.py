@@ -9,12 +9,11 @@ from jobloom.collection.enrichment import complete_cards
 from jobloom.insights.report import FACT_SCHEMA, InsightReport
 from jobloom.plans import insights_job
 from jobloom.plans.cleaning_job import run_cleaning
-from jobloom.plans.collection_jobs import collect_cards
+from jobloom.plans.collection_jobs import RAW_TABLE, collect_cards
 from jobloom.sources.files import write_json
 from jobloom.sources.tables import small_table, write_table
 
 STATUS_FILE = "run_status.json"
-LIVE_RAW_TABLE = "raw_postings.parquet"
 
 
 @dataclass(frozen=True)
@@ -56,7 +55,7 @@ def run_live_market(pages: DataFrame, archive: DataFrame, output_dir: str, optio
 
     Few cards name any skill, so here a posting without skills is kept.
     """
-    spark, raw_path = pages.sparkSession, f"{output_dir}/{LIVE_RAW_TABLE}"
+    spark, raw_path = pages.sparkSession, f"{output_dir}/{RAW_TABLE}"
     _write_status(spark, output_dir, options, "running")
     cards = collect_cards(pages, output_dir)
     write_table(complete_cards(cards, archive, options.skill_rules, options.as_of), raw_path)

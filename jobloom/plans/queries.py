@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.cleaning.queries import folder_options
+from jobloom.cleaning.steps import folder_options
 from jobloom.operators.ranges import consecutive_ranges
 from jobloom.plans.incremental_cleaning import IncrementalCleaning
 from jobloom.plans.market_run import run_live_market, run_market

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.cleaning.queries import folder_options
+from jobloom.cleaning.steps import folder_options
 from jobloom.schemas import LISTING_COLUMNS
 from jobloom.sources.tables import read_table
 from jobloom.sources.workspace import scratch_folder

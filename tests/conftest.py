@@ -3,6 +3,7 @@ import os
 import pytest
 
 from jobloom.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import tight_limits
 
 
@@ -49,3 +50,28 @@ def any_limits(request, spark):
     else:
         with tight_limits(spark):
             yield
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["supplied", "odd", "odd-tight"])
+def data_dir(request, spark, medium_dir, odd_dir):
+    """The supplied tables, the odd ones, and the odd ones under limits that force the large-data paths."""
+    if request.param == "odd-tight":
+        with tight_limits(spark):
+            yield odd_dir
+    else:
+        yield medium_dir if request.param == "supplied" else odd_dir

@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 import os
 from contextlib import contextmanager
 
 import duckdb
+import pytest
 
 from jobloom.schemas import TABLES, ddl
 from jobloom.session import BROADCAST_BYTES, GROUP_ROWS
@@ -33,6 +35,22 @@ def tight_limits(spark, group_rows=20):
     )
 
 
+@contextmanager
+def failing_on_call(owner, method, number):
+    """Expect the block to be stopped by a failure that comes right after that call of a method has done its work."""
+    real, calls = getattr(owner, method), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        result = real(*args, **kwargs)
+        if next(calls) == number:
+            raise RuntimeError("stopped on purpose")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, method, failing)
+        yield
+
+
 def table_of(spark, columns, records):
     """A DataFrame with the declared columns, null wherever a record gives no value."""
     return small_table(spark, [[record.get(name) for name in columns] for record in records], ddl(columns))
