@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import is_older_than
+from jobloom.operators.projection import with_computed
 from jobloom.rules import MAX_AGE_DAYS
 
 _REQUIRED_FIELDS = {"missing_title": "title", "missing_company": "company", "missing_role": "role_category"}
@@ -23,7 +24,7 @@ def judge(
         **_skill_faults(postings, min_skills),
     }
     reasons = F.array_compact(F.array([F.when(broken, reason) for reason, broken in faults.items()]))
-    return postings.withColumns({"is_valid": _breaks_none(faults.values()), "reasons": reasons})
+    return with_computed(postings, is_valid=_breaks_none(faults.values())).withColumn("reasons", reasons)
 
 
 def require_fields(postings: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from jobloom.functions.text import look_up, string_array
 from jobloom.operators.quantiles import exact_quantiles
 from jobloom.rules import MIN_GROUP_POSTINGS, SALARY_BANDS, SENIORITY_LEVELS
 from jobloom.schemas import FACETS
+from jobloom.sources.workspace import checkpoint
 
 SINGLE_SERIES = "All"
 
@@ -101,7 +102,8 @@ def _pay_points(postings: DataFrame, saved: SavedFilters) -> DataFrame:
         keep=["salary_midpoint"],
     )
     keys = ["filter_id", "chart", "series", "label"]
-    medians = exact_quantiles(saved.apply(cells), keys, "salary_midpoint", {"value": 0.5}, weight="count")
+    points = saved.apply(checkpoint(cells))
+    medians = exact_quantiles(points, keys, "salary_midpoint", {"value": 0.5}, weight="count", narrow_first=True)
     reliable = (F.col("chart") != "pay_by_location") | (F.col("count") >= MIN_GROUP_POSTINGS)
     return medians.where(reliable).withColumnRenamed("count", "postings")
 

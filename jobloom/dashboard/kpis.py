@@ -7,6 +7,8 @@ from jobloom.dashboard.selections import SavedFilters
 from jobloom.operators.quantiles import exact_quantiles
 from jobloom.rules import REMOTE
 from jobloom.schemas import FACETS
+from jobloom.session import shuffle_partitions
+from jobloom.sources.workspace import checkpoint
 
 _TOTALS = ("postings", "remote", "with_mode")
 
@@ -14,7 +16,7 @@ _TOTALS = ("postings", "remote", "with_mode")
 def filter_kpis(postings: DataFrame, filters: DataFrame) -> DataFrame:
     """Postings, employers, median salary and remote share under each saved filter, even one without matches."""
     saved = SavedFilters(filters, postings)
-    figures = _kpis(saved.apply(_salary_counts(postings)), ["filter_id"])
+    figures = _kpis(saved.apply(_cell_salaries(postings)), ["filter_id"])
     employers = (
         saved.apply(postings.select(*FACETS, "company").distinct())
         .groupBy("filter_id")
@@ -34,7 +36,7 @@ def facet_kpis(postings: DataFrame) -> DataFrame:
     An unset facet shows as null. ``unset_mask`` tells it from a real null by adding 8, 4, 2 and 1 for the facets.
     The sixteen-fold expansion of the cube is applied to counts per salary, not to postings.
     """
-    cube = _salary_counts(postings).withColumn("unset_mask", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    cube = _cell_salaries(postings).withColumn("unset_mask", F.explode(F.sequence(F.lit(0), F.lit(15))))
     shown = {
         facet: F.when(F.getbit("unset_mask", F.lit(bit)) == 0, F.col(facet))
         for bit, facet in enumerate(reversed(FACETS))
@@ -42,14 +44,19 @@ def facet_kpis(postings: DataFrame) -> DataFrame:
     return _kpis(cube.withColumns(shown), ["unset_mask", *FACETS])
 
 
-def _salary_counts(postings: DataFrame) -> DataFrame:
-    return postings.groupBy(*FACETS, "salary_midpoint").agg(
+def _cell_salaries(postings: DataFrame) -> DataFrame:
+    counts = postings.groupBy(*FACETS, "salary_midpoint").agg(
         F.count("*").alias("postings"),
         F.count_if(F.col("remote_type") == REMOTE).alias("remote"),
         F.count("remote_type").alias("with_mode"),
     )
+    # Spark sizes tasks by their input, but each of these rows is about to be repeated many times.
+    return checkpoint(counts.repartition(shuffle_partitions(postings.sparkSession)))
 
 
 def _kpis(counts: DataFrame, keys: list[str]) -> DataFrame:
-    summary = exact_quantiles(counts, keys, "salary_midpoint", {"median_salary": 0.5}, weight="postings", totals=_TOTALS)
-    return summary.select(*keys, "postings", "median_salary", F.try_divide("remote", "with_mode").alias("remote_share"))
+    median = {"median_salary": 0.5}
+    summary = exact_quantiles(
+        counts, keys, "salary_midpoint", median, weight="postings", totals=_TOTALS, narrow_first=True
+    )
+    return summary.select(*keys, "postings", *median, F.try_divide("remote", "with_mode").alias("remote_share"))

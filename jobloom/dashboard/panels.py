@@ -9,7 +9,7 @@ from jobloom.functions.numbers import percent
 from jobloom.functions.pay import salary_band
 from jobloom.functions.text import string_array
 from jobloom.operators.quantiles import salary_medians
-from jobloom.operators.ranking import ranked, top
+from jobloom.operators.ranking import ranked_by_score, top
 from jobloom.rules import MIN_GROUP_POSTINGS, SALARY_BANDS
 from jobloom.schemas import FACETS
 from jobloom.skills.postings import with_posting_columns
@@ -78,4 +78,4 @@ def location_role_salary_heat(postings: DataFrame, min_postings: int = MIN_GROUP
         "median_salary",
         (F.col("median_salary") / F.col("role_median")).alias("pay_index"),
     )
-    return ranked(indexed, F.desc("median_salary"), "location", by=["role_category"])
+    return ranked_by_score(indexed, F.col("median_salary"), "location", by=["role_category"])

@@ -45,11 +45,11 @@ def words(text: Column | str) -> Column:
 def title_case(lower_text: Column) -> Column:
     """Capitalise each cased letter that doesn't follow one: ``node.js`` gives ``Node.Js``.
 
-    Spark's ``initcap`` starts a new word only after a space.
+    Spark's ``initcap`` starts a new word only after a space, so it serves just for plain words.
     """
     runs = F.regexp_extract_all(lower_text, F.lit(f"[{_CASED}]+[^{_CASED}]*|[^{_CASED}]+"), 0)
     capitalised = F.transform(runs, lambda run: F.overlay(run, F.initcap(F.upper(run.substr(1, 1))), 1, 1))
-    return F.array_join(capitalised, "")
+    return F.when(lower_text.rlike("[^a-z ]"), F.array_join(capitalised, "")).otherwise(F.initcap(lower_text))
 
 
 def string_array(values: Iterable[str]) -> Column:

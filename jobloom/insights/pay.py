@@ -1,4 +1,7 @@
-"""What skills, company tiers, levels, work modes, roles and places pay. All quantiles are exact."""
+"""What skills, company tiers, levels, work modes, roles and places pay. All quantiles are exact.
+
+Wherever postings are expected, their ``salary_counts`` by the needed columns will do.
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +10,8 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.numbers import percent_above, rounded
 from jobloom.functions.text import string_array
-from jobloom.operators.quantiles import exact_quantiles, salary_medians
-from jobloom.operators.ranking import ranked, top
+from jobloom.operators.quantiles import salary_medians, salary_quantiles
+from jobloom.operators.ranking import ranked, ranked_by_score, top
 from jobloom.rules import MIN_GROUP_POSTINGS, MIN_SKILL_POSTINGS, SENIORITY_LEVELS
 
 
@@ -50,10 +53,10 @@ def salary_by_tier_overall(postings: DataFrame) -> DataFrame:
 def salary_by_seniority(postings: DataFrame, levels: Sequence[str] = SENIORITY_LEVELS) -> DataFrame:
     """The salary quartiles of each known level, in career order."""
     quartiles = {"median": 0.5, "p25": 0.25, "p75": 0.75}
-    known = postings.where(F.col("seniority").isin(*levels) & F.isnotnull("salary_midpoint"))
+    known = postings.where(F.col("seniority").isin(*levels))
     level_order = F.array_position(string_array(levels), F.col("seniority")).cast("int")
     return (
-        _in_dollars(exact_quantiles(known, ["seniority"], "salary_midpoint", quartiles), *quartiles)
+        _in_dollars(salary_quantiles(known, ["seniority"], quartiles), *quartiles)
         .select("seniority", level_order.alias("level_order"), *quartiles, "count")
         .orderBy("level_order")
     )
@@ -73,8 +76,7 @@ def remote_salary_overall(postings: DataFrame) -> DataFrame:
 def salary_range_width(postings: DataFrame) -> DataFrame:
     """Roles ranked by the distance between their 10th and 90th salary percentiles."""
     points = {"p10": 0.1, "p90": 0.9, "median": 0.5}
-    salaried = postings.dropna(subset=["role_category", "salary_midpoint"])
-    spread = exact_quantiles(salaried, ["role_category"], "salary_midpoint", points)
+    spread = salary_quantiles(postings, ["role_category"], points)
     spread = spread.withColumn("range_width", F.col("p90") - F.col("p10"))
     return ranked(_in_dollars(spread, *points, "range_width"), F.desc("range_width"), "role_category")
 
@@ -82,7 +84,7 @@ def salary_range_width(postings: DataFrame) -> DataFrame:
 def location_salary_heat(postings: DataFrame, min_postings: int = MIN_GROUP_POSTINGS) -> DataFrame:
     """Locations with enough salaries, ranked by their median."""
     places = salary_medians(postings, "location").where(F.col("count") >= min_postings)
-    return _in_dollars(ranked(places, F.desc("median_salary"), "location"), "median_salary")
+    return _in_dollars(ranked_by_score(places, F.col("median_salary"), "location"), "median_salary")
 
 
 def _in_dollars(table: DataFrame, *columns: str) -> DataFrame:

@@ -6,6 +6,7 @@ laid out as one JSON document, and their size is checked first.
 
 import json
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -20,7 +21,10 @@ from jobloom.cleaning.skill_lists import explode_skills
 from jobloom.concurrency import run_together
 from jobloom.insights import demand, headlines, pay
 from jobloom.insights.headlines import Fact, Headline, Rows
+from jobloom.operators.quantiles import salary_counts
+from jobloom.schemas import FACETS
 from jobloom.sources.tables import collect_at_most, small_table
+from jobloom.sources.workspace import checkpoint
 
 FACT_SCHEMA = "report_key string, metric string, label string, value double"
 MAX_ANSWER_ROWS = 200_000
@@ -75,7 +79,7 @@ QUESTIONS = (
     Question(
         "skill_salary_premium",
         "Skills that pay above the market",
-        [Table(pay.skill_salary_premium, inputs=["postings", "skills"])],
+        [Table(pay.skill_salary_premium, inputs=["salaries", "skills"])],
         headlines.best_paid_skills,
         ["top", "second"],
         _with_market_median,
@@ -92,8 +96,8 @@ QUESTIONS = (
         "salary_by_tier",
         "Pay across company tiers",
         [
-            Table(pay.salary_by_company_tier, ["company_tier", "role_category"]),
-            Table(pay.salary_by_tier_overall, name="overall_by_tier"),
+            Table(pay.salary_by_company_tier, ["company_tier", "role_category"], ["salaries"]),
+            Table(pay.salary_by_tier_overall, inputs=["salaries"], name="overall_by_tier"),
         ],
         headlines.tier_extremes,
         ["top", "bottom"],
@@ -116,7 +120,7 @@ QUESTIONS = (
     Question(
         "salary_seniority",
         "Pay along the career ladder",
-        [Table(pay.salary_by_seniority, ["level_order"])],
+        [Table(pay.salary_by_seniority, ["level_order"], ["salaries"])],
         headlines.career_multiplier,
         ["multiplier"],
     ),
@@ -124,8 +128,8 @@ QUESTIONS = (
         "remote_salary_gap",
         "Pay across work modes",
         [
-            Table(pay.remote_salary_gap, ["remote_type", "role_category"]),
-            Table(pay.remote_salary_overall, ["remote_type"], name="overall"),
+            Table(pay.remote_salary_gap, ["remote_type", "role_category"], ["salaries"]),
+            Table(pay.remote_salary_overall, ["remote_type"], ["salaries"], name="overall"),
         ],
         headlines.remote_pay_gap,
         ["gap"],
@@ -133,7 +137,7 @@ QUESTIONS = (
     Question(
         "salary_range_width",
         "How widely pay varies within each role",
-        [Table(pay.salary_range_width)],
+        [Table(pay.salary_range_width, inputs=["salaries"])],
         headlines.widest_range,
         ["top"],
     ),
@@ -193,7 +197,7 @@ class InsightReport:
         """
         if skills is None and "skills_list" in postings.columns:
             skills = explode_skills(postings)
-        inputs = {"postings": postings, "skills": skills}
+        inputs = _Inputs(postings, skills)
         asked = [partial(_answer, question, inputs) for question in QUESTIONS]
         total_jobs, *answers = run_together(postings.sparkSession, postings.count, *asked)
         return cls(total_jobs, answers)
@@ -233,8 +237,26 @@ class InsightReport:
         return question.key, self.total_jobs, data_rows, extra_rows, question.title, sentence, result, answer.error
 
 
-def _answer(question: Question, inputs: dict[str, DataFrame | None]) -> Answer:
-    if any(inputs[name] is None for table in question.tables for name in table.inputs):
+class _Inputs:
+    """What the questions read. Seven of their tables share one count of salaries, and so one scan."""
+
+    def __init__(self, postings: DataFrame, skills: DataFrame | None):
+        self.postings = postings
+        self.skills = skills
+        self._salaries: DataFrame | None = None
+        self._counting = threading.Lock()
+
+    @property
+    def salaries(self) -> DataFrame:
+        with self._counting:
+            if self._salaries is None:
+                facets = [facet for facet in FACETS if facet in self.postings.columns]
+                self._salaries = checkpoint(salary_counts(self.postings, *facets))
+            return self._salaries
+
+
+def _answer(question: Question, inputs: _Inputs) -> Answer:
+    if inputs.skills is None and any("skills" in table.inputs for table in question.tables):
         return Answer(question, error="there is no skill table, and the postings have no skills_list")
     try:
         tables = {table.name: _fetch(table, inputs) for table in question.tables}
@@ -244,8 +266,8 @@ def _answer(question: Question, inputs: dict[str, DataFrame | None]) -> Answer:
         return Answer(question, error=f"{type(failure).__name__}: {failure}")
 
 
-def _fetch(table: Table, inputs: dict[str, DataFrame | None]) -> Rows:
-    result = table.compute(*[inputs[name] for name in table.inputs])
+def _fetch(table: Table, inputs: _Inputs) -> Rows:
+    result = table.compute(*[getattr(inputs, name) for name in table.inputs])
     rows = collect_at_most(result.orderBy(*table.order), MAX_ANSWER_ROWS)
     if rows is None:
         raise ValueError(f"over {MAX_ANSWER_ROWS:,} rows don't fit a report; store {table.compute.__name__} as a table")

@@ -1,24 +1,27 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here rows are first counted
-per group and value. While some group still has too many values, those in buckets that hold none of the wanted
-positions are merged into one value per bucket. That moves no value across a wanted position, so the quantiles
-of what remains are exactly those of the rows.
+per group and value. While some group still has too many values, it is *narrowed*: values are put into buckets,
+and each stretch of buckets that holds none of the wanted positions is merged into a single value. That moves no
+value across a wanted position, so the quantiles of what remains are exactly those of the rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import join_on
+from jobloom.operators.joins import join_lookup
 from jobloom.session import group_rows
 from jobloom.sources.workspace import Measured, measure
 
-# Buckets per unit of log(1 + |value|). Each pass cuts a bucket into 4,096, down to a double's precision.
-_RESOLUTIONS = (2.0**8, 2.0**20, 2.0**32, 2.0**44)
+# Buckets per unit of log(1 + |value|). Each pass cuts a bucket into 8,192, down to a double's precision.
+_RESOLUTIONS = (2.0**6, 2.0**19, 2.0**32, 2.0**45)
+
+_SALARY_WEIGHT = "postings_with_salary"
 
 
 def exact_quantiles(
@@ -29,51 +32,74 @@ def exact_quantiles(
     *,
     weight: str | None = None,
     totals: Sequence[str] = (),
+    narrow_first: bool = False,
 ) -> DataFrame:
     """One row per key with a column for each named quantile, interpolated linearly.
 
     ``count`` is the number of non-null values, each row counting ``weight`` times if that is given. The
-    columns named in ``totals`` are summed in the same pass, over rows with a null value too.
+    columns named in ``totals`` are summed along the way, over rows with a null value too. Set ``narrow_first``
+    if the rows are a cheap expansion of fewer stored ones: they are then read twice but never shuffled.
     """
     rows = rows.withColumn("_value", F.col(value) if isinstance(value, str) else value)
-    occurrences = F.when(F.isnotnull("_value"), F.col(weight) if weight else F.lit(1)).otherwise(0)
+    occurrences = F.col(weight) if weight else F.lit(1)
+    rows = rows.withColumn("count", F.when(F.isnotnull("_value"), occurrences).otherwise(0))
     sums = [F.sum(name).alias(name) for name in ("count", *totals)]
-    histogram = measure(rows.withColumn("count", occurrences).groupBy(*keys, "_value").agg(*sums))
-    for resolution in _RESOLUTIONS:
+
+    for resolution in _RESOLUTIONS if narrow_first else (None, *_RESOLUTIONS):
+        if resolution:
+            rows = _narrowed(rows, keys, sums, quantiles.values(), resolution)
+        histogram = measure(rows.groupBy(*keys, "_value").agg(*sums))
+        rows = histogram.rows
         if _groups_are_small(histogram, keys):
             break
-        merged = _merge_distant_values(histogram.rows, keys, list(quantiles.values()), resolution)
-        histogram = measure(merged.groupBy(*keys, "_value").agg(*sums))
 
     found = F.percentile("_value", list(quantiles.values()), F.col("count"))
-    named = [F.get(found, index).alias(name) for index, name in enumerate(quantiles)]
-    return histogram.rows.groupBy(*keys).agg(*named, *sums)
+    return rows.groupBy(*keys).agg(*[F.get(found, at).alias(name) for at, name in enumerate(quantiles)], *sums)
+
+
+def salary_counts(postings: DataFrame, *keys: str) -> DataFrame:
+    """Postings reduced to a count per key and salary, which ``salary_quantiles`` accepts in their place."""
+    salaried = postings.dropna(subset="salary_midpoint")
+    return salaried.groupBy(*keys, "salary_midpoint").agg(F.count("*").alias(_SALARY_WEIGHT))
+
+
+def salary_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Quantiles of ``salary_midpoint`` and their ``count`` per key, leaving out null keys and salaries."""
+    salaried = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "salary_midpoint")))
+    weight = _SALARY_WEIGHT if _SALARY_WEIGHT in rows.columns else None
+    return exact_quantiles(salaried, keys, "salary_midpoint", quantiles, weight=weight)
 
 
 def salary_medians(rows: DataFrame, *keys: str, name: str = "median_salary") -> DataFrame:
-    """The median ``salary_midpoint`` and ``count`` per key, leaving out rows with a null key or salary."""
-    salaried = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, "salary_midpoint")))
-    return exact_quantiles(salaried, keys, "salary_midpoint", {name: 0.5})
+    """The median alone of ``salary_quantiles``."""
+    return salary_quantiles(rows, keys, {name: 0.5})
 
 
 def _groups_are_small(histogram: Measured, keys: Sequence[str]) -> bool:
     limit = group_rows(histogram.rows.sparkSession)
-    return histogram.count <= limit or histogram.rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
+    if histogram.count <= limit:
+        return True
+    return histogram.rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
-def _merge_distant_values(
-    histogram: DataFrame, keys: Sequence[str], fractions: Sequence[float], resolution: float
+def _narrowed(
+    rows: DataFrame, keys: Sequence[str], sums: list[Column], fractions: Collection[float], resolution: float
 ) -> DataFrame:
-    """Replace each value by its bucket's smallest, unless a wanted position lies in that bucket."""
-    bucket = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * resolution)
-    histogram = histogram.withColumn("_bucket", bucket)
-    buckets = histogram.groupBy(*keys, "_bucket").agg(F.sum("count").alias("size"), F.min("_value").alias("_low"))
-
+    rows = rows.withColumn("_bucket", F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * resolution))
+    lowest = F.min("_value").alias("_value")
     group = Window.partitionBy(*keys)
-    end = F.sum("size").over(group.orderBy("_bucket"))
-    positions = [(F.sum("size").over(group) - 1) * fraction for fraction in fractions]
-    wanted = reduce(or_, [(end - F.col("size") <= F.ceil(at)) & (F.floor(at) < end) for at in positions])
-    distant = buckets.withColumn("wanted", wanted).where("NOT wanted").select(*keys, "_bucket", "_low")
-
-    marked = join_on(histogram, distant, [*keys, "_bucket"], "left", nulls_equal=True)
-    return marked.withColumn("_value", F.coalesce("_low", "_value"))
+    end = F.sum("count").over(group.orderBy("_bucket"))
+    positions = [(F.sum("count").over(group) - 1) * fraction for fraction in fractions]
+    holds_one = reduce(or_, [(end - F.col("count") <= F.ceil(at)) & (F.floor(at) < end) for at in positions])
+    outline = measure(
+        rows.groupBy(*keys, "_bucket")
+        .agg(lowest, *sums)
+        .withColumn("_wanted", F.isnotnull("_bucket") & holds_one)
+        .withColumn("_stretch", F.count_if("_wanted").over(group.orderBy("_bucket")))
+        .groupBy(*keys, "_stretch", "_wanted")
+        .agg(F.min("_bucket").alias("_bucket"), lowest, *sums)
+    )
+    wanted = replace(outline, rows=outline.rows.where("_wanted"))
+    merged = outline.rows.where("NOT _wanted").drop("_stretch", "_wanted", "_bucket")
+    kept = join_lookup(rows, wanted, [*keys, "_bucket"], "left_semi", nulls_equal=True)
+    return merged.unionByName(kept.select(merged.columns))

@@ -5,12 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.operators.timeline import Timeline
+
 
 def ranked(summary: DataFrame, *order: Column | str, by: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 in a ``rank`` column. Meant for aggregated rows: one task sorts each group."""
+    """Number rows from 1 in a ``rank`` column. One task sorts each group, so this is for short lists."""
     return summary.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
 
 
+def ranked_by_score(rows: DataFrame, score: Column, tie_break: str, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``ranked``, highest score first, for lists of free text such as places, which may be of any length."""
+    keyed = rows.withColumns({"_all": F.lit(0), "_order": -score})
+    ahead = Timeline.of(keyed, ["_all", *by], ["_order", tie_break]).with_total_before("rank", F.lit(1)).rows
+    return ahead.withColumn("rank", (F.col("rank") + 1).cast("int")).drop("_all", "_order")
+
+
 def top(rows: DataFrame, k: int, *order: Column | str, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``.
 

@@ -8,14 +8,18 @@ from dataclasses import dataclass
 from decimal import Decimal
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobloom.operators.components import connected_components
+from jobloom.operators.joins import join_lookup
 from jobloom.skills.network import both_ways
-from jobloom.sources.workspace import measure, stage
+from jobloom.sources.workspace import checkpoint, measure, stage
 
-_MOST_MOVERS = 0.8
+_WHOLE = "decimal(17, 0)"
+_BEST_CHANCE = 0.8
+_HEAVY_SHARE = 0.02
+_TOTAL_SLACK = 3
 
 
 def skill_communities(ties: DataFrame, tolerance: float = 0.0009) -> DataFrame:
@@ -31,8 +35,7 @@ def skill_communities(ties: DataFrame, tolerance: float = 0.0009) -> DataFrame:
         coarse = _Graph(graph.between_communities(labels))
         merged, any_merged = coarse.settle(coarse.singletons(), tolerance)
         if any_merged:
-            renames = graph.nodes.hinted(merged.toDF("community", "merged"))
-            labels = stage(labels.join(renames, "community").select("node", F.col("merged").alias("community")))
+            labels = graph.renamed(labels, merged.select("node", "community"))
         settled = not (was_split or any_merged)
 
     members = labels.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("size"))
@@ -47,51 +50,62 @@ class _Assessment:
     moves: DataFrame
     quality: Decimal
     total_gain: Decimal
+    best_gain: Decimal
     keenest: str | None
 
 
 class _Graph:
-    """Weighted edges, listed in both directions. Labels are tables of ``node`` and ``community``."""
+    """Weighted edges, listed in both directions. Labels are tables of ``node``, its ``degree`` and ``community``."""
 
     def __init__(self, edges: DataFrame):
-        self.edges = stage(edges)
-        self.nodes = measure(self.edges.groupBy("node").agg(F.sum("weight").alias("degree")))
+        edges = checkpoint(edges)
+        self.nodes = measure(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
         self.volume = self.nodes.rows.agg(F.sum("degree")).first()[0] or 0
+        # A weightless edge to itself links each node to its own community, even when it is alone there.
+        looped = edges.union(self.nodes.rows.select("node", "node", F.lit(0)))
+        self.edges = checkpoint(join_lookup(looped, self.nodes, ["node"]).hint("rebalance"))
 
     def singletons(self) -> DataFrame:
-        return self.nodes.rows.select("node", F.col("node").alias("community"))
+        return self.nodes.rows.withColumn("community", F.col("node"))
 
     def settle(self, labels: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
-        """Move nodes until all their best moves together gain at most ``tolerance``; tell whether any moved.
+        """Move nodes until none gains more than ``tolerance``, nor all together much more; tell if any moved.
 
-        Simultaneous moves can undo each other, so only a share of the nodes move in a sweep. A sweep that doesn't
-        help is dropped and the share halved, down to the single best move, which always helps.
+        Simultaneous moves can undo each other, the more so the heavier the nodes. So a node moves in a sweep only
+        by chance, and heavy ones more rarely. A sweep that doesn't help is dropped and the chances are halved,
+        down to the single best move, which always helps.
         """
         first = current = self._assess(labels)
-        share = _MOST_MOVERS
+        negligible, chance = tolerance * self.volume**2 / 2, _BEST_CHANCE
         for sweep in count():
-            if current.total_gain <= tolerance * self.volume**2 / 2:
+            if current.best_gain <= negligible and current.total_gain <= _TOTAL_SLACK * negligible:
                 break
-            drawn = F.abs(F.xxhash64("node", F.lit(sweep)) / 2.0**63) < share
+            reluctance = F.greatest(F.col("degree") / (_HEAVY_SHARE * self.volume), F.lit(1.0))
+            drawn = F.abs(F.xxhash64("node", F.lit(sweep)) / 2.0**63) * reluctance < chance
             moving = (F.col("gain") > 0) & (drawn | (F.col("node") == current.keenest))
             community = F.when(moving, F.col("target")).otherwise(F.col("community"))
-            trial = self._assess(current.moves.select("node", community.alias("community")))
+            trial = self._assess(current.moves.withColumn("community", community))
             if trial.quality > current.quality:
-                current, share = trial, min(2 * share, _MOST_MOVERS)
+                current, chance = trial, min(2 * chance, _BEST_CHANCE)
             else:
-                share /= 2
-        return current.moves.select("node", "community"), current is not first
+                chance /= 2
+        return current.moves.select("node", "degree", "community"), current is not first
 
     def split_disconnected(self, labels: DataFrame) -> tuple[DataFrame, bool]:
-        """Make each connected part of a community its own, which never lowers modularity; tell whether any was."""
+        """Make each connected part of a community its own, which never lowers modularity; tell if any was split."""
         inner = self._labelled_edges(labels).where("community = target").select("node", "neighbour")
         parts = labels.join(connected_components(inner), "node", "left")
         parts = stage(parts.withColumn("root", F.coalesce("root", "node")))
         was_split = parts.select(F.count_distinct("root") > F.count_distinct("community")).first()[0]
         if not was_split:
             return labels, False
-        names = self.nodes.hinted(parts.groupBy("root").agg(F.min("node").alias("name")))
-        return stage(parts.join(names, "root").select("node", F.col("name").alias("community"))), True
+        by_root = parts.withColumn("community", F.col("root")).drop("root")
+        return self.renamed(by_root, by_root.groupBy("community").agg(F.min("node"))), True
+
+    def renamed(self, labels: DataFrame, names: DataFrame) -> DataFrame:
+        """The labels after giving each community the name that a table of old and new names has for it."""
+        renames = self.nodes.hinted(names.toDF("community", "name"))
+        return stage(labels.join(renames, "community").select("node", "degree", F.col("name").alias("community")))
 
     def between_communities(self, labels: DataFrame) -> DataFrame:
         """The edges of the graph whose nodes are the communities."""
@@ -99,29 +113,40 @@ class _Graph:
         return totals.toDF("node", "neighbour", "weight")
 
     def _labelled_edges(self, labels: DataFrame) -> DataFrame:
-        targets = self.nodes.hinted(labels.toDF("neighbour", "target"))
-        return self.edges.join(self.nodes.hinted(labels), "node").join(targets, "neighbour")
+        sources = self.nodes.hinted(labels.select("node", "community"))
+        return self.edges.join(sources, "node").join(sources.toDF("neighbour", "target"), "neighbour")
 
     def _assess(self, labels: DataFrame) -> _Assessment:
-        members = labels.join(self.nodes.hinted(self.nodes.rows), "node")
-        volumes = members.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
+        hinted = self.nodes.hinted
+        volumes = labels.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
+        is_self = F.col("node") == F.col("neighbour")
         links = (
-            self.edges.where("node != neighbour")
-            .join(self.nodes.hinted(labels.toDF("neighbour", "target")), "neighbour")
-            .select("node", "target", "weight")
-            .union(labels.withColumn("weight", F.lit(0)))
-            .groupBy("node", "target")
-            .agg(F.sum("weight").cast("decimal(17, 0)").alias("weight"))
+            self.edges.join(hinted(labels.select("node", "community").toDF("neighbour", "target")), "neighbour")
+            .groupBy("node", "degree", "target")
+            .agg(F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("weight"), F.max(is_self).alias("is_home"))
+        )
+        others = F.col("volume") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
+        pull = F.col("weight").cast(_WHOLE) * self.volume - others.cast(_WHOLE) * F.col("degree")
+        best, home = F.max(F.struct(pull.alias("pull"), "target")), F.max(F.when(F.col("is_home"), pull))
+        moves = (
+            links.join(hinted(volumes), "target")
+            .groupBy("node", "degree")
+            .agg(
+                F.max_by("target", "is_home").alias("community"),
+                home.alias("home"),
+                best["target"].alias("target"),
+                (best["pull"] - home).alias("gain"),
+            )
         )
-        is_home = F.col("target") == F.col("community")
-        others = (F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)).cast("decimal(17, 0)")
-        pull = F.col("weight") * self.volume - F.col("degree") * others
-        best, home = F.max(F.struct(pull.alias("pull"), "target")), F.max(F.when(is_home, pull))
-        moves = stage(
-            links.join(self.nodes.hinted(members), "node")
-            .join(self.nodes.hinted(volumes), "target")
-            .groupBy("node", "community")
-            .agg(home.alias("home"), best["target"].alias("target"), (best["pull"] - home).alias("gain"))
+        # The figures are gathered by the final, writing stage, whose tasks Spark counts exactly once.
+        figures = Observation()
+        stored = stage(
+            moves.observe(
+                figures,
+                F.zeroifnull(F.sum("home")).alias("quality"),
+                F.zeroifnull(F.sum("gain")).alias("total_gain"),
+                F.zeroifnull(F.max("gain")).alias("best_gain"),
+                F.max_by("node", F.struct("gain", "node")).alias("keenest"),
+            )
         )
-        totals = [F.zeroifnull(F.sum(name)) for name in ("home", "gain")]
-        return _Assessment(moves, *moves.agg(*totals, F.max_by("node", F.struct("gain", "node"))).first())
+        return _Assessment(stored, **figures.get)

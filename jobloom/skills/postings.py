@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.dates import posted_within
 from jobloom.functions.numbers import growth_index, rounded, share
-from jobloom.operators.ranking import ranked
+from jobloom.operators.ranking import ranked_by_score
 from jobloom.rules import MIN_SKILL_POSTINGS, RECENT_DAYS
 
 
@@ -31,4 +31,4 @@ def skill_growth_ranking(
         .drop("market")
     )
     # Equal ratios can differ in their last bits, so they are ranked at six places.
-    return ranked(growth, rounded("growth_index", 6).desc(), "skill")
+    return ranked_by_score(growth, rounded("growth_index", 6), "skill")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.skills import communities, network, postings, spellings, walks
+from jobloom.skills import bundles, communities, network, postings, spellings, walks
 from jobloom.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def skill_pair_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bundles of skills that employers commonly ask for together."""
-    return network.frequent_skill_sets(_skills(spark, data_dir))
+    return bundles.frequent_skill_sets(_skills(spark, data_dir))
 
 
 def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from jobloom.operators.joins import join_lookup
 from jobloom.rules import AI_SKILLS
 from jobloom.skills.network import both_ways, job_count, skill_pair_network
-from jobloom.sources.workspace import measure, stage
+from jobloom.sources.workspace import checkpoint, measure, stage
 
-_STEPS_PER_PLAN = 6
+_WALK_STATE = ("score", "earlier_score", "stride")
+_STEPS_PER_PLAN = 2
 
 
 def skill_centrality(ties: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -22,29 +23,27 @@ def skill_centrality(ties: DataFrame, damping: float = 0.85, tolerance: float =
     Chebyshev's method then reaches the tolerance in a known number of steps, a third of what repeating the plain
     step may need, and never has to stop and test for convergence.
     """
-    edges = stage(both_ways(ties))
+    edges = checkpoint(both_ways(ties))
     nodes = measure(edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total")))
     even_share = 1 / max(nodes.rows.count(), 1)
-    flows = edges.join(nodes.hinted(nodes.rows), "node").select(
+    flows = join_lookup(edges, nodes, ["node"]).select(
         "node", "neighbour", (F.col("weight") / F.col("total")).alias("share")
     )
-    # An empty flow from each node to itself hands its own last two scores on to the next step.
-    flows = stage(flows.union(nodes.rows.select("node", "node", F.lit(0.0))).hint("rebalance"))
+    # An empty flow from each node to itself hands its own state on to the next step.
+    flows = checkpoint(flows.union(nodes.rows.select("node", "node", F.lit(0.0))).hint("rebalance"))
     is_own = F.col("node") == F.col("neighbour")
+    latest, earlier, stride = (F.max(F.when(is_own, F.col(name))) for name in _WALK_STATE)
     plain_step = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
-    latest, earlier = (F.max(F.when(is_own, F.col(name))) for name in ("score", "earlier"))
+    opening = [plain_step, latest, F.lit(1 / (1 - damping**2 / 2))]
+    onward = [earlier + stride * (plain_step - earlier), latest, 1 / (1 - damping**2 * stride / 4)]
 
-    scores = nodes.rows.select("node", F.lit(even_share).alias("score"), F.lit(even_share).alias("earlier"))
-    for step, stride in enumerate(_chebyshev_strides(damping, tolerance), 1):
-        scores = (
-            flows.join(nodes.hinted(scores), "node")
-            .groupBy("neighbour")
-            .agg((earlier + stride * (plain_step - earlier)).alias("score"), latest.alias("earlier"))
-            .withColumnRenamed("neighbour", "node")
-        )
-        if step % _STEPS_PER_PLAN == 0:
-            scores = stage(scores)
-    return nodes.rows.join(scores, "node").select(F.col("node").alias("skill"), "neighbours", "score")
+    state = nodes.rows.select("node", *[F.lit(even_share).alias(name) for name in _WALK_STATE])
+    for step in range(math.ceil(math.acosh(1 / tolerance) / math.acosh(1 / damping))):
+        received = flows.join(nodes.hinted(state), "node").groupBy("neighbour")
+        state = received.agg(*(onward if step else opening)).toDF("node", *_WALK_STATE)
+        if (step + 1) % _STEPS_PER_PLAN == 0:
+            state = checkpoint(state)
+    return nodes.rows.join(state, "node").select(F.col("node").alias("skill"), "neighbours", "score")
 
 
 def skill_hops(
@@ -68,10 +67,3 @@ def skill_hops(
         frontier = measure(offers.join(reduce(DataFrame.union, layers), "node", "left_anti"), stage)
         layers.append(frontier.rows)
     return reduce(DataFrame.union, layers).withColumnRenamed("node", "skill")
-
-
-def _chebyshev_strides(radius: float, tolerance: float) -> list[float]:
-    """The weight of the plain step in each iteration, until the error has shrunk by ``tolerance``."""
-    angle = math.acosh(1 / radius)
-    steps = math.ceil(math.acosh(1 / tolerance) / angle)
-    return [1.0] + [2 * math.cosh(k * angle) / (radius * math.cosh((k + 1) * angle)) for k in range(1, steps)]

@@ -15,7 +15,7 @@ from jobloom.sources.csv_datasets import read_csv, read_csv_text, write_csv
 from jobloom.sources.files import Location
 
 # Spark numbers the rows of a task within the low 33 bits of ``monotonically_increasing_id``.
-_ROWS_PER_FILE = 1 << 33
+ROWS_PER_FILE = 1 << 33
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +26,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     if _is_parquet(spark, path):
         stored = spark.read.parquet(path)
         return _cast(_with_seq(stored, path, F.col("_metadata.row_index")), RAW_POSTINGS)
-    text = _with_seq(read_csv_text(spark, path), path, F.monotonically_increasing_id() % _ROWS_PER_FILE)
+    text = _with_seq(read_csv_text(spark, path), path, F.monotonically_increasing_id() % ROWS_PER_FILE)
     return text.select(
         [typed_field(column(name), RAW_POSTINGS.get(name, "string")).alias(name) for name in text.columns]
     )
@@ -62,7 +62,7 @@ def _with_seq(scan: DataFrame, path: str, row_no: Column) -> DataFrame:
         return scan
     placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), row_no.alias("_row_no"))
     files = numbered_files(scan.sparkSession, path).toDF("_file", "_file_no")
-    seq = F.col("_file_no") * _ROWS_PER_FILE + F.col("_row_no")
+    seq = F.col("_file_no") * ROWS_PER_FILE + F.col("_row_no")
     return join_lookup(placed, files, ["_file"]).select(seq.alias("seq"), *map(column, scan.columns))
 
 
