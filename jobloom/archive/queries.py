@@ -7,7 +7,7 @@ from jobloom.cleaning.steps import folder_options
 from jobloom.plans.archive_jobs import Archive
 from jobloom.plans.cleaning_job import Cleaning
 from jobloom.rules import SNAPSHOT_TIME
-from jobloom.sources.tables import read_table, write_table
+from jobloom.sources.tables import read_archive, read_table, write_table
 from jobloom.sources.workspace import scratch_folder
 
 
@@ -36,8 +36,7 @@ def realias_archive_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the archived postings and their skill table disagree."""
-    tables = [read_table(spark, data_dir, name) for name in ("archive_postings", "archive_skills")]
-    return upkeep.reconcile(upkeep.ArchiveTables(*tables))
+    return upkeep.reconcile(read_archive(spark, data_dir))
 
 
 def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Changes to the two archive tables, and checks on them. All functions leave their inputs untouched."""
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,7 @@ from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import first_per_key
 from jobloom.rules import MAX_AGE_DAYS, SKILL_RULES
 from jobloom.schemas import SKILL_ROW_COPIES
-
-
-class ArchiveTables(NamedTuple):
-    postings: DataFrame
-    skills: DataFrame
+from jobloom.sources.tables import ArchiveTables
 
 
 def with_skill_rows(postings: DataFrame, skills: DataFrame) -> DataFrame:

@@ -23,6 +23,6 @@ class SightingLedger:
     def first_sightings(self, raw: DataFrame, batch: int) -> DataFrame:
         """Record a batch and return its rows that no earlier row hides. Repeating a batch gives the same rows."""
         history = self._seen.history(batch)
-        new_ids = self._seen.write(unseen(dedup_by_id(raw.select(*_COLUMNS)), history, ["job_id"]), batch)
+        new_ids = self._seen.rewrite(unseen(dedup_by_id(raw.select(*_COLUMNS)), history, ["job_id"]), batch)
         new_listings = unseen(dedup_by_listing(new_ids), history, LISTING_COLUMNS)
         return raw.join(new_listings.select("seq"), "seq", "left_semi")

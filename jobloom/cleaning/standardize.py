@@ -1,13 +1,13 @@
 """One spelling for blanks, work modes and dates."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import month_label, parse_date
 from jobloom.functions.text import column, look_up, tidy
-from jobloom.rules import WORK_MODE_SPELLINGS
+from jobloom.rules import WORK_MODES
 
 
 def normalize_strings(postings: DataFrame) -> DataFrame:
@@ -18,13 +18,10 @@ def normalize_strings(postings: DataFrame) -> DataFrame:
     )
 
 
-def normalize_remote_type(
-    postings: DataFrame, spellings: Mapping[str, Sequence[str]] = WORK_MODE_SPELLINGS
-) -> DataFrame:
+def normalize_remote_type(postings: DataFrame, modes: Mapping[str, str] = WORK_MODES) -> DataFrame:
     """Map the known spellings of a work mode, in any case, to its name. Others stay as they are."""
     if "remote_type" not in postings.columns:
         return postings
-    modes = {spelling: mode for mode, known in spellings.items() for spelling in known}
     return postings.withColumn("remote_type", F.coalesce(look_up(F.lower("remote_type"), modes), "remote_type"))
 
 

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.catalog import named_queries
+from jobloom.cleaning.skill_lists import explode_skills
 from jobloom.cleaning.steps import CleaningOptions
 from jobloom.collection.drops import read_drop_folder
 from jobloom.dashboard.selections import restrict, skills_of
@@ -17,8 +18,8 @@ from jobloom.plans.archive_jobs import Archive
 from jobloom.rules import SKILL_RULES
 from jobloom.schemas import FACETS, TABLES, ddl
 from jobloom.session import build_session
-from jobloom.sources.postings import read_curated
-from jobloom.sources.tables import write_table
+from jobloom.sources.postings import export_curated, read_curated
+from jobloom.sources.tables import table_path, write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], dict]
 
@@ -50,6 +51,14 @@ def insights(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {answer.question.key: answer.error or answer.headline.sentence for answer in report.answers}
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Publish curated postings and their skills as the two CSV datasets that dashboards load."""
+    postings, skills = read_curated(spark, args.postings, args.skills)
+    paths = {name: f"{args.output}/{name}.csv" for name in ("postings", "skills")}
+    export_curated(postings, explode_skills(postings) if skills is None else skills, *paths.values())
+    return paths
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean raw postings and analyse them."""
     return market_run.run_market(spark, args.raw, args.output, _options(spark, args)).counts
@@ -73,8 +82,9 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Run a named query over a folder of tables and store its result as Parquet."""
-    return {"rows": write_table(named_queries()[args.name](spark, args.tables), args.output).count()}
+    """Run a named query over a folder of tables and store its result as <output>/<name>.parquet."""
+    result = named_queries()[args.name](spark, args.tables)
+    return {"rows": write_table(result, table_path(args.output, args.name)).count()}
 
 
 _ARGUMENTS = {
@@ -100,6 +110,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     load: ("folder", "output"),
     clean: ("raw", "output", *_CLEANING),
     insights: ("postings", "report", "--skills", "--role-category", "--seniority", "--remote-type", "--company-tier"),
+    export: ("postings", "output", "--skills"),
     run: ("raw", "output", *_CLEANING),
     live: ("pages", "postings", "output", "--as-of", "--skill-rules"),
     upsert: ("postings", "archive", "--seed"),

@@ -45,5 +45,6 @@ def as_raw_postings(cards: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def _per_year(amount_text: Column, period: Column) -> Column:
-    amount = F.translate(amount_text, ",k", "").try_cast("double") * F.when(amount_text.endswith("k"), 1000).otherwise(1)
+    unit = F.when(amount_text.endswith("k"), 1000).otherwise(1)
+    amount = F.translate(amount_text, ",k", "").try_cast("double") * unit
     return F.coalesce(amount * look_up(period, PAY_PERIODS_PER_YEAR, "int"), annual_pay(amount))

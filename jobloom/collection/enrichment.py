@@ -14,11 +14,11 @@ from jobloom.models.titles import TitleClassifier
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import first_per_key
 from jobloom.operators.timeline import numbered
-from jobloom.rules import UNKNOWN, WORK_MODE_SPELLINGS
+from jobloom.rules import UNKNOWN, WORK_MODES
 from jobloom.skills.spellings import mentioned_skills
 from jobloom.sources.workspace import measure
 
-_WORK_MODE = rf"\b({'|'.join(spelling for known in WORK_MODE_SPELLINGS.values() for spelling in known)})\b"
+_WORK_MODE = rf"\b({'|'.join(WORK_MODES)})\b"
 
 
 def complete_cards(cards: DataFrame, archive: DataFrame, rules: SkillRules, as_of: datetime) -> DataFrame:

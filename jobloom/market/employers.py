@@ -42,7 +42,9 @@ def company_hiring_profile(postings: DataFrame, skills: DataFrame, top_skills: i
         volume.join(reach, "company")
         .join(leading, "company", "left")
         .withColumn("top_skills", F.coalesce("top_skills", F.array()))
-        .select("company", "postings", "locations", "first_posted", "last_posted", "top_role", "top_skills", "pay_index")
+        .select(
+            "company", "postings", "locations", "first_posted", "last_posted", "top_role", "top_skills", "pay_index"
+        )
     )
 
 

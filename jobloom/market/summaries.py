@@ -24,7 +24,8 @@ def summarize_salaries(postings: DataFrame) -> DataFrame:
 
 def salary_percentiles(summaries: DataFrame) -> DataFrame:
     """Estimated percentiles per role and location over the given months; a null location is the role's total."""
-    merged = summaries.groupingSets([["role_category", "location"], ["role_category"]], "role_category", "location").agg(
+    keys = ["role_category", "location"]
+    merged = summaries.groupingSets([keys, ["role_category"]], *keys).agg(
         F.sum("postings").alias("postings"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch")
     )
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(PERCENTILES.values())))

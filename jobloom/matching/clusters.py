@@ -59,7 +59,7 @@ def company_name_clusters(raw: DataFrame, min_typo_length: int = 8) -> DataFrame
         F.min_by("company", F.struct(-F.col("postings"), "company")).alias("standard_company"),
         F.count("*").alias("cluster_names"),
     )
-    return join_lookup(members, clusters, ["cluster"]).select("company", "postings", "standard_company", "cluster_names")
+    return join_lookup(members, clusters, ["cluster"]).drop("node", "root", "cluster")
 
 
 def _stem(company: Column) -> Column:

@@ -2,9 +2,10 @@
 
 Comparing every posting of a role and level with every other is out of reach, so this is a branch-and-bound
 search over shared skills. A *node* is a role, a level and a few skills, listed rarest first; its candidates are
-the salaried postings that have those skills. A seeker scores only the shortest-listed candidates of each node it
-visits. Any other candidate there can be better only by sharing a further skill, so it will be met again in the
-node that adds this skill, and the seeker follows just those branches that could still improve its results.
+the salaried postings that have those skills. A *seeker*, a posting without a salary, scores only the candidates
+with the fewest skills in each node it visits. Any other candidate there can be better only by sharing a further
+skill, so it will be met again in the node that adds this skill, and the seeker follows just those branches that
+could still improve its results.
 """
 
 from functools import reduce
@@ -13,7 +14,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.sets import jaccard
 from jobloom.operators.joins import join_lookup, join_skewed
 from jobloom.operators.ranking import top
 from jobloom.skills.vocabulary import skill_codes, skill_vocabulary
@@ -24,6 +24,8 @@ _SCORED_PER_NODE = 24
 # Seekers with more skills have too many branches. If they must be finished, they scan their first nodes whole.
 _LONGEST_BRANCHING = 16
 
+# ``size`` counts all of a posting's skills; ``codes`` lists those that some other job has too.
+_PROFILE = ("job_id", "market", "codes", "size")
 _MATCHES = "array<struct<distance: double, comparable_job_id: string, comparable_salary: double>>"
 
 
@@ -36,18 +38,19 @@ def comparable_postings(postings: DataFrame, skills: DataFrame, k: int = 5, qual
     profiles = stage(
         postings.dropna(subset=["role_category", "seniority"])
         .select("job_id", "salary_midpoint", F.xxhash64("role_category", "seniority").alias("market"))
-        .join(skill_codes(skills, skill_vocabulary(skills), "job_id"), "job_id")
+        .join(skill_codes(skills, skill_vocabulary(skills, min_rows=2), "job_id"), "job_id")
     )
-    salaried = top(profiles.dropna(subset="salary_midpoint"), k, "job_id", by=["market", "codes"]).drop("rank")
+    salaried = top(profiles.dropna(subset="salary_midpoint"), k, "job_id", by=["market", "codes", "size"]).drop("rank")
     root = {"node": F.col("market"), "used": F.lit(0)}
     entries = salaried.withColumns(root)
     seekers = profiles.where(F.isnull("salary_midpoint")).withColumns(root)
-    seekers = seekers.withColumns({"best": F.array().cast(_MATCHES), "branches": _branches(0, F.lit(1))})
+    seekers = seekers.withColumns({"best": F.array().cast(_MATCHES), "branches": _children()})
 
-    goes_on = (F.size("branches") > 0) & (F.size("codes") <= _LONGEST_BRANCHING)
+    is_open = F.size("branches") > 0
+    goes_on = is_open & _can_branch()
     resting: list[DataFrame] = []
     for depth in count(1):
-        visits = seekers.select("job_id", "market", "codes", "best", F.inline("branches"))
+        visits = seekers.select(*_PROFILE, "best", F.inline("branches"))
         entries = _descend(entries, visits, k)
         searched = stage(_visit(visits, entries, depth, k))
         everyone = reduce(DataFrame.union, [*resting, searched])
@@ -55,53 +58,54 @@ def comparable_postings(postings: DataFrame, skills: DataFrame, k: int = 5, qual
         if found >= quality * (found + possible_gain):
             return _ranked_matches(everyone)
         if not going_on:
-            finished = _ranked_matches(everyone.where(F.size("branches") == 0))
-            return finished.union(_ranked_matches(_scan_whole(everyone.where(F.size("branches") > 0), salaried, k)))
+            scanned = _scan_whole(everyone.where(is_open), salaried, k)
+            return _ranked_matches(everyone.where(~is_open)).union(_ranked_matches(scanned))
         resting.append(searched.where(~goes_on))
         seekers = searched.where(goes_on)
 
 
-def _children() -> Column:
-    """The nodes that add one of the skills after the ``used`` part of a list."""
-    unused = F.slice("codes", F.col("used") + 1, F.size("codes"))
-    return F.transform(
-        unused,
-        lambda code, skipped: F.struct(F.xxhash64("node", code).alias("node"), (F.col("used") + skipped + 1).alias("used")),
-    )
+def _can_branch() -> Column:
+    return F.size("codes") <= _LONGEST_BRANCHING
 
 
-def _branches(depth: int, shortest_left: Column) -> Column:
-    """A seeker's children of a node at ``depth``, each with a ``bound`` on the similarities to be found there."""
+def _to_beat(k: int) -> Column:
+    return F.coalesce(-F.get("best", k - 1)["distance"], F.lit(0.0))
 
-    def bounded(child: Column) -> Column:
-        most_shared = depth + 1 + F.size("codes") - child["used"]
-        unshared = F.greatest(shortest_left - most_shared, F.lit(0))
-        return child.withField("bound", most_shared / (F.size("codes") + unshared))
 
-    return F.transform(_children(), bounded)
+def _children(at_most: Column | None = None) -> Column:
+    """The nodes that add one of the skills after the ``used`` part of a list."""
 
+    def child(code: Column, skipped: Column) -> Column:
+        return F.struct(F.xxhash64("node", code).alias("node"), (F.col("used") + skipped + 1).alias("used"))
 
-def _to_beat(k: int) -> Column:
-    return F.coalesce(-F.get("best", k - 1)["distance"], F.lit(0.0))
+    return F.transform(F.slice("codes", F.col("used") + 1, F.size("codes") if at_most is None else at_most), child)
 
 
 def _descend(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """Move candidates one level down, into the visited nodes where their lists are not too long to matter."""
+    """Move candidates one level down, into the visited nodes where they don't have too many skills to matter."""
     nodes = visits.groupBy("node").agg(F.min(_to_beat(k) / F.size("codes")).alias("strictness"))
-    children = entries.select("job_id", "salary_midpoint", "market", "codes", F.inline(_children()))
-    useful = join_lookup(children, nodes, ["node"]).where(F.size("codes") * F.col("strictness") <= 1)
+    children = entries.select(*_PROFILE, "salary_midpoint", F.inline(_children()))
+    useful = join_lookup(children, nodes, ["node"]).where(F.col("size") * F.col("strictness") <= 1)
     return stage(useful.drop("strictness"))
 
 
 def _visit(visits: DataFrame, entries: DataFrame, depth: int, k: int) -> DataFrame:
     """One row per seeker with its ``best`` matches so far and the ``branches`` still worth following."""
+
+    def with_bound(branch: Column) -> Column:
+        most_shared = depth + 1 + F.size("codes") - branch["used"]
+        least_unshared = F.greatest(F.col("largest_scored") - most_shared, F.lit(0))
+        return branch.withField("bound", most_shared / (F.col("size") + least_unshared))
+
     width = max(_SCORED_PER_NODE, k)
     shortlists = (
-        top(entries, width, F.size("codes"), "job_id", by=["node"])
+        top(entries, width, "size", "job_id", by=["node"])
         .groupBy("node")
-        .agg(F.collect_list(_candidate()).alias("shortlist"), F.max(F.size("codes")).alias("longest"))
+        .agg(F.collect_list(_candidate()).alias("shortlist"), F.max("size").alias("largest_scored"))
     )
-    deeper = F.when(F.size("shortlist") == width, _branches(depth, F.col("longest")))
+    # A seeker that cannot branch keeps just each node's first branch, whose bound is the highest.
+    children = _children(F.when(_can_branch(), _LONGEST_BRANCHING).otherwise(1))
+    deeper = F.when(F.size("shortlist") == width, F.transform(children, with_bound))
     merged = _merge(
         join_lookup(visits, shortlists, ["node"], "left"),
         F.transform(F.coalesce("shortlist", F.array()), _match),
@@ -113,8 +117,8 @@ def _visit(visits: DataFrame, entries: DataFrame, depth: int, k: int) -> DataFra
 
 def _scan_whole(seekers: DataFrame, salaried: DataFrame, k: int) -> DataFrame:
     """Finish seekers exactly, with each candidate that shares a skill early enough in their list to win."""
-    probes = seekers.select("job_id", "market", "codes", "best", F.posexplode("codes").alias("skipped", "code"))
-    probes = probes.where((F.size("codes") - F.col("skipped")) / F.size("codes") >= _to_beat(k))
+    probes = seekers.select(*_PROFILE, "best", F.posexplode("codes").alias("skipped", "code"))
+    probes = probes.where((F.size("codes") - F.col("skipped")) / F.col("size") >= _to_beat(k))
     holders = salaried.select("market", F.explode("codes").alias("code"), _candidate().alias("candidate"))
     first_shared = F.array_max(F.array_intersect("codes", "candidate.codes"))
     met = join_skewed(holders, probes, ["market", "code"]).where(F.col("code") == first_shared)
@@ -123,14 +127,15 @@ def _scan_whole(seekers: DataFrame, salaried: DataFrame, k: int) -> DataFrame:
 
 
 def _candidate() -> Column:
-    return F.struct("job_id", "salary_midpoint", "market", "codes")
+    return F.struct(*_PROFILE, "salary_midpoint")
 
 
 def _match(candidate: Column) -> Column:
     """A candidate as a match that sorts best first. Nodes are hashes, so the market is checked once more."""
-    similarity = F.when(candidate["market"] == F.col("market"), jaccard(F.col("codes"), candidate["codes"]))
+    shared = F.size(F.array_intersect("codes", candidate["codes"]))
+    similarity = shared / (F.col("size") + candidate["size"] - shared)
     return F.struct(
-        (-similarity).alias("distance"),
+        F.when(candidate["market"] == F.col("market"), -similarity).alias("distance"),
         candidate["job_id"].alias("comparable_job_id"),
         candidate["salary_midpoint"].alias("comparable_salary"),
     )
@@ -144,12 +149,12 @@ def _merge(rows: DataFrame, matches: Column, k: int, *others: Column) -> DataFra
 
     new = F.flatten(F.collect_list(best_of(F.filter(matches, lambda match: match["distance"] < 0))))
     best = best_of(F.array_distinct(F.concat(F.first("best"), new)))
-    return rows.groupBy("job_id", "market", "codes").agg(best.alias("best"), *others)
+    return rows.groupBy(*_PROFILE).agg(best.alias("best"), *others)
 
 
 def _progress(k: int) -> list[Column]:
     """The sum of the similarities found, and the most that following all open branches could add to it."""
-    found = [F.coalesce(-F.get("best", place)["distance"], F.lit(0.0)) for place in range(k)]
+    found = [_to_beat(rank) for rank in range(1, k + 1)]
     gains = [F.greatest(F.array_max("branches.bound") - similarity, F.lit(0.0)) for similarity in found]
     return [F.zeroifnull(F.sum(sum(terms))) for terms in (found, gains)]
 

@@ -31,7 +31,7 @@ def with_loose_listing(rows: DataFrame) -> DataFrame:
 def standard_listings(raw: DataFrame, *columns: str) -> DataFrame:
     """The given columns in standard form, beside the listing columns, which are also lower-cased."""
     standard = standardize(raw.select(*columns, *LISTING_COLUMNS)).select(*columns, *LISTING_COLUMNS)
-    return standard.withColumns({name: F.lower(name) for name in CARD_LISTING})
+    return with_computed(standard, **{name: F.lower(name) for name in CARD_LISTING})
 
 
 def match_cards_to_postings(cards: DataFrame, raw: DataFrame) -> DataFrame:
@@ -72,9 +72,8 @@ def cross_source_overlap(raw: DataFrame) -> DataFrame:
         place = F.transform(times["seen"], lambda seen: F.array_position(times["seen"], seen))
         return F.arrays_zip(place.alias("place"), times["source"].alias("source"))
 
-    sightings = standard_listings(raw, "source", "scraped_at")
     orders = checkpoint(
-        with_computed(sightings, **{name: F.col(name) for name in sightings.columns})
+        standard_listings(raw, "source", "scraped_at")
         .dropna()
         .groupBy(*LISTING_COLUMNS, "source")
         .agg(F.min("scraped_at").alias("seen"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.cleaning.duplicates import deduplicate
 from jobloom.matching import clusters, comparables, listings, reposts
-from jobloom.sources.tables import read_table
+from jobloom.sources.tables import read_archive, read_table
 
 
 def match_cards_to_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,7 @@ def reworded_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five salaried postings with similar skills for each archived posting that states no pay."""
-    tables = [read_table(spark, data_dir, name) for name in ("archive_postings", "archive_skills")]
-    return comparables.comparable_postings(*tables)
+    return comparables.comparable_postings(*read_archive(spark, data_dir))
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.standardize import normalize_strings
-from jobloom.functions.sets import jaccard
 from jobloom.functions.text import words
 from jobloom.matching.minhash import band_keys
 from jobloom.operators.joins import join_lookup
@@ -62,8 +61,9 @@ def _bucket_members(adverts: DataFrame, threshold: float, miss_rate: float) -> D
 
     An employer's adverts share boilerplate, so the more adverts a place has, the longer its bands are.
     """
-    band_size = F.when(F.col("count") <= _FIRST_REACH, 0).otherwise(F.least(F.log(4.0, "count"), F.lit(_LONGEST_BAND)))
-    places = adverts.groupBy(*_PLACE).count().where("count > 1").select(*_PLACE, band_size.cast("int").alias("band_size"))
+    band_size = F.least(F.log(4.0, "count").cast("int"), F.lit(_LONGEST_BAND))
+    places = adverts.groupBy(*_PLACE).count().where("count > 1")
+    places = places.withColumn("band_size", F.when(F.col("count") > _FIRST_REACH, band_size).otherwise(0))
     keys = band_keys(F.col("phrases"), F.col("band_size"), threshold, miss_rate)
     members = (
         join_lookup(adverts, places, _PLACE)
@@ -86,9 +86,11 @@ def _predecessors(searching: DataFrame, members: DataFrame, looked: int, reach:
 
 def _verified(candidates: DataFrame, adverts: DataFrame, threshold: float) -> DataFrame:
     earlier = adverts.select(F.col("seq").alias("earlier_seq"), *_PLACE, F.col("phrases").alias("earlier_phrases"))
+    shared = F.size(F.array_intersect("phrases", "earlier_phrases"))
+    similarity = shared / (F.size("phrases") + F.size("earlier_phrases") - shared)
     scored = (
         candidates.join(adverts, "seq")
         .join(earlier, ["earlier_seq", *_PLACE])
-        .select("seq", "earlier_seq", jaccard(F.col("phrases"), F.col("earlier_phrases")).alias("similarity"))
+        .select("seq", "earlier_seq", similarity.alias("similarity"))
     )
     return first_per_key(scored.where(F.col("similarity") >= threshold), ["seq"], F.desc("similarity"), "earlier_seq")

@@ -19,6 +19,8 @@ from jobloom.sources.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
+_PICKS = "array<struct<code: int, score: double>>"
+
 
 def employer_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """One row per ``company`` and ``skill`` that any of its postings asks for."""
@@ -43,12 +45,12 @@ class SkillAdoption:
         def best_missing(codes: pa.Array) -> pa.Array:
             return _best_missing(codes, weights, k)
 
-        modelled = F.arrow_udf(best_missing, "array<struct<code: int, score: double>>")("codes")
+        modelled = F.arrow_udf(best_missing, _PICKS)("codes")
         return self._listed(self._companies.withColumn("picks", modelled), first_unmodelled=size)
 
     def most_widespread(self) -> DataFrame:
         """The choice to beat: the skills a company lacks that the most companies have."""
-        nothing = F.array().cast("array<struct<code: int, score: double>>")
+        nothing = F.array().cast(_PICKS)
         return self._listed(self._companies.withColumn("picks", nothing), first_unmodelled=0)
 
     def _gram(self, size: int) -> np.ndarray:
@@ -65,9 +67,10 @@ class SkillAdoption:
     def _listed(self, companies: DataFrame, first_unmodelled: int) -> DataFrame:
         """Fill each company's ``picks`` up to ``k`` with the first further skills that it lacks, and name them."""
         in_reach = F.sequence(F.lit(first_unmodelled), F.size("codes") + first_unmodelled + self._k)
-        lowest = F.least(F.array_min("picks.score"), F.lit(0.0))
-        further = F.transform(F.array_except(in_reach, "codes"), lambda code: F.struct(code.alias("code"), lowest.alias("score")))
-        filled = F.when(F.size("picks") < self._k, F.slice(F.concat("picks", further), 1, self._k)).otherwise(F.col("picks"))
+        lowest = F.least(F.array_min("picks.score"), F.lit(0.0)).alias("score")
+        further = F.transform(F.array_except(in_reach, "codes"), lambda code: F.struct(code.alias("code"), lowest))
+        topped_up = F.slice(F.concat("picks", further), 1, self._k)
+        filled = F.when(F.size("picks") < self._k, topped_up).otherwise(F.col("picks"))
         picks = companies.select("company", F.posexplode(filled).alias("place", "pick"))
         ranked = picks.select("company", (F.col("place") + 1).alias("rank"), "pick.*")
         return join_lookup(ranked, self._vocabulary, ["code"]).select("company", "rank", "skill", "score")
@@ -84,6 +87,7 @@ def _regressions(gram: np.ndarray, companies: int, penalty: float) -> np.ndarray
 
 
 def _best_missing(codes: pa.Array, weights: np.ndarray, k: int) -> pa.Array:
+    """For each company of a batch, up to ``k`` modelled skills that it lacks, highest score first."""
     size = weights.shape[1]
     company, code = codes.value_parent_indices().to_numpy(), codes.flatten().to_numpy()
     has = np.zeros((len(codes), size), bool)

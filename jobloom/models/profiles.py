@@ -9,6 +9,7 @@ from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import top
 from jobloom.rules import MIN_SKILL_POSTINGS
 from jobloom.skills.network import common_skills, skill_lists
+from jobloom.sources.tables import small_table
 from jobloom.sources.workspace import checkpoint
 
 
@@ -24,7 +25,7 @@ class SkillProfiles:
             means = KMeans(k=k, seed=seed, maxIter=30, tol=0.005, predictionCol="cluster").fit(vectors)
             self._jobs = checkpoint(means.transform(vectors).drop("features"))
         else:
-            self._jobs = jobs.withColumn("cluster", F.lit(0))
+            self._jobs = small_table(skills.sparkSession, [], "job_id string, items array<string>, cluster int")
 
         # K-means reassigns jobs after it last moved its centres, so the true means are taken afresh.
         sizes = self._jobs.groupBy("cluster").agg(F.count("*").alias("jobs"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.models import salary
 from jobloom.models.profiles import SkillProfiles
 from jobloom.plans import model_jobs
-from jobloom.sources.tables import read_table, write_table
+from jobloom.sources.tables import read_archive, read_table, write_table
 from jobloom.sources.workspace import scratch_folder
 
 # The first posting dates that each model is not shown in training.
@@ -19,12 +19,12 @@ ROLES_SPLIT = date(2025, 1, 8)
 def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated pay of each recent posting, including those that state none."""
     output = scratch_folder(spark, "salary-model")
-    return model_jobs.run_salary_model(*_archive(spark, data_dir), PAY_AND_SKILLS_SPLIT, output).predictions
+    return model_jobs.run_salary_model(*read_archive(spark, data_dir), PAY_AND_SKILLS_SPLIT, output).predictions
 
 
 def adjusted_skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each skill adds to pay, other things being equal."""
-    return salary.adjusted_skill_premium(*_archive(spark, data_dir))
+    return salary.adjusted_skill_premium(*read_archive(spark, data_dir))
 
 
 def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,12 @@ def skill_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five skills that each employer is most likely to start asking for."""
     output = scratch_folder(spark, "adoption")
-    return model_jobs.run_skill_recommendations(*_archive(spark, data_dir), PAY_AND_SKILLS_SPLIT, output).predictions
+    return model_jobs.run_skill_recommendations(
+        *read_archive(spark, data_dir), PAY_AND_SKILLS_SPLIT, output
+    ).predictions
 
 
 def hiring_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's forecast and actual postings per day over two weeks."""
     postings, output = read_table(spark, data_dir, "archive_postings"), scratch_folder(spark, "forecast")
     return model_jobs.run_hiring_forecast(postings, FORECAST_SPLIT, output).predictions.drop("baseline_postings")
-
-
-def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "archive_postings"), read_table(spark, data_dir, "archive_skills")

@@ -66,7 +66,7 @@ def train_salary_model(postings: DataFrame, skills: DataFrame) -> DataFrame:
 def predict_salaries(model: DataFrame, postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Each posting's stated and ``predicted_salary``. Traits that the model doesn't know count for nothing."""
     believable = F.least(F.greatest(F.exp("log_salary"), F.lit(MIN_SALARY)), F.lit(MAX_SALARY))
-    return _log_salaries(model, postings, skills).select("job_id", "salary_midpoint", believable.alias("predicted_salary"))
+    return _log_salaries(model, postings, skills).withColumn("predicted_salary", believable).drop("log_salary")
 
 
 def salary_errors(predictions: DataFrame, postings: DataFrame, training: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.archive import upkeep
-from jobloom.archive.upkeep import ArchiveTables
 from jobloom.concurrency import run_together
 from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, ddl
 from jobloom.sources.batches import DoneMarkers
 from jobloom.sources.files import write_json
-from jobloom.sources.tables import read_table, small_table, table_path, write_table
+from jobloom.sources.tables import ArchiveTables, read_archive, small_table, table_path, write_table
 from jobloom.sources.workspace import stage
 
 UNKEYED_TABLE = "without_job_id"
@@ -39,9 +38,9 @@ class Archive:
 
     def tables(self) -> ArchiveTables:
         folder = self.current_dir()
-        if folder is None:
-            return ArchiveTables(*[small_table(self._spark, [], ddl(kind)) for kind in (ARCHIVE_POSTINGS, ARCHIVE_SKILLS)])
-        return ArchiveTables(*[read_table(self._spark, folder, name) for name in ("archive_postings", "archive_skills")])
+        if folder is not None:
+            return read_archive(self._spark, folder)
+        return ArchiveTables(*[small_table(self._spark, [], ddl(kind)) for kind in (ARCHIVE_POSTINGS, ARCHIVE_SKILLS)])
 
     def upsert(self, cleaned: DataFrame) -> DataFrame:
         """Merge a cleaning run in, and return the ``action`` taken for each of its ids.
@@ -64,7 +63,8 @@ class Archive:
         remaining = self._write(upkeep.expire(stored, as_of), version)
         counts = run_together(self._spark, *[table.count for table in (*stored, *remaining)])
         removed = {"postings_removed": counts[0] - counts[2], "skill_rows_removed": counts[1] - counts[3]}
-        write_json(self._spark, f"{self._version_dir(version)}/{EXPIRY_REPORT}", {"as_of": as_of.isoformat(), **removed})
+        report = {"as_of": as_of.isoformat(), **removed}
+        write_json(self._spark, f"{self._version_dir(version)}/{EXPIRY_REPORT}", report)
         self._done.add(version)
         return removed
 

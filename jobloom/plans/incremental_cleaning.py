@@ -45,11 +45,11 @@ class IncrementalCleaning:
         self._begun.add(delivery)
 
         judged = clean_rows(self._ledger.first_sightings(raw, delivery), self._options)
-        kept = self._kept.write(judged.where("is_valid"), delivery)
+        kept = self._kept.rewrite(judged.where("is_valid"), delivery)
         added = kept.select("role_category", "salary_midpoint", F.lit(1).alias("postings"))
         counts = added.unionByName(self._salaries.scan(finished[-1:]).drop("batch"))
         totals = counts.groupBy("role_category", "salary_midpoint").agg(F.sum("postings").alias("postings"))
-        self._salaries.write(totals, delivery)
+        self._salaries.rewrite(totals, delivery)
         self._done.add(delivery)
         return True
 

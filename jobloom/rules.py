@@ -5,28 +5,28 @@ from datetime import datetime
 # The moment at which the named queries judge a table folder. Jobs take their own ``as_of``.
 SNAPSHOT_TIME = datetime(2025, 3, 22, 12)
 
-# Standard skill names, each with the lower-case spellings that mean it.
-SKILL_SPELLINGS = {
-    "Airflow": ("apache airflow",),
-    "AWS": ("amazon web services",),
-    "Azure": ("azure", "microsoft azure"),
-    "GCP": ("gcp", "google cloud", "google cloud platform"),
-    "Git": ("bitbucket", "github", "gitlab"),
-    "Kafka": ("apache kafka",),
-    "Kubernetes": ("k8s", "kubernetes"),
-    "LangChain": ("langchain",),
-    "LLMs": ("large language model", "llm"),
-    "Looker": ("looker studio",),
-    "OpenAI API": ("openai",),
-    "Power BI": ("power bi desktop", "powerbi"),
-    "Python": ("py", "python 3", "python3"),
-    "PyTorch": ("pytorch", "torch"),
-    "RAG": ("rag", "retrieval augmented generation"),
-    "scikit-learn": ("scikit learn", "sklearn"),
-    "Spark": ("apache spark", "pyspark"),
-    "SQL": ("mysql", "pl/sql", "postgres", "postgresql", "sqlite", "t-sql"),
-    "Tableau": ("tableau desktop", "tableau server"),
-    "TensorFlow": ("tensorflow 2", "tf"),
+# Lower-case spelling -> standard skill name, one skill per line.
+SKILL_ALIASES = {
+    "py": "Python", "python3": "Python", "python 3": "Python",
+    "mysql": "SQL", "postgresql": "SQL", "postgres": "SQL", "sqlite": "SQL", "t-sql": "SQL", "pl/sql": "SQL",
+    "amazon web services": "AWS",
+    "gcp": "GCP", "google cloud": "GCP", "google cloud platform": "GCP",
+    "azure": "Azure", "microsoft azure": "Azure",
+    "apache spark": "Spark", "pyspark": "Spark",
+    "apache kafka": "Kafka",
+    "apache airflow": "Airflow",
+    "tableau desktop": "Tableau", "tableau server": "Tableau",
+    "powerbi": "Power BI", "power bi desktop": "Power BI",
+    "looker studio": "Looker",
+    "pytorch": "PyTorch", "torch": "PyTorch",
+    "tensorflow 2": "TensorFlow", "tf": "TensorFlow",
+    "scikit learn": "scikit-learn", "sklearn": "scikit-learn",
+    "langchain": "LangChain",
+    "openai": "OpenAI API",
+    "llm": "LLMs", "large language model": "LLMs",
+    "rag": "RAG", "retrieval augmented generation": "RAG",
+    "kubernetes": "Kubernetes", "k8s": "Kubernetes",
+    "github": "Git", "gitlab": "Git", "bitbucket": "Git",
 }
 
 # Lower-case skills too generic to tell postings apart.
@@ -36,13 +36,10 @@ BLOCKED_SKILLS = (
 )
 
 # Spelling -> standard name, or None if blocked. Under these rules "SQL" itself is title-cased to "Sql".
-SKILL_RULES: dict[str, str | None] = {
-    **{spelling: skill for skill, spellings in SKILL_SPELLINGS.items() for spelling in spellings},
-    **dict.fromkeys(BLOCKED_SKILLS),
-}
+SKILL_RULES: dict[str, str | None] = {**SKILL_ALIASES, **dict.fromkeys(BLOCKED_SKILLS)}
 
 # The same rules with every standard name as a spelling of itself, so that "SQL" stays "SQL".
-SELF_NAMING_SKILL_RULES = {**{skill.lower(): skill for skill in SKILL_SPELLINGS}, **SKILL_RULES}
+SELF_NAMING_SKILL_RULES = {**{skill.lower(): skill for skill in SKILL_ALIASES.values()}, **SKILL_RULES}
 
 SKILL_SEPARATORS = "[|,;/]"
 MIN_SKILL_LENGTH = 2
@@ -51,19 +48,19 @@ MIN_SKILL_LENGTH = 2
 SKILL_FLAGS = {
     "requires_python": ("Python",),
     "requires_sql": ("SQL",),
-    "requires_cloud": ("AWS", "Azure", "GCP"),
+    "requires_cloud": ("AWS", "GCP", "Azure"),
     "requires_llm": ("LangChain", "LLMs", "OpenAI API", "PyTorch", "RAG"),
 }
 
 # Skills that make a posting an AI posting in the skill analyses.
 AI_SKILLS = ("Hugging Face", *SKILL_FLAGS["requires_llm"])
 
-# Work modes, each with its lower-case spellings.
+# Lower-case spelling -> work mode.
 REMOTE, HYBRID, ON_SITE = "Remote", "Hybrid", "On-site"
-WORK_MODE_SPELLINGS = {
-    REMOTE: ("remote", "fully remote", "wfh"),
-    HYBRID: ("hybrid", "partial remote"),
-    ON_SITE: ("on-site", "onsite", "in office", "in-person"),
+WORK_MODES = {
+    "remote": REMOTE, "fully remote": REMOTE, "wfh": REMOTE,
+    "hybrid": HYBRID, "partial remote": HYBRID,
+    "on-site": ON_SITE, "onsite": ON_SITE, "in office": ON_SITE, "in-person": ON_SITE,
 }
 
 # Trimmed values that stand for "no value" in any text column.

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so a very wide stage is faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterations and stream batches repeat the same plans, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams here never forget a key, so their state belongs on disk and not on the heap.

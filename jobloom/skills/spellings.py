@@ -49,21 +49,27 @@ def mentioned_skills(rows: DataFrame, text: str, rules: SkillRules = SKILL_RULES
     The phrases are the rules' spellings and standard names. A text is searched only for those whose first word
     it contains, so the cost doesn't grow with the number of rules.
     """
-    named = rules_table(rows.sparkSession, rules).dropna(subset="skill")
-    phrases = named.select("skill", F.explode(F.array(F.lower("spelling"), F.lower("skill"))).alias("phrase"))
     no_word = F.lit("")
-    phrases = phrases.where("phrase != ''").distinct().withColumn("word", F.coalesce(F.get(words("phrase"), 0), no_word))
+    phrases = (
+        rules_table(rows.sparkSession, rules)
+        .dropna(subset="skill")
+        .select("skill", F.explode(F.array(F.lower("spelling"), F.lower("skill"))).alias("phrase"))
+        .where("phrase != ''")
+        .distinct()
+        .withColumn("word", F.coalesce(F.get(words("phrase"), 0), no_word))
+    )
     tokens = rows.withColumn("word", F.explode(F.array_distinct(F.array_append(words(text), no_word))))
-    candidates = join_lookup(tokens, phrases, ["word"]).drop("word")
     lowered, phrase = F.lower(text), F.col("phrase")
-    return candidates.where(lowered.contains(phrase) & _mark_boundaries(lowered).contains(_mark_boundaries(phrase)))
+    holds_phrase = lowered.contains(phrase) & _mark_boundaries(lowered).contains(_mark_boundaries(phrase))
+    return join_lookup(tokens, phrases, ["word"]).where((phrase == F.col("word")) | holds_phrase).drop("word")
 
 
 def skills_from_descriptions(raw: DataFrame, rules: SkillRules = SKILL_RULES) -> DataFrame:
     """The known skills that a row's description mentions but its skill list lacks, with the longest phrase found."""
-    parsed = parse_skills(raw.select("seq", "skills", "description_snippet").dropna(subset="description_snippet"), rules)
+    described = raw.select("seq", "skills", "description_snippet").dropna(subset="description_snippet")
+    mentions = mentioned_skills(parse_skills(described, rules), "description_snippet", rules)
     is_listed = F.exists("skills_list", lambda listed: F.lower(listed) == F.lower("skill"))
-    missing = mentioned_skills(parsed, "description_snippet", rules).where(~is_listed).select("seq", "skill", "phrase")
+    missing = mentions.where(~is_listed).select("seq", "skill", "phrase")
     return first_per_key(missing, ["seq", "skill"], F.length("phrase").desc(), "phrase")
 
 

@@ -15,7 +15,8 @@ FROM shares
 """
 
 SKILL_PAIR_NETWORK = """
-WITH counted AS (SELECT job_id, skill, count(*) OVER (PARTITION BY skill) AS jobs FROM archive_skills QUALIFY jobs >= 15)
+WITH counted AS (
+    SELECT job_id, skill, count(*) OVER (PARTITION BY skill) AS jobs FROM archive_skills QUALIFY jobs >= 15)
 SELECT *, shared_jobs * (SELECT count(DISTINCT job_id) FROM archive_skills) / (jobs_a * jobs_b) AS lift,
        shared_jobs / (jobs_a + jobs_b - shared_jobs) AS jaccard
 FROM (SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS shared_jobs, a.jobs AS jobs_a, b.jobs AS jobs_b

@@ -8,13 +8,14 @@ from jobloom.operators.timeline import numbered
 from jobloom.sources.workspace import Measured, measure
 
 
-def skill_vocabulary(skills: DataFrame) -> Measured:
-    """Each ``skill`` with a ``code`` from 0, commonest first and then in code-point order."""
-    counts = skills.groupBy("skill").agg((-F.count("*")).alias("rarity"))
+def skill_vocabulary(skills: DataFrame, min_rows: int = 1) -> Measured:
+    """Each ``skill`` with enough rows, and its ``code`` from 0: commonest first, then in code-point order."""
+    counts = skills.groupBy("skill").count().where(F.col("count") >= min_rows).withColumn("rarity", -F.col("count"))
     return measure(numbered(counts, ["rarity", "skill"], "code").select("skill", F.col("code").cast("int")))
 
 
 def skill_codes(skills: DataFrame, vocabulary: Measured, owner: str) -> DataFrame:
-    """One row per value of the ``owner`` column, with the ``codes`` of its skills, rarest first."""
-    coded = join_lookup(skills.select(owner, "skill"), vocabulary, ["skill"])
-    return coded.groupBy(owner).agg(F.sort_array(F.collect_set("code"), asc=False).alias("codes"))
+    """Per value of the ``owner`` column: the ``size`` of its skill set, and the ``codes`` among it, rarest first."""
+    coded = join_lookup(skills.select(owner, "skill"), vocabulary, ["skill"], "left")
+    codes = F.sort_array(F.collect_set("code"), asc=False)
+    return coded.groupBy(owner).agg(codes.alias("codes"), F.count("*").alias("size"))

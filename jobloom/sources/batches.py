@@ -1,7 +1,7 @@
 """Parquet tables that grow in numbered batches, so that an interrupted write can simply be repeated.
 
-Batch ``n`` lives in the folder ``batch=n`` and counts only once its marker exists in ``_done``. Repeating a
-batch replaces that folder alone, and readers never see half a batch.
+Batch ``n`` lives in the folder ``batch=n`` and counts only once its marker exists in ``_done``. Repeating an
+unfinished batch replaces that folder alone, and readers never see half a batch.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobloom.schemas import ddl
 from jobloom.sources.files import Location
-from jobloom.sources.tables import small_table
+from jobloom.sources.tables import small_table, write_table
 
 
 class DoneMarkers:
@@ -41,11 +41,19 @@ class AppendTable:
         return [batch for batch in self._done.numbers() if before is None or batch < before]
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch, replacing any earlier attempt at it, and return its stored rows."""
-        rows.select(*self._columns).write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
-        self._done.add(batch)
+        """Store a batch and return its stored rows. A finished batch stays as it is, since it may have readers."""
+        if batch not in self.batches():
+            return self.rewrite(rows, batch)
+        # A stateful stream commits its state only as its rows are computed.
+        rows.write.format("noop").mode("append").save()
         return self.scan([batch]).drop("batch")
 
+    def rewrite(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch in place of any earlier attempt at it, finished or not, and return its stored rows."""
+        stored = write_table(rows.select(*self._columns), f"{self._path}/batch={batch}")
+        self._done.add(batch)
+        return stored
+
     def read(self) -> DataFrame:
         return self.scan(self.batches()).drop("batch")
 

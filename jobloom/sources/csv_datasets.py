@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import column
+from jobloom.sources.files import Location
 
 # RFC 4180 quoting, with padding kept. Spark's defaults escape with backslashes and trim on writing.
 _DIALECT = {
@@ -26,6 +27,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         F.to_json(column(name)).alias(name) if kind.startswith("array") else column(name)
         for name, kind in rows.dtypes
     ]
+    Location(rows.sparkSession, path).require_replaceable()
     rows.select(fields).write.mode("overwrite").options(
         **_DIALECT,
         emptyValue="",

@@ -5,12 +5,15 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = "{part-*,.*.crc,_SUCCESS,_temporary,_started_*,_committed_*,__magic*}"
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -25,6 +28,20 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def starts_with(self, magic: bytes) -> bool:
+        stream = self._system.open(self._path)
+        try:
+            return all(stream.read() == byte for byte in magic)
+        finally:
+            stream.close()
+
+    def require_replaceable(self) -> None:
+        """Raise unless this is free or holds only what a Spark writer leaves, so that a typo can't wipe a folder."""
+        if self.exists():
+            written_by_spark = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(_SPARK_OUTPUT)
+            if len(self._system.listStatus(self._path, written_by_spark)) < len(self._system.listStatus(self._path)):
+                raise FileExistsError(f"{self._path.toString()} holds something other than an earlier output")
+
     def write_text(self, text: str) -> None:
         """Create or replace the file, and create its folder."""
         stream = self._system.create(self._path, True)

@@ -79,9 +79,9 @@ def _cast(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
-    """Tell the format by the name of the path, or else of one file in it."""
+    """Tell the format by the name of the path, or else by the first bytes of one of its files."""
     name = path.rstrip("/")
-    if not name.endswith((".parquet", ".csv")):
-        first = spark.read.format("binaryFile").load(path).select("path").first()
-        name = first.path if first else name
-    return name.endswith(".parquet")
+    if name.endswith((".parquet", ".csv")):
+        return name.endswith(".parquet")
+    file = spark.read.format("binaryFile").load(path).select("path").first()
+    return file is not None and Location(spark, file.path).starts_with(b"PAR1")

@@ -1,7 +1,7 @@
 """Parquet tables, and the small results that pass between Spark and the application."""
 
 from collections.abc import Iterable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,11 @@ from jobloom.sources.files import Location
 _SMALL_TABLE_BYTES_PER_CORE = 32 << 20
 
 
+class ArchiveTables(NamedTuple):
+    postings: DataFrame
+    skills: DataFrame
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table folder keeps a table: a Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
@@ -34,8 +39,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return table
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> ArchiveTables:
+    """The archived postings of a table folder, and their skill table."""
+    return ArchiveTables(read_table(spark, data_dir, "archive_postings"), read_table(spark, data_dir, "archive_skills"))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace a Parquet table and return its stored rows."""
+    Location(rows.sparkSession, path).require_replaceable()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

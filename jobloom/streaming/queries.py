@@ -77,4 +77,4 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 
 
 def _feed(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
-    return backfill(job, {name: read_table(job.spark, data_dir, name) for name in tables})
+    return backfill(job, {name: read_table(job.spark, data_dir, name, spread=True) for name in tables})

@@ -144,8 +144,14 @@ def loaded_records(drops):
         header, records = csv_records(drop["body"])
         for number, record in enumerate(records, 1):
             if record is not None and len(record) <= len(header):
-                fields = {name: field for place, (name, field) in enumerate(zip(header, record)) if header.index(name) == place}
-                rows.append((drop["file_id"], number, *[_typed(fields.get(name), kind) for name, kind in RAW_COLUMNS.items()]))
+                fields = {
+                    name: field
+                    for place, (name, field) in enumerate(zip(header, record))
+                    if header.index(name) == place
+                }
+                rows.append(
+                    (drop["file_id"], number, *[_typed(fields.get(name), kind) for name, kind in RAW_COLUMNS.items()])
+                )
     return rows
 
 

@@ -132,11 +132,22 @@ def _raw_postings(rng, count):
                 + ["$120,000", "45d", "NaN", "inf", "0x10", "１２００００"]
             ),
             "skills": rng.choice("|,;/").join(rng.choices(SKILL_PIECES, k=rng.randrange(7))),
-            "description_snippet": " ".join(rng.sample(SENTENCES[: rng.choice([4, 8])], 4))[: rng.choice([9, 999, 999])],
+            "description_snippet": " ".join(
+                rng.sample(SENTENCES[: rng.choice([4, 8])], 4)
+            )[: rng.choice([9, 999, 999])],
             "date_posted": rng.choice(
                 [(date(2025, 3, 20) - timedelta(rng.randrange(90))).isoformat()] * 16
                 + ["2025-03-01"] * 6
-                + ["2024-09-23", "2024-09-24", "2024-12-30", "2026-01-01", "1500-01-01", "2025-02-30", "2025-3-1", "soon"]
+                + [
+                    "2024-09-23",
+                    "2024-09-24",
+                    "2024-12-30",
+                    "2026-01-01",
+                    "1500-01-01",
+                    "2025-02-30",
+                    "2025-3-1",
+                    "soon",
+                ]
             ),
         }
         row = {name: _dirty(rng, value) if RAW_COLUMNS[name] == "string" else value for name, value in row.items()}
@@ -171,7 +182,9 @@ def _archive_skills(rng, postings):
             skills |= {f"Tool {number}" for number in rng.sample(range(60), 40)}
         for skill in sorted(skills):
             source = rng.choice(postings) if rng.random() < 0.03 else posting
-            rows.append({"job_id": posting["job_id"], "skill": skill} | {name: source[name] for name in SKILL_ROW_COPIES})
+            rows.append(
+                {"job_id": posting["job_id"], "skill": skill} | {name: source[name] for name in SKILL_ROW_COPIES}
+            )
     return rows
 
 
@@ -198,7 +211,7 @@ def _scraped_cards(rng, count):
 
 def _listing_pages(rng, count):
     fragments = [
-        '<div class="tile job_seen_beacon">', "<DIV CLASS=jobCard>", '<div class="jobCard company">', "</div>", "</div>",
+        '<div class="a job_seen_beacon">', "<DIV CLASS=jobCard>", '<div class="jobCard company">', "</div>", "</div>",
         '<h2 class="jobTitle">', "<a href='/v?a>b' class='title'>", '<h2 class="JobTitle">', "</h2>", "</A>",
         '<span class="companyName">', '<div class="companyLocation">', '<span class="salary">', "</span>", "</em>",
         '<span class="compensation"/>', '<section class="jobCard">', '<div data-class="jobCard">', "<p>", "<br>",
@@ -223,7 +236,9 @@ def _listing_pages(rng, count):
 
 
 def _csv_drops(rng, raw, count):
-    bodies = ["", "\n\r\n", "job_id,title", '"job_id,title\n1,2\n', 'title,title,job_id\n""\na"b,"c"d,"e"f"\n,,\n,,,\nx\ry\n']
+    bodies = [
+        "", "\n\r\n", "job_id,title", '"job_id,title\n1,2\n', 'title,title,job_id\n""\na"b,"c"d,"e"f"\n,,\n,,,\nx\ry\n'
+    ]
     while len(bodies) < count:
         header = [*rng.sample(list(RAW_COLUMNS), rng.choice([5, 26, 27, 27])), *rng.choice([[], ["Extra", "é"]])]
         text = io.StringIO()
@@ -233,7 +248,9 @@ def _csv_drops(rng, raw, count):
             fields = [_csv_field(rng, row.get(name)) for name in header]
             writer.writerow(rng.choice([fields] * 6 + [fields[:3], [*fields, "surplus"], []]))
         body = text.getvalue().replace("\r\n", rng.choice(["\n", "\r\n"]))
-        bodies.append(rng.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + body + rng.choice(["", "", 'a,"cut\noff']))
+        bodies.append(
+            rng.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + body + rng.choice(["", "", 'a,"cut\noff'])
+        )
     bodies += rng.choices(bodies, k=6) + bodies[7:8] * 22
     rng.shuffle(bodies)
     return [

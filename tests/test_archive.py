@@ -52,7 +52,9 @@ def test_a_merge_survives_a_stop_between_its_writes_and_a_repeat(spark, tmp_path
     )
     assert values(archive.upsert(incoming)) == [("old", "updated"), ("old orphan", "inserted")]
     assert contents(archive) == merged
-    assert values(spark.read.parquet(f"{archive.current_dir()}/{archive_jobs.UNKEYED_TABLE}"), "title") == [("Unkeyed",)]
+    assert values(
+        spark.read.parquet(f"{archive.current_dir()}/{archive_jobs.UNKEYED_TABLE}"), "title"
+    ) == [("Unkeyed",)]
     archive.upsert(incoming)
     assert contents(archive) == merged
 

@@ -45,7 +45,9 @@ def test_work_modes_and_calendar(spark):
 
 
 def test_dates_in_another_format(spark):
-    months = results(lambda raw: standardize(raw, "MM/dd/yyyy"), spark, "date_posted", ["02/03/2025", "x"], "year_month")
+    months = results(
+        lambda raw: standardize(raw, "MM/dd/yyyy"), spark, "date_posted", ["02/03/2025", "x"], "year_month"
+    )
     assert months == ["2025-02", None]
 
 
@@ -56,7 +58,9 @@ def test_salary_bounds_and_bands(spark):
         "80000": (80_000, "<$80k"), "80001": (80_001, "$80-110k"), "2.8e5": (280_000, "$210-280k"),
         "600000": (600_000, "$280k+"), "600001": (None, None), "competitive": (None, None),
     }
-    assert results(clean_salaries, spark, "salary_midpoint", cases, "salary_midpoint", "salary_band") == list(cases.values())
+    assert results(
+        clean_salaries, spark, "salary_midpoint", cases, "salary_midpoint", "salary_band"
+    ) == list(cases.values())
 
 
 def test_skill_names_and_flags(spark):
@@ -101,7 +105,9 @@ def test_duplicates_go_before_trimming_and_validation(spark):
         VALID | {"job_id": "b", "title": "Analyst", "skills": "Jira"},
         VALID | {"job_id": "b", "title": "Analyst"},
     ]
-    assert values(cleaning_job.Cleaning(raw_table(spark, rows), OPTIONS).postings, "seq", "job_id") == [(0, "a"), (1, "a")]
+    assert values(
+        cleaning_job.Cleaning(raw_table(spark, rows), OPTIONS).postings, "seq", "job_id"
+    ) == [(0, "a"), (1, "a")]
 
 
 def test_the_job_writes_both_tables_and_a_report_whose_counts_chain(spark, small_dir, tmp_path):
@@ -122,7 +128,9 @@ def test_the_job_writes_both_tables_and_a_report_whose_counts_chain(spark, small
 
 
 def test_csv_with_few_columns_skips_rules_and_keeps_unknown_columns(spark, tmp_path):
-    (tmp_path / "raw.csv").write_text("job_id,title,company,role_category,team.size\na,T,C,R,5\na,U,C,R,6\nb,V,NA,R,7\n")
+    (tmp_path / "raw.csv").write_text(
+        "job_id,title,company,role_category,team.size\na,T,C,R,5\na,U,C,R,6\nb,V,NA,R,7\n"
+    )
     outputs = cleaning_job.run_cleaning(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"), OPTIONS)
     assert outputs.postings.columns == ["seq", "job_id", "title", "company", "role_category", "team.size"]
     assert values(outputs.postings) == [(0, "a", "T", "C", "R", "5")]
@@ -150,7 +158,7 @@ def test_deliveries_survive_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
     early, late = raw.where("seq < 1e18"), raw.where("seq >= 1e18")
     assert reopened().add(1, early)
     before_stop = values(reopened().read())
-    with failing_on_call(AppendTable, "write", 3):
+    with failing_on_call(AppendTable, "rewrite", 3):
         reopened().add(2, late)
     assert reopened().finished() == [1] and values(reopened().read()) == before_stop
     with pytest.raises(ValueError, match="interrupted"):

@@ -18,14 +18,20 @@ def jobloom(spark, capsys):
 def test_from_delivered_files_to_a_filtered_report_and_the_archive(jobloom, tmp_path):
     # Made-up deliveries with different headers.
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "1.csv").write_text("job_id,title,company,role_category,date_posted,skills\na,T,C,Data,2025-01-01,py\n")
-    (tmp_path / "in" / "2.csv").write_text("skills,date_posted,role_category,company,title,job_id\nk8s,2025-03-01,Ops,C,U,b\n")
+    (tmp_path / "in" / "1.csv").write_text(
+        "job_id,title,company,role_category,date_posted,skills\na,T,C,Data,2025-01-01,py\n"
+    )
+    (tmp_path / "in" / "2.csv").write_text(
+        "skills,date_posted,role_category,company,title,job_id\nk8s,2025-03-01,Ops,C,U,b\n"
+    )
     assert jobloom("load", tmp_path / "in", tmp_path) == {"raw_rows": 2}
     steps = jobloom("clean", tmp_path / "raw_postings.parquet", tmp_path, "--as-of", "2025-03-22T12:00")
     assert steps["remove_invalid"]["rows_after"] == 2
 
     postings, skills = tmp_path / "cleaned_postings", tmp_path / "posting_skills"
-    sentences = jobloom("insights", postings, tmp_path / "ops.json", "--skills", skills, "--role-category", "Ops")
+    exported = jobloom("export", postings, tmp_path, "--skills", skills)
+    selection = "--skills", exported["skills"], "--role-category", "Ops"
+    sentences = jobloom("insights", exported["postings"], tmp_path / "ops.json", *selection)
     assert "Kubernetes" in sentences["top_skills"] and "Python" not in sentences["top_skills"]
     assert jobloom("upsert", postings, tmp_path / "archive") == {"inserted": 2}
     assert jobloom("expire", tmp_path / "archive", "--as-of", "2025-08-01")["postings_removed"] == 1
@@ -39,4 +45,6 @@ def test_a_named_query_is_stored(jobloom, small_dir, tmp_path):
 def test_every_named_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert any(line.startswith("clean_postings: ") for line in lines) and not any(line.endswith("None") for line in lines)
+    assert any(
+        line.startswith("clean_postings: ") for line in lines
+    ) and not any(line.endswith("None") for line in lines)

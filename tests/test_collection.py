@@ -38,7 +38,10 @@ def card_rows(page):
         ('<h2 class="title">R&amp;D <!-- <b>cut', [{"title": "R&D"}]),
         ('<h2 class="title">A<script>if (a<b) "</h2>"</script>B<span class="sal', [{"title": "AB"}]),
         ('<p><h2 class="title">A</p>B', [{"title": "A"}]),
-        ('<div class="jobCard_body"><a class=title></a></div><span class="salary">1', [{"title": "", "salary_raw": "1"}, {"title": ""}]),
+        (
+            '<div class="jobCard_body"><a class=title></a></div><span class="salary">1',
+            [{"title": "", "salary_raw": "1"}, {"title": ""}],
+        ),
     ],
 )
 def test_cards_in_broken_markup(inside, expected):

@@ -53,7 +53,11 @@ def test_rounding_agrees_with_numpy_at_ties(spark, places):
         ("date", {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-2-1": None, "2025-02-01T00": None}),
         (
             "timestamp_ntz",
-            {"2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30), "2025-03-09 02:30:00": None, "2025-01-01T10:00:60": None},
+            {
+                "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
+                "2025-03-09 02:30:00": None,
+                "2025-01-01T10:00:60": None,
+            },
         ),
     ],
 )

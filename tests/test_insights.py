@@ -30,18 +30,24 @@ def test_a_new_role_is_measured_against_one_in_a_thousand(spark):
 
 def test_weekly_change_passes_over_empty_weeks(spark):
     rows = [{"date_posted": date(2025, 1, 5)}] * 10 + [{"date_posted": date(2025, 1, 13)}] * 15
-    assert values(demand.weekly_hiring_total(postings_of(spark, rows))) == [("2024-12-30", 10, None), ("2025-01-13", 15, 50.0)]
+    assert values(
+        demand.weekly_hiring_total(postings_of(spark, rows))
+    ) == [("2024-12-30", 10, None), ("2025-01-13", 15, 50.0)]
 
 
 def test_only_the_tier_breakdown_is_rounded(spark):
-    postings = postings_of(spark, [{"company_tier": "Startup", "salary_midpoint": pay} for pay in (100_000.0, 100_001.0)])
+    postings = postings_of(
+        spark, [{"company_tier": "Startup", "salary_midpoint": pay} for pay in (100_000.0, 100_001.0)]
+    )
     assert values(pay.salary_by_company_tier(postings), "median_salary") == [(100_000.0,)]
     assert values(pay.salary_by_tier_overall(postings), "median_salary") == [(100_000.5,)]
 
 
 def test_a_premium_needs_fifteen_salaries(spark):
     rows = [{"skill": skill, "salary_midpoint": 150_000.0} for skill in ["Rare"] * 14 + ["Common"] * 15]
-    premiums = pay.skill_salary_premium(postings_of(spark, [{"salary_midpoint": 1e5}]), table_of(spark, ARCHIVE_SKILLS, rows))
+    premiums = pay.skill_salary_premium(
+        postings_of(spark, [{"salary_midpoint": 1e5}]), table_of(spark, ARCHIVE_SKILLS, rows)
+    )
     assert values(premiums) == [("Common", 150_000.0, 15, 50.0, 100_000.0, 1)]
 
 
@@ -67,9 +73,13 @@ def test_the_report_holds_every_table(spark, medium_dir, tmp_path):
     assert document["insights"]["hiring_velocity"]["weekly_total"][0]["wow_change_pct"] is None
 
     with duckdb_over(medium_dir) as connection:
-        expected = [connection.sql(statement).fetchall() for statement in (sql.REMOTE_SALARY_GAP, sql.REMOTE_SALARY_OVERALL)]
+        expected = [
+            connection.sql(statement).fetchall() for statement in (sql.REMOTE_SALARY_GAP, sql.REMOTE_SALARY_OVERALL)
+        ]
     row = rows["remote_salary_gap"]
-    assert [row["data_rows"], row["extra_rows"]] == list(map(len, expected)) and rows["top_skills"]["extra_rows"] is None
+    assert [
+        row["data_rows"], row["extra_rows"]
+    ] == list(map(len, expected)) and rows["top_skills"]["extra_rows"] is None
     for table, wanted in zip(json.loads(row["result_json"]).values(), expected):
         assert_same_rows([tuple(entry.values()) for entry in table], wanted)
 
@@ -113,7 +123,9 @@ def test_a_run_ignores_what_earlier_and_interrupted_runs_left(spark, small_dir,
 
 def test_a_run_stops_if_cleaning_fails(spark, small_dir, tmp_path):
     with pytest.raises(ValueError, match="role_category"):
-        market_run.run_market(spark, table_path(small_dir, "scraped_cards"), str(tmp_path), CleaningOptions(SNAPSHOT_TIME))
+        market_run.run_market(
+            spark, table_path(small_dir, "scraped_cards"), str(tmp_path), CleaningOptions(SNAPSHOT_TIME)
+        )
     assert not (tmp_path / insights_job.REPORT_FILE).exists()
 
 

@@ -31,7 +31,9 @@ def test_exactly_halving_the_remote_share_is_pulling_back(spark):
 
 
 def test_salary_percentiles_from_summaries(spark, data_dir):
-    used = [row for row in read_rows(data_dir, "archive_postings") if row["salary_midpoint"] and row["location"] is not None]
+    used = [
+        row for row in read_rows(data_dir, "archive_postings") if row["salary_midpoint"] and row["location"] is not None
+    ]
     groups = grouped(used, lambda row: (row["role_category"], row["location"]))
     groups |= grouped(used, lambda row: (row["role_category"], None))
     found = values(queries.approx_salary_quantiles(spark, data_dir))
@@ -51,7 +53,9 @@ def test_summaries_stay_small_and_accurate_for_a_large_group(spark):
     )
     salaries, employers = summaries.summarize_salaries(postings), summaries.summarize_employers(postings)
     assert all(len(sketch) < 32_000 for table in (salaries, employers) for sketch, in values(table, "sketch"))
-    assert_within_one_percent_of_rank(values(summaries.salary_percentiles(salaries))[0][3:], 30_000 + np.arange(400_000))
+    assert_within_one_percent_of_rank(
+        values(summaries.salary_percentiles(salaries))[0][3:], 30_000 + np.arange(400_000)
+    )
     assert abs(summaries.hiring_companies(employers).first().companies - 100_000) < 5_000
 
 

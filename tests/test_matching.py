@@ -5,10 +5,10 @@ from itertools import combinations
 
 import pytest
 
+from jobloom.cleaning.sql import STANDARDIZE_POSTINGS
 from jobloom.matching import queries
 from jobloom.matching.comparables import comparable_postings
 from jobloom.matching.reposts import reworded_reposts
-from jobloom.cleaning.sql import STANDARDIZE_POSTINGS
 from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, RAW_POSTINGS
 from tests import brute_force
 from tests.brute_force import grouped, jaccard, tidy
@@ -19,7 +19,9 @@ from tests.support import assert_same_rows, duckdb_over, table_of, values
 def assert_finds_the_reposts(result, postings):
     adverts = {}
     for row in postings:
-        words, place = brute_force.words(row["description_snippet"] or ""), (tidy(row["company"]), tidy(row["location"]))
+        words, place = brute_force.words(row["description_snippet"] or ""), (
+            tidy(row["company"]), tidy(row["location"])
+        )
         if None not in place and len(words) >= 3:
             adverts[row["seq"]] = place, set(zip(words, words[1:], words[2:]))
     similar = {
@@ -43,7 +45,9 @@ def assert_good_comparables(result, postings, skill_rows, quality):
             true = {other: jaccard(skills[seeker], skills[other]) for other in salaries}
             matches = sorted(found.pop(seeker, []), key=lambda row: row[4])
             chosen = sorted({row[1] for row in matches if true[row[1]]}, key=lambda other: (-true[other], other))[:5]
-            assert matches == [(seeker, other, true[other], salaries[other], rank) for rank, other in enumerate(chosen, 1)]
+            assert matches == [
+                (seeker, other, true[other], salaries[other], rank) for rank, other in enumerate(chosen, 1)
+            ]
             found_total += sum(true[other] for other in chosen)
             best_total += sum(sorted(true.values(), reverse=True)[:5])
     assert not found and found_total >= quality * best_total > 0
@@ -103,7 +107,12 @@ def test_comparables_come_close_to_the_best(spark, data_dir):
 def test_comparables_can_be_exact_even_in_one_crowded_market_with_long_lists(spark):
     rng = random.Random(6)
     postings = [
-        {"job_id": f"job-{n}", "role_category": "Data", "seniority": "Senior", "salary_midpoint": 5e4 + n if n % 9 else None}
+        {
+            "job_id": f"job-{n}",
+            "role_category": "Data",
+            "seniority": "Senior",
+            "salary_midpoint": 5e4 + n if n % 9 else None,
+        }
         for n in range(900)
     ]
     skills = [

@@ -59,7 +59,9 @@ def test_adjusted_premiums_equal_a_dense_solution(spark, request, folder):
     salaried = [row for row in read_rows(data_dir, "archive_postings") if row["salary_midpoint"]]
     counts = Counter(skill for row in salaried for skill in skills.get(row["job_id"], ()))
     common = {skill for skill, count in counts.items() if count >= 15}
-    features = [{(name, row[name]) for name in PAY_ATTRIBUTES} | skills.get(row["job_id"], set()) & common for row in salaried]
+    features = [
+        {(name, row[name]) for name in PAY_ATTRIBUTES} | skills.get(row["job_id"], set()) & common for row in salaried
+    ]
     weights, _ = dense_ridge(features, np.log([row["salary_midpoint"] for row in salaried]))
     expected = [(skill, counts[skill], float(np.exp(weights[skill]))) for skill in common]
     assert_same_rows(values(queries.adjusted_skill_premium(spark, data_dir)), expected)
@@ -74,7 +76,9 @@ def test_the_salary_model_beats_role_medians(spark, medium_dir, tmp_path):
 
     training, judged = ([row for row in rows if row["salary_midpoint"]] for rows in (earlier, later))
     by_role = grouped(training, lambda row: row["role_category"])
-    guesses = [median(known["salary_midpoint"] for known in by_role[row["role_category"]] or training) for row in judged]
+    guesses = [
+        median(known["salary_midpoint"] for known in by_role[row["role_category"]] or training) for row in judged
+    ]
     baseline = fmean(abs(guess - row["salary_midpoint"]) for guess, row in zip(guesses, judged))
     error = fmean(abs(predicted[row["job_id"]] - row["salary_midpoint"]) for row in judged)
     assert error <= 0.6 * baseline
@@ -89,7 +93,9 @@ def test_later_salaries_do_not_influence_the_estimates(spark, odd_dir, tmp_path)
 
     postings, skills = archive(spark, odd_dir)
     hidden = postings.withColumn("salary_midpoint", F.expr("if(date_posted < '2024-12-22', salary_midpoint, null)"))
-    assert_same_rows(estimates(postings, skills), estimates(hidden.drop("salary_min", "salary_max"), skills.drop("salary_midpoint")))
+    assert_same_rows(
+        estimates(postings, skills), estimates(hidden.drop("salary_min", "salary_max"), skills.drop("salary_midpoint"))
+    )
 
 
 def test_the_role_classifier_is_as_good_as_remembering_titles(spark, medium_dir, tmp_path):
@@ -153,7 +159,11 @@ def test_recommendations_beat_the_most_widespread_skills(spark, large_dir, tmp_p
 
 
 def test_a_company_with_all_modelled_skills_is_offered_rarer_ones(spark):
-    known = [(company, skill) for company, skills in {"big": "abcde", "mid": "abf", "small": "ag"}.items() for skill in skills]
+    known = [
+        (company, skill)
+        for company, skills in {"big": "abcde", "mid": "abf", "small": "ag"}.items()
+        for skill in skills
+    ]
     offered = SkillAdoption(small_table(spark, known, "company string, skill string")).recommend(modelled_skills=2)
     lists = grouped(values(offered), lambda row: row[0])
     assert {company: "".join(row[2] for row in rows) for company, rows in lists.items()} == {
@@ -178,7 +188,9 @@ def test_the_forecast_beats_the_recent_mean(spark, large_dir, tmp_path):
 
 
 def test_the_forecast_copes_with_ancient_postings_and_ignores_later_ones(spark):
-    days = [("Gone", date(1700, 1, 1))] + [("Steady", FORECAST_SPLIT + timedelta(weeks=n)) for n in [*range(-9, 1), 0, 0]]
+    days = [("Gone", date(1700, 1, 1))] + [
+        ("Steady", FORECAST_SPLIT + timedelta(weeks=n)) for n in [*range(-9, 1), 0, 0]
+    ]
     postings = table_of(spark, ARCHIVE_POSTINGS, [{"role_category": role, "date_posted": day} for role, day in days])
     found = values(hiring_forecast(postings, FORECAST_SPLIT, days=2), "role_category", "day", "forecast_postings")
     assert [row[2] for row in found] == pytest.approx([0, 0, 1, 0])

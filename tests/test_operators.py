@@ -61,7 +61,9 @@ def test_a_huge_group_is_narrowed_before_its_median_is_taken(spark, monkeypatch)
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, any_limits, how):
     facts = small_table(spark, enumerate(skewed_keys(200)), "id int, key string")
-    lookup = small_table(spark, [("hot", 1), ("hot", 2), (None, 3), ("key 1", 4), ("unused", 5)], "key string, value int")
+    lookup = small_table(
+        spark, [("hot", 1), ("hot", 2), (None, 3), ("key 1", 4), ("unused", 5)], "key string, value int"
+    )
     plain = facts.join(lookup, facts["key"].eqNullSafe(lookup["key"]), how).drop(lookup["key"])
     assert values(join_lookup(facts, lookup, ["key"], how, nulls_equal=True)) == values(plain)
 
@@ -110,7 +112,9 @@ def test_numbering_a_large_table_uses_many_tasks(spark):
 
 
 def test_components_of_chains_stars_and_pairs(spark, any_limits):
-    edges = [(n, n + 1) for n in range(120)] + [(500, n) for n in range(501, 560)] + [(900, 901), (901, 900), (999, 999)]
+    edges = [(n, n + 1) for n in range(120)] + [(500, n) for n in range(501, 560)] + [
+        (900, 901), (901, 900), (999, 999)
+    ]
     roots = values(connected_components(small_table(spark, edges, "one bigint, other bigint")))
     found = [[node for node, _ in group] for group in brute_force.grouped(roots, lambda row: row[1]).values()]
     assert found == [list(range(121)), list(range(500, 560)), [900, 901]]

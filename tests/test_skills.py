@@ -5,11 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from jobloom.rules import AI_SKILLS
 from jobloom.skills import queries
 from jobloom.skills.communities import skill_communities
 from jobloom.skills.spellings import mentioned_skills
 from jobloom.skills.walks import skill_centrality
-from jobloom.rules import AI_SKILLS
 from jobloom.sources.tables import small_table
 from tests import brute_force
 from tests.odd_tables import read_rows
@@ -75,7 +75,9 @@ def test_communities_of_the_supplied_skills(spark, medium_dir):
 
 def test_planted_communities_are_found(spark, any_limits):
     rng = random.Random(5)
-    ties = {pair: rng.randrange(50, 90) for group in "abc" for pair in combinations([f"{group}{n}" for n in range(6)], 2)}
+    ties = {
+        pair: rng.randrange(50, 90) for group in "abc" for pair in combinations([f"{group}{n}" for n in range(6)], 2)
+    }
     ties |= {("a0", "b0"): 15, ("b1", "c1"): 15, ("x", "y"): 15}
     result = skill_communities(ties_table(spark, ties).repartition(3))
     assert_is_stable_split(result, ties)
@@ -92,22 +94,34 @@ def test_hops_follow_a_breadth_first_search(spark, data_dir):
         for near, far in [(one, other), (other, one)]
     ]
     reached = {skill: (0, None) for skill in AI_SKILLS if skill in counts}
-    while offers := sorted((-shared, near, far) for near, far, shared in close if near in reached and far not in reached):
+    while offers := sorted(
+        (-shared, near, far) for near, far, shared in close if near in reached and far not in reached
+    ):
         for _, near, far in offers:
             reached.setdefault(far, (reached[near][0] + 1, near))
     assert max(hops for hops, _ in reached.values()) >= 2
-    assert_same_rows(values(queries.skill_hops_from_llm(spark, data_dir)), [(skill, *way) for skill, way in reached.items()])
+    assert_same_rows(
+        values(queries.skill_hops_from_llm(spark, data_dir)), [(skill, *way) for skill, way in reached.items()]
+    )
 
 
 def test_frequent_sets_equal_growing_sets_one_skill_at_a_time(spark, data_dir):
     rows = read_rows(data_dir, "archive_skills")
-    holders = {skill: {row["job_id"] for row in group} for skill, group in brute_force.grouped(rows, lambda row: row["skill"]).items()}
+    holders = {
+        skill: {row["job_id"] for row in group}
+        for skill, group in brute_force.grouped(rows, lambda row: row["skill"]).items()
+    }
     jobs = len(brute_force.skill_sets(rows))
     needed = max(15, jobs / 200)
     level = singles = [([skill], having) for skill, having in holders.items() if len(having) >= needed]
     expected = []
     while level:
-        grown = [(skills + more, having & others) for skills, having in level for more, others in singles if more > skills[-1:]]
+        grown = [
+            (skills + more, having & others)
+            for skills, having in level
+            for more, others in singles
+            if more > skills[-1:]
+        ]
         level = [(skills, having) for skills, having in grown if len(having) >= needed]
         expected += [(skills, len(skills), len(having), len(having) / jobs) for skills, having in level]
     assert_same_rows(values(queries.frequent_skill_sets(spark, data_dir)), expected)

@@ -10,25 +10,40 @@ from jobloom.sources import workspace
 from jobloom.sources.batches import AppendTable, KeyedTable
 from jobloom.sources.csv_datasets import read_csv, write_csv
 from jobloom.sources.postings import export_curated, read_curated, read_raw
-from jobloom.sources.tables import collect_at_most, read_table, small_table
+from jobloom.sources.tables import collect_at_most, read_table, small_table, write_table
 from tests.support import values
 
 
 def test_csv_keeps_any_text(spark, tmp_path):
     rng = random.Random(4)
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "'", "é", "😀", "nan", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    pieces = [
+        "a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "'", "é", "😀", "nan", "\N{ZERO WIDTH NO-BREAK SPACE}"
+    ]
     rows = [[*["".join(rng.choices(pieces, k=rng.randrange(1, 5))) for _ in range(3)], n] for n in range(2000)]
-    table = small_table(spark, [(a, n, [b, ""], c) for a, b, c, n in rows], "a string, n int, b array<string>, c string")
+    table = small_table(
+        spark, [(a, n, [b, ""], c) for a, b, c, n in rows], "a string, n int, b array<string>, c string"
+    )
     write_csv(table, str(tmp_path / "out"))
     assert values(read_csv(spark, str(tmp_path / "out"), dict(table.dtypes))) == values(table)
 
 
 def test_saving_raw_postings_twice_leaves_one_copy(spark, tmp_path):
-    raw = small_table(spark, [(1, "", datetime(2025, 3, 9, 2, 30, 5, 999))], "seq bigint, title string, at timestamp_ntz")
+    raw = small_table(
+        spark, [(1, "", datetime(2025, 3, 9, 2, 30, 5, 999))], "seq bigint, title string, at timestamp_ntz"
+    )
     save_raw_csv(raw, str(tmp_path / "new" / "raw"))
     assert values(save_raw_csv(raw, str(tmp_path / "new" / "raw"))) == [(1, None, datetime(2025, 3, 9, 2, 30, 5))]
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_no_file_is_written_for_no_postings(spark, empty_dir, tmp_path):
     assert save_raw_csv(read_table(spark, empty_dir, "raw_postings"), str(tmp_path / "raw")).isEmpty()
     assert not os.listdir(tmp_path)
@@ -40,7 +55,9 @@ def test_raw_csv_is_typed_by_name_and_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f'{header}3.0,first,"two\nlines"\r\n,second, x\r\n'.encode("utf-8-sig"))
     raw = read_raw(spark, str(tmp_path))
     assert raw.dtypes == [("seq", "bigint"), ("yoe_min", "int"), ("job_id", "string"), ("extra.note", "string")]
-    assert [row[1:] for row in values(raw)] == [(3, "first", "two\nlines"), (None, "second", " x"), (None, "third", None)]
+    assert [row[1:] for row in values(raw)] == [
+        (3, "first", "two\nlines"), (None, "second", " x"), (None, "third", None)
+    ]
 
 
 def test_raw_parquet_gets_the_declared_types_and_a_seq(spark, tmp_path):
@@ -58,13 +75,13 @@ def test_exported_postings_load_without_the_skill_dataset(spark, small_dir, tmp_
     assert postings.count() == tables[0].count()
 
 
-def test_unfinished_batches_are_invisible_and_repeated_ones_replace(spark, tmp_path):
+def test_unfinished_batches_are_invisible_and_finished_ones_stay(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), {"id": "bigint"})
     table.write(spark.range(2), 0)
     spark.range(50, 60).write.parquet(str(tmp_path / "batch=1"))
     assert values(table.read()) == [(0,), (1,)]
-    for _ in range(2):
-        table.write(spark.range(5, 6), 1)
+    table.write(spark.range(5, 6), 1)
+    table.write(spark.range(6, 7), 1)
     assert values(table.read()) == [(0,), (1,), (5,)]
     assert values(table.history(1)) == [(0,), (1,)]
     assert table.history(0) is None
@@ -91,7 +108,9 @@ def test_a_cluster_session_must_name_a_shared_folder():
 
 
 def test_measuring_counts_the_bytes_of_text_and_lists(spark):
-    size = workspace.measure(small_table(spark, [("x" * 5000, ["y" * 3000]), (None, None)], "a string, b array<string>"))
+    size = workspace.measure(
+        small_table(spark, [("x" * 5000, ["y" * 3000]), (None, None)], "a string, b array<string>")
+    )
     assert size.count == 2 and 8000 < size.bytes < 8200
 
 

@@ -26,7 +26,7 @@ def backfill_with_a_crash(job, data_dir, tables, after_writes):
     def crashing_once():
         deliveries.append(None)
         if len(deliveries) == 2:
-            with failing_on_call(AppendTable, "write", after_writes):
+            with failing_on_call(AppendTable, "rewrite", after_writes):
                 catch_up()
         catch_up()
 
@@ -63,7 +63,9 @@ def test_a_redone_batch_counts_once(spark, odd_dir, folders, job_type, tables, a
         SkillDemand: [read_table(spark, odd_dir, "skill_rules")],
         SalaryAlerts: [read_table(spark, odd_dir, "archive_postings")],
     }
-    result = backfill_with_a_crash(job_type(spark, *folders, *settings.get(job_type, [])), odd_dir, tables, after_writes)
+    result = backfill_with_a_crash(
+        job_type(spark, *folders, *settings.get(job_type, [])), odd_dir, tables, after_writes
+    )
     with duckdb_over(odd_dir) as connection:
         expected = connection.sql(statement)
         assert_same_rows(values(result, *expected.columns), expected.fetchall())
@@ -91,7 +93,9 @@ def test_records_and_quarantine_both_survive_a_crash(spark, odd, odd_dir, folder
     job, firsts = DropLoading(spark, *folders), originals(odd["csv_drops"])
     loaded = backfill_with_a_crash(job, odd_dir, ["csv_drops"], after_writes=2)
     assert_same_rows(values(loaded), brute_force.loaded_records(firsts))
-    malformed = drops.malformed_records(drops.split_records(table_of(spark, {"file_id": "bigint", "body": "string"}, firsts)))
+    malformed = drops.malformed_records(
+        drops.split_records(table_of(spark, {"file_id": "bigint", "body": "string"}, firsts))
+    )
     assert values(job.quarantine.read()) == values(malformed) != []
 
 
