@@ -13,6 +13,7 @@ from jobloom.operators.ranking import ranked_by_score, top
 from jobloom.rules import MIN_GROUP_POSTINGS, SALARY_BANDS
 from jobloom.schemas import FACETS
 from jobloom.skills.postings import with_posting_columns
+from jobloom.sources.workspace import checkpoint
 
 
 def filtered_top_skills(postings: DataFrame, skills: DataFrame, saved: SavedFilters, k: int = 25) -> DataFrame:
@@ -29,7 +30,8 @@ def filtered_top_skills(postings: DataFrame, skills: DataFrame, saved: SavedFilt
 
 def skill_role_heatmap(postings: DataFrame, skills: DataFrame, k: int = 25) -> DataFrame:
     """How often each role asks for each of the ``k`` leading skills, and its ``lift`` over all postings."""
-    cells = with_posting_columns(skills, postings, "role_category").groupBy("skill", "role_category").count()
+    asked = with_posting_columns(skills, postings, "role_category")
+    cells = checkpoint(asked.groupBy("skill", "role_category").count())
     totals = cells.groupBy("skill").agg(F.sum("count").alias("skill_jobs"))
     leaders = top(totals, k, F.desc("skill_jobs"), "skill").select(F.collect_list(F.struct("skill", "skill_jobs")))
     grid = (

@@ -42,11 +42,11 @@ def remote_work_trend(postings: DataFrame) -> DataFrame:
         .groupBy(F.trunc("date_posted", "month").alias("month"), "remote_type")
         .count()
     )
-    every_mode = cells.select(F.collect_set("remote_type")).scalar()
     months = cells.groupBy("month").agg(
         F.sum("count").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("remote_type", "count"))).alias("counts"),
     )
+    every_mode = F.array_distinct(F.flatten(F.collect_list(F.map_keys("counts")).over(Window.partitionBy())))
     grid = months.withColumn("modes", every_mode).withColumn("remote_type", F.explode("modes"))
     count = F.zeroifnull(F.try_element_at("counts", "remote_type"))
     return grid.select(

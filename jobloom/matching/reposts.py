@@ -14,10 +14,11 @@ from jobloom.operators.ranking import first_per_key
 from jobloom.operators.timeline import Timeline
 from jobloom.sources.workspace import checkpoint, measure, stage
 
-_PLACE = ["company", "location"]
+_SITE = ["company", "location"]
 _PHRASE_WORDS = 3
 _LONGEST_BAND = 12
-_FIRST_REACH, _REACH_GROWTH = 8, 16
+_FEW_ADVERTS = 8
+_REACH_GROWTH = 16
 
 
 def reworded_reposts(postings: DataFrame, threshold: float = 0.7, miss_rate: float = 0.01) -> DataFrame:
@@ -29,48 +30,57 @@ def reworded_reposts(postings: DataFrame, threshold: float = 0.7, miss_rate: flo
     family of near-copies thus costs a few comparisons per member, and no predecessor is ruled out unseen.
     """
     adverts = stage(_with_phrases(postings))
-    wordings = adverts.groupBy(*_PLACE, "wording").agg(F.min("seq").alias("earlier_seq"), F.count("*").alias("uses"))
-    marked = join_lookup(adverts, wordings.where("uses > 1").drop("uses"), [*_PLACE, "wording"], "left")
+    wordings = adverts.groupBy(*_SITE, "wording").agg(F.min("seq").alias("earlier_seq"), F.count("*").alias("uses"))
+    marked = join_lookup(adverts, wordings.where("uses > 1").drop("uses"), [*_SITE, "wording"], "left")
     found = [marked.where("seq > earlier_seq").select("seq", "earlier_seq", F.lit(1.0).alias("similarity"))]
 
     members = _bucket_members(marked.where("earlier_seq IS NULL OR seq = earlier_seq"), threshold, miss_rate)
-    searching, looked, reach = members.where("place > 0"), 0, _FIRST_REACH
+    searching, looked = members.where("place > 0"), 1
+    candidates = searching.select("seq", "earlier_seq").distinct()
     while True:
-        found.append(checkpoint(_verified(_predecessors(searching, members, looked, reach), adverts, threshold)))
-        remaining = measure(searching.where(F.col("place") > reach).join(found[-1], "seq", "left_anti"), stage)
+        found.append(checkpoint(_verified(candidates, adverts, threshold)))
+        remaining = measure(searching.where(F.col("place") > looked).join(found[-1], "seq", "left_anti"), stage)
         if not remaining.count:
             return reduce(DataFrame.union, found)
-        searching, looked, reach = remaining.rows, reach, reach * _REACH_GROWTH
+        searching, reach = remaining.rows, looked * _REACH_GROWTH
+        candidates, looked = _predecessors(searching, members, looked, reach), reach
 
 
 def _with_phrases(postings: DataFrame) -> DataFrame:
-    """The postings that have a place and any phrase, with their hashed ``phrases`` and one hash of the whole set."""
+    """The postings that have a company, a location and any phrase, with their hashed ``phrases`` and ``wording``."""
 
     def phrase_at(start: Column) -> Column:
         return F.xxhash64(*[F.get("words", start + offset) for offset in range(_PHRASE_WORDS)])
 
-    placed = normalize_strings(postings.select("seq", *_PLACE, "description_snippet")).dropna(subset=_PLACE)
+    placed = normalize_strings(postings.select("seq", *_SITE, "description_snippet")).dropna(subset=_SITE)
     worded = with_computed(placed, words=words("description_snippet")).where(F.size("words") >= _PHRASE_WORDS)
     starts = F.sequence(F.lit(0), F.size("words") - _PHRASE_WORDS)
     phrased = with_computed(worded, phrases=F.sort_array(F.array_distinct(F.transform(starts, phrase_at))))
-    return phrased.select("seq", *_PLACE, "phrases", F.xxhash64("phrases").alias("wording"))
+    return phrased.select("seq", *_SITE, "phrases", F.xxhash64("phrases").alias("wording"))
 
 
 def _bucket_members(adverts: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each advert's buckets, and its ``place`` in each by arrival, counted from 0.
+    """Each advert's shared buckets, with its ``place`` in each by arrival, from 0, and the advert just before it.
 
-    An employer's adverts share boilerplate, so the more adverts a place has, the longer its bands are.
+    An employer's adverts share boilerplate, so the more it has at a location, the longer their bands are.
+    A few adverts simply share one bucket.
     """
     band_size = F.least(F.log(4.0, "count").cast("int"), F.lit(_LONGEST_BAND))
-    places = adverts.groupBy(*_PLACE).count().where("count > 1")
-    places = places.withColumn("band_size", F.when(F.col("count") > _FIRST_REACH, band_size).otherwise(0))
+    places = adverts.groupBy(*_SITE).count().where("count > 1")
+    places = places.withColumn("band_size", F.when(F.col("count") > _FEW_ADVERTS, band_size).otherwise(0))
     keys = band_keys(F.col("phrases"), F.col("band_size"), threshold, miss_rate)
     members = (
-        join_lookup(adverts, places, _PLACE)
-        .select("seq", F.xxhash64(*_PLACE).alias("where"), F.explode(keys).alias("key"))
-        .select("seq", F.xxhash64("where", "key").alias("bucket"))
+        join_lookup(adverts, places, _SITE)
+        .select("seq", F.xxhash64(*_SITE).alias("site"), F.explode(keys).alias("key"))
+        .select("seq", F.xxhash64("site", "key").alias("bucket"))
     )
-    return checkpoint(Timeline.of(members, ["bucket"], ["seq"]).with_total_before("place", F.lit(1)).rows)
+    queue = (
+        Timeline.of(members, ["bucket"], ["seq"])
+        .with_total_before("place", F.lit(1))
+        .with_previous("earlier_seq", F.col("seq"))
+        .with_next("later_seq", F.col("seq"))
+    )
+    return checkpoint(queue.rows.where("place > 0 OR later_seq IS NOT NULL").drop("later_seq"))
 
 
 def _predecessors(searching: DataFrame, members: DataFrame, looked: int, reach: int) -> DataFrame:
@@ -78,19 +88,20 @@ def _predecessors(searching: DataFrame, members: DataFrame, looked: int, reach:
     places = F.sequence(F.greatest(F.col("place") - reach, F.lit(0)), F.col("place") - looked - 1)
     return (
         searching.withColumn("place", F.explode(places))
-        .join(members.withColumnRenamed("seq", "earlier_seq"), ["bucket", "place"])
+        .drop("earlier_seq")
+        .join(members.select("bucket", "place", F.col("seq").alias("earlier_seq")), ["bucket", "place"])
         .select("seq", "earlier_seq")
         .distinct()
     )
 
 
 def _verified(candidates: DataFrame, adverts: DataFrame, threshold: float) -> DataFrame:
-    earlier = adverts.select(F.col("seq").alias("earlier_seq"), *_PLACE, F.col("phrases").alias("earlier_phrases"))
+    earlier = adverts.select(F.col("seq").alias("earlier_seq"), *_SITE, F.col("phrases").alias("earlier_phrases"))
     shared = F.size(F.array_intersect("phrases", "earlier_phrases"))
     similarity = shared / (F.size("phrases") + F.size("earlier_phrases") - shared)
     scored = (
         candidates.join(adverts, "seq")
-        .join(earlier, ["earlier_seq", *_PLACE])
+        .join(earlier, ["earlier_seq", *_SITE])
         .select("seq", "earlier_seq", similarity.alias("similarity"))
     )
     return first_per_key(scored.where(F.col("similarity") >= threshold), ["seq"], F.desc("similarity"), "earlier_seq")

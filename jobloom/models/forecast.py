@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.dates import date_literal
 from jobloom.functions.numbers import share
+from jobloom.sources.workspace import checkpoint
 
 _BASELINE_DAYS = 28
 
@@ -17,7 +18,7 @@ def hiring_forecast(postings: DataFrame, first_day: date, days: int = 14, decay:
     The trend is a line through weekly totals, in which each week counts ``decay`` times as much as the next.
     """
     start = date_literal(first_day)
-    daily = postings.groupBy("role_category", F.datediff("date_posted", start).alias("offset")).count()
+    daily = checkpoint(postings.groupBy("role_category", F.datediff("date_posted", start).alias("offset")).count())
     past = daily.where("offset < 0")
     week, weekday = F.floor(F.col("offset") / 7).cast("int"), F.pmod("offset", F.lit(7))
 

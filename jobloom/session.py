@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.jobloom.broadcastBytes"
@@ -32,12 +32,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings; ``settings`` override them."""
-    conf = SparkConf().setAppName("jobloom")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. ``settings`` and the cluster's own configuration override the recommended ones."""
+    given = {**(settings or {}), **({"spark.master": master} if master else {})}
+    # The JVM has to run before the settings of spark-submit and spark-defaults.conf can be seen.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(given.items())))
+    chosen = {**RECOMMENDED_SETTINGS, **dict(SparkConf().getAll()), **given}
+    return SparkSession.builder.config(map=chosen).getOrCreate()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -27,10 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not re.fullmatch(r"local(\[.*])?", context.master):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="jobloom-"))
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark))
         return context.getCheckpointDir()
 
 
@@ -84,6 +81,14 @@ def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoin
     return Measured(stored, figures["count"], figures["bytes"] or 0)
 
 
+def _local_folder(spark: SparkSession) -> str:
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    path = f"file:{tempfile.gettempdir()}/jobloom-{uuid.uuid4().hex}"
+    Location(spark, path).create_temporary_folder()
+    return path
+
+
 def _field_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, StringType | BinaryType):
         content = column(field.name)

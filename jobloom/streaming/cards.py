@@ -39,11 +39,11 @@ class CardMatches(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         old_cards = self.cards.history(batch)
-        cards = rows.where(F.isnull("seq")).drop("seq").toDF(*_MEETING_POINT, *_CARD_SIDE).distinct()
+        cards = rows.where(F.isnull("seq")).drop("seq").toDF(*_MEETING_POINT, *_CARD_SIDE)
         postings = rows.where(F.isnotnull("seq")).toDF(*_MEETING_POINT, *_POSTING_SIDE)
         new_cards, new_postings = run_together(
             self.spark,
-            lambda: self.cards.write(unseen(cards, old_cards, cards.columns), batch),
+            lambda: self.cards.write(_new_rows(cards, old_cards, "day"), batch),
             lambda: self.postings.write(postings, batch),
         )
         links = _links(new_cards, self.postings.read())
@@ -81,7 +81,7 @@ class ListingSessions(StreamJob):
         return self.arrivals("scraped_cards")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        new_cards = self.cards.write(unseen(rows.distinct(), self.cards.history(batch), rows.columns), batch)
+        new_cards = self.cards.write(_new_rows(rows, self.cards.history(batch), "scraped_at"), batch)
         days = new_cards.groupBy(*CARD_LISTING, F.col("scraped_at").cast("date").alias("day")).agg(
             F.min("scraped_at").alias("first_seen"),
             F.max("scraped_at").alias("last_seen"),
@@ -114,7 +114,17 @@ class ListingSessions(StreamJob):
 def _links(arrived: DataFrame, other_feed: DataFrame) -> DataFrame:
     """The matches of newly arrived rows among the stored rows of the other feed."""
     nearby = arrived.withColumn("day", F.explode(F.array([F.date_add("day", shift) for shift in (-1, 0, 1)])))
-    first, last = nearby.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
-    reachable = other_feed.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     apart = F.abs(seconds_between(F.col("card_scraped_at"), F.col("posting_scraped_at")))
-    return join_skewed(reachable, nearby, list(_MEETING_POINT)).where(apart <= DAY_SECONDS)
+    return join_skewed(_during(other_feed, nearby, "day"), nearby, list(_MEETING_POINT)).where(apart <= DAY_SECONDS)
+
+
+def _new_rows(rows: DataFrame, history: DataFrame | None, time: str) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch held."""
+    return unseen(rows.distinct(), None if history is None else _during(history, rows, time), rows.columns)
+
+
+def _during(stored: DataFrame, arrived: DataFrame, time: str) -> DataFrame:
+    """The stored rows within the arrived rows' span of time. Literal bounds let the scan skip all other files."""
+    kind = dict(arrived.dtypes)[time]
+    first, last = arrived.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return stored.where(F.col(time).between(F.lit(first).cast(kind), F.lit(last).cast(kind)))

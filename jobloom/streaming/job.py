@@ -12,7 +12,7 @@ class StreamJob(ABC):
     """Reads the files that arrive below ``<inbox>/<table>`` and keeps its tables and progress under ``folder``.
 
     After a stop, Spark repeats the unfinished batch under the same number and with the same files. Every table
-    is written by batch number, so the repeat replaces the earlier attempt and no row is lost or counted twice.
+    is written by batch number, so the repeat only completes what is missing and no row is lost or counted twice.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
