@@ -12,16 +12,14 @@ from jobloom.functions.text import string_array
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.projection import with_computed
 from jobloom.schemas import RAW_COLUMNS, REQUIRED_COLUMNS
+from jobloom.sources.csv_datasets import CSV_FIELD, INSIDE_QUOTES
 from jobloom.sources.postings import numbered_files
 from jobloom.sources.workspace import checkpoint
 
 LOADED_RECORDS = {"file_id": "bigint", "record_no": "int", **RAW_COLUMNS}
 MALFORMED_RECORDS = {"file_id": "bigint", "record_no": "int", "problem": "string", "record": "string"}
 
-# A quote is special only at the start of a field. Possessive quantifiers keep matching linear in any text.
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?\n|\z){CSV_FIELD}(?:,{CSV_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -110,14 +108,14 @@ def _with_header(drops: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
 
 
 def _problem(fields: Column, width: Column) -> Column:
-    unclosed = F.element_at(fields, -1).rlike(rf'\A"{_INSIDE_QUOTES}\z')
+    unclosed = F.element_at(fields, -1).rlike(rf'\A"{INSIDE_QUOTES}\z')
     return F.when(unclosed, "unclosed_quote").when(F.size(fields) > width, "surplus_fields")
 
 
 def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

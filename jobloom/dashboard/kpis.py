@@ -17,11 +17,9 @@ def filter_kpis(postings: DataFrame, filters: DataFrame) -> DataFrame:
     """Postings, employers, median salary and remote share under each saved filter, even one without matches."""
     saved = SavedFilters(filters, postings)
     figures = _kpis(saved.apply(_cell_salaries(postings)), ["filter_id"])
-    employers = (
-        saved.apply(postings.select(*FACETS, "company").distinct())
-        .groupBy("filter_id")
-        .agg(F.count_distinct("company").alias("companies"))
-    )
+    # With all of a company's cells in one task, its repeats under a filter are dropped without another shuffle.
+    hiring = postings.select(*FACETS, "company").distinct().repartition("company")
+    employers = saved.apply(hiring).groupBy("filter_id").agg(F.count_distinct("company").alias("companies"))
     return (
         saved.ids.join(figures, "filter_id", "left")
         .join(employers, "filter_id", "left")

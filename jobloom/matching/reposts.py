@@ -1,5 +1,6 @@
 """Adverts that repeat an earlier one in slightly different words."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,12 @@ from jobloom.sources.workspace import checkpoint, measure, stage
 
 _SITE = ["company", "location"]
 _PHRASE_WORDS = 3
-_LONGEST_BAND = 12
+
+# The most adverts of a site that simply share one bucket, and the most hashes in a band at any larger site.
 _FEW_ADVERTS = 8
+_LONGEST_BAND = 12
+
+# Each pass looks this many times further back than the one before.
 _REACH_GROWTH = 16
 
 
@@ -32,18 +37,10 @@ def reworded_reposts(postings: DataFrame, threshold: float = 0.7, miss_rate: flo
     adverts = stage(_with_phrases(postings))
     wordings = adverts.groupBy(*_SITE, "wording").agg(F.min("seq").alias("earlier_seq"), F.count("*").alias("uses"))
     marked = join_lookup(adverts, wordings.where("uses > 1").drop("uses"), [*_SITE, "wording"], "left")
-    found = [marked.where("seq > earlier_seq").select("seq", "earlier_seq", F.lit(1.0).alias("similarity"))]
-
-    members = _bucket_members(marked.where("earlier_seq IS NULL OR seq = earlier_seq"), threshold, miss_rate)
-    searching, looked = members.where("place > 0"), 1
-    candidates = searching.select("seq", "earlier_seq").distinct()
-    while True:
-        found.append(checkpoint(_verified(candidates, adverts, threshold)))
-        remaining = measure(searching.where(F.col("place") > looked).join(found[-1], "seq", "left_anti"), stage)
-        if not remaining.count:
-            return reduce(DataFrame.union, found)
-        searching, reach = remaining.rows, looked * _REACH_GROWTH
-        candidates, looked = _predecessors(searching, members, looked, reach), reach
+    is_copy = F.coalesce(F.col("seq") > F.col("earlier_seq"), F.lit(False))
+    copies = marked.where(is_copy).select("seq", "earlier_seq", F.lit(1.0).alias("similarity"))
+    members = _bucket_members(marked.where(~is_copy), threshold, miss_rate)
+    return reduce(DataFrame.union, _look_back(members, adverts, threshold), copies)
 
 
 def _with_phrases(postings: DataFrame) -> DataFrame:
@@ -55,22 +52,21 @@ def _with_phrases(postings: DataFrame) -> DataFrame:
     placed = normalize_strings(postings.select("seq", *_SITE, "description_snippet")).dropna(subset=_SITE)
     worded = with_computed(placed, words=words("description_snippet")).where(F.size("words") >= _PHRASE_WORDS)
     starts = F.sequence(F.lit(0), F.size("words") - _PHRASE_WORDS)
-    phrased = with_computed(worded, phrases=F.sort_array(F.array_distinct(F.transform(starts, phrase_at))))
-    return phrased.select("seq", *_SITE, "phrases", F.xxhash64("phrases").alias("wording"))
+    phrases = F.array_distinct(F.transform(starts, phrase_at))
+    return worded.select("seq", *_SITE, phrases.alias("phrases"), F.xxhash64("words").alias("wording"))
 
 
 def _bucket_members(adverts: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     """Each advert's shared buckets, with its ``place`` in each by arrival, from 0, and the advert just before it.
 
     An employer's adverts share boilerplate, so the more it has at a location, the longer their bands are.
-    A few adverts simply share one bucket.
     """
     band_size = F.least(F.log(4.0, "count").cast("int"), F.lit(_LONGEST_BAND))
-    places = adverts.groupBy(*_SITE).count().where("count > 1")
-    places = places.withColumn("band_size", F.when(F.col("count") > _FEW_ADVERTS, band_size).otherwise(0))
+    sites = adverts.groupBy(*_SITE).count().where("count > 1")
+    sites = sites.withColumn("band_size", F.when(F.col("count") > _FEW_ADVERTS, band_size).otherwise(0))
     keys = band_keys(F.col("phrases"), F.col("band_size"), threshold, miss_rate)
     members = (
-        join_lookup(adverts, places, _SITE)
+        join_lookup(adverts, sites, _SITE)
         .select("seq", F.xxhash64(*_SITE).alias("site"), F.explode(keys).alias("key"))
         .select("seq", F.xxhash64("site", "key").alias("bucket"))
     )
@@ -83,6 +79,21 @@ def _bucket_members(adverts: DataFrame, threshold: float, miss_rate: float) -> D
     return checkpoint(queue.rows.where("place > 0 OR later_seq IS NOT NULL").drop("later_seq"))
 
 
+def _look_back(members: DataFrame, adverts: DataFrame, threshold: float) -> Iterator[DataFrame]:
+    """The matches of each pass. An advert stops searching at its first match, or at the start of its buckets."""
+    searching, looked = members.where("place > 0"), 1
+    candidates = searching.select("seq", "earlier_seq").distinct()
+    while True:
+        matches = checkpoint(_verified(candidates, adverts, threshold))
+        yield matches
+        unmatched = measure(searching.where(F.col("place") > looked).join(matches, "seq", "left_anti"), stage)
+        if not unmatched.count:
+            return
+        searching = unmatched.rows
+        candidates = _predecessors(searching, members, looked, looked * _REACH_GROWTH)
+        looked *= _REACH_GROWTH
+
+
 def _predecessors(searching: DataFrame, members: DataFrame, looked: int, reach: int) -> DataFrame:
     """The adverts that stand more than ``looked`` and at most ``reach`` places before a searching one."""
     places = F.sequence(F.greatest(F.col("place") - reach, F.lit(0)), F.col("place") - looked - 1)
@@ -96,6 +107,7 @@ def _predecessors(searching: DataFrame, members: DataFrame, looked: int, reach:
 
 
 def _verified(candidates: DataFrame, adverts: DataFrame, threshold: float) -> DataFrame:
+    """Each advert's most similar candidate, if that reaches the threshold."""
     earlier = adverts.select(F.col("seq").alias("earlier_seq"), *_SITE, F.col("phrases").alias("earlier_phrases"))
     shared = F.size(F.array_intersect("phrases", "earlier_phrases"))
     similarity = shared / (F.size("phrases") + F.size("earlier_phrases") - shared)

@@ -10,7 +10,7 @@ from jobloom.operators.joins import join_lookup
 from jobloom.operators.timeline import numbered
 from jobloom.schemas import RAW_POSTINGS, SCRAPED_CARDS
 from jobloom.sources.csv_datasets import read_csv, write_csv_unless_empty
-from jobloom.sources.postings import ROWS_PER_FILE
+from jobloom.sources.postings import SEQS_PER_FILE
 from jobloom.sources.tables import small_table, write_table
 from jobloom.sources.workspace import checkpoint
 
@@ -47,7 +47,7 @@ def store_drops(delivered: DataFrame, output_dir: str) -> DataFrame:
     """Store delivered CSV files as one raw table that the cleaner can read, with ``seq`` in delivery order."""
     records = load_drops(delivered, f"{output_dir}/{QUARANTINE_TABLE}")
     files = numbered(delivered.select("file_id"), ["file_id"], "file_no")
-    seq = F.col("file_no") * ROWS_PER_FILE + F.col("record_no")
+    seq = F.col("file_no") * SEQS_PER_FILE + F.col("record_no")
     raw = join_lookup(records, files, ["file_id"]).withColumn("seq", seq).select(*RAW_POSTINGS)
     return write_table(raw, f"{output_dir}/{RAW_TABLE}")
 

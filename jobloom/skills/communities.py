@@ -17,8 +17,12 @@ from jobloom.skills.network import both_ways
 from jobloom.sources.workspace import checkpoint, measure, stage
 
 _WHOLE = "decimal(17, 0)"
+
+# A node's highest chance of moving in a sweep, and the share of all degrees above which that chance falls.
 _BEST_CHANCE = 0.8
 _HEAVY_SHARE = 0.02
+
+# Sweeps go on while all moves together promise this many tolerances, so that light nodes find their place too.
 _TOTAL_SLACK = 3
 
 

@@ -19,6 +19,11 @@ _DIALECT = {
 
 # A file with quoted line breaks is read by one task, so no part file may grow large.
 _RECORDS_PER_FILE = 250_000
+_LARGE_FILE_BYTES = 256 << 20
+
+# A quote is special only at the start of a field. Possessive quantifiers keep matching linear in any text.
+INSIDE_QUOTES = '(?:[^"]++|"")*+'
+CSV_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -47,8 +52,19 @@ def write_csv_unless_empty(rows: DataFrame, path: str) -> bool:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, under the header's names. Part files whose headers differ are an error."""
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    """Every field as text, under the header's names. Part files whose headers differ are an error.
+
+    Spark can split a file between tasks only if no field holds a line break, so large files are searched for one.
+    """
+
+    def scan(whole_files: bool) -> DataFrame:
+        return spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False).csv(path)
+
+    by_file = scan(whole_files=True)
+    if Location(spark, path).size() <= len(by_file.inputFiles()) * _LARGE_FILE_BYTES:
+        return by_file
+    ends_inside_quotes = F.col("value").rlike(rf'\A(?:{CSV_FIELD},)*+"{INSIDE_QUOTES}\z')
+    return scan(whole_files=False) if spark.read.text(path).where(ends_inside_quotes).isEmpty() else by_file
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

@@ -20,8 +20,9 @@ class Location:
         return self._system.exists(self._path)
 
     def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._system.getContentSummary(self._path).getLength()
+        """Bytes in the file, in all files below the folder, or in everything that the pattern matches."""
+        matches = self._system.globStatus(self._path) or []
+        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def names(self) -> list[str]:
         """Names of the folder's entries; none if it doesn't exist."""

@@ -14,19 +14,25 @@ from jobloom.schemas import CLEANED_POSTINGS, RAW_POSTINGS
 from jobloom.sources.csv_datasets import read_csv, read_csv_text, write_csv
 from jobloom.sources.files import Location
 
+# Each file gets this many values of ``seq``: enough for one per byte of a terabyte, and for eight million files.
+SEQS_PER_FILE = 1 << 40
+
 # Spark numbers the rows of a task within the low 33 bits of ``monotonically_increasing_id``.
-ROWS_PER_FILE = 1 << 33
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Raw postings with the declared types. Absent columns stay absent and unknown ones pass through.
 
-    Input without ``seq`` gets one from the order of the file paths and of the rows within each file.
+    Input without ``seq`` gets one from the order of the file paths and of the rows within each file. CSV is
+    taken to be well formed; ``collection.drops`` loads files that may not be.
     """
     if _is_parquet(spark, path):
         stored = spark.read.parquet(path)
         return _cast(_with_seq(stored, path, F.col("_metadata.row_index")), RAW_POSTINGS)
-    text = _with_seq(read_csv_text(spark, path), path, F.monotonically_increasing_id() % ROWS_PER_FILE)
+    # A split holds fewer records than bytes, so counting on from its offset never reaches the next split.
+    place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    text = _with_seq(read_csv_text(spark, path), path, place)
     return text.select(
         [typed_field(column(name), RAW_POSTINGS.get(name, "string")).alias(name) for name in text.columns]
     )
@@ -57,12 +63,12 @@ def numbered_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered(files, ["file_path"], "file_no")
 
 
-def _with_seq(scan: DataFrame, path: str, row_no: Column) -> DataFrame:
+def _with_seq(scan: DataFrame, path: str, place: Column) -> DataFrame:
     if "seq" in scan.columns:
         return scan
-    placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), row_no.alias("_row_no"))
+    placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), place.alias("_place"))
     files = numbered_files(scan.sparkSession, path).toDF("_file", "_file_no")
-    seq = F.col("_file_no") * ROWS_PER_FILE + F.col("_row_no")
+    seq = F.col("_file_no") * SEQS_PER_FILE + F.col("_place")
     return join_lookup(placed, files, ["_file"]).select(seq.alias("seq"), *map(column, scan.columns))
 
 

@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark))
+            folder = spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

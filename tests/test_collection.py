@@ -8,7 +8,7 @@ from jobloom.collection.markup import find_cards
 from jobloom.plans import collection_jobs
 from jobloom.schemas import LISTING_PAGES, RAW_COLUMNS, REQUIRED_COLUMNS, SCRAPED_CARDS
 from jobloom.sources.csv_datasets import read_csv
-from jobloom.sources.postings import ROWS_PER_FILE
+from jobloom.sources.postings import SEQS_PER_FILE
 from tests import brute_force
 from tests.odd_tables import read_rows
 from tests.support import assert_same_rows, table_of, values
@@ -123,7 +123,7 @@ def test_a_folder_of_files_loads_and_bad_records_are_quarantined(spark, tmp_path
     (tmp_path / "in" / "1.csv").write_text('title,job_id\nA,a\nB,b,surplus\n"C')
     (tmp_path / "in" / "2.csv").write_text('job_id,title\nd,"' + long_text.replace('"', '""') + '"\n')
     raw = collection_jobs.store_drops(drops.read_drop_folder(spark, str(tmp_path / "in")), str(tmp_path / "out"))
-    assert values(raw, "seq", "job_id", "title") == [(1, "a", "A"), (ROWS_PER_FILE + 1, "d", long_text)]
+    assert values(raw, "seq", "job_id", "title") == [(1, "a", "A"), (SEQS_PER_FILE + 1, "d", long_text)]
     quarantine = spark.read.parquet(str(tmp_path / "out" / collection_jobs.QUARANTINE_TABLE))
     assert values(quarantine) == [(1, 2, "surplus_fields", "B,b,surplus"), (1, 3, "unclosed_quote", '"C')]
 

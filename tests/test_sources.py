@@ -1,17 +1,19 @@
+import csv
 import os
 import random
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobloom.plans.collection_jobs import save_raw_csv
-from jobloom.sources import workspace
+from jobloom.sources import csv_datasets, workspace
 from jobloom.sources.batches import AppendTable, KeyedTable
 from jobloom.sources.csv_datasets import read_csv, write_csv
 from jobloom.sources.postings import export_curated, read_curated, read_raw
 from jobloom.sources.tables import collect_at_most, read_table, small_table, write_table
-from tests.support import values
+from tests.support import settings, values
 
 
 def test_csv_keeps_any_text(spark, tmp_path):
@@ -60,6 +62,18 @@ def test_raw_csv_is_typed_by_name_and_numbered_in_file_order(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("title, is_split", [('a "quoted", title', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, monkeypatch, title, is_split):
+    rows = [(f"job-{number}", title) for number in range(500)]
+    with open(tmp_path / "raw.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("job_id", "title"), *rows])
+    monkeypatch.setattr(csv_datasets, "_LARGE_FILE_BYTES", 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        raw = read_raw(spark, str(tmp_path / "raw.csv"))
+        assert [row[1:] for row in values(raw)] == rows
+        assert (raw.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_raw_parquet_gets_the_declared_types_and_a_seq(spark, tmp_path):
     stored = small_table(spark, [("b", 90_000), ("a", 50)], "job_id string, salary_midpoint int")
     stored.coalesce(1).write.parquet(str(tmp_path / "raw"))
