@@ -19,7 +19,7 @@ from jobloom.operators.ranking import top
 from jobloom.skills.vocabulary import skill_codes, skill_vocabulary
 from jobloom.sources.workspace import stage
 
-_SCORED_PER_NODE = 24
+_SCORED_PER_NODE = 16
 
 # Seekers with more skills have too many branches. If they must be finished, they scan their first nodes whole.
 _LONGEST_BRANCHING = 16
@@ -44,7 +44,7 @@ def comparable_postings(postings: DataFrame, skills: DataFrame, k: int = 5, qual
     root = {"node": F.col("market"), "used": F.lit(0)}
     entries = salaried.withColumns(root)
     seekers = profiles.where(F.isnull("salary_midpoint")).withColumns(root)
-    seekers = seekers.withColumns({"best": F.array().cast(_MATCHES), "branches": _children()})
+    seekers = seekers.withColumns({"best": F.array().cast(_MATCHES), "branches": _children(F.size("codes"))})
 
     is_open = F.size("branches") > 0
     goes_on = is_open & _can_branch()
@@ -72,19 +72,25 @@ def _to_beat(k: int) -> Column:
     return F.coalesce(-F.get("best", k - 1)["distance"], F.lit(0.0))
 
 
-def _children(at_most: Column | None = None) -> Column:
-    """The nodes that add one of the skills after the ``used`` part of a list."""
+def _unused_codes(at_most: Column) -> Column:
+    """The skills after the part of a list that has been ``used`` to reach the row's node."""
+    return F.slice("codes", F.col("used") + 1, at_most)
 
-    def child(code: Column, skipped: Column) -> Column:
-        return F.struct(F.xxhash64("node", code).alias("node"), (F.col("used") + skipped + 1).alias("used"))
 
-    return F.transform(F.slice("codes", F.col("used") + 1, F.size("codes") if at_most is None else at_most), child)
+def _child(code: Column, skipped: Column) -> list[Column]:
+    """The node reached by adding one unused skill after passing over some others."""
+    return [F.xxhash64("node", code).alias("node"), (F.col("used") + skipped + 1).alias("used")]
+
+
+def _children(at_most: Column) -> Column:
+    return F.transform(_unused_codes(at_most), lambda code, skipped: F.struct(*_child(code, skipped)))
 
 
 def _descend(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     """Move candidates one level down, into the visited nodes where they don't have too many skills to matter."""
     nodes = visits.groupBy("node").agg(F.min(_to_beat(k) / F.size("codes")).alias("strictness"))
-    children = entries.select(*_PROFILE, "salary_midpoint", F.inline(_children()))
+    unused = entries.select("*", F.posexplode(_unused_codes(F.size("codes"))).alias("skipped", "code"))
+    children = unused.select(*_PROFILE, "salary_midpoint", *_child(F.col("code"), F.col("skipped")))
     useful = join_lookup(children, nodes, ["node"]).where(F.col("size") * F.col("strictness") <= 1)
     return stage(useful.drop("strictness"))
 
@@ -108,7 +114,7 @@ def _visit(visits: DataFrame, entries: DataFrame, depth: int, k: int) -> DataFra
     deeper = F.when(F.size("shortlist") == width, F.transform(children, with_bound))
     merged = _merge(
         join_lookup(visits, shortlists, ["node"], "left"),
-        F.transform(F.coalesce("shortlist", F.array()), _match),
+        F.coalesce(F.zip_with("shortlist", F.transform("shortlist", _shared), _match), F.array()),
         k,
         F.flatten(F.collect_list(deeper)).alias("branches"),
     )
@@ -122,7 +128,8 @@ def _scan_whole(seekers: DataFrame, salaried: DataFrame, k: int) -> DataFrame:
     holders = salaried.select("market", F.explode("codes").alias("code"), _candidate().alias("candidate"))
     first_shared = F.array_max(F.array_intersect("codes", "candidate.codes"))
     met = join_skewed(holders, probes, ["market", "code"]).where(F.col("code") == first_shared)
-    closest = top(met.withColumn("match", _match(F.col("candidate"))), k, "match", by=["job_id"])
+    match = _match(F.col("candidate"), _shared(F.col("candidate")))
+    closest = top(met.withColumn("match", match), k, "match", by=["job_id"])
     return _merge(closest, F.array("match"), k)
 
 
@@ -130,9 +137,12 @@ def _candidate() -> Column:
     return F.struct(*_PROFILE, "salary_midpoint")
 
 
-def _match(candidate: Column) -> Column:
+def _shared(candidate: Column) -> Column:
+    return F.size(F.array_intersect("codes", candidate["codes"]))
+
+
+def _match(candidate: Column, shared: Column) -> Column:
     """A candidate as a match that sorts best first. Nodes are hashes, so the market is checked once more."""
-    shared = F.size(F.array_intersect("codes", candidate["codes"]))
     similarity = shared / (F.col("size") + candidate["size"] - shared)
     return F.struct(
         F.when(candidate["market"] == F.col("market"), -similarity).alias("distance"),

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.cooccurrence import count_together
 from jobloom.operators.joins import join_lookup
+from jobloom.session import broadcast_bytes
 from jobloom.sources.workspace import checkpoint, measure
 
 MAX_FEATURES = 2_000_000
 _PRECISION = 1e-12
 
+# The pair counts are held once, and not by every executor, so they may be this many times a broadcast's size.
+_IN_MEMORY_BROADCASTS = 8
+
 Product = Callable[[np.ndarray], np.ndarray]
 
 
@@ -55,15 +59,16 @@ def fit_ridge(rows: DataFrame, penalty: float = 1.0) -> RidgeFit:
 def _pair_product(pair_counts: DataFrame, features: np.ndarray) -> Product:
     """Multiplication by the matrix of pair counts: in memory if that is measured to be small, else as a Spark job."""
     pairs = measure(pair_counts)
-    cells = pairs.rows.union(pairs.rows.select("second", "first", "weight"))
 
     def summed(positions: np.ndarray, terms: np.ndarray) -> np.ndarray:
         return np.bincount(positions, terms, len(features))
 
-    if pairs.fits_broadcast:
-        first, second, counts = (values.to_numpy() for values in cells.toArrow().columns)
+    if pairs.bytes <= _IN_MEMORY_BROADCASTS * broadcast_bytes(pair_counts.sparkSession):
+        first, second, counts = (values.to_numpy() for values in pairs.rows.toArrow().columns)
         row, column = np.searchsorted(features, first), np.searchsorted(features, second)
-        return lambda vector: summed(row, counts * vector[column])
+        return lambda vector: summed(row, counts * vector[column]) + summed(column, counts * vector[row])
+
+    cells = pairs.rows.union(pairs.rows.select("second", "first", "weight"))
 
     def distributed(vector: np.ndarray) -> np.ndarray:
         entries = cells.sparkSession.createDataFrame(pa.table({"second": features, "entry": vector}))
