@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.cleaning.duplicates import dedup_by_id, dedup_by_listing
 from jobloom.operators.joins import unseen
 from jobloom.schemas import LISTING_COLUMNS, RAW_POSTINGS
-from jobloom.sources.batches import AppendTable
+from jobloom.sources.batches import Ledger
 
 _COLUMNS = {name: RAW_POSTINGS[name] for name in ("seq", "job_id", *LISTING_COLUMNS)}
 
@@ -18,7 +18,7 @@ class SightingLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._seen = AppendTable(spark, path, _COLUMNS)
+        self._seen = Ledger(spark, path, _COLUMNS)
 
     def first_sightings(self, raw: DataFrame, batch: int) -> DataFrame:
         """Record a batch and return its rows that no earlier row hides. Repeating a batch gives the same rows."""

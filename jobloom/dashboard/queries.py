@@ -74,11 +74,12 @@ def read_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_skill_rows(*curated.read_curated(spark, *paths))
 
 
-def _export(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _export(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     folder = scratch_folder(spark, "export")
     paths = f"{folder}/postings.csv", f"{folder}/skills.csv"
     curated.export_curated(_postings(spark, data_dir), _skills(spark, data_dir), *paths)
-    return curated.read_curated(spark, *paths)
+    # An empty field reads as null, but an archived id never is: it can only have been empty.
+    return [table.fillna("", ["job_id"]) for table in curated.read_curated(spark, *paths)]
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:

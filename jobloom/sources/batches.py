@@ -5,6 +5,7 @@ unfinished batch replaces that folder alone, and readers never see half a batch.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,11 +58,6 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.scan(self.batches()).drop("batch")
 
-    def history(self, batch: int) -> DataFrame | None:
-        """The rows stored before a batch, without any earlier attempt at it; None if it is the first."""
-        earlier = self.batches(before=batch)
-        return self.scan(earlier).drop("batch") if earlier else None
-
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch``."""
         schema = ddl({**self._columns, "batch": "bigint"})
@@ -71,6 +67,25 @@ class AppendTable:
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
 
 
+class Ledger(AppendTable):
+    """A table that every new batch reads. Older batches are bundled, so that it needn't open a folder for each."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], bundle_every: int = 64):
+        super().__init__(spark, f"{path}/batches", columns)
+        self._bundles = AppendTable(spark, f"{path}/bundles", columns)
+        self._bundle_every = bundle_every
+
+    def history(self, batch: int) -> DataFrame | None:
+        """The rows stored before a batch, without any earlier attempt at it; None if it is the first."""
+        bundles = self._bundles.batches(before=batch)
+        loose = _later_than(bundles, self.batches(before=batch))
+        if len(loose) >= self._bundle_every:
+            self._bundles.write(self.scan(loose), loose[-1])
+            return self.history(batch)
+        parts = [table.scan(numbers) for table, numbers in ((self._bundles, bundles), (self, loose)) if numbers]
+        return reduce(DataFrame.union, parts).drop("batch") if parts else None
+
+
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it holds.
 
@@ -97,9 +112,13 @@ class KeyedTable:
     def versions(self, before: int | None = None) -> DataFrame:
         """The rows since the last snapshot, outdated ones too. Narrow them by key, then pass them to ``latest``."""
         snapshot = self._snapshots.batches(before)[-1:]
-        changes = self._changes.scan([batch for batch in self._changes.batches(before) if [batch] > snapshot])
+        changes = self._changes.scan(_later_than(snapshot, self._changes.batches(before)))
         return changes.unionByName(self._snapshots.scan(snapshot)) if snapshot else changes
 
     def latest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+
+
+def _later_than(covered: Sequence[int], batches: Sequence[int]) -> list[int]:
+    return [batch for batch in batches if not covered or batch > covered[-1]]

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import column
 from jobloom.sources.files import Location
 
-# RFC 4180 quoting, with padding kept. Spark's defaults escape with backslashes and trim on writing.
+# RFC 4180 quoting, with padding kept. Spark's defaults escape with backslashes, trim, and swallow NUL characters.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -5,7 +5,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT = "{part-*,.*.crc,_SUCCESS,_temporary,_started_*,_committed_*,__magic*}"
+# The entries that Spark's writers and Hadoop's committers create in an output folder.
+_SPARK_OUTPUT = "{part-*,.*.crc,_SUCCESS,_temporary,__magic*}"
 
 
 class Location:

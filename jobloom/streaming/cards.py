@@ -10,7 +10,7 @@ from jobloom.functions.dates import DAY_SECONDS, seconds_between
 from jobloom.matching.listings import CARD_LISTING, with_loose_listing
 from jobloom.operators.joins import join_lookup, join_skewed, unseen
 from jobloom.schemas import SCRAPED_CARDS
-from jobloom.sources.batches import AppendTable, KeyedTable
+from jobloom.sources.batches import AppendTable, KeyedTable, Ledger
 from jobloom.streaming.job import StreamJob
 
 _MEETING_POINT = {"listing": "string", "day": "date"}
@@ -27,8 +27,8 @@ class CardMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.cards = AppendTable(spark, f"{folder}/cards", _MEETING_POINT | _CARD_SIDE)
-        self.postings = AppendTable(spark, f"{folder}/postings", _MEETING_POINT | _POSTING_SIDE)
+        self.cards = Ledger(spark, f"{folder}/cards", _MEETING_POINT | _CARD_SIDE)
+        self.postings = Ledger(spark, f"{folder}/postings", _MEETING_POINT | _POSTING_SIDE)
         self.links = AppendTable(spark, f"{folder}/links", _CARD_SIDE | _POSTING_SIDE)
 
     def changes(self) -> DataFrame:
@@ -46,7 +46,7 @@ class CardMatches(StreamJob):
             lambda: self.cards.write(_new_rows(cards, old_cards, "day"), batch),
             lambda: self.postings.write(postings, batch),
         )
-        links = _links(new_cards, self.postings.read())
+        links = _links(new_cards, self.postings.history(batch + 1))
         if old_cards is not None:
             links = links.unionByName(_links(new_postings, old_cards))
         self.links.write(links, batch)
@@ -67,7 +67,7 @@ class ListingSessions(StreamJob):
             raise ValueError("the gap between sessions must be at least a day")
         super().__init__(spark, inbox, folder)
         self.gap = gap
-        self.cards = AppendTable(spark, f"{folder}/cards", SCRAPED_CARDS)
+        self.cards = Ledger(spark, f"{folder}/cards", SCRAPED_CARDS)
         columns = {
             **dict.fromkeys(CARD_LISTING, "string"),
             "first_seen": "timestamp_ntz",

@@ -8,7 +8,7 @@ from jobloom.collection.pages import extract_job_cards
 from jobloom.concurrency import run_together
 from jobloom.operators.joins import join_lookup, unseen
 from jobloom.schemas import SCRAPED_CARDS
-from jobloom.sources.batches import AppendTable
+from jobloom.sources.batches import AppendTable, Ledger
 from jobloom.streaming.job import StreamJob
 
 
@@ -34,7 +34,7 @@ class DropLoading(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.files = AppendTable(spark, f"{folder}/files", {"digest": "binary", "file_id": "bigint"})
+        self.files = Ledger(spark, f"{folder}/files", {"digest": "binary", "file_id": "bigint"})
         self.records = AppendTable(spark, f"{folder}/raw_postings", drops.LOADED_RECORDS)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", drops.MALFORMED_RECORDS)
 

@@ -58,9 +58,8 @@ def test_salary_bounds_and_bands(spark):
         "80000": (80_000, "<$80k"), "80001": (80_001, "$80-110k"), "2.8e5": (280_000, "$210-280k"),
         "600000": (600_000, "$280k+"), "600001": (None, None), "competitive": (None, None),
     }
-    assert results(
-        clean_salaries, spark, "salary_midpoint", cases, "salary_midpoint", "salary_band"
-    ) == list(cases.values())
+    found = results(clean_salaries, spark, "salary_midpoint", cases, "salary_midpoint", "salary_band")
+    assert found == list(cases.values())
 
 
 def test_skill_names_and_flags(spark):

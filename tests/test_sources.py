@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.plans.collection_jobs import save_raw_csv
 from jobloom.sources import csv_datasets, workspace
-from jobloom.sources.batches import AppendTable, KeyedTable
+from jobloom.sources.batches import AppendTable, KeyedTable, Ledger
 from jobloom.sources.csv_datasets import read_csv, write_csv
 from jobloom.sources.postings import export_curated, read_curated, read_raw
 from jobloom.sources.tables import collect_at_most, read_table, small_table, write_table
@@ -18,9 +18,7 @@ from tests.support import settings, values
 
 def test_csv_keeps_any_text(spark, tmp_path):
     rng = random.Random(4)
-    pieces = [
-        "a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "'", "é", "😀", "nan", "\N{ZERO WIDTH NO-BREAK SPACE}"
-    ]
+    pieces = [*"a ,\"\\\n\r\t\0#'é😀\N{ZERO WIDTH NO-BREAK SPACE}", "\r\n", "nan"]
     rows = [[*["".join(rng.choices(pieces, k=rng.randrange(1, 5))) for _ in range(3)], n] for n in range(2000)]
     table = small_table(
         spark, [(a, n, [b, ""], c) for a, b, c, n in rows], "a string, n int, b array<string>, c string"
@@ -97,8 +95,16 @@ def test_unfinished_batches_are_invisible_and_finished_ones_stay(spark, tmp_path
     table.write(spark.range(5, 6), 1)
     table.write(spark.range(6, 7), 1)
     assert values(table.read()) == [(0,), (1,), (5,)]
-    assert values(table.history(1)) == [(0,), (1,)]
-    assert table.history(0) is None
+
+
+def test_a_ledger_gives_the_same_history_from_bundles(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), {"id": "bigint"}, bundle_every=2)
+    assert ledger.history(0) is None
+    for batch in range(5):
+        ledger.write(spark.range(batch, batch + 1), batch)
+        assert values(ledger.history(batch + 1)) == [(earlier,) for earlier in range(batch + 1)]
+    assert values(ledger.history(3)) == [(0,), (1,), (2,)]
+    assert len({os.path.dirname(path) for path in ledger.history(5).inputFiles()}) == 3
 
 
 def test_keyed_table_reads_from_its_last_snapshot(spark, tmp_path):
