@@ -31,16 +31,19 @@ def join_lookup(
     how: str = "inner",
     *,
     nulls_equal: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, however skewed, to a lookup table that has few rows per key.
 
     The lookup is measured first. A small one is broadcast and the facts stay where they are; otherwise both
-    sides are shuffled and the facts' hot keys are salted.
+    sides are shuffled and the facts' hot keys are salted. Finding those takes a pass over the facts, unless
+    ``key_counts`` already has each key's ``count``.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if lookup.fits_broadcast:
         return join_on(facts, F.broadcast(lookup.rows), keys, how, nulls_equal=nulls_equal)
-    facts, table, salts = _salt(facts, lookup.rows, keys, hot_keys(facts, keys), "_salt")
+    hot = hot_keys(facts, keys) if key_counts is None else hot_keys(key_counts, keys, weight="count")
+    facts, table, salts = _salt(facts, lookup.rows, keys, hot, "_salt")
     return join_on(facts, table, [*keys, *salts], how, nulls_equal=nulls_equal).drop(*salts)
 
 
@@ -74,11 +77,14 @@ def unseen(rows: DataFrame, history: DataFrame | None, keys: Sequence[str]) -> D
     return batch.rows.join(known, F.struct(*keys) == F.col("_known"), "left_anti")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys with too many rows for one task, and how many shards each needs; None if none."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
+    """The hashes of the keys with too many rows for one task, and how many shards each needs; None if none.
+
+    With ``weight``, each row stands for as many rows as that column says.
+    """
     spark = rows.sparkSession
     limit, most_shards = group_rows(spark), 4 * shuffle_partitions(spark)
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    sizes = rows.groupBy(F.xxhash64(*keys)).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     shards = [(key_hash, min(-(-size // limit), most_shards)) for key_hash, size in hottest]
     return small_table(spark, shards, "_key_hash bigint, _shards int") if shards else None
