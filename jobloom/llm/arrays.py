@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays are several times the size of their text; at this size they stay in the CPU's cache.
 _SLICE_BYTES = 1 << 19
+BATCH_BYTES = 8 << 20
 
 
 def per_text(compute: Callable[..., pa.Array], kind: str, slice_bytes: int = _SLICE_BYTES) -> Callable[..., Column]:
@@ -19,7 +20,7 @@ def per_text(compute: Callable[..., pa.Array], kind: str, slice_bytes: int = _SL
     _prefer_small_batches(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = _slices(columns[0], slice_bytes)
+        parts = slices(columns[0], slice_bytes)
         return pa.concat_arrays([compute(*(values[part] for values in columns)) for part in parts])
 
     return F.arrow_udf(in_slices, kind)
@@ -33,7 +34,7 @@ def expand_texts(
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch.columns[-1], slice_bytes):
+            for part in slices(batch.columns[-1], slice_bytes):
                 yield expand(batch[part])
 
     return rows.mapInArrow(in_slices, schema)
@@ -83,7 +84,7 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of about ``size`` bytes. No text is cut, so a longer one makes its slice longer."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
@@ -93,4 +94,4 @@ def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Unless the session chooses a size, keep Arrow batches small: several copies of each live outside the heap."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, str(8 << 20))
+        spark.conf.set(_ARROW_BATCH_BYTES, str(BATCH_BYTES))

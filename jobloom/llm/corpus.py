@@ -48,8 +48,8 @@ def text_key() -> Column:
     return F.xxhash64(whole_text()).alias("text_key")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the two never-null ``KEY`` columns, and ``text``.
+def keyed(docs: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows as ``doc_id``, the two never-null ``KEY`` columns and ``text``; and whether no id repeats.
 
     Rows have the same key if they are equal in id and text. While no id repeats, ``variant`` is a constant that
     takes next to no room in a shuffle.
@@ -57,7 +57,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc")
     unique = docs.groupBy(doc).count().where("count > 1").isEmpty()
     variant = F.lit(0).cast("bigint") if unique else text_key()
-    return docs.select("doc_id", doc, variant.alias("variant"), whole_text())
+    return docs.select("doc_id", doc, variant.alias("variant"), whole_text()), unique
 
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,18 @@ Texts, ids and spans are reported as digests, so that two runs or two systems ar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.corpus import read_documents, single_spaced
+from jobloom.llm.bpe import decode, encode
+from jobloom.llm.corpus import in_fold, read_documents, read_labels, single_spaced
 from jobloom.llm.exact_dedup import exact_duplicates
+from jobloom.llm.language_id import identify_languages, learn_languages
+from jobloom.llm.lm_scoring import score_documents, train_masked_model
+from jobloom.llm.packing import cut_pieces, place_pieces
+from jobloom.llm.quality import judge_quality
 from jobloom.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
 from jobloom.llm.simhash import near_duplicates
 from jobloom.llm.substring_dedup import remove_repeats
+from jobloom.llm.tokenizer import ByteLevelBpe
+from jobloom.llm.toxicity import score_toxicity, train_toxicity
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +36,36 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is to a masked language model that was trained on the whole corpus."""
+    docs = read_documents(spark, data_dir)
+    return score_documents(docs, train_masked_model(docs))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them is ``held_out`` from learning, to measure accuracy on."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, a digest of their ids joined by commas, and one of the text they decode to."""
+    tokenizer = ByteLevelBpe()
+    encoded = encode(read_documents(spark, data_dir), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        "ids",
+    )
+    return decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repetition counts, its distances from its language's histograms, and whether it is kept."""
+    return judge_quality(read_documents(spark, data_dir))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's matches per pattern, a digest of their spans, and all spans, the random strings included."""
 
@@ -51,3 +88,16 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts: its size and the document that stays."""
     return exact_duplicates(read_documents(spark, data_dir)).drop("text_key")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(read_documents(spark, data_dir), ByteLevelBpe())
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of them are ``held_out``, to measure accuracy on."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    model = train_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -68,7 +68,8 @@ def remove_repeats(docs: DataFrame, *, window_words: int = 20, anchor_words: int
     """
     if not 1 <= anchor_words <= window_words:
         raise ValueError("anchor_words must be from 1 to window_words")
-    texts, sizes = keyed(docs), _Sizes(window_words, anchor_words)
+    texts, _ = keyed(docs)
+    sizes = _Sizes(window_words, anchor_words)
     extended = stage(_extend(_seed_pairs(texts.drop("doc_id"), sizes), window_words))
     matches = extended.where(F.col("end") - F.col("start") >= window_words).select(*KEY, "start", "end")
     repeats = _maximal_repeats(matches.unionByName(_matches_among_leftovers(extended, window_words)))

@@ -1,13 +1,14 @@
 """Splitting a batch of texts into words, and hashing them, without a Python object per word."""
 
 import string
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jobloom.llm.arrays import binary_array, offsets_of, owners_of, ranges, raw_bytes
+from jobloom.llm.arrays import binary_array, offsets_of, owners_of, ranges, raw_bytes, slices
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The constants of the SplitMix64 generator.
@@ -76,6 +77,17 @@ def split_folded(texts: pa.Array, classes: bytes) -> Words:
     return _split(data, bounds, classes)
 
 
+def count_words(texts: pa.Array, split: Callable[[pa.Array], pa.Array]) -> pa.RecordBatch:
+    """Each distinct ``word`` that ``split`` finds in the texts, with its ``count``."""
+    counted = pc.value_counts(pa.chunked_array([split(texts[part]) for part in slices(texts)]))
+    return pa.record_batch(counted.flatten(), ["word", "count"])
+
+
+def positions_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each value stands in a short list, or -1."""
+    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+
+
 def classify(data: np.ndarray, classes: bytes) -> np.ndarray:
     """Each byte's entry in a table of 256 classes."""
     return np.frombuffer(data.tobytes().translate(classes), np.uint8).reshape(data.shape)
@@ -104,6 +116,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """The hashes that ``Words.hashes`` gives to these words."""
+    data, offsets = raw_bytes(strings)
+    return hash_spans(data, offsets[:-1], offsets[1:])
+
+
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive hashes."""
     count = max(len(hashes) - size + 1, 0)
