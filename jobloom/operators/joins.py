@@ -43,7 +43,20 @@ def join_lookup(
     if lookup.fits_broadcast:
         return join_on(facts, F.broadcast(lookup.rows), keys, how, nulls_equal=nulls_equal)
     hot = hot_keys(facts, keys) if key_counts is None else hot_keys(key_counts, keys, weight="count")
-    facts, table, salts = _salt(facts, lookup.rows, keys, hot, "_salt")
+    return join_salted(facts, lookup.rows, keys, hot, how, nulls_equal=nulls_equal)
+
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    how: str = "inner",
+    *,
+    nulls_equal: bool = False,
+) -> DataFrame:
+    """Like ``join_lookup``, for a lookup that grows with the facts, whose ``hot_keys`` are given."""
+    facts, table, salts = _salt(facts, lookup, keys, hot, "_salt")
     return join_on(facts, table, [*keys, *salts], how, nulls_equal=nulls_equal).drop(*salts)
 
 

@@ -4,7 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from jobloom.session import broadcast_bytes
 from jobloom.sources.files import Location
 
 _FIELD_BYTES = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setup_lock = threading.Lock()
 
 
@@ -56,6 +58,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each query's shuffle files when it ends and not at some later garbage collection.
+
+    A chain of stored steps then needs the disk of its largest step, not of all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Stored rows with their size. Retried tasks can only make the figures too high."""
