@@ -9,7 +9,7 @@ from jobloom.llm.arrays import offsets_of, owners_of, ranges
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.1
 _WEIGHT_PENALTY = 0.3
-_FACTOR_PENALTY = 1.0
+_FACTOR_PENALTY = 2.0
 
 
 class FeatureSets(NamedTuple):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import list_array, list_sizes, offsets_of, per_text
+from jobloom.llm.arrays import list_array, list_sizes, offsets_of, per_text, ranges
 from jobloom.llm.corpus import text_key, whole_text
 from jobloom.llm.factorization_machine import FactorizationMachine, FeatureSets, fit_machine
 from jobloom.llm.words import TERMS, hash_spans, mix, positions_in, split_folded
@@ -22,8 +22,10 @@ from jobloom.sources.workspace import stage
 THRESHOLD = 0.5
 
 _HASH_BITS = 40
-# A term also counts by its first bytes, so that an unseen inflection of a known word is recognised.
-_STEM_BYTES = 5
+# A term also counts by its first bytes, so that an unseen inflection or compound of a known word is recognised.
+_STEM_BYTES = (4, 6)
+# A term's first few occurrences in a text are separate features, numbered in the lowest bits of its hash.
+_OCCURRENCE_BITS = 2
 
 
 class ToxicityModel(NamedTuple):
@@ -84,7 +86,7 @@ def _feature_terms(sample: DataFrame, telling: int, frequent: int) -> np.ndarray
     """Choose terms by the likelihood ratio of their documents' labels against the prior, and by frequency."""
     size, toxic = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
     prior = (toxic + 1) / (size + 2)
-    distinct = per_text(lambda texts: _as_lists(_sets(*_hashed_terms(texts), len(texts)), np.int64), "array<bigint>")
+    distinct = per_text(lambda texts: _as_lists(_all_features(texts), np.int64), "array<bigint>")
     counts = (
         sample.select("toxic", F.explode_outer(distinct("text")).alias("term"))
         .groupBy("term")
@@ -99,24 +101,34 @@ def _feature_terms(sample: DataFrame, telling: int, frequent: int) -> np.ndarray
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text and the hash of every lower-case term and stem."""
     words = split_folded(texts, TERMS)
-    stemmed = np.flatnonzero(words.ends - words.starts >= _STEM_BYTES)
-    stems = mix(hash_spans(words.data, words.starts[stemmed], words.starts[stemmed] + _STEM_BYTES))
-    hashes, owners = np.append(words.hashes(), stems), words.owners()
-    return np.append(owners, owners[stemmed]), (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    owners, hashes = [words.owners()], [words.hashes()]
+    for size in _STEM_BYTES:
+        stemmed = np.flatnonzero(words.ends - words.starts >= size)
+        owners.append(owners[0][stemmed])
+        hashes.append(~hash_spans(words.data, words.starts[stemmed], words.starts[stemmed] + size))
+    shortened = np.concatenate(hashes) >> np.uint64(64 - _HASH_BITS + _OCCURRENCE_BITS)
+    return np.concatenate(owners), shortened.view(np.int64)
 
 
-def _sets(owners: np.ndarray, values: np.ndarray, count: int) -> FeatureSets:
-    """The distinct values of each of ``count`` texts."""
-    pairs = np.sort(owners << _HASH_BITS | values)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return FeatureSets(pairs & ((1 << _HASH_BITS) - 1), np.bincount(pairs >> _HASH_BITS, minlength=count))
+def _occurrences(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text by text, each hash's first few occurrences with their numbers added."""
+    pairs = np.sort(owners << _HASH_BITS | hashes << _OCCURRENCE_BITS)
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    numbered = ranges(pairs[firsts], np.minimum(np.diff(firsts, append=len(pairs)), 1 << _OCCURRENCE_BITS))
+    return numbered >> _HASH_BITS, numbered & ((1 << _HASH_BITS) - 1)
+
+
+def _all_features(texts: pa.Array) -> FeatureSets:
+    owners, hashes = _occurrences(*_hashed_terms(texts))
+    return FeatureSets(hashes, np.bincount(owners, minlength=len(texts)))
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> FeatureSets:
-    owners, hashes = _hashed_terms(texts)
+    """The places in ``terms`` of each text's features."""
+    owners, hashes = _occurrences(*_hashed_terms(texts))
     numbers = positions_in(hashes, terms)
     known = np.flatnonzero(numbers >= 0)
-    return _sets(owners[known], numbers[known], len(texts))
+    return FeatureSets(numbers[known], np.bincount(owners[known], minlength=len(texts)))
 
 
 def _as_lists(rows: FeatureSets, kind: type) -> pa.Array:
