@@ -19,6 +19,12 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
 
 
+def parse_date_as(text: Column, pattern: str) -> Column:
+    """The date, from year 1 to 9999, that a text spells in one of Spark's datetime patterns; a time is dropped."""
+    day = F.try_to_date(text, pattern)
+    return F.when(F.year(day).between(1, 9999), day)
+
+
 def parse_time(text: Column) -> Column:
     """The zoneless time that a text spells exactly as ``yyyy-MM-ddTHH:mm:ss``, else null."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}T[0-9]{{2}}(:[0-9]{{2}}){{2}}\z"), text.try_cast("timestamp_ntz"))

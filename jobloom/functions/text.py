@@ -1,6 +1,7 @@
 """Unicode-aware text expressions."""
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -13,8 +14,11 @@ from jobloom.rules import PLACEHOLDERS
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
+# Stored text is also padded with the file, group, record and unit separators.
+PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_ENTRIES_PER_MAP = 64
 
 
 def column(name: str) -> Column:
@@ -27,9 +31,9 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def tidy(text: Column | str) -> Column:
-    """Stripped text, or null if only a placeholder such as ``nan`` remains."""
-    return reduce(F.nullif, map(F.lit, PLACEHOLDERS), strip(text))
+def tidy(text: Column | str, padding: str = PADDING) -> Column:
+    """Text without its padding, or null if only a placeholder such as ``nan`` remains."""
+    return reduce(F.nullif, map(F.lit, PLACEHOLDERS), F.btrim(text, F.lit(padding)))
 
 
 def squash(text: Column | str) -> Column:
@@ -58,5 +62,12 @@ def string_array(values: Iterable[str]) -> Column:
 
 
 def look_up(key: Column, table: Mapping[str, str | int], kind: str = "string") -> Column:
-    """The value that a small constant table gives for ``key``, or null."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(table))), f"map<string, {kind}>"), key)
+    """The value that a constant table gives for ``key``, or null.
+
+    Spark searches a map entry by entry, so a long table is dealt into short maps by a checksum of the key.
+    """
+    maps = [{} for _ in range(len(table) // _ENTRIES_PER_MAP + 1)]
+    for name, value in table.items():
+        maps[zlib.crc32(name.encode()) % len(maps)][name] = value
+    number = (F.crc32(key) % len(maps)).cast("int") if len(maps) > 1 else F.lit(0)
+    return F.try_element_at(F.get(F.from_json(F.lit(json.dumps(maps)), f"array<map<string, {kind}>>"), number), key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobloom.operators.joins import join_lookup
 from jobloom.session import group_rows
 from jobloom.shipping import ship_with_tasks
-from jobloom.sources.workspace import Measured, measure, stage
+from jobloom.sources.workspace import Measured, discard, measure, stage
 
 ship_with_tasks(__name__)
 
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             joined = join_lookup(relabelled.withColumnRenamed(end, "node"), merges[-1], ["node"])
             relabelled = joined.drop("node").withColumnRenamed("parent", end)
-        graph = _simplified(relabelled)
+        previous, graph = graph, _simplified(relabelled)
+        discard(previous.rows)
 
     kind = graph.rows.dtypes[0][1]
     roots = graph.rows.coalesce(1).mapInPandas(_union_find, f"node {kind}, root {kind}")

@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Working columns: what they are called and how often they are evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     computed = rows.withColumn("_computed", F.explode(F.array(values)))
     return computed.withColumns({name: F.col(f"_computed.{name}") for name in columns}).drop("_computed")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, with as many underscores added as it takes to differ from every column's."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

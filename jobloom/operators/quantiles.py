@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.operators.counts import WEIGHT
 from jobloom.operators.joins import join_lookup
 from jobloom.session import group_rows
 from jobloom.sources.workspace import Measured, measure
@@ -21,8 +22,6 @@ from jobloom.sources.workspace import Measured, measure
 # Buckets per unit of log(1 + |value|). Each pass cuts a bucket into 8,192, down to a double's precision.
 _RESOLUTIONS = (2.0**6, 2.0**19, 2.0**32, 2.0**45)
 
-_SALARY_WEIGHT = "postings_with_salary"
-
 
 def exact_quantiles(
     rows: DataFrame,
@@ -57,16 +56,10 @@ def exact_quantiles(
     return rows.groupBy(*keys).agg(*[F.get(found, at).alias(name) for at, name in enumerate(quantiles)], *sums)
 
 
-def salary_counts(postings: DataFrame, *keys: str) -> DataFrame:
-    """Postings reduced to a count per key and salary, which ``salary_quantiles`` accepts in their place."""
-    salaried = postings.dropna(subset="salary_midpoint")
-    return salaried.groupBy(*keys, "salary_midpoint").agg(F.count("*").alias(_SALARY_WEIGHT))
-
-
 def salary_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Quantiles of ``salary_midpoint`` and their ``count`` per key, leaving out null keys and salaries."""
     salaried = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "salary_midpoint")))
-    weight = _SALARY_WEIGHT if _SALARY_WEIGHT in rows.columns else None
+    weight = WEIGHT if WEIGHT in rows.columns else None
     return exact_quantiles(salaried, keys, "salary_midpoint", quantiles, weight=weight)
 
 

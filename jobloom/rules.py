@@ -113,3 +113,6 @@ MIN_SKILL_POSTINGS, MIN_GROUP_POSTINGS = 15, 10
 
 # What a job card shows for a company or location that the page doesn't give.
 UNKNOWN = "Unknown"
+
+# The ways in which other collectors write a posting's date, besides yyyy-MM-dd.
+DELIVERED_DATE_FORMATS = ("MM/dd/yyyy", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss")

@@ -5,13 +5,14 @@ unfinished batch replaces that folder alone, and readers never see half a batch.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.schemas import ddl
-from jobloom.sources.files import Location
+from jobloom.sources.files import Location, read_json, write_json
 from jobloom.sources.tables import small_table, write_table
 
 
@@ -26,11 +27,11 @@ class DoneMarkers:
         return sorted(int(name) for name in Location(self._spark, self._folder).names() if name.isdigit())
 
     def add(self, number: int) -> None:
-        Location(self._spark, f"{self._folder}/{number}").write_text("")
+        Location(self._spark, f"{self._folder}/{number}").write_text()
 
 
 class AppendTable:
-    """A table that is the union of its batches."""
+    """A table that is the union of its batches. If it has a column ``day``, each day of a batch gets a folder."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
         self._spark = spark
@@ -51,9 +52,9 @@ class AppendTable:
 
     def rewrite(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, finished or not, and return its stored rows."""
-        stored = write_table(rows.select(*self._columns), f"{self._path}/batch={batch}")
+        self._store(rows.select(*self._columns), batch)
         self._done.add(batch)
-        return stored
+        return self.scan([batch]).drop("batch")
 
     def read(self) -> DataFrame:
         return self.scan(self.batches()).drop("batch")
@@ -64,26 +65,88 @@ class AppendTable:
         if not batches:
             return small_table(self._spark, [], schema)
         folders = [f"{self._path}/batch={batch}" for batch in batches]
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+        stored = self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+        return stored.select(*self._columns, "batch")
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        write_table(rows, f"{self._path}/batch={batch}", "day" if "day" in self._columns else None)
 
 
-class Ledger(AppendTable):
+class BucketedTable(AppendTable):
+    """Batches that are bucketed by their first column, so that a join on it shuffles only its other side.
+
+    Spark knows buckets only of catalog tables, so the folder is registered as an external one. There are as many
+    buckets as the first application to use the folder had cores.
+    """
+
+    def scan(self, batches: Sequence[int]) -> DataFrame:
+        return self._spark.table(self._registered(batches)).where(F.col("batch").isin(*batches))
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        dealt = rows.repartition(self._buckets, rows.columns[0])
+        rows.sparkSession.sql(f"INSERT OVERWRITE {self._name} PARTITION (batch = {batch}) TABLE {{dealt}}", dealt=dealt)
+
+    def _registered(self, batches: Sequence[int]) -> str:
+        partitions = " ".join(f"PARTITION (batch = {batch})" for batch in batches)
+        if partitions:
+            self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
+        return self._name
+
+    @cached_property
+    def _buckets(self) -> int:
+        file = f"{self._path}/_layout.json"
+        if not Location(self._spark, file).exists():
+            write_json(self._spark, file, {"buckets": self._spark.sparkContext.defaultParallelism})
+        return read_json(self._spark, file)["buckets"]
+
+    @cached_property
+    def _name(self) -> str:
+        location = Location(self._spark, self._path).qualified()
+        name = f"jobloom_{sha256(location.encode()).hexdigest()[:32]}_{self._buckets}"
+        self._spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(self._columns)}, batch bigint) USING parquet
+            PARTITIONED BY (batch) CLUSTERED BY ({next(iter(self._columns))}) INTO {self._buckets} BUCKETS
+            LOCATION :location""",
+            {"location": location},
+        )
+        return name
+
+
+class Ledger:
     """A table that every new batch reads. Older batches are bundled, so that it needn't open a folder for each."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], bundle_every: int = 64):
-        super().__init__(spark, f"{path}/batches", columns)
-        self._bundles = AppendTable(spark, f"{path}/bundles", columns)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        bundle_every: int = 64,
+        layout: type[AppendTable] = AppendTable,
+    ):
+        self._loose = layout(spark, f"{path}/batches", columns)
+        self._bundles = layout(spark, f"{path}/bundles", columns)
         self._bundle_every = bundle_every
 
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        return self._loose.write(rows, batch)
+
+    def rewrite(self, rows: DataFrame, batch: int) -> DataFrame:
+        return self._loose.rewrite(rows, batch)
+
     def history(self, batch: int) -> DataFrame | None:
         """The rows stored before a batch, without any earlier attempt at it; None if it is the first."""
+        parts = self.history_parts(batch)
+        return reduce(DataFrame.union, parts) if parts else None
+
+    def history_parts(self, batch: int) -> list[DataFrame]:
+        """The history as up to two scans, the bundles and the loose batches, each with its layout intact."""
         bundles = self._bundles.batches(before=batch)
-        loose = _later_than(bundles, self.batches(before=batch))
+        loose = _later_than(bundles, self._loose.batches(before=batch))
         if len(loose) >= self._bundle_every:
-            self._bundles.write(self.scan(loose), loose[-1])
-            return self.history(batch)
-        parts = [table.scan(numbers) for table, numbers in ((self._bundles, bundles), (self, loose)) if numbers]
-        return reduce(DataFrame.union, parts).drop("batch") if parts else None
+            self._bundles.write(self._loose.scan(loose), loose[-1])
+            return self.history_parts(batch)
+        parts = ((self._bundles, bundles), (self._loose, loose))
+        return [table.scan(numbers).drop("batch") for table, numbers in parts if numbers]
 
 
 class KeyedTable:

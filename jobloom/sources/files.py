@@ -1,18 +1,24 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 # The entries that Spark's writers and Hadoop's committers create in an output folder.
-_SPARK_OUTPUT = "{part-*,.*.crc,_SUCCESS,_temporary,__magic*}"
+_SPARK_OUTPUT = "{part-*,.*.crc,_SUCCESS,_temporary,__magic*,year_month=*,day=*}"
+_PIECES_PER_WRITE = 4096
 
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """Bytes in the file, in all files below the folder, or in everything that the pattern matches."""
         matches = self._system.globStatus(self._path) or []
@@ -44,27 +54,100 @@ class Location:
             if len(self._system.listStatus(self._path, written_by_spark)) < len(self._system.listStatus(self._path)):
                 raise FileExistsError(f"{self._path.toString()} holds something other than an earlier output")
 
-    def write_text(self, text: str) -> None:
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, pieces: Iterable[str] = ()) -> None:
         """Create or replace the file, and create its folder."""
-        stream = self._system.create(self._path, True)
+        stream, remaining = self._system.create(self._path, True), iter(pieces)
         try:
-            stream.write(text.encode())
+            while some := list(islice(remaining, _PIECES_PER_WRITE)):
+                stream.write("".join(some).encode())
         finally:
             stream.close()
 
+    def publish(self, pieces: Iterable[str]) -> None:
+        """Like ``write_text``, but through a hidden draft and a rename, so that no reader sees half a file."""
+        draft = Location(self._spark, f"{self.qualified().rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        try:
+            draft.write_text(pieces)
+            if self._system.isDirectory(self._path):
+                raise IsADirectoryError(self._path.toString())
+            if not self._system.rename(draft._path, self._path):
+                self._rename_over(draft)
+        finally:
+            self._system.delete(draft._path, False)
+
     def move_to(self, target: "Location") -> None:
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self._path.toString()} to {target._path.toString()}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that lasts until the application ends."""
+    def _rename_over(self, source: "Location") -> None:
+        """HDFS and object stores replace an existing file only through this other interface."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(source._path, self._system.makeQualified(self._path), options)
+
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name. It lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
+class JsonText(str):
+    """A value that already is JSON."""
+
+
+@dataclass(frozen=True)
+class JsonEntries:
+    """A JSON object whose names and values are produced as it is written."""
+
+    pairs: Iterable[tuple[str, Any]]
+
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Create or replace one JSON file."""
-    Location(spark, path).write_text(json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False))
+    """Publish one JSON file. Any iterable in the document becomes an array and is never held whole."""
+    Location(spark, path).publish(_json_pieces(document, "\n"))
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A small JSON document, or an empty one if there is no such file."""
+    file = Location(spark, path)
+    return json.loads(file.read_text()) if file.exists() else {}
+
+
+def _json_pieces(value: Any, line_start: str) -> Iterator[str]:
+    if isinstance(value, str) or not isinstance(value, JsonEntries | Iterable):
+        yield value if isinstance(value, JsonText) else json.dumps(value, ensure_ascii=False, allow_nan=False)
+        return
+    if isinstance(value, JsonEntries | dict):
+        pairs = value.items() if isinstance(value, dict) else value.pairs
+        brackets, members = "{}", ((f"{json.dumps(name, ensure_ascii=False)}: ", item) for name, item in pairs)
+    else:
+        brackets, members = "[]", (("", item) for item in value)
+    yield brackets[0]
+    separator = ""
+    for label, item in members:
+        yield f"{separator}{line_start}  {label}"
+        yield from _json_pieces(item, f"{line_start}  ")
+        separator = ","
+    yield f"{line_start if separator else ''}{brackets[1]}"

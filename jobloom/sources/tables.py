@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobloom.functions.dates import month_label
+from jobloom.functions.text import column
 from jobloom.schemas import TABLES, ddl
+from jobloom.session import broadcast_bytes
 from jobloom.sources.files import Location
 
-_SMALL_TABLE_BYTES_PER_CORE = 32 << 20
-
 
 class ArchiveTables(NamedTuple):
     postings: DataFrame
@@ -27,15 +28,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """A table of a table folder, with its declared schema.
 
-    Set ``spread`` ahead of costly per-row work: a table too small to give every core a file split is then
-    dealt out over all cores. Larger tables are never shuffled for this.
+    Set ``spread`` ahead of costly per-row work: a table that is no larger than a broadcast, and so
+    cannot give every core a file split, is then dealt out over all cores. Larger tables are never shuffled for this.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(ddl(TABLES[name])).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if Location(spark, path).size() < cores * _SMALL_TABLE_BYTES_PER_CORE:
-            return table.repartition(cores)
+    if spread and Location(spark, path).size() <= broadcast_bytes(spark):
+        return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 
 
@@ -44,11 +43,27 @@ def read_archive(spark: SparkSession, data_dir: str) -> ArchiveTables:
     return ArchiveTables(read_table(spark, data_dir, "archive_postings"), read_table(spark, data_dir, "archive_skills"))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Create or replace a Parquet table and return its stored rows."""
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Create or replace a Parquet table and return its stored rows.
+
+    With ``partition_by``, each value of that column gets a folder, whose rows are cut into files of an even size.
+    """
     Location(rows.sparkSession, path).require_replaceable()
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(column, rows.columns)) if partition_by else stored
+
+
+def write_by_month(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``write_table``, with a ``year_month`` folder per month of ``date_posted`` if the rows have that column."""
+    if "date_posted" not in rows.columns:
+        return write_table(rows, path)
+    stored = write_table(rows.withColumn("year_month", month_label("date_posted")), path, "year_month")
+    if not stored.inputFiles():
+        # Without rows there would be no file, and so no schema for other readers.
+        return write_table(small_table(rows.sparkSession, [], rows.schema), path)
+    return stored if "year_month" in rows.columns else stored.drop("year_month")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from jobloom.functions.text import column
 from jobloom.session import broadcast_bytes
-from jobloom.sources.files import Location
+from jobloom.sources.files import TemporaryFolder
 
 _FIELD_BYTES = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setup_lock = threading.Lock()
+_staged_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder on shared storage that is removed when the application ends."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -53,9 +53,16 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint inherits Spark's size estimate. In a loop with joins that estimate is raised to a power on every
     pass, until planning stalls on the arithmetic; a table has its real size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), "stage")
+    rows.write.parquet(f"{folder.path}/rows")
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _staged_folders[staged] = folder
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Free a table that ``stage`` returned and that nothing will read again, as a loop should after each pass."""
+    _staged_folders.pop(staged).remove()
 
 
 @contextmanager
@@ -101,9 +108,7 @@ def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoin
 def _local_folder(spark: SparkSession) -> str:
     if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    path = f"file:{tempfile.gettempdir()}/jobloom-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "jobloom").path
 
 
 def _field_bytes(field: StructField) -> Column | int:
