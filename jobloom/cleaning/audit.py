@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.duplicates import dedup_by_id, dedup_by_listing, deduplicate
-from jobloom.cleaning.salaries import clean_salaries
+from jobloom.cleaning.salaries import SALARY_FLAGS, clean_salaries
 from jobloom.cleaning.skill_lists import SkillRules, parse_skills
 from jobloom.cleaning.steps import CleaningOptions, clean_rows
 from jobloom.concurrency import run_together
@@ -31,26 +31,26 @@ class CleaningAudit:
 
     raw_rows: int
     raw_cols: int
-    unique_rows: int
     final_rows: int
     final_cols: int
     nulls: dict[str, int]
+    counters: dict[str, int]
 
     @classmethod
     def of(cls, raw: DataFrame, screened: DataFrame, cleaned: DataFrame) -> "CleaningAudit":
         """Count a run's input, its first sightings and its analysis table."""
         names = _data_columns(cleaned)
         profile = cleaned.select(F.count("*"), *[F.count(column(name)) for name in names])
-        raw_rows, unique_rows, counts = run_together(raw.sparkSession, raw.count, screened.count, profile.first)
+        raw_rows, counters, counts = run_together(raw.sparkSession, raw.count, _counters(screened).first, profile.first)
         final_rows, *filled = counts
         nulls = {name: final_rows - count for name, count in zip(names, filled) if count < final_rows}
-        return cls(raw_rows, len(_data_columns(raw)), unique_rows, final_rows, len(names), nulls)
+        return cls(raw_rows, len(_data_columns(raw)), final_rows, len(names), nulls, counters.asDict())
 
     @property
     def steps(self) -> dict[str, dict[str, float]]:
         return {
-            "deduplication": _removal(self.raw_rows, self.unique_rows),
-            "remove_invalid": _removal(self.unique_rows, self.final_rows),
+            "deduplication": _removal(self.raw_rows, self.counters["rows_checked"]),
+            "remove_invalid": _removal(self.counters["rows_checked"], self.final_rows),
         }
 
     @property
@@ -70,6 +70,7 @@ class CleaningAudit:
             ],
             **{f"{table}_shape": shape for table, shape in self.shapes.items()},
             "null_summary": self.nulls,
+            "quality_counters": self.counters,
         }
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -86,12 +87,7 @@ class CleaningAudit:
 
 def quality_counters(raw: DataFrame, rules: SkillRules = SKILL_RULES) -> DataFrame:
     """How many first sightings had an hourly rate, an unbelievable salary or no skills."""
-    return parse_skills(clean_salaries(deduplicate(raw)), rules).agg(
-        F.count("*").alias("rows_checked"),
-        F.count_if("was_hourly").alias("hourly_converted"),
-        F.count_if("was_outlier").alias("outliers_nulled"),
-        F.count_if(F.size("skills_list") == 0).alias("without_skills"),
-    )
+    return _counters(parse_skills(clean_salaries(deduplicate(raw)), rules))
 
 
 def source_quality_scorecard(raw: DataFrame, options: CleaningOptions) -> DataFrame:
@@ -122,6 +118,18 @@ def source_quality_scorecard(raw: DataFrame, options: CleaningOptions) -> DataFr
     )
 
 
+def _counters(cleaned: DataFrame) -> DataFrame:
+    """One row of counts. A step that was skipped for lack of its column has met nothing."""
+    hourly, outlier = (F.col(flag) if flag in cleaned.columns else F.lit(False) for flag in SALARY_FLAGS)
+    skill_less = F.size("skills_list") == 0 if "skills_list" in cleaned.columns else F.lit(False)
+    return cleaned.agg(
+        F.count("*").alias("rows_checked"),
+        F.count_if(hourly).alias("hourly_converted"),
+        F.count_if(outlier).alias("outliers_nulled"),
+        F.count_if(skill_less).alias("without_skills"),
+    )
+
+
 def _data_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name != "seq"]
 

@@ -20,3 +20,9 @@ def dedup_by_listing(postings: DataFrame) -> DataFrame:
 def deduplicate(postings: DataFrame) -> DataFrame:
     """Both passes in turn: a row dropped for its id hides no listing."""
     return dedup_by_listing(dedup_by_id(postings))
+
+
+def deduplicate_wide(postings: DataFrame) -> DataFrame:
+    """Like ``deduplicate``, for rows whose long texts are needed afterwards: only the keys go through both passes."""
+    keys = [name for name in ("seq", "job_id", *LISTING_COLUMNS) if name in postings.columns]
+    return postings.join(deduplicate(postings.select(keys)).select("seq"), "seq", "left_semi")

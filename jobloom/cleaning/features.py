@@ -10,6 +10,7 @@ from jobloom.functions.dates import posted_within
 from jobloom.functions.numbers import percent_above
 from jobloom.functions.text import look_up
 from jobloom.operators.joins import join_lookup
+from jobloom.operators.projection import unused_name
 from jobloom.operators.quantiles import salary_medians
 
 
@@ -34,10 +35,11 @@ def salary_vs_role_median(postings: DataFrame, medians: DataFrame | None = None)
     if not {"salary_midpoint", "role_category"} <= set(postings.columns):
         return postings
     medians = role_medians(postings) if medians is None else medians
+    median = unused_name(postings, "role_median")
     return (
-        join_lookup(postings, medians, ["role_category"], "left")
-        .withColumn("salary_vs_median_pct", percent_above(F.col("salary_midpoint"), F.col("role_median")))
-        .drop("role_median")
+        join_lookup(postings, medians.withColumnRenamed("role_median", median), ["role_category"], "left")
+        .withColumn("salary_vs_median_pct", percent_above(F.col("salary_midpoint"), F.col(median)))
+        .drop(median)
     )
 
 

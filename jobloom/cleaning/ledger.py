@@ -1,13 +1,39 @@
 """Deduplication across batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobloom.operators.ranking import first_per_key
+from jobloom.schemas import LISTING_COLUMNS
+from jobloom.sources.batches import BucketedTable, Ledger
+from jobloom.sources.workspace import checkpoint
+
+
+class KeyLedger:
+    """The values that some columns have had in any batch, nulls being equal.
+
+    The keys are bucketed, so a batch is shuffled to them and they never move, however large either grows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
+        self._columns = columns
+        self._keys = Ledger(spark, path, {"key": "string"}, layout=BucketedTable)
 
-from jobloom.cleaning.duplicates import dedup_by_id, dedup_by_listing
-from jobloom.operators.joins import unseen
-from jobloom.schemas import LISTING_COLUMNS, RAW_POSTINGS
-from jobloom.sources.batches import Ledger
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The first row of each ``key``, the columns' values as JSON, that no earlier batch has had."""
+        values = F.array([F.col(name).cast("string") for name in self._columns])
+        firsts = first_per_key(rows.withColumn("key", F.to_json(values)), ["key"], "seq")
+        for known in self._keys.history_parts(batch):
+            firsts = firsts.join(known, "key", "left_anti")
+        return firsts
 
-_COLUMNS = {name: RAW_POSTINGS[name] for name in ("seq", "job_id", *LISTING_COLUMNS)}
+    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Record the ``unseen`` rows and return them."""
+        new = checkpoint(self.unseen(rows, batch))
+        self._keys.rewrite(new, batch)
+        return new.drop("key")
 
 
 class SightingLedger:
@@ -18,11 +44,11 @@ class SightingLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._seen = Ledger(spark, path, _COLUMNS)
+        self._ids = KeyLedger(spark, f"{path}/ids", ["job_id"])
+        self._listings = KeyLedger(spark, f"{path}/listings", LISTING_COLUMNS)
 
     def first_sightings(self, raw: DataFrame, batch: int) -> DataFrame:
         """Record a batch and return its rows that no earlier row hides. Repeating a batch gives the same rows."""
-        history = self._seen.history(batch)
-        new_ids = self._seen.rewrite(unseen(dedup_by_id(raw.select(*_COLUMNS)), history, ["job_id"]), batch)
-        new_listings = unseen(dedup_by_listing(new_ids), history, LISTING_COLUMNS)
+        new_ids = self._ids.admit(raw.select("seq", "job_id", *LISTING_COLUMNS), batch)
+        new_listings = self._listings.admit(new_ids, batch)
         return raw.join(new_listings.select("seq"), "seq", "left_semi")

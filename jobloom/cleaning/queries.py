@@ -25,7 +25,7 @@ def dedup_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that are first for their id and, among those, first for their listing."""
-    return duplicates.deduplicate(_raw(spark, data_dir))
+    return duplicates.deduplicate_wide(_raw(spark, data_dir))
 
 
 def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,28 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom import schemas
-from jobloom.functions.text import look_up, string_array, strip, tidy, title_case
+from jobloom.functions.text import WHITE_SPACE, look_up, string_array, strip, tidy, title_case
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.projection import with_computed
 from jobloom.rules import MIN_SKILL_LENGTH, SKILL_FLAGS, SKILL_RULES, SKILL_SEPARATORS
 from jobloom.sources.tables import collect_at_most, small_table
+from jobloom.sources.workspace import measure
 
 # Lower-case spelling -> standard name, or None if blocked; or a table with the columns spelling and skill.
 SkillRules = Mapping[str, str | None] | DataFrame
 
-# Spark searches a constant map entry by entry, so longer rule sets are joined instead.
+# A longer rule table is joined to stored rows and not written into their query. The result is the same.
 MAX_INLINE_RULES = 500
 
 
 def parse_skills(postings: DataFrame, rules: SkillRules = SKILL_RULES) -> DataFrame:
     """Add ``skills_list``: the distinct standard names in ``skills``, sorted, and empty if there are none.
 
-    A piece of the text that no rule covers is title-cased. With up to ``MAX_INLINE_RULES`` rules this needs no
-    shuffle and also works on a stream.
+    A piece of the text that no rule covers is title-cased. Rules that are given as a mapping, or for a stream,
+    become part of the query however many they are, so no row is shuffled.
     """
     if "skills" not in postings.columns:
         return postings
-    inline = inline_rules(rules)
+    inline = _inline_rules(rules, postings.isStreaming)
     if inline is None:
         return _parse_by_join(postings, rules_table(postings.sparkSession, rules))
     names = {spelling: skill or "" for spelling, skill in inline.items()}
@@ -73,14 +74,6 @@ def explode_skills(postings: DataFrame) -> DataFrame:
     )
 
 
-def inline_rules(rules: SkillRules) -> Mapping[str, str | None] | None:
-    """The rules as a mapping, or None if they are too many to write into a query."""
-    if not isinstance(rules, DataFrame):
-        return rules if len(rules) <= MAX_INLINE_RULES else None
-    rows = collect_at_most(rules.select("spelling", "skill"), MAX_INLINE_RULES)
-    return None if rows is None else {row["spelling"]: row["skill"] for row in rows}
-
-
 def rules_table(spark: SparkSession, rules: SkillRules) -> DataFrame:
     """The rules as a table of ``spelling`` and ``skill``."""
     if isinstance(rules, DataFrame):
@@ -88,8 +81,21 @@ def rules_table(spark: SparkSession, rules: SkillRules) -> DataFrame:
     return small_table(spark, rules.items(), schemas.ddl(schemas.SKILL_RULES))
 
 
+def _inline_rules(rules: SkillRules, for_stream: bool) -> Mapping[str, str | None] | None:
+    """The rules as a mapping, or None for a table that is better joined."""
+    if not isinstance(rules, DataFrame):
+        return rules
+    rows = collect_at_most(rules.select("spelling", "skill"), MAX_INLINE_RULES)
+    if rows is None and for_stream:
+        table = measure(rules.select("spelling", "skill"))
+        if not table.fits_broadcast:
+            raise ValueError("these skill rules are too large to broadcast; parse the stream's rows in foreachBatch")
+        rows = table.rows.collect()
+    return None if rows is None else {row["spelling"]: row["skill"] for row in rows}
+
+
 def _pieces() -> Column:
-    pieces = F.transform(F.split(F.lower(tidy("skills")), SKILL_SEPARATORS), strip)
+    pieces = F.transform(F.split(F.lower(tidy("skills", WHITE_SPACE)), SKILL_SEPARATORS), strip)
     return F.coalesce(pieces, F.array())
 
 

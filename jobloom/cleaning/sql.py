@@ -1,6 +1,7 @@
 """The cleaning queries stated independently in DuckDB SQL. The tests compare the two."""
 
 _PADDING = r"'^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$'"
+_STORED_PADDING = r"'^[\s\v\x1c-\x1f\x{85}\pZ]+|[\s\v\x1c-\x1f\x{85}\pZ]+$'"
 _TEXT_COLUMNS = """job_id, title, role_category, seniority, company, company_tier, industry, location,
     remote_type, salary_midpoint, skills, education_required, visa_sponsorship, benefits, description_snippet,
     source, date_posted, growth_trend, company_size_tier"""
@@ -22,7 +23,7 @@ SELECT * FROM raw_postings WHERE seq IN (
 
 NORMALIZE_STRINGS = f"""
 SELECT seq, nullif(nullif(nullif(COLUMNS(* EXCLUDE (seq)), ''), 'nan'), 'None')
-FROM (SELECT seq, regexp_replace(COLUMNS(* EXCLUDE (seq)), {_PADDING}, '', 'g')
+FROM (SELECT seq, regexp_replace(COLUMNS(* EXCLUDE (seq)), {_STORED_PADDING}, '', 'g')
       FROM (SELECT seq, {_TEXT_COLUMNS} FROM raw_postings))
 """
 

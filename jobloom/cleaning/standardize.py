@@ -1,11 +1,11 @@
 """One spelling for blanks, work modes and dates."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.dates import month_label, parse_date
+from jobloom.functions.dates import month_label, parse_date, parse_date_as
 from jobloom.functions.text import column, look_up, tidy
 from jobloom.rules import WORK_MODES
 
@@ -25,15 +25,22 @@ def normalize_remote_type(postings: DataFrame, modes: Mapping[str, str] = WORK_M
     return postings.withColumn("remote_type", F.coalesce(look_up(F.lower("remote_type"), modes), "remote_type"))
 
 
-def derive_calendar(postings: DataFrame, date_format: str | None = None) -> DataFrame:
-    """Parse ``date_posted``, by default as ``yyyy-MM-dd``, and add its month and ISO week. Bad dates give nulls."""
+def derive_calendar(
+    postings: DataFrame, date_format: str | None = None, further_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Parse ``date_posted`` and add its month and ISO week. Bad dates give nulls.
+
+    A date is read in ``date_format``, by default strictly ``yyyy-MM-dd``, or else in the first further one that fits.
+    """
     if "date_posted" not in postings.columns:
         return postings
     text = F.col("date_posted").cast("string")
-    dated = postings.withColumn("date_posted", F.try_to_date(text, date_format) if date_format else parse_date(text))
+    usual = parse_date_as(text, date_format) if date_format else parse_date(text)
+    day = F.coalesce(usual, *[parse_date_as(text, pattern) for pattern in further_formats])
+    dated = postings.withColumn("date_posted", day)
     return dated.withColumns({"year_month": month_label("date_posted"), "week": F.weekofyear("date_posted")})
 
 
-def standardize(postings: DataFrame, date_format: str | None = None) -> DataFrame:
+def standardize(postings: DataFrame, date_format: str | None = None, further_formats: Sequence[str] = ()) -> DataFrame:
     """Normalise text, then work modes, then dates."""
-    return derive_calendar(normalize_remote_type(normalize_strings(postings)), date_format)
+    return derive_calendar(normalize_remote_type(normalize_strings(postings)), date_format, further_formats)

@@ -1,5 +1,6 @@
 """The cleaning steps in their working order."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -13,9 +14,13 @@ from jobloom.cleaning.skill_lists import SkillRules, clean_skills
 from jobloom.cleaning.standardize import standardize
 from jobloom.cleaning.validation import judge
 from jobloom.rules import MAX_AGE_DAYS, SKILL_RULES, SNAPSHOT_TIME
-from jobloom.schemas import COLLECTION_ONLY_COLUMNS, REQUIRED_COLUMNS
+from jobloom.schemas import CLEANED_POSTINGS, COLLECTION_ONLY_COLUMNS, RAW_POSTINGS, REQUIRED_COLUMNS
 from jobloom.sources.tables import read_table
 
+# Unknown input columns carry this prefix while the steps run, so that no working column can have their name.
+_GIVEN = "given_"
+_VERDICT = ("is_valid", "reasons")
+
 
 @dataclass(frozen=True)
 class CleaningOptions:
@@ -26,6 +31,7 @@ class CleaningOptions:
     date_format: str | None = None
     max_age_days: int = MAX_AGE_DAYS
     min_skills: int = 1
+    further_date_formats: Sequence[str] = ()
 
 
 def folder_options(spark: SparkSession, data_dir: str) -> CleaningOptions:
@@ -36,35 +42,42 @@ def folder_options(spark: SparkSession, data_dir: str) -> CleaningOptions:
 def clean_rows(raw: DataFrame, options: CleaningOptions) -> DataFrame:
     """Every step that looks at one row only, ending with the verdict in ``is_valid`` and ``reasons``."""
     return (
-        raw.transform(standardize, options.date_format)
+        raw.transform(standardize, options.date_format, options.further_date_formats)
         .transform(clean_salaries)
         .transform(clean_skills, options.skill_rules)
         .transform(judge, options.as_of, options.max_age_days, options.min_skills)
     )
 
 
-def without_working_columns(judged: DataFrame) -> DataFrame:
-    """The rows of ``clean_rows`` with only the analysis columns and ``is_valid``."""
-    return judged.drop(*COLLECTION_ONLY_COLUMNS, *SALARY_FLAGS, "reasons")
-
-
 def screen(raw: DataFrame, options: CleaningOptions) -> DataFrame:
-    """The first sightings, cleaned and marked with ``is_valid``.
+    """The first sightings, cleaned, with their verdict and their salary flags.
 
     Duplicates go first, so white-space variants both stay and an invalid first row hides its valid repeats.
     """
     missing = [name for name in REQUIRED_COLUMNS if name not in raw.columns]
     if missing:
         raise ValueError(f"postings cannot be cleaned without the columns: {', '.join(missing)}")
-    return without_working_columns(clean_rows(deduplicate(raw), options))
+    return clean_rows(deduplicate(_shielded(raw)), options).drop(*COLLECTION_ONLY_COLUMNS)
 
 
 def analysis_table(screened: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    """The valid rows of ``screen`` with their features."""
-    return engineer_features(screened.where("is_valid").drop("is_valid"), medians)
+    """The valid rows of ``screen`` with their features, and with unknown input columns under their own names."""
+    valid = engineer_features(screened.where("is_valid").drop(*_VERDICT, *SALARY_FLAGS), medians)
+    return valid.toDF(*(name.removeprefix(_GIVEN) for name in valid.columns))
 
 
 def verdicts(raw: DataFrame, options: CleaningOptions) -> DataFrame:
-    """Every raw row with its values as delivered, plus ``is_valid`` and ``reasons``."""
-    judged = clean_rows(raw.withColumn("_delivered", F.struct("*")), options)
-    return judged.select("_delivered.*", "is_valid", "reasons")
+    """Every raw row as ``as_delivered`` gives it, plus ``is_valid`` and ``reasons``."""
+    known = [name for name in raw.columns if name in RAW_POSTINGS]
+    judged = clean_rows(as_delivered(raw).select(*known, F.struct("*").alias("delivered")), options)
+    return judged.select("delivered.*", *_VERDICT)
+
+
+def as_delivered(raw: DataFrame) -> DataFrame:
+    """Raw rows that can stand beside their verdict: an input column of the same name gets the prefix ``given_``."""
+    return raw.withColumnsRenamed({name: _GIVEN + name for name in _VERDICT})
+
+
+def _shielded(raw: DataFrame) -> DataFrame:
+    known = RAW_POSTINGS | CLEANED_POSTINGS
+    return raw.toDF(*(name if name.lower() in known else _GIVEN + name for name in raw.columns))

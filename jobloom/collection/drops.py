@@ -11,9 +11,10 @@ from jobloom.functions.fields import typed_field
 from jobloom.functions.text import string_array
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.projection import with_computed
+from jobloom.operators.timeline import numbered
 from jobloom.schemas import RAW_COLUMNS, REQUIRED_COLUMNS
 from jobloom.sources.csv_datasets import CSV_FIELD, INSIDE_QUOTES
-from jobloom.sources.postings import numbered_files
+from jobloom.sources.postings import SEQS_PER_FILE, numbered_files
 from jobloom.sources.workspace import checkpoint
 
 LOADED_RECORDS = {"file_id": "bigint", "record_no": "int", **RAW_COLUMNS}
@@ -36,23 +37,38 @@ def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_records(drops: DataFrame) -> DataFrame:
-    """One row per record after a file's header, with the ``problem`` that makes it unusable, if any."""
+    """One row per record after a file's header: its typed raw columns, or else its ``problem`` and its text.
+
+    Columns are matched by header name. Store the result if both kinds of row are needed, so that files are split once.
+    """
     places = F.transform(string_array(RAW_COLUMNS), lambda name: F.array_position("header", name).cast("int") - 1)
     files = _with_header(drops).select("file_id", F.size("header").alias("width"), places.alias("places"), "records")
     records = files.select("file_id", "width", "places", F.posexplode("records").alias("position", "record"))
-    return with_computed(records, fields=_fields(F.col("record"))).withColumns(
-        {"record_no": F.col("position") + 1, "problem": _problem(F.col("fields"), F.col("width"))}
-    )
-
-
-def typed_records(records: DataFrame) -> DataFrame:
-    """The usable rows of ``split_records`` in the raw schema. Columns are matched by header name."""
+    split = with_computed(records, fields=_fields(F.col("record")))
+    checked = with_computed(split, problem=_problem(F.col("fields"), F.col("width")))
     texts = F.transform("places", lambda place: _unquote(F.get("fields", place)))
-    usable = with_computed(records.where(F.isnull("problem")), texts=texts)
     typed = [
         typed_field(F.get("texts", index), kind).alias(name) for index, (name, kind) in enumerate(RAW_COLUMNS.items())
     ]
-    return usable.select("file_id", "record_no", *typed)
+    return with_computed(checked, texts=F.when(F.isnull("problem"), texts)).select(
+        "file_id",
+        (F.col("position") + 1).alias("record_no"),
+        "problem",
+        F.when(F.isnotnull("problem"), F.col("record")).alias("record"),
+        *typed,
+    )
+
+
+def in_delivery_order(records: DataFrame, drops: DataFrame) -> DataFrame:
+    """Add ``seq``, which rises with ``file_id`` and then with ``record_no``."""
+    files = numbered(drops.select("file_id"), ["file_id"], "file_no")
+    seq = F.col("file_no") * SEQS_PER_FILE + F.col("record_no")
+    return join_lookup(records, files, ["file_id"]).withColumn("seq", seq).drop("file_no")
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """The usable rows of ``split_records`` in the raw schema."""
+    return records.where(F.isnull("problem")).drop("problem", "record")
 
 
 def malformed_records(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from jobloom.cleaning.steps import CleaningOptions, analysis_table, screen, verd
 from jobloom.concurrency import run_together
 from jobloom.sources.files import write_json
 from jobloom.sources.postings import read_raw
-from jobloom.sources.tables import write_table
+from jobloom.sources.tables import write_by_month, write_table
 from jobloom.sources.workspace import stage
 
 POSTINGS_TABLE = "cleaned_postings"
@@ -24,7 +24,7 @@ _REPORT_SCHEMA = """
         step: string, rows_before: bigint, rows_after: bigint, rows_removed: bigint, pct_removed: double,
         detail: string>>,
     raw_shape struct<rows: bigint, cols: int>, final_shape struct<rows: bigint, cols: int>,
-    null_summary map<string, bigint>
+    null_summary map<string, bigint>, quality_counters map<string, bigint>
 """
 
 
@@ -47,24 +47,24 @@ class Cleaning:
     def __init__(self, raw: DataFrame, options: CleaningOptions):
         self._raw = raw
         self._as_of = options.as_of
-        self._screened = stage(screen(raw, options))
-        self.postings = analysis_table(self._screened)
+        self.screened = stage(screen(raw, options))
+        self.postings = analysis_table(self.screened)
 
     def audit(self) -> CleaningAudit:
-        return CleaningAudit.of(self._raw, self._screened, self.postings)
+        return CleaningAudit.of(self._raw, self.screened, self.postings)
 
-    def write_report(self, path: str, input_name: str) -> CleaningAudit:
-        """Write the audit as one JSON document."""
+    def write_report(self, path: str, input_name: str, **further: int) -> CleaningAudit:
+        """Write the audit, with any further figures, as one JSON document."""
         audit = self.audit()
-        write_json(self._raw.sparkSession, path, audit.document(input_name, self._as_of))
+        write_json(self._raw.sparkSession, path, audit.document(input_name, self._as_of) | further)
         return audit
 
     def write(self, output_dir: str, input_name: str) -> CleaningOutputs:
         """Create or replace both tables and the report in ``output_dir``."""
         outputs = run_together(
             self._raw.sparkSession,
-            lambda: write_table(self.postings, f"{output_dir}/{POSTINGS_TABLE}"),
-            lambda: write_table(explode_skills(self.postings), f"{output_dir}/{SKILLS_TABLE}"),
+            lambda: write_by_month(self.postings, f"{output_dir}/{POSTINGS_TABLE}"),
+            lambda: write_by_month(explode_skills(self.postings), f"{output_dir}/{SKILLS_TABLE}"),
             lambda: self.write_report(f"{output_dir}/{REPORT_FILE}", input_name),
         )
         return CleaningOutputs(*outputs)
@@ -84,9 +84,6 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 def quarantine_invalid(raw: DataFrame, quarantine_path: str, options: CleaningOptions) -> DataFrame:
     """Store the invalid rows, as delivered and with their reasons, and return the verdict on every row."""
-    rejected = write_table(verdicts(raw, options).where("NOT is_valid").drop("is_valid"), quarantine_path)
-    return (
-        raw.select("seq")
-        .join(rejected.select("seq", "reasons"), "seq", "left")
-        .select("seq", F.isnull("reasons").alias("is_valid"), F.coalesce("reasons", F.array()).alias("reasons"))
-    )
+    judged = verdicts(raw, options)
+    write_table(judged.where("NOT is_valid").drop("is_valid"), quarantine_path)
+    return judged.select("seq", "is_valid", "reasons")

@@ -1,18 +1,14 @@
 """The jobs that bring postings in and hand them to the cleaner."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobloom.collection import drops
 from jobloom.collection.cards import as_raw_postings, with_annual_pay
 from jobloom.collection.pages import collect_job_cards
-from jobloom.operators.joins import join_lookup
-from jobloom.operators.timeline import numbered
 from jobloom.schemas import RAW_POSTINGS, SCRAPED_CARDS
 from jobloom.sources.csv_datasets import read_csv, write_csv_unless_empty
-from jobloom.sources.postings import SEQS_PER_FILE
 from jobloom.sources.tables import small_table, write_table
-from jobloom.sources.workspace import checkpoint
+from jobloom.sources.workspace import checkpoint, stage
 
 CARDS_DATASET = "job_cards"
 RAW_TABLE = "raw_postings.parquet"
@@ -38,7 +34,7 @@ def load_drops(delivered: DataFrame, quarantine_path: str) -> DataFrame:
 
     Pass a table of drops, or ``drops.read_drop_folder`` for a folder of files.
     """
-    records = drops.split_records(delivered)
+    records = stage(drops.split_records(delivered))
     write_table(drops.malformed_records(records), quarantine_path)
     return drops.typed_records(records)
 
@@ -46,9 +42,7 @@ def load_drops(delivered: DataFrame, quarantine_path: str) -> DataFrame:
 def store_drops(delivered: DataFrame, output_dir: str) -> DataFrame:
     """Store delivered CSV files as one raw table that the cleaner can read, with ``seq`` in delivery order."""
     records = load_drops(delivered, f"{output_dir}/{QUARANTINE_TABLE}")
-    files = numbered(delivered.select("file_id"), ["file_id"], "file_no")
-    seq = F.col("file_no") * SEQS_PER_FILE + F.col("record_no")
-    raw = join_lookup(records, files, ["file_id"]).withColumn("seq", seq).select(*RAW_POSTINGS)
+    raw = drops.in_delivery_order(records, delivered).select(*RAW_POSTINGS)
     return write_table(raw, f"{output_dir}/{RAW_TABLE}")
 
 

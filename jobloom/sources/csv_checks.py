@@ -1,0 +1,61 @@
+"""Finding the faults that make a CSV parser lose records without a word, from a line-by-line scan.
+
+Each line is read twice by a pattern, as if it started outside and inside a quoted field. Which of the two holds follows
+from the lines before it, through windows that stay distributed however long a file is.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobloom.operators.timeline import Timeline
+from jobloom.sources.csv_datasets import CSV_FIELD, INSIDE_QUOTES, ends_inside_quotes, place_in_file
+
+
+class MalformedCsvError(ValueError):
+    """A CSV file cannot be read without losing or mixing up records."""
+
+
+def require_well_formed(spark: SparkSession, path: str, width: int) -> None:
+    """Raise, naming a file and its fault, unless all records below ``path`` are whole and fit ``width`` fields."""
+    fault = csv_faults(spark, path, width).orderBy("file", "place").first()
+    if fault:
+        raise MalformedCsvError(f"{fault.file} has {fault.problem}; load it as a delivery to quarantine such records")
+
+
+def csv_faults(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The ``file``, ``place`` and ``problem`` of each record with a stray quote or with more than ``width`` fields."""
+    line = F.col("value")
+    continued = F.concat(F.lit('"'), line)
+    # A line without quotes and surplus commas is harmless wherever it stands.
+    suspects = spark.read.text(path).where(line.contains('"') | (F.regexp_count(line, F.lit(",")) >= width))
+    lines = suspects.select(
+        F.col("_metadata.file_path").alias("file"),
+        place_in_file().alias("place"),
+        ends_inside_quotes(line).alias("opens"),
+        ends_inside_quotes(continued).alias("stays_open"),
+        _separators(line).alias("separators"),
+        _separators(continued).alias("continued_separators"),
+        line.rlike(rf'\A{INSIDE_QUOTES}"[^,]').alias("closes_in_text"),
+    )
+    # A line keeps the state, flips it, or settles it whatever it was.
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flips") % 2 == 1
+    starts_inside = F.coalesce("settled", F.lit(False)) != flipped
+    ends_inside = F.when(starts_inside, stays_open).otherwise(opens)
+    traced = (
+        Timeline.of(lines, ["file"], ["place"])
+        .with_total_before("flips", (opens & ~stays_open).cast("int"))
+        .with_previous("settled", F.when(opens == stays_open, opens != flipped))
+        .with_total_before("record", (~ends_inside).cast("int"))
+    )
+    separators = F.when(starts_inside, F.col("continued_separators")).otherwise(F.col("separators"))
+    problem = (
+        F.when(F.every(ends_inside), "a quote that is never closed")
+        .when(F.some(starts_inside & F.col("closes_in_text")), "a stray quote that runs on into a later record")
+        .when(F.sum(separators) >= width, "a record with more fields than the header")
+    )
+    records = traced.rows.groupBy("file", "record").agg(F.min("place").alias("place"), problem.alias("problem"))
+    return records.dropna(subset="problem").drop("record")
+
+
+def _separators(line: Column) -> Column:
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{CSV_FIELD}")) - 1

@@ -1,6 +1,7 @@
 """Header CSV datasets: a file, or a folder of part files that share one header."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _DIALECT = {
 _RECORDS_PER_FILE = 250_000
 _LARGE_FILE_BYTES = 256 << 20
 
+# Spark numbers the rows of a task within the low 33 bits of ``monotonically_increasing_id``.
+_ROW_IN_TASK = (1 << 33) - 1
+
 # A quote is special only at the start of a field. Possessive quantifiers keep matching linear in any text.
 INSIDE_QUOTES = '(?:[^"]++|"")*+'
 CSV_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -45,32 +49,51 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_unless_empty(rows: DataFrame, path: str) -> bool:
-    """Write a CSV dataset only if there are rows, and tell whether there were."""
-    if rows.isEmpty():
-        return False
-    write_csv(rows, path)
-    return True
+    """Write a CSV dataset if there are rows, and tell whether there were.
+
+    Without rows nothing is created, but an earlier dataset is emptied, so that nobody takes it for this run's.
+    """
+    has_rows = not rows.isEmpty()
+    if has_rows or Location(rows.sparkSession, path).names():
+        write_csv(rows, path)
+    return has_rows
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, under the header's names. Part files whose headers differ are an error.
+def scan_csv_text(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Scans that together give every record as text, under the header's names. Differing headers are an error.
 
-    Spark can split a file between tasks only if no field holds a line break, so large files are searched for one.
+    Spark can split a file between tasks only if no field holds a line break. Each large file is searched for one; those
+    without any share a scan that splits them, and all other files one that reads each whole.
     """
 
     def scan(whole_files: bool) -> DataFrame:
         return spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False).csv(path)
 
-    by_file = scan(whole_files=True)
-    if Location(spark, path).size() <= len(by_file.inputFiles()) * _LARGE_FILE_BYTES:
-        return by_file
-    ends_inside_quotes = F.col("value").rlike(rf'\A(?:{CSV_FIELD},)*+"{INSIDE_QUOTES}\z')
-    return scan(whole_files=False) if spark.read.text(path).where(ends_inside_quotes).isEmpty() else by_file
+    if Location(spark, path).size() <= _LARGE_FILE_BYTES:
+        return [scan(whole_files=True)]
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(path).where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES)
+    large = lines.groupBy(file.alias("file")).agg(F.some(ends_inside_quotes(F.col("value"))).alias("has_breaks"))
+    can_split = file.isin([row.file for row in large.where("NOT has_breaks").collect()])
+    return [scan(whole_files=True).where(~can_split), scan(whole_files=False).where(can_split)]
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends within a quoted field."""
+    return line.rlike(rf'\A(?:{CSV_FIELD},)*+"{INSIDE_QUOTES}\z')
+
+
+def place_in_file() -> Column:
+    """A number that rises with the records of a text file as they are scanned.
+
+    A split holds fewer records than bytes, so counting on from its offset never reaches the next split.
+    """
+    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """The reverse of ``write_csv``. Columns are typed by header name; undeclared ones stay text."""
-    text = read_csv_text(spark, path)
+    text = reduce(DataFrame.union, scan_csv_text(spark, path))
     return text.select([_restore(name, types.get(name, "string")) for name in text.columns])
 
 

@@ -1,6 +1,7 @@
 """Raw and curated postings at a path, as header CSV or Parquet."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +12,26 @@ from jobloom.functions.text import column
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.timeline import numbered
 from jobloom.schemas import CLEANED_POSTINGS, RAW_POSTINGS
-from jobloom.sources.csv_datasets import read_csv, read_csv_text, write_csv
+from jobloom.sources.csv_checks import require_well_formed
+from jobloom.sources.csv_datasets import place_in_file, read_csv, scan_csv_text, write_csv
 from jobloom.sources.files import Location
 
 # Each file gets this many values of ``seq``: enough for one per byte of a terabyte, and for eight million files.
 SEQS_PER_FILE = 1 << 40
 
-# Spark numbers the rows of a task within the low 33 bits of ``monotonically_increasing_id``.
-_ROW_IN_TASK = (1 << 33) - 1
-
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Raw postings with the declared types. Absent columns stay absent and unknown ones pass through.
 
-    Input without ``seq`` gets one from the order of the file paths and of the rows within each file. CSV is
-    taken to be well formed; ``collection.drops`` loads files that may not be.
+    Input without ``seq`` gets one from the order of the file paths and of the rows within each file. CSV with a stray
+    quote or surplus fields raises ``MalformedCsvError``; ``collection.drops`` loads such files with a quarantine.
     """
     if _is_parquet(spark, path):
         stored = spark.read.parquet(path)
         return _cast(_with_seq(stored, path, F.col("_metadata.row_index")), RAW_POSTINGS)
-    # A split holds fewer records than bytes, so counting on from its offset never reaches the next split.
-    place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    text = _with_seq(read_csv_text(spark, path), path, place)
+    scans = scan_csv_text(spark, path)
+    require_well_formed(spark, path, len(scans[0].columns))
+    text = reduce(DataFrame.union, [_with_seq(scan, path, place_in_file()) for scan in scans])
     return text.select(
         [typed_field(column(name), RAW_POSTINGS.get(name, "string")).alias(name) for name in text.columns]
     )
@@ -46,6 +45,11 @@ def read_curated(
     return _read_typed(spark, postings_path), _read_typed(spark, skills_path) if has_skills else None
 
 
+def dashboard_paths(folder: str) -> tuple[str, str]:
+    """Where an output folder keeps the CSV datasets of postings and of skills."""
+    return f"{folder}/postings.csv", f"{folder}/skills.csv"
+
+
 def export_curated(postings: DataFrame, skills: DataFrame, postings_path: str, skills_path: str) -> None:
     """Create or replace the two CSV datasets that dashboards load. Postings get a ``skills_list`` if they lack it."""
     if "skills_list" not in postings.columns:
@@ -66,10 +70,10 @@ def numbered_files(spark: SparkSession, path: str) -> DataFrame:
 def _with_seq(scan: DataFrame, path: str, place: Column) -> DataFrame:
     if "seq" in scan.columns:
         return scan
-    placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), place.alias("_place"))
-    files = numbered_files(scan.sparkSession, path).toDF("_file", "_file_no")
-    seq = F.col("_file_no") * SEQS_PER_FILE + F.col("_place")
-    return join_lookup(placed, files, ["_file"]).select(seq.alias("seq"), *map(column, scan.columns))
+    placed = scan.select(F.struct("*").alias("row"), "_metadata.file_path", place.alias("place"))
+    files = numbered_files(scan.sparkSession, path)
+    seq = F.col("file_no") * SEQS_PER_FILE + F.col("place")
+    return join_lookup(placed, files, ["file_path"]).select(seq.alias("seq"), "row.*")
 
 
 def _read_typed(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
 import json
+from datetime import date
 
 import pytest
 
 from jobloom.cleaning import features, skill_lists
+from jobloom.cleaning.audit import quality_counters
 from jobloom.cleaning.duplicates import deduplicate
 from jobloom.cleaning.salaries import clean_salaries
 from jobloom.cleaning.sql import CLEAN_POSTINGS, PARSE_SKILLS
@@ -10,7 +12,7 @@ from jobloom.cleaning.standardize import standardize
 from jobloom.cleaning.steps import CleaningOptions, folder_options
 from jobloom.plans import cleaning_job
 from jobloom.plans.incremental_cleaning import IncrementalCleaning
-from jobloom.rules import SELF_NAMING_SKILL_RULES, SKILL_RULES, SNAPSHOT_TIME
+from jobloom.rules import DELIVERED_DATE_FORMATS, SELF_NAMING_SKILL_RULES, SKILL_RULES, SNAPSHOT_TIME
 from jobloom.schemas import ARCHIVE_POSTINGS, CLEANED_POSTINGS, RAW_POSTINGS
 from jobloom.sources.batches import AppendTable
 from jobloom.sources.tables import read_table, table_path
@@ -111,10 +113,11 @@ def test_duplicates_go_before_trimming_and_validation(spark):
 
 def test_the_job_writes_both_tables_and_a_report_whose_counts_chain(spark, small_dir, tmp_path):
     source = table_path(small_dir, "raw_postings")
-    cleaning_job.run_cleaning(spark, source, str(tmp_path), OPTIONS)
+    outputs = cleaning_job.run_cleaning(spark, source, str(tmp_path), OPTIONS)
     postings = spark.read.parquet(str(tmp_path / cleaning_job.POSTINGS_TABLE))
     skills = spark.read.parquet(str(tmp_path / cleaning_job.SKILLS_TABLE))
-    assert postings.dtypes == list(CLEANED_POSTINGS.items())
+    assert outputs.postings.dtypes == list(CLEANED_POSTINGS.items()) and dict(postings.dtypes) == CLEANED_POSTINGS
+    assert all("/year_month=20" in file for table in (postings, skills) for file in table.inputFiles())
     assert skills.count() == sum(count for count, in values(postings, "num_skills"))
 
     report = json.loads((tmp_path / cleaning_job.REPORT_FILE).read_text())
@@ -122,6 +125,7 @@ def test_the_job_writes_both_tables_and_a_report_whose_counts_chain(spark, small
     assert report["input_file"] == source and first["detail"] and first["rows_after"] == second["rows_before"]
     assert report["raw_shape"] == {"rows": first["rows_before"], "cols": 27}
     assert report["final_shape"] == {"rows": postings.count(), "cols": 38}
+    assert report["quality_counters"] == quality_counters(read_table(spark, small_dir, "raw_postings")).first().asDict()
     stored = cleaning_job.read_report(spark, str(tmp_path / cleaning_job.REPORT_FILE)).first()
     assert stored.asDict(recursive=True) == report | {"run_at": SNAPSHOT_TIME}
 
@@ -136,6 +140,39 @@ def test_csv_with_few_columns_skips_rules_and_keeps_unknown_columns(spark, tmp_p
     assert outputs.skills.isEmpty()
 
 
+def test_unknown_columns_pass_through_even_if_named_like_working_ones(spark):
+    names = ["is_valid", "Reasons", "was_hourly", "was_outlier", "role_median", "_position", "_computed", "given_x"]
+    raw = raw_table(spark, [VALID | {"salary_midpoint": "50"}]).selectExpr("*", *[f"'{n}' AS {n}" for n in names])
+    assert values(cleaning_job.Cleaning(raw, OPTIONS).postings, "salary_midpoint", *names) == [(104_000.0, *names)]
+
+
+def test_a_run_that_keeps_nothing_still_leaves_readable_tables(spark, tmp_path):
+    cleaning_job.Cleaning(raw_table(spark, [VALID]), OPTIONS).write(str(tmp_path), "first")
+    cleaning_job.Cleaning(raw_table(spark, [VALID | {"title": None}]), OPTIONS).write(str(tmp_path), "second")
+    assert spark.read.parquet(str(tmp_path / cleaning_job.POSTINGS_TABLE)).collect() == []
+
+
+def test_separator_characters_are_padding(spark):
+    assert values(standardize(raw_table(spark, [{"title": "\x1c \x1fa\x1db\x1e"}])), "title") == [("a\x1db",)]
+
+
+def test_further_date_formats_must_fit_exactly(spark):
+    good = ["2025-03-09", " 03/09/2025", "2025-03-09T23:59:59", "2025-03-09 02:30:00"]
+    bad = ["3/9/2025", "02/30/2025", "2025-03-09 24:00:00", "2025-03-09T10:00", "03/09/0000", "03/09/2025 x"]
+    raw = raw_table(spark, [{"date_posted": text} for text in good + bad])
+    parsed = values(standardize(raw, further_formats=DELIVERED_DATE_FORMATS), "seq", "date_posted")
+    assert [day for _, day in parsed] == [date(2025, 3, 9)] * len(good) + [None] * len(bad)
+
+
+def test_a_stream_is_parsed_with_thousands_of_rules(spark, tmp_path):
+    rules = spark.range(3000).selectExpr("concat('tool ', id) AS spelling", "concat('T', id) AS skill")
+    raw_table(spark, [{"skills": "tool 7; Tool 2999; other"}]).write.parquet(str(tmp_path / "in"))
+    parsed = skill_lists.parse_skills(spark.readStream.schema("skills string").parquet(str(tmp_path / "in")), rules)
+    writer = parsed.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(tmp_path / "out")).awaitTermination()
+    assert values(spark.read.parquet(str(tmp_path / "out")), "skills_list") == [(["Other", "T2999", "T7"],)]
+
+
 def test_missing_required_columns_are_named(spark):
     with pytest.raises(ValueError, match="company, role_category"):
         cleaning_job.Cleaning(raw_table(spark, []).drop("company", "role_category"), OPTIONS)

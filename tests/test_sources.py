@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from jobloom.plans.collection_jobs import save_raw_csv
 from jobloom.sources import csv_datasets, workspace
-from jobloom.sources.batches import AppendTable, KeyedTable, Ledger
+from jobloom.sources.batches import AppendTable, BucketedTable, KeyedTable, Ledger
+from jobloom.sources.csv_checks import MalformedCsvError, csv_faults
 from jobloom.sources.csv_datasets import read_csv, write_csv
+from jobloom.sources.files import Location, read_json, write_json
 from jobloom.sources.postings import export_curated, read_curated, read_raw
 from jobloom.sources.tables import collect_at_most, read_table, small_table, write_table
 from tests.support import settings, values
@@ -49,6 +51,68 @@ def test_no_file_is_written_for_no_postings(spark, empty_dir, tmp_path):
     assert not os.listdir(tmp_path)
 
 
+def test_an_empty_run_leaves_no_earlier_rows_behind(spark, tmp_path):
+    save_raw_csv(spark.range(3), str(tmp_path / "raw"))
+    save_raw_csv(spark.range(0), str(tmp_path / "raw"))
+    assert read_csv(spark, str(tmp_path / "raw"), {}).collect() == []
+
+
+@pytest.mark.parametrize(
+    "changes, problem",
+    [
+        ({10: 'x,"stray,c'}, "never closed"),
+        ({10: 'x,b,"stray'}, "never closed"),
+        ({10: 'x,"stray,c', 500: 'y,"fine",c'}, "stray quote"),
+        ({10: "x,b,c,surplus"}, "more fields"),
+        ({10: 'x,b,"two', 11: 'lines",surplus'}, "more fields"),
+    ],
+)
+def test_a_broken_csv_file_is_named_and_not_half_read(spark, tmp_path, changes, problem):
+    lines = [changes.get(number, f"{number},b,c") for number in range(1000)]
+    (tmp_path / "good.csv").write_text('job_id,title,company\nz,"b",c\n')
+    (tmp_path / "worse.csv").write_text("\n".join(["job_id,title,company", *lines]))
+    with pytest.raises(MalformedCsvError, match=f"worse.csv has .*{problem}"):
+        read_raw(spark, str(tmp_path))
+
+
+def test_no_fault_is_found_in_awkward_but_whole_records(spark, tmp_path, any_limits):
+    rng = random.Random(5)
+    with open(tmp_path / "raw.csv", "w", newline="") as file:
+        file.write('a,5" disk,c\n')
+        csv.writer(file).writerows(["".join(rng.choices('a,,"\n', k=6)) for _ in range(3)] for _ in range(300))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert csv_faults(spark, str(tmp_path), width=3).count() == 0
+        assert csv_faults(spark, str(tmp_path), width=2).count() == 301
+
+
+def test_one_large_csv_file_is_split_among_small_ones_with_line_breaks(spark, tmp_path, monkeypatch):
+    (tmp_path / "a large.csv").write_text("job_id,title\n" + "large,plain\n" * 300)
+    for number in range(6):
+        (tmp_path / f"small{number}.csv").write_text('job_id,title\nsmall,"two\nlines"\n')
+    monkeypatch.setattr(csv_datasets, "_LARGE_FILE_BYTES", 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = values(read_raw(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()))
+    assert [row[1:3] for row in rows] == [("large", "plain")] * 300 + [("small", "two\nlines")] * 6
+    assert len({row[3] for row in rows[:300]}) > 1
+
+
+def test_a_report_that_fails_halfway_leaves_the_earlier_one(spark, tmp_path):
+    path = str(tmp_path / "report.json")
+    write_json(spark, path, {"rows": ["first"]})
+    write_json(spark, path, {"rows": iter(["é", {}]), "none": []})
+    with pytest.raises(ZeroDivisionError):
+        write_json(spark, path, {"rows": (1 / number for number in range(9000, -1, -1))})
+    assert read_json(spark, path) == {"rows": ["é", {}], "none": []}
+    assert not list(tmp_path.glob("*draft*"))
+
+
+def test_a_discarded_table_frees_its_files(spark):
+    staged = workspace.stage(spark.range(3))
+    files = [Location(spark, path) for path in staged.inputFiles()]
+    workspace.discard(staged)
+    assert files and not any(file.exists() for file in files)
+
+
 def test_raw_csv_is_typed_by_name_and_numbered_in_file_order(spark, tmp_path):
     header = "yoe_min,job_id,extra.note\r\n"
     (tmp_path / "b b.csv").write_bytes(f"{header}maybe,third,N/A\r\n".encode())
@@ -107,6 +171,19 @@ def test_a_ledger_gives_the_same_history_from_bundles(spark, tmp_path):
     assert len({os.path.dirname(path) for path in ledger.history(5).inputFiles()}) == 3
 
 
+def test_a_bucketed_ledger_is_rewritten_bundled_and_reopened(spark, tmp_path):
+    def reopened():
+        return Ledger(spark, str(tmp_path), {"id": "bigint"}, bundle_every=2, layout=BucketedTable)
+
+    for batch in range(3):
+        reopened().rewrite(spark.range(50, 60), batch)
+        reopened().rewrite(spark.range(batch, batch + 1), batch)
+        assert values(reopened().history(batch + 1)) == [(earlier,) for earlier in range(batch + 1)]
+    for table in spark.catalog.listTables(pattern="jobloom_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    assert [values(part) for part in reopened().history_parts(3)] == [[(0,), (1,)], [(2,)]]
+
+
 def test_keyed_table_reads_from_its_last_snapshot(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], snapshot_every=2)
     batches = [[("a", 1), ("a", 2), ("b", 3), ("c", 4)], [("a", 5)], [("b", 6), ("b", 7)]]
