@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from jobloom.cleaning.features import role_medians
 from jobloom.dashboard.selections import SavedFilters
-from jobloom.functions.numbers import percent
 from jobloom.functions.pay import salary_band
 from jobloom.functions.text import string_array
+from jobloom.insights.demand import top_skills_overall
+from jobloom.operators.counts import counted, row_count, with_figure
 from jobloom.operators.quantiles import salary_medians
 from jobloom.operators.ranking import ranked_by_score, top
 from jobloom.rules import MIN_GROUP_POSTINGS, SALARY_BANDS
@@ -18,37 +19,17 @@ from jobloom.sources.workspace import checkpoint
 
 def filtered_top_skills(postings: DataFrame, skills: DataFrame, saved: SavedFilters, k: int = 25) -> DataFrame:
     """The ``k`` most demanded skills under each saved filter, with the percentage of its postings that ask."""
-    mentions = with_posting_columns(skills, postings, *FACETS).groupBy(*FACETS, "skill").count()
-    counts = saved.apply(mentions).groupBy("filter_id", "skill").agg(F.sum("count").alias("job_count"))
-    sizes = saved.apply(postings.groupBy(*FACETS).count()).groupBy("filter_id").agg(F.sum("count").alias("jobs"))
-    return (
-        top(counts, k, F.desc("job_count"), "skill", by=["filter_id"])
-        .join(sizes, "filter_id")
-        .select("filter_id", "skill", "job_count", percent("job_count", "jobs").alias("pct_of_jobs"), "rank")
-    )
+    return top_skills_overall(*_filter_counts(postings, skills, saved), k, by=["filter_id"])
 
 
 def skill_role_heatmap(postings: DataFrame, skills: DataFrame, k: int = 25) -> DataFrame:
     """How often each role asks for each of the ``k`` leading skills, and its ``lift`` over all postings."""
-    asked = with_posting_columns(skills, postings, "role_category")
-    cells = checkpoint(asked.groupBy("skill", "role_category").count())
-    totals = cells.groupBy("skill").agg(F.sum("count").alias("skill_jobs"))
-    leaders = top(totals, k, F.desc("skill_jobs"), "skill").select(F.collect_list(F.struct("skill", "skill_jobs")))
-    grid = (
-        postings.groupBy("role_category")
-        .agg(F.count("*").alias("role_jobs"))
-        .withColumns({"all_jobs": F.sum("role_jobs").over(Window.partitionBy()), "leaders": leaders.scalar()})
-        .select("role_category", "role_jobs", "all_jobs", F.inline("leaders"))
-    )
-    job_count = F.zeroifnull("count")
-    share = job_count / F.col("role_jobs")
-    return grid.join(cells, ["skill", "role_category"], "left").select(
-        "skill",
-        "role_category",
-        job_count.alias("job_count"),
-        share.alias("share"),
-        (share / (F.col("skill_jobs") / F.col("all_jobs"))).alias("lift"),
-    )
+    return _heatmap(postings, with_posting_columns(skills, postings, "role_category"), k, by=[]).drop("rank")
+
+
+def filtered_skill_role_heatmap(postings: DataFrame, skills: DataFrame, saved: SavedFilters, k: int = 25) -> DataFrame:
+    """The heatmap of each saved filter's own postings and leading skills, with each skill's ``rank``."""
+    return _heatmap(*_filter_counts(postings, skills, saved), k, by=["filter_id"])
 
 
 def salary_band_distribution(postings: DataFrame) -> DataFrame:
@@ -81,3 +62,30 @@ def location_role_salary_heat(postings: DataFrame, min_postings: int = MIN_GROUP
         (F.col("median_salary") / F.col("role_median")).alias("pay_index"),
     )
     return ranked_by_score(indexed, F.col("median_salary"), "location", by=["role_category"])
+
+
+def _filter_counts(postings: DataFrame, skills: DataFrame, saved: SavedFilters) -> tuple[DataFrame, DataFrame]:
+    """The postings, and their skills, counted per facet cell and repeated for each filter that holds the cell."""
+    mentions = counted(with_posting_columns(skills, postings, *FACETS), *FACETS, "skill")
+    return saved.apply(counted(postings, *FACETS)), saved.apply(mentions)
+
+
+def _heatmap(postings: DataFrame, mentions: DataFrame, k: int, by: list[str]) -> DataFrame:
+    cells = checkpoint(mentions.groupBy(*by, "skill", "role_category").agg(row_count(mentions).alias("count")))
+    totals = cells.groupBy(*by, "skill").agg(F.sum("count").alias("skill_jobs"))
+    listed = F.collect_list(F.struct("skill", "skill_jobs", "rank")).alias("leaders")
+    leaders = top(totals, k, F.desc("skill_jobs"), "skill", by=by).groupBy(*by).agg(listed)
+    roles = postings.groupBy(*by, "role_category").agg(row_count(postings).alias("role_jobs"))
+    roles = roles.withColumn("all_jobs", F.sum("role_jobs").over(Window.partitionBy(*by)))
+    grid = with_figure(roles, leaders, "leaders", by).select(*roles.columns, F.inline("leaders"))
+    job_count = F.zeroifnull("count")
+    share = job_count / F.col("role_jobs")
+    return grid.join(cells, [*by, "skill", "role_category"], "left").select(
+        *by,
+        "skill",
+        "role_category",
+        "rank",
+        job_count.alias("job_count"),
+        share.alias("share"),
+        (share / (F.col("skill_jobs") / F.col("all_jobs"))).alias("lift"),
+    )

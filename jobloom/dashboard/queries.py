@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.archive.upkeep import with_skill_rows
 from jobloom.dashboard import charts, kpis, panels
+from jobloom.dashboard.headlines import filtered_headlines
 from jobloom.dashboard.sampling import stratified_sample
 from jobloom.dashboard.selections import SavedFilters
 from jobloom.schemas import FACETS
@@ -35,6 +36,19 @@ def skill_role_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.skill_role_heatmap(_postings(spark, data_dir), _skills(spark, data_dir))
 
 
+def filtered_skill_role_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each role asks for each of the 25 leading skills, under each saved selection."""
+    postings = _postings(spark, data_dir)
+    saved = SavedFilters(_filters(spark, data_dir), postings)
+    return panels.filtered_skill_role_heatmap(postings, _skills(spark, data_dir), saved)
+
+
+def filtered_insight_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen headline facts under each saved selection."""
+    postings = _postings(spark, data_dir)
+    return filtered_headlines(postings, _skills(spark, data_dir), SavedFilters(_filters(spark, data_dir), postings))
+
+
 def salary_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each role's postings spread over the salary bands."""
     return panels.salary_band_distribution(_postings(spark, data_dir))

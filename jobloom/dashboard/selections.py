@@ -4,11 +4,13 @@ A facet without any non-null choice is unset and matches every posting; otherwis
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import join_lookup
+from jobloom.operators.joins import join_lookup, join_skewed
 from jobloom.schemas import FACETS
 from jobloom.sources.workspace import measure
 
@@ -37,23 +39,32 @@ def skills_of(postings: DataFrame, skills: DataFrame) -> DataFrame:
 class SavedFilters:
     """Applies many saved selections in one pass.
 
-    Postings fall into cells, one per combination of facet values. Each filter is expanded into the combinations
-    it chooses, with null for an unset facet, and each cell into the up to 16 combinations that cover it. An
-    equi-join of the two says which cells a filter holds, so no posting is ever compared with a filter.
+    Postings fall into cells, one per combination of facet values that occurs. A filter is joined to the cells on just
+    one facet, the one where it chooses least, and is checked there against its other lists. So the lists are never
+    multiplied out, and no posting is ever compared with a filter.
     """
 
     def __init__(self, filters: DataFrame, postings: DataFrame):
         self.ids = filters.select("filter_id")
-        chosen, covering = filters, postings.select(*FACETS).distinct()
-        unset = F.lit(None).cast("string")
-        for facet, choices in FACETS.items():
-            values = F.array_distinct(F.array_compact(choices))
-            chosen = chosen.withColumn(f"_{facet}", F.explode_outer(values))
-            covering = covering.withColumn(f"_{facet}", F.explode(F.array_distinct(F.array(facet, unset))))
-        keys = [f"_{facet}" for facet in FACETS]
-        cells = join_lookup(covering, chosen.select("filter_id", *keys), keys, nulls_equal=True)
-        self._cells = measure(cells.drop(*keys))
+        lists = filters.withColumns(
+            {choices: F.coalesce(F.array_distinct(F.array_compact(choices)), F.array()) for choices in FACETS.values()}
+        )
+        options = [
+            F.when(F.size(choices) > 0, F.struct(F.size(choices), _meeting_keys(facet, F.col(choices)).alias("keys")))
+            for facet, choices in FACETS.items()
+        ]
+        anywhere = F.lit([""])
+        chosen = lists.withColumn("key", F.explode(F.coalesce(F.least(*options)["keys"], anywhere)))
+        own_keys = F.concat(anywhere, *[_meeting_keys(facet, F.array_compact(F.array(facet))) for facet in FACETS])
+        cells = postings.select(*FACETS).distinct().withColumn("key", F.explode(own_keys))
+        allowed = [(F.size(choices) == 0) | F.array_contains(choices, F.col(facet)) for facet, choices in FACETS.items()]
+        held = join_skewed(cells, chosen, ["key"]).where(reduce(and_, allowed))
+        self.cells = measure(held.select(*FACETS, "filter_id"))
 
     def apply(self, summary: DataFrame) -> DataFrame:
         """Repeat rows, already aggregated by the facets, for each ``filter_id`` that they match."""
-        return join_lookup(summary, self._cells, list(FACETS), nulls_equal=True)
+        return join_lookup(summary, self.cells, list(FACETS), nulls_equal=True)
+
+
+def _meeting_keys(facet: str, values: Column) -> Column:
+    return F.transform(values, lambda value: F.concat(F.lit(f"{facet}="), value))

@@ -43,6 +43,20 @@ FROM grid JOIN leaders USING (skill)
 LEFT JOIN (SELECT skill, role_category, count(*) AS n FROM asked GROUP BY ALL) USING (skill, role_category)
 """
 
+FILTERED_SKILL_ROLE_HEATMAP = f"""
+WITH held AS (SELECT filter_id, job_id, role_category FROM saved_filters JOIN archive_postings ON {_MATCHES}),
+roles AS (
+    SELECT *, sum(role_jobs) OVER (PARTITION BY filter_id) AS jobs
+    FROM (SELECT filter_id, role_category, count(*) AS role_jobs FROM held GROUP BY ALL)),
+cells AS (
+    SELECT filter_id, skill, held.role_category, count(*) AS n
+    FROM held JOIN archive_skills USING (job_id) GROUP BY ALL)
+SELECT filter_id, skill, role_category, rank, coalesce(n, 0) AS job_count, coalesce(n, 0) / role_jobs AS share,
+       share / (leaders.job_count / jobs) AS lift
+FROM ({FILTERED_TOP_SKILLS}) AS leaders JOIN roles USING (filter_id)
+LEFT JOIN cells USING (filter_id, skill, role_category)
+"""
+
 SALARY_BAND_DISTRIBUTION = f"""
 WITH banded AS (
     SELECT role_category, salary_band FROM archive_postings JOIN ({BAND_SALARY}) USING (job_id)

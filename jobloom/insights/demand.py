@@ -1,4 +1,7 @@
-"""Which roles, work modes and skills employers ask for, and how that changes."""
+"""Which roles, work modes and skills employers ask for, and how that changes.
+
+Wherever rows are expected, their ``counted`` form will do. With ``by``, a question is answered for each group alone.
+"""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -9,25 +12,26 @@ from pyspark.sql import functions as F
 from jobloom.functions.dates import month_label, posted_within, week_start
 from jobloom.functions.numbers import growth_index, percent, rounded, share
 from jobloom.functions.text import column
+from jobloom.operators.counts import row_count, with_figure
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import ranked, top
 from jobloom.rules import AI_SKILLS, RECENT_DAYS
 from jobloom.sources.workspace import measure
 
 
-def role_growth_ranking(postings: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+def role_growth_ranking(postings: DataFrame, recent_days: int = RECENT_DAYS, by: Sequence[str] = ()) -> DataFrame:
     """Rank roles by how much larger their share of recent postings is than their share of older ones."""
     recent = posted_within(recent_days)
     roles = (
         postings.dropna(subset="role_category")
-        .groupBy("role_category")
-        .agg(F.count_if(recent).alias("recent"), F.count_if(~recent).alias("older"))
-    )
-    shares = roles.withColumns(
-        {f"{period}_share": share(period, F.sum(period).over(Window.partitionBy())) for period in ("recent", "older")}
+        .groupBy(*by, "role_category")
+        .agg(row_count(postings, recent).alias("recent"), row_count(postings, ~recent).alias("older"))
     )
+    group = Window.partitionBy(*by)
+    shares = roles.withColumns({f"{age}_share": share(age, F.sum(age).over(group)) for age in ("recent", "older")})
     growth = shares.withColumn("growth_index", growth_index(F.col("recent_share"), F.col("older_share")))
-    return ranked(growth, F.desc("growth_index"), "role_category").select(
+    return ranked(growth, F.desc("growth_index"), "role_category", by=by).select(
+        *by,
         "role_category",
         *[rounded(name, 2).alias(name) for name in ("recent_share", "older_share", "growth_index")],
         (F.col("recent") + F.col("older")).alias("total_jobs"),
@@ -35,21 +39,24 @@ def role_growth_ranking(postings: DataFrame, recent_days: int = RECENT_DAYS) ->
     )
 
 
-def remote_work_trend(postings: DataFrame) -> DataFrame:
-    """Each work mode's share of each month's postings, with zeros where a mode is absent from a month."""
+def remote_work_trend(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each work mode's share of each month's postings, with zeros where a mode is absent from a month.
+
+    Modes are free text and may be many, so it is the months, which the calendar bounds, that are gathered in lists.
+    """
     cells = (
         postings.dropna(subset=["date_posted", "remote_type"])
-        .groupBy(F.trunc("date_posted", "month").alias("month"), "remote_type")
-        .count()
-    )
-    months = cells.groupBy("month").agg(
-        F.sum("count").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("remote_type", "count"))).alias("counts"),
+        .groupBy(*by, F.trunc("date_posted", "month").alias("month"), "remote_type")
+        .agg(row_count(postings).alias("count"))
     )
-    every_mode = F.array_distinct(F.flatten(F.collect_list(F.map_keys("counts")).over(Window.partitionBy())))
-    grid = months.withColumn("modes", every_mode).withColumn("remote_type", F.explode("modes"))
-    count = F.zeroifnull(F.try_element_at("counts", "remote_type"))
+    totals = cells.groupBy(*by, "month").agg(F.sum("count").alias("total"))
+    calendar = totals.groupBy(*by).agg(F.collect_list(F.struct("month", "total")).alias("months"))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "count")))
+    modes = cells.groupBy(*by, "remote_type").agg(by_month.alias("counts"))
+    grid = with_figure(modes, calendar, "months", by).select(*by, "remote_type", "counts", F.inline("months"))
+    count = F.zeroifnull(F.try_element_at("counts", "month"))
     return grid.select(
+        *by,
         month_label("month").alias("month"),
         "remote_type",
         count.alias("postings"),
@@ -71,57 +78,65 @@ def widen_remote_work_trend(trend: DataFrame, modes: Sequence[str] | None = None
     return shares.toDF(*names).select("month", *filled).orderBy("month")
 
 
-def hiring_velocity(postings: DataFrame) -> DataFrame:
+def hiring_velocity(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Postings per Monday-to-Sunday week and role."""
     return (
         postings.dropna(subset=["date_posted", "role_category"])
-        .groupBy(week_start("date_posted").alias("week_start"), "role_category")
-        .agg(F.count("*").alias("postings"))
+        .groupBy(*by, week_start("date_posted").alias("week_start"), "role_category")
+        .agg(row_count(postings).alias("postings"))
         .withColumn("week_start", F.col("week_start").cast("string"))
     )
 
 
-def weekly_hiring_total(postings: DataFrame) -> DataFrame:
+def weekly_hiring_total(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Postings per week, and the percent change from the latest earlier week that had any."""
     weeks = (
         postings.dropna(subset="date_posted")
-        .groupBy(week_start("date_posted").alias("monday"))
-        .agg(F.count("*").alias("total_postings"))
+        .groupBy(*by, week_start("date_posted").alias("monday"))
+        .agg(row_count(postings).alias("total_postings"))
     )
-    previous = F.lag("total_postings").over(Window.orderBy("monday"))
+    previous = F.lag("total_postings").over(Window.partitionBy(*by).orderBy("monday"))
     return weeks.select(
+        *by,
         F.col("monday").cast("string").alias("week_start"),
         "total_postings",
         ((F.col("total_postings") / previous - 1) * 100).alias("wow_change_pct"),
     )
 
 
-def top_skills_overall(postings: DataFrame, skills: DataFrame, k: int = 25) -> DataFrame:
+def top_skills_overall(postings: DataFrame, skills: DataFrame, k: int = 25, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most demanded skills and the percentage of all postings that ask for each."""
-    counts = skills.dropna(subset="skill").groupBy("skill").agg(F.count("*").alias("job_count"))
-    all_jobs = postings.select(F.count("*")).scalar()
-    return top(counts, k, F.desc("job_count"), "skill").select(
-        "skill", "job_count", percent("job_count", all_jobs).alias("pct_of_jobs"), "rank"
+    counts = skills.dropna(subset="skill").groupBy(*by, "skill").agg(row_count(skills).alias("job_count"))
+    leaders = top(counts, k, F.desc("job_count"), "skill", by=by)
+    sizes = postings.groupBy(*by).agg(row_count(postings).alias("jobs"))
+    return with_figure(leaders, sizes, "jobs", by).select(
+        *by, "skill", "job_count", percent("job_count", "jobs").alias("pct_of_jobs"), "rank"
     )
 
 
-def skills_by_role(skills: DataFrame, k: int = 8) -> DataFrame:
+def skills_by_role(skills: DataFrame, k: int = 8, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most demanded skills of each role."""
-    counts = skills.dropna(subset=["role_category", "skill"]).groupBy("role_category", "skill").count()
-    return top(counts, k, F.desc("count"), "skill", by=["role_category"])
+    asked = skills.dropna(subset=["role_category", "skill"])
+    counts = asked.groupBy(*by, "role_category", "skill").agg(row_count(skills).alias("count"))
+    return top(counts, k, F.desc("count"), "skill", by=[*by, "role_category"])
 
 
 def llm_skill_cooccurrence(skills: DataFrame, seeds: Sequence[str] = AI_SKILLS, k: int = 15) -> DataFrame:
     """The ``k`` other skills most often asked for by the jobs that ask for any seed skill."""
+    return cohort_skills(*seed_cohort(skills, seeds), k)
+
+
+def seed_cohort(
+    skills: DataFrame, seeds: Sequence[str] = AI_SKILLS, job_columns: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The jobs that ask for any seed skill, and their other skill rows. Both keep the columns that describe a job."""
     is_seed = F.col("skill").isin(*seeds)
-    cohort = measure(skills.where(is_seed).select("job_id").distinct())
-    others = skills.where(~is_seed).select("job_id", "skill")
-    counts = (
-        join_lookup(others, cohort, ["job_id"], "left_semi", nulls_equal=True)
-        .groupBy("skill")
-        .agg(F.count("*").alias("co_occurrence_count"))
-    )
-    cohort_size = cohort.rows.select(F.count("*")).scalar()
-    return top(counts, k, F.desc("co_occurrence_count"), "skill").select(
-        "skill", "co_occurrence_count", percent("co_occurrence_count", cohort_size).alias("pct_of_llm_jobs"), "rank"
-    )
+    cohort = measure(skills.where(is_seed).select("job_id", *job_columns).distinct())
+    others = skills.where(~is_seed).select("job_id", *job_columns, "skill")
+    return cohort.rows, join_lookup(others, cohort, ["job_id"], "left_semi", nulls_equal=True)
+
+
+def cohort_skills(cohort: DataFrame, others: DataFrame, k: int = 15, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` leading skills of a ``seed_cohort``."""
+    names = {"job_count": "co_occurrence_count", "pct_of_jobs": "pct_of_llm_jobs"}
+    return top_skills_overall(cohort, others, k, by).withColumnsRenamed(names)

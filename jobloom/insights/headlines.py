@@ -1,15 +1,19 @@
-"""The one or two facts, and the sentence, that sum up the answer to each question.
+"""The few facts, and the sentence, that sum up the answer to each question.
 
-Each function reads the finished, ordered rows of an answer. Too few rows give fewer facts, never an error.
+A fact is an aggregate over an answer's rows, so it costs the same for one market or for every saved filter, however
+long the answer is. Too few rows give a fact without a value, never an error.
 """
 
-from dataclasses import dataclass, field
-from statistics import fmean
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from jobloom.rules import ON_SITE, REMOTE, SENIORITY_LEVELS
 
-Rows = list[dict[str, Any]]
+# Metric -> an aggregate that gives a struct of label and value.
+Facts = dict[str, Column]
 
 _TREND_WEEKS = 4
 
@@ -19,90 +23,59 @@ class Fact(NamedTuple):
     value: float | None = None
 
 
-@dataclass(frozen=True)
-class Headline:
-    sentence: str = "There are too few postings to tell."
-    facts: list[Fact] = field(default_factory=list)
-
-
-def fastest_growing_role(roles: Rows) -> Headline:
-    return _leaders(roles[:1], "role_category", "growth_index", "{names} is gaining share fastest ({value:+.0f}%).")
-
-
-def best_paid_skills(skills: Rows) -> Headline:
-    sentence = "The best-paid skills are {names}, at up to {value:+.1f}% against the market median."
-    return _leaders(skills[:2], "skill", "salary_premium_pct", sentence)
-
-
-def most_demanded_skills(skills: Rows) -> Headline:
-    return _leaders(skills[:3], "skill", "job_count", "Employers ask most often for {names}.")
+def sentence(template: str, facts: Sequence[Fact]) -> str:
+    """Fill a template with the facts by position, and with all their labels as ``names``."""
+    if facts and facts[0].value is None:
+        return "There are too few postings to tell."
+    return template.format(*facts, names=", ".join(fact.label for fact in facts if fact.label is not None))
 
 
-def widest_range(roles: Rows) -> Headline:
-    sentence = "Pay varies most in {names}: ${value:,.0f} lie between the 10th and the 90th percentile."
-    return _leaders(roles[:1], "role_category", "range_width", sentence)
+def leaders(label: str, value: str, count: int = 1) -> Facts:
+    """The rows of the first one to three ranks."""
+    metrics = ("top", "second", "third")[:count]
+    return {metric: F.max(F.when(F.col("rank") == rank, _fact(label, value))) for rank, metric in enumerate(metrics, 1)}
 
 
-def closest_to_ai(skills: Rows) -> Headline:
-    return _leaders(skills[:1], "skill", "pct_of_llm_jobs", "{value:.0f}% of AI postings also ask for {names}.")
+def remote_share_change() -> Facts:
+    month = F.when(F.col("remote_type") == REMOTE, F.col("month"))
+    change = F.max_by("share_pct", month) - F.min_by("share_pct", month)
+    return {"change": _signed(F.zeroifnull(change), "increased", "decreased")}
 
 
-def leading_skills(skills: Rows) -> Headline:
-    leads = [f"{row['skill']} in {row['role_category']}" for row in skills if row["rank"] == 1]
-    return Headline(f"The leading skills are {', '.join(leads)}.") if leads else Headline()
+def tier_extremes() -> Facts:
+    tier = _fact("company_tier", "median_salary")
+    return {"top": F.min_by(tier, "rank"), "bottom": F.max_by(tier, "rank")}
 
 
-def remote_share_change(months: Rows) -> Headline:
-    shares = [row["share_pct"] for row in months if row["remote_type"] == REMOTE] or [0.0]
-    change = shares[-1] - shares[0]
-    word = "increased" if change > 0 else "decreased"
-    sentence = f"The remote share of postings {word} from {shares[0]:.1f}% to {shares[-1]:.1f}%."
-    return Headline(sentence, [Fact(word, change)])
+def career_multiplier() -> Facts:
+    first, last = (_value_of("median", "seniority", SENIORITY_LEVELS[end]) for end in (0, -1))
+    return {"multiplier": _fact(F.lit(None), F.try_divide(last, first))}
 
 
-def tier_extremes(tiers: Rows) -> Headline:
-    if not tiers:
-        return Headline()
-    best, worst = (Fact(row["company_tier"], row["median_salary"]) for row in (tiers[0], tiers[-1]))
-    sentence = f"Median pay runs from ${worst.value:,.0f} ({worst.label}) to ${best.value:,.0f} ({best.label})."
-    return Headline(sentence, [best, worst])
+def remote_pay_gap() -> Facts:
+    remote, on_site = (_value_of("salary_midpoint", "remote_type", mode) for mode in (REMOTE, ON_SITE))
+    gap = F.try_divide(F.zeroifnull(remote) - on_site, on_site) * 100
+    return {"gap": _signed(F.zeroifnull(gap), "premium", "penalty")}
 
 
-def career_multiplier(levels: Rows) -> Headline:
-    medians = {row["seniority"]: row["median"] for row in levels}
-    first, last = SENIORITY_LEVELS[0], SENIORITY_LEVELS[-1]
-    if first not in medians or last not in medians:
-        return Headline()
-    factor = medians[last] / medians[first]
-    return Headline(f"{last} postings pay {factor:.1f} times as much as {first} ones.", [Fact(None, factor)])
+def hiring_trend() -> Facts:
+    weeks = F.sort_array(F.collect_list(F.struct("week_start", "wow_change_pct")), asc=False)
+    changes = F.array_compact(F.slice(weeks["wow_change_pct"], 1, _TREND_WEEKS))
+    total = F.aggregate(changes, F.lit(0.0), lambda so_far, change: so_far + change)
+    return {"trend": _signed(F.try_divide(total, F.size(changes)), "accelerating", "decelerating")}
 
 
-def remote_pay_gap(modes: Rows) -> Headline:
-    medians = {row["remote_type"]: row["salary_midpoint"] for row in modes}
-    gap = (medians.get(REMOTE, 0.0) - medians[ON_SITE]) / medians[ON_SITE] * 100 if ON_SITE in medians else 0.0
-    word = "premium" if gap > 0 else "penalty"
-    return Headline(f"Working remotely comes with a pay {word} of {abs(gap):.1f}%.", [Fact(word, gap)])
+def best_paying_place() -> Facts:
+    return {**leaders("location", "median_salary"), "top_count": leaders("location", "count")["top"]}
 
 
-def hiring_trend(weeks: Rows) -> Headline:
-    changes = [row["wow_change_pct"] for row in weeks[-_TREND_WEEKS:] if row["wow_change_pct"] is not None]
-    if not changes:
-        return Headline()
-    mean = fmean(changes)
-    word = "accelerating" if mean > 0 else "decelerating"
-    return Headline(f"Hiring is {word}: lately postings changed by {mean:+.1f}% a week.", [Fact(word, mean)])
+def _fact(label: Column | str, value: Column | str) -> Column:
+    return F.struct(label, value).cast("struct<label: string, value: double>")
 
 
-def best_paying_place(places: Rows) -> Headline:
-    if not places:
-        return Headline()
-    place, median, count = (places[0][name] for name in ("location", "median_salary", "count"))
-    sentence = f"{place} pays best, with a median of ${median:,.0f} over {count:,} postings."
-    return Headline(sentence, [Fact(place, median), Fact(place, float(count))])
+def _signed(value: Column, positive: str, otherwise: str) -> Column:
+    return _fact(F.when(value > 0, positive).when(value <= 0, otherwise), value)
 
 
-def _leaders(rows: Rows, label: str, value: str, sentence: str) -> Headline:
-    facts = [Fact(row[label], float(row[value])) for row in rows]
-    if not facts:
-        return Headline()
-    return Headline(sentence.format(names=", ".join(fact.label for fact in facts), value=facts[0].value), facts)
+def _value_of(value: str, key: str, wanted: str) -> Column:
+    return F.max(F.when(F.col(key) == wanted, F.col(value)))

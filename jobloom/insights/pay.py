@@ -1,6 +1,6 @@
 """What skills, company tiers, levels, work modes, roles and places pay. All quantiles are exact.
 
-Wherever postings are expected, their ``salary_counts`` by the needed columns will do.
+Wherever rows are expected, their ``counted`` form will do. With ``by``, a question is answered for each group alone.
 """
 
 from collections.abc import Sequence
@@ -10,81 +10,87 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.numbers import percent_above, rounded
 from jobloom.functions.text import string_array
+from jobloom.operators.counts import with_figure
 from jobloom.operators.quantiles import salary_medians, salary_quantiles
 from jobloom.operators.ranking import ranked, ranked_by_score, top
 from jobloom.rules import MIN_GROUP_POSTINGS, MIN_SKILL_POSTINGS, SENIORITY_LEVELS
 
 
-def market_median(postings: DataFrame) -> DataFrame:
+def market_median(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row with the median salary of all postings, null if none has one."""
-    return salary_medians(postings, name="market_median").drop("count")
+    return salary_medians(postings, *by, name="market_median").drop("count")
 
 
 def skill_salary_premium(
-    postings: DataFrame, skills: DataFrame, k: int = 20, min_postings: int = MIN_SKILL_POSTINGS
+    postings: DataFrame, skills: DataFrame, k: int = 20, min_postings: int = MIN_SKILL_POSTINGS, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` skills whose median salary lies furthest above the median of all postings."""
+    medians = salary_medians(skills, *by, "skill").where(F.col("count") >= min_postings)
     premiums = (
-        salary_medians(skills, "skill")
-        .where(F.col("count") >= min_postings)
-        .withColumn("market", market_median(postings).scalar())
-        .dropna(subset="market")
+        with_figure(medians, market_median(postings, by), "market_median", by)
+        .dropna(subset="market_median")
         .select(
+            *by,
             "skill",
             "median_salary",
             F.col("count").alias("job_count"),
-            percent_above(F.col("median_salary"), F.col("market")).alias("salary_premium_pct"),
-            rounded("market").alias("market_median"),
+            percent_above(F.col("median_salary"), F.col("market_median")).alias("salary_premium_pct"),
+            rounded("market_median").alias("market_median"),
         )
     )
-    return top(premiums, k, F.desc("salary_premium_pct"), "skill")
+    return top(premiums, k, F.desc("salary_premium_pct"), "skill", by=by)
 
 
-def salary_by_company_tier(postings: DataFrame) -> DataFrame:
+def salary_by_company_tier(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Median salary per company tier and role, in whole dollars."""
-    return _in_dollars(salary_medians(postings, "company_tier", "role_category"), "median_salary").drop("count")
+    return _in_dollars(salary_medians(postings, *by, "company_tier", "role_category"), "median_salary").drop("count")
 
 
-def salary_by_tier_overall(postings: DataFrame) -> DataFrame:
+def salary_by_tier_overall(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Company tiers ranked by their unrounded median salary."""
-    return ranked(salary_medians(postings, "company_tier").drop("count"), F.desc("median_salary"), "company_tier")
+    tiers = salary_medians(postings, *by, "company_tier").drop("count")
+    return ranked(tiers, F.desc("median_salary"), "company_tier", by=by)
 
 
-def salary_by_seniority(postings: DataFrame, levels: Sequence[str] = SENIORITY_LEVELS) -> DataFrame:
+def salary_by_seniority(
+    postings: DataFrame, levels: Sequence[str] = SENIORITY_LEVELS, by: Sequence[str] = ()
+) -> DataFrame:
     """The salary quartiles of each known level, in career order."""
     quartiles = {"median": 0.5, "p25": 0.25, "p75": 0.75}
     known = postings.where(F.col("seniority").isin(*levels))
     level_order = F.array_position(string_array(levels), F.col("seniority")).cast("int")
     return (
-        _in_dollars(salary_quantiles(known, ["seniority"], quartiles), *quartiles)
-        .select("seniority", level_order.alias("level_order"), *quartiles, "count")
-        .orderBy("level_order")
+        _in_dollars(salary_quantiles(known, [*by, "seniority"], quartiles), *quartiles)
+        .select(*by, "seniority", level_order.alias("level_order"), *quartiles, "count")
+        .orderBy(*by, "level_order")
     )
 
 
-def remote_salary_gap(postings: DataFrame) -> DataFrame:
+def remote_salary_gap(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Median salary per work mode and role, in whole dollars."""
-    return _in_dollars(salary_medians(postings, "remote_type", "role_category"), "median_salary").drop("count")
+    return _in_dollars(salary_medians(postings, *by, "remote_type", "role_category"), "median_salary").drop("count")
 
 
-def remote_salary_overall(postings: DataFrame) -> DataFrame:
+def remote_salary_overall(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The median ``salary_midpoint`` of each work mode, in whole dollars."""
-    medians = salary_medians(postings, "remote_type", name="salary_midpoint")
+    medians = salary_medians(postings, *by, "remote_type", name="salary_midpoint")
     return _in_dollars(medians, "salary_midpoint").drop("count")
 
 
-def salary_range_width(postings: DataFrame) -> DataFrame:
+def salary_range_width(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Roles ranked by the distance between their 10th and 90th salary percentiles."""
     points = {"p10": 0.1, "p90": 0.9, "median": 0.5}
-    spread = salary_quantiles(postings, ["role_category"], points)
+    spread = salary_quantiles(postings, [*by, "role_category"], points)
     spread = spread.withColumn("range_width", F.col("p90") - F.col("p10"))
-    return ranked(_in_dollars(spread, *points, "range_width"), F.desc("range_width"), "role_category")
+    return ranked(_in_dollars(spread, *points, "range_width"), F.desc("range_width"), "role_category", by=by)
 
 
-def location_salary_heat(postings: DataFrame, min_postings: int = MIN_GROUP_POSTINGS) -> DataFrame:
+def location_salary_heat(
+    postings: DataFrame, min_postings: int = MIN_GROUP_POSTINGS, by: Sequence[str] = ()
+) -> DataFrame:
     """Locations with enough salaries, ranked by their median."""
-    places = salary_medians(postings, "location").where(F.col("count") >= min_postings)
-    return _in_dollars(ranked_by_score(places, F.col("median_salary"), "location"), "median_salary")
+    places = salary_medians(postings, *by, "location").where(F.col("count") >= min_postings)
+    return _in_dollars(ranked_by_score(places, F.col("median_salary"), "location", by), "median_salary")
 
 
 def _in_dollars(table: DataFrame, *columns: str) -> DataFrame:

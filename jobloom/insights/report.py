@@ -1,187 +1,85 @@
 """The insight report: all twelve questions answered together.
 
-Spark does all the counting. Only the finished answers, a few rows per role, week or place, are fetched to be
-laid out as one JSON document, and their size is checked first.
+Spark stores each answer's tables, counts their rows, takes their facts and turns their rows into JSON. The application
+holds the facts. It passes the rows on to the document a partition at a time, so a table may be of any length.
 """
 
-import json
 import logging
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
-from itertools import groupby, zip_longest
-from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.cleaning.skill_lists import explode_skills
 from jobloom.concurrency import run_together
-from jobloom.insights import demand, headlines, pay
-from jobloom.insights.headlines import Fact, Headline, Rows
-from jobloom.operators.quantiles import salary_counts
-from jobloom.schemas import FACETS
-from jobloom.sources.tables import collect_at_most, small_table
-from jobloom.sources.workspace import checkpoint
+from jobloom.insights.headlines import Fact, Facts, sentence
+from jobloom.insights.questions import QUESTIONS, Question, Tallies
+from jobloom.session import group_rows
+from jobloom.sources.files import JsonText
+from jobloom.sources.tables import small_table
+from jobloom.sources.workspace import measure
 
 FACT_SCHEMA = "report_key string, metric string, label string, value double"
-MAX_ANSWER_ROWS = 200_000
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Table:
-    """One table of an answer: how to compute it, from which inputs, and its row order and name in the report."""
-
-    compute: Callable[..., DataFrame]
-    order: Sequence[str] = ("rank",)
-    inputs: Sequence[str] = ("postings",)
-    name: str = "data"
-
-
-@dataclass(frozen=True)
-class Question:
-    """A report entry. ``headline`` reads the last table and gives the facts that ``metrics`` names."""
-
-    key: str
-    title: str
-    tables: Sequence[Table]
-    headline: Callable[[Rows], Headline]
-    metrics: Sequence[str]
-    present: Callable[[Rows], dict[str, Any]] | None = None
-
-
-def _with_market_median(rows: Rows) -> dict[str, Any]:
-    return {"market_median": rows[0]["market_median"] if rows else None}
-
-
-def _one_row_per_month(rows: Rows) -> dict[str, Any]:
-    months = groupby(rows, itemgetter("month"))
-    wide = [{"month": month, **{row["remote_type"]: row["share_pct"] for row in modes}} for month, modes in months]
-    return {"data": wide, "counts": rows}
+class AnswerTable:
+    """A stored table of an answer with its ``count`` and ``facts``. Iterating gives its rows in order, as JSON."""
 
+    def __init__(self, rows: DataFrame, order: Sequence[str], facts: Facts):
+        stored = measure(rows.withColumn("_json", F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+        self._rows, self._order = stored.rows, order
+        # A table that is measured to be short comes along with its facts, which saves the jobs that fetch it later.
+        is_short = stored.fits_broadcast and stored.count <= group_rows(rows.sparkSession)
+        whole, lines = (self._rows.coalesce(1), self._in_order()) if is_short else (self._rows, F.lit(None))
+        self.count, self._lines, *found = whole.agg(F.count("*"), lines, *facts.values()).first()
+        self.facts = {metric: Fact(*fact or ()) for metric, fact in zip(facts, found)}
 
-def _nested_by_role(rows: Rows) -> dict[str, Any]:
-    return {"data": {role: list(skills) for role, skills in groupby(rows, itemgetter("role_category"))}}
+    def __iter__(self) -> Iterator[JsonText]:
+        if self._lines is not None:
+            return map(JsonText, self._lines)
+        parts = self.count // group_rows(self._rows.sparkSession) + 1
+        ordered = self._rows.repartitionByRange(parts, *self._order).sortWithinPartitions(*self._order)
+        return (JsonText(line) for line, in ordered.select("_json").toLocalIterator())
 
+    def as_json(self) -> Column:
+        """All rows as one JSON array."""
+        if self._lines is not None:
+            return F.lit(f"[{','.join(self._lines)}]")
+        return self._rows.select(F.concat(F.lit("["), F.array_join(self._in_order(), ","), F.lit("]"))).scalar()
 
-QUESTIONS = (
-    Question(
-        "role_growth",
-        "Roles by growth in their share of postings",
-        [Table(demand.role_growth_ranking)],
-        headlines.fastest_growing_role,
-        ["top"],
-    ),
-    Question(
-        "skill_salary_premium",
-        "Skills that pay above the market",
-        [Table(pay.skill_salary_premium, inputs=["salaries", "skills"])],
-        headlines.best_paid_skills,
-        ["top", "second"],
-        _with_market_median,
-    ),
-    Question(
-        "remote_trend",
-        "Work modes month by month",
-        [Table(demand.remote_work_trend, ["month", "remote_type"])],
-        headlines.remote_share_change,
-        ["change"],
-        _one_row_per_month,
-    ),
-    Question(
-        "salary_by_tier",
-        "Pay across company tiers",
-        [
-            Table(pay.salary_by_company_tier, ["company_tier", "role_category"], ["salaries"]),
-            Table(pay.salary_by_tier_overall, inputs=["salaries"], name="overall_by_tier"),
-        ],
-        headlines.tier_extremes,
-        ["top", "bottom"],
-    ),
-    Question(
-        "top_skills",
-        "Most demanded skills",
-        [Table(demand.top_skills_overall, inputs=["postings", "skills"])],
-        headlines.most_demanded_skills,
-        ["top", "second", "third"],
-    ),
-    Question(
-        "skills_by_role",
-        "What each role asks for",
-        [Table(demand.skills_by_role, ["role_category", "rank"], ["skills"])],
-        headlines.leading_skills,
-        [],
-        _nested_by_role,
-    ),
-    Question(
-        "salary_seniority",
-        "Pay along the career ladder",
-        [Table(pay.salary_by_seniority, ["level_order"], ["salaries"])],
-        headlines.career_multiplier,
-        ["multiplier"],
-    ),
-    Question(
-        "remote_salary_gap",
-        "Pay across work modes",
-        [
-            Table(pay.remote_salary_gap, ["remote_type", "role_category"], ["salaries"]),
-            Table(pay.remote_salary_overall, ["remote_type"], ["salaries"], name="overall"),
-        ],
-        headlines.remote_pay_gap,
-        ["gap"],
-    ),
-    Question(
-        "salary_range_width",
-        "How widely pay varies within each role",
-        [Table(pay.salary_range_width, inputs=["salaries"])],
-        headlines.widest_range,
-        ["top"],
-    ),
-    Question(
-        "llm_cooccurrence",
-        "What else AI postings ask for",
-        [Table(demand.llm_skill_cooccurrence, inputs=["skills"])],
-        headlines.closest_to_ai,
-        ["top"],
-    ),
-    Question(
-        "hiring_velocity",
-        "Postings week by week",
-        [
-            Table(demand.hiring_velocity, ["week_start", "role_category"]),
-            Table(demand.weekly_hiring_total, ["week_start"], name="weekly_total"),
-        ],
-        headlines.hiring_trend,
-        ["trend"],
-    ),
-    Question(
-        "location_salary",
-        "Pay across locations",
-        [Table(pay.location_salary_heat)],
-        headlines.best_paying_place,
-        ["top", "top_count"],
-    ),
-)
+    def _in_order(self) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*self._order, "_json")))["_json"]
 
 
 @dataclass(frozen=True)
 class Answer:
-    """A question's tables by name and their headline, or the error that prevented them."""
+    """A question's facts and its tables by name, or the error that prevented them."""
 
     question: Question
-    tables: dict[str, Rows] = field(default_factory=dict)
-    headline: Headline = field(default_factory=Headline)
+    facts: dict[str, Fact]
+    tables: dict[str, AnswerTable] = field(default_factory=dict)
     error: str | None = None
 
+    @property
+    def sentence(self) -> str | None:
+        return None if self.error else sentence(self.question.sentence, list(self.facts.values()))
+
     def entry(self) -> dict[str, Any]:
         if self.error:
             return {"error": self.error}
-        presented = self.question.present(self.tables["data"]) if self.question.present else {}
-        return {"title": self.question.title, "insight": self.headline.sentence, **self.tables, **presented}
+        presented = self.question.present(self.tables["data"])
+        return {"title": self.question.title, "insight": self.sentence, **self.tables, **presented}
+
+    def as_json(self) -> Column:
+        """The tables as one JSON object."""
+        members = [F.concat(F.lit(f'"{name}":'), table.as_json()) for name, table in self.tables.items()]
+        return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")) if members else F.lit(None).cast("string")
 
 
 @dataclass(frozen=True)
@@ -190,15 +88,16 @@ class InsightReport:
     answers: list[Answer]
 
     @classmethod
-    def of(cls, postings: DataFrame, skills: DataFrame | None = None) -> "InsightReport":
+    def of(cls, postings: DataFrame, skills: DataFrame | None = None, *, strict: bool = False) -> "InsightReport":
         """Answer all questions side by side. One that fails records its error and doesn't stop the others.
 
-        Without a skill table, the skills come from the postings' ``skills_list`` if they have one.
+        Without a skill table, the skills come from the postings' ``skills_list`` if they have one. The two facts about
+        remote work are 0 if no posting has a work mode; with ``strict`` they have no value then, like any other.
         """
         if skills is None and "skills_list" in postings.columns:
             skills = explode_skills(postings)
-        inputs = _Inputs(postings, skills)
-        asked = [partial(_answer, question, inputs) for question in QUESTIONS]
+        tallies = Tallies(postings, skills)
+        asked = [partial(_answer, question, tallies, strict) for question in QUESTIONS]
         total_jobs, *answers = run_together(postings.sparkSession, postings.count, *asked)
         return cls(total_jobs, answers)
 
@@ -207,7 +106,7 @@ class InsightReport:
         return {answer.question.key: answer.error for answer in self.answers if answer.error}
 
     def document(self, generated_at: datetime) -> dict[str, Any]:
-        """The report in the layout of its JSON file."""
+        """The report in the layout of its JSON file, for ``write_json``. Its tables are fetched as they are written."""
         return {
             "generated_at": generated_at.isoformat(),
             "total_jobs_analyzed": self.total_jobs,
@@ -216,11 +115,7 @@ class InsightReport:
 
     def facts(self) -> list[tuple[str, str, str | None, float | None]]:
         """Every headline fact as a row of ``FACT_SCHEMA``; one that cannot be told has no label or value."""
-        return [
-            (answer.question.key, metric, *fact)
-            for answer in self.answers
-            for metric, fact in zip_longest(answer.question.metrics, answer.headline.facts, fillvalue=Fact())
-        ]
+        return [(answer.question.key, metric, *fact) for answer in self.answers for metric, fact in answer.facts.items()]
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The report with one row per question."""
@@ -228,47 +123,23 @@ class InsightReport:
             report_key string, total_jobs_analyzed bigint, data_rows bigint, extra_rows bigint,
             title string, insight string, result_json string, error string
         """
-        return small_table(spark, map(self._row, self.answers), schema)
+        results = [F.when(F.col("report_key") == answer.question.key, answer.as_json()) for answer in self.answers]
+        return small_table(spark, map(self._row, self.answers), schema).withColumn("result_json", F.coalesce(*results))
 
     def _row(self, answer: Answer) -> tuple:
-        data_rows, extra_rows, *_ = (*map(len, answer.tables.values()), None, None)
-        sentence, result = (None, None) if answer.error else (answer.headline.sentence, json.dumps(answer.tables))
+        data_rows, extra_rows, *_ = (*(table.count for table in answer.tables.values()), None, None)
         question = answer.question
-        return question.key, self.total_jobs, data_rows, extra_rows, question.title, sentence, result, answer.error
-
-
-class _Inputs:
-    """What the questions read. Seven of their tables share one count of salaries, and so one scan."""
+        return question.key, self.total_jobs, data_rows, extra_rows, question.title, answer.sentence, None, answer.error
 
-    def __init__(self, postings: DataFrame, skills: DataFrame | None):
-        self.postings = postings
-        self.skills = skills
-        self._salaries: DataFrame | None = None
-        self._counting = threading.Lock()
 
-    @property
-    def salaries(self) -> DataFrame:
-        with self._counting:
-            if self._salaries is None:
-                facets = [facet for facet in FACETS if facet in self.postings.columns]
-                self._salaries = checkpoint(salary_counts(self.postings, *facets))
-            return self._salaries
-
-
-def _answer(question: Question, inputs: _Inputs) -> Answer:
-    if inputs.skills is None and any("skills" in table.inputs for table in question.tables):
-        return Answer(question, error="there is no skill table, and the postings have no skills_list")
+def _answer(question: Question, tallies: Tallies, strict: bool) -> Answer:
+    facts, last = question.facts(), question.tables[-1]
+    untold, tables = dict.fromkeys(facts, Fact()), {}
     try:
-        tables = {table.name: _fetch(table, inputs) for table in question.tables}
-        return Answer(question, tables, question.headline(tables[question.tables[-1].name]))
+        for table in question.tables:
+            rows = table.compute(*[tallies[name] for name in table.inputs])
+            tables[table.name] = AnswerTable(rows, table.order, facts if table is last else {})
     except Exception as failure:
         _log.exception("could not answer %s", question.key)
-        return Answer(question, error=f"{type(failure).__name__}: {failure}")
-
-
-def _fetch(table: Table, inputs: _Inputs) -> Rows:
-    result = table.compute(*[getattr(inputs, name) for name in table.inputs])
-    rows = collect_at_most(result.orderBy(*table.order), MAX_ANSWER_ROWS)
-    if rows is None:
-        raise ValueError(f"over {MAX_ANSWER_ROWS:,} rows don't fit a report; store {table.compute.__name__} as a table")
-    return rows
+        return Answer(question, untold, error=f"{type(failure).__name__}: {failure}")
+    return Answer(question, tables[last.name].facts if tables[last.name].count or not strict else untold, tables)

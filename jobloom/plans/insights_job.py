@@ -29,10 +29,10 @@ def run_insights(
 
 
 def write_report(
-    postings: DataFrame, skills: DataFrame | None, path: str, generated_at: datetime | None = None
+    postings: DataFrame, skills: DataFrame | None, path: str, generated_at: datetime | None = None, strict: bool = False
 ) -> InsightReport:
     """Answer the market questions for any postings, such as a dashboard selection, and store the report."""
-    report = InsightReport.of(postings, skills)
+    report = InsightReport.of(postings, skills, strict=strict)
     write_json(postings.sparkSession, path, report.document(generated_at or datetime.now()))
     return report
 

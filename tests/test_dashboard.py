@@ -9,12 +9,13 @@ from jobloom.dashboard.charts import CHARTS
 from jobloom.dashboard.sampling import stratified_sample
 from jobloom.dashboard.selections import restrict, skills_of
 from jobloom.insights.demand import top_skills_overall
+from jobloom.insights.sql import INSIGHT_HEADLINES
 from jobloom.rules import SALARY_BANDS
 from jobloom.schemas import FACETS
 from jobloom.sources.tables import read_table
 from tests.brute_force import grouped
 from tests.odd_tables import read_rows
-from tests.support import assert_same_rows, records, values
+from tests.support import assert_same_rows, duckdb_over, records, values
 
 
 def matches(posting, saved):
@@ -93,3 +94,21 @@ def test_the_sample_does_not_depend_on_row_order(spark, odd_dir):
     postings = read_table(spark, odd_dir, "archive_postings")
     shuffled = postings.repartition(5).sortWithinPartitions("salary_midpoint")
     assert values(stratified_sample(postings, 2), "job_id") == values(stratified_sample(shuffled, 2), "job_id")
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_each_filter_gets_the_headlines_of_its_own_postings(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = grouped(values(queries.filtered_insight_headlines(spark, data_dir)), lambda row: row[0])
+    postings, filters = (read_rows(data_dir, name) for name in ("archive_postings", "saved_filters"))
+    assert {saved["filter_id"]: 16 for saved in filters} == {key: len(rows) for key, rows in found.items()}
+    restricted = f"""
+        WITH archive_postings AS MATERIALIZED (FROM main.archive_postings WHERE job_id IN (SELECT unnest($jobs))),
+             archive_skills AS MATERIALIZED (FROM main.archive_skills SEMI JOIN archive_postings USING (job_id))
+        FROM ({INSIGHT_HEADLINES})
+    """
+    with duckdb_over(data_dir) as connection:
+        for saved in filters:
+            jobs = [posting["job_id"] for posting in postings if matches(posting, saved)]
+            expected = connection.execute(restricted, {"jobs": jobs}).fetchall()
+            assert_same_rows([row[1:] for row in found[saved["filter_id"]]], expected)
