@@ -6,10 +6,14 @@ the salaried postings that have those skills. A *seeker*, a posting without a sa
 with the fewest skills in each node it visits. Any other candidate there can be better only by sharing a further
 skill, so it will be met again in the node that adds this skill, and the seeker follows just those branches that
 could still improve its results.
+
+A long list of skills has too many branches. Such seekers meet candidates in MinHash bands instead, and get more bands
+until an exact search for a fixed random panel of them shows that little is left to gain.
 """
 
 from functools import reduce
 from itertools import count
+from statistics import fmean, stdev
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +21,14 @@ from pyspark.sql import functions as F
 from jobloom.operators.joins import join_lookup, join_skewed
 from jobloom.operators.ranking import top
 from jobloom.skills.vocabulary import skill_codes, skill_vocabulary
-from jobloom.sources.workspace import stage
+from jobloom.sources.workspace import Measured, measure, stage
 
 _SCORED_PER_NODE = 16
 
-# Seekers with more skills have too many branches. If they must be finished, they scan their first nodes whole.
+# Seekers with more skills have too many branches. If they must be finished, they go through MinHash bands.
 _LONGEST_BRANCHING = 16
+_FIRST_BANDS = 8
+_PANEL_SEEKERS = 64
 
 # ``size`` counts all of a posting's skills; ``codes`` lists those that some other job has too.
 _PROFILE = ("job_id", "market", "codes", "size")
@@ -33,7 +39,8 @@ def comparable_postings(postings: DataFrame, skills: DataFrame, k: int = 5, qual
     """For each posting without a salary, up to ``k`` salaried ones of its role and level, most similar skills first.
 
     The search ends once its bounds prove that the similarities found add up to at least ``quality`` times the
-    best possible sum. A quality of 1 gives the exact best matches.
+    best possible sum; for long lists, a panel shows this with a margin of three standard errors. A quality of 1 gives
+    the exact best matches.
     """
     profiles = stage(
         postings.dropna(subset=["role_category", "seniority"])
@@ -58,8 +65,9 @@ def comparable_postings(postings: DataFrame, skills: DataFrame, k: int = 5, qual
         if found >= quality * (found + possible_gain):
             return _ranked_matches(everyone)
         if not going_on:
-            scanned = _scan_whole(everyone.where(is_open), salaried, k)
-            return _ranked_matches(everyone.where(~is_open)).union(_ranked_matches(scanned))
+            settled = everyone.where(~is_open)
+            finished = _finish(everyone.where(is_open), salaried, k, quality, _total_similarity(settled, k))
+            return _ranked_matches(settled).union(_ranked_matches(finished))
         resting.append(searched.where(~goes_on))
         seekers = searched.where(goes_on)
 
@@ -114,15 +122,53 @@ def _visit(visits: DataFrame, entries: DataFrame, depth: int, k: int) -> DataFra
     deeper = F.when(F.size("shortlist") == width, F.transform(children, with_bound))
     merged = _merge(
         join_lookup(visits, shortlists, ["node"], "left"),
-        F.coalesce(F.zip_with("shortlist", F.transform("shortlist", _shared), _match), F.array()),
+        _shortlist_matches(),
         k,
         F.flatten(F.collect_list(deeper)).alias("branches"),
     )
     return merged.withColumn("branches", F.filter("branches", lambda branch: branch["bound"] > _to_beat(k)))
 
 
-def _scan_whole(seekers: DataFrame, salaried: DataFrame, k: int) -> DataFrame:
-    """Finish seekers exactly, with each candidate that shares a skill early enough in their list to win."""
+def _finish(seekers: DataFrame, salaried: DataFrame, k: int, quality: float, settled: float) -> DataFrame:
+    """Improve seekers with long lists until all similarities, ``settled`` included, reach the quality."""
+    size = seekers.count()
+    if size <= _PANEL_SEEKERS or (1 - quality) * _PANEL_SEEKERS <= 1:
+        return _search_exactly(seekers, salaried, k)
+    panel = stage(seekers.orderBy(F.xxhash64("job_id")).limit(_PANEL_SEEKERS))
+    ideal = dict(_search_exactly(panel, salaried, k).select("job_id", _similarity_sum(k)).collect())
+    markets = measure(salaried.groupBy("market").count())
+    bands = range(_FIRST_BANDS)
+    while True:
+        seekers = stage(_search_bands(seekers, salaried, markets, bands, k))
+        reached = seekers.where(F.col("job_id").isin(*ideal)).select("job_id", _similarity_sum(k)).collect()
+        gaps = [ideal[job_id] - similarity for job_id, similarity in reached]
+        missing = size * (fmean(gaps) + 3 * stdev(gaps) / len(gaps) ** 0.5)
+        found = settled + _total_similarity(seekers, k)
+        if found >= quality * (found + missing):
+            return seekers
+        bands = range(bands.stop, 2 * bands.stop)
+
+
+def _search_bands(seekers: DataFrame, salaried: DataFrame, markets: Measured, bands: range, k: int) -> DataFrame:
+    """Score, in each band, a few candidates whose lowest-hashing skills are the seeker's.
+
+    The bands take turns at how many skills must agree, up to what the size of the market can use.
+    """
+
+    def placed(profiles: DataFrame) -> DataFrame:
+        band = F.col("band")
+        depth = band % F.greatest(F.ceil(F.log2(F.col("count") / _SCORED_PER_NODE) / 2), F.lit(1)) + 1
+        lowest = F.slice(F.sort_array(F.transform("codes", lambda code: F.xxhash64(code, band))), 1, depth)
+        banded = join_lookup(profiles, markets, ["market"]).withColumn("band", F.explode(F.lit(list(bands))))
+        return banded.withColumn("node", F.xxhash64("market", lowest))
+
+    drawn = top(placed(salaried), max(_SCORED_PER_NODE, k), F.xxhash64("job_id", "band"), by=["node"])
+    shortlists = drawn.groupBy("node").agg(F.collect_list(_candidate()).alias("shortlist"))
+    return _merge(join_lookup(placed(seekers), shortlists, ["node"], "left"), _shortlist_matches(), k)
+
+
+def _search_exactly(seekers: DataFrame, salaried: DataFrame, k: int) -> DataFrame:
+    """Compare a few seekers with each candidate that shares a skill early enough in their list to win."""
     probes = seekers.select(*_PROFILE, "best", F.posexplode("codes").alias("skipped", "code"))
     probes = probes.where((F.size("codes") - F.col("skipped")) / F.col("size") >= _to_beat(k))
     holders = salaried.select("market", F.explode("codes").alias("code"), _candidate().alias("candidate"))
@@ -137,6 +183,10 @@ def _candidate() -> Column:
     return F.struct(*_PROFILE, "salary_midpoint")
 
 
+def _shortlist_matches() -> Column:
+    return F.coalesce(F.zip_with("shortlist", F.transform("shortlist", _shared), _match), F.array())
+
+
 def _shared(candidate: Column) -> Column:
     return F.size(F.array_intersect("codes", candidate["codes"]))
 
@@ -162,6 +212,14 @@ def _merge(rows: DataFrame, matches: Column, k: int, *others: Column) -> DataFra
     return rows.groupBy(*_PROFILE).agg(best.alias("best"), *others)
 
 
+def _similarity_sum(k: int) -> Column:
+    return sum(_to_beat(rank) for rank in range(1, k + 1))
+
+
+def _total_similarity(seekers: DataFrame, k: int) -> float:
+    return seekers.agg(F.zeroifnull(F.sum(_similarity_sum(k)))).first()[0]
+
+
 def _progress(k: int) -> list[Column]:
     """The sum of the similarities found, and the most that following all open branches could add to it."""
     found = [_to_beat(rank) for rank in range(1, k + 1)]

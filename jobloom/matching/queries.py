@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.cleaning.duplicates import deduplicate
+from jobloom.cleaning.duplicates import deduplicate_wide
 from jobloom.matching import clusters, comparables, listings, reposts
 from jobloom.sources.tables import read_archive, read_table
 
@@ -29,7 +29,7 @@ def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reworded_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First sightings that only reword an earlier advert of the same employer and location."""
-    return reposts.reworded_reposts(deduplicate(_raw(spark, data_dir)))
+    return reposts.reworded_reposts(deduplicate_wide(_raw(spark, data_dir)))
 
 
 def comparable_postings(spark: SparkSession, data_dir: str) -> DataFrame:

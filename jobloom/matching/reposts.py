@@ -1,15 +1,20 @@
-"""Adverts that repeat an earlier one in slightly different words."""
+"""Adverts that repeat an earlier one in slightly different words.
+
+The search is exact, by the prefix, length and positional filters of Xiao, Wang, Lin and Yu (WWW 2008). Within a site,
+an employer at one location, phrases are ordered rarest first. If a phrase is the first that two adverts share, they
+can share no more than each has *left* from that phrase on. Adverts with the same phrase, size and number left form a
+*shelf*, and the filters are applied to pairs of shelves. Adverts that share only boilerplate thus never meet.
+"""
 
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.standardize import normalize_strings
 from jobloom.functions.text import words
-from jobloom.matching.minhash import band_keys
-from jobloom.operators.joins import join_lookup
+from jobloom.operators.joins import join_lookup, join_skewed
 from jobloom.operators.projection import with_computed
 from jobloom.operators.ranking import first_per_key
 from jobloom.operators.timeline import Timeline
@@ -18,29 +23,28 @@ from jobloom.sources.workspace import checkpoint, measure, stage
 _SITE = ["company", "location"]
 _PHRASE_WORDS = 3
 
-# The most adverts of a site that simply share one bucket, and the most hashes in a band at any larger site.
-_FEW_ADVERTS = 8
-_LONGEST_BAND = 12
+# Each pass looks this many times further into a shelf than the one before.
+_REACH_GROWTH = 8
 
-# Each pass looks this many times further back than the one before.
-_REACH_GROWTH = 16
+# Bounds are relaxed by this much, so that rounding cannot rule out a pair right at the threshold.
+_SLACK = 1e-9
 
 
-def reworded_reposts(postings: DataFrame, threshold: float = 0.7, miss_rate: float = 0.01) -> DataFrame:
+def reworded_reposts(postings: DataFrame, threshold: float = 0.7) -> DataFrame:
     """For each posting that rewords an earlier one of its company and location: such a posting, and how similar.
 
-    Similarity is the exact Jaccard index of the whole descriptions' three-word phrases. Adverts meet only in
-    MinHash buckets, where a pair right at the threshold is missed at ``miss_rate``, and closer pairs more rarely.
-    In its buckets an advert looks back over ever more predecessors until one matches or none is left. A large
-    family of near-copies thus costs a few comparisons per member, and no predecessor is ruled out unseen.
+    Similarity is the exact Jaccard index of the whole descriptions' three-word phrases, and no repost is missed. An
+    advert tries ever more of the earlier adverts that the filters leave, until one matches or none remains. A large
+    family of near-copies thus costs a few comparisons per member.
     """
     adverts = stage(_with_phrases(postings))
     wordings = adverts.groupBy(*_SITE, "wording").agg(F.min("seq").alias("earlier_seq"), F.count("*").alias("uses"))
     marked = join_lookup(adverts, wordings.where("uses > 1").drop("uses"), [*_SITE, "wording"], "left")
     is_copy = F.coalesce(F.col("seq") > F.col("earlier_seq"), F.lit(False))
     copies = marked.where(is_copy).select("seq", "earlier_seq", F.lit(1.0).alias("similarity"))
-    members = _bucket_members(marked.where(~is_copy), threshold, miss_rate)
-    return reduce(DataFrame.union, _look_back(members, adverts, threshold), copies)
+    busy_sites = wordings.groupBy(*_SITE).count().where("count > 1")
+    varied = join_lookup(marked.where(~is_copy), busy_sites, _SITE, "left_semi")
+    return reduce(DataFrame.union, _search(_shelved(varied, threshold), adverts, threshold), copies)
 
 
 def _with_phrases(postings: DataFrame) -> DataFrame:
@@ -56,54 +60,49 @@ def _with_phrases(postings: DataFrame) -> DataFrame:
     return worded.select("seq", *_SITE, phrases.alias("phrases"), F.xxhash64("words").alias("wording"))
 
 
-def _bucket_members(adverts: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each advert's shared buckets, with its ``place`` in each by arrival, from 0, and the advert just before it.
-
-    An employer's adverts share boilerplate, so the more it has at a location, the longer their bands are.
-    """
-    band_size = F.least(F.log(4.0, "count").cast("int"), F.lit(_LONGEST_BAND))
-    sites = adverts.groupBy(*_SITE).count().where("count > 1")
-    sites = sites.withColumn("band_size", F.when(F.col("count") > _FEW_ADVERTS, band_size).otherwise(0))
-    keys = band_keys(F.col("phrases"), F.col("band_size"), threshold, miss_rate)
+def _shelved(adverts: DataFrame, threshold: float) -> DataFrame:
+    """Each advert's ``shelf`` for every phrase that it could share first with a match, and its ``place`` there."""
+    uses = adverts.select("seq", *_SITE, F.size("phrases").alias("size"), "phrases")
+    uses = uses.withColumn("phrase", F.explode("phrases"))
+    uses = uses.select("seq", "size", F.xxhash64(*_SITE, "phrase").alias("phrase"))
+    shared = measure(uses.groupBy("phrase").count().where("count > 1"))
+    left = F.row_number().over(Window.partitionBy("seq").orderBy(F.desc("count"), "phrase"))
     members = (
-        join_lookup(adverts, sites, _SITE)
-        .select("seq", F.xxhash64(*_SITE).alias("site"), F.explode(keys).alias("key"))
-        .select("seq", F.xxhash64("site", "key").alias("bucket"))
-    )
-    queue = (
-        Timeline.of(members, ["bucket"], ["seq"])
-        .with_total_before("place", F.lit(1))
-        .with_previous("earlier_seq", F.col("seq"))
-        .with_next("later_seq", F.col("seq"))
+        join_lookup(uses, shared, ["phrase"], key_counts=shared.rows)
+        .select("seq", "phrase", "size", left.alias("left"))
+        .where(F.col("left") >= threshold * F.col("size") - _SLACK)
+        .withColumn("shelf", F.xxhash64("phrase", "size", "left"))
     )
-    return checkpoint(queue.rows.where("place > 0 OR later_seq IS NOT NULL").drop("later_seq"))
+    return stage(Timeline.of(members, ["shelf"], ["seq"]).with_total_before("place", F.lit(1)).rows)
 
 
-def _look_back(members: DataFrame, adverts: DataFrame, threshold: float) -> Iterator[DataFrame]:
-    """The matches of each pass. An advert stops searching at its first match, or at the start of its buckets."""
-    searching, looked = members.where("place > 0"), 1
-    candidates = searching.select("seq", "earlier_seq").distinct()
+def _visits(members: DataFrame, threshold: float) -> DataFrame:
+    """Each advert with the shelves whose adverts could share enough phrases with it and are not all later."""
+    shelves = members.where("place = 0").select("phrase", "shelf", "size", "left", F.col("seq").alias("first_seq"))
+    own = shelves.selectExpr("phrase", "shelf AS own_shelf", "size AS own_size", "left AS own_left")
+    needed = threshold / (1 + threshold) * (F.col("size") + F.col("own_size"))
+    fitting = join_skewed(own, shelves, ["phrase"]).where(F.least("left", "own_left") >= needed - _SLACK)
+    visitors = members.selectExpr("seq", "shelf AS own_shelf")
+    visits = join_lookup(visitors, fitting.select("own_shelf", "shelf", "first_seq"), ["own_shelf"])
+    return visits.where("first_seq < seq").select("seq", "shelf")
+
+
+def _search(members: DataFrame, adverts: DataFrame, threshold: float) -> Iterator[DataFrame]:
+    """The matches of each pass. A visit ends at the advert's first match, or where the shelf's adverts are later."""
+    visits, tried, start, end = _visits(members, threshold), [], 0, 2
     while True:
-        matches = checkpoint(_verified(candidates, adverts, threshold))
+        in_reach = members.where(F.col("place").between(start, end - 1))
+        met = join_lookup(visits, in_reach.selectExpr("shelf", "place", "seq AS earlier_seq"), ["shelf"])
+        met = stage(met.where("earlier_seq < seq"))
+        pairs = met.select("seq", "earlier_seq").distinct()
+        untried = reduce(lambda new, old: new.join(old, pairs.columns, "left_anti"), tried, pairs)
+        matches = checkpoint(_verified(untried, adverts, threshold))
         yield matches
-        unmatched = measure(searching.where(F.col("place") > looked).join(matches, "seq", "left_anti"), stage)
-        if not unmatched.count:
+        unfinished = met.where(F.col("place") == end - 1).join(matches, "seq", "left_anti")
+        remaining = measure(unfinished.select("seq", "shelf"), stage)
+        if not remaining.count:
             return
-        searching = unmatched.rows
-        candidates = _predecessors(searching, members, looked, looked * _REACH_GROWTH)
-        looked *= _REACH_GROWTH
-
-
-def _predecessors(searching: DataFrame, members: DataFrame, looked: int, reach: int) -> DataFrame:
-    """The adverts that stand more than ``looked`` and at most ``reach`` places before a searching one."""
-    places = F.sequence(F.greatest(F.col("place") - reach, F.lit(0)), F.col("place") - looked - 1)
-    return (
-        searching.withColumn("place", F.explode(places))
-        .drop("earlier_seq")
-        .join(members.select("bucket", "place", F.col("seq").alias("earlier_seq")), ["bucket", "place"])
-        .select("seq", "earlier_seq")
-        .distinct()
-    )
+        visits, tried, start, end = remaining.rows, [*tried, pairs], end, end * _REACH_GROWTH
 
 
 def _verified(candidates: DataFrame, adverts: DataFrame, threshold: float) -> DataFrame:

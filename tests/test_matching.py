@@ -1,4 +1,3 @@
-import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -6,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from jobloom.cleaning.sql import STANDARDIZE_POSTINGS
-from jobloom.matching import queries
+from jobloom.matching import comparables, queries, reposts
 from jobloom.matching.comparables import comparable_postings
 from jobloom.matching.reposts import reworded_reposts
 from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, RAW_POSTINGS
@@ -30,9 +29,9 @@ def assert_finds_the_reposts(result, postings):
         for earlier, later in combinations(group, 2)
         if (similarity := jaccard(adverts[earlier][1], adverts[later][1])) >= 0.7
     }
-    reposts, found = {later for later, _ in similar}, values(result)
+    found = values(result)
     assert all(similar[seq, earlier] == pytest.approx(similarity) for seq, earlier, similarity in found)
-    assert len(found) == len({seq for seq, _, _ in found}) >= len(reposts) - math.ceil(0.05 * len(reposts)) > 0
+    assert [seq for seq, _, _ in found] == sorted({later for later, _ in similar}) != []
 
 
 def assert_good_comparables(result, postings, skill_rows, quality):
@@ -87,16 +86,31 @@ def test_reposts_equal_comparing_all_adverts_of_a_place(spark, data_dir):
     assert_finds_the_reposts(queries.reworded_reposts(spark, data_dir), postings)
 
 
-def test_reposts_are_found_behind_many_adverts_with_the_same_boilerplate(spark):
+def counting_rows(monkeypatch, module, function):
+    """A list that receives the number of rows that each call of the function is given."""
+    real, counts = getattr(module, function), []
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return real(rows, *arguments)
+
+    monkeypatch.setattr(module, function, counting)
+    return counts
+
+
+@pytest.mark.parametrize("adverts, own_words", [(300, 10), (600, 10), (600, 3)])
+def test_shared_boilerplate_and_large_families_cost_a_few_pairs_per_advert(spark, monkeypatch, adverts, own_words):
     # Made-up adverts: all share 40 words, and each of the last 100 rewords one of the first 100.
     boilerplate = [f"word{n}" for n in range(40)]
-    texts = [boilerplate + [f"own{advert}x{n}" for n in range(10)] for advert in range(400)]
+    texts = [boilerplate + [f"own{advert}x{n}" for n in range(own_words)] for advert in range(adverts - 100)]
     texts += [words[:-7] + [f"new{advert}x{n}" for n in range(7)] for advert, words in enumerate(texts[:100])]
     postings = [
         {"seq": seq, "company": "Bigfold", "location": "Oakby", "description_snippet": " ".join(words)}
         for seq, words in enumerate(texts)
     ]
+    verified = counting_rows(monkeypatch, reposts, "_verified")
     assert_finds_the_reposts(reworded_reposts(table_of(spark, RAW_POSTINGS, postings)), postings)
+    assert sum(verified) <= 2 * adverts
 
 
 def test_comparables_come_close_to_the_best(spark, data_dir):
@@ -122,3 +136,14 @@ def test_comparables_can_be_exact_even_in_one_crowded_market_with_long_lists(spa
     ]
     tables = table_of(spark, ARCHIVE_POSTINGS, postings), table_of(spark, ARCHIVE_SKILLS, skills)
     assert_good_comparables(comparable_postings(*tables, quality=1.0), postings, skills, quality=1 - 1e-12)
+
+
+def test_long_lists_in_one_market_meet_a_bounded_number_of_candidates(spark, monkeypatch):
+    rng, size, market = random.Random(7), 2000, {"role_category": "Data", "seniority": "Senior"}
+    postings = [market | {"job_id": f"job-{n}", "salary_midpoint": 5e4 + n if n % 5 else None} for n in range(size)]
+    skills = [{"job_id": f"job-{n}", "skill": f"skill {s}"} for n in range(size) for s in rng.sample(range(200), 20)]
+    searched_exactly = counting_rows(monkeypatch, comparables, "_search_exactly")
+    shortlists = counting_rows(monkeypatch, comparables, "_merge")
+    tables = table_of(spark, ARCHIVE_POSTINGS, postings), table_of(spark, ARCHIVE_SKILLS, skills)
+    assert_good_comparables(comparable_postings(*tables), postings, skills, quality=0.9)
+    assert searched_exactly == [64] and sum(shortlists) <= 12 * size
