@@ -1,25 +1,22 @@
 """Which skills an employer will ask for next, judging by what employers with similar skills ask for.
 
-The model is EASE (Steck, WWW 2019): each of the most widespread skills is predicted from the others by ridge
-regression, all in one matrix inverse. Its size is fixed, and Spark supplies the counts that it needs. Rarer skills
-are too thin to model; they follow the modelled ones, the more widespread first.
+Every company with a skill casts one vote, split evenly between its other skills. One skill *leads* to another as far as
+it sends more votes there than the other's popularity explains. All skills take part, however rare; the model stays
+sparse because most pairs are within chance. A skill's score is its popularity plus the leads from the company's skills.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.cooccurrence import count_together
-from jobloom.operators.joins import join_lookup
-from jobloom.shipping import ship_with_tasks
+from jobloom.operators.joins import join_lookup, join_skewed
+from jobloom.operators.ranking import top
 from jobloom.skills.postings import with_posting_columns
 from jobloom.skills.vocabulary import skill_codes, skill_vocabulary
-from jobloom.sources.workspace import checkpoint
+from jobloom.sources.workspace import checkpoint, measure
 
-ship_with_tasks(__name__)
-
-_PICKS = "array<struct<code: int, score: double>>"
+# A skill's leads are damped as if this many more companies had it and voted by popularity.
+_PRIOR_COMPANIES = 10
 
 
 def employer_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
@@ -32,69 +29,43 @@ class SkillAdoption:
 
     def __init__(self, known: DataFrame, k: int = 5):
         known = checkpoint(known)
-        self._vocabulary = skill_vocabulary(known)
-        self._skills = self._vocabulary.rows.count()
-        self._companies = checkpoint(skill_codes(known, self._vocabulary, "company"))
+        vocabulary = skill_vocabulary(known)
+        holders = known.groupBy("skill").agg(F.count("*").alias("holders"))
+        popularity = F.col("holders") / max(known.count(), 1)
+        self._skills = measure(vocabulary.rows.join(holders, "skill").withColumn("popularity", popularity))
+        self._companies = checkpoint(skill_codes(known, vocabulary, "company"))
         self._k = k
 
-    def recommend(self, modelled_skills: int = 256, penalty: float = 300.0) -> DataFrame:
+    def recommend(self, lead_weight: float = 8.0) -> DataFrame:
         """The model's choice: ``company``, ``rank``, ``skill`` and a ``score`` that never rises with rank."""
-        size, k = min(modelled_skills, self._skills), self._k
-        weights = _regressions(self._gram(size), self._companies.count(), penalty)
-
-        def best_missing(codes: pa.Array) -> pa.Array:
-            return _best_missing(codes, weights, k)
-
-        modelled = F.arrow_udf(best_missing, _PICKS)("codes")
-        return self._listed(self._companies.withColumn("picks", modelled), first_unmodelled=size)
+        held = self._companies.select("company", "size", F.explode("codes").alias("source"))
+        lead = lead_weight * F.col("strength") / F.col("size")
+        led = join_skewed(held, self._leads(), ["source"]).select("company", "code", lead.alias("lead"))
+        offers = led.union(self._widespread_offers()).groupBy("company", "code").agg(F.sum("lead").alias("lead"))
+        return self._best(offers.join(held.withColumnRenamed("source", "code"), ["company", "code"], "left_anti"))
 
     def most_widespread(self) -> DataFrame:
         """The choice to beat: the skills a company lacks that the most companies have."""
-        nothing = F.array().cast(_PICKS)
-        return self._listed(self._companies.withColumn("picks", nothing), first_unmodelled=0)
-
-    def _gram(self, size: int) -> np.ndarray:
-        """How many companies have each two of the ``size`` most widespread skills."""
-        modelled = F.filter("codes", lambda code: code < size)
-        lists = self._companies.select(modelled.alias("items"), F.lit(1).alias("weight"))
-        singles = lists.select(F.explode("items").alias("code")).groupBy("code").count()
-        cells = count_together(lists).union(singles.select("code", "code", "count")).toArrow()
-        first, second, companies = (values.to_numpy() for values in cells.columns)
-        gram = np.zeros((size, size))
-        gram[first, second] = gram[second, first] = companies
-        return gram
-
-    def _listed(self, companies: DataFrame, first_unmodelled: int) -> DataFrame:
-        """Fill each company's ``picks`` up to ``k`` with the first further skills that it lacks, and name them."""
-        in_reach = F.sequence(F.lit(first_unmodelled), F.size("codes") + first_unmodelled + self._k)
-        lowest = F.least(F.array_min("picks.score"), F.lit(0.0)).alias("score")
-        further = F.transform(F.array_except(in_reach, "codes"), lambda code: F.struct(code.alias("code"), lowest))
-        topped_up = F.slice(F.concat("picks", further), 1, self._k)
-        filled = F.when(F.size("picks") < self._k, topped_up).otherwise(F.col("picks"))
-        picks = companies.select("company", F.posexplode(filled).alias("place", "pick"))
-        ranked = picks.select("company", (F.col("place") + 1).alias("rank"), "pick.*")
-        return join_lookup(ranked, self._vocabulary, ["code"]).select("company", "rank", "skill", "score")
-
-
-def _regressions(gram: np.ndarray, companies: int, penalty: float) -> np.ndarray:
-    """Column ``j`` predicts skill ``j`` from the other skills; the last row holds the intercepts."""
-    shares = np.diag(gram) / max(companies, 1)
-    # Not np.linalg.inv: some OpenBLAS builds deadlock in it once the process has forked, as PySpark has.
-    variances, axes = np.linalg.eigh(gram - companies * np.outer(shares, shares))
-    precision = axes / (variances + penalty) @ axes.T
-    weights = np.eye(len(gram)) - precision / np.diag(precision)
-    return np.vstack([weights, shares - shares @ weights])
-
-
-def _best_missing(codes: pa.Array, weights: np.ndarray, k: int) -> pa.Array:
-    """For each company of a batch, up to ``k`` modelled skills that it lacks, highest score first."""
-    size = weights.shape[1]
-    company, code = codes.value_parent_indices().to_numpy(), codes.flatten().to_numpy()
-    has = np.zeros((len(codes), size), bool)
-    has[company[code < size], code[code < size]] = True
-    scores = np.where(has, -np.inf, has @ weights[:-1] + weights[-1])
-    picks = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    picked_scores = np.take_along_axis(scores, picks, axis=1)
-    missing = np.isfinite(picked_scores)
-    entries = pa.StructArray.from_arrays([picks[missing].astype(np.int32), picked_scores[missing]], ["code", "score"])
-    return pa.ListArray.from_arrays(np.append(0, missing.sum(axis=1).cumsum()).astype(np.int32), entries)
+        return self._best(self._widespread_offers())
+
+    def _leads(self) -> DataFrame:
+        """The ``strength`` of each lead from ``source`` to ``code``: its share of votes beyond chance."""
+        ballots = self._companies.where("size > 1").selectExpr("codes AS items", "1 / (size - 1) AS weight")
+        votes = count_together(ballots).selectExpr("stack(2, first, second, second, first) AS (source, code)", "weight")
+        sources = self._skills.rows.select(F.col("code").alias("source"), F.col("holders").alias("voters"))
+        described = join_lookup(join_lookup(votes, sources, ["source"]), self._skills, ["code"])
+        expected = F.col("voters") * F.col("popularity")
+        surplus = F.col("weight") - expected - F.sqrt(expected + 1 / _PRIOR_COMPANIES)
+        strength = surplus / (F.col("voters") + _PRIOR_COMPANIES)
+        return described.where(surplus > 0).select("source", "code", strength.alias("strength"))
+
+    def _widespread_offers(self) -> DataFrame:
+        """The first ``k`` skills that each company lacks. No other skill without a lead can score higher."""
+        lacking = F.array_except(F.sequence(F.lit(0), F.size("codes") + self._k), "codes")
+        code = F.explode(F.slice(lacking, 1, self._k))
+        return self._companies.select("company", code.alias("code"), F.lit(0.0).alias("lead"))
+
+    def _best(self, offers: DataFrame) -> DataFrame:
+        scored = join_lookup(offers, self._skills, ["code"]).withColumn("score", F.col("popularity") + F.col("lead"))
+        best = top(scored, self._k, F.desc("score"), "code", by=["company"])
+        return best.select("company", "rank", "skill", "score")

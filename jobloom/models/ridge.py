@@ -2,6 +2,7 @@
 
 With such features the normal equations consist of counts: how many rows have a feature, and how many have two.
 Spark takes them in one pass however many rows there are; solving them involves only the model's own dimensions.
+Counts that are measured to be small are solved in memory, and any others by the same iteration over tables.
 """
 
 from collections.abc import Callable
@@ -9,19 +10,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobloom.operators.cooccurrence import count_together
-from jobloom.operators.joins import join_lookup
+from jobloom.operators.joins import hot_keys, join_salted
 from jobloom.session import broadcast_bytes
-from jobloom.sources.workspace import checkpoint, measure
+from jobloom.sources.workspace import checkpoint, discard, measure, stage
 
-MAX_FEATURES = 2_000_000
 _PRECISION = 1e-12
 
-# The pair counts are held once, and not by every executor, so they may be this many times a broadcast's size.
-_IN_MEMORY_BROADCASTS = 8
+# The counts are held once, and not by every executor, so they may be this many times a broadcast's size.
+_IN_MEMORY_BROADCASTS = 4
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -43,40 +43,53 @@ def fit_ridge(rows: DataFrame, penalty: float = 1.0) -> RidgeFit:
         .groupBy("feature")
         .agg(F.count("*").alias("count"), F.sum(F.col("label") - mean_label).alias("excess"))
     )
-    if singles.count > MAX_FEATURES:
-        raise ValueError(f"a linear model takes at most {MAX_FEATURES:,} features, not {singles.count:,}")
-    features, counts, excess = (values.to_numpy() for values in singles.rows.toArrow().sort_by("feature").columns)
-    off_diagonal = _pair_product(count_together(rows.withColumn("weight", F.lit(1))), features)
+    pairs = measure(count_together(rows.withColumn("weight", F.lit(1))))
+    fits = singles.bytes + pairs.bytes <= _IN_MEMORY_BROADCASTS * broadcast_bytes(rows.sparkSession)
+    weights, weighted_count = (_solve_in_memory if fits else _solve_in_tables)(singles.rows, pairs.rows, total, penalty)
+    return RidgeFit(float(mean_label - weighted_count / total), weights)
 
-    def centred_gram(vector: np.ndarray) -> np.ndarray:
-        return off_diagonal(vector) + (counts + penalty) * vector - counts * (counts @ vector / total)
-
-    weights = _conjugate_gradient(centred_gram, excess, counts * (1 - counts / total) + penalty)
-    table = rows.sparkSession.createDataFrame(pa.table({"feature": features, "weight": weights}))
-    return RidgeFit(float(mean_label - counts @ weights / total), table)
 
+def _solve_in_memory(singles: DataFrame, pairs: DataFrame, total: int, penalty: float) -> tuple[DataFrame, float]:
+    """The weights, and the sum of each weight times its feature's count."""
+    features, counts, excess = (values.to_numpy() for values in singles.toArrow().sort_by("feature").columns)
+    first, second, shared = (values.to_numpy() for values in pairs.toArrow().columns)
+    row, column = np.searchsorted(features, first), np.searchsorted(features, second)
 
-def _pair_product(pair_counts: DataFrame, features: np.ndarray) -> Product:
-    """Multiplication by the matrix of pair counts: in memory if that is measured to be small, else as a Spark job."""
-    pairs = measure(pair_counts)
+    def centred_gram(vector: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(at, shared * vector[other], len(features)) for at, other in ((row, column), (column, row))]
+        return sum(sums) + (counts + penalty) * vector - counts * (counts @ vector / total)
 
-    def summed(positions: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        return np.bincount(positions, terms, len(features))
+    weights = _conjugate_gradient(centred_gram, excess, counts * (1 - counts / total) + penalty)
+    return singles.sparkSession.createDataFrame(pa.table({"feature": features, "weight": weights})), counts @ weights
 
-    if pairs.bytes <= _IN_MEMORY_BROADCASTS * broadcast_bytes(pair_counts.sparkSession):
-        first, second, counts = (values.to_numpy() for values in pairs.rows.toArrow().columns)
-        row, column = np.searchsorted(features, first), np.searchsorted(features, second)
-        return lambda vector: summed(row, counts * vector[column]) + summed(column, counts * vector[row])
 
-    cells = pairs.rows.union(pairs.rows.select("second", "first", "weight"))
+def _solve_in_tables(singles: DataFrame, pairs: DataFrame, total: int, penalty: float) -> tuple[DataFrame, float]:
+    """The same iteration with every vector as a column of one table, so that only its sums reach the application."""
+    count, weight, residual, direction = map(F.col, ("count", "weight", "residual", "direction"))
+    preconditioned = residual / (count * (1 - count / total) + penalty)
+    cells = pairs.union(pairs.select("second", "first", "weight")).toDF("feature", "other", "shared")
+    hot = hot_keys(cells, ["other"])
 
-    def distributed(vector: np.ndarray) -> np.ndarray:
-        entries = cells.sparkSession.createDataFrame(pa.table({"second": features, "entry": vector}))
-        sums = join_lookup(cells, entries, ["second"]).groupBy("first").agg(F.sum(F.col("weight") * F.col("entry")))
-        ids, terms = (values.to_numpy() for values in sums.toArrow().columns)
-        return summed(np.searchsorted(features, ids), terms)
+    def sums(table: DataFrame, *terms: Column) -> Row:
+        return table.agg(*[F.zeroifnull(F.sum(term)) for term in terms]).first()
 
-    return distributed
+    stored = stage(singles.select("feature", "count", F.lit(0.0).alias("weight"), F.col("excess").alias("residual")))
+    state = stored.withColumn("direction", preconditioned)
+    error = first_error = sums(state, residual * preconditioned)[0]
+    while error > _PRECISION**2 * first_error:
+        terms = join_salted(cells, state.select(F.col("feature").alias("other"), "direction"), ["other"], hot)
+        spread = terms.groupBy("feature").agg(F.sum(F.col("shared") * direction).alias("spread"))
+        previous, stored = stored, stage(state.join(spread, "feature", "left"))
+        discard(previous)
+        image = F.zeroifnull("spread") + (count + penalty) * direction
+        mass, curvature = sums(stored, count * direction, direction * image)
+        stride = error / (curvature - mass * mass / total)
+        state = stored.withColumns(
+            {"weight": weight + stride * direction, "residual": residual - stride * (image - count * (mass / total))}
+        )
+        last_error, error = error, sums(state, residual * preconditioned)[0]
+        state = state.withColumn("direction", preconditioned + error / last_error * direction).drop("spread")
+    return state.select("feature", "weight"), sums(state, count * weight)[0]
 
 
 def _conjugate_gradient(multiply: Product, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:

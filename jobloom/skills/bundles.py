@@ -1,7 +1,7 @@
 """Sets of skills that many jobs ask for in full, found size by size (Apriori).
 
-Each size is one pass over the jobs, in which a job's frequent sets are extended by its later skills and counted
-inside the task. Only the counts are shuffled. FP-growth would instead gather a tree of all jobs that share a
+Jobs with equal skills are merged. For each size, their stored frequent sets are extended by their later skills and
+counted inside the task, so only counts are shuffled. FP-growth would instead gather a tree of all jobs that share a
 skill in one task's memory.
 """
 
@@ -13,28 +13,27 @@ from pyspark.sql import functions as F
 from jobloom.operators.joins import join_lookup
 from jobloom.rules import MIN_SKILL_POSTINGS
 from jobloom.skills.network import common_skills, skill_lists
-from jobloom.sources.workspace import checkpoint, measure, stage
+from jobloom.sources.workspace import discard, measure, stage
 
 
 def frequent_skill_sets(skills: DataFrame, min_jobs: int = MIN_SKILL_POSTINGS, one_in: int = 200) -> DataFrame:
     """Every set of two or more skills that at least ``min_jobs`` jobs, and one job in ``one_in``, ask for."""
     jobs = skills.select("job_id").distinct().count()
     needed = max(min_jobs, -(-jobs // one_in))
-    lists = checkpoint(skill_lists(skills, common_skills(skills, needed)).select("items"))
+    lists = skill_lists(skills, common_skills(skills, needed)).groupBy("items").agg(F.count("*").alias("jobs"))
 
-    # A row of ``held`` is a job and one of its frequent sets, which ends at ``position`` in the job's list.
-    held = lists.select("items", F.posexplode("items").alias("position", "skill"))
-    held = held.withColumn("skills", F.array("skill"))
+    # A row of ``held`` is a frequent set, the skills that follow it in a list, and the number of jobs with that list.
+    held = stage(_extended(lists.withColumn("skills", F.array().cast("array<string>"))))
     levels = []
-    while not levels or levels[-1].count:
-        later = F.sequence(F.col("position") + 1, F.size("items") - 1)
-        grown = (
-            held.where(F.col("position") < F.size("items") - 1)
-            .withColumn("position", F.explode(later))
-            .withColumn("skills", F.array_append("skills", F.get("items", "position")))
-        )
-        levels.append(measure(grown.groupBy("skills").count().where(F.col("count") >= needed), stage))
-        held = join_lookup(grown, levels[-1], ["skills"], "left_semi")
+    while True:
+        grown = _extended(held)
+        counts = grown.groupBy("skills").agg(F.sum("jobs").alias("count"))
+        levels.append(measure(counts.where(F.col("count") >= needed), stage))
+        if not levels[-1].count:
+            break
+        can_grow = grown.where(F.size("items") > 0)
+        smaller, held = held, stage(join_lookup(can_grow, levels[-1], ["skills"], "left_semi"))
+        discard(smaller)
 
     return reduce(DataFrame.union, [level.rows for level in levels]).select(
         "skills",
@@ -42,3 +41,10 @@ def frequent_skill_sets(skills: DataFrame, min_jobs: int = MIN_SKILL_POSTINGS, o
         F.col("count").alias("job_count"),
         (F.col("count") / jobs).alias("support"),
     )
+
+
+def _extended(held: DataFrame) -> DataFrame:
+    """Move each of ``items`` in turn into ``skills``, keeping the items after it."""
+    chosen = held.select("*", F.posexplode("items").alias("position", "skill"))
+    later = F.slice("items", F.col("position") + 2, F.size("items"))
+    return chosen.select(F.array_append("skills", F.col("skill")).alias("skills"), later.alias("items"), "jobs")

@@ -158,19 +158,22 @@ def test_recommendations_beat_the_most_widespread_skills(spark, large_dir, tmp_p
     assert run.quality == hits and hits["model_hits"] > hits["baseline_hits"]
 
 
-def test_a_company_with_all_modelled_skills_is_offered_rarer_ones(spark):
-    known = [
-        (company, skill)
-        for company, skills in {"big": "abcde", "mid": "abf", "small": "ag"}.items()
-        for skill in skills
-    ]
-    offered = SkillAdoption(small_table(spark, known, "company string, skill string")).recommend(modelled_skills=2)
-    lists = grouped(values(offered), lambda row: row[0])
-    assert {company: "".join(row[2] for row in rows) for company, rows in lists.items()} == {
-        "big": "fg",
-        "mid": "cdeg",
-        "small": "bcdef",
-    }
+def recommendations(spark, skills_by_company):
+    known = [(company, skill) for company, skills in skills_by_company.items() for skill in skills]
+    offered = SkillAdoption(small_table(spark, known, "company string, skill string")).recommend()
+    return {company: [row[2] for row in rows] for company, rows in grouped(values(offered), lambda row: row[0]).items()}
+
+
+def test_a_company_is_offered_all_that_it_lacks_if_that_is_little(spark):
+    offered = recommendations(spark, {"big": "abcde", "mid": "abf", "small": "ag"})
+    lacking = {"big": "fg", "mid": "cdeg", "small": "bcdef"}
+    assert {company: "".join(sorted(skills)) for company, skills in offered.items()} == lacking
+
+
+def test_the_rarest_skills_drive_and_win_a_recommendation(spark):
+    companies = {f"firm {n}": [f"common {(n + step) % 400}" for step in range(8)] for n in range(400)}
+    companies |= {f"niche {n}": ["Cobol", "Mainframe"] for n in range(3)} | {"newcomer": ["Cobol"]}
+    assert recommendations(spark, companies)["newcomer"][0] == "Mainframe"
 
 
 def test_the_forecast_beats_the_recent_mean(spark, large_dir, tmp_path):
