@@ -43,7 +43,7 @@ class CardMatches(StreamJob):
         postings = rows.where(F.isnotnull("seq")).toDF(*_MEETING_POINT, *_POSTING_SIDE)
         new_cards, new_postings = run_together(
             self.spark,
-            lambda: self.cards.write(_new_rows(cards, old_cards, "day"), batch),
+            lambda: self.cards.write(_new_rows(cards, old_cards), batch),
             lambda: self.postings.write(postings, batch),
         )
         links = _links(new_cards, self.postings.history(batch + 1))
@@ -67,7 +67,7 @@ class ListingSessions(StreamJob):
             raise ValueError("the gap between sessions must be at least a day")
         super().__init__(spark, inbox, folder)
         self.gap = gap
-        self.cards = Ledger(spark, f"{folder}/cards", SCRAPED_CARDS)
+        self.cards = Ledger(spark, f"{folder}/cards", SCRAPED_CARDS | {"day": "date"})
         columns = {
             **dict.fromkeys(CARD_LISTING, "string"),
             "first_seen": "timestamp_ntz",
@@ -78,11 +78,11 @@ class ListingSessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{folder}/sessions", columns, CARD_LISTING)
 
     def changes(self) -> DataFrame:
-        return self.arrivals("scraped_cards")
+        return self.arrivals("scraped_cards").withColumn("day", F.col("scraped_at").cast("date"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        new_cards = self.cards.write(_new_rows(rows, self.cards.history(batch), "scraped_at"), batch)
-        days = new_cards.groupBy(*CARD_LISTING, F.col("scraped_at").cast("date").alias("day")).agg(
+        new_cards = self.cards.write(_new_rows(rows, self.cards.history(batch)), batch)
+        days = new_cards.groupBy(*CARD_LISTING, "day").agg(
             F.min("scraped_at").alias("first_seen"),
             F.max("scraped_at").alias("last_seen"),
             F.count("*").alias("sightings"),
@@ -111,20 +111,19 @@ class ListingSessions(StreamJob):
         )
 
 
+def on_days_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows of the days that the arrived rows have. The scan opens the folders of those days only."""
+    days = arrived.select(F.col("day").cast("string")).distinct().collect()
+    return stored.where(F.col("day").isin([F.lit(day).cast("date") for day, in days]))
+
+
 def _links(arrived: DataFrame, other_feed: DataFrame) -> DataFrame:
     """The matches of newly arrived rows among the stored rows of the other feed."""
     nearby = arrived.withColumn("day", F.explode(F.array([F.date_add("day", shift) for shift in (-1, 0, 1)])))
     apart = F.abs(seconds_between(F.col("card_scraped_at"), F.col("posting_scraped_at")))
-    return join_skewed(_during(other_feed, nearby, "day"), nearby, list(_MEETING_POINT)).where(apart <= DAY_SECONDS)
+    return join_skewed(on_days_of(other_feed, nearby), nearby, list(_MEETING_POINT)).where(apart <= DAY_SECONDS)
 
 
-def _new_rows(rows: DataFrame, history: DataFrame | None, time: str) -> DataFrame:
+def _new_rows(rows: DataFrame, history: DataFrame | None) -> DataFrame:
     """The distinct rows of a batch that no earlier batch held."""
-    return unseen(rows.distinct(), None if history is None else _during(history, rows, time), rows.columns)
-
-
-def _during(stored: DataFrame, arrived: DataFrame, time: str) -> DataFrame:
-    """The stored rows within the arrived rows' span of time. Literal bounds let the scan skip all other files."""
-    kind = dict(arrived.dtypes)[time]
-    first, last = arrived.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    return stored.where(F.col(time).between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
+    return unseen(rows.distinct(), None if history is None else on_days_of(history, rows), rows.columns)

@@ -9,6 +9,7 @@ from jobloom.concurrency import run_together
 from jobloom.operators.joins import join_lookup, unseen
 from jobloom.schemas import SCRAPED_CARDS
 from jobloom.sources.batches import AppendTable, Ledger
+from jobloom.sources.workspace import checkpoint
 from jobloom.streaming.job import StreamJob
 
 
@@ -44,7 +45,8 @@ class DropLoading(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         firsts = rows.groupBy(drops.body_digest()).agg(F.min("file_id").alias("file_id"))
         originals = self.files.write(unseen(firsts, self.files.history(batch), ["digest"]), batch)
-        records = drops.split_records(join_lookup(rows, originals.select("file_id"), ["file_id"], "left_semi"))
+        new_files = join_lookup(rows, originals.select("file_id"), ["file_id"], "left_semi")
+        records = checkpoint(drops.split_records(new_files))
         run_together(
             self.spark,
             lambda: self.records.write(drops.typed_records(records), batch),

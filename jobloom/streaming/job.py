@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,12 @@ class StreamJob(ABC):
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
+        self._batch_limit = {}
+
+    def in_batches_of(self, size: int) -> Self:
+        """From the next start on, take about ``size`` bytes of files per batch, so that a backlog comes in parts."""
+        self._batch_limit = {"maxBytesPerTrigger": size}
+        return self
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -34,7 +41,7 @@ class StreamJob(ABC):
 
     def arrivals(self, table: str) -> DataFrame:
         """The stream of a table's arriving rows, with its declared schema."""
-        reader = self.spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(ddl(TABLES[table])).options(recursiveFileLookup=True, **self._batch_limit)
         return reader.parquet(f"{self.inbox}/{table}/*")
 
     def start(self, **trigger: str | bool) -> StreamingQuery:

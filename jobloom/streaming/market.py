@@ -71,14 +71,17 @@ class SkillDemand(StreamJob):
             mentions.groupBy("day", "skill")
             .agg(F.count("*").alias("added"))
             .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
-            .select(F.date_sub("day", "days_back").alias("window_start"), "skill", "added")
+            .groupBy(F.date_sub("day", "days_back").alias("window_start"), "skill")
+            .agg(F.sum("added").alias("added"))
         )
+        touched, keys = measure(added), ["window_start", "skill"]
+        stored = join_lookup(self.windows.versions(before=batch), touched, keys, "left_semi")
         totals = (
-            added.unionByName(self.windows.versions(before=batch), allowMissingColumns=True)
-            .groupBy("window_start", "skill")
+            touched.rows.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*keys)
             .agg((F.sum("added") + F.zeroifnull(F.max_by("sightings", "batch"))).alias("sightings"))
         )
-        self.windows.upsert(totals.dropna(subset="sightings"), batch)
+        self.windows.upsert(totals, batch)
 
     def read(self) -> DataFrame:
         return self.windows.read()

@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.catalog import named_queries
+from jobloom.cleaning.ledger import KeyLedger
 from jobloom.cleaning.steps import CleaningOptions, screen
-from jobloom.collection import drops
-from jobloom.collection.pages import extract_job_cards
-from jobloom.dashboard.selections import restrict
+from jobloom.dashboard.selections import SavedFilters, restrict
 from jobloom.insights.demand import hiring_velocity
 from jobloom.operators.joins import join_lookup
+from jobloom.plans import collection_jobs
 from jobloom.rules import SNAPSHOT_TIME
+from jobloom.schemas import ARCHIVE_POSTINGS, FACETS, SAVED_FILTERS
+from jobloom.sources.batches import Ledger
 from jobloom.sources.tables import read_table
-from tests.support import tight_limits
+from jobloom.sources.workspace import stage
+from jobloom.streaming.cards import on_days_of
+from tests.support import table_of, tight_limits
 
 # Jobs with loops, models or stored state, where having nothing to work on is a case of its own.
 MULTI_STEP_JOBS = [
@@ -49,14 +53,44 @@ def test_cleaning_is_two_thinned_shuffles_and_parses_skills_once_in_the_jvm(spar
     assert "EvalPython" not in plan and "description_snippet" not in plan
 
 
-def test_html_is_never_shuffled(spark, small_dir, plan_of):
-    (shuffle,) = operators(plan_of(extract_job_cards(read_table(spark, small_dir, "listing_pages"))), "Exchange")
+def test_html_is_never_shuffled_once_it_is_too_large_to_broadcast(spark, small_dir, plan_of):
+    with tight_limits(spark):
+        (shuffle,) = operators(plan_of(named_queries()["extract_job_cards"](spark, small_dir)), "Exchange")
     assert "html" not in shuffle
 
 
-def test_loading_drops_needs_no_shuffle(spark, small_dir, plan_of):
-    records = drops.typed_records(drops.split_records(read_table(spark, small_dir, "csv_drops")))
-    assert not operators(plan_of(records), "Exchange")
+def test_the_loading_query_splits_its_drops_once_and_without_a_shuffle(spark, small_dir, plan_of, monkeypatch):
+    staged = []
+    monkeypatch.setattr(collection_jobs, "stage", lambda rows: staged.append(rows) or stage(rows))
+    with tight_limits(spark):
+        result = plan_of(named_queries()["read_raw_postings"](spark, small_dir))
+        (splitting,) = map(plan_of, staged)
+    assert "body" in splitting and "body" not in result and not operators(splitting + result, "Exchange")
+
+
+def test_a_batch_of_any_size_is_shuffled_to_the_ledger_of_keys_which_stays_put(spark, small_dir, tmp_path, plan_of):
+    raw, ledger = read_table(spark, small_dir, "raw_postings"), KeyLedger(spark, str(tmp_path), ["job_id"])
+    ledger.admit(raw.select("seq", "job_id"), 0)
+    with tight_limits(spark):
+        plan = plan_of(ledger.unseen(raw.select("seq", "job_id"), 1))
+    (shuffle,) = operators(plan, "Exchange")
+    assert "seq" in shuffle and "Bucketed: true" in plan
+
+
+def test_a_late_row_opens_only_its_own_day(spark, tmp_path, plan_of):
+    days = spark.range(30).selectExpr("id", "date_add(DATE '2025-01-01', int(id)) AS day")
+    ledger = Ledger(spark, str(tmp_path), {"id": "bigint", "day": "date"})
+    ledger.write(days, 0)
+    needed = on_days_of(ledger.history(1), days.where("id IN (0, 29)"))
+    assert re.search(r"PartitionFilters: \[.*day#\d+ IN \(2025-01-(01|30),2025-01-(01|30)\)", plan_of(needed))
+    assert needed.count() == 2
+
+
+def test_long_lists_of_choices_make_rows_only_for_cells_that_occur(spark):
+    choices = [f"value {number}" for number in range(100)]
+    filters = table_of(spark, SAVED_FILTERS, [{"filter_id": 1, **dict.fromkeys(FACETS.values(), choices)}])
+    cells = [dict.fromkeys(FACETS, value) for value in choices[:3]] + [{"role_category": choices[0]}]
+    assert SavedFilters(filters, table_of(spark, ARCHIVE_POSTINGS, cells)).cells.count == 3
 
 
 def test_a_selection_reaches_the_scan_which_reads_only_what_is_needed(spark, small_dir, plan_of):

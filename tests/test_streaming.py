@@ -16,7 +16,7 @@ from jobloom.streaming.market import HiringVelocity, SalaryAlerts, SkillDemand
 from jobloom.streaming.postings import Deduplication, LatestSightings, RowCleaning
 from tests import brute_force
 from tests.odd_tables import read_rows
-from tests.support import assert_same_rows, duckdb_over, failing_on_call, table_of, values
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, failing_on_call, table_of, values
 
 
 def backfill_with_a_crash(job, data_dir, tables, after_writes):
@@ -114,3 +114,12 @@ def test_a_late_card_joins_two_sessions_while_the_job_keeps_running(spark, folde
         assert deliver(72, 0) == [(3, 3)]
     finally:
         running.stop()
+
+
+def test_a_backlog_can_be_taken_in_bounded_batches(spark, odd_dir, folders):
+    job = HiringVelocity(spark, *folders).in_batches_of(1)
+    read_table(spark, odd_dir, "archive_postings").repartition(3).write.parquet(f"{job.inbox}/archive_postings/backlog")
+    running = job.start(availableNow=True)
+    running.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in running.recentProgress) == 3
+    assert_matches_sql(job.read(), sql.STREAM_HIRING_VELOCITY, odd_dir)
