@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.duplicates import dedup_by_id
@@ -46,12 +46,23 @@ def expire(stored: ArchiveTables, as_of: datetime, max_age_days: int = MAX_AGE_D
 
     A skill row goes with its posting; only one without a posting is judged by its own date.
     """
-    age = F.datediff(date_literal(as_of.date()), "date_posted")
     postings = stored.postings.where(~is_older_than(F.col("date_posted"), as_of, max_age_days))
-    dates = stored.postings.select("job_id", F.col("date_posted").alias("posting_date"))
-    expired = is_older_than(F.coalesce("posting_date", "date_posted"), as_of, max_age_days)
-    skills = stored.skills.join(dates, "job_id", "left").where(~expired).select(stored.skills.columns)
-    return ArchiveTables(postings.withColumn("days_since_posted", age), skills)
+    skills = _with_expiry(stored, as_of, max_age_days).where("NOT expired").select(stored.skills.columns)
+    return ArchiveTables(postings.withColumn("days_since_posted", _age(as_of)), skills)
+
+
+def merge_changes(stored: ArchiveTables, incoming: DataFrame) -> ArchiveTables:
+    """The ``date_posted`` of the rows that ``merge`` takes out of each table or puts in."""
+    ids, dates = incoming.select("job_id"), incoming.select("date_posted")
+    return ArchiveTables(*[old.join(ids, "job_id", "left_semi").select("date_posted").union(dates) for old in stored])
+
+
+def expiry_changes(stored: ArchiveTables, as_of: datetime, max_age_days: int = MAX_AGE_DAYS) -> ArchiveTables:
+    """The ``date_posted`` of the rows that ``expire`` removes from each table or updates."""
+    too_old = is_older_than(F.col("date_posted"), as_of, max_age_days)
+    postings = stored.postings.where(too_old | ~_age(as_of).eqNullSafe(F.col("days_since_posted")))
+    skills = _with_expiry(stored, as_of, max_age_days).where("expired")
+    return ArchiveTables(postings.select("date_posted"), skills.select("date_posted"))
 
 
 def realias_skills(skills: DataFrame, rules: SkillRules = SKILL_RULES) -> DataFrame:
@@ -100,3 +111,13 @@ def reconcile(stored: ArchiveTables) -> DataFrame:
         .groupBy("job_id", "problem")
         .agg(F.zeroifnull(F.sum("count")).alias("skill_rows"))
     )
+
+
+def _age(as_of: datetime) -> Column:
+    return F.datediff(date_literal(as_of.date()), "date_posted")
+
+
+def _with_expiry(stored: ArchiveTables, as_of: datetime, max_age_days: int) -> DataFrame:
+    dates = stored.postings.select("job_id", F.col("date_posted").alias("posting_date"))
+    expired = is_older_than(F.coalesce("posting_date", "date_posted"), as_of, max_age_days)
+    return stored.skills.join(dates, "job_id", "left").withColumn("expired", expired)

@@ -15,11 +15,13 @@ from jobloom.collection.drops import read_drop_folder
 from jobloom.dashboard.selections import restrict, skills_of
 from jobloom.plans import cleaning_job, collection_jobs, insights_job, market_run
 from jobloom.plans.archive_jobs import Archive
+from jobloom.plans.delivery_run import run_delivery
+from jobloom.plans.refresh_run import run_refresh
 from jobloom.rules import SKILL_RULES
 from jobloom.schemas import FACETS, TABLES, ddl
 from jobloom.session import build_session
-from jobloom.sources.postings import export_curated, read_curated
-from jobloom.sources.tables import table_path, write_table
+from jobloom.sources.postings import dashboard_paths, export_curated, read_curated
+from jobloom.sources.tables import ArchiveTables, table_path, write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], dict]
 
@@ -48,28 +50,39 @@ def insights(spark: SparkSession, args: argparse.Namespace) -> dict:
         postings = restrict(postings, selection)
         skills = None if skills is None else skills_of(postings, skills)
     report = insights_job.write_report(postings, skills, args.report)
-    return {answer.question.key: answer.error or answer.headline.sentence for answer in report.answers}
+    return {answer.question.key: answer.error or answer.sentence for answer in report.answers}
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Publish curated postings and their skills as the two CSV datasets that dashboards load."""
-    postings, skills = read_curated(spark, args.postings, args.skills)
-    paths = {name: f"{args.output}/{name}.csv" for name in ("postings", "skills")}
-    export_curated(postings, explode_skills(postings) if skills is None else skills, *paths.values())
-    return paths
+    paths = dashboard_paths(args.output)
+    export_curated(*_curated(spark, args), *paths)
+    return dict(zip(("postings", "skills"), paths))
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean raw postings and analyse them."""
-    return market_run.run_market(spark, args.raw, args.output, _options(spark, args)).counts
+    return market_run.run_market(spark, args.raw, args.output, _options(spark, args), csv=args.csv).counts
 
 
 def live(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Collect, complete, clean and analyse the cards of stored crawls."""
-    pages, archive = _read(spark, "listing_pages", args.pages), read_curated(spark, args.postings)[0]
+    pages, archive = _read(spark, "listing_pages", args.pages), _curated(spark, args)
     return market_run.run_live_market(pages, archive, args.output, _options(spark, args)).counts
 
 
+def deliver(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Take a folder of delivered CSV files through to the dashboard's datasets and both reports."""
+    outcomes = run_delivery(read_drop_folder(spark, args.folder), args.output, _options(spark, args))
+    return dict(outcomes.groupBy("outcome").count().collect())
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Clean raw postings into an archive, expire its old ones and report on what remains."""
+    archive = Archive(spark, args.archive, args.seed)
+    return run_refresh(spark, args.raw, archive, args.output, _options(spark, args)).changes
+
+
 def upsert(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Merge cleaned postings into an archive."""
     actions = Archive(spark, args.archive, args.seed).upsert(read_curated(spark, args.postings)[0])
@@ -102,17 +115,21 @@ _ARGUMENTS = {
     "--as-of": {"help": "time to judge ages at (default: now)", "type": datetime.fromisoformat},
     "--skill-rules": {"help": "Parquet table of spelling and skill that replaces the built-in rules"},
     "--date-format": {"help": "pattern of date_posted (default: yyyy-MM-dd)"},
+    "--further-date-formats": {"help": "patterns to try on dates that don't fit", "nargs": "+"},
+    "--csv": {"help": "also export both tables as CSV", "action": "store_true"},
     **{f"--{facet.replace('_', '-')}": {"help": "keep only these values", "nargs": "+"} for facet in FACETS},
 }
-_CLEANING = ("--as-of", "--skill-rules", "--date-format")
+_CLEANING = ("--as-of", "--skill-rules", "--date-format", "--further-date-formats")
 _COMMANDS: dict[Command, Sequence[str]] = {
     collect: ("pages", "output"),
     load: ("folder", "output"),
     clean: ("raw", "output", *_CLEANING),
     insights: ("postings", "report", "--skills", "--role-category", "--seniority", "--remote-type", "--company-tier"),
     export: ("postings", "output", "--skills"),
-    run: ("raw", "output", *_CLEANING),
-    live: ("pages", "postings", "output", "--as-of", "--skill-rules"),
+    run: ("raw", "output", "--csv", *_CLEANING),
+    live: ("pages", "postings", "output", "--skills", "--as-of", "--skill-rules"),
+    deliver: ("folder", "output", *_CLEANING),
+    refresh: ("raw", "archive", "output", "--seed", *_CLEANING),
     upsert: ("postings", "archive", "--seed"),
     expire: ("archive", "--seed", "--as-of"),
     query: ("name", "tables", "output"),
@@ -137,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         for name in arguments:
             subparser.add_argument(name, **_ARGUMENTS[name])
-        subparser.set_defaults(command=command, as_of=datetime.now(), date_format=None)
+        subparser.set_defaults(command=command, as_of=datetime.now(), date_format=None, further_date_formats=())
     commands.add_parser("list", help="Print the named queries.").set_defaults(command=None)
     return parser
 
@@ -146,6 +163,11 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[table])).parquet(path)
 
 
+def _curated(spark: SparkSession, args: argparse.Namespace) -> ArchiveTables:
+    postings, skills = read_curated(spark, args.postings, args.skills)
+    return ArchiveTables(postings, explode_skills(postings) if skills is None else skills)
+
+
 def _options(spark: SparkSession, args: argparse.Namespace) -> CleaningOptions:
     rules = _read(spark, "skill_rules", args.skill_rules) if args.skill_rules else SKILL_RULES
-    return CleaningOptions(args.as_of, rules, args.date_format)
+    return CleaningOptions(args.as_of, rules, args.date_format, further_date_formats=args.further_date_formats)

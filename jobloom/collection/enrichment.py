@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.cleaning.skill_lists import SkillRules
+from jobloom.cleaning.skill_lists import SkillRules, rules_table
 from jobloom.collection.cards import as_raw_postings, with_annual_pay
 from jobloom.concurrency import run_together
 from jobloom.functions.dates import date_literal
@@ -15,40 +15,69 @@ from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import first_per_key
 from jobloom.operators.timeline import numbered
 from jobloom.rules import UNKNOWN, WORK_MODES
+from jobloom.skills.postings import with_posting_columns
 from jobloom.skills.spellings import mentioned_skills
+from jobloom.sources.tables import ArchiveTables
 from jobloom.sources.workspace import measure
 
 _WORK_MODE = rf"\b({'|'.join(WORK_MODES)})\b"
+_USUAL_SHARE = 0.3
 
 
-def complete_cards(cards: DataFrame, archive: DataFrame, rules: SkillRules, as_of: datetime) -> DataFrame:
+def complete_cards(cards: DataFrame, archive: ArchiveTables, rules: SkillRules, as_of: datetime) -> DataFrame:
     """Extracted cards as raw postings, numbered in the order they were seen.
 
-    Role and level are learnt from the archive's titles, and the tier is the employer's usual one there. Skills and
-    work mode are those that the card's own words name. A listing counts as posted on the day it was first seen,
-    so that its later sightings are recognised as duplicates.
+    Role and level are learnt from the archive's titles, and the tier is the employer's usual one there. A card that
+    names no work mode gets its employer's usual one, and one that names no skill gets the usual skills of its title or
+    else of its role; ``remote_type_imputed`` and ``skills_imputed`` mark these. Without evidence a value stays null.
+    A listing counts as posted on the day it was first seen, so that its later sightings are recognised as duplicates.
     """
     first_seen = cards.groupBy(*CARD_LISTING).agg(F.min("scraped_at").cast("date").alias("date_posted"))
-    tiers = archive.groupBy("company", "company_tier").count().dropna()
-    usual_tiers = first_per_key(tiers, ["company"], F.desc("count"), "company_tier").drop("count")
     postings, *lookups = run_together(
         cards.sparkSession,
         lambda: numbered(with_annual_pay(cards), ["scraped_at", "page_id", "card_no"], "seq"),
-        lambda: measure(_read_titles(cards.select("title").distinct(), archive, rules)),
+        lambda: measure(_read_titles(cards.select("title").distinct(), archive.postings, rules)),
         lambda: measure(first_seen),
-        lambda: measure(usual_tiers),
+        lambda: measure(_employers_usual(archive.postings, "company_tier")),
+        lambda: measure(_employers_usual(archive.postings, "remote_type")),
+        lambda: measure(_usual_skills(archive, "title", rules)),
+        lambda: measure(_usual_skills(archive, "role_category", rules)),
     )
-    for lookup, keys in zip(lookups, (["title"], CARD_LISTING, ["company"])):
+    for lookup, keys in zip(lookups, (["title"], CARD_LISTING, ["company"], ["company"], ["title"], ["role_category"])):
         postings = join_lookup(postings, lookup, keys, "left")
+    named_mode = F.regexp_substr(F.lower(F.concat_ws(" ", "title", "location")), F.lit(_WORK_MODE))
+    usual_skills = F.coalesce("title_skills", "role_category_skills")
+    marks = {
+        "remote_type_imputed": named_mode.isNull() & F.isnotnull("remote_type"),
+        "skills_imputed": F.isnull("skills") & usual_skills.isNotNull(),
+    }
     completed = postings.withColumns(
         {
             "company": F.nullif("company", F.lit(UNKNOWN)),
             "location": F.nullif("location", F.lit(UNKNOWN)),
-            "remote_type": F.regexp_substr(F.lower(F.concat_ws(" ", "title", "location")), F.lit(_WORK_MODE)),
+            "remote_type": F.coalesce(named_mode, "remote_type"),
+            "skills": F.coalesce("skills", usual_skills),
             "days_since_posted": F.datediff(date_literal(as_of.date()), "date_posted"),
+            **marks,
         }
     )
-    return as_raw_postings(completed, "seq")
+    return as_raw_postings(completed, "seq", *marks)
+
+
+def _employers_usual(postings: DataFrame, trait: str) -> DataFrame:
+    counts = postings.groupBy("company", trait).count().dropna()
+    return first_per_key(counts, ["company"], F.desc("count"), trait).drop("count")
+
+
+def _usual_skills(archive: ArchiveTables, key: str, rules: SkillRules) -> DataFrame:
+    """Per value of the key, the skills that a good share of its postings ask for, spelt so that they parse back."""
+    sizes = archive.postings.groupBy(key).agg(F.count("*").alias("postings"))
+    counts = with_posting_columns(archive.skills, archive.postings, key).groupBy(key, "skill").count()
+    usual = join_lookup(counts, sizes, [key]).where(F.col("count") >= _USUAL_SHARE * F.col("postings"))
+    spellings = rules_table(usual.sparkSession, rules).groupBy("skill").agg(F.min("spelling").alias("spelling"))
+    names = F.sort_array(F.collect_set(F.coalesce("spelling", "skill")))
+    spelt = join_lookup(usual, spellings, ["skill"], "left")
+    return spelt.groupBy(key).agg(F.array_join(names, "|").alias(f"{key}_skills"))
 
 
 def _read_titles(titles: DataFrame, archive: DataFrame, rules: SkillRules) -> DataFrame:
@@ -59,4 +88,6 @@ def _read_titles(titles: DataFrame, archive: DataFrame, rules: SkillRules) -> Da
         classifier = TitleClassifier.train(archive, label)
         if classifier:
             described = classifier.predict(described).withColumnRenamed("predicted", label).drop("confidence")
+        else:
+            described = described.withColumn(label, F.lit(None).cast("string"))
     return described

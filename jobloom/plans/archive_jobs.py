@@ -1,84 +1,116 @@
 """The jobs that change the stored archive."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.archive import upkeep
 from jobloom.concurrency import run_together
-from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, ddl
+from jobloom.functions.dates import month_label
+from jobloom.schemas import TABLES, ddl
 from jobloom.sources.batches import DoneMarkers
-from jobloom.sources.files import write_json
-from jobloom.sources.tables import ArchiveTables, read_archive, small_table, table_path, write_table
+from jobloom.sources.files import Location, read_json, write_json
+from jobloom.sources.tables import ArchiveTables, read_archive, small_table, write_table
 from jobloom.sources.workspace import stage
 
 UNKEYED_TABLE = "without_job_id"
 EXPIRY_REPORT = "expiry_report.json"
 
+_MONTHS_FILE = "months.json"
+_TABLE_NAMES = ("archive_postings", "archive_skills")
+
 
 class Archive:
-    """The two archive tables, kept as numbered versions under one folder.
+    """The two archive tables, partitioned by month and kept as numbered versions under one folder.
 
-    A job reads the current version, writes the next beside it and then marks that as done. Readers therefore
-    always see two tables that belong together, and a job that stopped anywhere can just be run again. Until the
-    first job has finished, the tables are those in ``seed_dir``, which is only ever read, or else empty.
+    A job writes the months that it changes into the next version's folder, lists which version holds each month, and
+    then marks the version as done. Readers therefore always see two tables that belong together, and a job that
+    stopped anywhere can just be run again. Version 0 is the tables in ``seed_dir``, which is only ever read, or empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None):
+        self.folder = folder
         self._spark = spark
-        self._folder = folder
         self._seed_dir = seed_dir
         self._done = DoneMarkers(spark, folder)
 
-    def current_dir(self) -> str | None:
-        """The table folder of the current version."""
-        versions = self._done.numbers()
-        return self._version_dir(versions[-1]) if versions else self._seed_dir
+    def version(self) -> int:
+        return max(self._done.numbers(), default=0)
+
+    def version_dir(self, version: int) -> str:
+        return f"{self.folder}/version-{version}"
 
-    def tables(self) -> ArchiveTables:
-        folder = self.current_dir()
-        if folder is not None:
-            return read_archive(self._spark, folder)
-        return ArchiveTables(*[small_table(self._spark, [], ddl(kind)) for kind in (ARCHIVE_POSTINGS, ARCHIVE_SKILLS)])
+    def tables(self, version: int | None = None) -> ArchiveTables:
+        """The tables of a version, by default the current one."""
+        version = self.version() if version is None else version
+        if version == 0 and self._seed_dir is not None:
+            return read_archive(self._spark, self._seed_dir)
+        return ArchiveTables(*[self._read(name, self._month_dirs(name, version)) for name in _TABLE_NAMES])
 
-    def upsert(self, cleaned: DataFrame) -> DataFrame:
+    def upsert(self, cleaned: DataFrame, expire_as_of: datetime | None = None) -> DataFrame:
         """Merge a cleaning run in, and return the ``action`` taken for each of its ids.
 
-        Postings without an id cannot be keyed; they are set aside in the new version's folder.
+        Postings without an id cannot be keyed; they are set aside in the new version's folder. With ``expire_as_of``,
+        the merged tables are also expired, within the same version.
         """
-        version, stored, incoming = self._next_version(), self.tables(), stage(upkeep.archivable(cleaned))
-        unkeyed = cleaned.where(F.isnull("job_id"))
-        run_together(
-            self._spark,
-            lambda: self._write(upkeep.merge(stored, incoming), version),
-            lambda: write_table(unkeyed, f"{self._version_dir(version)}/{UNKEYED_TABLE}"),
-        )
+        version, stored, incoming = self.version() + 1, self.tables(), stage(upkeep.archivable(cleaned))
+        write_table(cleaned.where(F.isnull("job_id")), f"{self.version_dir(version)}/{UNKEYED_TABLE}")
+        merged, changes = upkeep.merge(stored, incoming), upkeep.merge_changes(stored, incoming)
+        if expire_as_of:
+            changes = ArchiveTables(*map(DataFrame.union, changes, upkeep.expiry_changes(stored, expire_as_of)))
+            merged = upkeep.expire(merged, expire_as_of)
+        self._write(merged, changes, version)
         self._done.add(version)
         return upkeep.merge_actions(stored.postings, incoming)
 
     def expire(self, as_of: datetime) -> dict[str, int]:
         """Drop what is past the age limit, and report the rows removed from each table, also as a JSON file."""
-        version, stored = self._next_version(), self.tables()
-        remaining = self._write(upkeep.expire(stored, as_of), version)
-        counts = run_together(self._spark, *[table.count for table in (*stored, *remaining)])
+        version, stored = self.version() + 1, self.tables()
+        self._write(upkeep.expire(stored, as_of), upkeep.expiry_changes(stored, as_of), version)
+        counts = run_together(self._spark, *[table.count for table in (*stored, *self.tables(version))])
         removed = {"postings_removed": counts[0] - counts[2], "skill_rows_removed": counts[1] - counts[3]}
         report = {"as_of": as_of.isoformat(), **removed}
-        write_json(self._spark, f"{self._version_dir(version)}/{EXPIRY_REPORT}", report)
+        write_json(self._spark, f"{self.version_dir(version)}/{EXPIRY_REPORT}", report)
         self._done.add(version)
         return removed
 
-    def _next_version(self) -> int:
-        return max(self._done.numbers(), default=0) + 1
-
-    def _version_dir(self, version: int) -> str:
-        return f"{self._folder}/version-{version}"
-
-    def _write(self, tables: ArchiveTables, version: int) -> ArchiveTables:
-        folder = self._version_dir(version)
-        written = run_together(
-            self._spark,
-            lambda: write_table(tables.postings, table_path(folder, "archive_postings")),
-            lambda: write_table(tables.skills, table_path(folder, "archive_skills")),
-        )
-        return ArchiveTables(*written)
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The month folders that none of the last ``keep`` versions reads, and that your storage may thus retire."""
+        versions = self._done.numbers()
+        folders = [{path for name in _TABLE_NAMES for path in self._month_dirs(name, number)} for number in versions]
+        return sorted(set().union(*folders) - set().union(*folders[-keep:]))
+
+    def _holders(self, name: str, version: int) -> dict[str, int]:
+        """For each month folder of a table, the version that wrote it."""
+        return read_json(self._spark, f"{self.version_dir(version)}/{_MONTHS_FILE}").get(name, {})
+
+    def _month_dirs(self, name: str, version: int) -> list[str]:
+        return [f"{self.version_dir(holder)}/{name}/{month}" for month, holder in self._holders(name, version).items()]
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema = ddl(TABLES[name])
+        return self._spark.read.schema(schema).parquet(*folders) if folders else small_table(self._spark, [], schema)
+
+    def _write(self, tables: ArchiveTables, changes: ArchiveTables, version: int) -> None:
+        writes = [partial(self._write_months, *table, version) for table in zip(_TABLE_NAMES, tables, changes)]
+        holders = dict(zip(_TABLE_NAMES, run_together(self._spark, *writes)))
+        write_json(self._spark, f"{self.version_dir(version)}/{_MONTHS_FILE}", holders)
+
+    def _write_months(self, name: str, rows: DataFrame, changes: DataFrame, version: int) -> dict[str, int]:
+        """Store the months with changes, or all of them in the first version, and return the table's new holders."""
+        path, holders = f"{self.version_dir(version)}/{name}", self._holders(name, version - 1)
+        rows = rows.withColumn("year_month", _month())
+        if version > 1:
+            changed = [month for month, in changes.select(_month()).distinct().collect()]
+            if not changed:
+                return holders
+            rows = rows.where(F.col("year_month").isin(changed))
+            holders = {folder: holder for folder, holder in holders.items() if folder.partition("=")[2] not in changed}
+        write_table(rows, path, "year_month")
+        return holders | {folder: version for folder in Location(self._spark, path).names() if "=" in folder}
+
+
+def _month() -> Column:
+    return F.coalesce(month_label("date_posted"), F.lit("undated"))

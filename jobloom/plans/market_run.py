@@ -1,6 +1,6 @@
 """The one-command runs: from raw postings, or from stored listing pages, to curated tables and both reports."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,8 @@ from jobloom.plans import insights_job
 from jobloom.plans.cleaning_job import run_cleaning
 from jobloom.plans.collection_jobs import RAW_TABLE, collect_cards
 from jobloom.sources.files import write_json
-from jobloom.sources.tables import small_table, write_table
+from jobloom.sources.postings import dashboard_paths, export_curated
+from jobloom.sources.tables import ArchiveTables, small_table, write_table
 
 STATUS_FILE = "run_status.json"
 
@@ -29,38 +30,50 @@ class MarketRun:
         return small_table(spark, self.report.facts() + counts, FACT_SCHEMA)
 
 
-def run_market(spark: SparkSession, raw_path: str, output_dir: str, options: CleaningOptions) -> MarketRun:
+def run_market(
+    spark: SparkSession,
+    raw_path: str,
+    output_dir: str,
+    options: CleaningOptions,
+    *,
+    csv: bool = False,
+    strict: bool = False,
+) -> MarketRun:
     """Clean the raw postings into ``output_dir``, then analyse the tables just written.
 
     Every output is replaced and none is read before this run has written it, so a run that stopped anywhere can
     simply be repeated. A failure in cleaning ends the run; a failing question is only noted in the report. The
-    status file tells consumers whether the folder holds one finished run.
+    status file tells consumers whether the folder holds one finished run. With ``csv``, both tables are also
+    exported for the dashboard; ``strict`` is that of ``InsightReport.of``.
     """
-    _write_status(spark, output_dir, options, "running")
+    write_status(spark, output_dir, options, "running")
     cleaned = run_cleaning(spark, raw_path, output_dir, options)
+    if csv:
+        export_curated(cleaned.postings, cleaned.skills, *dashboard_paths(output_dir))
     skills = cleaned.skills if "skills_list" in cleaned.postings.columns else None
     report_path = f"{output_dir}/{insights_job.REPORT_FILE}"
-    report = insights_job.write_report(cleaned.postings, skills, report_path, generated_at=options.as_of)
+    report = insights_job.write_report(cleaned.postings, skills, report_path, options.as_of, strict)
     counts = {
         "raw_rows": cleaned.audit.raw_rows,
         "cleaned_rows": cleaned.audit.final_rows,
         "skill_rows": cleaned.skills.count(),
     }
-    _write_status(spark, output_dir, options, "finished", **counts, failed_questions=list(report.errors))
+    write_status(spark, output_dir, options, "finished", **counts, failed_questions=list(report.errors))
     return MarketRun(counts, report)
 
 
-def run_live_market(pages: DataFrame, archive: DataFrame, output_dir: str, options: CleaningOptions) -> MarketRun:
+def run_live_market(pages: DataFrame, archive: ArchiveTables, output_dir: str, options: CleaningOptions) -> MarketRun:
     """Collect the cards of stored crawls, complete them with the archive's help, and run on them.
 
-    Few cards name any skill, so here a posting without skills is kept.
+    A card whose skills can be neither read nor imputed is invalid, and a fact without evidence has no value.
     """
     spark, raw_path = pages.sparkSession, f"{output_dir}/{RAW_TABLE}"
-    _write_status(spark, output_dir, options, "running")
+    write_status(spark, output_dir, options, "running")
     cards = collect_cards(pages, output_dir)
     write_table(complete_cards(cards, archive, options.skill_rules, options.as_of), raw_path)
-    return run_market(spark, raw_path, output_dir, replace(options, min_skills=0))
+    return run_market(spark, raw_path, output_dir, options, strict=True)
 
 
-def _write_status(spark: SparkSession, output_dir: str, options: CleaningOptions, state: str, **details) -> None:
+def write_status(spark: SparkSession, output_dir: str, options: CleaningOptions, state: str, **details) -> None:
+    """Tell consumers whether the folder holds a ``running`` or a ``finished`` run."""
     write_json(spark, f"{output_dir}/{STATUS_FILE}", {"state": state, "as_of": options.as_of.isoformat(), **details})

@@ -1,13 +1,19 @@
 """The end-to-end runs over a folder of tables. Their outputs go to scratch storage."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.steps import folder_options
 from jobloom.operators.ranges import consecutive_ranges
+from jobloom.plans.archive_jobs import Archive
+from jobloom.plans.delivery_run import run_delivery
 from jobloom.plans.incremental_cleaning import IncrementalCleaning
 from jobloom.plans.market_run import run_live_market, run_market
-from jobloom.sources.tables import read_table, table_path
+from jobloom.plans.refresh_run import run_refresh
+from jobloom.rules import DELIVERED_DATE_FORMATS
+from jobloom.sources.tables import read_archive, read_table, table_path
 from jobloom.sources.workspace import scratch_folder
 
 _DELIVERIES = 3
@@ -22,10 +28,24 @@ def market_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, clean and analyse the cards of the stored listing pages; return the same facts as ``market_run``."""
     pages = read_table(spark, data_dir, "listing_pages", spread=True)
-    archive, output = read_table(spark, data_dir, "archive_postings"), scratch_folder(spark, "live-run")
+    archive, output = read_archive(spark, data_dir), scratch_folder(spark, "live-run")
     return run_live_market(pages, archive, output, folder_options(spark, data_dir)).facts(spark)
 
 
+def csv_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the delivered CSV files through to the dashboard's datasets and both reports; return each record's fate."""
+    options = replace(folder_options(spark, data_dir), further_date_formats=DELIVERED_DATE_FORMATS)
+    delivered = read_table(spark, data_dir, "csv_drops", spread=True)
+    return run_delivery(delivered, scratch_folder(spark, "delivery-run"), options)
+
+
+def archive_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw postings into the archive and expire old ones; return each headline fact before and after."""
+    archive = Archive(spark, scratch_folder(spark, "archive"), seed_dir=data_dir)
+    source, output = table_path(data_dir, "raw_postings"), scratch_folder(spark, "refresh-run")
+    return run_refresh(spark, source, archive, output, folder_options(spark, data_dir)).movements(spark)
+
+
 def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw postings in consecutive deliveries; return the main columns of the resulting table."""
     raw = read_table(spark, data_dir, "raw_postings")

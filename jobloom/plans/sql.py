@@ -1,6 +1,7 @@
 """What the end-to-end runs must return, stated in DuckDB SQL. The tests compare the two."""
 
-from jobloom.cleaning.sql import BUILD_SKILLS_TABLE, CLEAN_POSTINGS
+from jobloom.archive.sql import UPSERT_ARCHIVE
+from jobloom.cleaning.sql import BUILD_SKILLS_TABLE, CLEAN_POSTINGS, OLDEST_KEPT
 from jobloom.insights.sql import INSIGHT_HEADLINES
 
 MARKET_RUN = f"""
@@ -11,6 +12,32 @@ UNION ALL SELECT 'run', 'cleaned_rows', NULL, count(*) FROM archive_postings
 UNION ALL SELECT 'run', 'skill_rows', NULL, count(*) FROM archive_skills
 """
 
+_FACTS_AND_SIZES = f"""
+SELECT * FROM ({INSIGHT_HEADLINES})
+UNION ALL SELECT 'run', 'postings', NULL, count(*) FROM archive_postings
+UNION ALL SELECT 'run', 'skill_rows', NULL, count(*) FROM archive_skills
+"""
+
+ARCHIVE_REFRESH_RUN = f"""
+WITH merged AS MATERIALIZED ({UPSERT_ARCHIVE}),
+merged_skills AS MATERIALIZED (
+    SELECT job_id, skill, salary_midpoint, date_posted FROM archive_skills
+    WHERE job_id NOT IN (SELECT job_id FROM merged WHERE action != 'kept')
+    UNION ALL
+    SELECT job_id, skill, salary_midpoint, date_posted FROM ({BUILD_SKILLS_TABLE})
+    WHERE job_id IS NOT NULL QUALIFY seq = min(seq) OVER (PARTITION BY job_id)),
+previous(report_key, metric, previous_label, previous_value) AS ({_FACTS_AND_SIZES}),
+refreshed AS (
+    WITH archive_postings AS (
+        SELECT * REPLACE (DATE '2025-03-22' - date_posted AS days_since_posted)
+        FROM merged WHERE date_posted >= {OLDEST_KEPT}),
+    archive_skills AS (
+        SELECT s.* FROM merged_skills AS s LEFT JOIN merged USING (job_id)
+        WHERE coalesce(merged.date_posted, s.date_posted) >= {OLDEST_KEPT})
+    {_FACTS_AND_SIZES})
+SELECT * FROM previous JOIN refreshed USING (report_key, metric)
+"""
+
 INCREMENTAL_CLEAN = f"""
 SELECT seq, job_id, title, company, role_category, date_posted, salary_midpoint, skills_clean, salary_vs_median_pct
 FROM ({CLEAN_POSTINGS})

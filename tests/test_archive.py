@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from pathlib import Path
 
 from jobloom.archive import upkeep
 from jobloom.plans import archive_jobs
@@ -53,7 +54,7 @@ def test_a_merge_survives_a_stop_between_its_writes_and_a_repeat(spark, tmp_path
     assert values(archive.upsert(incoming)) == [("old", "updated"), ("old orphan", "inserted")]
     assert contents(archive) == merged
     assert values(
-        spark.read.parquet(f"{archive.current_dir()}/{archive_jobs.UNKEYED_TABLE}"), "title"
+        spark.read.parquet(f"{archive.version_dir(1)}/{archive_jobs.UNKEYED_TABLE}"), "title"
     ) == [("Unkeyed",)]
     archive.upsert(incoming)
     assert contents(archive) == merged
@@ -73,3 +74,28 @@ def test_skills_expire_with_their_posting_and_orphans_by_their_own_date(spark, t
     assert archive.expire(SNAPSHOT_TIME) == {"postings_removed": 0, "skill_rows_removed": 0}
     assert contents(archive) == ([("kept", "Kept")], [("kept", "Go"), ("kept orphan", "Go")])
     assert values(archive.tables().postings, "days_since_posted") == [(179,)]
+
+
+def test_only_changed_months_are_written_again(spark, tmp_path):
+    def written(version):
+        return {f"{path.parent.name}/{path.name}" for path in Path(archive.version_dir(version)).glob("*/year_month=*")}
+
+    def both_tables(*months):
+        return {f"archive_{name}/year_month={month}" for name in ("postings", "skills") for month in months}
+
+    def upsert(**days):
+        rows = [{"job_id": job, "date_posted": day, "skills_list": ["Go"]} for job, day in days.items()]
+        archive.upsert(table_of(spark, CLEANED_POSTINGS, rows))
+
+    archive = Archive(spark, str(tmp_path))
+    upsert(stays=date(2025, 1, 5), moves=date(2025, 2, 5))
+    upsert(moves=date(2025, 3, 5))
+    assert written(2) == both_tables("2025-03")
+    for table in archive.tables():
+        assert values(table, "job_id", "date_posted") == [("moves", date(2025, 3, 5)), ("stays", date(2025, 1, 5))]
+    assert set(archive.superseded(keep=1)) == {f"{archive.version_dir(1)}/{name}" for name in both_tables("2025-02")}
+
+    archive.expire(SNAPSHOT_TIME)
+    archive.expire(SNAPSHOT_TIME)
+    assert all("postings" in name for name in written(3)) and not written(4)
+    assert values(archive.tables().postings, "days_since_posted") == [(17,), (76,)]

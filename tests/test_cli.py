@@ -37,6 +37,14 @@ def test_from_delivered_files_to_a_filtered_report_and_the_archive(jobloom, tmp_
     assert jobloom("expire", tmp_path / "archive", "--as-of", "2025-08-01")["postings_removed"] == 1
 
 
+def test_a_run_can_read_further_date_formats_and_leave_csv(jobloom, tmp_path):
+    (tmp_path / "raw.csv").write_text("job_id,title,company,role_category,date_posted,skills\na,T,C,R,1.3.2025,py\n")
+    options = "--as-of", "2025-03-22", "--csv", "--further-date-formats", "d.M.yyyy"
+    assert jobloom("run", tmp_path / "raw.csv", tmp_path, *options)["cleaned_rows"] == 1
+    for dataset in ("postings.csv", "skills.csv"):
+        assert any("2025-03-01" in part.read_text() for part in (tmp_path / dataset).glob("part-*"))
+
+
 def test_a_named_query_is_stored(jobloom, small_dir, tmp_path):
     assert jobloom("query", "top_skills_overall", small_dir, tmp_path / "top") == {"rows": 25}
     assert jobloom("collect", table_path(small_dir, "listing_pages"), tmp_path)["cards"] > 0

@@ -1,17 +1,26 @@
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from jobloom.cleaning.steps import CleaningOptions, folder_options
 from jobloom.insights import demand, pay, sql
 from jobloom.insights.report import InsightReport
+from jobloom.matching.listings import CARD_LISTING
 from jobloom.plans import cleaning_job, insights_job, market_run
 from jobloom.plans.sql import MARKET_RUN
 from jobloom.rules import SNAPSHOT_TIME
-from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, CLEANED_POSTINGS
-from jobloom.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, failing_on_call, records, table_of, values
+from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, CLEANED_POSTINGS, LISTING_PAGES
+from jobloom.sources.tables import ArchiveTables, read_archive, read_table, table_path
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    duckdb_over,
+    failing_on_call,
+    records,
+    table_of,
+    values,
+)
 
 SKILL_QUESTIONS = {"skill_salary_premium", "top_skills", "skills_by_role", "llm_cooccurrence"}
 
@@ -89,6 +98,29 @@ def test_the_report_holds_every_table(spark, medium_dir, tmp_path):
     }
 
 
+def test_an_answer_of_any_length_is_counted_and_written_whole(spark, tmp_path):
+    places = 200_001
+    postings = spark.range(10 * places).selectExpr(
+        f"concat('Town ', id % {places}) AS location", f"cast(30000 + id % {places} AS double) AS salary_midpoint"
+    )
+    report = insights_job.write_report(postings, None, str(tmp_path / "report.json"))
+    assert report.facts()[-2:] == [
+        ("location_salary", "top", "Town 200000", 230_000.0),
+        ("location_salary", "top_count", "Town 200000", 10.0),
+    ]
+    written = json.loads((tmp_path / "report.json").read_text())["insights"]["location_salary"]["data"]
+    assert [row["rank"] for row in written] == list(range(1, places + 1))
+    row = report.table(spark).where("report_key = 'location_salary'").first()
+    assert (row.error, row.data_rows, json.loads(row.result_json)) == (None, places, {"data": written})
+
+
+def test_a_work_mode_called_month_does_not_hide_the_month(spark, tmp_path):
+    rows = [{"date_posted": date(2025, 1, 1), "remote_type": mode} for mode in ("month", "Remote")]
+    insights_job.write_report(postings_of(spark, rows), None, str(tmp_path / "report.json"))
+    trend = json.loads((tmp_path / "report.json").read_text())["insights"]["remote_trend"]
+    assert trend["data"] == [{"month": "2025-01", "Remote": 50.0, "month_": 50.0}] and len(trend["counts"]) == 2
+
+
 def test_failing_questions_do_not_stop_the_others(spark):
     postings = postings_of(spark, [{"remote_type": "On-site", "salary_midpoint": 90_000.0}])
     report = InsightReport.of(postings.drop("location"))
@@ -114,7 +146,7 @@ def test_a_run_ignores_what_earlier_and_interrupted_runs_left(spark, small_dir,
         return json.loads((tmp_path / market_run.STATUS_FILE).read_text())["state"]
 
     run(small_dir)
-    with failing_on_call(cleaning_job, "write_table", 1):
+    with failing_on_call(cleaning_job, "write_by_month", 1):
         run(odd_dir)
     assert state() == "running"
     assert_matches_sql(run(odd_dir).facts(spark), MARKET_RUN, odd_dir)
@@ -132,12 +164,37 @@ def test_a_run_stops_if_cleaning_fails(spark, small_dir, tmp_path):
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_a_live_run_keeps_one_posting_per_listing(spark, tmp_path, request, folder):
     data_dir = request.getfixturevalue(folder)
-    pages, archive = (read_table(spark, data_dir, name) for name in ("listing_pages", "archive_postings"))
+    pages, archive = read_table(spark, data_dir, "listing_pages"), read_archive(spark, data_dir)
     run = market_run.run_live_market(pages, archive, str(tmp_path), folder_options(spark, data_dir))
 
     cards = spark.read.parquet(str(tmp_path / "raw_postings.parquet"))
     postings = spark.read.parquet(str(tmp_path / cleaning_job.POSTINGS_TABLE))
-    listings = cards.where("title != '' AND company != ''").select("title", "company", "location").distinct()
+    listings = cards.where("title != '' AND company != '' AND skills != ''").select(*CARD_LISTING).distinct()
     assert not run.report.errors
     assert run.counts["raw_rows"] == cards.count() and run.counts["cleaned_rows"] == listings.count() > 0
-    assert set(values(postings, "role_category")) <= set(values(archive, "role_category"))
+    assert set(values(postings, "role_category")) <= set(values(archive.postings, "role_category"))
+
+
+def test_a_live_run_imputes_from_the_archive_and_tells_nothing_without_evidence(spark, tmp_path):
+    # A made-up listing page.
+    shown = [("Plumber", "Acme"), ("Plumber", "Newco"), ("Remote Kubernetes Plumber", "Acme")]
+    html = "".join(
+        f'<div class="jobCard"><h2 class="title">{title}</h2><span class="company">{company}</span></div>'
+        for title, company in shown
+    )
+    page = {"page_id": 1, "crawl_id": 1, "page_no": 0, "source": "Board", "fetched_at": datetime(2025, 3, 1)}
+    known = [{"job_id": job, "title": "Plumber", "company": "Acme", "remote_type": "Hybrid"} for job in "abcd"]
+    asked = [{"job_id": job, "skill": skill} for job, skill in zip("ababa", ["SQL", "SQL", "LLMs", "LLMs", "Rare"])]
+    archive = ArchiveTables(postings_of(spark, known), table_of(spark, ARCHIVE_SKILLS, asked))
+    pages = table_of(spark, LISTING_PAGES, [page | {"html": html}])
+    run = market_run.run_live_market(pages, archive, str(tmp_path), CleaningOptions(SNAPSHOT_TIME))
+
+    postings = spark.read.parquet(str(tmp_path / cleaning_job.POSTINGS_TABLE))
+    assert values(postings, "seq", "skills_clean", "skills_imputed", "remote_type", "remote_type_imputed") == [
+        (0, "LLMs|SQL", True, "Hybrid", True),
+        (1, "LLMs|SQL", True, None, False),
+        (2, "Kubernetes", False, "Remote", False),
+    ]
+    facts = {(key, metric): (label, value) for key, metric, label, value in run.report.facts()}
+    assert [facts["top_skills", rank] for rank in ("top", "third")] == [("LLMs", 2.0), ("Kubernetes", 1.0)]
+    assert facts["llm_cooccurrence", "top"] == ("SQL", 100.0) and facts["remote_salary_gap", "gap"] == (None, None)
