@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import join_lookup
+from jobloom.operators.joins import hot_keys, join_lookup, join_salted
 from jobloom.operators.ranking import first_per_key
 from jobloom.sources.files import Location
 from jobloom.sources.tables import table_path
 from jobloom.sources.workspace import measure, stage
 
-# The columns by which ``keyed`` identifies and orders documents.
+# The columns by which ``KeyedTexts`` identifies and orders documents.
 KEY = ("doc", "variant")
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -48,16 +48,24 @@ def text_key() -> Column:
     return F.xxhash64(whole_text()).alias("text_key")
 
 
-def keyed(docs: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows as ``doc_id``, the two never-null ``KEY`` columns and ``text``; and whether no id repeats.
+class KeyedTexts:
+    """Documents as ``rows`` of ``doc_id``, the two never-null ``KEY`` columns and ``text``.
 
-    Rows have the same key if they are equal in id and text. While no id repeats, ``variant`` is a constant that
-    takes next to no room in a shuffle.
+    Rows have the same key if they are equal in id and text. While no id repeats, ``variant`` is a constant that takes
+    next to no room in a shuffle, and ``key``, the columns to group and join on, leaves it out.
     """
-    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc")
-    unique = docs.groupBy(doc).count().where("count > 1").isEmpty()
-    variant = F.lit(0).cast("bigint") if unique else text_key()
-    return docs.select("doc_id", doc, variant.alias("variant"), whole_text()), unique
+
+    def __init__(self, docs: DataFrame):
+        doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc")
+        unique = docs.groupBy(doc).count().where("count > 1").isEmpty()
+        variant = F.lit(0).cast("bigint") if unique else text_key()
+        self.rows = docs.select("doc_id", doc, variant.alias("variant"), whole_text())
+        self.key = KEY[:1] if unique else KEY
+        self._hot = None if unique else hot_keys(self.rows, KEY)
+
+    def attach(self, rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+        """Join these documents' rows to a table with at most one row per ``key``. Mass repeats of a row are salted."""
+        return join_salted(rows, findings, self.key, self._hot, how)
 
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@
 5. Matches that overlap or touch are chained into maximal repeats.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -30,10 +31,10 @@ from jobloom.llm.arrays import (
     ranges,
     struct_array,
 )
-from jobloom.llm.corpus import KEY, keyed
+from jobloom.llm.corpus import KEY, KeyedTexts
 from jobloom.llm.words import Words, hash_windows, split_words
-from jobloom.operators.joins import join_lookup
-from jobloom.sources.workspace import measure, stage
+from jobloom.operators.joins import hot_keys, join_salted
+from jobloom.sources.workspace import short_lived_shuffles, stage
 
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 _PLACE = "doc bigint, variant bigint, position int"
@@ -68,52 +69,52 @@ def remove_repeats(docs: DataFrame, *, window_words: int = 20, anchor_words: int
     """
     if not 1 <= anchor_words <= window_words:
         raise ValueError("anchor_words must be from 1 to window_words")
-    texts, _ = keyed(docs)
-    sizes = _Sizes(window_words, anchor_words)
-    extended = stage(_extend(_seed_pairs(texts.drop("doc_id"), sizes), window_words))
-    matches = extended.where(F.col("end") - F.col("start") >= window_words).select(*KEY, "start", "end")
-    repeats = _maximal_repeats(matches.unionByName(_matches_among_leftovers(extended, window_words)))
-    marked = join_lookup(texts, measure(repeats, stage), KEY, "left")
+    texts = KeyedTexts(docs)
+    with short_lived_shuffles(docs.sparkSession):
+        extended = stage(_extend(_seed_pairs(texts, _Sizes(window_words, anchor_words)), window_words))
+        matches = extended.where(F.col("end") - F.col("start") >= window_words).select(*KEY, "start", "end")
+        repeats = _maximal_repeats(matches.unionByName(_matches_among_leftovers(extended, window_words)), texts.key)
+    marked = texts.attach(texts.rows, repeats, "left")
     cut = per_text(_cut, "text string, n_words bigint, n_removed bigint")("text", "repeats")
     result = marked.select("doc_id", cut.alias("cut"), F.coalesce("repeats", F.array()).alias("repeats"))
     return result.select("doc_id", "cut.*", "repeats")
 
 
-def _seed_pairs(texts: DataFrame, sizes: _Sizes) -> DataFrame:
+def _seed_pairs(texts: KeyedTexts, sizes: _Sizes) -> DataFrame:
     """Each later occurrence of an anchor with its excerpt, beside the excerpt of the anchor's first occurrence."""
-    anchors = expand_texts(texts, partial(_anchor_rows, sizes=sizes), f"anchor bigint, {_PLACE}")
-    shared = measure(anchors.groupBy("anchor").count().where("count > 1"), stage)
-    seeds = stage(join_lookup(anchors, shared, ["anchor"], "left_semi", key_counts=shared.rows))
+    anchors = expand_texts(texts.rows.drop("doc_id"), partial(_anchor_rows, sizes=sizes), f"anchor bigint, {_PLACE}")
+    shared = stage(anchors.groupBy("anchor").count().where("count > 1"))
+    hot = hot_keys(shared, ["anchor"], weight="count")
+    seeds = stage(join_salted(anchors, shared, ["anchor"], hot, "left_semi"))
     origins = seeds.groupBy("anchor").agg(F.min(F.struct(*KEY, F.col("position").alias("origin"))).alias("first"))
     wanted = (
         seeds.drop("anchor")
         .unionByName(origins.select("first.*"), allowMissingColumns=True)
-        .groupBy(*KEY)
+        .groupBy(*texts.key)
         .agg(F.collect_list("origin").alias("origins"), F.collect_set("position").alias("positions"))
-        .select(*KEY, "origins", F.array_except("positions", "origins").alias("echoes"))
+        .select(*texts.key, "origins", F.array_except("positions", "origins").alias("echoes"))
     )
-    seeded = join_lookup(texts, measure(wanted, stage), KEY)
+    seeded = texts.attach(texts.rows, wanted, "inner")
 
     def excerpts(positions: str) -> DataFrame:
         rows = seeded.select(*KEY, "origins", "echoes", "text")
-        schema = f"anchor bigint, {_PLACE}, lead int, excerpt string"
+        schema = f"anchor bigint, {_PLACE}, lead int, size int, excerpt string"
         return expand_texts(rows, partial(_excerpt_rows, positions=positions, sizes=sizes), schema)
 
     firsts = excerpts("origins").selectExpr("anchor", "lead AS first_lead", "excerpt AS first_excerpt")
-    return join_lookup(excerpts("echoes"), measure(firsts, stage), ["anchor"], key_counts=shared.rows)
+    return join_salted(excerpts("echoes"), firsts, ["anchor"], hot)
 
 
 def _extend(pairs: DataFrame, window: int) -> DataFrame:
     """Grow each seed both ways into a match from ``start`` to ``end``, and list the windows that it leaves out.
 
-    ``lead`` words of an excerpt come before the anchor. Most excerpts are equal throughout and need no splitting.
+    Of an excerpt's ``size`` words, ``lead`` come before the anchor. Most excerpts are equal and need no splitting.
     """
     differs, lead = F.col("excerpt") != F.col("first_excerpt"), F.col("lead")
     split = pairs.withColumns(
         {
             "words": F.when(differs, F.split("excerpt", " ")),
             "first_words": F.when(differs, F.split("first_excerpt", " ")),
-            "size": F.octet_length("excerpt") - F.octet_length(F.replace("excerpt", F.lit(" "))) + 1,
         }
     )
     sides = [("words", lead), ("first_words", F.col("first_lead"))]
@@ -146,20 +147,21 @@ def _agreeing(left: Column, right: Column) -> Column:
 def _matches_among_leftovers(extended: DataFrame, window: int) -> DataFrame:
     windows, place = extended.select(*KEY, F.inline("leftovers")), F.struct(*KEY, "start")
     counted = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = measure(counted.where("count > 1"), stage)
-    later = join_lookup(windows, repeated, ["digest"], key_counts=repeated.rows).where(place > F.col("first"))
+    repeated = stage(counted.where("count > 1"))
+    hot = hot_keys(repeated, ["digest"], weight="count")
+    later = join_salted(windows, repeated, ["digest"], hot).where(place > F.col("first"))
     return later.select(*KEY, "start", (F.col("start") + window).alias("end"))
 
 
-def _maximal_repeats(matches: DataFrame) -> DataFrame:
+def _maximal_repeats(matches: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per document, the ordered list of its ``repeats``: matches chained wherever they overlap or touch."""
-    order = Window.partitionBy(*KEY).orderBy("start", "end")
+    order = Window.partitionBy(*key).orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opening = matches.withColumn("opens", F.col("start") > reached)
     chained = opening.withColumn("chain", F.count_if("opens").over(order))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
-    spans = chained.groupBy(*KEY, "chain").agg(span.alias("span"))
-    return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("repeats"))
+    spans = chained.groupBy(*key, "chain").agg(span.alias("span"))
+    return spans.groupBy(*key).agg(F.sort_array(F.collect_list("span")).alias("repeats"))
 
 
 def _winnow(words: Words, sizes: _Sizes) -> _Anchors:
@@ -199,8 +201,8 @@ def _excerpt_rows(batch: pa.RecordBatch, positions: str, sizes: _Sizes) -> pa.Re
     seeds = _Anchors(*(field[numbers] for field in anchors))
     lengths = seeds.ends - seeds.starts
     excerpts = pc.binary_join(list_array(words.strings().take(ranges(seeds.starts, lengths)), offsets_of(lengths)), " ")
-    leads = (seeds.words - seeds.starts).astype(np.int32)
-    return pa.record_batch({**_placed(batch, words, seeds), "lead": leads, "excerpt": excerpts})
+    shape = {"lead": np.int32(seeds.words - seeds.starts), "size": np.int32(lengths)}
+    return pa.record_batch({**_placed(batch, words, seeds), **shape, "excerpt": excerpts})
 
 
 def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
