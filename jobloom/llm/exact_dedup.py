@@ -14,8 +14,9 @@ from jobloom.llm.corpus import kept_documents, seniority, single_spaced, text_ke
 from jobloom.operators.joins import join_lookup
 from jobloom.sources.workspace import measure, stage
 
-# A chunk may end after eight bytes whose lowest bits read like this, which happens about every 256 bytes.
-_BOUNDARY_BITS = "10110010"
+# A chunk may end after bytes whose lowest bits read like this, which happens about every 256 bytes. A dot is any bit:
+# the window is wide so that it spans several characters in any script.
+_BOUNDARY_BITS = "1..0..1..1..0..0..1..0"
 
 
 def exact_duplicates(
@@ -66,7 +67,7 @@ def content_defined_chunks(data: Column, min_bytes: int, max_bytes: int) -> Colu
     if min_bytes < 1 or slack < 0:
         raise ValueError(f"chunks need a positive least size and a largest size {len(_BOUNDARY_BITS)} bytes above it")
     with_bit = {bit: "".join(rf"\x{byte:02x}" for byte in range(int(bit), 256, 2)) for bit in "01"}
-    boundary = "".join(f"[{with_bit[bit]}]" for bit in _BOUNDARY_BITS)
+    boundary = "".join(f"[{with_bit[bit]}]" if bit in with_bit else "." for bit in _BOUNDARY_BITS)
     chunk = rf"(?s).{{1,{min_bytes}}}+(?:.{{0,{slack}}}?{boundary}|.{{0,{max_bytes - min_bytes}}}+)"
     return F.regexp_extract_all(F.decode(data, "ISO-8859-1"), F.lit(chunk), 0)
 
