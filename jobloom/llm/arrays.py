@@ -85,8 +85,9 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive slices of about ``size`` bytes. No text is cut, so a longer one makes its slice longer."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    """Consecutive slices of about ``size`` bytes, or items of lists. Nothing is cut, so a slice may be longer."""
+    lengths = list_sizes(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts).fill_null(0).to_numpy()
+    starts = offsets_of(lengths)[:-1]
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 

@@ -6,25 +6,21 @@ gathered by position. Meanwhile a document waits as its *outline*, the packed sl
 third of the size of its text.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from jobloom.functions.text import column
-from jobloom.llm.arrays import binary_array, expand_texts, list_array, offsets_of, per_text, raw_bytes
-from jobloom.llm.corpus import KEY, keyed
+from jobloom.llm.arrays import binary_array, expand_texts, list_array, list_sizes, offsets_of, per_text, raw_bytes
+from jobloom.llm.corpus import KEY, KeyedTexts
 from jobloom.llm.tokenizer import ByteLevelBpe
 from jobloom.llm.word_table import RARE, SlotIds, WordSlots, common_words, with_ids
-from jobloom.operators.joins import join_lookup, join_on
-from jobloom.sources.workspace import stage
+from jobloom.sources.workspace import discard, short_lived_shuffles, stage
 
 _SLICE_BYTES = 2 << 20
-_BATCHES_AT_ONCE = 16
 
 
 def encode(docs: DataFrame, tokenizer: ByteLevelBpe, **table_options: int) -> DataFrame:
@@ -33,18 +29,16 @@ def encode(docs: DataFrame, tokenizer: ByteLevelBpe, **table_options: int) -> Da
     A null or empty text has no ids. Repeated rows and null ids each get their row. ``table_options`` go to
     ``common_words`` and affect only the cost.
     """
-    texts, unique = keyed(docs)
-    slots, slot_ids = common_words(docs, tokenizer, **table_options)
-    find_rare = partial(_rare_words, tokenizer=tokenizer, slots=slots)
-    schema = "doc bigint, variant bigint, position int, word string"
-    rare = stage(expand_texts(texts.drop("doc_id"), find_rare, schema, _SLICE_BYTES))
-    table = with_ids(rare.select("word").distinct(), tokenizer)
+    texts = KeyedTexts(docs)
+    with short_lived_shuffles(docs.sparkSession):
+        slots, slot_ids = common_words(docs, tokenizer, **table_options)
+        occurrences = _encode_rare_words(texts.rows.drop("doc_id"), tokenizer, slots)
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare_ids = rare.join(table, "word").groupBy(*KEY).agg(in_order.alias("rare_ids"))
+    rare_ids = occurrences.groupBy(*texts.key).agg(in_order.alias("rare_ids"))
 
     outline = per_text(partial(_outlines, tokenizer=tokenizer, slots=slots), "binary", _SLICE_BYTES)
-    outlines = texts.select("doc_id", *KEY, outline("text").alias("outline"))
-    joined = (join_on if unique else join_lookup)(outlines, rare_ids, KEY, "left")
+    outlines = texts.rows.select("doc_id", *KEY, outline("text").alias("outline"))
+    joined = texts.attach(outlines, rare_ids, "left")
     fill = partial(_filled, slot_ids=slot_ids)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return expand_texts(joined.select("doc_id", "rare_ids", "outline"), fill, f"doc_id {id_type}, ids array<int>")
@@ -53,19 +47,12 @@ def encode(docs: DataFrame, tokenizer: ByteLevelBpe, **table_options: int) -> Da
 def decode(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that it spells, special tokens included; other columns stay.
 
-    Every id is joined to its piece. The vocabulary is bounded by its file and is broadcast, so the pieces of a row
-    stay together and in order, and are glued without a shuffle. A null list is empty; null and unknown ids are
-    skipped; bytes that are no UTF-8 become U+FFFD, as in the tokenizer's own decoder.
+    The table of pieces is bounded by its file, so it is broadcast and each task joins its ids to it, a batch at a time.
+    A null list is empty; null and unknown ids are skipped; bytes that are no UTF-8 become U+FFFD, as in the tokenizer's
+    own decoder.
     """
-    pieces = encoded.sparkSession.createDataFrame(tokenizer.pieces())
-    others = F.struct(*(column(name) for name in encoded.columns if name not in ("ids", "text")))
-    tokens = encoded.select(others.alias("others"), "ids").select("others", F.posexplode_outer("ids").alias("at", "id"))
-    position = F.zeroifnull("at")
-    spelt = tokens.join(F.broadcast(pieces), "id", "left").select(
-        F.when(position == 0, F.col("others")).alias("others"), position.alias("position"), "piece"
-    )
-    schema = StructType([spelt.schema["others"]]).add("text", "string")
-    return spelt.mapInArrow(_glued, schema).select("others.*", "text")
+    spell = per_text(partial(_spelt, pieces=tokenizer.pieces()), "string")
+    return encoded.withColumn("text", spell("ids")).drop("ids")
 
 
 def encode_in_place(texts: pa.Array, tokenizer: ByteLevelBpe, slots: WordSlots, slot_ids: SlotIds) -> pa.Array:
@@ -75,6 +62,17 @@ def encode_in_place(texts: pa.Array, tokenizer: ByteLevelBpe, slots: WordSlots,
     return list_array(ids, id_offsets[offsets])
 
 
+def _encode_rare_words(texts: DataFrame, tokenizer: ByteLevelBpe, slots: WordSlots) -> DataFrame:
+    """The ``ids`` at each ``position`` of a rare word, joined from the table of distinct rare words."""
+    schema = "doc bigint, variant bigint, position int, word string"
+    rare = stage(expand_texts(texts, partial(_rare_words, tokenizer=tokenizer, slots=slots), schema, _SLICE_BYTES))
+    table = stage(with_ids(rare.select("word").distinct(), tokenizer))
+    encoded = stage(rare.join(table, "word").drop("word"))
+    discard(rare)
+    discard(table)
+    return encoded
+
+
 def _look_up(texts: pa.Array, tokenizer: ByteLevelBpe, slots: WordSlots) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words, the offsets between texts, and each word's slot."""
     words, offsets = tokenizer.split(texts)
@@ -114,25 +112,8 @@ def _filled(batch: pa.RecordBatch, slot_ids: SlotIds) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": batch["doc_id"], "ids": list_array(ids, id_offsets[lasts.searchsorted(bounds)])})
 
 
-def _glued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        first = batch["position"].index(0).as_py() if len(pending) >= _BATCHES_AT_ONCE else -1
-        if first < 0:
-            pending.append(batch)
-        else:
-            yield _texts_of(pa.concat_batches([*pending, batch[:first]]))
-            pending = [batch[first:]]
-    if pending:
-        yield _texts_of(pa.concat_batches(pending))
-
-
-def _texts_of(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
-    if ((np.diff(positions, prepend=-1) != 1) & (positions != 0)).any():
-        raise RuntimeError("the join with the vocabulary has changed the order of the tokens")
-    data, offsets = raw_bytes(tokens["piece"])
-    firsts = np.flatnonzero(positions == 0)
-    spelt = binary_array(data, offsets[np.append(firsts, len(positions))]).to_pylist()
-    texts = pa.array([text.decode(errors="replace") for text in spelt], pa.string())
-    return pa.record_batch({"others": tokens["others"].take(firsts), "text": texts})
+def _spelt(ids: pa.Array, pieces: pa.RecordBatch) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), pieces["id"])
+    data, offsets = raw_bytes(pieces["piece"].take(matches))
+    glued = binary_array(data, offsets[offsets_of(list_sizes(ids))]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in glued], pa.string())

@@ -3,7 +3,6 @@
 import json
 import os
 import string
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -59,22 +58,19 @@ class ByteLevelBpe:
             self._loaded = Tokenizer.from_str(self._definition)
             self._loaded.no_truncation()
             self._loaded.no_padding()
-        ids = [
-            encoding.ids
-            for part in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
-            for encoding in self._loaded.encode_batch_fast(part, add_special_tokens=False)
-        ]
+        parts = (words[start : start + _WORDS_AT_ONCE].to_pylist() for start in range(0, len(words), _WORDS_AT_ONCE))
+        ids = [word.ids for part in parts for word in self._loaded.encode_batch_fast(part, add_special_tokens=False)]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """Each ``id`` with the ``piece`` of UTF-8 that it stands for, which may be part of a character."""
         # The file spells a visible Latin-1 byte as itself, and the other bytes as the code points from 256 on.
         visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
         hidden = [byte for byte in range(256) if byte not in visible]
         byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
-        vocabulary = Tokenizer.from_str(self._definition).get_vocab(with_added_tokens=True)
-        pieces = [bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in vocabulary]
-        return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
+        ids = Tokenizer.from_str(self._definition).get_vocab(with_added_tokens=True)
+        pieces = [bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in ids]
+        return pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": pieces})
 
 
 def _splits_at_words(settings: dict) -> bool:
