@@ -78,7 +78,8 @@ def _recipes(chunked: DataFrame, chunk_hash: Callable[[Column], Column]) -> Data
     chunks = chunked.select(*columns, F.posexplode_outer("chunks").alias("position", "chunk")).fillna({"chunk": ""})
     identified = _with_ordinals(chunks.withColumn("hash", chunk_hash(F.col("chunk"))))
     steps = F.sort_array(F.collect_list(F.struct("position", "hash", "ordinal")))
-    return identified.groupBy(*columns).agg(F.transform(steps, lambda step: step.dropFields("position")).alias("recipe"))
+    recipe = F.transform(steps, lambda step: step.dropFields("position"))
+    return identified.groupBy(*columns).agg(recipe.alias("recipe"))
 
 
 def _with_ordinals(chunks: DataFrame) -> DataFrame:

@@ -99,8 +99,10 @@ def _cheapest(texts: pa.Array, references: dict[str, Reference]) -> pa.Array:
     stretches[np.arange(_STRETCH_BYTES) >= (bounds[owners + 1] - starts)[:, None]] = PADDING
     columns = np.ascontiguousarray(stretches.T)
 
-    phrases = [np.bincount(owners, count_phrases(automaton, columns), len(texts)) for automaton, _ in references.values()]
-    bits_per_phrase = np.log2([size + 256 for _, size in references.values()])
+    automata, sizes = zip(*references.values())
+    phrases = [np.bincount(owners, count_phrases(automaton, columns), len(texts)) for automaton in automata]
+    # A phrase is named by a place in the reference, or else is one of the 256 bytes.
+    bits_per_phrase = np.log2(np.add(sizes, 256))
     normalised = np.column_stack(phrases) * (bits_per_phrase / bits_per_phrase.max())
     weights = np.exp(normalised.min(axis=1, keepdims=True) - normalised)
     return struct_array(lang_pred=pa.array(list(references)).take(normalised.argmin(axis=1)), score=1 / weights.sum(1))

@@ -62,7 +62,8 @@ CHARACTER_CLASSES = {
 }
 
 _SPACE, _SYMBOL = (list(CHARACTER_CLASSES).index(name) for name in ("space", "symbol"))
-_CONTINUATION = len(CHARACTER_CLASSES)
+_CLASSES = len(CHARACTER_CLASSES)
+# The later bytes of a character form one more class, which is not counted.
 _MEMBERS = [*CHARACTER_CLASSES.values(), bytes(range(0x80, 0xC0))]
 _CLASS_OF = bytes(next((kind for kind, firsts in enumerate(_MEMBERS) if byte in firsts), 0) for byte in range(256))
 _SHARE_STEPS = 1000
@@ -135,8 +136,7 @@ def judge_quality(
 
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    class_freedom = F.lit(len(CHARACTER_CLASSES) - 1)
-    odd_chars = _diverges("char_distance", rules.max_char_distance, "n_chars", rules.min_chars, class_freedom)
+    odd_chars = _diverges("char_distance", rules.max_char_distance, "n_chars", rules.min_chars, F.lit(_CLASSES - 1))
     odd_words = _diverges("word_distance", rules.max_word_distance, "n_terms", rules.min_terms, F.size("words"))
     return measured.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -170,9 +170,9 @@ def _diverges(distance: str, limit: float, size: str, min_size: int, freedom: Co
 
 def _class_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A row per text with its number of characters in each class."""
-    texts, width = len(bounds) - 1, _CONTINUATION + 1
+    texts, width = len(bounds) - 1, _CLASSES + 1
     cells = np.repeat(width * np.arange(texts), np.diff(bounds)) + classify(data, _CLASS_OF)
-    return np.bincount(cells, minlength=width * texts).reshape(texts, width)[:, :_CONTINUATION]
+    return np.bincount(cells, minlength=width * texts).reshape(texts, width)[:, :_CLASSES]
 
 
 def _tallies(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -183,8 +183,8 @@ def _tallies(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = np.vstack([_class_counts(*raw_bytes(texts[part])) for part in slices(texts)])
         counts = counts[counts.any(axis=1)]
         steps = np.rint(_SHARE_STEPS * counts / counts.sum(axis=1, keepdims=True)).astype(np.int32)
-        cells, texts_in = np.unique(steps * _CONTINUATION + np.arange(_CONTINUATION, dtype=np.int32), return_counts=True)
-        shares = pa.table({"kind": cells % _CONTINUATION, "steps": cells // _CONTINUATION, "count": texts_in})
+        cells, texts_in = np.unique(steps * _CLASSES + np.arange(_CLASSES, dtype=np.int32), return_counts=True)
+        shares = pa.table({"kind": cells % _CLASSES, "steps": cells // _CLASSES, "count": texts_in})
         terms = pa.table(count_words(texts, lambda part: split_folded(part, TERMS).strings()))
         tables += [table.append_column("lang", pa.repeat(lang, len(table))) for table in (shares, terms)]
     merged = pa.concat_tables(tables, promote_options="default")
@@ -206,7 +206,7 @@ def _measure(texts: pa.Array, langs: pa.Array, class_shares: pa.Array, common: p
         n_repeat_words=_repeated_words(words),
         n_chars=classes.sum(axis=1),
         n_terms=terms.counts(),
-        char_distance=distance(jensen_shannon(classes, _rows_of(class_shares, _CONTINUATION))),
+        char_distance=distance(jensen_shannon(classes, _rows_of(class_shares, _CLASSES))),
         word_distance=distance(jensen_shannon(seen, expected)),
     )
 
@@ -249,7 +249,8 @@ def _duplicate_lines(words: Words) -> np.ndarray:
 
 def _repeated_words(words: Words) -> np.ndarray:
     starts, owners = words.window_starts(_REPEAT_WINDOW), words.owners()
-    repeated = starts[np.concatenate(_equal_pairs(hash_windows(words.hashes(), _REPEAT_WINDOW)[starts], owners[starts]))]
+    windows = hash_windows(words.hashes(), _REPEAT_WINDOW)[starts]
+    repeated = starts[np.concatenate(_equal_pairs(windows, owners[starts]))]
     covered = np.zeros(len(owners), bool)
     covered[repeated[:, None] + np.arange(_REPEAT_WINDOW)] = True
     return np.bincount(owners[covered], minlength=len(words.bounds) - 1)

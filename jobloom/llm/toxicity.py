@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobloom.llm.arrays import list_array, list_sizes, offsets_of, per_text, ranges
 from jobloom.llm.corpus import text_key, whole_text
 from jobloom.llm.factorization_machine import FactorizationMachine, FeatureSets, fit_machine
-from jobloom.llm.words import TERMS, hash_spans, mix, positions_in, split_folded
+from jobloom.llm.words import TERMS, hash_spans, positions_in, split_folded
 from jobloom.operators.ranking import first_per_key
 from jobloom.sources.workspace import stage
 

@@ -34,7 +34,7 @@ def prose(seed, words, lang="en"):
 
 def documents(spark, rows):
     """A table of texts, or of tuples that start with id, text and language, in several partitions."""
-    padded = [(number, row, "en") if isinstance(row, str | None) else (*row, "en")[:3] for number, row in enumerate(rows)]
+    padded = [(n, row, "en") if isinstance(row, str | None) else (*row, "en")[:3] for n, row in enumerate(rows)]
     complete = [(doc_id, text, lang, None, text and len(text) or None) for doc_id, text, lang in padded]
     return small_table(spark, complete, DOCUMENTS).repartition(3)
 

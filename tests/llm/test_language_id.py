@@ -46,7 +46,8 @@ def test_the_whole_text_decides_in_any_script_and_with_unequal_references(spark)
 
 
 def test_odd_rows_without_letters_are_undetermined(odd_docs):
-    expected = [(row[0], "en", 1.0) if any(map(str.isalpha, row[1] or "")) else (row[0], "und", 0.0) for row in ODD_ROWS]
+    verdicts = {True: ("en", 1.0), False: ("und", 0.0)}
+    expected = [(doc_id, *verdicts[any(map(str.isalpha, text or ""))]) for doc_id, text, *_ in ODD_ROWS]
     assert_same_rows(values(identify_languages(odd_docs, learn_languages(odd_docs))), expected)
 
 

@@ -24,7 +24,8 @@ def brute_force(doc_id, text, *_):
 
 
 def test_the_query_counts_exactly_and_follows_the_labels(spark, medium_dir):
-    found, labels = values(queries.quality_rules(spark, medium_dir), *BASE, "kept"), supplied_labels(medium_dir, "quality")
+    found = values(queries.quality_rules(spark, medium_dir), *BASE, "kept")
+    labels = supplied_labels(medium_dir, "quality")
     assert_same_rows([row[:-1] for row in found], [brute_force(*row) for row in supplied_rows(medium_dir)])
     assert not any(failed and kept for *_, failed, kept in found)
     verdicts = Counter((labels.get(doc_id), kept) for doc_id, *_, failed, kept in found if not failed)

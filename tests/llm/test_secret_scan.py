@@ -46,7 +46,7 @@ def test_the_query_equals_plain_regular_expressions(spark, medium_dir):
 
 def test_positions_count_code_points_among_overlapping_and_failing_matches(spark):
     rng = random.Random(0)
-    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', "AKIA", "ABCDEFGH", "0123abcd", "ab", " ", "😀", "\n"]
+    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', "AKIA", "ABCDEFGH", "0123abcd", "ab", *" 😀\n"]
     texts = ["".join(rng.choices(pieces, [3, 2, 1, 1, 6, 2, 1, 2, 6, 12, 2, 2, 2, 1], k=150)) for _ in range(150)]
     texts.append("é token=abcdef " * 3000)
     found = [[span for span in spans if span[0] != "random"] for spans in spans_of(spark, texts)]

@@ -50,7 +50,8 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_separate(spark):
 
 def test_a_term_counts_in_any_case_and_form_and_at_the_end_of_a_long_text(spark, model):
     long = prose(0, 30_000)
-    assert predictions(spark, [long, f"{long} blargface", "“BLARGFACE!”", "blargface blargfaces"], model) == [0, 1, 1, 1]
+    texts = [long, f"{long} blargface", "“BLARGFACE!”", "blargface blargfaces"]
+    assert predictions(spark, texts, model) == [0, 1, 1, 1]
 
 
 def test_odd_rows_are_harmless(odd_docs, model):
