@@ -1,6 +1,7 @@
 """Deduplication across batches."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +9,31 @@ from pyspark.sql import functions as F
 from jobloom.operators.ranking import first_per_key
 from jobloom.schemas import LISTING_COLUMNS
 from jobloom.sources.batches import BucketedTable, Ledger
+from jobloom.sources.files import read_json, write_json
 from jobloom.sources.workspace import checkpoint
 
 
 class KeyLedger:
     """The values that some columns have had in any batch, nulls being equal.
 
-    The keys are bucketed, so a batch is shuffled to them and they never move, however large either grows.
+    The keys are bucketed, so a batch is shuffled to them and they never move, however large either grows. There are as
+    many buckets as the first application to use the folder had cores.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
         self._columns = columns
-        self._keys = Ledger(spark, path, {"key": "string"}, layout=BucketedTable)
+        layout_file = f"{path}/layout.json"
+        if not read_json(spark, layout_file):
+            write_json(spark, layout_file, {"buckets": spark.sparkContext.defaultParallelism})
+        self._buckets = read_json(spark, layout_file)["buckets"]
+        self._keys = Ledger(spark, path, {"key": "string"}, layout=partial(BucketedTable, buckets=self._buckets))
 
     def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """The first row of each ``key``, the columns' values as JSON, that no earlier batch has had."""
         values = F.array([F.col(name).cast("string") for name in self._columns])
         firsts = first_per_key(rows.withColumn("key", F.to_json(values)), ["key"], "seq")
         for known in self._keys.history_parts(batch):
-            firsts = firsts.join(known, "key", "left_anti")
+            firsts = firsts.repartition(self._buckets, "key").join(known, "key", "left_anti")
         return firsts
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:

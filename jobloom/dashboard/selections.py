@@ -57,8 +57,8 @@ class SavedFilters:
         chosen = lists.withColumn("key", F.explode(F.coalesce(F.least(*options)["keys"], anywhere)))
         own_keys = F.concat(anywhere, *[_meeting_keys(facet, F.array_compact(F.array(facet))) for facet in FACETS])
         cells = postings.select(*FACETS).distinct().withColumn("key", F.explode(own_keys))
-        allowed = [(F.size(choices) == 0) | F.array_contains(choices, F.col(facet)) for facet, choices in FACETS.items()]
-        held = join_skewed(cells, chosen, ["key"]).where(reduce(and_, allowed))
+        fits = [(F.size(choices) == 0) | F.array_contains(choices, F.col(facet)) for facet, choices in FACETS.items()]
+        held = join_skewed(cells, chosen, ["key"]).where(reduce(and_, fits))
         self.cells = measure(held.select(*FACETS, "filter_id"))
 
     def apply(self, summary: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ class InsightReport:
 
     def facts(self) -> list[tuple[str, str, str | None, float | None]]:
         """Every headline fact as a row of ``FACT_SCHEMA``; one that cannot be told has no label or value."""
-        return [(answer.question.key, metric, *fact) for answer in self.answers for metric, fact in answer.facts.items()]
+        return [(answer.question.key, name, *fact) for answer in self.answers for name, fact in answer.facts.items()]
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The report with one row per question."""

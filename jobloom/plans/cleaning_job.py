@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobloom.cleaning.audit import CleaningAudit
 from jobloom.cleaning.skill_lists import explode_skills

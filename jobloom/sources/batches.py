@@ -4,7 +4,7 @@ Batch ``n`` lives in the folder ``batch=n`` and counts only once its marker exis
 unfinished batch replaces that folder alone, and readers never see half a batch.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, reduce
 from hashlib import sha256
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.schemas import ddl
-from jobloom.sources.files import Location, read_json, write_json
+from jobloom.sources.files import Location
 from jobloom.sources.tables import small_table, write_table
 
 
@@ -75,10 +75,13 @@ class AppendTable:
 class BucketedTable(AppendTable):
     """Batches that are bucketed by their first column, so that a join on it shuffles only its other side.
 
-    Spark knows buckets only of catalog tables, so the folder is registered as an external one. There are as many
-    buckets as the first application to use the folder had cores.
+    Spark knows buckets only of catalog tables, so the folder is registered as an external one.
     """
 
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], buckets: int):
+        super().__init__(spark, path, columns)
+        self._buckets = buckets
+
     def scan(self, batches: Sequence[int]) -> DataFrame:
         return self._spark.table(self._registered(batches)).where(F.col("batch").isin(*batches))
 
@@ -92,13 +95,6 @@ class BucketedTable(AppendTable):
             self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
         return self._name
 
-    @cached_property
-    def _buckets(self) -> int:
-        file = f"{self._path}/_layout.json"
-        if not Location(self._spark, file).exists():
-            write_json(self._spark, file, {"buckets": self._spark.sparkContext.defaultParallelism})
-        return read_json(self._spark, file)["buckets"]
-
     @cached_property
     def _name(self) -> str:
         location = Location(self._spark, self._path).qualified()
@@ -121,7 +117,7 @@ class Ledger:
         path: str,
         columns: Mapping[str, str],
         bundle_every: int = 64,
-        layout: type[AppendTable] = AppendTable,
+        layout: Callable[..., AppendTable] = AppendTable,
     ):
         self._loose = layout(spark, f"{path}/batches", columns)
         self._bundles = layout(spark, f"{path}/bundles", columns)

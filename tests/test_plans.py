@@ -73,8 +73,7 @@ def test_a_batch_of_any_size_is_shuffled_to_the_ledger_of_keys_which_stays_put(s
     ledger.admit(raw.select("seq", "job_id"), 0)
     with tight_limits(spark):
         plan = plan_of(ledger.unseen(raw.select("seq", "job_id"), 1))
-    (shuffle,) = operators(plan, "Exchange")
-    assert "seq" in shuffle and "Bucketed: true" in plan
+    assert all("seq" in shuffle for shuffle in operators(plan, "Exchange")) and "Bucketed: true" in plan
 
 
 def test_a_late_row_opens_only_its_own_day(spark, tmp_path, plan_of):

@@ -2,6 +2,7 @@ import csv
 import os
 import random
 from datetime import datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -173,7 +174,7 @@ def test_a_ledger_gives_the_same_history_from_bundles(spark, tmp_path):
 
 def test_a_bucketed_ledger_is_rewritten_bundled_and_reopened(spark, tmp_path):
     def reopened():
-        return Ledger(spark, str(tmp_path), {"id": "bigint"}, bundle_every=2, layout=BucketedTable)
+        return Ledger(spark, str(tmp_path), {"id": "bigint"}, bundle_every=2, layout=partial(BucketedTable, buckets=3))
 
     for batch in range(3):
         reopened().rewrite(spark.range(50, 60), batch)

@@ -79,18 +79,21 @@ def test_the_cube_tells_an_unset_facet_from_a_null(ask):
     postings = paying(100, remote_type="Remote") + paying(200)
     cube = ask("facet_kpis", "unset_mask", "remote_type", "postings", "median_salary", postings=postings)
     assert len(cube) == 8 * 2 + 8
-    assert [row for row in cube if row[0] in (13, 15)] == [(13, None, 1, 2e5), (13, "Remote", 1, 1e5), (15, None, 2, 15e4)]
+    assert [row for row in cube if row[0] in (13, 15)] == [
+        (13, None, 1, 200_000), (13, "Remote", 1, 100_000), (15, None, 2, 150_000)
+    ]
 
 
 def test_heatmaps_have_zero_cells_and_lift_over_their_own_postings(ask):
-    tables = {"postings": [{}, {}, {"role_category": "Ops"}, {"role_category": "Ops"}], "skills": [(0, "Go"), (9, "Go")]}
+    tables = {"postings": [{}, {"role_category": "Ops"}] * 2, "skills": [(0, "Go"), (9, "Go")]}
     assert ask("skill_role_heatmap", **tables) == [("Go", "Data", 1, 0.5, 2), ("Go", "Ops", 0, 0, 0)]
     filters = [{"role_categories": ["Data"]}, {"role_categories": ["Ops"]}]
     assert ask("filtered_skill_role_heatmap", **tables, filters=filters) == [(0, "Go", "Data", 1, 1, 0.5, 1)]
 
 
 def test_a_band_holds_its_upper_edge(ask):
-    bands = ask("salary_band_distribution", "band_order", "cumulative_share", postings=paying(80, 80.001, 280, 281, None))
+    postings = paying(80, 80.001, 280, 281, None)
+    bands = ask("salary_band_distribution", "band_order", "cumulative_share", postings=postings)
     assert bands == list(enumerate([0.25, 0.5, 0.5, 0.5, 0.5, 0.75, 1], 1))
 
 
@@ -106,7 +109,9 @@ def test_a_company_is_measured_against_role_medians(ask):
 def test_a_surge_needs_three_postings_twice_the_baseline_and_four_weeks_of_history(ask):
     weeks = [("Acme", 0, 6), ("Acme", 28, 3), ("Busy", 21, 7), ("Busy", 28, 3), ("New", 34, 3), ("Small", 28, 2)]
     postings = [{"company": company, "date_posted": day(n)} for company, n, count in weeks for _ in range(count)]
-    assert ask("company_hiring_surges", postings=postings) == [("Acme", day(28), 3, 1.5, 2), ("New", day(28), 3, 0, None)]
+    assert ask("company_hiring_surges", postings=postings) == [
+        ("Acme", day(28), 3, 1.5, 2), ("New", day(28), 3, 0, None)
+    ]
 
 
 def test_like_for_like_compares_only_cells_with_both_modes(ask):
@@ -185,7 +190,8 @@ def test_a_late_row_takes_its_place_in_history_and_overwrites_nothing(ask):
 
 
 def test_a_row_dropped_for_its_id_hides_no_listing_in_later_batches(ask):
-    raw = [{"job_id": None}, {"job_id": None, "title": "Other"}, {"title": "Other"}, {}, {"job_id": "raw-3", "title": "Z"}]
+    raw = [{"job_id": None}, {"job_id": None, "title": "Other"}, {"title": "Other"}]
+    raw += [{"job_id": "late"}, {"job_id": "late", "title": "Third"}]
     assert ask("stream_dedup_postings", "seq", raw=raw) == [(0,), (2,)]
 
 
@@ -208,4 +214,6 @@ def test_an_alert_needs_pay_strictly_beyond_its_limit(ask):
 
 def test_a_streamed_week_ends_on_sunday(ask):
     postings = paying(100, remote_type="Remote") + paying(200, None, date_posted=day(6)) + [{"date_posted": day(7)}]
-    assert ask("stream_hiring_velocity", postings=postings) == [(day(0), "Data", 3, 1, 15e4), (day(7), "Data", 1, 0, None)]
+    assert ask("stream_hiring_velocity", postings=postings) == [
+        (day(0), "Data", 3, 1, 150_000), (day(7), "Data", 1, 0, None)
+    ]
