@@ -10,7 +10,7 @@ from jobloom.operators.ranking import first_per_key
 from jobloom.schemas import LISTING_COLUMNS
 from jobloom.sources.batches import BucketedTable, Ledger
 from jobloom.sources.files import read_json, write_json
-from jobloom.sources.workspace import checkpoint
+from jobloom.sources.workspace import checkpoint, stage
 
 
 class KeyLedger:
@@ -25,15 +25,16 @@ class KeyLedger:
         layout_file = f"{path}/layout.json"
         if not read_json(spark, layout_file):
             write_json(spark, layout_file, {"buckets": spark.sparkContext.defaultParallelism})
-        self._buckets = read_json(spark, layout_file)["buckets"]
-        self._keys = Ledger(spark, path, {"key": "string"}, layout=partial(BucketedTable, buckets=self._buckets))
+        layout = partial(BucketedTable, **read_json(spark, layout_file))
+        self._keys = Ledger(spark, path, {"key": "string"}, layout=layout)
 
     def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """The first row of each ``key``, the columns' values as JSON, that no earlier batch has had."""
         values = F.array([F.col(name).cast("string") for name in self._columns])
         firsts = first_per_key(rows.withColumn("key", F.to_json(values)), ["key"], "seq")
         for known in self._keys.history_parts(batch):
-            firsts = firsts.repartition(self._buckets, "key").join(known, "key", "left_anti")
+            # Stored rows have no partitioning of their own that Spark might prefer to the buckets.
+            firsts = stage(firsts).join(known, "key", "left_anti")
         return firsts
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
