@@ -39,9 +39,8 @@ def encode(docs: DataFrame, tokenizer: ByteLevelBpe, **table_options: int) -> Da
     outline = per_text(partial(_outlines, tokenizer=tokenizer, slots=slots), "binary", _SLICE_BYTES)
     outlines = texts.rows.select("doc_id", *KEY, outline("text").alias("outline"))
     joined = texts.attach(outlines, rare_ids, "left")
-    fill = partial(_filled, slot_ids=slot_ids)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return expand_texts(joined.select("doc_id", "rare_ids", "outline"), fill, f"doc_id {id_type}, ids array<int>")
+    fill = per_text(partial(_filled, slot_ids=slot_ids), "array<int>")
+    return joined.select("doc_id", fill("outline", "rare_ids").alias("ids"))
 
 
 def decode(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
@@ -101,15 +100,15 @@ def _outlines(texts: pa.Array, tokenizer: ByteLevelBpe, slots: WordSlots) -> pa.
     return binary_array(packed, places[offsets])
 
 
-def _filled(batch: pa.RecordBatch, slot_ids: SlotIds) -> pa.RecordBatch:
-    packed, bounds = raw_bytes(batch["outline"])
+def _filled(outlines: pa.Array, rare_ids: pa.Array, slot_ids: SlotIds) -> pa.Array:
+    packed, bounds = raw_bytes(outlines)
     lasts = np.flatnonzero(packed < 128)
     word_slots, unfinished, back = packed[lasts].astype(np.int32), np.arange(len(lasts)), 1
     while len(unfinished := unfinished[packed[lasts[unfinished] - back] > 127]):
         word_slots[unfinished] = word_slots[unfinished] << 7 | packed[lasts[unfinished] - back] & 127
         back += 1
-    ids, id_offsets = slot_ids.of(word_slots, batch["rare_ids"].flatten())
-    return pa.record_batch({"doc_id": batch["doc_id"], "ids": list_array(ids, id_offsets[lasts.searchsorted(bounds)])})
+    ids, id_offsets = slot_ids.of(word_slots, rare_ids.flatten())
+    return list_array(ids, id_offsets[lasts.searchsorted(bounds)])
 
 
 def _spelt(ids: pa.Array, pieces: pa.RecordBatch) -> pa.Array:

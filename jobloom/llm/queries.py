@@ -55,7 +55,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         "ids",
     )
     return decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

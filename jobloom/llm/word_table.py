@@ -1,13 +1,12 @@
 """The broadcast part of a distinct-word table: a corpus's common words, each encoded once."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import BATCH_BYTES, expand_texts, list_sizes, offsets_of, per_text, ranges
+from jobloom.llm.arrays import BATCH_BYTES, expand_texts, list_sizes, offsets_of, per_text, ranges, slices
 from jobloom.llm.corpus import whole_text
 from jobloom.llm.tokenizer import ByteLevelBpe
 from jobloom.llm.words import count_words, hash_strings
@@ -24,14 +23,17 @@ class WordSlots:
 
     def __init__(self, words: pa.Array):
         self._words = pa.concat_arrays([pa.array([""]), words])
-        self._by_hash = None
+        self._hashes = self._slots = None
 
     def of(self, words: pa.Array) -> np.ndarray:
         """A word is found by its hash and then compared, so a clash of hashes can only make it ``RARE``."""
-        if self._by_hash is None:
-            slots = pd.Series(np.arange(len(self._words), dtype=np.int32), hash_strings(self._words))
-            self._by_hash = slots if slots.index.is_unique else slots[~slots.index.duplicated()]
-        slots = self._by_hash.to_numpy()[self._by_hash.index.get_indexer(hash_strings(words))]
+        if self._slots is None:
+            self._hashes = np.concatenate([hash_strings(self._words[part]) for part in slices(self._words)])
+            self._slots = np.argsort(self._hashes, kind="stable").astype(np.int32)
+            self._hashes.sort()
+        hashes = hash_strings(words)
+        in_order, slots = np.argsort(hashes), np.empty(len(words), np.int32)
+        slots[in_order] = self._slots.take(self._hashes.searchsorted(hashes[in_order]), mode="clip")
         return np.where(pc.equal(self._words.take(slots), words).to_numpy(zero_copy_only=False), slots, RARE)
 
 
