@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from jobloom.insights import demand, headlines, pay
 from jobloom.operators.counts import counted
 from jobloom.schemas import FACETS
+from jobloom.session import shuffle_partitions
 from jobloom.sources.files import JsonEntries
 from jobloom.sources.workspace import checkpoint
 
@@ -77,7 +78,11 @@ class Tallies:
         if name not in self._SHARED and not self._carried:
             return rows
         present = [key for key in dict.fromkeys((*self._carried, *keys)) if key in rows.columns]
-        return self._regroup(self._once(name, lambda: checkpoint(counted(rows, *present))))
+        return self._regroup(self._once(name, lambda: self._stored(counted(rows, *present))))
+
+    def _stored(self, counts: DataFrame) -> DataFrame:
+        # Spark sizes tasks by their input, but regrouping may repeat each of these rows many times.
+        return checkpoint(counts.repartition(shuffle_partitions(counts.sparkSession)) if self._carried else counts)
 
     def _rows(self, source: str) -> DataFrame:
         if source == "postings":

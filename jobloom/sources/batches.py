@@ -69,7 +69,10 @@ class AppendTable:
         return stored.select(*self._columns, "batch")
 
     def _store(self, rows: DataFrame, batch: int) -> None:
-        write_table(rows, f"{self._path}/batch={batch}", "day" if "day" in self._columns else None)
+        if "day" in self._columns:
+            write_table(rows.hint("rebalance", "day"), f"{self._path}/batch={batch}", "day")
+        else:
+            write_table(rows, f"{self._path}/batch={batch}")
 
 
 class BucketedTable(AppendTable):

@@ -44,12 +44,9 @@ def read_archive(spark: SparkSession, data_dir: str) -> ArchiveTables:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Create or replace a Parquet table and return its stored rows.
-
-    With ``partition_by``, each value of that column gets a folder, whose rows are cut into files of an even size.
-    """
+    """Create or replace a Parquet table, with a folder per value of ``partition_by``, and return its stored rows."""
     Location(rows.sparkSession, path).require_replaceable()
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*map(column, rows.columns)) if partition_by else stored
