@@ -20,6 +20,7 @@ def per_text(compute: Callable[..., pa.Array], kind: str, slice_bytes: int = _SL
     _prefer_small_batches(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         parts = slices(columns[0], slice_bytes)
         return pa.concat_arrays([compute(*(values[part] for values in columns)) for part in parts])
 
@@ -34,6 +35,7 @@ def expand_texts(
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for part in slices(batch.columns[-1], slice_bytes):
                 yield expand(batch[part])
 

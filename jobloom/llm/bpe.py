@@ -38,7 +38,8 @@ def encode(docs: DataFrame, tokenizer: ByteLevelBpe, **table_options: int) -> Da
 
     outline = per_text(partial(_outlines, tokenizer=tokenizer, slots=slots), "binary", _SLICE_BYTES)
     outlines = texts.rows.select("doc_id", *KEY, outline("text").alias("outline"))
-    joined = texts.attach(outlines, rare_ids, "left")
+    # Even for few rare words: a broadcast would chain two Python workers in each task, and both keep their memory.
+    joined = texts.attach(outlines, rare_ids.hint("merge"), "left")
     fill = per_text(partial(_filled, slot_ids=slot_ids), "array<int>")
     return joined.select("doc_id", fill("outline", "rare_ids").alias("ids"))
 

@@ -42,14 +42,15 @@ class SlotIds:
 
     def __init__(self, ids: pa.Array):
         self._offsets = offsets_of(np.append(0, list_sizes(ids))).astype(np.int32)
-        self._ids = np.append(ids.flatten().to_numpy(), np.int32(0))
+        padded = np.append(ids.flatten().to_numpy(), np.int32(0))
+        self._ids = padded.astype(np.min_scalar_type(padded.max()))
 
     def of(self, slots: np.ndarray, rare_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All the slots' ids and the offsets between them. ``rare_ids`` has a list for each ``RARE`` slot in turn."""
         starts = self._offsets[slots]
         sizes, rare = self._offsets[slots + 1] - starts, np.flatnonzero(slots == RARE)
         sizes[rare] = list_sizes(rare_ids)
-        ids, offsets = self._ids.take(ranges(starts, sizes), mode="clip"), offsets_of(sizes)
+        ids, offsets = self._ids.take(ranges(starts, sizes), mode="clip").astype(np.int32), offsets_of(sizes)
         ids[ranges(offsets[rare], sizes[rare])] = rare_ids.flatten().to_numpy()
         return ids, offsets
 
