@@ -61,7 +61,8 @@ def common_words(
     """The most frequent words of a random sample of rows, as many as fit ``table_bytes``, with their ids.
 
     The sample decides only which words are looked up in place and which take the longer way; no result depends on it.
-    A word that is frequent enough to be a hot key is all but certain to be among them.
+    A word that is frequent enough to be a hot key is all but certain to be among them. One that the sample has just
+    once is left out even if there is room: such words double the table, yet few of them ever occur again.
     """
     sample = docs.select(whole_text()).sample(min(1.0, sample_documents / max(docs.count(), 1)), seed=0)
 
@@ -69,7 +70,7 @@ def common_words(
         return count_words(batch["text"], lambda texts: tokenizer.split(texts)[0])
 
     partial_counts = expand_texts(sample, counted, "word string, count bigint", BATCH_BYTES)
-    words = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+    words = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
     chosen = words.where(F.col("count") > _highest_count_left_out(words, table_bytes))
     table = with_ids(chosen, tokenizer).toArrow().sort_by([("count", "descending")])
     return WordSlots(table["word"].combine_chunks().cast(pa.string())), SlotIds(table["ids"].combine_chunks())
