@@ -1,7 +1,7 @@
 """Job profiles found in the skills that postings ask for, whatever role they state."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +14,19 @@ from jobloom.sources.workspace import checkpoint
 
 
 class SkillProfiles:
-    """K-means over each job's vector of 0s and 1s for the skills that at least ``min_jobs`` jobs have."""
+    """K-means over each job's vector of 0s and 1s for the skills that at least ``min_jobs`` jobs have.
 
-    def __init__(self, skills: DataFrame, k: int = 8, min_jobs: int = MIN_SKILL_POSTINGS, seed: int = 1):
+    The search sees every skill, hashed to one of ``dimensions`` coordinates, so its centres have a fixed size however
+    large the vocabulary is. Means and distances are then taken over the skills themselves, in tables, and are exact.
+    """
+
+    def __init__(
+        self, skills: DataFrame, k: int = 8, min_jobs: int = MIN_SKILL_POSTINGS, seed: int = 1, dimensions: int = 65_536
+    ):
         common = common_skills(skills, min_jobs)
         jobs = checkpoint(skill_lists(skills, common))
         if common.count:
-            vectorizer = CountVectorizer(inputCol="items", outputCol="features", vocabSize=common.count)
-            vectors = vectorizer.fit(jobs).transform(jobs)
+            vectors = HashingTF(inputCol="items", outputCol="features", numFeatures=dimensions).transform(jobs)
             means = KMeans(k=k, seed=seed, maxIter=30, tol=0.005, predictionCol="cluster").fit(vectors)
             self._jobs = checkpoint(means.transform(vectors).drop("features"))
         else:

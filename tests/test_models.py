@@ -119,11 +119,13 @@ def test_the_role_classifier_is_as_good_as_remembering_titles(spark, medium_dir,
     assert run.quality["accuracy"] == pytest.approx(accuracy) and accuracy >= baseline - 0.02
 
 
-def test_profiles_are_tight_and_their_distances_exact(spark, medium_dir):
-    rows = read_rows(medium_dir, "archive_skills")
+@pytest.mark.parametrize("size", ["small_dir", "medium_dir", "large_dir"])
+def test_profiles_are_tight_and_their_distances_exact(spark, request, size):
+    data_dir = request.getfixturevalue(size)
+    rows = read_rows(data_dir, "archive_skills")
     skills, counts = skill_sets(rows), Counter(row["skill"] for row in rows)
     common = [skill for skill, count in counts.items() if count >= 15]
-    profiles = SkillProfiles(archive(spark, medium_dir)[1])
+    profiles = SkillProfiles(archive(spark, data_dir)[1])
     jobs, skill_counts, clusters, distances = map(np.array, zip(*values(profiles.assignments())))
     assert set(jobs) == {job for job, asked in skills.items() if asked & set(common)} and set(clusters) == set(range(8))
 
@@ -136,6 +138,12 @@ def test_profiles_are_tight_and_their_distances_exact(spark, medium_dir):
     assert dict(values(profiles.summary(), "cluster", "jobs")) == Counter(clusters)
 
 
+def test_skills_that_share_a_coordinate_still_count_apart_in_a_profile(spark):
+    skills = small_table(spark, [("a", "Go"), ("a", "SQL"), ("b", "R"), ("b", "SQL")], "job_id string, skill string")
+    profiles = SkillProfiles(skills, k=2, min_jobs=1, dimensions=1)
+    assert values(profiles.assignments()) == [("a", 2, 0, 0.5), ("b", 2, 0, 0.5)]
+
+
 def test_recommendations_beat_the_most_widespread_skills(spark, large_dir, tmp_path):
     skills = skill_sets(read_rows(large_dir, "archive_skills"))
     known, adopted = (
