@@ -17,7 +17,9 @@ from jobloom.cleaning.steps import CleaningOptions, clean_rows
 from jobloom.concurrency import run_together
 from jobloom.functions.text import column, tidy
 from jobloom.rules import SKILL_RULES
+from jobloom.schemas import LISTING_COLUMNS
 from jobloom.sources.tables import small_table
+from jobloom.sources.workspace import stage
 
 _STEP_DETAILS = {
     "deduplication": "Kept the first sighting of each job id, then of each title, company, location and date.",
@@ -93,13 +95,15 @@ def quality_counters(raw: DataFrame, rules: SkillRules = SKILL_RULES) -> DataFra
 def source_quality_scorecard(raw: DataFrame, options: CleaningOptions) -> DataFrame:
     """Per source, how many rows fall at each step of cleaning and how many are kept.
 
-    Rows are counted per source after each step and the counts subtracted, so no row is joined to its fate.
+    Rows are counted per source after each step and the counts subtracted, so no row is joined to its fate. Ids are
+    deduplicated once, into a narrow table of verdicts that keeps each listing as it was delivered.
     """
-    first_ids = dedup_by_id(raw)
-    judged = clean_rows(dedup_by_listing(first_ids), options)
+    listing = F.struct("seq", *(name for name in LISTING_COLUMNS if name in raw.columns))
+    judged = clean_rows(dedup_by_id(raw).withColumn("listing", listing), options)
+    first_ids = stage(judged.select("listing.*", "source", "is_valid", "salary_midpoint"))
     delivered = raw.select(tidy("source").alias("source"), F.lit(0).alias("passes"))
-    past_ids = first_ids.select(tidy("source").alias("source"), F.lit(1).alias("passes"))
-    past_listings = judged.select("source", F.lit(2).alias("passes"), "is_valid", "salary_midpoint")
+    past_ids = first_ids.select("source", F.lit(1).alias("passes"))
+    past_listings = dedup_by_listing(first_ids).withColumn("passes", F.lit(2))
 
     raw_rows, unique_ids, unique_listings = (F.count_if(F.col("passes") == passes) for passes in range(3))
     kept = F.count_if("is_valid")
