@@ -1,6 +1,8 @@
 """Streams over the live card feed."""
 
+import math
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from jobloom.streaming.job import StreamJob
 _MEETING_POINT = {"listing": "string", "day": "date"}
 _CARD_SIDE = {"card_job_id": "string", "card_scraped_at": "timestamp_ntz"}
 _POSTING_SIDE = {"posting_seq": "bigint", "posting_job_id": "string", "posting_scraped_at": "timestamp_ntz"}
+_SESSION_DAYS = {"first_day": "first_seen", "day": "last_seen"}
 
 
 class CardMatches(StreamJob):
@@ -58,8 +61,9 @@ class CardMatches(StreamJob):
 class ListingSessions(StreamJob):
     """Keeps the periods in which each listing stayed visible; a longer absence than ``gap`` starts a new one.
 
-    A batch's new cards are summed up per listing and day and merged with the stored sessions of those listings
-    alone, so a late card can extend a session or join two.
+    A batch's new cards are summed up per listing and day and merged with those stored sessions of their listings
+    that lie within reach of these days, so a late card can extend a session or join two. A session is known by its
+    start and filed under its last day. One that has become part of an earlier one is overwritten with no sightings.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, gap: timedelta = timedelta(hours=72)):
@@ -74,8 +78,9 @@ class ListingSessions(StreamJob):
             "last_seen": "timestamp_ntz",
             "sightings": "bigint",
             "boards": "array<string>",
+            **dict.fromkeys(_SESSION_DAYS, "date"),
         }
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", columns, CARD_LISTING)
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", columns, [*CARD_LISTING, "first_seen"])
 
     def changes(self) -> DataFrame:
         return self.arrivals("scraped_cards").withColumn("day", F.col("scraped_at").cast("date"))
@@ -89,11 +94,15 @@ class ListingSessions(StreamJob):
             F.collect_set("source").alias("boards"),
         )
         touched = new_cards.select(*CARD_LISTING).distinct()
-        stored = join_lookup(self.sessions.versions(before=batch), touched, CARD_LISTING, "left_semi")
-        self.sessions.upsert(self._merged(days.drop("day").unionByName(self.sessions.latest(stored))), batch)
+        # A session never shrinks, so whenever an outdated version is within reach, the latest one is too.
+        near = sessions_near(self.sessions.versions(before=batch), new_cards, math.ceil(self.gap / timedelta(days=1)))
+        stored = self.sessions.latest(join_lookup(near, touched, CARD_LISTING, "left_semi")).where("sightings > 0")
+        periods = days.unionByName(stored.withColumn("stored_as", F.col("first_seen")), allowMissingColumns=True)
+        self.sessions.upsert(_session_changes(self._merged(periods)), batch)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().withColumn("sources", F.size("boards").cast("bigint")).drop("boards")
+        sessions = self.sessions.read().where("sightings > 0")
+        return sessions.withColumn("sources", F.size("boards").cast("bigint")).drop("boards", *_SESSION_DAYS)
 
     def _merged(self, periods: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*CARD_LISTING).orderBy("first_seen")
@@ -107,6 +116,7 @@ class ListingSessions(StreamJob):
                 F.max("last_seen").alias("last_seen"),
                 F.sum("sightings").alias("sightings"),
                 F.array_distinct(F.flatten(F.collect_set("boards"))).alias("boards"),
+                F.collect_set("stored_as").alias("stored_as"),
             )
         )
 
@@ -117,6 +127,30 @@ def on_days_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return stored.where(F.col("day").isin([F.lit(day).cast("date") for day, in days]))
 
 
+def sessions_near(sessions: DataFrame, cards: DataFrame, reach: int) -> DataFrame:
+    """The sessions, each from its ``first_day`` to its ``day``, that come within ``reach`` days of a card's ``day``.
+
+    The folders of sessions that ended earlier stay closed, and Parquet's statistics skip those that began later.
+    """
+    days = sorted(day for day, in cards.select(F.unix_date("day")).dropna().distinct().collect())
+    starts = [day - reach for before, day in pairwise([-math.inf, *days]) if day - before > 2 * reach]
+    ends = [day + reach for day, after in pairwise([*days, math.inf]) if after - day > 2 * reach]
+    near, earlier = sessions.limit(0), sessions
+    for stretch in zip(reversed(starts), reversed(ends)):
+        start, end = (F.date_from_unix_date(F.lit(day)) for day in stretch)
+        near = near.union(earlier.where((F.col("day") >= start) & (F.col("first_day") <= end)))
+        earlier = sessions.where(F.col("day") < start)
+    return near
+
+
+def _session_changes(merged: DataFrame) -> DataFrame:
+    """Each merged session, and a row without sightings for every other start that it has been stored under."""
+    rows = merged.withColumn("start", F.explode(F.array_union(F.array("first_seen"), "stored_as")))
+    sightings = F.when(F.col("start") == F.col("first_seen"), F.col("sightings")).otherwise(0)
+    keyed = rows.withColumn("sightings", sightings).withColumn("first_seen", F.col("start"))
+    return keyed.withColumns({name: F.col(time).cast("date") for name, time in _SESSION_DAYS.items()})
+
+
 def _links(arrived: DataFrame, other_feed: DataFrame) -> DataFrame:
     """The matches of newly arrived rows among the stored rows of the other feed."""
     nearby = arrived.withColumn("day", F.explode(F.array([F.date_add("day", shift) for shift in (-1, 0, 1)])))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from jobloom.operators.joins import join_lookup
 from jobloom.plans import collection_jobs
 from jobloom.rules import SNAPSHOT_TIME
 from jobloom.schemas import ARCHIVE_POSTINGS, FACETS, SAVED_FILTERS
-from jobloom.sources.batches import Ledger
+from jobloom.sources.batches import AppendTable, Ledger
 from jobloom.sources.tables import read_table
 from jobloom.sources.workspace import stage
-from jobloom.streaming.cards import on_days_of
+from jobloom.streaming.cards import on_days_of, sessions_near
 from tests.support import table_of, tight_limits
 
 # Jobs with loops, models or stored state, where having nothing to work on is a case of its own.
@@ -85,6 +86,17 @@ def test_a_late_row_opens_only_its_own_day(spark, tmp_path, plan_of):
     assert needed.count() == 2
 
 
+def test_each_stretch_of_touched_days_bounds_its_scan_of_the_sessions(spark, tmp_path, plan_of):
+    columns = {"first_day": "date", "day": "date"}
+    spans = [(date(2025, 1, first), date(2025, 1, last)) for first, last in [(1, 1), (2, 20), (12, 15), (24, 27)]]
+    rows = table_of(spark, columns, [dict(zip(columns, span)) for span in spans])
+    cards = table_of(spark, {"day": "date"}, [{"day": date(2025, 1, day)} for day in (5, 30, 31)])
+    near = sessions_near(AppendTable(spark, str(tmp_path), columns).write(rows, 0), cards, 3)
+    scans = operators(plan_of(near), "Scan parquet")
+    assert len(scans) == 2 and sorted(map(tuple, near.collect())) == [spans[1], spans[3]]
+    assert all(re.search(r"PartitionFilters.*>=", scan) and "LessThanOrEqual(first_day" in scan for scan in scans)
+
+
 def test_long_lists_of_choices_make_rows_only_for_cells_that_occur(spark):
     choices = [f"value {number}" for number in range(100)]
     filters = table_of(spark, SAVED_FILTERS, [{"filter_id": 1, **dict.fromkeys(FACETS.values(), choices)}])

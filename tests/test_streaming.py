@@ -116,6 +116,22 @@ def test_a_late_card_joins_two_sessions_while_the_job_keeps_running(spark, folde
         running.stop()
 
 
+def test_a_late_card_rewrites_only_the_sessions_within_its_reach(spark, folders):
+    def deliver(batch, *days):
+        listing = {"job_id": "a", "title": "", "company": "Unknown", "location": "Oakby", "source": "Board"}
+        times = [datetime(2025, 1, day) for day in days]
+        cards = [listing | {"scraped_at": time, "day": time.date()} for time in times]
+        job.store(table_of(spark, SCRAPED_CARDS | {"day": "date"}, cards), batch)
+
+    job = ListingSessions(spark, *folders)
+    deliver(0, 1, 7, 10, 13, 16, 19, 25, 31)
+    deliver(1, 4)
+    deliver(2, 12, 30)
+    sessions = values(job.read(), "first_seen", "last_seen", "sightings")
+    assert [(first.day, last.day, count) for first, last, count in sessions] == [(1, 19, 8), (25, 25, 1), (30, 31, 2)]
+    assert values(job.sessions.versions().where("day = '2025-01-25'"), "batch") == [(0,)]
+
+
 def test_a_backlog_can_be_taken_in_bounded_batches(spark, odd_dir, folders):
     job = HiringVelocity(spark, *folders).in_batches_of(1)
     read_table(spark, odd_dir, "archive_postings").repartition(3).write.parquet(f"{job.inbox}/archive_postings/backlog")
