@@ -20,13 +20,13 @@ from jobloom.llm.corpus import text_key, whole_text
 from jobloom.llm.suffix_automaton import PADDING, Automaton, build_automaton, count_phrases
 from jobloom.llm.words import LETTERS, split_folded
 from jobloom.operators.joins import join_lookup
-from jobloom.operators.ranking import top
 from jobloom.sources.workspace import measure, stage
 
 UNDETERMINED = "und"
 
 # Parsing starts afresh after so many bytes, so that all stretches of all texts can advance together.
 _STRETCH_BYTES = 512
+_SIGN_BIT = -1 << 63
 
 
 class Reference(NamedTuple):
@@ -45,11 +45,8 @@ def learn_languages(
     """
     usable = labelled.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL").where(_has_letter())
     rows = usable.select("lang", text_key(), "text")
-    sized = rows.select("lang", "text_key", F.octet_length("text").alias("size")).distinct()
-    drawn = top(sized, sample_texts, F.floor(F.col("size") * 32 / reference_bytes), "text_key", by=["lang"])
-    ahead = F.sum("size").over(Window.partitionBy("lang").orderBy("rank")) - F.col("size")
-    needed = drawn.withColumn("ahead", ahead).where(F.col("ahead") < reference_bytes).select("lang", "text_key", "rank")
-    sample = join_lookup(rows, measure(needed, stage), ["lang", "text_key"]).distinct()
+    drawn = measure(_draw(rows, reference_bytes, sample_texts), stage)
+    sample = join_lookup(rows, drawn, ["lang", "text_key"]).distinct()
 
     def build(texts: pa.Table) -> pa.Table:
         reference = _letters(texts.sort_by("rank")["text"].combine_chunks())[0][:reference_bytes].tobytes()
@@ -79,6 +76,28 @@ def identify_languages(docs: DataFrame, references: Mapping[str, Reference]) ->
     return docs.select("doc_id", whole_text()).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def _draw(rows: DataFrame, reference_bytes: int, sample_texts: int) -> DataFrame:
+    """Each language's first texts by length class and hash, as ``lang``, ``text_key`` and ``rank``.
+
+    Texts are counted in bands of hashes, each twice as wide as the one before. Only the bands that the sample reaches
+    are ranked, so a language's task gets about twice the sample, whatever the number of rows and partitions.
+    """
+
+    def reached(parts: DataFrame, *order: str) -> DataFrame:
+        so_far = Window.partitionBy("lang").orderBy(*order)
+        totals = parts.withColumns({"rank": F.sum("texts").over(so_far), "end": F.sum("size").over(so_far)})
+        texts_ahead, bytes_ahead = F.col("rank") - F.col("texts"), F.col("end") - F.col("size")
+        return totals.where((texts_ahead < sample_texts) & (bytes_ahead < reference_bytes))
+
+    sized = rows.select("lang", "text_key", F.octet_length("text").cast("bigint").alias("size")).distinct()
+    length_class = F.floor(F.col("size") * 32 / reference_bytes)
+    hash_bits = F.length(F.bin(F.col("text_key").bitwiseXOR(_SIGN_BIT)))
+    banded = stage(sized.withColumns({"band": 64 * length_class + hash_bits, "texts": F.lit(1)}))
+    bands = banded.groupBy("lang", "band").agg(F.sum("texts").alias("texts"), F.sum("size").alias("size"))
+    near = join_lookup(banded, reached(bands, "band").select("lang", "band"), ["lang", "band"], "left_semi")
+    return reached(near, "band", "text_key").select("lang", "text_key", "rank")
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

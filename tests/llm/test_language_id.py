@@ -2,6 +2,8 @@ import zlib
 from statistics import fmean
 
 import numpy as np
+import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,6 +47,20 @@ def test_the_whole_text_decides_in_any_script_and_with_unequal_references(spark)
     assert [row[1] for row in found] == ["en", "de", "ru", "de"] and all(row[2] > 0.9 for row in found)
 
 
+@pytest.mark.parametrize(("reference_bytes", "sample_texts"), [(2000, 1000), (65_536, 25)])
+def test_the_sample_is_the_first_texts_by_length_class_and_hash(spark, reference_bytes, sample_texts):
+    def order(text):
+        return len(text) * 32 // reference_bytes, xxhash.xxh64_intdigest(text.encode(), 42) ^ (1 << 63)
+
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice(list("abcdefgh"), rng.integers(20, 200))) for _ in range(600)]
+    taught = documents(spark, [(n, text, "en") for n, text in enumerate(texts * 2)]).repartition(7)
+    learned = learn_languages(taught, reference_bytes=reference_bytes, sample_texts=sample_texts)["en"]
+    expected = "".join(sorted(texts, key=order)[:sample_texts]).encode()[:reference_bytes]
+    assert learned.size == len(expected)
+    assert all(map(np.array_equal, learned.automaton, build_automaton(expected)))
+
+
 def test_odd_rows_without_letters_are_undetermined(odd_docs):
     verdicts = {True: ("en", 1.0), False: ("und", 0.0)}
     expected = [(doc_id, *verdicts[any(map(str.isalpha, text or ""))]) for doc_id, text, *_ in ODD_ROWS]
