@@ -1,7 +1,7 @@
 """The insight report: all twelve questions answered together.
 
-Spark stores each answer's tables, counts their rows, takes their facts and turns their rows into JSON. The application
-holds the facts. It passes the rows on to the document a partition at a time, so a table may be of any length.
+Spark computes each answer's tables, counts their rows, takes their facts and turns the rows into JSON. The application
+holds the facts. A long table is stored and passed on to the document a partition at a time, so it may be of any length.
 """
 
 import logging
@@ -21,23 +21,27 @@ from jobloom.insights.questions import QUESTIONS, Question, Tallies
 from jobloom.session import group_rows
 from jobloom.sources.files import JsonText
 from jobloom.sources.tables import small_table
-from jobloom.sources.workspace import measure
+from jobloom.sources.workspace import checkpoint
 
 FACT_SCHEMA = "report_key string, metric string, label string, value double"
 
+_SHORT_TABLE_ROWS = 10_000
 _log = logging.getLogger(__name__)
 
 
 class AnswerTable:
-    """A stored table of an answer with its ``count`` and ``facts``. Iterating gives its rows in order, as JSON."""
+    """A table of an answer with its ``count`` and ``facts``. Iterating gives its rows in order, as JSON."""
 
     def __init__(self, rows: DataFrame, order: Sequence[str], facts: Facts):
-        stored = measure(rows.withColumn("_json", F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
-        self._rows, self._order = stored.rows, order
-        # A table that is measured to be short comes along with its facts, which saves the jobs that fetch it later.
-        is_short = stored.fits_broadcast and stored.count <= group_rows(rows.sparkSession)
-        whole, lines = (self._rows.coalesce(1), self._in_order()) if is_short else (self._rows, F.lit(None))
-        self.count, self._lines, *found = whole.agg(F.count("*"), lines, *facts.values()).first()
+        self._rows = rows.withColumn("_json", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        self._order = order
+        # Most tables are short and come along with their facts. One that proves longer is stored whole and asked again.
+        short = min(_SHORT_TABLE_ROWS, group_rows(rows.sparkSession))
+        figures = [F.count("*"), *facts.values()]
+        self._lines, self.count, *found = self._rows.limit(short + 1).agg(self._in_order(), *figures).first()
+        if self.count > short:
+            self._rows, self._lines = checkpoint(self._rows), None
+            self.count, *found = self._rows.agg(*figures).first()
         self.facts = {metric: Fact(*fact or ()) for metric, fact in zip(facts, found)}
 
     def __iter__(self) -> Iterator[JsonText]:
