@@ -5,6 +5,9 @@ up to the document's score. Tokens are lower-case runs of letters and digits, an
 
 The model is made from all documents. Tokens are counted exactly. Then, in each epoch, every task trains a copy of the
 network on a share of masked positions in all of its texts, and Spark averages the copies.
+
+A rare token is predicted in two steps, as in a class-based model: the network gives the probability of its class, and
+the token gets the part of it that its own count has of the class's. Those counts stay in a table of any size.
 """
 
 from collections.abc import Iterator
@@ -16,11 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import BATCH_BYTES, binary_array, expand_texts, per_text, raw_bytes, slices, struct_array
-from jobloom.llm.corpus import whole_text
+from jobloom.llm.arrays import (
+    BATCH_BYTES,
+    binary_array,
+    expand_texts,
+    list_array,
+    offsets_of,
+    per_text,
+    raw_bytes,
+    slices,
+    struct_array,
+)
+from jobloom.llm.corpus import whole_text, with_row_numbers
 from jobloom.llm.window_network import Trainer, Tree, Weights, huffman_tree, initial_weights, log_probabilities
 from jobloom.llm.words import TERMS_AND_MARKS, count_words, positions_in, split_folded
-from jobloom.sources.workspace import stage
+from jobloom.operators.joins import join_lookup
+from jobloom.sources.workspace import measure, stage
 
 _TRAINING_BATCH = 1024
 _SCORING_BATCH = 2048
@@ -30,8 +44,9 @@ _WEIGHTS_PER_SHARD = 4096
 class MaskedModel(NamedTuple):
     """A trained network with its vocabulary.
 
-    Each of the hashed ``tokens`` is a symbol, and all other tokens share further symbols by hash. ``log_shares`` says
-    how much of a symbol's probability one token gets: all of it, or an equal part with the symbol's other tokens.
+    Each of the hashed ``tokens`` is a symbol. All other tokens share further symbols by hash, and ``rare_counts`` has
+    the ``count`` of each such ``word``. ``log_shares`` says how much of a symbol's probability one token gets: all of
+    it, or so much for each of its occurrences in the corpus. An unseen token counts as one occurrence.
     """
 
     tokens: np.ndarray
@@ -39,6 +54,7 @@ class MaskedModel(NamedTuple):
     tree: Tree
     weights: Weights
     reach: int
+    rare_counts: DataFrame
 
 
 def train_masked_model(
@@ -54,25 +70,24 @@ def train_masked_model(
     """Count the tokens of all texts and train the network on all of them; repeated rows weigh as often as they occur.
 
     The network sees ``reach`` tokens on each side through embeddings and a hidden layer of size ``width``. Each epoch
-    hides another ``mask_rate`` of all positions. The model's size depends on these parameters only. Without any token,
-    it is uniform.
+    hides another ``mask_rate`` of all positions. The parameters fix the size of the network, while the table of counts
+    grows with the vocabulary. Without any token, the model is uniform.
     """
     texts = docs.select(whole_text())
     partial_counts = expand_texts(texts, _token_counts, "word bigint, count bigint", BATCH_BYTES)
     counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     own = stage(counts.orderBy(F.desc("count"), "word").limit(own_symbols))
-    others = counts.join(F.broadcast(own), "word", "left_anti").groupBy(F.pmod("word", F.lit(shared_symbols)))
+    rare = counts.join(F.broadcast(own), "word", "left_anti")
     # Every shared symbol holds one more token with one occurrence, which stands for the unseen ones.
-    occurrences, members = np.ones((2, shared_symbols))
-    for symbol, total, distinct in others.agg(F.sum("count"), F.count("*")).collect():
+    occurrences = np.ones(shared_symbols)
+    for symbol, total in rare.groupBy(F.pmod("word", F.lit(shared_symbols))).agg(F.sum("count")).collect():
         occurrences[symbol] += total
-        members[symbol] += distinct
 
     ranked = own.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     tokens = ranked["word"].to_numpy()
-    log_shares = np.append(np.zeros(len(tokens)), -np.log(members))
+    log_shares = np.append(np.zeros(len(tokens)), -np.log(occurrences))
     tree = huffman_tree(np.append(ranked["count"].to_numpy(), occurrences))
-    model = MaskedModel(tokens, log_shares, tree, initial_weights(len(log_shares), reach, width), reach)
+    model = MaskedModel(tokens, log_shares, tree, initial_weights(len(log_shares), reach, width), reach, rare)
     for epoch in range(epochs):
         model = _trained_once(texts, model, mask_rate, epoch)
     return model
@@ -84,15 +99,27 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     ``log_likelihood`` is the sum of the tokens' conditional natural log-probabilities. ``perplexity`` is e to minus
     their mean: the lower, the more the text is like the corpus. A null or blank text has 0, 0.0 and null.
     """
-    score = per_text(partial(_scores, model=model), "n_tokens bigint, log_likelihood double")
-    scored = docs.select("doc_id", score(whole_text()).alias("score")).select("doc_id", "score.*")
+    schema = "n_tokens bigint, log_likelihood double, rare array<struct<word: bigint, times: int>>"
+    score = per_text(partial(_scores, model=_for_tasks(model)), schema)
+    rows = with_row_numbers(docs.select("doc_id", score(whole_text()).alias("score")).select("doc_id", "score.*"))
+    # So far every rare token is scored as if the corpus had it once; only a higher count adds anything.
+    repeated = measure(model.rare_counts.where("count > 1"), stage)
+    counted = join_lookup(rows.select("row_no", F.inline("rare")), repeated, ["word"], key_counts=repeated.rows)
+    gains = counted.groupBy("row_no").agg(F.sum(F.col("times") * F.log("count")).alias("gain"))
+    total = (F.col("log_likelihood") + F.zeroifnull("gain")).alias("log_likelihood")
+    scored = rows.join(gains, "row_no", "left").select("doc_id", "n_tokens", total)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
+def _for_tasks(model: MaskedModel) -> MaskedModel:
+    """The model without its table, which is joined and never sent to a task."""
+    return model._replace(rare_counts=None)
+
+
 def _trained_once(texts: DataFrame, model: MaskedModel, mask_rate: float, epoch: int) -> MaskedModel:
     """Move the weights by the mean of the tasks' changes, each weighted by its number of examples."""
     schema = "shard bigint, examples bigint, change binary"
-    changes = texts.mapInArrow(partial(_train_task, model=model, mask_rate=mask_rate, epoch=epoch), schema)
+    changes = texts.mapInArrow(partial(_train_task, model=_for_tasks(model), mask_rate=mask_rate, epoch=epoch), schema)
     mean = changes.groupBy("shard").applyInArrow(_mean_change, "shard bigint, change binary").toArrow()
     if not len(mean):
         return model
@@ -104,15 +131,15 @@ def _token_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
     return count_words(batch["text"], lambda texts: split_folded(texts, TERMS_AND_MARKS).hashes().view(np.int64))
 
 
-def _laid_out(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' symbols in one line with padding around each text, and every token's place and text."""
+def _laid_out(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, ...]:
+    """The texts' symbols in one line with padding around each text, and every token's place, text and hash."""
     words = split_folded(texts, TERMS_AND_MARKS)
     hashes, owners = words.hashes().view(np.int64), words.owners()
     symbols, own, padding = positions_in(hashes, model.tokens), len(model.tokens), len(model.log_shares)
     places = np.arange(len(hashes)) + model.reach * (owners + 1)
     line = np.full(len(hashes) + model.reach * (len(texts) + 1), padding)
     line[places] = np.where(symbols < 0, own + hashes % (padding - own), symbols)
-    return line, places, owners
+    return line, places, owners, hashes
 
 
 def _examples(line: np.ndarray, places: np.ndarray, reach: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -128,7 +155,7 @@ def _train_task(
 ) -> Iterator[pa.RecordBatch]:
     trainer, random, examples = Trainer(model.weights, model.tree), np.random.default_rng(epoch), 0
     for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-        line, places, _ = _laid_out(texts, model)
+        line, places, _, _ = _laid_out(texts, model)
         masked = random.permutation(places[random.random(len(places)) < mask_rate])
         examples += len(masked)
         for contexts, targets in _examples(line, masked, model.reach, _TRAINING_BATCH):
@@ -152,13 +179,24 @@ def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _scores(texts: pa.Array, model: MaskedModel) -> pa.Array:
-    line, places, owners = _laid_out(texts, model)
+    line, places, owners, hashes = _laid_out(texts, model)
     predicted = [
         log_probabilities(model.weights, model.tree, contexts, targets)
         for contexts, targets in _examples(line, places, model.reach, _SCORING_BATCH)
     ]
     per_token = np.concatenate([[], *predicted]) + model.log_shares[line[places]]
+    rare = line[places] >= len(model.tokens)
     return struct_array(
         n_tokens=np.bincount(owners, minlength=len(texts)),
         log_likelihood=np.bincount(owners, per_token, len(texts)).astype(float),
+        rare=_tallies(owners[rare], hashes[rare], len(texts)),
     )
+
+
+def _tallies(owners: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, its distinct hashes as ``word``, and how many ``times`` it has them."""
+    words, numbers = np.unique(hashes, return_inverse=True)
+    pairs, times = np.unique(owners * len(words) + numbers, return_counts=True)
+    texts, numbers = np.divmod(pairs, len(words))
+    tallies = struct_array(word=words[numbers], times=times.astype(np.int32))
+    return list_array(tallies, offsets_of(np.bincount(texts, minlength=n_texts)))

@@ -47,6 +47,15 @@ def test_an_untrained_model_gives_the_exact_corpus_frequencies(spark):
     ]
 
 
+def test_rare_tokens_keep_their_own_frequencies(spark, any_limits):
+    docs = documents(spark, ["a " * 9 + "b " * 5, "c c d"])
+    untrained = train_masked_model(docs, own_symbols=1, shared_symbols=1, epochs=0)
+    a, b, c, once = (math.log(count / 18) for count in (9, 5, 2, 1))
+    asked = documents(spark, [(0, "b"), (0, "b"), (1, "c"), (2, "d"), (3, "unseen"), (4, "b a c b d")])
+    found = [row[2] for row in values(score_documents(asked, untrained))]
+    assert found == pytest.approx([b, b, c, once, once, a + 2 * b + c + once])
+
+
 def test_training_beats_corpus_frequencies(spark, medium_dir):
     docs = documents(spark, supplied_rows(medium_dir))
     trained = records(queries.pseudo_likelihood(spark, medium_dir))
