@@ -4,7 +4,8 @@ Each token is hidden in turn and predicted from both sides by a window network;
 up to the document's score. Tokens are lower-case runs of letters and digits, and runs of other visible characters.
 
 The model is made from all documents. Tokens are counted exactly. Then, in each epoch, every task trains a copy of the
-network on a share of masked positions in all of its texts, and Spark averages the copies.
+network on a share of masked positions in all of its texts, and Spark averages the copies. The shares are disjoint and
+add up to all positions.
 
 A rare token is predicted in two steps, as in a class-based model: the network gives the probability of its class, and
 the token gets the part of it that its own count has of the class's. Those counts stay in a table of any size.
@@ -26,13 +27,14 @@ from jobloom.llm.arrays import (
     list_array,
     offsets_of,
     per_text,
+    ranges,
     raw_bytes,
     slices,
     struct_array,
 )
 from jobloom.llm.corpus import whole_text, with_row_numbers
 from jobloom.llm.window_network import Trainer, Tree, Weights, huffman_tree, initial_weights, log_probabilities
-from jobloom.llm.words import TERMS_AND_MARKS, count_words, positions_in, split_folded
+from jobloom.llm.words import TERMS_AND_MARKS, count_words, mix, positions_in, split_folded
 from jobloom.operators.joins import join_lookup
 from jobloom.sources.workspace import measure, stage
 
@@ -65,13 +67,14 @@ def train_masked_model(
     reach: int = 2,
     width: int = 16,
     epochs: int = 2,
-    mask_rate: float = 0.05,
+    mask_rate: float | None = None,
 ) -> MaskedModel:
     """Count the tokens of all texts and train the network on all of them; repeated rows weigh as often as they occur.
 
     The network sees ``reach`` tokens on each side through embeddings and a hidden layer of size ``width``. Each epoch
-    hides another ``mask_rate`` of all positions. The parameters fix the size of the network, while the table of counts
-    grows with the vocabulary. Without any token, the model is uniform.
+    hides another ``mask_rate`` of all positions: by default one in ``epochs``, so that every position is learnt from
+    exactly once. The parameters fix the size of the network, while the table of counts grows with the vocabulary.
+    Without any token, the model is uniform.
     """
     texts = docs.select(whole_text())
     partial_counts = expand_texts(texts, _token_counts, "word bigint, count bigint", BATCH_BYTES)
@@ -89,7 +92,7 @@ def train_masked_model(
     tree = huffman_tree(np.append(ranked["count"].to_numpy(), occurrences))
     model = MaskedModel(tokens, log_shares, tree, initial_weights(len(log_shares), reach, width), reach, rare)
     for epoch in range(epochs):
-        model = _trained_once(texts, model, mask_rate, epoch)
+        model = _trained_once(texts, model, 1 / epochs if mask_rate is None else mask_rate, epoch)
     return model
 
 
@@ -150,13 +153,19 @@ def _examples(line: np.ndarray, places: np.ndarray, reach: int, size: int) -> It
         yield line[batch[:, None] + around], line[batch]
 
 
+def _is_masked(owners: np.ndarray, hashes: np.ndarray, mask_rate: float, epoch: int) -> np.ndarray:
+    """Which tokens an epoch hides. A token's turn depends on its text alone, however the rows are dealt to tasks."""
+    draws = mix(hashes + ranges(0, np.bincount(owners))) >> np.uint64(32)
+    return ((draws + 0.5) / 2**32 - epoch * mask_rate) % 1 < mask_rate
+
+
 def _train_task(
     batches: Iterator[pa.RecordBatch], model: MaskedModel, mask_rate: float, epoch: int
 ) -> Iterator[pa.RecordBatch]:
     trainer, random, examples = Trainer(model.weights, model.tree), np.random.default_rng(epoch), 0
     for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-        line, places, _, _ = _laid_out(texts, model)
-        masked = random.permutation(places[random.random(len(places)) < mask_rate])
+        line, places, owners, hashes = _laid_out(texts, model)
+        masked = random.permutation(places[_is_masked(owners, hashes, mask_rate, epoch)])
         examples += len(masked)
         for contexts, targets in _examples(line, masked, model.reach, _TRAINING_BATCH):
             trainer.step(contexts, targets)

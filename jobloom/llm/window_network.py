@@ -46,6 +46,8 @@ class _Pass(NamedTuple):
     forks: np.ndarray
     turns: np.ndarray
     margins: np.ndarray
+    fork_weights: np.ndarray
+    fork_inputs: np.ndarray
 
 
 def huffman_tree(counts: np.ndarray) -> Tree:
@@ -95,17 +97,20 @@ class Trainer:
         weights = self.weights
         run = _forward(weights, self._tree, contexts, targets)
         errors = (run.turns * (1 - np.tanh(run.margins / 2)) / 2)[:, None]
-        at_hidden = np.add.reduceat(errors * weights.forks.take(run.forks, axis=0), offsets_of(run.depths)[:-1])
+        run.fork_weights[:] *= errors
+        run.fork_inputs[:] *= errors
+        at_hidden = np.add.reduceat(_paired(run.fork_weights), offsets_of(run.depths)[:-1]).view(np.float32)
         at_hidden *= 1 - run.hidden**2
         at_inputs = (at_hidden @ weights.hidden[:-1].T).reshape(contexts.size, -1)
         slopes = (
             _sum_by_row(contexts.ravel(), at_inputs),
             (np.arange(len(weights.hidden)), np.vstack((run.inputs.T @ at_hidden, at_hidden.sum(axis=0)))),
-            _sum_by_row(run.forks, errors * np.repeat(run.hidden, run.depths, axis=0)),
+            _sum_by_row(run.forks, run.fork_inputs),
         )
         for values, energy, (rows, slope) in zip(weights, self._energies, slopes):
             energy[rows] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-            values[rows] += slope * (_LEARNING_RATE / np.sqrt(energy[rows]))[:, None]
+            slope *= (_LEARNING_RATE / np.sqrt(energy[rows]))[:, None]
+            values[rows] = values.take(rows, axis=0) + slope
 
 
 def _forward(weights: Weights, tree: Tree, contexts: np.ndarray, targets: np.ndarray) -> _Pass:
@@ -115,10 +120,21 @@ def _forward(weights: Weights, tree: Tree, contexts: np.ndarray, targets: np.nda
     depths = tree.offsets[targets + 1] - starts
     steps = ranges(starts, depths)
     forks, turns = tree.forks.take(steps).astype(np.intp), tree.turns.take(steps)
-    logits = np.einsum("ij,ij->i", weights.forks.take(forks, axis=0), np.repeat(hidden, depths, axis=0))
-    return _Pass(inputs, hidden, depths, forks, turns, turns * (logits + tree.log_odds.take(forks)))
+    fork_weights, fork_inputs = weights.forks.take(forks, axis=0), np.repeat(hidden, depths, axis=0)
+    margins = turns * (np.einsum("ij,ij->i", fork_weights, fork_inputs) + tree.log_odds.take(forks))
+    return _Pass(inputs, hidden, depths, forks, turns, margins, fork_weights, fork_inputs)
 
 
 def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, number = np.unique(rows, return_inverse=True)
-    return distinct, np.array([np.bincount(number, column) for column in slopes.T], np.float32).T
+    numbers = np.bincount(rows)
+    distinct = np.flatnonzero(numbers > 0)
+    numbers[distinct] = np.arange(len(distinct))
+    places, totals = numbers.take(rows), np.zeros((len(distinct), slopes.shape[1]), np.float32)
+    for total, column in zip(_paired(totals).T, _paired(slopes).T):
+        np.add.at(total, places, column)
+    return distinct, totals
+
+
+def _paired(values: np.ndarray) -> np.ndarray:
+    """An even number of columns viewed as half as many complex ones, which NumPy adds up in half as many steps."""
+    return values if values.shape[1] % 2 else values.view(np.complex64)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from jobloom.llm import queries
-from jobloom.llm.lm_scoring import score_documents, train_masked_model
+from jobloom.llm.lm_scoring import _TRAINING_BATCH, score_documents, train_masked_model
 from jobloom.llm.window_network import log_probabilities
 from tests.llm.support import ODD_ROWS, documents, supplied_rows
 from tests.support import records, values
@@ -56,6 +56,13 @@ def test_rare_tokens_keep_their_own_frequencies(spark, any_limits):
     assert found == pytest.approx([b, b, c, once, once, a + 2 * b + c + once])
 
 
+def test_every_position_is_learnt_from(spark):
+    docs = documents(spark, [f"a{number} b{number}" for number in range(2000)]).coalesce(1)
+    before, after = (train_masked_model(docs, **options).weights.embeddings for options in ({"epochs": 0}, {}))
+    # Each token is the only neighbour of one position. The first batch meets zero output weights and moves none.
+    assert (np.abs(after - before)[:4000].max(axis=1) > 0).sum() == 4000 - _TRAINING_BATCH
+
+
 def test_training_beats_corpus_frequencies(spark, medium_dir):
     docs = documents(spark, supplied_rows(medium_dir))
     trained = records(queries.pseudo_likelihood(spark, medium_dir))
