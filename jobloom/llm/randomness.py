@@ -6,8 +6,12 @@ standard score that is near zero for such a draw, and that grows with the length
 - chi-squared, on how evenly the alphabet is used;
 - runs, on how often the kind of character (digit, small letter, capital, sign) changes;
 - serial correlation, on whether a character's value follows from the one before.
+
+On 20 or 30 characters these cannot rule out text firmly enough for one key to stand out among hundreds of paths. A
+string that passes them is therefore also weighed against how paths and names are spelt in its encoding.
 """
 
+import math
 import re
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -28,12 +32,29 @@ ENCODINGS = {
 
 # Ordinary text of n characters lies at least this many times the root of n standard scores away from a random draw.
 _TEXT_DEPARTURE = 0.75
+# Nearly all random draws stay within this many standard scores.
+_RANDOM_DISTANCE = 4
+
+# Vowels, common consonants and rare ones in both cases, digits and signs.
+_SOUNDS = ("aeiouy", "bcdfghlmnprst", "jkqvwxz", "AEIOUY", "BCDFGHLMNPRST", "JKQVWXZ", digits, "+/")
+# How often in 10,000 each is followed by each, in 18,513 long paths, URLs and names from Python and Java libraries.
+_FOLLOWERS = (
+    (917, 7559, 404, 53, 184, 21, 15, 847),
+    (4660, 3179, 271, 83, 285, 27, 50, 1445),
+    (5609, 2317, 60, 53, 246, 21, 166, 1529),
+    (275, 4539, 780, 479, 3297, 210, 15, 405),
+    (5512, 1653, 37, 1267, 1069, 72, 30, 361),
+    (5479, 1641, 151, 1047, 889, 229, 251, 313),
+    (120, 916, 272, 180, 470, 92, 4934, 3017),
+    (2349, 5589, 592, 250, 815, 94, 95, 216),
+)
 
 
 def battery(strings: Column) -> Column:
     """Test an array of strings of two or more characters in any of the ``ENCODINGS``, or in URL-safe base 64.
 
-    Gives a struct for each: ``encoding``, ``length`` and the standard scores ``uniformity``, ``runs`` and ``serial``.
+    Gives a struct for each: ``encoding``, ``length``, the standard scores ``uniformity``, ``runs`` and ``serial``, and
+    ``spelling``, the logarithm of how much likelier its sequence of sounds is in ordinary text than in a random draw.
     """
     plain = F.transform(strings, lambda value: F.translate(value, "-_=", "+/"))
     inferred = F.transform(plain, lambda value: _encoding(value).withField("value", value))
@@ -45,11 +66,15 @@ def text_p_value(scores: Column) -> Column:
 
     The length of the vector of scores is about normal around a mean that grows with the string's length. Short
     strings therefore need a much cleaner result than long ones to count as random.
+
+    A string that passes may get a smaller value from its spelling: by Markov's inequality, text has a likelihood ratio
+    of p or less with a chance of at most p, at any length.
     """
     distance = F.sqrt(scores["uniformity"] ** 2 + scores["runs"] ** 2 + scores["serial"] ** 2)
     z = distance - F.sqrt(_TEXT_DEPARTURE**2 * scores["length"] + 2)
     # The logistic approximation of the normal distribution by Bowling, Khasawneh, Kaewkuekool and Cho (2009).
-    return 1 / (1 + F.exp(-0.07056 * z**3 - 1.5976 * z))
+    by_distance = 1 / (1 + F.exp(-0.07056 * z**3 - 1.5976 * z))
+    return F.least(by_distance, F.when(distance <= _RANDOM_DISTANCE, F.exp(scores["spelling"])))
 
 
 def discovery_threshold(p_values: Column, rate: float) -> Column:
@@ -69,16 +94,29 @@ def _encoding(value: Column) -> Column:
             "kind_of": "".join(str(number) * len(kind) for number, kind in enumerate(kinds)),
             "two_alike": sum(share**2 for share in shares),
             "three_alike": sum(share**3 for share in shares),
+            "log_ratios": _log_ratios(alphabet),
         }
         described = F.struct(*(F.lit(fact).alias(label) for label, fact in facts.items()))
         choices.append(F.when(value.rlike(f"^[{re.escape(alphabet)}]*+$"), described))
     return F.coalesce(*choices)
 
 
+def _log_ratios(alphabet: str) -> list[float]:
+    """For each pair of sounds, the log of its chance in text that keeps to this alphabet over that in a random draw."""
+    shares = [len(set(sound) & set(alphabet)) / len(alphabet) for sound in _SOUNDS]
+    ratios = []
+    for counts in _FOLLOWERS:
+        possible = sum(count for count, share in zip(counts, shares) if share)
+        ratios += [math.log(count / possible / share) if share else 0.0 for count, share in zip(counts, shares)]
+    return ratios
+
+
 def _decoded(string: Column) -> Column:
-    """Add ``symbols``, each character's place in the alphabet, counted from 1."""
+    """Add ``symbols``, each character's place in the alphabet, counted from 1, and ``sounds``, counted from 0."""
     symbols = F.transform(F.split(string["value"], ""), lambda character: F.position(character, string["alphabet"]))
-    return string.withField("symbols", symbols)
+    numbers = "".join(str(number) * len(sound) for number, sound in enumerate(_SOUNDS))
+    sounds = F.split(F.translate(string["value"], "".join(_SOUNDS), numbers), "").cast("array<int>")
+    return string.withField("symbols", symbols).withField("sounds", sounds)
 
 
 def _scores(string: Column) -> Column:
@@ -88,9 +126,9 @@ def _scores(string: Column) -> Column:
     def total(terms: Column) -> Column:
         return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
-    def over_neighbours(term) -> Column:
-        pairs = F.size(symbols) - 1
-        return total(F.zip_with(F.slice(symbols, 1, pairs), F.slice(symbols, 2, pairs), term))
+    def over_neighbours(term, items: Column = symbols) -> Column:
+        pairs = F.size(items) - 1
+        return total(F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), term))
 
     def kind(symbol: Column) -> Column:
         return F.substring(string["kind_of"], symbol, 1)
@@ -104,10 +142,12 @@ def _scores(string: Column) -> Column:
     changes_variance = (n - 1) * alike * (1 - alike) + 2 * (n - 2) * (string["three_alike"] - alike**2)
     middle = (size + 1) / 2
     products = over_neighbours(lambda left, right: (left - middle) * (right - middle))
+    spelling = over_neighbours(lambda left, right: string["log_ratios"][left * len(_SOUNDS) + right], string["sounds"])
     return F.struct(
         string["encoding"].alias("encoding"),
         F.size(symbols).alias("length"),
         ((chi_squared - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))).alias("uniformity"),
         ((changes - (n - 1) * (1 - alike)) / F.sqrt(changes_variance)).alias("runs"),
         (products / ((size * size - 1) / 12) / F.sqrt(n - 1)).alias("serial"),
+        spelling.alias("spelling"),
     )

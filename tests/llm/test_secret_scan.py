@@ -63,6 +63,19 @@ def test_random_keys_are_found_without_any_pattern(spark, alphabet):
     assert sum(spans == [("random", 4, 44)] for spans in found) >= 190
 
 
+def test_short_keys_are_found_among_hundreds_of_paths(spark):
+    rng = random.Random(2)
+    folders = "source tests config static images vendor python3 release-notes UserService build_2024".split()
+    texts, planted = [], []
+    for length in (20, 24, 32) * 30:
+        paths = " ".join("/".join(rng.choices(folders, k=4)) for _ in range(200))
+        texts.append(f"{paths} {''.join(rng.choices(string.ascii_letters + string.digits, k=length))}")
+        planted.append(("random", len(paths) + 1, len(texts[-1])))
+    found = spans_of(spark, texts)
+    hits = sum(span in spans for span, spans in zip(planted, found))
+    assert hits >= 0.9 * len(planted) and hits >= 0.95 * sum(map(len, found))
+
+
 def test_long_ordinary_strings_are_left_alone(spark):
     texts = [
         "Donaudampfschifffahrtsgesellschaft",
