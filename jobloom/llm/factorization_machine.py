@@ -4,12 +4,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from jobloom.llm.arrays import offsets_of, owners_of, ranges
+from jobloom.llm.arrays import offsets_of, ranges
 
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.1
 _WEIGHT_PENALTY = 0.3
 _FACTOR_PENALTY = 2.0
+_LEANING_PENALTY = 10.0
 
 
 class FeatureSets(NamedTuple):
@@ -35,37 +36,43 @@ class FactorizationMachine(NamedTuple):
         errors = (probabilities - labels) / len(labels)
         damped = np.repeat(errors * damping, rows.sizes)
         slopes = [np.repeat(errors, rows.sizes), *(damped * (np.repeat(sums, rows.sizes, axis=1) - factors))]
-        totals = np.array([np.bincount(rows.features, slope, len(self.weights)) for slope in slopes], float)
+        totals = np.array([np.bincount(rows.features, slope, len(self.weights)) for slope in slopes], np.float32)
         return FactorizationMachine(errors.sum(keepdims=True), totals[0], totals[1:])
 
     def _forward(self, rows: FeatureSets) -> tuple[np.ndarray, ...]:
         """All pairs in linear time. Their sum is damped by the root of the row's size, or it would swamp long rows."""
-        owners, count = owners_of(rows.sizes), len(rows.sizes)
         factors = self.factors.take(rows.features, axis=1)
-        sums = np.array([np.bincount(owners, factor, count) for factor in factors]).reshape(len(factors), count)
-        squares = np.bincount(owners, np.square(self.factors).sum(axis=0)[rows.features], count)
+        sums = _row_sums(factors, rows.sizes)
+        squares = _row_sums(np.einsum("ij,ij->j", factors, factors), rows.sizes)
         damping = 1 / np.sqrt(np.maximum(rows.sizes, 1))
         pairs = (np.square(sums).sum(axis=0) - squares) / 2
-        logits = self.bias + np.bincount(owners, self.weights[rows.features], count) + damping * pairs
+        logits = self.bias + _row_sums(self.weights.take(rows.features), rows.sizes) + damping * pairs
         return (1 + np.tanh(logits / 2)) / 2, damping, factors, sums
 
 
 def fit_machine(
-    rows: FeatureSets, labels: np.ndarray, n_features: int, n_factors: int, steps: int
+    rows: FeatureSets, labels: np.ndarray, n_features: int, n_factors: int, steps: int, n_shared: int = 0
 ) -> FactorizationMachine:
     """Minimise the penalised loss with Adam on random batches; the same input gives the same machine.
 
     Weights have an adaptive lasso penalty, which is lighter the more a feature leans to one label. It leaves the many
     harmless features of a long row at zero, so that they cannot outvote a few telling ones.
+
+    The last ``n_shared`` features are many and mostly rare, so their factors could learn the rows by heart. These have
+    a lasso penalty too, which is heavier the more a feature leans: what it says alone is left to its weight.
     """
     random = np.random.default_rng(0)
     prior = (labels.sum() + 0.5) / (len(labels) + 2)
     machine = FactorizationMachine(
         np.log([prior / (1 - prior)]), np.zeros(n_features), random.normal(0, 0.1, (n_factors, n_features))
     )
+    machine = FactorizationMachine(*map(np.float32, machine))
+    machine.factors[:, np.bincount(rows.features, minlength=n_features) == 0] = 0
     if not len(labels):
         return machine
-    lasso = _WEIGHT_PENALTY / len(labels) / (0.1 + _leanings(rows, labels, n_features, prior))
+    leanings, shared = _leanings(rows, labels, n_features, prior), slice(n_features - n_shared, None)
+    lasso = _WEIGHT_PENALTY / len(labels) / (0.1 + leanings)
+    factor_lasso = np.float32((_WEIGHT_PENALTY + _LEANING_PENALTY * leanings[shared]) / len(labels))
     means, squares = ([np.zeros_like(values) for values in machine] for _ in range(2))
     starts = offsets_of(rows.sizes)
     for step in range(1, steps + 1):
@@ -74,6 +81,7 @@ def fit_machine(
         slopes = machine.gradients(FeatureSets(rows.features[ranges(starts[batch], sizes)], sizes), labels[batch])
         slopes.weights[:] += lasso * np.sign(machine.weights)
         slopes.factors[:] += _FACTOR_PENALTY / len(labels) * machine.factors
+        slopes.factors[:, shared] += factor_lasso * np.sign(machine.factors[:, shared])
         rate = _LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, slope, mean, square in zip(machine, slopes, means, squares):
             mean += 0.1 * (slope - mean)
@@ -82,6 +90,12 @@ def fit_machine(
     return machine
 
 
+def _row_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    sums = np.zeros((*values.shape[:-1], len(sizes)), values.dtype)
+    sums[..., sizes > 0] = np.add.reduceat(values, offsets_of(sizes)[:-1][sizes > 0], axis=-1)
+    return sums
+
+
 def _leanings(rows: FeatureSets, labels: np.ndarray, n_features: int, prior: float) -> np.ndarray:
     """How far each feature alone moves the log-odds from the prior."""
     positive = np.bincount(rows.features, np.repeat(labels, rows.sizes), n_features)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobloom.llm.arrays import list_array, list_sizes, offsets_of, per_text, ranges
 from jobloom.llm.corpus import text_key, whole_text
 from jobloom.llm.factorization_machine import FactorizationMachine, FeatureSets, fit_machine
-from jobloom.llm.words import TERMS, hash_spans, positions_in, split_folded
+from jobloom.llm.words import TERMS, hash_spans, mix, positions_in, split_folded
 from jobloom.operators.ranking import first_per_key
 from jobloom.sources.workspace import stage
 
@@ -29,7 +29,7 @@ _OCCURRENCE_BITS = 2
 
 
 class ToxicityModel(NamedTuple):
-    """The hashed ``terms`` that are features, and the machine over them."""
+    """The hashed ``terms`` that have a feature to themselves, and the machine. Its further features hold all others."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -42,14 +42,16 @@ def train_toxicity(
     sample_rows: int = 20_000,
     telling_terms: int = 4096,
     frequent_terms: int = 256,
+    shared_features: int = 1 << 17,
     factors: int = 4,
     steps: int = 1000,
 ) -> ToxicityModel:
     """Fit a model to the texts whose ``doc_id`` has a ``toxic`` value of 0 or 1 in ``labels``.
 
-    At most ``sample_rows`` labelled documents are used, drawn by hash. The features are their ``telling_terms`` terms
-    that say most about the label, and the ``frequent_terms`` most frequent ones, which may matter only in pairs. These
-    three numbers bound what the application holds while fitting.
+    At most ``sample_rows`` labelled documents are used, drawn by hash. Every term reaches the machine, since one that
+    is neutral alone may matter in a pair. The ``telling_terms`` that say most about the label and the
+    ``frequent_terms`` most frequent ones get a feature each, so that no other word is mistaken for them; all others are
+    hashed into ``shared_features`` more. While fitting, the application holds the machine and the sample's features.
 
     Labels with a null id or value are ignored; an id that is labelled both ways is toxic, and one with several texts
     gives one of them. Without any labels, the model finds nothing toxic.
@@ -61,11 +63,13 @@ def train_toxicity(
     sample = stage(first_per_key(labelled, ["doc_id"], text_key()))
 
     terms = _feature_terms(sample, telling_terms, frequent_terms)
-    features = per_text(lambda texts: _as_lists(_features(texts, terms), np.int32), "array<int>")
+    n_features = len(terms) + shared_features
+    features = per_text(lambda texts: _as_lists(_features(texts, terms, n_features), np.int32), "array<int>")
     table = sample.select("doc_id", "toxic", features("text").alias("features")).toArrow().sort_by("doc_id")
     lists = table["features"].combine_chunks()
     rows = FeatureSets(lists.flatten().to_numpy(), list_sizes(lists))
-    return ToxicityModel(terms, fit_machine(rows, table["toxic"].to_numpy(), len(terms), factors, steps))
+    machine = fit_machine(rows, table["toxic"].to_numpy(), n_features, factors, steps, shared_features)
+    return ToxicityModel(terms, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD) -> DataFrame:
@@ -123,12 +127,14 @@ def _all_features(texts: pa.Array) -> FeatureSets:
     return FeatureSets(hashes, np.bincount(owners, minlength=len(texts)))
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> FeatureSets:
-    """The places in ``terms`` of each text's features."""
+def _features(texts: pa.Array, terms: np.ndarray, n_features: int) -> FeatureSets:
+    """Each text's feature numbers: a term's place in ``terms``, or else one of the later numbers, by its hash."""
     owners, hashes = _occurrences(*_hashed_terms(texts))
     numbers = positions_in(hashes, terms)
-    known = np.flatnonzero(numbers >= 0)
-    return FeatureSets(numbers[known], np.bincount(owners[known], minlength=len(texts)))
+    numbers = np.where(numbers < 0, len(terms) + mix(hashes).view(np.int64) % (n_features - len(terms)), numbers)
+    pairs = np.sort(owners * n_features + numbers)
+    owners, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_features)
+    return FeatureSets(numbers, np.bincount(owners, minlength=len(texts)))
 
 
 def _as_lists(rows: FeatureSets, kind: type) -> pa.Array:
@@ -136,4 +142,4 @@ def _as_lists(rows: FeatureSets, kind: type) -> pa.Array:
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> pa.Array:
-    return pa.array(model.machine.probabilities(_features(texts, model.terms)))
+    return pa.array(model.machine.probabilities(_features(texts, model.terms, len(model.machine.weights))))

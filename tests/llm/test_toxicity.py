@@ -1,8 +1,10 @@
 """The rude words in this file are made up for the test."""
 
 import random
+import string
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,6 +16,8 @@ from jobloom.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, documents, prose, supplied_labels
 from tests.support import assert_same_rows, values
 
+RARE_PAIRS = [("rotten zorblians", 1), ("rotten apples", 0), ("squash zorblians", 0), ("squash apples", 1)]
+
 
 def labels_of(spark, rows):
     return small_table(spark, rows, "doc_id bigint, toxic int")
@@ -48,6 +52,27 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_separate(spark):
     assert predictions(spark, texts[500:], learnt) == [pair[2] for pair in drawn[500:]]
 
 
+def rare_pair_corpus():
+    """Texts and labels, half of them toxic. Four terms, each in 2% of the rows, say nothing alone."""
+    rng = random.Random(0)
+    vocabulary = ["".join(letters) for letters in product(string.ascii_lowercase, repeat=3)]
+
+    def filler():
+        return " ".join(rng.sample(vocabulary[:300], 12) + rng.sample(vocabulary[300:9300], 8))
+
+    endings = RARE_PAIRS * 40 + [("blargface", 1), ("", 0)] * 1920 + RARE_PAIRS * 25
+    rows = [(f"{filler()} {ending}", toxic) for ending, toxic in endings]
+    return rows[:4000], rows[4000:]
+
+
+def test_pairs_of_rare_terms_are_learnt_in_a_large_vocabulary(spark):
+    taught, held_out = rare_pair_corpus()
+    texts, labels = zip(*taught)
+    learnt = train_toxicity(documents(spark, texts), labels_of(spark, list(enumerate(labels))))
+    texts, labels = zip(*held_out)
+    assert np.equal(predictions(spark, texts, learnt), labels).mean() >= 0.95
+
+
 def test_a_term_counts_in_any_case_and_form_and_at_the_end_of_a_long_text(spark, model):
     long = prose(0, 30_000)
     texts = [long, f"{long} blargface", "“BLARGFACE!”", "blargface blargfaces"]
