@@ -1,8 +1,9 @@
 """Which skills an employer will ask for next, judging by what employers with similar skills ask for.
 
 Every company with a skill casts one vote, split evenly between its other skills. One skill *leads* to another as far as
-it sends more votes there than the other's popularity explains. All skills take part, however rare; the model stays
-sparse because most pairs are within chance. A skill's score is its popularity plus the leads from the company's skills.
+it sends more votes there than the other's popularity explains. A surplus within one standard error of those votes is
+put down to chance, so a lead takes two or more companies, whatever their size, and the model stays sparse. A skill's
+score is its popularity plus the leads from the company's skills.
 """
 
 from pyspark.sql import DataFrame
@@ -51,11 +52,12 @@ class SkillAdoption:
     def _leads(self) -> DataFrame:
         """The ``strength`` of each lead from ``source`` to ``code``: its share of votes beyond chance."""
         ballots = self._companies.where("size > 1").selectExpr("codes AS items", "1 / (size - 1) AS weight")
-        votes = count_together(ballots).selectExpr("stack(2, first, second, second, first) AS (source, code)", "weight")
+        pairs = count_together(ballots, F.sum(F.col("weight") * F.col("weight")).alias("variance"))
+        votes = pairs.selectExpr("stack(2, first, second, second, first) AS (source, code)", "weight", "variance")
         sources = self._skills.rows.select(F.col("code").alias("source"), F.col("holders").alias("voters"))
         described = join_lookup(join_lookup(votes, sources, ["source"]), self._skills, ["code"])
         expected = F.col("voters") * F.col("popularity")
-        surplus = F.col("weight") - expected - F.sqrt(expected + 1 / _PRIOR_COMPANIES)
+        surplus = F.col("weight") - expected - F.sqrt("variance")
         strength = surplus / (F.col("voters") + _PRIOR_COMPANIES)
         return described.where(surplus > 0).select("source", "code", strength.alias("strength"))
 

@@ -1,6 +1,6 @@
 """Counting how often two items occur in the same list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.session import shuffle_partitions
@@ -8,11 +8,12 @@ from jobloom.session import shuffle_partitions
 _TILE = 256
 
 
-def count_together(lists: DataFrame) -> DataFrame:
+def count_together(lists: DataFrame, *further: Column) -> DataFrame:
     """For lists of ``items``, each with a ``weight``: the total weight of those with ``first`` before ``second``.
 
     There is no self-join. Each task adds its lists into running totals, and only those totals are shuffled, so a
     popular item costs no more than a rare one. A list too long for one task is cut into tiles first.
+    Any ``further`` aggregates of ``weight`` are added as columns.
     """
     blocks = F.ceil(F.size("items") / _TILE).cast("int")
     short = lists.where(F.size("items").between(2, _TILE)).select(
@@ -36,5 +37,5 @@ def count_together(lists: DataFrame) -> DataFrame:
         .select("weight", "seconds", "diagonal", F.posexplode("firsts").alias("position", "first"))
         .select("weight", "first", F.explode(later).alias("second"))
         .groupBy("first", "second")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), *further)
     )

@@ -184,6 +184,12 @@ def test_the_rarest_skills_drive_and_win_a_recommendation(spark):
     assert recommendations(spark, companies)["newcomer"][0] == "Mainframe"
 
 
+def test_a_few_companies_with_many_skills_establish_a_lead(spark):
+    companies = {f"firm {n}": [f"common {(n + step) % 400}" for step in range(30)] for n in range(400)}
+    companies |= {f"niche {n}": ["Cobol", "Mainframe", *companies[f"firm {100 * n}"][:28]] for n in range(3)}
+    assert recommendations(spark, companies | {"newcomer": ["Cobol"]})["newcomer"][0] == "Mainframe"
+
+
 def test_the_forecast_beats_the_recent_mean(spark, large_dir, tmp_path):
     counts = Counter((row["role_category"], row["date_posted"]) for row in read_rows(large_dir, "archive_postings"))
     run = model_jobs.run_hiring_forecast(archive(spark, large_dir)[0], FORECAST_SPLIT, str(tmp_path))
