@@ -1,7 +1,8 @@
 """The insight report: all twelve questions answered together.
 
 Spark computes each answer's tables, counts their rows, takes their facts and turns the rows into JSON. The application
-holds the facts. A long table is stored and passed on to the document a partition at a time, so it may be of any length.
+holds the facts. Executors write a long table as ordered text parts that are joined into the file, so it may be of any
+length. Only tables that are laid out anew, by role or month, come to the application, a partition at a time.
 """
 
 import logging
@@ -19,9 +20,9 @@ from jobloom.concurrency import run_together
 from jobloom.insights.headlines import Fact, Facts, sentence
 from jobloom.insights.questions import QUESTIONS, Question, Tallies
 from jobloom.session import group_rows
-from jobloom.sources.files import JsonText
+from jobloom.sources.files import JsonParts, JsonText, Location, StoredText, TemporaryFolder
 from jobloom.sources.tables import small_table
-from jobloom.sources.workspace import checkpoint
+from jobloom.sources.workspace import checkpoint, shared_folder
 
 FACT_SCHEMA = "report_key string, metric string, label string, value double"
 
@@ -47,9 +48,11 @@ class AnswerTable:
     def __iter__(self) -> Iterator[JsonText]:
         if self._lines is not None:
             return map(JsonText, self._lines)
-        parts = self.count // group_rows(self._rows.sparkSession) + 1
-        ordered = self._rows.repartitionByRange(parts, *self._order).sortWithinPartitions(*self._order)
-        return (JsonText(line) for line, in ordered.select("_json").toLocalIterator())
+        return (JsonText(line) for line, in self._in_ranges().toLocalIterator())
+
+    def for_document(self) -> "AnswerTable | JsonParts":
+        """The rows as ``write_json`` takes them best."""
+        return self if self._lines is not None else JsonParts(self._stored_parts)
 
     def as_json(self) -> Column:
         """All rows as one JSON array."""
@@ -57,6 +60,24 @@ class AnswerTable:
             return F.lit(f"[{','.join(self._lines)}]")
         return self._rows.select(F.concat(F.lit("["), F.array_join(self._in_order(), ","), F.lit("]"))).scalar()
 
+    def _stored_parts(self, separator: str) -> Iterator[StoredText]:
+        spark = self._rows.sparkSession
+        folder = TemporaryFolder(spark, shared_folder(spark), "answer")
+        try:
+            path = f"{folder.path}/rows"
+            self._in_ranges().write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=separator)
+            names = [name for name in Location(spark, path).names() if name.startswith("part-")]
+            files = [f"{path}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+            *parts, last = [StoredText(file, size) for file in files if (size := Location(spark, file).size())]
+            yield from parts
+            yield StoredText(last.path, last.size - len(separator))
+        finally:
+            folder.remove()
+
+    def _in_ranges(self) -> DataFrame:
+        parts = self.count // group_rows(self._rows.sparkSession) + 1
+        return self._rows.repartitionByRange(parts, *self._order).sortWithinPartitions(*self._order).select("_json")
+
     def _in_order(self) -> Column:
         return F.sort_array(F.collect_list(F.struct(*self._order, "_json")))["_json"]
 
@@ -78,7 +99,8 @@ class Answer:
         if self.error:
             return {"error": self.error}
         presented = self.question.present(self.tables["data"])
-        return {"title": self.question.title, "insight": self.sentence, **self.tables, **presented}
+        entry = {"title": self.question.title, "insight": self.sentence, **self.tables, **presented}
+        return {name: item.for_document() if isinstance(item, AnswerTable) else item for name, item in entry.items()}
 
     def as_json(self) -> Column:
         """The tables as one JSON object."""

@@ -2,9 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,14 @@ _SPARK_OUTPUT = "{part-*,.*.crc,_SUCCESS,_temporary,__magic*,year_month=*,day=*}
 _PIECES_PER_WRITE = 4096
 
 
+@dataclass(frozen=True)
+class StoredText:
+    """The first ``size`` bytes of a file."""
+
+    path: str
+    size: int
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -62,16 +70,21 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, pieces: Iterable[str] = ()) -> None:
-        """Create or replace the file, and create its folder."""
-        stream, remaining = self._system.create(self._path, True), iter(pieces)
+    def write_text(self, pieces: Iterable[str | StoredText] = ()) -> None:
+        """Create or replace the file, and create its folder. Stored pieces are copied from stream to stream."""
+        stream = self._system.create(self._path, True)
         try:
-            while some := list(islice(remaining, _PIECES_PER_WRITE)):
-                stream.write("".join(some).encode())
+            for stored, run in groupby(pieces, lambda piece: isinstance(piece, StoredText)):
+                if stored:
+                    for piece in run:
+                        Location(self._spark, piece.path)._copy_to(stream, piece.size)
+                else:
+                    while some := list(islice(run, _PIECES_PER_WRITE)):
+                        stream.write("".join(some).encode())
         finally:
             stream.close()
 
-    def publish(self, pieces: Iterable[str]) -> None:
+    def publish(self, pieces: Iterable[str | StoredText]) -> None:
         """Like ``write_text``, but through a hidden draft and a rename, so that no reader sees half a file."""
         draft = Location(self._spark, f"{self.qualified().rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         try:
@@ -88,6 +101,13 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self._path.toString()} to {target._path.toString()}")
 
+    def _copy_to(self, target: Any, size: int) -> None:
+        stream = self._system.open(self._path)
+        try:
+            getattr(self._jvm, "org.apache.commons.io.IOUtils").copyLarge(stream, target, 0, size)
+        finally:
+            stream.close()
+
     def _rename_over(self, source: "Location") -> None:
         """HDFS and object stores replace an existing file only through this other interface."""
         hadoop = self._jvm.org.apache.hadoop.fs
@@ -124,6 +144,13 @@ class JsonEntries:
     pairs: Iterable[tuple[str, Any]]
 
 
+@dataclass(frozen=True)
+class JsonParts:
+    """A non-empty JSON array whose text lies in files. ``store`` gives them, with a separator between the items."""
+
+    store: Callable[[str], Iterable[StoredText]]
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Publish one JSON file. Any iterable in the document becomes an array and is never held whole."""
     Location(spark, path).publish(_json_pieces(document, "\n"))
@@ -135,7 +162,12 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(file.read_text()) if file.exists() else {}
 
 
-def _json_pieces(value: Any, line_start: str) -> Iterator[str]:
+def _json_pieces(value: Any, line_start: str) -> Iterator[str | StoredText]:
+    if isinstance(value, JsonParts):
+        yield f"[{line_start}  "
+        yield from value.store(f",{line_start}  ")
+        yield f"{line_start}]"
+        return
     if isinstance(value, str) or not isinstance(value, JsonEntries | Iterable):
         yield value if isinstance(value, JsonText) else json.dumps(value, ensure_ascii=False, allow_nan=False)
         return

@@ -5,12 +5,14 @@ import pytest
 
 from jobloom.cleaning.steps import CleaningOptions, folder_options
 from jobloom.insights import demand, pay, sql
-from jobloom.insights.report import InsightReport
+from jobloom.insights.questions import QUESTIONS
+from jobloom.insights.report import Answer, AnswerTable, InsightReport
 from jobloom.matching.listings import CARD_LISTING
 from jobloom.plans import cleaning_job, insights_job, market_run
 from jobloom.plans.sql import MARKET_RUN
 from jobloom.rules import SNAPSHOT_TIME
 from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, CLEANED_POSTINGS, LISTING_PAGES
+from jobloom.sources.files import write_json
 from jobloom.sources.tables import ArchiveTables, read_archive, read_table, table_path
 from tests.support import (
     assert_matches_sql,
@@ -19,6 +21,7 @@ from tests.support import (
     failing_on_call,
     records,
     table_of,
+    tight_limits,
     values,
 )
 
@@ -114,6 +117,20 @@ def test_an_answer_of_any_length_is_counted_and_written_whole(spark, tmp_path):
     assert (row.error, row.data_rows, json.loads(row.result_json)) == (None, places, {"data": written})
 
 
+def test_a_long_table_reaches_the_file_without_being_fetched(spark, tmp_path, monkeypatch):
+    rows = spark.range(150).selectExpr("150 - id AS rank", "concat('Zürich, \"', id, '\"\\n') AS location")
+    with tight_limits(spark):
+        table = AnswerTable(rows, ["rank"], {})
+        write_json(spark, str(tmp_path / "fetched.json"), {"data": list(table)})
+        monkeypatch.setattr(type(rows), "toLocalIterator", lambda *_: pytest.fail("the rows were fetched"))
+        monkeypatch.setattr(Answer, "sentence", None)
+        entry = Answer(QUESTIONS[-1], {}, {"data": table}).entry()
+        write_json(spark, str(tmp_path / "joined.json"), {"data": entry["data"]})
+    joined = (tmp_path / "joined.json").read_bytes()
+    assert joined == (tmp_path / "fetched.json").read_bytes()
+    assert [row["rank"] for row in json.loads(joined)["data"]] == list(range(1, 151))
+
+
 def test_a_work_mode_called_month_does_not_hide_the_month(spark, tmp_path):
     rows = [{"date_posted": date(2025, 1, 1), "remote_type": mode} for mode in ("month", "Remote")]
     insights_job.write_report(postings_of(spark, rows), None, str(tmp_path / "report.json"))
