@@ -14,6 +14,7 @@ from jobloom.llm.lm_scoring import score_documents, train_masked_model
 from jobloom.llm.packing import cut_pieces, place_pieces
 from jobloom.llm.quality import judge_quality
 from jobloom.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
+from jobloom.llm.sharding import assign_shards
 from jobloom.llm.simhash import near_duplicates
 from jobloom.llm.substring_dedup import remove_repeats
 from jobloom.llm.tokenizer import ByteLevelBpe
@@ -101,3 +102,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
     model = train_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of nearly equal bytes, with equal texts in one shard.
+
+    ``law`` names what the shards keep even. Adding a shard moves all cuts, so no ``grown_shard`` is promised.
+    """
+    placed = assign_shards(read_documents(spark, data_dir), 8)
+    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
+    )
