@@ -28,6 +28,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``embeddings`` table of a folder: a ``label`` and an ``embedding`` for each ``vec_id``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
