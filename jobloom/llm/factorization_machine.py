@@ -1,16 +1,25 @@
 """A second-order factorization machine over binary features (Rendle, ICDM 2010), trained with logistic loss."""
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import offsets_of, ranges
+from jobloom.llm.arrays import list_sizes, offsets_of, slices
+from jobloom.llm.averaging import mean_over_partitions, packed, unpacked
 
-_BATCH_ROWS = 256
-_LEARNING_RATE = 0.1
+_FIRST_FACTORS = 0.03
+_WEIGHT_RATE, _FACTOR_RATE = 0.15, 0.1
+# Exact slopes need little smoothing, and they shrink so fast that Adam has to forget earlier ones quickly.
+_SLOPE_MEMORY, _SQUARE_MEMORY = 0.65, 0.5
 _WEIGHT_PENALTY = 0.3
 _FACTOR_PENALTY = 2.0
 _LEANING_PENALTY = 10.0
+_FEATURES_PER_TASK = 1 << 20
 
 
 class FeatureSets(NamedTuple):
@@ -51,53 +60,69 @@ class FactorizationMachine(NamedTuple):
 
 
 def fit_machine(
-    rows: FeatureSets, labels: np.ndarray, n_features: int, n_factors: int, steps: int, n_shared: int = 0
+    rows: DataFrame, n_features: int, n_factors: int, steps: int, n_shared: int = 0
 ) -> FactorizationMachine:
-    """Minimise the penalised loss with Adam on random batches; the same input gives the same machine.
+    """Minimise the penalised loss over a stored table of ``label`` and ``features`` by proximal Adam.
 
-    Weights have an adaptive lasso penalty, which is lighter the more a feature leans to one label. It leaves the many
-    harmless features of a long row at zero, so that they cannot outvote a few telling ones.
+    For each step, the executors add up the slopes of all rows. The application holds only the machine and its slopes,
+    and the result does not depend on how the rows are split, but for rounding.
+
+    The more a feature leans to one label, the lighter is its weight's lasso penalty and the longer are its steps. That
+    leaves the many harmless features of a long row at zero, so that they cannot outvote a few telling ones.
 
     The last ``n_shared`` features are many and mostly rare, so their factors could learn the rows by heart. These have
     a lasso penalty too, which is heavier the more a feature leans: what it says alone is left to its weight.
     """
-    random = np.random.default_rng(0)
-    prior = (labels.sum() + 0.5) / (len(labels) + 2)
-    machine = FactorizationMachine(
-        np.log([prior / (1 - prior)]), np.zeros(n_features), random.normal(0, 0.1, (n_factors, n_features))
-    )
-    machine = FactorizationMachine(*map(np.float32, machine))
-    machine.factors[:, np.bincount(rows.features, minlength=n_features) == 0] = 0
-    if not len(labels):
+    size, positives, volume = rows.agg(F.count("*"), F.sum("label"), F.sum(F.size("features"))).fillna(0).first()
+    prior = (positives + 0.5) / (size + 2)
+    positive, negative = _label_counts(rows, n_features)
+    factors = np.random.default_rng(0).normal(0, _FIRST_FACTORS, (n_factors, n_features)) * (positive + negative > 0)
+    shapes = [(1,), (n_features,), factors.shape]
+
+    def per_parameter(*parts: np.ndarray | float) -> np.ndarray:
+        return packed(*map(np.broadcast_to, parts, shapes))
+
+    values = per_parameter(np.log(prior / (1 - prior)), 0, factors)
+    machine = FactorizationMachine(*unpacked(values, shapes))
+    if not size:
         return machine
-    leanings, shared = _leanings(rows, labels, n_features, prior), slice(n_features - n_shared, None)
-    lasso = _WEIGHT_PENALTY / len(labels) / (0.1 + leanings)
-    factor_lasso = np.float32((_WEIGHT_PENALTY + _LEANING_PENALTY * leanings[shared]) / len(labels))
-    means, squares = ([np.zeros_like(values) for values in machine] for _ in range(2))
-    starts = offsets_of(rows.sizes)
+
+    # How far each feature alone moves the log-odds from the prior.
+    leanings = np.abs(np.log((positive / prior + 2) / (negative / (1 - prior) + 2)))
+    shared_lasso = (np.arange(n_features) >= n_features - n_shared) * (_WEIGHT_PENALTY + _LEANING_PENALTY * leanings)
+    lasso = per_parameter(0, _WEIGHT_PENALTY / (0.1 + leanings), shared_lasso) / size
+    ridge = per_parameter(0, 0, _FACTOR_PENALTY) / size
+    rates = per_parameter(_WEIGHT_RATE, _WEIGHT_RATE * (0.1 + leanings), _FACTOR_RATE)
+    means, squares = np.zeros_like(values), np.zeros_like(values)
+    shards = rows.coalesce(volume // _FEATURES_PER_TASK + 1)
     for step in range(1, steps + 1):
-        batch = random.choice(len(labels), min(len(labels), _BATCH_ROWS), replace=False)
-        sizes = rows.sizes[batch]
-        slopes = machine.gradients(FeatureSets(rows.features[ranges(starts[batch], sizes)], sizes), labels[batch])
-        slopes.weights[:] += lasso * np.sign(machine.weights)
-        slopes.factors[:] += _FACTOR_PENALTY / len(labels) * machine.factors
-        slopes.factors[:, shared] += factor_lasso * np.sign(machine.factors[:, shared])
-        rate = _LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for values, slope, mean, square in zip(machine, slopes, means, squares):
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope**2 - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-8)
+        slopes = mean_over_partitions(shards, partial(_mean_slopes, machine=machine)) + ridge * values
+        means += (1 - _SLOPE_MEMORY) * (slopes - means)
+        squares += (1 - _SQUARE_MEMORY) * (slopes**2 + lasso**2 - squares)
+        lengths = rates * (1 - (step - 1) / steps) / (np.sqrt(squares / (1 - _SQUARE_MEMORY**step)) + 1e-8)
+        values -= lengths * means / (1 - _SLOPE_MEMORY**step)
+        values -= np.clip(values, -lengths * lasso, lengths * lasso)
     return machine
 
 
+def _mean_slopes(batches: Iterator[pa.RecordBatch], machine: FactorizationMachine) -> tuple[int, np.ndarray]:
+    total, size = np.zeros_like(packed(*machine)), 0
+    for rows in (batch[part] for batch in batches for part in slices(batch["features"])):
+        features = FeatureSets(rows["features"].flatten().to_numpy().astype(np.intp), list_sizes(rows["features"]))
+        total += len(rows) * packed(*machine.gradients(features, rows["label"].to_numpy()))
+        size += len(rows)
+    return size, total / max(size, 1)
+
+
 def _row_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     sums = np.zeros((*values.shape[:-1], len(sizes)), values.dtype)
     sums[..., sizes > 0] = np.add.reduceat(values, offsets_of(sizes)[:-1][sizes > 0], axis=-1)
     return sums
 
 
-def _leanings(rows: FeatureSets, labels: np.ndarray, n_features: int, prior: float) -> np.ndarray:
-    """How far each feature alone moves the log-odds from the prior."""
-    positive = np.bincount(rows.features, np.repeat(labels, rows.sizes), n_features)
-    negative = np.bincount(rows.features, minlength=n_features) - positive
-    return np.abs(np.log((positive / prior + 2) / (negative / (1 - prior) + 2)))
+def _label_counts(rows: DataFrame, n_features: int) -> np.ndarray:
+    """In how many rows with label 1, and in how many with label 0, each feature occurs."""
+    counted = rows.select("label", F.explode("features").alias("feature")).groupBy("label", "feature").count().toArrow()
+    counts = np.zeros((2, n_features))
+    counts[1 - counted["label"].to_numpy(), counted["feature"].to_numpy()] = counted["count"].to_numpy()
+    return counts

@@ -12,20 +12,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import list_array, list_sizes, offsets_of, per_text, ranges
+from jobloom.llm.arrays import list_array, offsets_of, per_text, ranges
 from jobloom.llm.corpus import text_key, whole_text
 from jobloom.llm.factorization_machine import FactorizationMachine, FeatureSets, fit_machine
 from jobloom.llm.words import TERMS, hash_spans, mix, positions_in, split_folded
 from jobloom.operators.ranking import first_per_key
-from jobloom.sources.workspace import stage
+from jobloom.sources.workspace import discard, stage
 
 THRESHOLD = 0.5
 
-_HASH_BITS = 40
+_HASH_BITS = 43
 # A term also counts by its first bytes, so that an unseen inflection or compound of a known word is recognised.
 _STEM_BYTES = (4, 6)
-# A term's first few occurrences in a text are separate features, numbered in the lowest bits of its hash.
-_OCCURRENCE_BITS = 2
+# A term's first four occurrences in a text are separate features, and so is every doubling after them. They are
+# numbered in the lowest bits of its hash, which suffice for the longest possible text.
+_OCCURRENCE_BITS = 5
 
 
 class ToxicityModel(NamedTuple):
@@ -44,14 +45,14 @@ def train_toxicity(
     frequent_terms: int = 256,
     shared_features: int = 1 << 17,
     factors: int = 4,
-    steps: int = 1000,
+    steps: int = 56,
 ) -> ToxicityModel:
     """Fit a model to the texts whose ``doc_id`` has a ``toxic`` value of 0 or 1 in ``labels``.
 
     At most ``sample_rows`` labelled documents are used, drawn by hash. Every term reaches the machine, since one that
     is neutral alone may matter in a pair. The ``telling_terms`` that say most about the label and the
     ``frequent_terms`` most frequent ones get a feature each, so that no other word is mistaken for them; all others are
-    hashed into ``shared_features`` more. While fitting, the application holds the machine and the sample's features.
+    hashed into ``shared_features`` more. The sample stays on the executors, whatever the length of its texts.
 
     Labels with a null id or value are ignored; an id that is labelled both ways is toxic, and one with several texts
     gives one of them. Without any labels, the model finds nothing toxic.
@@ -65,17 +66,18 @@ def train_toxicity(
     terms = _feature_terms(sample, telling_terms, frequent_terms)
     n_features = len(terms) + shared_features
     features = per_text(lambda texts: _as_lists(_features(texts, terms, n_features), np.int32), "array<int>")
-    table = sample.select("doc_id", "toxic", features("text").alias("features")).toArrow().sort_by("doc_id")
-    lists = table["features"].combine_chunks()
-    rows = FeatureSets(lists.flatten().to_numpy(), list_sizes(lists))
-    machine = fit_machine(rows, table["toxic"].to_numpy(), n_features, factors, steps, shared_features)
+    rows = stage(sample.select("toxic", features("text")).toDF("label", "features"))
+    discard(sample)
+    machine = fit_machine(rows, n_features, factors, steps, shared_features)
+    discard(rows)
     return ToxicityModel(terms, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
-    Only the text is scored. A null or empty text has no terms and gets the score of the model's bias.
+    Only the text is scored. A null or empty text has no terms and gets the score of the model's bias. A text is one
+    working array, of about fifteen times its size.
     """
     scored = docs.select("doc_id", per_text(partial(_scores, model=model), "double")(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -115,10 +117,11 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text by text, each hash's first few occurrences with their numbers added."""
+    """Text by text, each hash with the number of every step that its count reaches."""
     pairs = np.sort(owners << _HASH_BITS | hashes << _OCCURRENCE_BITS)
     firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    numbered = ranges(pairs[firsts], np.minimum(np.diff(firsts, append=len(pairs)), 1 << _OCCURRENCE_BITS))
+    counts = np.diff(firsts, append=len(pairs))
+    numbered = ranges(pairs[firsts], np.minimum(counts, 1 + np.frexp(counts)[1]))
     return numbered >> _HASH_BITS, numbered & ((1 << _HASH_BITS) - 1)
 
 

@@ -2,8 +2,10 @@
 
 import random
 import re
+import zlib
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from jobloom.sources.tables import small_table, table_path
@@ -52,6 +54,18 @@ def supplied_labels(data_dir, label):
     return {row["doc_id"]: row[label] for row in pq.read_table(table_path(data_dir, "labels")).to_pylist()}
 
 
+def with_changed_labels(data_dir, folder, table, label, change, fold, folds):
+    """A copy of a folder's documents and labels in which one fold of one table has other labels."""
+    for name in ("documents", "labels"):
+        stored = pq.read_table(table_path(data_dir, name))
+        rows = stored.to_pylist()
+        for row in rows:
+            if name == table and zlib.crc32(str(row["doc_id"]).encode()) % folds == fold:
+                row[label] = change(row[label])
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), table_path(folder, name))
+    return str(folder)
+
+
 def assert_matches_documents_sql(frame, statement, data_dir):
     with duckdb.connect() as connection:
         connection.register("documents", pq.read_table(table_path(data_dir, "documents")))

@@ -4,17 +4,17 @@ import random
 import string
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from jobloom.llm import queries
+from jobloom.llm import factorization_machine, queries
 from jobloom.llm.factorization_machine import FactorizationMachine, FeatureSets
 from jobloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from jobloom.sources.tables import small_table
-from tests.llm.support import ODD_ROWS, documents, prose, supplied_labels
-from tests.support import assert_same_rows, values
+from tests.llm.support import ODD_ROWS, documents, prose, supplied_labels, with_changed_labels
+from tests.support import assert_same_rows, settings, values
 
 RARE_PAIRS = [("rotten zorblians", 1), ("rotten apples", 0), ("squash zorblians", 0), ("squash apples", 1)]
 
@@ -65,10 +65,12 @@ def rare_pair_corpus():
     return rows[:4000], rows[4000:]
 
 
-def test_pairs_of_rare_terms_are_learnt_in_a_large_vocabulary(spark):
+def test_pairs_of_rare_terms_are_learnt_in_a_large_vocabulary_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(factorization_machine, "_FEATURES_PER_TASK", 25_000)
     taught, held_out = rare_pair_corpus()
     texts, labels = zip(*taught)
-    learnt = train_toxicity(documents(spark, texts), labels_of(spark, list(enumerate(labels))))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        learnt = train_toxicity(documents(spark, texts), labels_of(spark, list(enumerate(labels))))
     texts, labels = zip(*held_out)
     assert np.equal(predictions(spark, texts, learnt), labels).mean() >= 0.95
 
@@ -84,6 +86,30 @@ def test_odd_rows_are_harmless(odd_docs, model):
     assert values(drop_toxic(odd_docs, model)) == values(odd_docs)
 
 
+def test_held_out_labels_are_never_read(spark, small_dir, tmp_path):
+    flipped = with_changed_labels(small_dir, tmp_path, "labels", "toxic", lambda toxic: 1 - toxic, fold=0, folds=5)
+    assert values(queries.toxicity_scores(spark, flipped)) == values(queries.toxicity_scores(spark, small_dir))
+
+
+def test_a_term_keeps_counting_beyond_its_first_occurrences(spark):
+    texts = [f"{prose(number, 20)} {'meh ' * (40 if number % 2 else 10)}" for number in range(120)]
+    learnt = train_toxicity(documents(spark, texts), labels_of(spark, [(n, n % 2) for n in range(100)]))
+    assert predictions(spark, texts[100:], learnt) == [0, 1] * 10
+
+
+def test_a_probability_equals_the_explicit_sum_over_all_pairs():
+    rng = np.random.default_rng(1)
+    machine = FactorizationMachine(rng.normal(size=1), rng.normal(size=9), rng.normal(size=(3, 9)))
+    rows = [[0, 2, 3, 7, 8], [], [4], [1, 2]]
+    expected = []
+    for row in rows:
+        pairs = sum(machine.factors[:, a] @ machine.factors[:, b] for a, b in combinations(row, 2))
+        log_odds = machine.bias[0] + machine.weights[row].sum() + pairs / max(len(row), 1) ** 0.5
+        expected.append(1 / (1 + np.exp(-log_odds)))
+    found = machine.probabilities(FeatureSets(np.array(sum(rows, [])), np.array([len(row) for row in rows])))
+    assert found == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     machine = FactorizationMachine(rng.normal(size=1), rng.normal(size=4), rng.normal(size=(2, 4)))
