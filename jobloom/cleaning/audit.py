@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.duplicates import dedup_by_id, dedup_by_listing, deduplicate
 from jobloom.cleaning.salaries import SALARY_FLAGS, clean_salaries
 from jobloom.cleaning.skill_lists import SkillRules, parse_skills
 from jobloom.cleaning.steps import CleaningOptions, clean_rows
+from jobloom.cleaning.validation import REASONS
 from jobloom.concurrency import run_together
 from jobloom.functions.text import column, tidy
 from jobloom.rules import SKILL_RULES
@@ -25,6 +26,10 @@ _STEP_DETAILS = {
     "deduplication": "Kept the first sighting of each job id, then of each title, company, location and date.",
     "remove_invalid": "Dropped postings that lack a title, company, role or skills, or a recent enough date.",
 }
+_REMEDIES = {
+    "bad_date": "; if dates are written another way, name it with --further-date-formats",
+    "too_old": "; if this is an earlier collection, give its time with --as-of",
+}
 
 
 @dataclass(frozen=True)
@@ -37,16 +42,31 @@ class CleaningAudit:
     final_cols: int
     nulls: dict[str, int]
     counters: dict[str, int]
+    rejections: dict[str, int]
 
     @classmethod
     def of(cls, raw: DataFrame, screened: DataFrame, cleaned: DataFrame) -> "CleaningAudit":
         """Count a run's input, its first sightings and its analysis table."""
         names = _data_columns(cleaned)
         profile = cleaned.select(F.count("*"), *[F.count(column(name)) for name in names])
-        raw_rows, counters, counts = run_together(raw.sparkSession, raw.count, _counters(screened).first, profile.first)
+        broken = [F.count_if(F.array_contains("reasons", reason)).alias(reason) for reason in REASONS]
+        verdicts = _counters(screened, F.struct(*broken).alias("rejections"))
+        raw_rows, counted, counts = run_together(raw.sparkSession, raw.count, verdicts.first, profile.first)
         final_rows, *filled = counts
         nulls = {name: final_rows - count for name, count in zip(names, filled) if count < final_rows}
-        return cls(raw_rows, len(_data_columns(raw)), final_rows, len(names), nulls, counters.asDict())
+        counters = counted.asDict(recursive=True)
+        rejections = counters.pop("rejections")
+        return cls(raw_rows, len(_data_columns(raw)), final_rows, len(names), nulls, counters, rejections)
+
+    @property
+    def warnings(self) -> list[str]:
+        """A sentence for each rule that rejects most first sightings, which usually means a wrong setting."""
+        checked = self.counters["rows_checked"]
+        return [
+            f"{count} of {checked} postings were rejected as {reason}{_REMEDIES.get(reason, '')}"
+            for reason, count in self.rejections.items()
+            if 2 * count > checked
+        ]
 
     @property
     def steps(self) -> dict[str, dict[str, float]]:
@@ -73,6 +93,8 @@ class CleaningAudit:
             **{f"{table}_shape": shape for table, shape in self.shapes.items()},
             "null_summary": self.nulls,
             "quality_counters": self.counters,
+            "rejections": self.rejections,
+            "warnings": self.warnings,
         }
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -122,7 +144,7 @@ def source_quality_scorecard(raw: DataFrame, options: CleaningOptions) -> DataFr
     )
 
 
-def _counters(cleaned: DataFrame) -> DataFrame:
+def _counters(cleaned: DataFrame, *further: Column) -> DataFrame:
     """One row of counts. A step that was skipped for lack of its column has met nothing."""
     hourly, outlier = (F.col(flag) if flag in cleaned.columns else F.lit(False) for flag in SALARY_FLAGS)
     skill_less = F.size("skills_list") == 0 if "skills_list" in cleaned.columns else F.lit(False)
@@ -131,6 +153,7 @@ def _counters(cleaned: DataFrame) -> DataFrame:
         F.count_if(hourly).alias("hourly_converted"),
         F.count_if(outlier).alias("outliers_nulled"),
         F.count_if(skill_less).alias("without_skills"),
+        *further,
     )
 
 

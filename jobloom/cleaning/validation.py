@@ -12,6 +12,7 @@ from jobloom.operators.projection import with_computed
 from jobloom.rules import MAX_AGE_DAYS
 
 _REQUIRED_FIELDS = {"missing_title": "title", "missing_company": "company", "missing_role": "role_category"}
+REASONS = (*_REQUIRED_FIELDS, "bad_date", "too_old", "no_skills")
 
 
 def judge(

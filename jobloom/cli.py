@@ -16,11 +16,12 @@ from jobloom.dashboard.selections import restrict, skills_of
 from jobloom.plans import cleaning_job, collection_jobs, insights_job, market_run
 from jobloom.plans.archive_jobs import Archive
 from jobloom.plans.delivery_run import run_delivery
+from jobloom.plans.gated_run import DEFAULT_LIMIT, run_gated_publication
 from jobloom.plans.refresh_run import run_refresh
 from jobloom.rules import SKILL_RULES
 from jobloom.schemas import FACETS, TABLES, ddl
 from jobloom.session import build_session
-from jobloom.sources.postings import dashboard_paths, export_curated, read_curated
+from jobloom.sources.postings import publish_curated, read_curated
 from jobloom.sources.tables import ArchiveTables, table_path, write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], dict]
@@ -55,9 +56,13 @@ def insights(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Publish curated postings and their skills as the two CSV datasets that dashboards load."""
-    paths = dashboard_paths(args.output)
-    export_curated(*_curated(spark, args), *paths)
-    return dict(zip(("postings", "skills"), paths))
+    return publish_curated(*_curated(spark, args), args.output)._asdict()
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Clean raw postings, and publish them unless too many are rejected or they drift too far from earlier ones."""
+    gated = run_gated_publication(args.raw, _curated(spark, args), args.output, _options(spark, args), args.limit)
+    return {"published": not gated.failed, "failed_checks": gated.failed}
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -116,6 +121,7 @@ _ARGUMENTS = {
     "--skill-rules": {"help": "Parquet table of spelling and skill that replaces the built-in rules"},
     "--date-format": {"help": "pattern of date_posted (default: yyyy-MM-dd)"},
     "--further-date-formats": {"help": "patterns to try on dates that don't fit", "nargs": "+"},
+    "--limit": {"help": "largest share that may be rejected or drift", "type": float, "default": DEFAULT_LIMIT},
     "--csv": {"help": "also export both tables as CSV", "action": "store_true"},
     **{f"--{facet.replace('_', '-')}": {"help": "keep only these values", "nargs": "+"} for facet in FACETS},
 }
@@ -126,6 +132,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     clean: ("raw", "output", *_CLEANING),
     insights: ("postings", "report", "--skills", "--role-category", "--seniority", "--remote-type", "--company-tier"),
     export: ("postings", "output", "--skills"),
+    publish: ("raw", "postings", "output", "--skills", "--limit", *_CLEANING),
     run: ("raw", "output", "--csv", *_CLEANING),
     live: ("pages", "postings", "output", "--skills", "--as-of", "--skill-rules"),
     deliver: ("folder", "output", *_CLEANING),

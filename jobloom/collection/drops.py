@@ -13,14 +13,13 @@ from jobloom.operators.joins import join_lookup
 from jobloom.operators.projection import with_computed
 from jobloom.operators.timeline import numbered
 from jobloom.schemas import RAW_COLUMNS, REQUIRED_COLUMNS
-from jobloom.sources.csv_datasets import CSV_FIELD, INSIDE_QUOTES
+from jobloom.sources.csv_grammar import ends_inside_quotes, split_file, split_record, unquote
 from jobloom.sources.postings import SEQS_PER_FILE, numbered_files
 from jobloom.sources.workspace import checkpoint
 
 LOADED_RECORDS = {"file_id": "bigint", "record_no": "int", **RAW_COLUMNS}
 MALFORMED_RECORDS = {"file_id": "bigint", "record_no": "int", "problem": "string", "record": "string"}
 
-_RECORD = rf"(?!\r?\n|\z){CSV_FIELD}(?:,{CSV_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -44,9 +43,9 @@ def split_records(drops: DataFrame) -> DataFrame:
     places = F.transform(string_array(RAW_COLUMNS), lambda name: F.array_position("header", name).cast("int") - 1)
     files = _with_header(drops).select("file_id", F.size("header").alias("width"), places.alias("places"), "records")
     records = files.select("file_id", "width", "places", F.posexplode("records").alias("position", "record"))
-    split = with_computed(records, fields=_fields(F.col("record")))
+    split = with_computed(records, fields=split_record(F.col("record")))
     checked = with_computed(split, problem=_problem(F.col("fields"), F.col("width")))
-    texts = F.transform("places", lambda place: _unquote(F.get("fields", place)))
+    texts = F.transform("places", lambda place: unquote(F.get("fields", place)))
     typed = [
         typed_field(F.get("texts", index), kind).alias(name) for index, (name, kind) in enumerate(RAW_COLUMNS.items())
     ]
@@ -99,7 +98,7 @@ def check_drops(drops: DataFrame) -> DataFrame:
     )
     files = _with_header(drops.select("*", body_digest()))
     files = checkpoint(
-        with_computed(files, conditions=F.transform(F.transform("records", _fields), condition)).select(
+        with_computed(files, conditions=F.transform(F.transform("records", split_record), condition)).select(
             "file_id",
             F.sort_array(missing).alias("missing_columns"),
             F.sort_array(F.array_except("header", expected)).alias("unknown_columns"),
@@ -118,20 +117,11 @@ def check_drops(drops: DataFrame) -> DataFrame:
 def _with_header(drops: DataFrame) -> DataFrame:
     """Replace ``body`` by the names in its ``header`` and the texts of its later ``records``."""
     body = F.when(F.col("body").startswith(_BYTE_ORDER_MARK), F.substr("body", F.lit(2))).otherwise(F.col("body"))
-    lines = with_computed(drops, lines=F.regexp_extract_all(body, F.lit(_RECORD), 0)).drop("body")
-    header = F.coalesce(F.transform(_fields(F.get("lines", 0)), _unquote), F.array())
+    lines = with_computed(drops, lines=split_file(body)).drop("body")
+    header = F.coalesce(F.transform(split_record(F.get("lines", 0)), unquote), F.array())
     return with_computed(lines, header=header, records=F.slice("lines", 2, F.size("lines"))).drop("lines")
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
-
-
 def _problem(fields: Column, width: Column) -> Column:
-    unclosed = F.element_at(fields, -1).rlike(rf'\A"{INSIDE_QUOTES}\z')
+    unclosed = ends_inside_quotes(F.element_at(fields, -1))
     return F.when(unclosed, "unclosed_quote").when(F.size(fields) > width, "surplus_fields")
-
-
-def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

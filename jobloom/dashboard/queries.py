@@ -90,10 +90,9 @@ def read_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     folder = scratch_folder(spark, "export")
-    paths = f"{folder}/postings.csv", f"{folder}/skills.csv"
-    curated.export_curated(_postings(spark, data_dir), _skills(spark, data_dir), *paths)
+    curated.publish_curated(_postings(spark, data_dir), _skills(spark, data_dir), folder)
     # An empty field reads as null, but an archived id never is: it can only have been empty.
-    return [table.fillna("", ["job_id"]) for table in curated.read_curated(spark, *paths)]
+    return [table.fillna("", ["job_id"]) for table in curated.read_curated(spark, folder)]
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:

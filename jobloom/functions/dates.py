@@ -22,7 +22,11 @@ def parse_date(text: Column) -> Column:
 def parse_date_as(text: Column, pattern: str) -> Column:
     """The date, from year 1 to 9999, that a text spells in one of Spark's datetime patterns; a time is dropped."""
     day = F.try_to_date(text, pattern)
-    return F.when(F.year(day).between(1, 9999), day)
+    fits = F.year(day).between(1, 9999)
+    # Spark takes the quoted letters of a pattern in either case.
+    for literal in pattern.split("'")[1::2]:
+        fits &= text.contains(literal)
+    return F.when(fits, day)
 
 
 def parse_time(text: Column) -> Column:

@@ -36,10 +36,18 @@ def leaders(label: str, value: str, count: int = 1) -> Facts:
     return {metric: F.max(F.when(F.col("rank") == rank, _fact(label, value))) for rank, metric in enumerate(metrics, 1)}
 
 
-def remote_share_change() -> Facts:
+def market_median() -> dict[str, Column]:
+    return {"market_median": F.max("market_median")}
+
+
+def remote_shares() -> dict[str, Column]:
     month = F.when(F.col("remote_type") == REMOTE, F.col("month"))
-    change = F.max_by("share_pct", month) - F.min_by("share_pct", month)
-    return {"change": _signed(F.zeroifnull(change), "increased", "decreased")}
+    return {"first_share_pct": F.min_by("share_pct", month), "last_share_pct": F.max_by("share_pct", month)}
+
+
+def remote_share_change() -> Facts:
+    first, last = remote_shares().values()
+    return {"change": _signed(F.zeroifnull(last - first), "increased", "decreased")}
 
 
 def tier_extremes() -> Facts:
@@ -52,8 +60,13 @@ def career_multiplier() -> Facts:
     return {"multiplier": _fact(F.lit(None), F.try_divide(last, first))}
 
 
+def work_mode_medians() -> dict[str, Column]:
+    modes = {"remote_median": REMOTE, "on_site_median": ON_SITE}
+    return {name: _value_of("salary_midpoint", "remote_type", mode) for name, mode in modes.items()}
+
+
 def remote_pay_gap() -> Facts:
-    remote, on_site = (_value_of("salary_midpoint", "remote_type", mode) for mode in (REMOTE, ON_SITE))
+    remote, on_site = work_mode_medians().values()
     gap = F.try_divide(F.zeroifnull(remote) - on_site, on_site) * 100
     return {"gap": _signed(F.zeroifnull(gap), "premium", "penalty")}
 

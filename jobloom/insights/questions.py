@@ -1,45 +1,45 @@
 """The twelve market questions: their tables, their headline facts and their layout in the report."""
 
-import json
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from jobloom.insights import demand, headlines, pay
+from jobloom.insights.answer_tables import Nesting, one_row_per, rows_by
 from jobloom.operators.counts import counted
 from jobloom.schemas import FACETS
 from jobloom.session import shuffle_partitions
-from jobloom.sources.files import JsonEntries
 from jobloom.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class Table:
-    """One table of an answer: how to compute it, from which ``Tallies``, and its row order and name in the report."""
+    """One table of an answer: how to compute it, from which ``Tallies``, and its order, name and layout."""
 
     compute: Callable[..., DataFrame]
     inputs: Sequence[str]
     order: Sequence[str] = ("rank",)
     name: str = "data"
+    nesting: Nesting | None = None
+    also_listed_as: str | None = None
 
 
 @dataclass(frozen=True)
 class Question:
-    """A report entry. ``facts`` reads the last table, and ``present`` lays out the first one's JSON rows anew."""
+    """An entry whose ``facts`` fill the ``sentence`` and its ``figures`` the ``detail``; both read the last table."""
 
     key: str
     title: str
     tables: Sequence[Table]
     facts: Callable[[], headlines.Facts]
     sentence: str
-    present: Callable[[Iterable[str]], dict[str, Any]] = lambda rows: {}
+    figures: Callable[[], dict[str, Column]] = dict
+    detail: str | None = None
 
 
 class Tallies:
@@ -101,28 +101,6 @@ class Tallies:
             return self._taken[name]
 
 
-def _runs(rows: Iterable[str], key: str) -> Iterator[tuple[Any, Iterator[dict]]]:
-    return groupby(map(json.loads, rows), itemgetter(key))
-
-
-def _with_market_median(rows: Iterable[str]) -> dict[str, Any]:
-    return {"market_median": next((json.loads(row)["market_median"] for row in rows), None)}
-
-
-def _one_row_per_month(rows: Iterable[str]) -> dict[str, Any]:
-    def entry(row: dict) -> tuple[str, float]:
-        """A mode that is spelt like the label's key gets a further underscore."""
-        mode = row["remote_type"]
-        return f"{mode}_" if mode.rstrip("_") == "month" else mode, row["share_pct"]
-
-    wide = (JsonEntries(chain([("month", month)], map(entry, modes))) for month, modes in _runs(rows, "month"))
-    return {"data": wide, "counts": rows}
-
-
-def _nested_by_role(rows: Iterable[str]) -> dict[str, Any]:
-    return {"data": JsonEntries(_runs(rows, "role_category"))}
-
-
 QUESTIONS = (
     Question(
         "role_growth",
@@ -137,15 +115,25 @@ QUESTIONS = (
         [Table(pay.skill_salary_premium, ["salaries", "skill_salaries"])],
         partial(headlines.leaders, "skill", "salary_premium_pct", 2),
         "The best-paid skills are {names}, at up to {0.value:+.1f}% against the market median.",
-        _with_market_median,
+        headlines.market_median,
+        "That median is ${market_median:,.0f}.",
     ),
     Question(
         "remote_trend",
         "Work modes month by month",
-        [Table(demand.remote_work_trend, ["postings"], ["month", "remote_type"])],
+        [
+            Table(
+                demand.remote_work_trend,
+                ["postings"],
+                ["month", "remote_type"],
+                nesting=one_row_per("month", "remote_type", "share_pct"),
+                also_listed_as="counts",
+            )
+        ],
         headlines.remote_share_change,
         "The remote share of postings {0.label} ({0.value:+.1f} points from the first month to the last).",
-        _one_row_per_month,
+        headlines.remote_shares,
+        "It went from {first_share_pct:.1f}% to {last_share_pct:.1f}%.",
     ),
     Question(
         "salary_by_tier",
@@ -167,10 +155,9 @@ QUESTIONS = (
     Question(
         "skills_by_role",
         "What each role asks for",
-        [Table(demand.skills_by_role, ["skills"], ["role_category", "rank"])],
+        [Table(demand.skills_by_role, ["skills"], ["role_category", "rank"], nesting=rows_by("role_category"))],
         dict,
         "Each role has its own list of leading skills.",
-        _nested_by_role,
     ),
     Question(
         "salary_seniority",
@@ -188,6 +175,8 @@ QUESTIONS = (
         ],
         headlines.remote_pay_gap,
         "Working remotely comes with a pay {0.label} ({0.value:+.1f}%).",
+        headlines.work_mode_medians,
+        "The medians are ${remote_median:,.0f} remote and ${on_site_median:,.0f} on site.",
     ),
     Question(
         "salary_range_width",

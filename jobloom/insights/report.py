@@ -1,12 +1,10 @@
 """The insight report: all twelve questions answered together.
 
 Spark computes each answer's tables, counts their rows, takes their facts and turns the rows into JSON. The application
-holds the facts. Executors write a long table as ordered text parts that are joined into the file, so it may be of any
-length. Only tables that are laid out anew, by role or month, come to the application, a partition at a time.
+holds the facts.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -17,90 +15,42 @@ from pyspark.sql import functions as F
 
 from jobloom.cleaning.skill_lists import explode_skills
 from jobloom.concurrency import run_together
-from jobloom.insights.headlines import Fact, Facts, sentence
+from jobloom.insights.answer_tables import AnswerTable
+from jobloom.insights.headlines import Fact, sentence
 from jobloom.insights.questions import QUESTIONS, Question, Tallies
-from jobloom.session import group_rows
-from jobloom.sources.files import JsonParts, JsonText, Location, StoredText, TemporaryFolder
 from jobloom.sources.tables import small_table
-from jobloom.sources.workspace import checkpoint, shared_folder
 
 FACT_SCHEMA = "report_key string, metric string, label string, value double"
 
-_SHORT_TABLE_ROWS = 10_000
 _log = logging.getLogger(__name__)
 
 
-class AnswerTable:
-    """A table of an answer with its ``count`` and ``facts``. Iterating gives its rows in order, as JSON."""
-
-    def __init__(self, rows: DataFrame, order: Sequence[str], facts: Facts):
-        self._rows = rows.withColumn("_json", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        self._order = order
-        # Most tables are short and come along with their facts. One that proves longer is stored whole and asked again.
-        short = min(_SHORT_TABLE_ROWS, group_rows(rows.sparkSession))
-        figures = [F.count("*"), *facts.values()]
-        self._lines, self.count, *found = self._rows.limit(short + 1).agg(self._in_order(), *figures).first()
-        if self.count > short:
-            self._rows, self._lines = checkpoint(self._rows), None
-            self.count, *found = self._rows.agg(*figures).first()
-        self.facts = {metric: Fact(*fact or ()) for metric, fact in zip(facts, found)}
-
-    def __iter__(self) -> Iterator[JsonText]:
-        if self._lines is not None:
-            return map(JsonText, self._lines)
-        return (JsonText(line) for line, in self._in_ranges().toLocalIterator())
-
-    def for_document(self) -> "AnswerTable | JsonParts":
-        """The rows as ``write_json`` takes them best."""
-        return self if self._lines is not None else JsonParts(self._stored_parts)
-
-    def as_json(self) -> Column:
-        """All rows as one JSON array."""
-        if self._lines is not None:
-            return F.lit(f"[{','.join(self._lines)}]")
-        return self._rows.select(F.concat(F.lit("["), F.array_join(self._in_order(), ","), F.lit("]"))).scalar()
-
-    def _stored_parts(self, separator: str) -> Iterator[StoredText]:
-        spark = self._rows.sparkSession
-        folder = TemporaryFolder(spark, shared_folder(spark), "answer")
-        try:
-            path = f"{folder.path}/rows"
-            self._in_ranges().write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=separator)
-            names = [name for name in Location(spark, path).names() if name.startswith("part-")]
-            files = [f"{path}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
-            *parts, last = [StoredText(file, size) for file in files if (size := Location(spark, file).size())]
-            yield from parts
-            yield StoredText(last.path, last.size - len(separator))
-        finally:
-            folder.remove()
-
-    def _in_ranges(self) -> DataFrame:
-        parts = self.count // group_rows(self._rows.sparkSession) + 1
-        return self._rows.repartitionByRange(parts, *self._order).sortWithinPartitions(*self._order).select("_json")
-
-    def _in_order(self) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*self._order, "_json")))["_json"]
-
-
 @dataclass(frozen=True)
 class Answer:
-    """A question's facts and its tables by name, or the error that prevented them."""
+    """A question's facts, its tables by name and the figures behind the facts, or the error that prevented them."""
 
     question: Question
     facts: dict[str, Fact]
     tables: dict[str, AnswerTable] = field(default_factory=dict)
+    figures: dict[str, float | None] = field(default_factory=dict)
     error: str | None = None
 
     @property
     def sentence(self) -> str | None:
-        return None if self.error else sentence(self.question.sentence, list(self.facts.values()))
+        if self.error:
+            return None
+        summary, detail = sentence(self.question.sentence, list(self.facts.values())), self.question.detail
+        return f"{summary} {detail.format(**self.figures)}" if detail and None not in self.figures.values() else summary
 
     def entry(self) -> dict[str, Any]:
         if self.error:
             return {"error": self.error}
-        presented = self.question.present(self.tables["data"])
-        entry = {"title": self.question.title, "insight": self.sentence, **self.tables, **presented}
-        return {name: item.for_document() if isinstance(item, AnswerTable) else item for name, item in entry.items()}
+        entry = {"title": self.question.title, "insight": self.sentence}
+        for table, rows in zip(self.question.tables, self.tables.values()):
+            entry[table.name] = rows.nested() if table.nesting else rows.listed()
+            if table.also_listed_as:
+                entry[table.also_listed_as] = rows.listed()
+        return entry | self.figures
 
     def as_json(self) -> Column:
         """The tables as one JSON object."""
@@ -114,16 +64,15 @@ class InsightReport:
     answers: list[Answer]
 
     @classmethod
-    def of(cls, postings: DataFrame, skills: DataFrame | None = None, *, strict: bool = False) -> "InsightReport":
+    def of(cls, postings: DataFrame, skills: DataFrame | None = None) -> "InsightReport":
         """Answer all questions side by side. One that fails records its error and doesn't stop the others.
 
-        Without a skill table, the skills come from the postings' ``skills_list`` if they have one. The two facts about
-        remote work are 0 if no posting has a work mode; with ``strict`` they have no value then, like any other.
+        Without a skill table, the skills come from the postings' ``skills_list`` if they have one.
         """
         if skills is None and "skills_list" in postings.columns:
             skills = explode_skills(postings)
         tallies = Tallies(postings, skills)
-        asked = [partial(_answer, question, tallies, strict) for question in QUESTIONS]
+        asked = [partial(_answer, question, tallies) for question in QUESTIONS]
         total_jobs, *answers = run_together(postings.sparkSession, postings.count, *asked)
         return cls(total_jobs, answers)
 
@@ -132,7 +81,7 @@ class InsightReport:
         return {answer.question.key: answer.error for answer in self.answers if answer.error}
 
     def document(self, generated_at: datetime) -> dict[str, Any]:
-        """The report in the layout of its JSON file, for ``write_json``. Its tables are fetched as they are written."""
+        """The report in the layout of its JSON file, for ``write_json``."""
         return {
             "generated_at": generated_at.isoformat(),
             "total_jobs_analyzed": self.total_jobs,
@@ -158,14 +107,15 @@ class InsightReport:
         return question.key, self.total_jobs, data_rows, extra_rows, question.title, answer.sentence, None, answer.error
 
 
-def _answer(question: Question, tallies: Tallies, strict: bool) -> Answer:
-    facts, last = question.facts(), question.tables[-1]
-    untold, tables = dict.fromkeys(facts, Fact()), {}
+def _answer(question: Question, tallies: Tallies) -> Answer:
+    facts, figures, last, tables = question.facts(), question.figures(), question.tables[-1], {}
     try:
         for table in question.tables:
             rows = table.compute(*[tallies[name] for name in table.inputs])
-            tables[table.name] = AnswerTable(rows, table.order, facts if table is last else {})
+            tables[table.name] = AnswerTable(rows, table.order, facts | figures if table is last else {}, table.nesting)
     except Exception as failure:
         _log.exception("could not answer %s", question.key)
-        return Answer(question, untold, error=f"{type(failure).__name__}: {failure}")
-    return Answer(question, tables[last.name].facts if tables[last.name].count or not strict else untold, tables)
+        return Answer(question, dict.fromkeys(facts, Fact()), error=f"{type(failure).__name__}: {failure}")
+    found = tables[last.name].figures
+    told = {metric: Fact(*found[metric] or ()) for metric in facts}
+    return Answer(question, told, tables, {name: found[name] for name in figures})

@@ -1,5 +1,6 @@
 """The cleaning job: raw postings to the analysis table, the skill table and an audit."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from jobloom.cleaning.skill_lists import explode_skills
 from jobloom.cleaning.steps import CleaningOptions, analysis_table, screen, verdicts
 from jobloom.concurrency import run_together
 from jobloom.sources.files import write_json
-from jobloom.sources.postings import read_raw
+from jobloom.sources.postings import scan_raw
 from jobloom.sources.tables import write_by_month, write_table
 from jobloom.sources.workspace import stage
 
@@ -26,6 +27,12 @@ _REPORT_SCHEMA = """
     null_summary map<string, bigint>, quality_counters map<string, bigint>
 """
 
+_log = logging.getLogger(__name__)
+
+
+class LostRowsError(RuntimeError):
+    """Two counts of the same rows, taken at different points of a run, disagree."""
+
 
 @dataclass(frozen=True)
 class CleaningOutputs:
@@ -40,21 +47,34 @@ class Cleaning:
     """One cleaning of some raw postings.
 
     The two deduplication shuffles and all parsing run once, into a staged table. The role medians, both output
-    tables and the audit each read only the columns they need from there.
+    tables and the audit each read only the columns they need from there. Where it is known how many records were
+    ``scanned`` in the input's files, no report is written unless as many rows reached the cleaner.
     """
 
-    def __init__(self, raw: DataFrame, options: CleaningOptions):
+    def __init__(self, raw: DataFrame, options: CleaningOptions, scanned: int | None = None):
         self._raw = raw
+        self._scanned = scanned
         self._as_of = options.as_of
         self.screened = stage(screen(raw, options))
         self.postings = analysis_table(self.screened)
 
+    @classmethod
+    def of_files(cls, spark: SparkSession, path: str, options: CleaningOptions) -> "Cleaning":
+        """Clean the header CSV or Parquet postings at a path."""
+        raw = scan_raw(spark, path)
+        return cls(raw.rows, options, raw.scanned)
+
     def audit(self) -> CleaningAudit:
         return CleaningAudit.of(self._raw, self.screened, self.postings)
 
     def write_report(self, path: str, input_name: str, **further: int) -> CleaningAudit:
         """Write the audit, with any further figures, as one JSON document."""
         audit = self.audit()
+        if self._scanned is not None:
+            require_all_rows(input_name, expected=self._scanned, found=audit.raw_rows)
+            further["records_scanned"] = self._scanned
+        for warning in audit.warnings:
+            _log.warning("%s: %s", input_name, warning)
         write_json(self._raw.sparkSession, path, audit.document(input_name, self._as_of) | further)
         return audit
 
@@ -69,11 +89,17 @@ class Cleaning:
         return CleaningOutputs(*outputs)
 
 
+def require_all_rows(path: str, *, expected: int, found: int) -> None:
+    """Raise ``LostRowsError`` unless a dataset gave as many rows as it is known to have."""
+    if found != expected:
+        raise LostRowsError(f"{path} should have {expected} rows, but {found} were read from it")
+
+
 def run_cleaning(
     spark: SparkSession, input_path: str, output_dir: str, options: CleaningOptions
 ) -> CleaningOutputs:
     """Clean the header CSV or Parquet postings at ``input_path`` into ``output_dir``."""
-    return Cleaning(read_raw(spark, input_path), options).write(output_dir, input_path)
+    return Cleaning.of_files(spark, input_path, options).write(output_dir, input_path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

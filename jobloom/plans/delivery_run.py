@@ -11,7 +11,7 @@ from jobloom.concurrency import run_together
 from jobloom.plans import cleaning_job, insights_job
 from jobloom.plans.market_run import write_status
 from jobloom.schemas import RAW_POSTINGS
-from jobloom.sources.postings import dashboard_paths, export_curated
+from jobloom.sources.postings import publish_curated
 from jobloom.sources.tables import write_table
 from jobloom.sources.workspace import stage
 
@@ -31,21 +31,21 @@ def run_delivery(delivered: DataFrame, output_dir: str, options: CleaningOptions
     cleaned values. Malformed and invalid records are also stored, so a bad file stops no other. Every output is
     replaced before it is read, so a run that stopped anywhere can simply be repeated.
     """
-    spark, datasets = delivered.sparkSession, dashboard_paths(output_dir)
+    spark = delivered.sparkSession
     write_status(spark, output_dir, options, "running")
     records = drops.in_delivery_order(stage(drops.split_records(delivered)), delivered)
     malformed = write_table(drops.malformed_records(records), f"{output_dir}/{MALFORMED_TABLE}").count()
     cleaning = cleaning_job.Cleaning(drops.typed_records(records).select(*RAW_POSTINGS), options)
     rejections = cleaning.screened.where("NOT is_valid").select("seq", "reasons")
     audit_path = f"{output_dir}/{cleaning_job.REPORT_FILE}"
-    run_together(
+    _, datasets, audit = run_together(
         spark,
         lambda: write_table(drops.typed_records(records).join(rejections, "seq"), f"{output_dir}/{INVALID_TABLE}"),
-        lambda: export_curated(cleaning.postings, explode_skills(cleaning.postings), *datasets),
+        lambda: publish_curated(cleaning.postings, explode_skills(cleaning.postings), output_dir),
         lambda: cleaning.write_report(audit_path, "delivered CSV files", malformed_records=malformed),
     )
     report = insights_job.run_insights(spark, *datasets, f"{output_dir}/{insights_job.REPORT_FILE}", options.as_of)
-    write_status(spark, output_dir, options, "finished", failed_questions=list(report.errors))
+    write_status(spark, output_dir, options, "finished", failed_questions=list(report.errors), warnings=audit.warnings)
     return _outcomes(records, cleaning)
 
 

@@ -3,15 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.cleaning.steps import CleaningOptions
 from jobloom.collection.enrichment import complete_cards
+from jobloom.concurrency import run_together
 from jobloom.insights.report import FACT_SCHEMA, InsightReport
 from jobloom.plans import insights_job
-from jobloom.plans.cleaning_job import run_cleaning
+from jobloom.plans.cleaning_job import POSTINGS_TABLE, SKILLS_TABLE, CleaningOutputs, require_all_rows, run_cleaning
 from jobloom.plans.collection_jobs import RAW_TABLE, collect_cards
 from jobloom.sources.files import write_json
-from jobloom.sources.postings import dashboard_paths, export_curated
+from jobloom.sources.postings import publish_curated
 from jobloom.sources.tables import ArchiveTables, small_table, write_table
 
 STATUS_FILE = "run_status.json"
@@ -31,34 +33,28 @@ class MarketRun:
 
 
 def run_market(
-    spark: SparkSession,
-    raw_path: str,
-    output_dir: str,
-    options: CleaningOptions,
-    *,
-    csv: bool = False,
-    strict: bool = False,
+    spark: SparkSession, raw_path: str, output_dir: str, options: CleaningOptions, *, csv: bool = False
 ) -> MarketRun:
     """Clean the raw postings into ``output_dir``, then analyse the tables just written.
 
     Every output is replaced and none is read before this run has written it, so a run that stopped anywhere can
     simply be repeated. A failure in cleaning ends the run; a failing question is only noted in the report. The
-    status file tells consumers whether the folder holds one finished run. With ``csv``, both tables are also
-    exported for the dashboard; ``strict`` is that of ``InsightReport.of``.
+    status file tells consumers whether the folder holds one finished run, which it does only if every record of the
+    input is accounted for and both stored tables are whole. With ``csv``, they are then published for the dashboard.
     """
     write_status(spark, output_dir, options, "running")
     cleaned = run_cleaning(spark, raw_path, output_dir, options)
-    if csv:
-        export_curated(cleaned.postings, cleaned.skills, *dashboard_paths(output_dir))
     skills = cleaned.skills if "skills_list" in cleaned.postings.columns else None
     report_path = f"{output_dir}/{insights_job.REPORT_FILE}"
-    report = insights_job.write_report(cleaned.postings, skills, report_path, options.as_of, strict)
-    counts = {
-        "raw_rows": cleaned.audit.raw_rows,
-        "cleaned_rows": cleaned.audit.final_rows,
-        "skill_rows": cleaned.skills.count(),
-    }
-    write_status(spark, output_dir, options, "finished", **counts, failed_questions=list(report.errors))
+    report, counts = run_together(
+        spark,
+        lambda: insights_job.write_report(cleaned.postings, skills, report_path, options.as_of),
+        lambda: _verified_counts(cleaned, output_dir),
+    )
+    if csv:
+        publish_curated(cleaned.postings, cleaned.skills, output_dir)
+    notes = {"failed_questions": list(report.errors), "warnings": cleaned.audit.warnings}
+    write_status(spark, output_dir, options, "finished", **counts, **notes)
     return MarketRun(counts, report)
 
 
@@ -71,9 +67,18 @@ def run_live_market(pages: DataFrame, archive: ArchiveTables, output_dir: str, o
     write_status(spark, output_dir, options, "running")
     cards = collect_cards(pages, output_dir)
     write_table(complete_cards(cards, archive, options.skill_rules, options.as_of), raw_path)
-    return run_market(spark, raw_path, output_dir, options, strict=True)
+    return run_market(spark, raw_path, output_dir, options)
 
 
 def write_status(spark: SparkSession, output_dir: str, options: CleaningOptions, state: str, **details) -> None:
     """Tell consumers whether the folder holds a ``running`` or a ``finished`` run."""
     write_json(spark, f"{output_dir}/{STATUS_FILE}", {"state": state, "as_of": options.as_of.isoformat(), **details})
+
+
+def _verified_counts(cleaned: CleaningOutputs, output_dir: str) -> dict[str, int]:
+    """The run's row counts, once the stored tables have proved to hold all that was kept."""
+    listed = F.sum("num_skills") if "skills_list" in cleaned.postings.columns else F.lit(0)
+    postings, skills = cleaned.postings.agg(F.count("*"), F.zeroifnull(listed)).first()
+    require_all_rows(f"{output_dir}/{POSTINGS_TABLE}", expected=cleaned.audit.final_rows, found=postings)
+    require_all_rows(f"{output_dir}/{SKILLS_TABLE}", expected=skills, found=cleaned.skills.count())
+    return {"raw_rows": cleaned.audit.raw_rows, "cleaned_rows": postings, "skill_rows": skills}

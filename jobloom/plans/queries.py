@@ -9,6 +9,7 @@ from jobloom.cleaning.steps import folder_options
 from jobloom.operators.ranges import consecutive_ranges
 from jobloom.plans.archive_jobs import Archive
 from jobloom.plans.delivery_run import run_delivery
+from jobloom.plans.gated_run import run_gated_publication
 from jobloom.plans.incremental_cleaning import IncrementalCleaning
 from jobloom.plans.market_run import run_live_market, run_market
 from jobloom.plans.refresh_run import run_refresh
@@ -39,6 +40,13 @@ def csv_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_delivery(delivered, scratch_folder(spark, "delivery-run"), options)
 
 
+def gated_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw postings, and publish them if few are rejected and they resemble the archive; return the checks."""
+    source, output = table_path(data_dir, "raw_postings"), scratch_folder(spark, "gated-run")
+    run = run_gated_publication(source, read_archive(spark, data_dir), output, folder_options(spark, data_dir))
+    return run.table(spark)
+
+
 def archive_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw postings into the archive and expire old ones; return each headline fact before and after."""
     archive = Archive(spark, scratch_folder(spark, "archive"), seed_dir=data_dir)

@@ -1,7 +1,14 @@
 """What the end-to-end runs must return, stated in DuckDB SQL. The tests compare the two."""
 
 from jobloom.archive.sql import UPSERT_ARCHIVE
-from jobloom.cleaning.sql import BUILD_SKILLS_TABLE, CLEAN_POSTINGS, OLDEST_KEPT
+from jobloom.cleaning.sql import (
+    BAND_SALARY,
+    BUILD_SKILLS_TABLE,
+    CLEAN_POSTINGS,
+    DEDUPLICATE_POSTINGS,
+    OLDEST_KEPT,
+    VALIDATE_POSTINGS,
+)
 from jobloom.insights.sql import INSIGHT_HEADLINES
 
 MARKET_RUN = f"""
@@ -12,6 +19,37 @@ UNION ALL SELECT 'run', 'cleaned_rows', NULL, count(*) FROM archive_postings
 UNION ALL SELECT 'run', 'skill_rows', NULL, count(*) FROM archive_skills
 """
 
+_DRIFTING = "role_category, seniority, company_tier, location, remote_type, source, salary_band"
+
+GATED_PUBLISH_RUN = f"""
+WITH survivors AS (SELECT reasons FROM ({VALIDATE_POSTINGS}) SEMI JOIN ({DEDUPLICATE_POSTINGS}) USING (seq)),
+cells AS (
+    SELECT is_new, subject, category FROM (
+        SELECT true AS is_new, {_DRIFTING} FROM ({CLEAN_POSTINGS})
+        UNION ALL SELECT false, {_DRIFTING} FROM archive_postings JOIN ({BAND_SALARY}) USING (job_id)
+    ) UNPIVOT INCLUDE NULLS (category FOR subject IN ({_DRIFTING}))
+    UNION ALL SELECT true, 'skill', skill FROM ({BUILD_SKILLS_TABLE})
+    UNION ALL SELECT false, 'skill', skill FROM archive_skills),
+shares AS (
+    SELECT is_new, subject, category, count(*) / sum(count(*)) OVER (PARTITION BY is_new, subject) AS share
+    FROM cells GROUP BY is_new, subject, category),
+gaps AS (
+    SELECT subject, abs(sum(if(is_new, share, -share))) AS gap FROM shares
+    WHERE subject IN (SELECT subject FROM shares GROUP BY subject HAVING count(DISTINCT is_new) = 2)
+    GROUP BY subject, category),
+checks AS (
+    SELECT 'rejected' AS check_name, subject,
+           (SELECT avg((subject IN reasons OR subject = 'any' AND reasons != [])::INT) FROM survivors) AS value
+    FROM unnest(['missing_title', 'missing_company', 'missing_role', 'bad_date', 'too_old', 'no_skills', 'any'])
+        AS subjects(subject)
+    UNION ALL
+    SELECT 'drift', subject, sum(gap) / 2
+    FROM unnest(string_split('{_DRIFTING}, skill', ', ')) AS subjects(subject) LEFT JOIN gaps USING (subject)
+    GROUP BY subject)
+SELECT *, bool_and(passed) OVER () AS published
+FROM (SELECT *, coalesce(value <= 0.25, check_name = 'drift') AS passed FROM checks)
+"""
+
 _FACTS_AND_SIZES = f"""
 SELECT * FROM ({INSIGHT_HEADLINES})
 UNION ALL SELECT 'run', 'postings', NULL, count(*) FROM archive_postings

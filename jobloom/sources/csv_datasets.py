@@ -1,12 +1,12 @@
 """Header CSV datasets: a file, or a folder of part files that share one header."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import column
+from jobloom.sources.csv_records import CsvScan, scan_csv
 from jobloom.sources.files import Location
 
 # RFC 4180 quoting, with padding kept. Spark's defaults escape with backslashes, trim, and swallow NUL characters.
@@ -19,16 +19,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with quoted line breaks is read by one task, so no part file may grow large.
+# Other programs read a file with quoted line breaks in one piece, so no part file may grow large.
 _RECORDS_PER_FILE = 250_000
-_LARGE_FILE_BYTES = 256 << 20
-
-# Spark numbers the rows of a task within the low 33 bits of ``monotonically_increasing_id``.
-_ROW_IN_TASK = (1 << 33) - 1
-
-# A quote is special only at the start of a field. Possessive quantifiers keep matching linear in any text.
-INSIDE_QUOTES = '(?:[^"]++|"")*+'
-CSV_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -59,44 +51,23 @@ def write_csv_unless_empty(rows: DataFrame, path: str) -> bool:
     return has_rows
 
 
-def scan_csv_text(spark: SparkSession, path: str) -> list[DataFrame]:
-    """Scans that together give every record as text, under the header's names. Differing headers are an error.
-
-    Spark can split a file between tasks only if no field holds a line break. Each large file is searched for one; those
-    without any share a scan that splits them, and all other files one that reads each whole.
-    """
-
-    def scan(whole_files: bool) -> DataFrame:
-        return spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False).csv(path)
-
-    if Location(spark, path).size() <= _LARGE_FILE_BYTES:
-        return [scan(whole_files=True)]
-    file = F.col("_metadata.file_path")
-    lines = spark.read.text(path).where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES)
-    large = lines.groupBy(file.alias("file")).agg(F.some(ends_inside_quotes(F.col("value"))).alias("has_breaks"))
-    can_split = file.isin([row.file for row in large.where("NOT has_breaks").collect()])
-    return [scan(whole_files=True).where(~can_split), scan(whole_files=False).where(can_split)]
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record ends within a quoted field."""
-    return line.rlike(rf'\A(?:{CSV_FIELD},)*+"{INSIDE_QUOTES}\z')
-
-
-def place_in_file() -> Column:
-    """A number that rises with the records of a text file as they are scanned.
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The reverse of ``write_csv``. Columns are typed by header name; undeclared ones stay text.
 
-    A split holds fewer records than bytes, so counting on from its offset never reaches the next split.
+    A file that cannot be read whole raises ``MalformedCsvError``.
     """
-    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    scan = scan_csv(spark, path)
+    return scan.records.select(typed_columns(scan, types, _restored))
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """The reverse of ``write_csv``. Columns are typed by header name; undeclared ones stay text."""
-    text = reduce(DataFrame.union, scan_csv_text(spark, path))
-    return text.select([_restore(name, types.get(name, "string")) for name in text.columns])
+def typed_columns(scan: CsvScan, types: Mapping[str, str], parse: Callable[[Column, str], Column]) -> list[Column]:
+    """The header's columns, each as ``parse`` turns its text into its declared type. A missing field is null."""
+    return [
+        parse(F.get("values", position), types.get(name, "string")).alias(name)
+        for position, name in enumerate(scan.header)
+    ]
 
 
-def _restore(name: str, kind: str) -> Column:
-    value = F.from_json(column(name), kind) if kind.startswith("array") else column(name).try_cast(kind)
-    return value.alias(name)
+def _restored(field: Column, kind: str) -> Column:
+    text = F.when(field != "", field)
+    return F.from_json(text, kind) if kind.startswith("array") else text.try_cast(kind)

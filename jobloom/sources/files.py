@@ -133,22 +133,12 @@ class TemporaryFolder(Location):
         self._system.cancelDeleteOnExit(self._path)
 
 
-class JsonText(str):
-    """A value that already is JSON."""
-
-
-@dataclass(frozen=True)
-class JsonEntries:
-    """A JSON object whose names and values are produced as it is written."""
-
-    pairs: Iterable[tuple[str, Any]]
-
-
 @dataclass(frozen=True)
 class JsonParts:
-    """A non-empty JSON array whose text lies in files. ``store`` gives them, with a separator between the items."""
+    """A JSON array or object whose text is ready. ``parts`` gives it, with a given separator between the members."""
 
-    store: Callable[[str], Iterable[StoredText]]
+    brackets: str
+    parts: Callable[[str], Iterable[str | StoredText]]
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
@@ -164,16 +154,15 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def _json_pieces(value: Any, line_start: str) -> Iterator[str | StoredText]:
     if isinstance(value, JsonParts):
-        yield f"[{line_start}  "
-        yield from value.store(f",{line_start}  ")
-        yield f"{line_start}]"
+        yield f"{value.brackets[0]}{line_start}  "
+        yield from value.parts(f",{line_start}  ")
+        yield f"{line_start}{value.brackets[1]}"
         return
-    if isinstance(value, str) or not isinstance(value, JsonEntries | Iterable):
-        yield value if isinstance(value, JsonText) else json.dumps(value, ensure_ascii=False, allow_nan=False)
+    if isinstance(value, str) or not isinstance(value, Iterable):
+        yield json.dumps(value, ensure_ascii=False, allow_nan=False)
         return
-    if isinstance(value, JsonEntries | dict):
-        pairs = value.items() if isinstance(value, dict) else value.pairs
-        brackets, members = "{}", ((f"{json.dumps(name, ensure_ascii=False)}: ", item) for name, item in pairs)
+    if isinstance(value, dict):
+        brackets, members = "{}", ((f"{json.dumps(name, ensure_ascii=False)}: ", item) for name, item in value.items())
     else:
         brackets, members = "[]", (("", item) for item in value)
     yield brackets[0]

@@ -1,64 +1,93 @@
 """Raw and curated postings at a path, as header CSV or Parquet."""
 
 from collections.abc import Mapping
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.concurrency import run_together
 from jobloom.functions.fields import typed_field
-from jobloom.functions.text import column
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.timeline import numbered
 from jobloom.schemas import CLEANED_POSTINGS, RAW_POSTINGS
-from jobloom.sources.csv_checks import require_well_formed
-from jobloom.sources.csv_datasets import place_in_file, read_csv, scan_csv_text, write_csv
+from jobloom.sources.csv_datasets import read_csv, typed_columns, write_csv
+from jobloom.sources.csv_records import EVERY_FILE, scan_csv
 from jobloom.sources.files import Location
+from jobloom.sources.releases import Releases
 
 # Each file gets this many values of ``seq``: enough for one per byte of a terabyte, and for eight million files.
 SEQS_PER_FILE = 1 << 40
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+class RawInput(NamedTuple):
+    """Raw postings and, for CSV, the number of records that the scan of the files' lines counted."""
+
+    rows: DataFrame
+    scanned: int | None = None
+
+
+class CuratedPaths(NamedTuple):
+    """The two CSV datasets of one release."""
+
+    postings: str
+    skills: str
+
+    @classmethod
+    def within(cls, release: str) -> "CuratedPaths":
+        return cls(f"{release}/postings.csv", f"{release}/skills.csv")
+
+
+def scan_raw(spark: SparkSession, path: str) -> RawInput:
     """Raw postings with the declared types. Absent columns stay absent and unknown ones pass through.
 
-    Input without ``seq`` gets one from the order of the file paths and of the rows within each file. CSV with a stray
-    quote or surplus fields raises ``MalformedCsvError``; ``collection.drops`` loads such files with a quarantine.
+    Input without ``seq`` gets one from the order of the file paths and of the rows within each file. CSV from which a
+    record would be lost raises ``MalformedCsvError``; ``collection.drops`` loads such files with a quarantine.
     """
     if _is_parquet(spark, path):
-        stored = spark.read.parquet(path)
-        return _cast(_with_seq(stored, path, F.col("_metadata.row_index")), RAW_POSTINGS)
-    scans = scan_csv_text(spark, path)
-    require_well_formed(spark, path, len(scans[0].columns))
-    text = reduce(DataFrame.union, [_with_seq(scan, path, place_in_file()) for scan in scans])
-    return text.select(
-        [typed_field(column(name), RAW_POSTINGS.get(name, "string")).alias(name) for name in text.columns]
-    )
+        return RawInput(_cast(_with_seq(spark.read.options(**EVERY_FILE).parquet(path), path), RAW_POSTINGS))
+    scan = scan_csv(spark, path)
+    seq = [] if "seq" in scan.header else [_seq()]
+    return RawInput(scan.records.select(*seq, *typed_columns(scan, RAW_POSTINGS, typed_field)), scan.scanned)
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``scan_raw``."""
+    return scan_raw(spark, path).rows
 
 
 def read_curated(
     spark: SparkSession, postings_path: str, skills_path: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The cleaned postings and, if it exists, the skill table, both with the declared types."""
-    has_skills = skills_path is not None and Location(spark, skills_path).exists()
-    return _read_typed(spark, postings_path), _read_typed(spark, skills_path) if has_skills else None
+    """The cleaned postings and, if it exists, the skill table, both with the declared types.
 
+    Given only a folder that ``publish_curated`` has written to, both come from its current release.
+    """
+    if skills_path is None and (release := Releases(spark, postings_path).current()):
+        postings_path, skills_path = CuratedPaths.within(release)
+    has_skills = skills_path is not None and Location(spark, skills_path).exists()
+    postings, skills = run_together(
+        spark,
+        lambda: _read_typed(spark, postings_path),
+        lambda: _read_typed(spark, skills_path) if has_skills else None,
+    )
+    return postings, skills
 
-def dashboard_paths(folder: str) -> tuple[str, str]:
-    """Where an output folder keeps the CSV datasets of postings and of skills."""
-    return f"{folder}/postings.csv", f"{folder}/skills.csv"
 
+def publish_curated(postings: DataFrame, skills: DataFrame, folder: str) -> CuratedPaths:
+    """Replace the two CSV datasets that dashboards load, both at once. Postings get a ``skills_list`` if they lack it.
 
-def export_curated(postings: DataFrame, skills: DataFrame, postings_path: str, skills_path: str) -> None:
-    """Create or replace the two CSV datasets that dashboards load. Postings get a ``skills_list`` if they lack it."""
+    They form the folder's next release; until both are whole, readers keep getting the earlier pair.
+    """
+    spark = postings.sparkSession
     if "skills_list" not in postings.columns:
         lists = skills.groupBy("job_id").agg(F.sort_array(F.collect_list("skill")).alias("skills_list"))
         postings = postings.join(lists, "job_id", "left")
         postings = postings.withColumn("skills_list", F.coalesce("skills_list", F.array()))
-    run_together(
-        postings.sparkSession, lambda: write_csv(postings, postings_path), lambda: write_csv(skills, skills_path)
-    )
+    with Releases(spark, folder).publishing() as release:
+        paths = CuratedPaths.within(release)
+        run_together(spark, lambda: write_csv(postings, paths.postings), lambda: write_csv(skills, paths.skills))
+    return paths
 
 
 def numbered_files(spark: SparkSession, path: str) -> DataFrame:
@@ -67,18 +96,20 @@ def numbered_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered(files, ["file_path"], "file_no")
 
 
-def _with_seq(scan: DataFrame, path: str, place: Column) -> DataFrame:
-    if "seq" in scan.columns:
-        return scan
-    placed = scan.select(F.struct("*").alias("row"), "_metadata.file_path", place.alias("place"))
-    files = numbered_files(scan.sparkSession, path)
-    seq = F.col("file_no") * SEQS_PER_FILE + F.col("place")
-    return join_lookup(placed, files, ["file_path"]).select(seq.alias("seq"), "row.*")
+def _seq() -> Column:
+    return (F.col("file_no") * SEQS_PER_FILE + F.col("place")).alias("seq")
+
+
+def _with_seq(stored: DataFrame, path: str) -> DataFrame:
+    if "seq" in stored.columns:
+        return stored
+    placed = stored.select(F.struct("*"), "_metadata.file_path", "_metadata.row_index").toDF("row", "file_path", "place")
+    return join_lookup(placed, numbered_files(stored.sparkSession, path), ["file_path"]).select(_seq(), "row.*")
 
 
 def _read_typed(spark: SparkSession, path: str) -> DataFrame:
     if _is_parquet(spark, path):
-        return _cast(spark.read.parquet(path), CLEANED_POSTINGS)
+        return _cast(spark.read.options(**EVERY_FILE).parquet(path), CLEANED_POSTINGS)
     return read_csv(spark, path, CLEANED_POSTINGS)
 
 

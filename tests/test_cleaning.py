@@ -159,6 +159,7 @@ def test_separator_characters_are_padding(spark):
 def test_further_date_formats_must_fit_exactly(spark):
     good = ["2025-03-09", " 03/09/2025", "2025-03-09T23:59:59", "2025-03-09 02:30:00"]
     bad = ["3/9/2025", "02/30/2025", "2025-03-09 24:00:00", "2025-03-09T10:00", "03/09/0000", "03/09/2025 x"]
+    bad.append("2025-03-09t10:00:00")
     raw = raw_table(spark, [{"date_posted": text} for text in good + bad])
     parsed = values(standardize(raw, further_formats=DELIVERED_DATE_FORMATS), "seq", "date_posted")
     assert [day for _, day in parsed] == [date(2025, 3, 9)] * len(good) + [None] * len(bad)

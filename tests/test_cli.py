@@ -42,7 +42,7 @@ def test_a_run_can_read_further_date_formats_and_leave_csv(jobloom, tmp_path):
     options = "--as-of", "2025-03-22", "--csv", "--further-date-formats", "d.M.yyyy"
     assert jobloom("run", tmp_path / "raw.csv", tmp_path, *options)["cleaned_rows"] == 1
     for dataset in ("postings.csv", "skills.csv"):
-        assert any("2025-03-01" in part.read_text() for part in (tmp_path / dataset).glob("part-*"))
+        assert any("2025-03-01" in part.read_text() for part in (tmp_path / "release-1" / dataset).glob("part-*"))
 
 
 def test_a_named_query_is_stored(jobloom, small_dir, tmp_path):

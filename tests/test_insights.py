@@ -6,13 +6,12 @@ import pytest
 from jobloom.cleaning.steps import CleaningOptions, folder_options
 from jobloom.insights import demand, pay, sql
 from jobloom.insights.questions import QUESTIONS
-from jobloom.insights.report import Answer, AnswerTable, InsightReport
+from jobloom.insights.report import InsightReport
 from jobloom.matching.listings import CARD_LISTING
 from jobloom.plans import cleaning_job, insights_job, market_run
 from jobloom.plans.sql import MARKET_RUN
 from jobloom.rules import SNAPSHOT_TIME
 from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, CLEANED_POSTINGS, LISTING_PAGES
-from jobloom.sources.files import write_json
 from jobloom.sources.tables import ArchiveTables, read_archive, read_table, table_path
 from tests.support import (
     assert_matches_sql,
@@ -117,18 +116,40 @@ def test_an_answer_of_any_length_is_counted_and_written_whole(spark, tmp_path):
     assert (row.error, row.data_rows, json.loads(row.result_json)) == (None, places, {"data": written})
 
 
-def test_a_long_table_reaches_the_file_without_being_fetched(spark, tmp_path, monkeypatch):
-    rows = spark.range(150).selectExpr("150 - id AS rank", "concat('Zürich, \"', id, '\"\\n') AS location")
-    with tight_limits(spark):
-        table = AnswerTable(rows, ["rank"], {})
-        write_json(spark, str(tmp_path / "fetched.json"), {"data": list(table)})
-        monkeypatch.setattr(type(rows), "toLocalIterator", lambda *_: pytest.fail("the rows were fetched"))
-        monkeypatch.setattr(Answer, "sentence", None)
-        entry = Answer(QUESTIONS[-1], {}, {"data": table}).entry()
-        write_json(spark, str(tmp_path / "joined.json"), {"data": entry["data"]})
-    joined = (tmp_path / "joined.json").read_bytes()
-    assert joined == (tmp_path / "fetched.json").read_bytes()
-    assert [row["rank"] for row in json.loads(joined)["data"]] == list(range(1, 151))
+def test_long_tables_are_nested_and_written_without_being_fetched(spark, tmp_path, monkeypatch):
+    def report(name):
+        insights_job.write_report(postings, None, str(tmp_path / name), SNAPSHOT_TIME)
+        return (tmp_path / name).read_text()
+
+    def collect(rows, real=type(spark.range(0)).collect):
+        fetched.append(real(rows))
+        return fetched[-1]
+
+    postings = spark.range(300).selectExpr(
+        "concat('Rôle \"', id % 150, '\"\\n') AS role_category",
+        "array(concat('Skill ', id)) AS skills_list",
+        "concat('Mode ]', id % 100) AS remote_type",
+        "add_months(DATE '2020-01-01', int(greatest(id - 250, 0))) AS date_posted",
+    ).unionByName(postings_of(spark, []), allowMissingColumns=True)
+    whole, fetched = report("short.json"), []
+    monkeypatch.setattr(type(postings), "collect", collect)
+    monkeypatch.setattr(type(postings), "toLocalIterator", lambda *_: pytest.fail("the rows were fetched"))
+    with tight_limits(spark, group_rows=30):
+        assert report("long.json") == whole
+    assert "Mode ]" not in str(fetched) and str(fetched).count("Rôle") < 5
+
+    insights = json.loads(whole)["insights"]
+    by_role, by_month = insights["skills_by_role"]["data"], insights["remote_trend"]["data"]
+    assert len(by_role) == 150 and [row["skill"] for row in by_role['Rôle "7"\n']] == ["Skill 157", "Skill 7"]
+    assert len(by_month) == 50 and by_month[-1].items() >= {"month": "2024-02", "Mode ]99": 100.0}.items()
+
+
+def test_sentences_give_the_figures_behind_a_difference(spark):
+    rows = [(1, "Remote", 99_000.0), (1, "On-site", 90_000.0), (2, "Remote", None)]
+    postings = [{"date_posted": date(2025, m, 1), "remote_type": mode, "salary_midpoint": pay} for m, mode, pay in rows]
+    said = {answer.question.key: answer.sentence for answer in InsightReport.of(postings_of(spark, postings)).answers}
+    assert said["remote_trend"].endswith("It went from 50.0% to 100.0%.")
+    assert said["remote_salary_gap"].endswith("(+10.0%). The medians are $99,000 remote and $90,000 on site.")
 
 
 def test_a_work_mode_called_month_does_not_hide_the_month(spark, tmp_path):

@@ -1,4 +1,3 @@
-import csv
 import os
 import random
 from datetime import datetime
@@ -9,12 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.plans.collection_jobs import save_raw_csv
-from jobloom.sources import csv_datasets, workspace
+from jobloom.sources import workspace
 from jobloom.sources.batches import AppendTable, BucketedTable, KeyedTable, Ledger
-from jobloom.sources.csv_checks import MalformedCsvError, csv_faults
 from jobloom.sources.csv_datasets import read_csv, write_csv
 from jobloom.sources.files import Location, read_json, write_json
-from jobloom.sources.postings import export_curated, read_curated, read_raw
+from jobloom.sources.postings import publish_curated, read_curated, read_raw
 from jobloom.sources.tables import collect_at_most, read_table, small_table, write_table
 from tests.support import settings, values
 
@@ -58,45 +56,6 @@ def test_an_empty_run_leaves_no_earlier_rows_behind(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "raw"), {}).collect() == []
 
 
-@pytest.mark.parametrize(
-    "changes, problem",
-    [
-        ({10: 'x,"stray,c'}, "never closed"),
-        ({10: 'x,b,"stray'}, "never closed"),
-        ({10: 'x,"stray,c', 500: 'y,"fine",c'}, "stray quote"),
-        ({10: "x,b,c,surplus"}, "more fields"),
-        ({10: 'x,b,"two', 11: 'lines",surplus'}, "more fields"),
-    ],
-)
-def test_a_broken_csv_file_is_named_and_not_half_read(spark, tmp_path, changes, problem):
-    lines = [changes.get(number, f"{number},b,c") for number in range(1000)]
-    (tmp_path / "good.csv").write_text('job_id,title,company\nz,"b",c\n')
-    (tmp_path / "worse.csv").write_text("\n".join(["job_id,title,company", *lines]))
-    with pytest.raises(MalformedCsvError, match=f"worse.csv has .*{problem}"):
-        read_raw(spark, str(tmp_path))
-
-
-def test_no_fault_is_found_in_awkward_but_whole_records(spark, tmp_path, any_limits):
-    rng = random.Random(5)
-    with open(tmp_path / "raw.csv", "w", newline="") as file:
-        file.write('a,5" disk,c\n')
-        csv.writer(file).writerows(["".join(rng.choices('a,,"\n', k=6)) for _ in range(3)] for _ in range(300))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert csv_faults(spark, str(tmp_path), width=3).count() == 0
-        assert csv_faults(spark, str(tmp_path), width=2).count() == 301
-
-
-def test_one_large_csv_file_is_split_among_small_ones_with_line_breaks(spark, tmp_path, monkeypatch):
-    (tmp_path / "a large.csv").write_text("job_id,title\n" + "large,plain\n" * 300)
-    for number in range(6):
-        (tmp_path / f"small{number}.csv").write_text('job_id,title\nsmall,"two\nlines"\n')
-    monkeypatch.setattr(csv_datasets, "_LARGE_FILE_BYTES", 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = values(read_raw(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()))
-    assert [row[1:3] for row in rows] == [("large", "plain")] * 300 + [("small", "two\nlines")] * 6
-    assert len({row[3] for row in rows[:300]}) > 1
-
-
 def test_a_report_that_fails_halfway_leaves_the_earlier_one(spark, tmp_path):
     path = str(tmp_path / "report.json")
     write_json(spark, path, {"rows": ["first"]})
@@ -125,18 +84,6 @@ def test_raw_csv_is_typed_by_name_and_numbered_in_file_order(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("title, is_split", [('a "quoted", title', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, monkeypatch, title, is_split):
-    rows = [(f"job-{number}", title) for number in range(500)]
-    with open(tmp_path / "raw.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("job_id", "title"), *rows])
-    monkeypatch.setattr(csv_datasets, "_LARGE_FILE_BYTES", 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        raw = read_raw(spark, str(tmp_path / "raw.csv"))
-        assert [row[1:] for row in values(raw)] == rows
-        assert (raw.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-
-
 def test_raw_parquet_gets_the_declared_types_and_a_seq(spark, tmp_path):
     stored = small_table(spark, [("b", 90_000), ("a", 50)], "job_id string, salary_midpoint int")
     stored.coalesce(1).write.parquet(str(tmp_path / "raw"))
@@ -145,8 +92,7 @@ def test_raw_parquet_gets_the_declared_types_and_a_seq(spark, tmp_path):
 
 def test_exported_postings_load_without_the_skill_dataset(spark, small_dir, tmp_path):
     tables = [read_table(spark, small_dir, name) for name in ("archive_postings", "archive_skills")]
-    export_curated(*tables, str(tmp_path / "postings"), str(tmp_path / "skills"))
-    postings, skills = read_curated(spark, str(tmp_path / "postings"), str(tmp_path / "elsewhere"))
+    postings, skills = read_curated(spark, publish_curated(*tables, str(tmp_path)).postings, str(tmp_path / "elsewhere"))
     assert skills is None
     assert postings.dtypes == [*tables[0].dtypes, ("skills_list", "array<string>")]
     assert postings.count() == tables[0].count()
