@@ -4,7 +4,7 @@ Keys are uniform draws from the alphabet of their encoding; names, paths and wor
 standard score that is near zero for such a draw, and that grows with the length of anything else:
 
 - chi-squared, on how evenly the alphabet is used;
-- runs, on how often the kind of character (digit, small letter, capital, sign) changes;
+- runs, on how often the kind of character (digit, small letter, capital, sign; or vowel and consonant) changes;
 - serial correlation, on whether a character's value follows from the one before.
 
 On 20 or 30 characters these cannot rule out text firmly enough for one key to stand out among hundreds of paths. A
@@ -23,12 +23,15 @@ ENCODINGS = {
     "decimal": ("01234", "56789"),
     "hex": (digits, "abcdef"),
     "upper_hex": (digits, "ABCDEF"),
+    "letters": ("aeiouy", "bcdfghjklmnpqrstvwxz"),
+    "upper_letters": ("AEIOUY", "BCDFGHJKLMNPQRSTVWXZ"),
     "base32": ("234567", ascii_uppercase),
     "base36": (digits, ascii_lowercase),
     "upper_base36": (digits, ascii_uppercase),
     "base62": (digits, ascii_uppercase, ascii_lowercase),
     "base64": (digits, ascii_uppercase, ascii_lowercase, "+/"),
 }
+_LETTERS_ONLY = ("letters", "upper_letters")
 
 # Ordinary text of n characters lies at least this many times the root of n standard scores away from a random draw.
 _TEXT_DEPARTURE = 0.75
@@ -68,13 +71,15 @@ def text_p_value(scores: Column) -> Column:
     strings therefore need a much cleaner result than long ones to count as random.
 
     A string that passes may get a smaller value from its spelling: by Markov's inequality, text has a likelihood ratio
-    of p or less with a chance of at most p, at any length.
+    of p or less with a chance of at most p, at any length. Long words often pass the battery, so for letters of one
+    case this is the only value that counts.
     """
     distance = F.sqrt(scores["uniformity"] ** 2 + scores["runs"] ** 2 + scores["serial"] ** 2)
     z = distance - F.sqrt(_TEXT_DEPARTURE**2 * scores["length"] + 2)
     # The logistic approximation of the normal distribution by Bowling, Khasawneh, Kaewkuekool and Cho (2009).
     by_distance = 1 / (1 + F.exp(-0.07056 * z**3 - 1.5976 * z))
-    return F.least(by_distance, F.when(distance <= _RANDOM_DISTANCE, F.exp(scores["spelling"])))
+    by_spelling = F.when(distance <= _RANDOM_DISTANCE, F.exp(scores["spelling"]))
+    return F.least(F.when(scores["encoding"].isin(*_LETTERS_ONLY), 1.0).otherwise(by_distance), by_spelling)
 
 
 def discovery_threshold(p_values: Column, rate: float) -> Column:

@@ -1,7 +1,7 @@
 """Finding and masking secrets, in DataFrame functions only and without a shuffle.
 
 Three patterns find secrets that announce themselves. Any other long run of key characters is a candidate for the
-randomness battery, whose verdicts are held to a false-discovery rate within each document.
+randomness battery, whose verdicts are held to a false-discovery rate among a document's runs of the same encoding.
 """
 
 from collections.abc import Callable
@@ -21,7 +21,6 @@ PATTERNS = {
 RANDOM = "random"
 
 _KINDS = [*PATTERNS, RANDOM]
-_WORD = r"^(?:[A-Z]?[a-z]++|[A-Z]++)$"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode("utf-32-be")
 
 
@@ -71,18 +70,27 @@ def secret_spans(text: Column, *, min_length: int = 20, false_discovery_rate: fl
 
 
 def _random_runs(text: Column, min_length: int, rate: float) -> Column:
-    """The runs of key characters, plain words aside, that count as discoveries among those of this text."""
+    """The runs of key characters that count as discoveries among this text's runs of their encoding.
+
+    A string of digits or of capitals cannot be one of the text's paths, so any number of those does not hide it.
+    """
     runs = _matches(text, rf"([A-Za-z0-9+/_-]{{{min_length},}}={{0,2}})", min_length)
 
+    def with_verdict(run: Column, scores: Column) -> Column:
+        return run.withField("encoding", scores["encoding"]).withField("p", text_p_value(scores))
+
     def tested(candidates: Column) -> Column:
-        scores = battery(candidates["value"])
-        return F.zip_with(candidates, scores, lambda run, score: run.withField("p", text_p_value(score)))
+        return F.zip_with(candidates, battery(candidates["value"]), with_verdict)
+
+    def by_encoding(candidates: Column) -> Column:
+        encodings = F.array_distinct(candidates["encoding"])
+        return F.transform(encodings, lambda encoding: F.filter(candidates, lambda run: run["encoding"] == encoding))
 
     def discovered(candidates: Column) -> Column:
         threshold = _using(candidates["p"], lambda p_values: discovery_threshold(p_values, rate))
         return _using(threshold, lambda limit: F.filter(candidates, lambda run: run["p"] <= limit))
 
-    return _using(_using(F.filter(runs, lambda run: ~run["value"].rlike(_WORD)), tested), discovered)
+    return F.flatten(F.transform(_using(_using(runs, tested), by_encoding), discovered))
 
 
 def _matches(text: Column, pattern: str, min_length: int) -> Column:

@@ -5,12 +5,14 @@ import hashlib
 import random
 import re
 import string
+from itertools import pairwise, product
+from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobloom.llm import queries
-from jobloom.llm.randomness import battery, discovery_threshold
+from jobloom.llm.randomness import ENCODINGS, battery, discovery_threshold
 from jobloom.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.support import ODD_ROWS, documents, supplied_rows
 from tests.support import assert_same_rows, records, values
@@ -76,6 +78,54 @@ def test_short_keys_are_found_among_hundreds_of_paths(spark):
     assert hits >= 0.9 * len(planted) and hits >= 0.95 * sum(map(len, found))
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "length"),
+    [
+        (string.ascii_lowercase, 24),
+        (string.ascii_lowercase, 32),
+        (string.ascii_uppercase, 32),
+        (string.ascii_uppercase + "234567", 20),
+        (string.digits, 40),
+    ],
+)
+def test_keys_of_narrow_alphabets_are_found_among_paths(spark, alphabet, length):
+    rng, paths = random.Random(3), "usr/share/doc/release-notes " * 100
+    found = spans_of(spark, [paths + "".join(rng.choices(alphabet, k=length)) for _ in range(100)])
+    assert sum([span[1:] for span in spans] == [(len(paths), len(paths) + length)] for spans in found) >= 90
+
+
+def test_long_words_are_left_alone_in_either_case(spark):
+    words = """
+        internationalization antidisestablishmentarianism electroencephalographically counterrevolutionaries
+        pneumonoultramicroscopicsilicovolcanoconiosis methylenedioxymethamphetamine anticonstitutionnellement
+        kraftfahrzeughaftpflichtversicherung rechtsschutzversicherungsgesellschaften geschwindigkeitsbegrenzung
+        esternocleidomastoideo precipitevolissimevolmente arbeidsongeschiktheidsverzekering frequentlyaskedquestions
+    """.split()
+    assert not any(spans_of(spark, [form(word) for word in words for form in (str, str.upper, str.title)]))
+
+
+def test_the_battery_equals_its_textbook_formulas(spark):
+    rng = random.Random(4)
+    alphabets = ["".join(kinds) for kinds in ENCODINGS.values()]
+    strings = ["".join(rng.sample(alphabet * 3, 3 * len(alphabet) - 2)) for alphabet in alphabets]
+    found = spark.range(1).select(battery(F.lit(strings))).first()[0]
+    for name, alphabet, value, scores in zip(ENCODINGS, alphabets, strings, found, strict=True):
+        n, size, kind = len(value), len(alphabet), {letter: kind for kind in ENCODINGS[name] for letter in kind}
+        chi_squared = sum((value.count(letter) - n / size) ** 2 / (n / size) for letter in alphabet)
+        once = fmean(kind[a] != kind[b] for a, b in product(alphabet, repeat=2))
+        twice = fmean(kind[a] != kind[b] != kind[c] for a, b, c in product(alphabet, repeat=3))
+        changes = sum(kind[a] != kind[b] for a, b in pairwise(value))
+        centred = [alphabet.index(letter) - fmean(range(size)) for letter in value]
+        assert (scores.encoding, scores.length) == (name, n)
+        assert (scores.uniformity, scores.runs, scores.serial) == pytest.approx(
+            (
+                (chi_squared - size + 1) / (2 * (size - 1) * (1 - 1 / n)) ** 0.5,
+                (changes - (n - 1) * once) / ((n - 1) * once * (1 - once) + 2 * (n - 2) * (twice - once**2)) ** 0.5,
+                sum(a * b for a, b in pairwise(centred)) / pvariance(range(size)) / (n - 1) ** 0.5,
+            )
+        )
+
+
 def test_long_ordinary_strings_are_left_alone(spark):
     texts = [
         "Donaudampfschifffahrtsgesellschaft",
