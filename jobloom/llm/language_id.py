@@ -24,9 +24,10 @@ from jobloom.sources.workspace import measure, stage
 
 UNDETERMINED = "und"
 
-# Parsing starts afresh after so many bytes, so that all stretches of all texts can advance together.
+# Texts are laid out in stretches of so many bytes, so that all advance together. A phrase may span any number of them.
 _STRETCH_BYTES = 512
 _SIGN_BIT = -1 << 63
+_AUTOMATON_BYTES = 36
 
 
 class Reference(NamedTuple):
@@ -35,17 +36,23 @@ class Reference(NamedTuple):
 
 
 def learn_languages(
-    labelled: DataFrame, *, reference_bytes: int = 65_536, sample_texts: int = 1000
+    labelled: DataFrame, *, reference_bytes: int = 65_536, sample_texts: int = 1000, model_bytes: int = 512 << 20
 ) -> dict[str, Reference]:
     """Build a suffix automaton for each ``lang`` from a bounded sample of its ``text``.
 
     The sample has at most ``sample_texts`` distinct texts and ``reference_bytes`` bytes, which bounds a language's
     automaton at 36 times that size. It is drawn by hash, from short texts first so that no single one dominates. Rows
     with a null language or without a letter teach nothing, and repeated texts count once.
+
+    Every task gets all automata. If there are so many languages that these might exceed ``model_bytes``, as when
+    ``lang`` holds free text, a ``ValueError`` is raised before any is built.
     """
     usable = labelled.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL").where(_has_letter())
     rows = usable.select("lang", text_key(), "text")
     drawn = measure(_draw(rows, reference_bytes, sample_texts), stage)
+    languages = drawn.rows.select("lang").distinct().count()
+    if languages * reference_bytes * _AUTOMATON_BYTES > model_bytes:
+        raise ValueError(f"{languages} languages may not fit model_bytes; raise it or lower reference_bytes")
     sample = join_lookup(rows, drawn, ["lang", "text_key"]).distinct()
 
     def build(texts: pa.Table) -> pa.Table:
@@ -66,7 +73,7 @@ def identify_languages(docs: DataFrame, references: Mapping[str, Reference]) ->
 
     The score is the winner's share of the evidence, from 0 to 1: each phrase that a language needs beyond the winner's
     divides its weight by e. Ties go to the first language. A text that is null or has no letter is ``und`` with score
-    0, and so is every text if no language was learned.
+    0, and so is every text if no language was learned. A text is one working array, of about ten times its size.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     verdict = undetermined
@@ -116,10 +123,10 @@ def _cheapest(texts: pa.Array, references: dict[str, Reference]) -> pa.Array:
     padded = np.append(data, np.full(_STRETCH_BYTES, PADDING, np.uint8))
     stretches = np.lib.stride_tricks.sliding_window_view(padded, _STRETCH_BYTES)[starts]
     stretches[np.arange(_STRETCH_BYTES) >= (bounds[owners + 1] - starts)[:, None]] = PADDING
-    columns = np.ascontiguousarray(stretches.T)
+    columns, continues = np.ascontiguousarray(stretches.T), starts > bounds[owners]
 
     automata, sizes = zip(*references.values())
-    phrases = [np.bincount(owners, count_phrases(automaton, columns), len(texts)) for automaton in automata]
+    phrases = [np.bincount(owners, count_phrases(automaton, columns, continues), len(texts)) for automaton in automata]
     # A phrase is named by a place in the reference, or else is one of the 256 bytes.
     bits_per_phrase = np.log2(np.add(sizes, 256))
     normalised = np.column_stack(phrases) * (bits_per_phrase / bits_per_phrase.max())

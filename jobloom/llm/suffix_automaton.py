@@ -9,6 +9,9 @@ from jobloom.llm.words import classify
 # This byte fills up a short string. It must not occur in a reference.
 PADDING = 0
 
+# Greedy parses that start at different places nearly always agree after this many bytes.
+_RUN_UP = 128
+
 
 class Automaton(NamedTuple):
     """The edges of an automaton that accepts every substring of its reference from state 0."""
@@ -47,10 +50,35 @@ def build_automaton(reference: bytes) -> Automaton:
     return Automaton(*np.array(listed, np.int32).reshape(-1, 3).T.copy())
 
 
-def count_phrases(automaton: Automaton, strings: np.ndarray) -> np.ndarray:
-    """Into how many longest matches each column of a byte matrix falls. A byte that the reference lacks is one phrase.
+def count_phrases(automaton: Automaton, strings: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """How many longest matches begin in each column of a byte matrix. A byte that the reference lacks is one phrase.
 
-    All columns advance in step through a dense table whose entry is the next row, doubled, plus one if a phrase begins.
+    A column that ``continues`` the one before takes over its state. So that all columns can advance in step, that state
+    is guessed from a short run-up, and the few columns with a wrong guess are then parsed again in order.
+    """
+    table, column_of, fresh = _transitions(automaton)
+    letters, starts = classify(strings, column_of), np.full(len(continues), fresh)
+    guesses, _ = _advance(table, starts, letters[-_RUN_UP:])
+    starts = np.where(continues, np.roll(guesses, 1), starts)
+    ends, phrases = _advance(table, starts, letters)
+
+    entries = memoryview(table)
+    for column in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+        while column < len(continues) and continues[column] and starts[column] != ends[column - 1]:
+            starts[column] = state = int(ends[column - 1])
+            begun = 0
+            for letter in letters[:, column].tobytes():
+                state = entries[(state >> 1) + letter]
+                begun += state & 1
+            ends[column], phrases[column] = state, begun
+            column += 1
+    return phrases
+
+
+def _transitions(automaton: Automaton) -> tuple[np.ndarray, bytes, np.int32]:
+    """A dense table, each byte's column in it, and the state before any phrase.
+
+    An entry is the start of the next row, doubled, plus one if a phrase begins.
     """
     alphabet = np.unique(automaton.letters)
     column_of = np.ones(256, np.uint8)
@@ -62,10 +90,12 @@ def count_phrases(automaton: Automaton, strings: np.ndarray) -> np.ndarray:
     beginnings[0] -= 1
     table = np.tile(beginnings, stuck + 1)
     table[places] = entries
+    return table, column_of.tobytes(), beginnings[0]
 
-    state = np.full(strings.shape[1], beginnings[0])
-    phrases = np.zeros(strings.shape[1], np.int32)
-    for columns in classify(strings, column_of.tobytes()):
-        state = table.take((state >> 1) + columns)
-        phrases += state & 1
-    return phrases
+
+def _advance(table: np.ndarray, states: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    phrases = np.zeros(len(states), np.int32)
+    for row in letters:
+        states = table.take((states >> 1) + row)
+        phrases += states & 1
+    return states, phrases

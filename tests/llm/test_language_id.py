@@ -1,3 +1,4 @@
+import math
 import zlib
 from statistics import fmean
 
@@ -10,14 +11,14 @@ from hypothesis import strategies as st
 from jobloom.llm import queries
 from jobloom.llm.language_id import identify_languages, learn_languages
 from jobloom.llm.suffix_automaton import build_automaton, count_phrases
-from tests.llm.support import ODD_ROWS, documents, prose, supplied_rows
+from tests.llm.support import ODD_ROWS, documents, prose, supplied_rows, with_changed_labels
 from tests.support import assert_same_rows, values
 
 
 def greedy_phrases(text, reference):
     phrases = 0
     while text:
-        longest = max((size for size in range(1, len(text) + 1) if text[:size] in reference), default=1)
+        longest = next((size for size in range(1, len(text)) if text[: size + 1] not in reference), len(text))
         phrases, text = phrases + 1, text[longest:]
     return phrases
 
@@ -26,10 +27,47 @@ def greedy_phrases(text, reference):
 @given(st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4))
 def test_the_automaton_parses_like_searching_for_longest_matches(reference, texts):
     columns = np.array([list(text.encode().ljust(30, b"\0")) for text in texts], np.uint8).T
-    found = count_phrases(build_automaton(reference.encode()), columns)
+    found = count_phrases(build_automaton(reference.encode()), columns, np.zeros(len(texts), bool))
     assert found.tolist() == [greedy_phrases(text, reference) for text in texts]
 
 
+def test_long_texts_score_as_their_plain_greedy_parses(spark):
+    # The two references differ so little that a single phrase more or less shows in the score.
+    first = f"{prose(0, 400).replace('.', '')} {'la ' * 99}end"
+    second = first.replace("ing", "gin", 2)
+    references = learn_languages(documents(spark, [(0, first, "a"), (1, second, "b")]))
+    texts = [first, second[700:].strip(), "la " * 2000 + first, prose(1, 600).replace(".", "")]
+    expected = []
+    for text in texts:
+        a, b = (greedy_phrases(text, reference) for reference in (first, second))
+        expected.append(("ab"[b < a], pytest.approx(1 / (1 + math.exp(-abs(a - b))), abs=1e-12)))
+    assert [row[1:] for row in values(identify_languages(documents(spark, texts), references))] == expected
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.text("ab", min_size=1, max_size=5), st.integers(1, 150), st.text("abc", max_size=9))
+def test_a_phrase_runs_on_through_any_number_of_columns(unit, repeats, lead):
+    reference, text = unit * repeats, (lead + unit * 1500)[:1500]
+    columns = np.frombuffer(text.encode() * 2, np.uint8).reshape(20, 150).T
+    found = count_phrases(build_automaton(reference.encode()), columns, np.arange(20) % 10 > 0)
+    assert found[:10].sum() == found[10:].sum() == greedy_phrases(text, reference)
+
+
+def test_equal_languages_tie_in_favour_of_the_first(spark):
+    references = learn_languages(documents(spark, [(0, prose(0, 200), "nn"), (1, prose(0, 200), "nb")]))
+    assert values(identify_languages(documents(spark, [prose(1, 50)]), references)) == [(0, "nb", 0.5)]
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="300 languages"):
+        learn_languages(documents(spark, [(number, "text", f"lang{number}") for number in range(300)]))
+
+
+def test_held_out_labels_are_never_read(spark, small_dir, tmp_path):
+    changed = with_changed_labels(small_dir, tmp_path, "documents", "lang", lambda lang: "xx", fold=2, folds=4)
+    assert values(queries.language_id(spark, changed)) == values(queries.language_id(spark, small_dir))
+
+
 def test_held_out_accuracy(spark, medium_dir):
     languages = {doc_id: lang for doc_id, _, lang in supplied_rows(medium_dir)}
     found = values(queries.language_id(spark, medium_dir))
