@@ -1,6 +1,9 @@
 """Removal of repeated sightings. Values compare exactly as stored, and the smallest ``seq`` wins."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from jobloom.operators.ranking import first_per_key
 from jobloom.schemas import LISTING_COLUMNS
@@ -26,3 +29,8 @@ def deduplicate_wide(postings: DataFrame) -> DataFrame:
     """Like ``deduplicate``, for rows whose long texts are needed afterwards: only the keys go through both passes."""
     keys = [name for name in ("seq", "job_id", *LISTING_COLUMNS) if name in postings.columns]
     return postings.join(deduplicate(postings.select(keys)).select("seq"), "seq", "left_semi")
+
+
+def key_digest(columns: Sequence[str]) -> Column:
+    """A SHA-256 digest that stands for some columns' values where keys are stored. Null differs from any text."""
+    return F.unhex(F.sha2(F.to_json(F.array([F.col(name).cast("string") for name in columns])), 256))

@@ -24,7 +24,8 @@ def parse_skills(postings: DataFrame, rules: SkillRules = SKILL_RULES) -> DataFr
     """Add ``skills_list``: the distinct standard names in ``skills``, sorted, and empty if there are none.
 
     A piece of the text that no rule covers is title-cased. Rules that are given as a mapping, or for a stream,
-    become part of the query however many they are, so no row is shuffled.
+    become part of the query, so no row is shuffled. A stream cannot be joined to a rule table that is too large for
+    that and raises ``ValueError``; parse its batches instead, as the jobs in ``streaming`` do.
     """
     if "skills" not in postings.columns:
         return postings

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.features import engineer_features
-from jobloom.cleaning.ledger import SightingLedger
+from jobloom.cleaning.key_tables import KeyTable
 from jobloom.cleaning.steps import CleaningOptions, clean_rows
 from jobloom.operators.quantiles import exact_quantiles
-from jobloom.schemas import CLEANED_ROWS
+from jobloom.schemas import CLEANED_ROWS, LISTING_COLUMNS
 from jobloom.sources.batches import AppendTable, DoneMarkers
 
 _SALARY_COUNTS = {"role_category": "string", "salary_midpoint": "double", "postings": "bigint"}
@@ -22,7 +22,8 @@ class IncrementalCleaning:
 
     def __init__(self, spark: SparkSession, folder: str, options: CleaningOptions):
         self._options = options
-        self._ledger = SightingLedger(spark, f"{folder}/sightings")
+        self._ids = KeyTable(spark, f"{folder}/seen_ids", ["job_id"])
+        self._listings = KeyTable(spark, f"{folder}/seen_listings", LISTING_COLUMNS)
         self._kept = AppendTable(spark, f"{folder}/postings", CLEANED_ROWS)
         self._salaries = AppendTable(spark, f"{folder}/salary_counts", _SALARY_COUNTS)
         self._begun = DoneMarkers(spark, f"{folder}/begun")
@@ -42,9 +43,14 @@ class IncrementalCleaning:
             raise ValueError(f"delivery {delivery} comes too late: {last} has already been taken")
         if delivery > last and last not in finished:
             raise ValueError(f"delivery {last} was interrupted and has to be fed again before {delivery}")
+        if delivery in self._begun:
+            self._ids.forget(delivery)
+            self._listings.forget(delivery)
         self._begun.add(delivery)
 
-        judged = clean_rows(self._ledger.first_sightings(raw, delivery), self._options)
+        new_ids = self._ids.admit(raw.select("seq", "job_id", *LISTING_COLUMNS), delivery)
+        first_sightings = self._listings.admit(new_ids, delivery).select("seq")
+        judged = clean_rows(raw.join(first_sightings, "seq", "left_semi"), self._options)
         kept = self._kept.rewrite(judged.where("is_valid"), delivery)
         added = kept.select("role_category", "salary_midpoint", F.lit(1).alias("postings"))
         counts = added.unionByName(self._salaries.scan(finished[-1:]).drop("batch"))

@@ -1,6 +1,7 @@
 """The Spark session that the jobs are tuned for, and the size limits they read from it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -40,6 +41,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's own SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size of a table that may be sent whole to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))

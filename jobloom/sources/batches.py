@@ -4,12 +4,9 @@ Batch ``n`` lives in the folder ``batch=n`` and counts only once its marker exis
 unfinished batch replaces that folder alone, and readers never see half a batch.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, reduce
-from hashlib import sha256
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.schemas import ddl
 from jobloom.sources.files import Location
@@ -23,6 +20,9 @@ class DoneMarkers:
         self._spark = spark
         self._folder = f"{folder}/_done"
 
+    def __contains__(self, number: int) -> bool:
+        return Location(self._spark, f"{self._folder}/{number}").exists()
+
     def numbers(self) -> list[int]:
         return sorted(int(name) for name in Location(self._spark, self._folder).names() if name.isdigit())
 
@@ -31,7 +31,7 @@ class DoneMarkers:
 
 
 class AppendTable:
-    """A table that is the union of its batches. If it has a column ``day``, each day of a batch gets a folder."""
+    """A table that is the union of its batches."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
         self._spark = spark
@@ -39,22 +39,19 @@ class AppendTable:
         self._columns = columns
         self._done = DoneMarkers(spark, path)
 
-    def batches(self, before: int | None = None) -> list[int]:
-        return [batch for batch in self._done.numbers() if before is None or batch < before]
+    def batches(self) -> list[int]:
+        return self._done.numbers()
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch and return its stored rows. A finished batch stays as it is, since it may have readers."""
-        if batch not in self.batches():
-            return self.rewrite(rows, batch)
-        # A stateful stream commits its state only as its rows are computed.
-        rows.write.format("noop").mode("append").save()
-        return self.scan([batch]).drop("batch")
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch. A finished batch stays as it is, since it may have readers."""
+        if batch not in self._done:
+            self.rewrite(rows, batch)
 
     def rewrite(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, finished or not, and return its stored rows."""
-        self._store(rows.select(*self._columns), batch)
+        stored = write_table(rows.select(*self._columns), f"{self._path}/batch={batch}")
         self._done.add(batch)
-        return self.scan([batch]).drop("batch")
+        return stored
 
     def read(self) -> DataFrame:
         return self.scan(self.batches()).drop("batch")
@@ -67,120 +64,3 @@ class AppendTable:
         folders = [f"{self._path}/batch={batch}" for batch in batches]
         stored = self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
         return stored.select(*self._columns, "batch")
-
-    def _store(self, rows: DataFrame, batch: int) -> None:
-        if "day" in self._columns:
-            write_table(rows.hint("rebalance", "day"), f"{self._path}/batch={batch}", "day")
-        else:
-            write_table(rows, f"{self._path}/batch={batch}")
-
-
-class BucketedTable(AppendTable):
-    """Batches that are bucketed by their first column, so that a join on it shuffles only its other side.
-
-    Spark knows buckets only of catalog tables, so the folder is registered as an external one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], buckets: int):
-        super().__init__(spark, path, columns)
-        self._buckets = buckets
-
-    def scan(self, batches: Sequence[int]) -> DataFrame:
-        return self._spark.table(self._registered(batches)).where(F.col("batch").isin(*batches))
-
-    def _store(self, rows: DataFrame, batch: int) -> None:
-        dealt = rows.repartition(self._buckets, rows.columns[0])
-        rows.sparkSession.sql(f"INSERT OVERWRITE {self._name} PARTITION (batch = {batch}) TABLE {{dealt}}", dealt=dealt)
-
-    def _registered(self, batches: Sequence[int]) -> str:
-        partitions = " ".join(f"PARTITION (batch = {batch})" for batch in batches)
-        if partitions:
-            self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
-        return self._name
-
-    @cached_property
-    def _name(self) -> str:
-        location = Location(self._spark, self._path).qualified()
-        name = f"jobloom_{sha256(location.encode()).hexdigest()[:32]}_{self._buckets}"
-        self._spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(self._columns)}, batch bigint) USING parquet
-            PARTITIONED BY (batch) CLUSTERED BY ({next(iter(self._columns))}) INTO {self._buckets} BUCKETS
-            LOCATION :location""",
-            {"location": location},
-        )
-        return name
-
-
-class Ledger:
-    """A table that every new batch reads. Older batches are bundled, so that it needn't open a folder for each."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Mapping[str, str],
-        bundle_every: int = 64,
-        layout: Callable[..., AppendTable] = AppendTable,
-    ):
-        self._loose = layout(spark, f"{path}/batches", columns)
-        self._bundles = layout(spark, f"{path}/bundles", columns)
-        self._bundle_every = bundle_every
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        return self._loose.write(rows, batch)
-
-    def rewrite(self, rows: DataFrame, batch: int) -> DataFrame:
-        return self._loose.rewrite(rows, batch)
-
-    def history(self, batch: int) -> DataFrame | None:
-        """The rows stored before a batch, without any earlier attempt at it; None if it is the first."""
-        parts = self.history_parts(batch)
-        return reduce(DataFrame.union, parts) if parts else None
-
-    def history_parts(self, batch: int) -> list[DataFrame]:
-        """The history as up to two scans, the bundles and the loose batches, each with its layout intact."""
-        bundles = self._bundles.batches(before=batch)
-        loose = _later_than(bundles, self._loose.batches(before=batch))
-        if len(loose) >= self._bundle_every:
-            self._bundles.write(self._loose.scan(loose), loose[-1])
-            return self.history_parts(batch)
-        parts = ((self._bundles, bundles), (self._loose, loose))
-        return [table.scan(numbers).drop("batch") for table, numbers in parts if numbers]
-
-
-class KeyedTable:
-    """A table in which a batch replaces all rows of the keys that it holds.
-
-    A batch stores only its changes, so its cost doesn't grow with the table. Every ``snapshot_every`` batches
-    the whole table is stored as well, and readers start from the latest such snapshot.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str], snapshot_every: int = 32
-    ):
-        self._changes = AppendTable(spark, f"{path}/changes", columns)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", columns)
-        self._keys = keys
-        self._snapshot_every = snapshot_every
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        self._changes.write(rows, batch)
-        if (batch + 1) % self._snapshot_every == 0 and batch not in self._snapshots.batches():
-            self._snapshots.write(self.read(before=batch + 1), batch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.latest(self.versions(before))
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The rows since the last snapshot, outdated ones too. Narrow them by key, then pass them to ``latest``."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        changes = self._changes.scan(_later_than(snapshot, self._changes.batches(before)))
-        return changes.unionByName(self._snapshots.scan(snapshot)) if snapshot else changes
-
-    def latest(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
-
-
-def _later_than(covered: Sequence[int], batches: Sequence[int]) -> list[int]:
-    return [batch for batch in batches if not covered or batch > covered[-1]]

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 # The entries that Spark's writers and Hadoop's committers create in an output folder.
-_SPARK_OUTPUT = "{part-*,.*.crc,_SUCCESS,_temporary,__magic*,year_month=*,day=*}"
+_SPARK_OUTPUT = "{part-*,.*.crc,_SUCCESS,_temporary,__magic*,year_month=*}"
 _PIECES_PER_WRITE = 4096
 
 

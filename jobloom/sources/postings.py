@@ -103,7 +103,7 @@ def _seq() -> Column:
 def _with_seq(stored: DataFrame, path: str) -> DataFrame:
     if "seq" in stored.columns:
         return stored
-    placed = stored.select(F.struct("*"), "_metadata.file_path", "_metadata.row_index").toDF("row", "file_path", "place")
+    placed = stored.selectExpr("struct(*) AS row", "_metadata.file_path", "_metadata.row_index AS place")
     return join_lookup(placed, numbered_files(stored.sparkSession, path), ["file_path"]).select(_seq(), "row.*")
 
 

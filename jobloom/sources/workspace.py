@@ -4,7 +4,7 @@ import re
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from jobloom.functions.text import column
-from jobloom.session import broadcast_bytes
+from jobloom.session import broadcast_bytes, using_settings
 from jobloom.sources.files import TemporaryFolder
 
 _FIELD_BYTES = 16
@@ -65,17 +65,21 @@ def discard(staged: DataFrame) -> None:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def staging(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a staged table that is freed when the block ends."""
+    staged = stage(rows)
+    try:
+        yield staged
+    finally:
+        discard(staged)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees each query's shuffle files when it ends and not at some later garbage collection.
 
     A chain of stored steps then needs the disk of its largest step, not of all of them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return using_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 @dataclass(frozen=True)

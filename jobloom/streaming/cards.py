@@ -7,63 +7,58 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobloom.concurrency import run_together
 from jobloom.functions.dates import DAY_SECONDS, seconds_between
 from jobloom.matching.listings import CARD_LISTING, with_loose_listing
-from jobloom.operators.joins import join_lookup, join_skewed, unseen
-from jobloom.schemas import SCRAPED_CARDS
-from jobloom.sources.batches import AppendTable, KeyedTable, Ledger
-from jobloom.streaming.job import StreamJob
+from jobloom.operators.joins import join_lookup, join_on, join_skewed
+from jobloom.sources.batches import AppendTable
+from jobloom.sources.partitions import PartitionedTable
+from jobloom.sources.workspace import checkpoint
+from jobloom.streaming.job import StatefulStreamJob
 
 _MEETING_POINT = {"listing": "string", "day": "date"}
+_SIGHTING = _MEETING_POINT | {"seq": "bigint", "job_id": "string", "scraped_at": "timestamp_ntz"}
 _CARD_SIDE = {"card_job_id": "string", "card_scraped_at": "timestamp_ntz"}
 _POSTING_SIDE = {"posting_seq": "bigint", "posting_job_id": "string", "posting_scraped_at": "timestamp_ntz"}
 _SESSION_DAYS = {"first_day": "first_seen", "day": "last_seen"}
 
 
-class CardMatches(StreamJob):
+class CardMatches(StatefulStreamJob):
     """Links cards and full postings that show the same listing within 24 hours, whichever arrives first.
 
-    A stream-stream join without a watermark would hold both feeds in executor state for good. Here their keys are
-    kept as tables, and a batch reads only the days of the other feed that it can reach.
+    A stream-stream join would send each listing, however often it is shown, to one task. Here both feeds' keys are kept
+    in a table by day, a batch reads only the days that it can reach, and hot listings are split. Repeated cards are
+    dropped in the state store.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.cards = Ledger(spark, f"{folder}/cards", _MEETING_POINT | _CARD_SIDE)
-        self.postings = Ledger(spark, f"{folder}/postings", _MEETING_POINT | _POSTING_SIDE)
+        self.sightings = PartitionedTable(spark, f"{folder}/sightings", _SIGHTING | {"batch": "bigint"}, "day", "batch")
         self.links = AppendTable(spark, f"{folder}/links", _CARD_SIDE | _POSTING_SIDE)
 
     def changes(self) -> DataFrame:
         """Both feeds in one stream, in which only postings have a ``seq``."""
         both = self.arrivals("scraped_cards").unionByName(self.arrivals("raw_postings"), allowMissingColumns=True)
         keyed = with_loose_listing(both).withColumn("day", F.col("scraped_at").cast("date"))
-        return keyed.dropna(subset=list(_MEETING_POINT)).select(*_MEETING_POINT, "seq", "job_id", "scraped_at")
+        return keyed.dropna(subset=list(_MEETING_POINT)).select(*_SIGHTING).dropDuplicates()
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        old_cards = self.cards.history(batch)
-        cards = rows.where(F.isnull("seq")).drop("seq").toDF(*_MEETING_POINT, *_CARD_SIDE)
-        postings = rows.where(F.isnotnull("seq")).toDF(*_MEETING_POINT, *_POSTING_SIDE)
-        new_cards, new_postings = run_together(
-            self.spark,
-            lambda: self.cards.write(_new_rows(cards, old_cards), batch),
-            lambda: self.postings.write(postings, batch),
-        )
-        links = _links(new_cards, self.postings.history(batch + 1))
-        if old_cards is not None:
-            links = links.unionByName(_links(new_postings, old_cards))
-        self.links.write(links, batch)
+        self.sightings.overwrite(rows.withColumn("batch", F.lit(batch)))
+        reaching = rows.withColumn("day", F.explode(F.array([F.date_add("day", shift) for shift in (-1, 0, 1)])))
+        so_far = self.sightings.beside(reaching)
+        earlier = so_far.where(F.col("batch") < batch)
+        of_new_cards = _links(_postings(so_far), _cards(reaching))
+        self.links.write(of_new_cards.unionByName(_links(_cards(earlier), _postings(reaching))), batch)
 
     def read(self) -> DataFrame:
         return self.links.read()
 
 
-class ListingSessions(StreamJob):
+class ListingSessions(StatefulStreamJob):
     """Keeps the periods in which each listing stayed visible; a longer absence than ``gap`` starts a new one.
 
     A batch's new cards are summed up per listing and day and merged with those stored sessions of their listings
-    that lie within reach of these days, so a late card can extend a session or join two. A session is known by its
-    start and filed under its last day. One that has become part of an earlier one is overwritten with no sightings.
+    that lie within reach of these days, so a late card can extend a session or join two. Sessions are filed under their
+    last day, so those that ended long ago are left alone. Repeated cards are dropped in the state store.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, gap: timedelta = timedelta(hours=72)):
@@ -71,7 +66,6 @@ class ListingSessions(StreamJob):
             raise ValueError("the gap between sessions must be at least a day")
         super().__init__(spark, inbox, folder)
         self.gap = gap
-        self.cards = Ledger(spark, f"{folder}/cards", SCRAPED_CARDS | {"day": "date"})
         columns = {
             **dict.fromkeys(CARD_LISTING, "string"),
             "first_seen": "timestamp_ntz",
@@ -80,29 +74,33 @@ class ListingSessions(StreamJob):
             "boards": "array<string>",
             **dict.fromkeys(_SESSION_DAYS, "date"),
         }
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", columns, [*CARD_LISTING, "first_seen"])
+        self.sessions = PartitionedTable(spark, f"{folder}/sessions", columns, "day")
 
     def changes(self) -> DataFrame:
-        return self.arrivals("scraped_cards").withColumn("day", F.col("scraped_at").cast("date"))
+        return self.arrivals("scraped_cards").dropDuplicates().withColumn("day", F.col("scraped_at").cast("date"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        new_cards = self.cards.write(_new_rows(rows, self.cards.history(batch)), batch)
-        days = new_cards.groupBy(*CARD_LISTING, "day").agg(
+        self.sessions.update(lambda: self._rewritten_days(rows), batch)
+
+    def read(self) -> DataFrame:
+        sessions = self.sessions.read().where("sightings > 0")
+        return sessions.withColumn("sources", F.size("boards").cast("bigint")).drop("boards", *_SESSION_DAYS)
+
+    def _rewritten_days(self, cards: DataFrame) -> DataFrame:
+        """All sessions of the days on which the cards make a session end, or no longer end."""
+        days = cards.groupBy(*CARD_LISTING, "day").agg(
             F.min("scraped_at").alias("first_seen"),
             F.max("scraped_at").alias("last_seen"),
             F.count("*").alias("sightings"),
             F.collect_set("source").alias("boards"),
         )
-        touched = new_cards.select(*CARD_LISTING).distinct()
-        # A session never shrinks, so whenever an outdated version is within reach, the latest one is too.
-        near = sessions_near(self.sessions.versions(before=batch), new_cards, math.ceil(self.gap / timedelta(days=1)))
-        stored = self.sessions.latest(join_lookup(near, touched, CARD_LISTING, "left_semi")).where("sightings > 0")
-        periods = days.unionByName(stored.withColumn("stored_as", F.col("first_seen")), allowMissingColumns=True)
-        self.sessions.upsert(_session_changes(self._merged(periods)), batch)
-
-    def read(self) -> DataFrame:
-        sessions = self.sessions.read().where("sightings > 0")
-        return sessions.withColumn("sources", F.size("boards").cast("bigint")).drop("boards", *_SESSION_DAYS)
+        near = sessions_near(self.sessions.read(), cards, math.ceil(self.gap / timedelta(days=1)))
+        outdated = checkpoint(join_lookup(near, cards.select(*CARD_LISTING).distinct(), CARD_LISTING, "left_semi"))
+        merged = self._merged(days.unionByName(outdated, allowMissingColumns=True))
+        # A day is overwritten only if it has a row, so one that may lose its last session gets a blank one.
+        changed = checkpoint(merged.unionByName(outdated.select("day").distinct(), allowMissingColumns=True))
+        stored, key = self.sessions.beside(changed).where("sightings > 0"), [*CARD_LISTING, "first_seen"]
+        return join_on(stored, outdated.select(*key), key, "left_anti").unionByName(changed.drop("session"))
 
     def _merged(self, periods: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*CARD_LISTING).orderBy("first_seen")
@@ -116,17 +114,11 @@ class ListingSessions(StreamJob):
                 F.max("last_seen").alias("last_seen"),
                 F.sum("sightings").alias("sightings"),
                 F.array_distinct(F.flatten(F.collect_set("boards"))).alias("boards"),
-                F.collect_set("stored_as").alias("stored_as"),
             )
+            .withColumns({name: F.col(time).cast("date") for name, time in _SESSION_DAYS.items()})
         )
 
 
-def on_days_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored rows of the days that the arrived rows have. The scan opens the folders of those days only."""
-    days = arrived.select(F.col("day").cast("string")).distinct().collect()
-    return stored.where(F.col("day").isin([F.lit(day).cast("date") for day, in days]))
-
-
 def sessions_near(sessions: DataFrame, cards: DataFrame, reach: int) -> DataFrame:
     """The sessions, each from its ``first_day`` to its ``day``, that come within ``reach`` days of a card's ``day``.
 
@@ -143,21 +135,15 @@ def sessions_near(sessions: DataFrame, cards: DataFrame, reach: int) -> DataFram
     return near
 
 
-def _session_changes(merged: DataFrame) -> DataFrame:
-    """Each merged session, and a row without sightings for every other start that it has been stored under."""
-    rows = merged.withColumn("start", F.explode(F.array_union(F.array("first_seen"), "stored_as")))
-    sightings = F.when(F.col("start") == F.col("first_seen"), F.col("sightings")).otherwise(0)
-    keyed = rows.withColumn("sightings", sightings).withColumn("first_seen", F.col("start"))
-    return keyed.withColumns({name: F.col(time).cast("date") for name, time in _SESSION_DAYS.items()})
+def _cards(sightings: DataFrame) -> DataFrame:
+    return sightings.where(F.isnull("seq")).drop("seq", "batch").toDF(*_MEETING_POINT, *_CARD_SIDE)
 
 
-def _links(arrived: DataFrame, other_feed: DataFrame) -> DataFrame:
-    """The matches of newly arrived rows among the stored rows of the other feed."""
-    nearby = arrived.withColumn("day", F.explode(F.array([F.date_add("day", shift) for shift in (-1, 0, 1)])))
-    apart = F.abs(seconds_between(F.col("card_scraped_at"), F.col("posting_scraped_at")))
-    return join_skewed(on_days_of(other_feed, nearby), nearby, list(_MEETING_POINT)).where(apart <= DAY_SECONDS)
+def _postings(sightings: DataFrame) -> DataFrame:
+    return sightings.where(F.isnotnull("seq")).drop("batch").toDF(*_MEETING_POINT, *_POSTING_SIDE)
 
 
-def _new_rows(rows: DataFrame, history: DataFrame | None) -> DataFrame:
-    """The distinct rows of a batch that no earlier batch held."""
-    return unseen(rows.distinct(), None if history is None else on_days_of(history, rows), rows.columns)
+def _links(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The matches between stored rows of one feed and new rows of the other, which are repeated for each near day."""
+    apart = F.abs(seconds_between(F.col("card_scraped_at"), F.col("posting_scraped_at")))
+    return join_skewed(stored, arrived, list(_MEETING_POINT)).where(apart <= DAY_SECONDS)

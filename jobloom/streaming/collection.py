@@ -1,19 +1,18 @@
 """Streams that bring cards and raw postings in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobloom.collection import drops
 from jobloom.collection.pages import extract_job_cards
 from jobloom.concurrency import run_together
-from jobloom.operators.joins import join_lookup, unseen
 from jobloom.schemas import SCRAPED_CARDS
-from jobloom.sources.batches import AppendTable, Ledger
-from jobloom.sources.workspace import checkpoint
-from jobloom.streaming.job import StreamJob
+from jobloom.sources.batches import AppendTable
+from jobloom.sources.workspace import staging
+from jobloom.streaming.firsts import claimed, with_claims
+from jobloom.streaming.job import StatefulStreamJob
 
 
-class CardExtraction(StreamJob):
+class CardExtraction(StatefulStreamJob):
     """Appends the cards of each fetched page. Page ids stay in the state store, so a repeated page adds nothing."""
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
@@ -30,28 +29,24 @@ class CardExtraction(StreamJob):
         return self.cards.read()
 
 
-class DropLoading(StreamJob):
+class DropLoading(StatefulStreamJob):
     """Loads CSV files, delivered in ``file_id`` order, and skips any whose text was delivered before."""
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.files = Ledger(spark, f"{folder}/files", {"digest": "binary", "file_id": "bigint"})
         self.records = AppendTable(spark, f"{folder}/raw_postings", drops.LOADED_RECORDS)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", drops.MALFORMED_RECORDS)
 
     def changes(self) -> DataFrame:
-        return self.arrivals("csv_drops").select("file_id", "body")
+        return with_claims(self.arrivals("csv_drops").select("file_id", "body"), "file_id", drops.body_digest())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        firsts = rows.groupBy(drops.body_digest()).agg(F.min("file_id").alias("file_id"))
-        originals = self.files.write(unseen(firsts, self.files.history(batch), ["digest"]), batch)
-        new_files = join_lookup(rows, originals.select("file_id"), ["file_id"], "left_semi")
-        records = checkpoint(drops.split_records(new_files))
-        run_together(
-            self.spark,
-            lambda: self.records.write(drops.typed_records(records), batch),
-            lambda: self.quarantine.write(drops.malformed_records(records), batch),
-        )
+        with staging(drops.split_records(claimed(rows, "file_id"))) as records:
+            run_together(
+                self.spark,
+                lambda: self.records.write(drops.typed_records(records), batch),
+                lambda: self.quarantine.write(drops.malformed_records(records), batch),
+            )
 
     def read(self) -> DataFrame:
         return self.records.read()

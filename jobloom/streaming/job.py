@@ -1,12 +1,15 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobloom.schemas import TABLES, ddl
+from jobloom.session import using_settings
+from jobloom.sources.workspace import staging
 
 
 class StreamJob(ABC):
@@ -16,6 +19,9 @@ class StreamJob(ABC):
     is written by batch number, so the repeat only completes what is missing and no row is lost or counted twice.
     """
 
+    # Spark settings that the query is started with, and keeps.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
         self.inbox = inbox
@@ -46,10 +52,25 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, by default with one batch a minute."""
-        writer = self.changes().writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.changes().writeStream.outputMode("update").foreachBatch(self._take)
         writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        with using_settings(self.spark, self.settings):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def _take(self, rows: DataFrame, batch: int) -> None:
+        self.store(rows, batch)
+
+
+class StatefulStreamJob(StreamJob):
+    """A job whose ``changes`` keep state in Spark's state store.
+
+    Spark commits that state as a batch's rows are computed, so they are computed exactly once, into a staged table.
+    """
+
+    def _take(self, rows: DataFrame, batch: int) -> None:
+        with staging(rows) as staged:
+            self.store(staged, batch)

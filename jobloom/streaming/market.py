@@ -11,22 +11,23 @@ from jobloom.operators.joins import join_lookup
 from jobloom.operators.quantiles import salary_medians
 from jobloom.rules import MIN_GROUP_POSTINGS, REMOTE, SKILL_RULES
 from jobloom.schemas import CLEANED_ROWS
-from jobloom.sources.batches import AppendTable, KeyedTable
-from jobloom.sources.workspace import measure
-from jobloom.streaming.job import StreamJob
+from jobloom.sources.batches import AppendTable
+from jobloom.sources.partitions import PartitionedTable
+from jobloom.sources.workspace import measure, staging
+from jobloom.streaming.job import StatefulStreamJob, StreamJob
 
 _ALERT_COLUMNS = ("seq", "job_id", "role_category", "seniority", "salary_midpoint")
 _PAY_GROUP = ["role_category", "seniority"]
 
 
-class HiringVelocity(StreamJob):
+class HiringVelocity(StatefulStreamJob):
     """Keeps postings, remote postings and mean pay per week and role as curated postings arrive."""
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         keys = {"week_start": "date", "role_category": "string"}
         figures = {"postings": "bigint", "remote_postings": "bigint", "mean_salary": "double"}
-        self.weeks = KeyedTable(spark, f"{folder}/weeks", keys | figures, list(keys))
+        self.weeks = PartitionedTable(spark, f"{folder}/weeks", keys | figures, "week_start")
 
     def changes(self) -> DataFrame:
         return (
@@ -40,7 +41,7 @@ class HiringVelocity(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.weeks.upsert(rows, batch)
+        self.weeks.upsert(rows, ["week_start", "role_category"], batch)
 
     def read(self) -> DataFrame:
         return self.weeks.read()
@@ -49,7 +50,8 @@ class HiringVelocity(StreamJob):
 class SkillDemand(StreamJob):
     """Keeps each skill's sightings in every window of ``window_days`` days that starts at a midnight.
 
-    A batch is counted per day first, and only those counts, not its rows, are repeated for each window.
+    A batch is counted per day first, and only those counts, not its rows, are repeated for each window. Each window is
+    a partition, so a batch reads and rewrites only those that its days fall in.
     """
 
     def __init__(
@@ -58,8 +60,8 @@ class SkillDemand(StreamJob):
         super().__init__(spark, inbox, folder)
         self.rules = rules
         self.window_days = window_days
-        keys = {"window_start": "date", "skill": "string"}
-        self.windows = KeyedTable(spark, f"{folder}/windows", keys | {"sightings": "bigint"}, list(keys))
+        columns = {"window_start": "date", "skill": "string", "sightings": "bigint"}
+        self.windows = PartitionedTable(spark, f"{folder}/windows", columns, "window_start")
 
     def changes(self) -> DataFrame:
         sightings = self.arrivals("raw_postings").dropna(subset="scraped_at")
@@ -69,23 +71,20 @@ class SkillDemand(StreamJob):
         mentions = parse_skills(rows, self.rules).select("day", F.explode("skills_list").alias("skill"))
         added = (
             mentions.groupBy("day", "skill")
-            .agg(F.count("*").alias("added"))
+            .agg(F.count("*").alias("sightings"))
             .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(self.window_days - 1))))
-            .groupBy(F.date_sub("day", "days_back").alias("window_start"), "skill")
-            .agg(F.sum("added").alias("added"))
+            .select(F.date_sub("day", "days_back").alias("window_start"), "skill", "sightings")
         )
-        touched, keys = measure(added), ["window_start", "skill"]
-        stored = join_lookup(self.windows.versions(before=batch), touched, keys, "left_semi")
-        totals = (
-            touched.rows.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg((F.sum("added") + F.zeroifnull(F.max_by("sightings", "batch"))).alias("sightings"))
-        )
-        self.windows.upsert(totals, batch)
+        with staging(added) as counts:
+            self.windows.update(lambda: self._totals(counts), batch)
 
     def read(self) -> DataFrame:
         return self.windows.read()
 
+    def _totals(self, added: DataFrame) -> DataFrame:
+        counts = self.windows.beside(added).unionByName(added)
+        return counts.groupBy("window_start", "skill").agg(F.sum("sightings").alias("sightings"))
+
 
 class SalaryAlerts(StreamJob):
     """Appends an alert for each posting that pays far more or less than the archive's median for its role and level."""

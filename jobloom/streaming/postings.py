@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.cleaning.ledger import SightingLedger
+from jobloom.cleaning.duplicates import key_digest
 from jobloom.cleaning.steps import CleaningOptions, clean_rows
 from jobloom.concurrency import run_together
-from jobloom.schemas import CLEANED_ROWS, RAW_POSTINGS
-from jobloom.sources.batches import AppendTable, KeyedTable
-from jobloom.streaming.job import StreamJob
+from jobloom.schemas import CLEANED_ROWS, LISTING_COLUMNS, RAW_POSTINGS
+from jobloom.sources.batches import AppendTable
+from jobloom.sources.files import read_json, write_json
+from jobloom.sources.partitions import PartitionedTable
+from jobloom.streaming.firsts import CHAINED_MINIMA, claimed, with_claims
+from jobloom.streaming.job import StatefulStreamJob, StreamJob
 
 _LATEST_COLUMNS = ("seq", "scraped_at", "title", "company", "remote_type", "salary_midpoint", "date_posted")
 
 
-class Deduplication(StreamJob):
+class Deduplication(StatefulStreamJob):
     """Passes on the first sighting of each id and listing. Rows must arrive in ``seq`` order across batches."""
 
+    settings = CHAINED_MINIMA
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.ledger = SightingLedger(spark, f"{folder}/sightings")
         self.survivors = AppendTable(spark, f"{folder}/postings", RAW_POSTINGS)
 
     def changes(self) -> DataFrame:
-        return self.arrivals("raw_postings")
+        return with_claims(self.arrivals("raw_postings"), "seq", F.col("job_id"), key_digest(LISTING_COLUMNS))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.survivors.write(self.ledger.first_sightings(rows, batch), batch)
+        self.survivors.write(claimed(rows, "seq"), batch)
 
     def read(self) -> DataFrame:
         return self.survivors.read()
@@ -60,14 +64,20 @@ class RowCleaning(StreamJob):
         return self.quarantine.read().withColumn("destination", F.lit("quarantine")).unionByName(accepted)
 
 
-class LatestSightings(StreamJob):
-    """Keeps each job's latest sighting, its first time and its number of sightings, whatever the arrival order."""
+class LatestSightings(StatefulStreamJob):
+    """Keeps each job's latest sighting, its first time and its number of sightings, whatever the arrival order.
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+    The table has ``buckets`` partitions by hash of the id, and a batch rewrites those of its ids. Choose enough for
+    each to stay small; the number is fixed when the folder is first used.
+    """
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, buckets: int = 16):
         super().__init__(spark, inbox, folder)
+        self.buckets = read_json(spark, f"{folder}/layout.json").get("buckets", buckets)
+        write_json(spark, f"{folder}/layout.json", {"buckets": self.buckets})
         columns = {name: RAW_POSTINGS[name] for name in ("job_id", *_LATEST_COLUMNS)}
-        columns |= {"first_scraped_at": "timestamp_ntz", "sightings": "bigint"}
-        self.latest = KeyedTable(spark, f"{folder}/latest", columns, ["job_id"])
+        columns |= {"first_scraped_at": "timestamp_ntz", "sightings": "bigint", "bucket": "int"}
+        self.latest = PartitionedTable(spark, f"{folder}/latest", columns, "bucket")
 
     def changes(self) -> DataFrame:
         return (
@@ -83,7 +93,7 @@ class LatestSightings(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.latest.upsert(rows, batch)
+        self.latest.upsert(rows.withColumn("bucket", F.pmod(F.hash("job_id"), F.lit(self.buckets))), ["job_id"], batch)
 
     def read(self) -> DataFrame:
-        return self.latest.read()
+        return self.latest.read().drop("bucket")

@@ -51,6 +51,21 @@ def failing_on_call(owner, method, number):
         yield
 
 
+@contextmanager
+def opened_folders(owner, method):
+    """A list that receives, for each call of a method that returns a DataFrame, the folders of the files it scans."""
+    real, opened = getattr(owner, method), []
+
+    def noting(*args, **kwargs):
+        rows = real(*args, **kwargs)
+        opened.append({os.path.dirname(path) for path in rows.inputFiles()})
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, noting)
+        yield opened
+
+
 def table_of(spark, columns, records):
     """A DataFrame with the declared columns, null wherever a record gives no value."""
     return small_table(spark, [[record.get(name) for name in columns] for record in records], ddl(columns))

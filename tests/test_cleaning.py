@@ -6,6 +6,7 @@ import pytest
 from jobloom.cleaning import features, skill_lists
 from jobloom.cleaning.audit import quality_counters
 from jobloom.cleaning.duplicates import deduplicate
+from jobloom.cleaning.key_tables import KeyTable
 from jobloom.cleaning.salaries import clean_salaries
 from jobloom.cleaning.sql import CLEAN_POSTINGS, PARSE_SKILLS
 from jobloom.cleaning.standardize import standardize
@@ -15,9 +16,10 @@ from jobloom.plans.incremental_cleaning import IncrementalCleaning
 from jobloom.rules import DELIVERED_DATE_FORMATS, SELF_NAMING_SKILL_RULES, SKILL_RULES, SNAPSHOT_TIME
 from jobloom.schemas import ARCHIVE_POSTINGS, CLEANED_POSTINGS, RAW_POSTINGS
 from jobloom.sources.batches import AppendTable
+from jobloom.sources.partitions import PartitionedTable
 from jobloom.sources.tables import read_table, table_path
 from tests.odd_tables import read_rows
-from tests.support import assert_matches_sql, failing_on_call, table_of, values
+from tests.support import assert_matches_sql, failing_on_call, opened_folders, table_of, values
 
 OPTIONS = CleaningOptions(SNAPSHOT_TIME)
 VALID = {"title": "Engineer", "company": "Acme", "role_category": "Data", "date_posted": "2025-03-01", "skills": "py"}
@@ -195,7 +197,7 @@ def test_deliveries_survive_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
     early, late = raw.where("seq < 1e18"), raw.where("seq >= 1e18")
     assert reopened().add(1, early)
     before_stop = values(reopened().read())
-    with failing_on_call(AppendTable, "rewrite", 3):
+    with failing_on_call(AppendTable, "rewrite", 1):
         reopened().add(2, late)
     assert reopened().finished() == [1] and values(reopened().read()) == before_stop
     with pytest.raises(ValueError, match="interrupted"):
@@ -205,3 +207,29 @@ def test_deliveries_survive_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="too late"):
         reopened().add(0, early)
     assert_matches_sql(reopened().read(), CLEAN_POSTINGS, odd_dir)
+
+
+def test_a_small_delivery_opens_one_partition_per_key_table_and_forgets_a_failed_attempt(spark, tmp_path):
+    def postings(*numbers):
+        return table_of(spark, RAW_POSTINGS, [VALID | {"seq": n, "job_id": f"j{n}", "title": f"T{n}"} for n in numbers])
+
+    table = IncrementalCleaning(spark, str(tmp_path), OPTIONS)
+    table.add(0, postings(*range(100)))
+    with opened_folders(PartitionedTable, "read") as opened, failing_on_call(KeyTable, "admit", 2):
+        table.add(1, postings(200))
+    assert list(map(len, opened)) == [1, 1] and len(list(tmp_path.glob("seen_*/prefix=*"))) == 32
+    table.add(1, postings())
+    table.add(2, postings(200))
+    assert table.read().count() == 101
+
+
+def test_a_key_table_gains_partitions_as_it_grows_and_loses_no_key(spark, tmp_path):
+    def admitted(delivery, start, end):
+        return keys.admit(spark.range(start, end).selectExpr("id AS seq", "id AS job_id"), delivery).count()
+
+    keys = KeyTable(spark, str(tmp_path), ["job_id"], partition_bytes=1000)
+    assert [admitted(0, 0, 400), admitted(1, 300, 440)] == [400, 40]
+    assert {len(path.name) for path in tmp_path.glob("prefix=*")} == {len("prefix=a"), len("prefix=ab")}
+    with opened_folders(PartitionedTable, "read") as opened:
+        assert [admitted(2, 439, 440), admitted(3, 0, 441)] == [0, 1]
+    assert len(opened[0]) == 2

@@ -1,7 +1,6 @@
 import os
 import random
 from datetime import datetime
-from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -9,12 +8,13 @@ from pyspark.sql import functions as F
 
 from jobloom.plans.collection_jobs import save_raw_csv
 from jobloom.sources import workspace
-from jobloom.sources.batches import AppendTable, BucketedTable, KeyedTable, Ledger
+from jobloom.sources.batches import AppendTable
 from jobloom.sources.csv_datasets import read_csv, write_csv
 from jobloom.sources.files import Location, read_json, write_json
+from jobloom.sources.partitions import PartitionedTable
 from jobloom.sources.postings import publish_curated, read_curated, read_raw
 from jobloom.sources.tables import collect_at_most, read_table, small_table, write_table
-from tests.support import settings, values
+from tests.support import failing_on_call, values
 
 
 def test_csv_keeps_any_text(spark, tmp_path):
@@ -92,7 +92,8 @@ def test_raw_parquet_gets_the_declared_types_and_a_seq(spark, tmp_path):
 
 def test_exported_postings_load_without_the_skill_dataset(spark, small_dir, tmp_path):
     tables = [read_table(spark, small_dir, name) for name in ("archive_postings", "archive_skills")]
-    postings, skills = read_curated(spark, publish_curated(*tables, str(tmp_path)).postings, str(tmp_path / "elsewhere"))
+    published = publish_curated(*tables, str(tmp_path))
+    postings, skills = read_curated(spark, published.postings, str(tmp_path / "elsewhere"))
     assert skills is None
     assert postings.dtypes == [*tables[0].dtypes, ("skills_list", "array<string>")]
     assert postings.count() == tables[0].count()
@@ -108,37 +109,31 @@ def test_unfinished_batches_are_invisible_and_finished_ones_stay(spark, tmp_path
     assert values(table.read()) == [(0,), (1,), (5,)]
 
 
-def test_a_ledger_gives_the_same_history_from_bundles(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path), {"id": "bigint"}, bundle_every=2)
-    assert ledger.history(0) is None
-    for batch in range(5):
-        ledger.write(spark.range(batch, batch + 1), batch)
-        assert values(ledger.history(batch + 1)) == [(earlier,) for earlier in range(batch + 1)]
-    assert values(ledger.history(3)) == [(0,), (1,), (2,)]
-    assert len({os.path.dirname(path) for path in ledger.history(5).inputFiles()}) == 3
-
-
-def test_a_bucketed_ledger_is_rewritten_bundled_and_reopened(spark, tmp_path):
-    def reopened():
-        return Ledger(spark, str(tmp_path), {"id": "bigint"}, bundle_every=2, layout=partial(BucketedTable, buckets=3))
-
-    for batch in range(3):
-        reopened().rewrite(spark.range(50, 60), batch)
-        reopened().rewrite(spark.range(batch, batch + 1), batch)
-        assert values(reopened().history(batch + 1)) == [(earlier,) for earlier in range(batch + 1)]
-    for table in spark.catalog.listTables(pattern="jobloom_*"):
-        spark.sql(f"DROP TABLE {table.name}")
-    assert [values(part) for part in reopened().history_parts(3)] == [[(0,), (1,)], [(2,)]]
-
-
-def test_keyed_table_reads_from_its_last_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], snapshot_every=2)
-    batches = [[("a", 1), ("a", 2), ("b", 3), ("c", 4)], [("a", 5)], [("b", 6), ("b", 7)]]
-    for number, rows in enumerate(batches):
-        table.upsert(small_table(spark, rows, "key string, value int"), number)
-    assert values(table.read()) == [("a", 5), ("b", 6), ("b", 7), ("c", 4)]
-    assert values(table.read(before=1)) == batches[0]
-    assert not any("batch=0" in path for path in table.read().inputFiles())
+def test_an_upsert_opens_and_rewrites_only_its_own_partitions(spark, tmp_path):
+    def rows(*given):
+        return small_table(spark, given, "key string, value int, part string")
+
+    table = PartitionedTable(spark, str(tmp_path), {"key": "string", "value": "int", "part": "string"}, "part")
+    table.upsert(rows(("a", 1, "01"), ("b", 2, "01"), ("c", 3, "1"), (None, 4, None)), ["key"], 0)
+    untouched = table.read(["1"]).inputFiles()
+    assert table.beside(rows(("c", 0, "1"), ("d", 0, "new"))).inputFiles() == untouched
+    table.upsert(rows(("a", 5, "01"), (None, 6, None)), ["key"], 1)
+    assert values(table.read()) == [(None, 6, None), ("a", 5, "01"), ("b", 2, "01"), ("c", 3, "1")]
+    assert table.read(["1"]).inputFiles() == untouched and spark.read.parquet(str(tmp_path)).count() == 4
+
+
+def test_an_update_that_stopped_halfway_is_redone_from_its_copy(spark, tmp_path):
+    def one_more():
+        return table.read().withColumn("total", F.col("total") + 1)
+
+    table = PartitionedTable(spark, str(tmp_path), {"total": "int", "id": "bigint"}, "id")
+    table.overwrite(spark.range(2).withColumn("total", F.lit(10)))
+    with failing_on_call(PartitionedTable, "overwrite", 1):
+        table.update(one_more, 7)
+    # As if the stop had left one partition in ruins.
+    table.overwrite(spark.range(1).withColumn("total", F.lit(-1)))
+    table.update(one_more, 7)
+    assert values(table.read()) == [(11, 0), (11, 1)]
 
 
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):

@@ -5,8 +5,9 @@ import pytest
 from jobloom.cleaning.steps import folder_options
 from jobloom.collection import drops
 from jobloom.collection.pages import extract_job_cards
-from jobloom.schemas import SCRAPED_CARDS
+from jobloom.schemas import SCRAPED_CARDS, TABLES
 from jobloom.sources.batches import AppendTable
+from jobloom.sources.partitions import PartitionedTable
 from jobloom.sources.tables import read_table
 from jobloom.streaming import queries, sql
 from jobloom.streaming.backfill import backfill
@@ -16,17 +17,27 @@ from jobloom.streaming.market import HiringVelocity, SalaryAlerts, SkillDemand
 from jobloom.streaming.postings import Deduplication, LatestSightings, RowCleaning
 from tests import brute_force
 from tests.odd_tables import read_rows
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, failing_on_call, table_of, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    duckdb_over,
+    failing_on_call,
+    opened_folders,
+    table_of,
+    values,
+)
+
+APPEND, OVERWRITE = (AppendTable, "rewrite"), (PartitionedTable, "overwrite")
 
 
-def backfill_with_a_crash(job, data_dir, tables, after_writes):
-    """Feed two deliveries. The second batch fails after some of its writes, before Spark records it, and is redone."""
+def backfill_with_a_crash(job, data_dir, tables, write=APPEND):
+    """Feed two deliveries. The second batch fails after its first such write, unknown to Spark, and is redone."""
     catch_up, deliveries = job.catch_up, []
 
     def crashing_once():
         deliveries.append(None)
         if len(deliveries) == 2:
-            with failing_on_call(AppendTable, "rewrite", after_writes):
+            with failing_on_call(*write, 1):
                 catch_up()
         catch_up()
 
@@ -44,27 +55,27 @@ def folders(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job_type, tables, after_writes, statement",
+    "job_type, tables, write, statement",
     [
-        (Deduplication, ["raw_postings"], 1, sql.STREAM_DEDUP_POSTINGS),
-        (RowCleaning, ["raw_postings"], 1, sql.STREAM_CLEAN_POSTINGS),
-        (LatestSightings, ["raw_postings"], 1, sql.STREAM_LATEST_POSTINGS),
-        (HiringVelocity, ["archive_postings"], 1, sql.STREAM_HIRING_VELOCITY),
-        (SkillDemand, ["raw_postings"], 1, sql.STREAM_SKILL_DEMAND),
-        (SalaryAlerts, ["raw_postings"], 1, sql.STREAM_SALARY_ALERTS),
-        (CardMatches, ["scraped_cards", "raw_postings"], 3, sql.STREAM_CARD_MATCHES),
-        (ListingSessions, ["scraped_cards"], 2, sql.STREAM_LISTING_SESSIONS),
+        (Deduplication, ["raw_postings"], APPEND, sql.STREAM_DEDUP_POSTINGS),
+        (RowCleaning, ["raw_postings"], APPEND, sql.STREAM_CLEAN_POSTINGS),
+        (LatestSightings, ["raw_postings"], OVERWRITE, sql.STREAM_LATEST_POSTINGS),
+        (HiringVelocity, ["archive_postings"], OVERWRITE, sql.STREAM_HIRING_VELOCITY),
+        (SkillDemand, ["raw_postings"], OVERWRITE, sql.STREAM_SKILL_DEMAND),
+        (SalaryAlerts, ["raw_postings"], APPEND, sql.STREAM_SALARY_ALERTS),
+        (CardMatches, ["scraped_cards", "raw_postings"], OVERWRITE, sql.STREAM_CARD_MATCHES),
+        (ListingSessions, ["scraped_cards"], OVERWRITE, sql.STREAM_LISTING_SESSIONS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_redone_batch_counts_once(spark, odd_dir, folders, job_type, tables, after_writes, statement):
+def test_a_redone_batch_counts_once(spark, odd_dir, folders, job_type, tables, write, statement):
     settings = {
         RowCleaning: [folder_options(spark, odd_dir)],
         SkillDemand: [read_table(spark, odd_dir, "skill_rules")],
         SalaryAlerts: [read_table(spark, odd_dir, "archive_postings")],
     }
     result = backfill_with_a_crash(
-        job_type(spark, *folders, *settings.get(job_type, [])), odd_dir, tables, after_writes
+        job_type(spark, *folders, *settings.get(job_type, [])), odd_dir, tables, write
     )
     with duckdb_over(odd_dir) as connection:
         expected = connection.sql(statement)
@@ -78,7 +89,7 @@ def test_streamed_cards_equal_the_batch_job(spark, medium_dir):
 
 def test_pages_that_arrive_again_add_nothing(spark, odd_dir, folders):
     job, pages = CardExtraction(spark, *folders), read_table(spark, odd_dir, "listing_pages")
-    backfill_with_a_crash(job, odd_dir, ["listing_pages"], after_writes=1)
+    backfill_with_a_crash(job, odd_dir, ["listing_pages"])
     pages.write.parquet(f"{job.inbox}/listing_pages/again")
     job.catch_up()
     assert len(job.cards.batches()) == 3 and values(job.read()) == values(extract_job_cards(pages))
@@ -91,7 +102,7 @@ def test_streamed_drops_equal_loading_each_text_once(spark, medium_dir):
 
 def test_records_and_quarantine_both_survive_a_crash(spark, odd, odd_dir, folders):
     job, firsts = DropLoading(spark, *folders), originals(odd["csv_drops"])
-    loaded = backfill_with_a_crash(job, odd_dir, ["csv_drops"], after_writes=2)
+    loaded = backfill_with_a_crash(job, odd_dir, ["csv_drops"])
     assert_same_rows(values(loaded), brute_force.loaded_records(firsts))
     malformed = drops.malformed_records(
         drops.split_records(table_of(spark, {"file_id": "bigint", "body": "string"}, firsts))
@@ -125,11 +136,46 @@ def test_a_late_card_rewrites_only_the_sessions_within_its_reach(spark, folders)
 
     job = ListingSessions(spark, *folders)
     deliver(0, 1, 7, 10, 13, 16, 19, 25, 31)
+    out_of_reach = job.sessions.read(["2025-01-25"]).inputFiles()
     deliver(1, 4)
     deliver(2, 12, 30)
     sessions = values(job.read(), "first_seen", "last_seen", "sightings")
     assert [(first.day, last.day, count) for first, last, count in sessions] == [(1, 19, 8), (25, 25, 1), (30, 31, 2)]
-    assert values(job.sessions.versions().where("day = '2025-01-25'"), "batch") == [(0,)]
+    assert job.sessions.read(["2025-01-25"]).inputFiles() == out_of_reach != []
+
+
+def deliver_rows(job, table, rows):
+    """Put rows into the job's inbox, process them, and return the progress of that batch."""
+    table_of(job.spark, TABLES[table], rows).coalesce(1).write.mode("append").parquet(f"{job.inbox}/{table}")
+    running = job.start(availableNow=True)
+    running.awaitTermination()
+    return running.recentProgress[0]
+
+
+def test_first_sightings_are_remembered_in_the_state_store_and_looked_up_by_key(spark, folders):
+    job = Deduplication(spark, *folders)
+    history = [{"seq": number, "job_id": f"j{number}", "title": f"T{number}"} for number in range(300)]
+    deliver_rows(job, "raw_postings", history[::-1])
+    # A row that is sent again, a known id, a known listing, and a listing that only a hidden row has had.
+    later = [(5, "j5", "T5"), (300, "j5", "New"), (301, "a", "T7"), (302, "b", "New")]
+    progress = deliver_rows(job, "raw_postings", [dict(zip(history[0], row)) for row in later])
+    assert values(job.read(), "seq") == [(seq,) for seq in (*range(300), 302)]
+    stores = sorted((store.numRowsTotal, store.numRowsUpdated) for store in progress.stateOperators)
+    assert stores == [(301, 3), (302, 3)]
+    assert all(spark.conf.get(setting) != value for setting, value in job.settings.items())
+
+
+@pytest.mark.parametrize("job_type, most", [(LatestSightings, 1), (SkillDemand, 7), (CardMatches, 4)])
+def test_a_late_row_opens_only_the_partitions_that_it_touches(spark, folders, job_type, most):
+    def sighting(seq, day):
+        listing = {"title": "T", "company": "C", "location": "Oakby", "skills": "py"}
+        return listing | {"seq": seq, "job_id": f"j{day}", "scraped_at": datetime(2025, 1, day)}
+
+    job = job_type(spark, *folders)
+    deliver_rows(job, "raw_postings", [sighting(day, day) for day in range(1, 31)])
+    with opened_folders(PartitionedTable, "read") as opened:
+        deliver_rows(job, "raw_postings", [sighting(99, 10)])
+    assert list(map(len, opened)) == [most]
 
 
 def test_a_backlog_can_be_taken_in_bounded_batches(spark, odd_dir, folders):
