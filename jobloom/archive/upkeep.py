@@ -1,6 +1,7 @@
 """Changes to the two archive tables, and checks on them. All functions leave their inputs untouched."""
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from jobloom.cleaning.duplicates import dedup_by_id
 from jobloom.cleaning.skill_lists import SkillRules, explode_skills, rules_table
 from jobloom.functions.dates import date_literal, is_older_than
-from jobloom.operators.joins import join_lookup
+from jobloom.operators.joins import join_lookup, unseen
 from jobloom.operators.ranking import first_per_key
 from jobloom.rules import MAX_AGE_DAYS, SKILL_RULES
 from jobloom.schemas import SKILL_ROW_COPIES
 from jobloom.sources.tables import ArchiveTables
+from jobloom.sources.workspace import measure
 
 
 def with_skill_rows(postings: DataFrame, skills: DataFrame) -> DataFrame:
@@ -41,14 +43,36 @@ def merge_actions(stored_postings: DataFrame, incoming: DataFrame) -> DataFrame:
     return incoming.select("job_id").join(known, "job_id", "left").fillna("inserted", ["action"])
 
 
-def expire(stored: ArchiveTables, as_of: datetime, max_age_days: int = MAX_AGE_DAYS) -> ArchiveTables:
-    """The tables without postings past the age limit, and with the ages of the others brought up to date.
+class Expiry:
+    """What the age limit removes from the tables that it is given. The ids concerned are found once and stored.
 
     A skill row goes with its posting; only one without a posting is judged by its own date.
     """
-    postings = stored.postings.where(~is_older_than(F.col("date_posted"), as_of, max_age_days))
-    skills = _with_expiry(stored, as_of, max_age_days).where("NOT expired").select(stored.skills.columns)
-    return ArchiveTables(postings.withColumn("days_since_posted", _age(as_of)), skills)
+
+    def __init__(self, stored: ArchiveTables, as_of: datetime, max_age_days: int = MAX_AGE_DAYS):
+        self._too_old = is_older_than(F.col("date_posted"), as_of, max_age_days)
+        expired = stored.postings.where(self._too_old).select("job_id")
+        suspects = stored.skills.where(self._too_old).select("job_id").distinct().join(expired, "job_id", "left_anti")
+        orphans = unseen(suspects, stored.postings, ["job_id"]).withColumn("had_posting", F.lit(False))
+        self._ids = measure(orphans.union(expired.withColumn("had_posting", F.lit(True))))
+
+    def removed(self, tables: ArchiveTables) -> ArchiveTables:
+        """The rows that go, out of the tables or any part of them."""
+        return self._selected(tables, lambda expires: expires)
+
+    def remaining(self, tables: ArchiveTables) -> ArchiveTables:
+        """The rows that stay, out of the tables or any part of them."""
+        return self._selected(tables, lambda expires: ~expires | expires.isNull())
+
+    def _selected(self, tables: ArchiveTables, wanted: Callable[[Column], Column]) -> ArchiveTables:
+        marked = tables.skills.join(self._ids.hinted(self._ids.rows), "job_id", "left")
+        skills = marked.where(wanted(F.isnotnull("had_posting") & (F.col("had_posting") | self._too_old)))
+        return ArchiveTables(tables.postings.where(wanted(self._too_old)), skills.select(tables.skills.columns))
+
+
+def with_ages(postings: DataFrame, today: date) -> DataFrame:
+    """The postings with ``days_since_posted`` counted up to a day."""
+    return postings.withColumn("days_since_posted", F.datediff(date_literal(today), "date_posted"))
 
 
 def merge_changes(stored: ArchiveTables, incoming: DataFrame) -> ArchiveTables:
@@ -57,14 +81,6 @@ def merge_changes(stored: ArchiveTables, incoming: DataFrame) -> ArchiveTables:
     return ArchiveTables(*[old.join(ids, "job_id", "left_semi").select("date_posted").union(dates) for old in stored])
 
 
-def expiry_changes(stored: ArchiveTables, as_of: datetime, max_age_days: int = MAX_AGE_DAYS) -> ArchiveTables:
-    """The ``date_posted`` of the rows that ``expire`` removes from each table or updates."""
-    too_old = is_older_than(F.col("date_posted"), as_of, max_age_days)
-    postings = stored.postings.where(too_old | ~_age(as_of).eqNullSafe(F.col("days_since_posted")))
-    skills = _with_expiry(stored, as_of, max_age_days).where("expired")
-    return ArchiveTables(postings.select("date_posted"), skills.select("date_posted"))
-
-
 def realias_skills(skills: DataFrame, rules: SkillRules = SKILL_RULES) -> DataFrame:
     """Rename skills by the rules, reading each standard name as a spelling of itself, and drop blocked ones.
 
@@ -111,13 +127,3 @@ def reconcile(stored: ArchiveTables) -> DataFrame:
         .groupBy("job_id", "problem")
         .agg(F.zeroifnull(F.sum("count")).alias("skill_rows"))
     )
-
-
-def _age(as_of: datetime) -> Column:
-    return F.datediff(date_literal(as_of.date()), "date_posted")
-
-
-def _with_expiry(stored: ArchiveTables, as_of: datetime, max_age_days: int) -> DataFrame:
-    dates = stored.postings.select("job_id", F.col("date_posted").alias("posting_date"))
-    expired = is_older_than(F.coalesce("posting_date", "date_posted"), as_of, max_age_days)
-    return stored.skills.join(dates, "job_id", "left").withColumn("expired", expired)

@@ -1,7 +1,8 @@
 """The jobs that change the stored archive."""
 
-from datetime import datetime
-from functools import partial
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ class Archive:
     A job writes the months that it changes into the next version's folder, lists which version holds each month, and
     then marks the version as done. Readers therefore always see two tables that belong together, and a job that
     stopped anywhere can just be run again. Version 0 is the tables in ``seed_dir``, which is only ever read, or empty.
+
+    Whole rows are read only from the months that change. An expiry rewrites no ages either: it notes its day, and the
+    ages in all months stored until then are counted up to that day on reading.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None):
@@ -47,7 +51,7 @@ class Archive:
         version = self.version() if version is None else version
         if version == 0 and self._seed_dir is not None:
             return read_archive(self._spark, self._seed_dir)
-        return ArchiveTables(*[self._read(name, self._month_dirs(name, version)) for name in _TABLE_NAMES])
+        return ArchiveTables(*[self._read(name, version, self._holders(name, version)) for name in _TABLE_NAMES])
 
     def upsert(self, cleaned: DataFrame, expire_as_of: datetime | None = None) -> DataFrame:
         """Merge a cleaning run in, and return the ``action`` taken for each of its ids.
@@ -57,18 +61,21 @@ class Archive:
         """
         version, stored, incoming = self.version() + 1, self.tables(), stage(upkeep.archivable(cleaned))
         write_table(cleaned.where(F.isnull("job_id")), f"{self.version_dir(version)}/{UNKEYED_TABLE}")
-        merged, changes = upkeep.merge(stored, incoming), upkeep.merge_changes(stored, incoming)
+        merge, changes = partial(upkeep.merge, incoming=incoming), upkeep.merge_changes(stored, incoming)
         if expire_as_of:
-            changes = ArchiveTables(*map(DataFrame.union, changes, upkeep.expiry_changes(stored, expire_as_of)))
-            merged = upkeep.expire(merged, expire_as_of)
-        self._write(merged, changes, version)
+            expiry = upkeep.Expiry(merge(stored), expire_as_of)
+            changes = [changes, expiry.removed(stored)]
+            self._write(version, lambda tables: expiry.remaining(merge(tables)), changes, expire_as_of)
+        else:
+            self._write(version, merge, [changes])
         self._done.add(version)
         return upkeep.merge_actions(stored.postings, incoming)
 
     def expire(self, as_of: datetime) -> dict[str, int]:
         """Drop what is past the age limit, and report the rows removed from each table, also as a JSON file."""
         version, stored = self.version() + 1, self.tables()
-        self._write(upkeep.expire(stored, as_of), upkeep.expiry_changes(stored, as_of), version)
+        expiry = upkeep.Expiry(stored, as_of)
+        self._write(version, expiry.remaining, [expiry.removed(stored)], as_of)
         counts = run_together(self._spark, *[table.count for table in (*stored, *self.tables(version))])
         removed = {"postings_removed": counts[0] - counts[2], "skill_rows_removed": counts[1] - counts[3]}
         report = {"as_of": as_of.isoformat(), **removed}
@@ -79,37 +86,67 @@ class Archive:
     def superseded(self, keep: int = 2) -> list[str]:
         """The month folders that none of the last ``keep`` versions reads, and that your storage may thus retire."""
         versions = self._done.numbers()
-        folders = [{path for name in _TABLE_NAMES for path in self._month_dirs(name, number)} for number in versions]
+        folders = [
+            {path for name in _TABLE_NAMES for path in self._month_dirs(name, self._holders(name, number))}
+            for number in versions
+        ]
         return sorted(set().union(*folders) - set().union(*folders[-keep:]))
 
+    def _listing(self, version: int) -> dict:
+        return read_json(self._spark, f"{self.version_dir(version)}/{_MONTHS_FILE}")
+
     def _holders(self, name: str, version: int) -> dict[str, int]:
         """For each month folder of a table, the version that wrote it."""
-        return read_json(self._spark, f"{self.version_dir(version)}/{_MONTHS_FILE}").get(name, {})
-
-    def _month_dirs(self, name: str, version: int) -> list[str]:
-        return [f"{self.version_dir(holder)}/{name}/{month}" for month, holder in self._holders(name, version).items()]
-
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        schema = ddl(TABLES[name])
-        return self._spark.read.schema(schema).parquet(*folders) if folders else small_table(self._spark, [], schema)
-
-    def _write(self, tables: ArchiveTables, changes: ArchiveTables, version: int) -> None:
-        writes = [partial(self._write_months, *table, version) for table in zip(_TABLE_NAMES, tables, changes)]
-        holders = dict(zip(_TABLE_NAMES, run_together(self._spark, *writes)))
-        write_json(self._spark, f"{self.version_dir(version)}/{_MONTHS_FILE}", holders)
-
-    def _write_months(self, name: str, rows: DataFrame, changes: DataFrame, version: int) -> dict[str, int]:
-        """Store the months with changes, or all of them in the first version, and return the table's new holders."""
-        path, holders = f"{self.version_dir(version)}/{name}", self._holders(name, version - 1)
-        rows = rows.withColumn("year_month", _month())
-        if version > 1:
-            changed = [month for month, in changes.select(_month()).distinct().collect()]
-            if not changed:
-                return holders
-            rows = rows.where(F.col("year_month").isin(changed))
-            holders = {folder: holder for folder, holder in holders.items() if folder.partition("=")[2] not in changed}
-        write_table(rows, path, "year_month")
-        return holders | {folder: version for folder in Location(self._spark, path).names() if "=" in folder}
+        return self._listing(version).get(name, {})
+
+    def _month_dirs(self, name: str, holders: Mapping[str, int]) -> list[str]:
+        return [f"{self.version_dir(holder)}/{name}/{month}" for month, holder in holders.items()]
+
+    def _read(self, name: str, version: int, holders: Mapping[str, int]) -> DataFrame:
+        """Some months of a table, with the ages that they have in a version."""
+
+        def scan(months: Mapping[str, int]) -> DataFrame:
+            schema, folders = ddl(TABLES[name]), self._month_dirs(name, months)
+            return self._spark.read.schema(schema).parquet(*folders) if months else small_table(self._spark, [], schema)
+
+        ageing = self._listing(version).get("ageing")
+        if not ageing or "days_since_posted" not in TABLES[name]:
+            return scan(holders)
+        newer = {month: holder for month, holder in holders.items() if holder > ageing["version"]}
+        older = {month: holder for month, holder in holders.items() if month not in newer}
+        return upkeep.with_ages(scan(older), date.fromisoformat(ageing["day"])).union(scan(newer))
+
+    def _write(
+        self,
+        version: int,
+        change: Callable[[ArchiveTables], ArchiveTables],
+        changed_rows: list[ArchiveTables],
+        aged_to: datetime | None = None,
+    ) -> None:
+        """Apply a change to the months in which any changed row is dated, or to all in the first version."""
+        if version == 1:
+            affected, untouched = self.tables(0), [{}, {}]
+        else:
+            splits = [partial(self._split, name, version - 1, rows) for name, *rows in zip(_TABLE_NAMES, *changed_rows)]
+            affected, untouched = zip(*run_together(self._spark, *splits))
+        tables = zip(_TABLE_NAMES, change(ArchiveTables(*affected)))
+        written = run_together(self._spark, *[partial(self._write_months, *table, version) for table in tables])
+        listing = {name: old | new for name, old, new in zip(_TABLE_NAMES, untouched, written)}
+        if aged_to:
+            listing["ageing"] = {"version": version, "day": aged_to.date().isoformat()}
+        write_json(self._spark, f"{self.version_dir(version)}/{_MONTHS_FILE}", self._listing(version - 1) | listing)
+
+    def _split(self, name: str, version: int, changed_rows: list[DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+        """The stored rows of a table's months with changes, and the holders of its other months."""
+        months = reduce(DataFrame.union, (rows.select(_month()) for rows in changed_rows)).distinct().collect()
+        untouched = self._holders(name, version)
+        folders = untouched.keys() & {f"year_month={month}" for month, in months}
+        return self._read(name, version, {folder: untouched.pop(folder) for folder in folders}), untouched
+
+    def _write_months(self, name: str, rows: DataFrame, version: int) -> dict[str, int]:
+        path = f"{self.version_dir(version)}/{name}"
+        write_table(rows.withColumn("year_month", _month()), path, "year_month")
+        return {folder: version for folder in Location(self._spark, path).names() if "=" in folder}
 
 
 def _month() -> Column:

@@ -1,5 +1,5 @@
 import json
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from jobloom.archive import upkeep
@@ -8,7 +8,7 @@ from jobloom.plans.archive_jobs import Archive
 from jobloom.rules import SNAPSHOT_TIME
 from jobloom.schemas import CLEANED_POSTINGS
 from tests.odd_tables import write_tables
-from tests.support import failing_on_call, table_of, values
+from tests.support import failing_on_call, opened_folders, table_of, values
 
 OLD, KEPT = date(2024, 9, 23), date(2024, 9, 24)
 SEED = {
@@ -76,7 +76,7 @@ def test_skills_expire_with_their_posting_and_orphans_by_their_own_date(spark, t
     assert values(archive.tables().postings, "days_since_posted") == [(179,)]
 
 
-def test_only_changed_months_are_written_again(spark, tmp_path):
+def test_only_changed_months_are_read_whole_and_written_again(spark, tmp_path):
     def written(version):
         return {f"{path.parent.name}/{path.name}" for path in Path(archive.version_dir(version)).glob("*/year_month=*")}
 
@@ -89,13 +89,19 @@ def test_only_changed_months_are_written_again(spark, tmp_path):
 
     archive = Archive(spark, str(tmp_path))
     upsert(stays=date(2025, 1, 5), moves=date(2025, 2, 5))
-    upsert(moves=date(2025, 3, 5))
+    with opened_folders(Archive, "_read") as opened:
+        upsert(moves=date(2025, 3, 5))
+    # The first two scans look for the incoming ids; the others feed the rewrite.
+    assert {folder.partition("version-1/")[2] for scan in opened[2:] for folder in scan} == both_tables("2025-02")
     assert written(2) == both_tables("2025-03")
     for table in archive.tables():
         assert values(table, "job_id", "date_posted") == [("moves", date(2025, 3, 5)), ("stays", date(2025, 1, 5))]
     assert set(archive.superseded(keep=1)) == {f"{archive.version_dir(1)}/{name}" for name in both_tables("2025-02")}
 
+    upsert(goes=KEPT, lasts=KEPT + timedelta(1))
     archive.expire(SNAPSHOT_TIME)
-    archive.expire(SNAPSHOT_TIME)
-    assert all("postings" in name for name in written(3)) and not written(4)
-    assert values(archive.tables().postings, "days_since_posted") == [(17,), (76,)]
+    archive.expire(SNAPSHOT_TIME + timedelta(1))
+    assert not written(4) and written(5) == both_tables("2024-09")
+    assert values(archive.tables(4).postings, "days_since_posted") == [(17,), (76,), (178,), (179,)]
+    upsert(ageless=date(2025, 3, 6))
+    assert values(archive.tables().postings, "days_since_posted") == [(None,), (18,), (77,), (179,)]
