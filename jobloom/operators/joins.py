@@ -112,10 +112,14 @@ def with_shards(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFra
 def _salt(
     split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame | None, salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Deal one side's hot keys into shards and copy the other side's rows to each of them."""
+    """Deal one side's hot keys into shards and copy the other side's rows to each of them.
+
+    A row's shard follows from its values and its partition. Copies of one row thus spread as widely as they came, and
+    a retried task deals its rows the same way in whatever order it gets them.
+    """
     if hot is None:
         return split, copied, []
-    own_shard = F.pmod(F.hash(*map(column, split.columns)), "_shards")
+    own_shard = F.pmod(F.pmod(F.hash(*map(column, split.columns)), "_shards") + F.spark_partition_id(), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     return (
         with_shards(split, keys, hot).withColumn(salt, own_shard).drop("_shards"),

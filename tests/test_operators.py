@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import quantiles
+from jobloom.operators import joins, quantiles
 from jobloom.operators.components import connected_components
 from jobloom.operators.cooccurrence import count_together
 from jobloom.operators.edits import with_edit_patterns
@@ -77,6 +77,17 @@ def test_a_key_that_is_hot_on_both_sides_spreads_over_tasks(spark):
         assert largest_task_share(joined) < 0.35 < 0.95 < largest_task_share(plain)
 
 
+def test_copies_of_one_row_reach_every_shard_and_get_the_same_salts_in_any_order(spark):
+    def salts(rows):
+        return Counter(values(joins._salt(rows, rows, ["key"], hot, "salt")[0]))
+
+    rows = spark.range(0, 80, 1, 8).selectExpr("if(id < 80, 'hot', 'cold') AS key", "int(id % 10 = 0) AS odd_one")
+    with tight_limits(spark):
+        hot = joins.hot_keys(rows, ["key"])
+    assert [salts(rows)["hot", 0, shard] for shard in range(4)] == [18] * 4
+    assert salts(rows.sortWithinPartitions("odd_one")) == salts(rows)
+
+
 def test_unseen_treats_nulls_as_equal(spark, any_limits):
     schema = "a string, b string"
     rows = small_table(spark, [("x", None), (None, "x"), (None, None), ("", "")], schema)
