@@ -1,9 +1,14 @@
 """Adverts that repeat an earlier one in slightly different words.
 
-The search is exact, by the prefix, length and positional filters of Xiao, Wang, Lin and Yu (WWW 2008). Within a site,
-an employer at one location, phrases are ordered rarest first. If a phrase is the first that two adverts share, they
-can share no more than each has *left* from that phrase on. Adverts with the same phrase, size and number left form a
-*shelf*, and the filters are applied to pairs of shelves. Adverts that share only boilerplate thus never meet.
+Adverts are put on *shelves*, and each is compared only with earlier ones on the shelves that it visits. Shelves belong
+to one site, an employer at one location, and come in two kinds.
+
+By default a shelf is a MinHash band, which stands for many phrases at once. Adverts that are assembled from the same
+stock sentences then seldom meet, and a short sketch parts most that do before their phrases are fetched.
+
+The exact search uses the prefix, length and positional filters of Xiao, Wang, Lin and Yu (WWW 2008). Phrases are
+ordered rarest first. If a phrase is the first that two adverts share, they can share no more than each has *left* from
+that phrase on. A shelf is a phrase, size and number left, and the filters are applied to pairs of shelves.
 """
 
 from collections.abc import Iterator
@@ -15,6 +20,7 @@ from pyspark.sql import functions as F
 from jobloom.cleaning.standardize import normalize_strings
 from jobloom.functions.text import words
 from jobloom.operators.joins import join_lookup, join_skewed
+from jobloom.operators.minhash import may_be_similar, signature
 from jobloom.operators.projection import with_computed
 from jobloom.operators.ranking import first_per_key
 from jobloom.operators.timeline import Timeline
@@ -30,12 +36,13 @@ _REACH_GROWTH = 8
 _SLACK = 1e-9
 
 
-def reworded_reposts(postings: DataFrame, threshold: float = 0.7) -> DataFrame:
+def reworded_reposts(postings: DataFrame, threshold: float = 0.7, *, exact: bool = False) -> DataFrame:
     """For each posting that rewords an earlier one of its company and location: such a posting, and how similar.
 
-    Similarity is the exact Jaccard index of the whole descriptions' three-word phrases, and no repost is missed. An
-    advert tries ever more of the earlier adverts that the filters leave, until one matches or none remains. A large
-    family of near-copies thus costs a few comparisons per member.
+    Similarity is the exact Jaccard index of the whole descriptions' three-word phrases. An advert tries ever more of
+    the earlier adverts on its shelves, until one matches or none remains, so a large family of near-copies costs a few
+    comparisons per member. Of reposts right at the threshold about 2 in 100 are missed, and hardly any of the more
+    similar ones. With ``exact`` none is, but adverts without any rare phrase may then all be compared.
     """
     adverts = stage(_with_phrases(postings))
     wordings = adverts.groupBy(*_SITE, "wording").agg(F.min("seq").alias("earlier_seq"), F.count("*").alias("uses"))
@@ -44,7 +51,9 @@ def reworded_reposts(postings: DataFrame, threshold: float = 0.7) -> DataFrame:
     copies = marked.where(is_copy).select("seq", "earlier_seq", F.lit(1.0).alias("similarity"))
     busy_sites = wordings.groupBy(*_SITE).count().where("count > 1")
     varied = join_lookup(marked.where(~is_copy), busy_sites, _SITE, "left_semi")
-    return reduce(DataFrame.union, _search(_shelved(varied, threshold), adverts, threshold), copies)
+    members = stage((_shelved if exact else _banded)(varied, threshold))
+    visits = _visits(members, threshold) if exact else members.where("place > 0").drop("place")
+    return reduce(DataFrame.union, _search(visits, members, adverts, threshold), copies)
 
 
 def _with_phrases(postings: DataFrame) -> DataFrame:
@@ -60,6 +69,16 @@ def _with_phrases(postings: DataFrame) -> DataFrame:
     return worded.select("seq", *_SITE, phrases.alias("phrases"), F.xxhash64("words").alias("wording"))
 
 
+def _banded(adverts: DataFrame, threshold: float) -> DataFrame:
+    """Each advert's ``sketch`` and ``shelf`` for every band that it shares with another, and its ``place`` there."""
+    signed = stage(adverts.select("seq", *_SITE, signature(F.col("phrases"), threshold).alias("signature")))
+    bands = signed.withColumn("band", F.explode("signature.bands"))
+    bands = bands.select("seq", F.xxhash64(*_SITE, "band").alias("shelf"))
+    shared = measure(bands.groupBy("shelf").count().where("count > 1"))
+    members = _placed(join_lookup(bands, shared, ["shelf"], "left_semi", key_counts=shared.rows))
+    return members.join(signed.select("seq", "signature.sketch"), "seq")
+
+
 def _shelved(adverts: DataFrame, threshold: float) -> DataFrame:
     """Each advert's ``shelf`` for every phrase that it could share first with a match, and its ``place`` there."""
     uses = adverts.select("seq", *_SITE, F.size("phrases").alias("size"), "phrases")
@@ -73,7 +92,11 @@ def _shelved(adverts: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("left") >= threshold * F.col("size") - _SLACK)
         .withColumn("shelf", F.xxhash64("phrase", "size", "left"))
     )
-    return stage(Timeline.of(members, ["shelf"], ["seq"]).with_total_before("place", F.lit(1)).rows)
+    return _placed(members)
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    return Timeline.of(members, ["shelf"], ["seq"]).with_total_before("place", F.lit(1)).rows
 
 
 def _visits(members: DataFrame, threshold: float) -> DataFrame:
@@ -87,19 +110,25 @@ def _visits(members: DataFrame, threshold: float) -> DataFrame:
     return visits.where("first_seq < seq").select("seq", "shelf")
 
 
-def _search(members: DataFrame, adverts: DataFrame, threshold: float) -> Iterator[DataFrame]:
+def _search(visits: DataFrame, members: DataFrame, adverts: DataFrame, threshold: float) -> Iterator[DataFrame]:
     """The matches of each pass. A visit ends at the advert's first match, or where the shelf's adverts are later."""
-    visits, tried, start, end = _visits(members, threshold), [], 0, 2
+    worth_trying = F.col("earlier_seq") < F.col("seq")
+    if "sketch" in visits.columns:
+        worth_trying &= may_be_similar(F.col("sketch"), F.col("earlier_sketch"), threshold)
+    earlier = members.select(*visits.columns, "place")
+    earlier = earlier.withColumnsRenamed({"seq": "earlier_seq", "sketch": "earlier_sketch"})
+    tried, start, end = [], 0, 2
     while True:
-        in_reach = members.where(F.col("place").between(start, end - 1))
-        met = join_lookup(visits, in_reach.selectExpr("shelf", "place", "seq AS earlier_seq"), ["shelf"])
-        met = stage(met.where("earlier_seq < seq"))
-        pairs = met.select("seq", "earlier_seq").distinct()
+        met = join_lookup(visits, earlier.where(F.col("place").between(start, end - 1)), ["shelf"])
+        goes_on = (F.col("earlier_seq") < F.col("seq")) & (F.col("place") == end - 1)
+        onward = F.when(goes_on, F.struct(*visits.columns)).alias("onward")
+        met = stage(met.where(worth_trying | goes_on).select("seq", "earlier_seq", worth_trying.alias("tries"), onward))
+        pairs = met.where("tries").select("seq", "earlier_seq").distinct()
         untried = reduce(lambda new, old: new.join(old, pairs.columns, "left_anti"), tried, pairs)
         matches = checkpoint(_verified(untried, adverts, threshold))
         yield matches
-        unfinished = met.where(F.col("place") == end - 1).join(matches, "seq", "left_anti")
-        remaining = measure(unfinished.select("seq", "shelf"), stage)
+        unfinished = met.dropna(subset="onward").join(matches, "seq", "left_anti")
+        remaining = measure(unfinished.select("onward.*"), stage)
         if not remaining.count:
             return
         visits, tried, start, end = remaining.rows, [*tried, pairs], end, end * _REACH_GROWTH

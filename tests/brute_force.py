@@ -49,6 +49,25 @@ def grouped(rows, key):
     return groups
 
 
+def sighting_clusters(rows):
+    """The cluster of each ``seq``, from tuples of it, the id and the parts of the listing."""
+    groups = grouped(rows, lambda row: row[1:2]) | grouped(rows, lambda row: row[2:])
+    links = [(group[0][0], row[0]) for key, group in groups.items() if None not in key for row in group]
+    return components([row[0] for row in rows], links)
+
+
+def name_clusters(names):
+    def stem(name):
+        runs = words(name)
+        return "".join(runs[:-1] if len(runs) > 1 and runs[-1] in ("inc", "llc", "ltd") else runs)
+
+    def linked(one, other):
+        return one == other != "" or min(len(one), len(other)) >= 8 and within_one_edit(one, other)
+
+    stems = {name: stem(name) for name in names}
+    return components(names, [(a, b) for a, b in combinations(names, 2) if linked(stems[a], stems[b])])
+
+
 def skill_sets(skill_rows):
     return {job: {row["skill"] for row in rows} for job, rows in grouped(skill_rows, lambda row: row["job_id"]).items()}
 
@@ -76,12 +95,13 @@ class _Element:
                     yield child
                 yield from child.find_all(tags, fragments)
 
-    def text(self):
-        return "".join(child.text() if isinstance(child, _Element) else child.strip() for child in self.children)
+    def text(self, glue):
+        pieces = (child.text(glue) if isinstance(child, _Element) else child.strip() for child in self.children)
+        return glue.join(filter(None, pieces))
 
-    def field(self, tags, fragments, default=None):
+    def field(self, tags, fragments, default=None, glue=""):
         found = next(self.find_all(tags, fragments), None)
-        return default if found is None else found.text()
+        return default if found is None else found.text(glue)
 
 
 class _Tree(HTMLParser):
@@ -114,19 +134,33 @@ class _Tree(HTMLParser):
             children.append((children.pop() if children and isinstance(children[-1], str) else "") + data)
 
 
-def page_cards(html):
-    """Title, company, location and salary of each card, read from a full element tree."""
+def page_cards(html, *prose_classes):
+    """Title, company, location, salary and any further prose of each card, read from a full element tree."""
     return [
         (
             card.field(["h2", "a"], ["jobTitle", "title"]),
             card.field(["span", "div"], ["company"], "Unknown"),
             card.field(["span", "div"], ["companyLocation", "location"], "Unknown"),
             card.field(["span", "div"], ["salary", "compensation"]),
+            *(card.field(["span", "div"], [name], glue=" ") for name in prose_classes),
         )
         for card in _Tree(html or "").path[0].find_all(["div"], ["job_seen_beacon", "jobCard"])
     ]
 
 
+def collected_pages(pages):
+    """The distinct pages of each crawl before the one that stops it; none if that one was blocked."""
+    for crawl in grouped({page["page_id"]: page for page in pages}.values(), lambda page: page["crawl_id"]).values():
+        yielded = []
+        for page in sorted(crawl, key=lambda page: (page["page_no"], page["page_id"])):
+            if page["http_status"] == 403:
+                yielded = []
+            if page["http_status"] == 403 or not page_cards(page["html"]):
+                break
+            yielded.append(page)
+        yield from yielded
+
+
 def csv_records(body):
     """A file's header and its records; a record with an unclosed quote is None."""
     end, lone_return = "\0end", "\0return"

@@ -15,7 +15,7 @@ from tests.odd_tables import read_rows
 from tests.support import assert_same_rows, duckdb_over, table_of, values
 
 
-def assert_finds_the_reposts(result, postings):
+def assert_finds_the_reposts(result, postings, exact):
     adverts = {}
     for row in postings:
         words, place = brute_force.words(row["description_snippet"] or ""), (
@@ -31,7 +31,8 @@ def assert_finds_the_reposts(result, postings):
     }
     found = values(result)
     assert all(similar[seq, earlier] == pytest.approx(similarity) for seq, earlier, similarity in found)
-    assert [seq for seq, _, _ in found] == sorted({later for later, _ in similar}) != []
+    wanted = len({later for later, _ in similar})
+    assert len({seq for seq, _, _ in found}) == len(found) >= (wanted if exact else 0.95 * wanted) > 0
 
 
 def assert_good_comparables(result, postings, skill_rows, quality):
@@ -56,24 +57,14 @@ def test_duplicate_clusters_follow_every_link(spark, data_dir):
     with duckdb_over(data_dir) as connection:
         columns = "seq, job_id, date_posted, lower(title), lower(company), lower(location)"
         rows = connection.sql(f"SELECT {columns} FROM ({STANDARDIZE_POSTINGS})").fetchall()
-    groups = grouped(rows, lambda row: row[1:2]) | grouped(rows, lambda row: row[2:])
-    links = [(group[0][0], row[0]) for key, group in groups.items() if None not in key for row in group]
-    clusters = brute_force.components([row[0] for row in rows], links)
+    clusters = brute_force.sighting_clusters(rows)
     expected = [(seq, min(cluster), len(cluster)) for seq, cluster in clusters.items()]
     assert_same_rows(values(queries.duplicate_clusters(spark, data_dir)), expected)
 
 
 def test_company_names_equal_comparing_all_stems(spark, data_dir):
-    def stem(name):
-        words = brute_force.words(name)
-        return "".join(words[:-1] if len(words) > 1 and words[-1] in ("inc", "llc", "ltd") else words)
-
-    def linked(one, other):
-        return one == other != "" or min(len(one), len(other)) >= 8 and brute_force.within_one_edit(one, other)
-
     uses = Counter(filter(None, (tidy(row["company"]) for row in read_rows(data_dir, "raw_postings"))))
-    stems = {name: stem(name) for name in uses}
-    clusters = brute_force.components(uses, [(a, b) for a, b in combinations(uses, 2) if linked(stems[a], stems[b])])
+    clusters = brute_force.name_clusters(uses)
     expected = [
         (name, uses[name], min(cluster, key=lambda other: (-uses[other], other)), len(cluster))
         for name, cluster in clusters.items()
@@ -83,7 +74,32 @@ def test_company_names_equal_comparing_all_stems(spark, data_dir):
 
 def test_reposts_equal_comparing_all_adverts_of_a_place(spark, data_dir):
     postings = brute_force.first_sightings(read_rows(data_dir, "raw_postings"))
-    assert_finds_the_reposts(queries.reworded_reposts(spark, data_dir), postings)
+    assert_finds_the_reposts(queries.reworded_reposts(spark, data_dir), postings, exact=False)
+    assert_finds_the_reposts(reworded_reposts(table_of(spark, RAW_POSTINGS, postings), exact=True), postings, True)
+
+
+def adverts_of_one_site(texts):
+    site = {"company": "Bigfold", "location": "Oakby"}
+    return [site | {"seq": seq, "description_snippet": " ".join(words)} for seq, words in enumerate(texts)]
+
+
+def test_nearly_all_reposts_right_at_the_threshold_are_found(spark):
+    # Made-up pairs of adverts that share 70 of their 100 phrases.
+    texts = [[f"p{pair}w{word}" for word in range(start, start + 87)] for pair in range(600) for start in (0, 15)]
+    found = values(reworded_reposts(table_of(spark, RAW_POSTINGS, adverts_of_one_site(texts))))
+    assert len(found) >= 0.95 * 600 and all(row == (row[0] | 1, row[0] - 1, 0.7) for row in found)
+
+
+def test_adverts_from_stock_sentences_cost_pairs_in_proportion_to_their_number(spark, monkeypatch):
+    # Made-up adverts of 10 out of 24 sentences; every tenth rewords the one before.
+    rng, verified, totals = random.Random(0), counting_rows(monkeypatch, reposts, "_verified"), []
+    texts = [[f"s{line}w{n}" for line in sorted(rng.sample(range(24), 10)) for n in range(12)] for _ in range(1200)]
+    texts[9::10] = [[*words[:-5], "apply", "today"] for words in texts[8::10]]
+    for count in (600, 1200):
+        postings = adverts_of_one_site(texts[:count])
+        assert_finds_the_reposts(reworded_reposts(table_of(spark, RAW_POSTINGS, postings)), postings, exact=False)
+        totals.append(sum(verified) - sum(totals))
+    assert totals[1] <= min(2.5 * totals[0], 1200), totals
 
 
 def counting_rows(monkeypatch, module, function):
@@ -98,19 +114,18 @@ def counting_rows(monkeypatch, module, function):
     return counts
 
 
-@pytest.mark.parametrize("adverts, own_words", [(300, 10), (600, 10), (600, 3)])
-def test_shared_boilerplate_and_large_families_cost_a_few_pairs_per_advert(spark, monkeypatch, adverts, own_words):
+@pytest.mark.parametrize(
+    "adverts, own_words, exact", [(300, 10, True), (600, 10, True), (600, 3, True), (600, 3, False)]
+)
+def test_boilerplate_and_large_families_cost_a_few_pairs_per_advert(spark, monkeypatch, adverts, own_words, exact):
     # Made-up adverts: all share 40 words, and each of the last 100 rewords one of the first 100.
     boilerplate = [f"word{n}" for n in range(40)]
     texts = [boilerplate + [f"own{advert}x{n}" for n in range(own_words)] for advert in range(adverts - 100)]
     texts += [words[:-7] + [f"new{advert}x{n}" for n in range(7)] for advert, words in enumerate(texts[:100])]
-    postings = [
-        {"seq": seq, "company": "Bigfold", "location": "Oakby", "description_snippet": " ".join(words)}
-        for seq, words in enumerate(texts)
-    ]
+    postings = adverts_of_one_site(texts)
     verified = counting_rows(monkeypatch, reposts, "_verified")
-    assert_finds_the_reposts(reworded_reposts(table_of(spark, RAW_POSTINGS, postings)), postings)
-    assert sum(verified) <= 2 * adverts
+    assert_finds_the_reposts(reworded_reposts(table_of(spark, RAW_POSTINGS, postings), exact=exact), postings, exact)
+    assert sum(verified) <= (2 if exact else 10) * adverts
 
 
 def test_comparables_come_close_to_the_best(spark, data_dir):
