@@ -18,6 +18,7 @@ from jobloom.plans.archive_jobs import Archive
 from jobloom.plans.delivery_run import run_delivery
 from jobloom.plans.gated_run import DEFAULT_LIMIT, run_gated_publication
 from jobloom.plans.refresh_run import run_refresh
+from jobloom.plans.vacancy_job import run_vacancy_master
 from jobloom.rules import SKILL_RULES
 from jobloom.schemas import FACETS, TABLES, ddl
 from jobloom.session import build_session
@@ -88,6 +89,11 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     return run_refresh(spark, args.raw, archive, args.output, _options(spark, args)).changes
 
 
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Merge all sightings of each vacancy, under any id, source or spelling of its employer, into one record."""
+    return {"vacancies": run_vacancy_master(spark, args.raw, args.output, _options(spark, args).skill_rules).count()}
+
+
 def upsert(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Merge cleaned postings into an archive."""
     actions = Archive(spark, args.archive, args.seed).upsert(read_curated(spark, args.postings)[0])
@@ -137,6 +143,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     live: ("pages", "postings", "output", "--skills", "--as-of", "--skill-rules"),
     deliver: ("folder", "output", *_CLEANING),
     refresh: ("raw", "archive", "output", "--seed", *_CLEANING),
+    consolidate: ("raw", "output", "--skill-rules"),
     upsert: ("postings", "archive", "--seed"),
     expire: ("archive", "--seed", "--as-of"),
     query: ("name", "tables", "output"),

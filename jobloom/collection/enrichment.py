@@ -1,6 +1,7 @@
 """Filling in what a job card lacks, so that it can be cleaned like a full posting."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,85 +10,52 @@ from jobloom.cleaning.skill_lists import SkillRules, rules_table
 from jobloom.collection.cards import as_raw_postings, with_annual_pay
 from jobloom.concurrency import run_together
 from jobloom.functions.dates import date_literal
+from jobloom.functions.text import squash
 from jobloom.matching.listings import CARD_LISTING
-from jobloom.models.titles import TitleClassifier
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import first_per_key
 from jobloom.operators.timeline import numbered
-from jobloom.rules import UNKNOWN, WORK_MODES
-from jobloom.skills.postings import with_posting_columns
-from jobloom.skills.spellings import mentioned_skills
+from jobloom.skills.spellings import mentions
 from jobloom.sources.tables import ArchiveTables
-from jobloom.sources.workspace import measure
+from jobloom.sources.workspace import measure, stage
 
-_WORK_MODE = rf"\b({'|'.join(WORK_MODES)})\b"
-_USUAL_SHARE = 0.3
+# What a card lacks -> the column of the card by which the archive tells it.
+_LEARNT_FROM = {"role_category": "title", "seniority": "title", "company_tier": "company"}
+_CARD = ["page_id", "card_no"]
 
 
 def complete_cards(cards: DataFrame, archive: ArchiveTables, rules: SkillRules, as_of: datetime) -> DataFrame:
-    """Extracted cards as raw postings, numbered in the order they were seen.
+    """Cards with their description and work mode as raw postings, numbered in the order they were seen.
 
-    Role and level are learnt from the archive's titles, and the tier is the employer's usual one there. A card that
-    names no work mode gets its employer's usual one, and one that names no skill gets the usual skills of its title or
-    else of its role; ``remote_type_imputed`` and ``skills_imputed`` mark these. Without evidence a value stays null.
-    A listing counts as posted on the day it was first seen, so that its later sightings are recognised as duplicates.
+    Role and level are the archive's commonest for the title, and the tier is its commonest for the employer; boards
+    recase text and run words together, so case and white space are ignored. The skills are the known names that the
+    description mentions. Without evidence a value stays null. A listing counts as posted on the day it was first seen,
+    so that its later sightings are recognised as duplicates.
     """
+    cards = stage(with_annual_pay(cards))
     first_seen = cards.groupBy(*CARD_LISTING).agg(F.min("scraped_at").cast("date").alias("date_posted"))
-    postings, *lookups = run_together(
+    usual = [_commonest(archive.postings, trait, key) for trait, key in _LEARNT_FROM.items()]
+    order, skills, first_seen, *usual = run_together(
         cards.sparkSession,
-        lambda: numbered(with_annual_pay(cards), ["scraped_at", "page_id", "card_no"], "seq"),
-        lambda: measure(_read_titles(cards.select("title").distinct(), archive.postings, rules)),
-        lambda: measure(first_seen),
-        lambda: measure(_employers_usual(archive.postings, "company_tier")),
-        lambda: measure(_employers_usual(archive.postings, "remote_type")),
-        lambda: measure(_usual_skills(archive, "title", rules)),
-        lambda: measure(_usual_skills(archive, "role_category", rules)),
+        lambda: numbered(cards.select("scraped_at", *_CARD), ["scraped_at", *_CARD], "seq").drop("scraped_at"),
+        lambda: _described_skills(cards, archive.skills, rules),
+        *(partial(measure, lookup) for lookup in (first_seen, *usual)),
     )
-    for lookup, keys in zip(lookups, (["title"], CARD_LISTING, ["company"], ["company"], ["title"], ["role_category"])):
-        postings = join_lookup(postings, lookup, keys, "left")
-    named_mode = F.regexp_substr(F.lower(F.concat_ws(" ", "title", "location")), F.lit(_WORK_MODE))
-    usual_skills = F.coalesce("title_skills", "role_category_skills")
-    marks = {
-        "remote_type_imputed": named_mode.isNull() & F.isnotnull("remote_type"),
-        "skills_imputed": F.isnull("skills") & usual_skills.isNotNull(),
-    }
-    completed = postings.withColumns(
-        {
-            "company": F.nullif("company", F.lit(UNKNOWN)),
-            "location": F.nullif("location", F.lit(UNKNOWN)),
-            "remote_type": F.coalesce(named_mode, "remote_type"),
-            "skills": F.coalesce("skills", usual_skills),
-            "days_since_posted": F.datediff(date_literal(as_of.date()), "date_posted"),
-            **marks,
-        }
-    )
-    return as_raw_postings(completed, "seq", *marks)
-
-
-def _employers_usual(postings: DataFrame, trait: str) -> DataFrame:
-    counts = postings.groupBy("company", trait).count().dropna()
-    return first_per_key(counts, ["company"], F.desc("count"), trait).drop("count")
+    postings = join_lookup(cards.join(order, _CARD).join(skills, _CARD, "left"), first_seen, CARD_LISTING, "left")
+    for lookup, key in zip(usual, _LEARNT_FROM.values()):
+        postings = join_lookup(postings.withColumn("loose", squash(key)), lookup, ["loose"], "left")
+    aged = postings.withColumn("days_since_posted", F.datediff(date_literal(as_of.date()), "date_posted"))
+    return as_raw_postings(aged, "seq")
 
 
-def _usual_skills(archive: ArchiveTables, key: str, rules: SkillRules) -> DataFrame:
-    """Per value of the key, the skills that a good share of its postings ask for, spelt so that they parse back."""
-    sizes = archive.postings.groupBy(key).agg(F.count("*").alias("postings"))
-    counts = with_posting_columns(archive.skills, archive.postings, key).groupBy(key, "skill").count()
-    usual = join_lookup(counts, sizes, [key]).where(F.col("count") >= _USUAL_SHARE * F.col("postings"))
-    spellings = rules_table(usual.sparkSession, rules).groupBy("skill").agg(F.min("spelling").alias("spelling"))
-    names = F.sort_array(F.collect_set(F.coalesce("spelling", "skill")))
-    spelt = join_lookup(usual, spellings, ["skill"], "left")
-    return spelt.groupBy(key).agg(F.array_join(names, "|").alias(f"{key}_skills"))
+def _commonest(postings: DataFrame, trait: str, key: str) -> DataFrame:
+    counts = postings.groupBy(squash(key).alias("loose"), trait).count().dropna()
+    return first_per_key(counts, ["loose"], F.desc("count"), trait).drop("count")
 
 
-def _read_titles(titles: DataFrame, archive: DataFrame, rules: SkillRules) -> DataFrame:
-    """Each title with the skills that it names and, where the archive can teach them, its role and level."""
-    phrases = F.array_join(F.sort_array(F.collect_set("phrase")), "|").alias("skills")
-    described = titles.join(mentioned_skills(titles, "title", rules).groupBy("title").agg(phrases), "title", "left")
-    for label in ("role_category", "seniority"):
-        classifier = TitleClassifier.train(archive, label)
-        if classifier:
-            described = classifier.predict(described).withColumnRenamed("predicted", label).drop("confidence")
-        else:
-            described = described.withColumn(label, F.lit(None).cast("string"))
-    return described
+def _described_skills(cards: DataFrame, archived_skills: DataFrame, rules: SkillRules) -> DataFrame:
+    """Per card, the spellings of the rules and the archived skill names that its description holds, joined by pipes."""
+    names = rules_table(cards.sparkSession, rules).select("spelling").union(archived_skills.select("skill").distinct())
+    described = cards.select(*_CARD, "description_snippet").dropna(subset="description_snippet")
+    found = mentions(described, "description_snippet", names.select(F.lower("spelling").alias("phrase")))
+    return found.groupBy(*_CARD).agg(F.array_join(F.sort_array(F.collect_list("phrase")), "|").alias("skills"))

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html import unescape
 
 import pyarrow as pa
@@ -19,8 +19,12 @@ CARD_MARKS = {
     "company": (("span", "div"), ("company",)),
     "location": (("span", "div"), ("companyLocation", "location")),
     "salary_raw": (("span", "div"), ("salary", "compensation")),
+    "description_snippet": (("span", "div"), ("job-snippet",)),
+    "remote_type": (("span", "div"), ("workMode",)),
 }
-CARD_FIELDS = tuple(CARD_MARKS)[1:]
+CARD_FIELDS = ("title", "company", "location", "salary_raw")
+# Only some boards show these. They are prose, so their pieces of text are joined by spaces.
+DETAIL_FIELDS = ("description_snippet", "remote_type")
 
 # HTML elements that never have content or an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -78,12 +82,15 @@ def find_cards(html: str) -> list[dict[str, str]]:
             open_tags[closed] -= 1
             del open_cards[cards_around:]
 
-    return [{name: "".join(texts[start:end]) for name, (start, end) in card.items()} for card in cards]
+    def value(name: str, start: int, end: int | None) -> str:
+        return (" " if name in DETAIL_FIELDS else "").join(filter(None, texts[start:end]))
 
+    return [{name: value(name, *span) for name, span in card.items()} for card in cards]
 
-def replace_html_with_cards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def replace_html_with_cards(batches: Iterator[pa.RecordBatch], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Swap each page's ``html`` for its ``cards``. A task skips the copies of a page that it has already read."""
-    card_list = pa.list_(pa.struct([(name, pa.string()) for name in CARD_FIELDS]))
+    card_list = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
     seen: set[int] = set()
     for batch in batches:
         unread = {page: row for row, page in enumerate(batch["page_id"].to_pylist()) if page not in seen}

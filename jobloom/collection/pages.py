@@ -1,5 +1,8 @@
 """Stored listing pages to job cards."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -11,10 +14,8 @@ from jobloom.sources.workspace import checkpoint
 
 BLOCKED_STATUS = 403
 
-_CARDS = StructField("cards", ArrayType(StructType([StructField(name, StringType()) for name in CARD_FIELDS])))
-
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """One row per distinct page, with all its ``cards`` and whether it was ``blocked`` or ``failed``.
 
     Pages are parsed where they are read, so that only cards, and never HTML, are shuffled to drop the copies.
@@ -30,8 +31,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.isnull("html").alias("failed"),
         "html",
     )
-    schema = StructType([*fetches.drop("html").schema, _CARDS])
-    return fetches.mapInArrow(replace_html_with_cards, schema).dropDuplicates(["page_id"])
+    card = StructType([StructField(name, StringType()) for name in (*CARD_FIELDS, *details)])
+    schema = StructType([*fetches.drop("html").schema, StructField("cards", ArrayType(card))])
+    return fetches.mapInArrow(partial(replace_html_with_cards, fields=card.names), schema).dropDuplicates(["page_id"])
 
 
 def extract_job_cards(pages: DataFrame) -> DataFrame:
@@ -39,17 +41,18 @@ def extract_job_cards(pages: DataFrame) -> DataFrame:
     return _titled_cards(parse_pages(pages)).drop("crawl_id")
 
 
-def collect_job_cards(pages: DataFrame) -> DataFrame:
-    """The cards that each crawl yields under the collector's stop rules.
+def collect_job_cards(pages: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """The cards that each crawl yields under the collector's stop rules, with any further ``details`` of them.
 
     A crawl stops at its first page that is blocked, failed or without any card, and yields the pages before
     that. If it stopped on a block it yields nothing: what a board serves just before a ban is not trusted.
     """
-    parsed = checkpoint(parse_pages(pages))
+    parsed = checkpoint(parse_pages(pages, details))
     place = F.struct("page_no", "page_id", "blocked")
     stops = parsed.where(F.col("blocked") | (F.size("cards") == 0)).groupBy("crawl_id").agg(F.min(place).alias("stop"))
     before_stop = (place < F.col("stop")) & ~F.col("stop.blocked")
-    return _titled_cards(join_lookup(parsed, stops, ["crawl_id"], "left").where(F.isnull("stop") | before_stop))
+    yielding = join_lookup(parsed, stops, ["crawl_id"], "left").where(F.isnull("stop") | before_stop)
+    return _titled_cards(yielding, details)
 
 
 def crawl_health(pages: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def crawl_health(pages: DataFrame) -> DataFrame:
     )
 
 
-def _titled_cards(parsed: DataFrame) -> DataFrame:
+def _titled_cards(parsed: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     cards = parsed.select("*", F.posexplode("cards").alias("position", "card"))
     card_no = F.col("position") + 1
     return cards.where(F.isnotnull("card.title")).select(
@@ -93,4 +96,5 @@ def _titled_cards(parsed: DataFrame) -> DataFrame:
         "card.salary_raw",
         "source",
         F.col("fetched_at").alias("scraped_at"),
+        *(f"card.{name}" for name in details),
     )

@@ -1,5 +1,7 @@
 """The jobs that bring postings in and hand them to the cleaner."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from jobloom.collection import drops
@@ -15,9 +17,9 @@ RAW_TABLE = "raw_postings.parquet"
 QUARANTINE_TABLE = "quarantine"
 
 
-def collect_cards(pages: DataFrame, output_dir: str) -> DataFrame:
+def collect_cards(pages: DataFrame, output_dir: str, details: Sequence[str] = ()) -> DataFrame:
     """Write the cards that the stored crawls yield as a CSV dataset, unless there are none, and return them."""
-    cards = collect_job_cards(pages)
+    cards = collect_job_cards(pages, details)
     write_csv_unless_empty(cards.select(*SCRAPED_CARDS), f"{output_dir}/{CARDS_DATASET}")
     return cards
 

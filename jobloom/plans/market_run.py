@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.cleaning.steps import CleaningOptions
 from jobloom.collection.enrichment import complete_cards
+from jobloom.collection.markup import DETAIL_FIELDS
 from jobloom.concurrency import run_together
 from jobloom.insights.report import FACT_SCHEMA, InsightReport
 from jobloom.plans import insights_job
@@ -61,11 +62,11 @@ def run_market(
 def run_live_market(pages: DataFrame, archive: ArchiveTables, output_dir: str, options: CleaningOptions) -> MarketRun:
     """Collect the cards of stored crawls, complete them with the archive's help, and run on them.
 
-    A card whose skills can be neither read nor imputed is invalid, and a fact without evidence has no value.
+    A card is rejected if the archive lacks its title, or if its description names no known skill.
     """
     spark, raw_path = pages.sparkSession, f"{output_dir}/{RAW_TABLE}"
     write_status(spark, output_dir, options, "running")
-    cards = collect_cards(pages, output_dir)
+    cards = collect_cards(pages, output_dir, DETAIL_FIELDS)
     write_table(complete_cards(cards, archive, options.skill_rules, options.as_of), raw_path)
     return run_market(spark, raw_path, output_dir, options)
 

@@ -13,6 +13,7 @@ from jobloom.plans.gated_run import run_gated_publication
 from jobloom.plans.incremental_cleaning import IncrementalCleaning
 from jobloom.plans.market_run import run_live_market, run_market
 from jobloom.plans.refresh_run import run_refresh
+from jobloom.plans.vacancy_job import run_vacancy_master
 from jobloom.rules import DELIVERED_DATE_FORMATS
 from jobloom.sources.tables import read_archive, read_table, table_path
 from jobloom.sources.workspace import scratch_folder
@@ -27,8 +28,8 @@ def market_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect, clean and analyse the cards of the stored listing pages; return the same facts as ``market_run``."""
-    pages = read_table(spark, data_dir, "listing_pages", spread=True)
+    """Collect, clean and analyse the cards of the pages with descriptions; return the same facts as ``market_run``."""
+    pages = read_table(spark, data_dir, "described_pages", spread=True)
     archive, output = read_archive(spark, data_dir), scratch_folder(spark, "live-run")
     return run_live_market(pages, archive, output, folder_options(spark, data_dir)).facts(spark)
 
@@ -54,6 +55,12 @@ def archive_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(spark, source, archive, output, folder_options(spark, data_dir)).movements(spark)
 
 
+def build_vacancy_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate all sightings of each vacancy, across ids, sources and employer spellings, into one stored record."""
+    source, output = table_path(data_dir, "raw_postings"), scratch_folder(spark, "vacancies")
+    return run_vacancy_master(spark, source, output, read_table(spark, data_dir, "skill_rules"))
+
+
 def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw postings in consecutive deliveries; return the main columns of the resulting table."""
     raw = read_table(spark, data_dir, "raw_postings")

@@ -119,6 +119,7 @@ SAVED_FILTERS = {"filter_id": "bigint", **dict.fromkeys(FACETS.values(), "array<
 
 TABLES = {
     "listing_pages": LISTING_PAGES,
+    "described_pages": LISTING_PAGES,
     "scraped_cards": SCRAPED_CARDS,
     "csv_drops": CSV_DROPS,
     "raw_postings": RAW_POSTINGS,

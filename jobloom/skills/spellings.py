@@ -43,21 +43,14 @@ def suggest_skill_aliases(
     )
 
 
-def mentioned_skills(rows: DataFrame, text: str, rules: SkillRules = SKILL_RULES) -> DataFrame:
-    """Repeat each row for every ``phrase`` that its text holds as whole words, with the ``skill`` that it names.
+def mentions(rows: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
+    """Join each row to every row of ``phrases`` whose lower-case ``phrase`` its text holds as whole words.
 
-    The phrases are the rules' spellings and standard names. A text is searched only for those whose first word
-    it contains, so the cost doesn't grow with the number of rules.
+    A text is searched only for the phrases whose first word it contains, so the cost doesn't grow with their number.
     """
     no_word = F.lit("")
-    phrases = (
-        rules_table(rows.sparkSession, rules)
-        .dropna(subset="skill")
-        .select("skill", F.explode(F.array(F.lower("spelling"), F.lower("skill"))).alias("phrase"))
-        .where("phrase != ''")
-        .distinct()
-        .withColumn("word", F.coalesce(F.get(words("phrase"), 0), no_word))
-    )
+    first_word = F.coalesce(F.get(words("phrase"), 0), no_word)
+    phrases = phrases.where("phrase != ''").distinct().withColumn("word", first_word)
     tokens = rows.withColumn("word", F.explode(F.array_distinct(F.array_append(words(text), no_word))))
     lowered, phrase = F.lower(text), F.col("phrase")
     holds_phrase = lowered.contains(phrase) & _mark_boundaries(lowered).contains(_mark_boundaries(phrase))
@@ -67,9 +60,11 @@ def mentioned_skills(rows: DataFrame, text: str, rules: SkillRules = SKILL_RULES
 def skills_from_descriptions(raw: DataFrame, rules: SkillRules = SKILL_RULES) -> DataFrame:
     """The known skills that a row's description mentions but its skill list lacks, with the longest phrase found."""
     described = raw.select("seq", "skills", "description_snippet").dropna(subset="description_snippet")
-    mentions = mentioned_skills(parse_skills(described, rules), "description_snippet", rules)
+    names = F.explode(F.array(F.lower("spelling"), F.lower("skill"))).alias("phrase")
+    phrases = rules_table(raw.sparkSession, rules).dropna(subset="skill").select("skill", names)
+    found = mentions(parse_skills(described, rules), "description_snippet", phrases)
     is_listed = F.exists("skills_list", lambda listed: F.lower(listed) == F.lower("skill"))
-    missing = mentions.where(~is_listed).select("seq", "skill", "phrase")
+    missing = found.where(~is_listed).select("seq", "skill", "phrase")
     return first_per_key(missing, ["seq", "skill"], F.length("phrase").desc(), "phrase")
 
 

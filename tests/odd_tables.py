@@ -82,6 +82,7 @@ def odd_tables(seed=0):
         "csv_drops": _csv_drops(rng, raw, 40),
         "skill_rules": [{"spelling": spelling, "skill": skill} for spelling, skill in rules.items()],
         "saved_filters": _saved_filters(rng, 25),
+        "described_pages": _listing_pages(rng, 60, *(_described_card(rng, row) for row in postings[:6])),
     }
 
 
@@ -209,8 +210,17 @@ def _scraped_cards(rng, count):
     return cards + rng.sample(cards, 30) + cards[:1] * 100
 
 
-def _listing_pages(rng, count):
+def _described_card(rng, posting):
+    return (
+        f'<div class="jobCard"><h2 class="title">{posting["title"].upper()}</h2>'
+        f'<span class="company">{posting["company"]}</span><span class="workMode">{rng.choice(["WFH", ""])}</span>'
+        '<div class="job-snippet">Bring<li>C++<li>google<!-- or any --> cloud and k8s'
+    )
+
+
+def _listing_pages(rng, count, *further_fragments):
     fragments = [
+        *further_fragments,
         '<div class="a job_seen_beacon">', "<DIV CLASS=jobCard>", '<div class="jobCard company">', "</div>", "</div>",
         '<h2 class="jobTitle">', "<a href='/v?a>b' class='title'>", '<h2 class="JobTitle">', "</h2>", "</A>",
         '<span class="companyName">', '<div class="companyLocation">', '<span class="salary">', "</span>", "</em>",

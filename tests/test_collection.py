@@ -56,16 +56,8 @@ def test_extracted_cards_match_a_full_parse(spark, data_dir):
 
 
 def test_crawls_yield_the_pages_before_their_stop(spark, data_dir):
-    expected = []
-    for crawl, pages in brute_force.grouped(distinct_pages(data_dir), lambda page: page["crawl_id"]).items():
-        yielded = []
-        for page in sorted(pages, key=lambda page: (page["page_no"], page["page_id"])):
-            if page["http_status"] == 403:
-                yielded = []
-            if page["http_status"] == 403 or not brute_force.page_cards(page["html"]):
-                break
-            yielded += card_rows(page)
-        expected += [(crawl, *row) for row in yielded]
+    pages = brute_force.collected_pages(read_rows(data_dir, "listing_pages"))
+    expected = [(page["crawl_id"], *row) for page in pages for row in card_rows(page)]
     assert_same_rows(values(queries.collect_job_cards(spark, data_dir).drop("job_id")), expected)
 
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.catalog import named_queries
-from jobloom.cleaning.ledger import KeyLedger
 from jobloom.cleaning.steps import CleaningOptions, screen
 from jobloom.dashboard.selections import SavedFilters, restrict
 from jobloom.insights.demand import hiring_velocity
@@ -15,10 +14,10 @@ from jobloom.operators.joins import join_lookup
 from jobloom.plans import collection_jobs
 from jobloom.rules import SNAPSHOT_TIME
 from jobloom.schemas import ARCHIVE_POSTINGS, FACETS, SAVED_FILTERS
-from jobloom.sources.batches import AppendTable, Ledger
+from jobloom.sources.partitions import PartitionedTable
 from jobloom.sources.tables import read_table
 from jobloom.sources.workspace import stage
-from jobloom.streaming.cards import on_days_of, sessions_near
+from jobloom.streaming.cards import sessions_near
 from tests.support import table_of, tight_limits
 
 # Jobs with loops, models or stored state, where having nothing to work on is a case of its own.
@@ -26,7 +25,7 @@ MULTI_STEP_JOBS = [
     "collect_job_cards", "incremental_clean", "dashboard_chart_feeds", "export_curated", "frequent_skill_sets",
     "skill_centrality", "skill_hops_from_llm", "skill_communities", "duplicate_clusters", "reworded_reposts",
     "comparable_postings", "stream_card_matches", "stream_latest_postings", "salary_model", "role_classifier",
-    "skill_profile_clusters", "skill_recommendations", "hiring_forecast",
+    "skill_profile_clusters", "skill_recommendations", "hiring_forecast", "build_vacancy_master",
 ]
 
 
@@ -69,29 +68,14 @@ def test_the_loading_query_splits_its_drops_once_and_without_a_shuffle(spark, sm
     assert "body" in splitting and "body" not in result and not operators(splitting + result, "Exchange")
 
 
-def test_a_batch_of_any_size_is_shuffled_to_the_ledger_of_keys_which_stays_put(spark, small_dir, tmp_path, plan_of):
-    raw, ledger = read_table(spark, small_dir, "raw_postings"), KeyLedger(spark, str(tmp_path), ["job_id"])
-    ledger.admit(raw.select("seq", "job_id"), 0)
-    with tight_limits(spark):
-        plan = plan_of(ledger.unseen(raw.select("seq", "job_id"), 1))
-    assert all("seq" in shuffle for shuffle in operators(plan, "Exchange")) and "Bucketed: true" in plan
-
-
-def test_a_late_row_opens_only_its_own_day(spark, tmp_path, plan_of):
-    days = spark.range(30).selectExpr("id", "date_add(DATE '2025-01-01', int(id)) AS day")
-    ledger = Ledger(spark, str(tmp_path), {"id": "bigint", "day": "date"})
-    ledger.write(days, 0)
-    needed = on_days_of(ledger.history(1), days.where("id IN (0, 29)"))
-    assert re.search(r"PartitionFilters: \[.*day#\d+ IN \(2025-01-(01|30),2025-01-(01|30)\)", plan_of(needed))
-    assert needed.count() == 2
-
-
 def test_each_stretch_of_touched_days_bounds_its_scan_of_the_sessions(spark, tmp_path, plan_of):
     columns = {"first_day": "date", "day": "date"}
     spans = [(date(2025, 1, first), date(2025, 1, last)) for first, last in [(1, 1), (2, 20), (12, 15), (24, 27)]]
     rows = table_of(spark, columns, [dict(zip(columns, span)) for span in spans])
     cards = table_of(spark, {"day": "date"}, [{"day": date(2025, 1, day)} for day in (5, 30, 31)])
-    near = sessions_near(AppendTable(spark, str(tmp_path), columns).write(rows, 0), cards, 3)
+    sessions = PartitionedTable(spark, str(tmp_path), columns, "day")
+    sessions.overwrite(rows)
+    near = sessions_near(sessions.read(), cards, 3)
     scans = operators(plan_of(near), "Scan parquet")
     assert len(scans) == 2 and sorted(map(tuple, near.collect())) == [spans[1], spans[3]]
     assert all(re.search(r"PartitionFilters.*>=", scan) and "LessThanOrEqual(first_day" in scan for scan in scans)

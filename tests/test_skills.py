@@ -8,7 +8,7 @@ import pytest
 from jobloom.rules import AI_SKILLS
 from jobloom.skills import queries
 from jobloom.skills.communities import skill_communities
-from jobloom.skills.spellings import mentioned_skills
+from jobloom.skills.spellings import mentions
 from jobloom.skills.walks import skill_centrality
 from jobloom.sources.tables import small_table
 from tests import brute_force
@@ -154,5 +154,7 @@ def test_mentions_respect_word_boundaries(spark):
         "google  cloud": {"cloud"},
         "\N{MATHEMATICAL BOLD SMALL A}cloud écloud cloud\N{ARABIC-INDIC DIGIT THREE} _gcp_": {"gcp"},
     }
-    found = values(mentioned_skills(small_table(spark, zip(cases), "text string"), "text", rules), "text", "phrase")
+    spelt = [(phrase.lower(), skill) for rule, skill in rules.items() if skill for phrase in (rule, skill)]
+    phrases = small_table(spark, spelt, "phrase string, skill string")
+    found = values(mentions(small_table(spark, zip(cases), "text string"), "text", phrases), "text", "phrase")
     assert set(found) == {(text, phrase) for text, phrases in cases.items() for phrase in phrases}
