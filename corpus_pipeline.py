@@ -15,7 +15,7 @@ from jobloom.llm.secret_scan import redact_secrets
 from jobloom.llm.simhash import drop_near_duplicates
 from jobloom.llm.tokenizer import ByteLevelBpe
 from jobloom.llm.toxicity import drop_toxic, train_toxicity
-from jobloom.sources.workspace import stage
+from jobloom.sources.workspace import discard, stage
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to shared storage and reread."""
-    docs = read_documents(spark, sf_dir)
+    docs = given = read_documents(spark, sf_dir)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        previous, docs = docs, stage(apply(spark, docs, sf_dir))
+        if previous is not given:
+            discard(previous)
     return docs
