@@ -74,6 +74,17 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def packed_lists(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of numbers as one binary each, which Spark stores and moves far faster than an array."""
+    return binary_array(numbers.view(np.uint8), offsets * numbers.itemsize)
+
+
+def unpacked_lists(lists: pa.Array, kind: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of ``packed_lists`` and the size of each list."""
+    data, offsets = raw_bytes(lists)
+    return data.view(kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 

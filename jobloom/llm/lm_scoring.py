@@ -3,52 +3,82 @@
 Each token is hidden in turn and predicted from both sides by a window network; the conditional log-probabilities add
 up to the document's score. Tokens are lower-case runs of letters and digits, and runs of other visible characters.
 
-The model is made from all documents. Tokens are counted exactly. Then, in each epoch, every task trains a copy of the
-network on a share of masked positions in all of its texts, and Spark averages the copies. The shares are disjoint and
-add up to all positions.
+The model is made from all documents. Tokens are counted exactly and the texts are stored as two-byte symbols. A hash
+then deals the documents into rounds of shards. A task trains a copy of the network on every position of one shard, and
+Spark averages the copies after each round. Rounds grow in the number and the length of their shards, so there are few
+of them and a larger corpus gives more steps. None of this depends on the input's partitions or the cluster's size.
 
 A rare token is predicted in two steps, as in a class-based model: the network gives the probability of its class, and
-the token gets the part of it that its own count has of the class's. Those counts stay in a table of any size.
+the token gets the part of it that its own count has of the class's. Those counts stay in a table of any size,
+whose head is looked up within the tasks and whose tail is joined.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import (
     BATCH_BYTES,
-    binary_array,
     expand_texts,
     list_array,
-    offsets_of,
+    owners_of,
+    packed_lists,
     per_text,
-    ranges,
-    raw_bytes,
-    slices,
     struct_array,
+    unpacked_lists,
 )
+from jobloom.llm.averaging import mean_over_partitions, packed, unpacked
 from jobloom.llm.corpus import whole_text, with_row_numbers
-from jobloom.llm.window_network import Trainer, Tree, Weights, huffman_tree, initial_weights, log_probabilities
-from jobloom.llm.words import TERMS_AND_MARKS, count_words, mix, positions_in, split_folded
-from jobloom.operators.joins import join_lookup
-from jobloom.sources.workspace import measure, stage
+from jobloom.llm.window_network import Tree, Weights, huffman_tree, initial_weights, learn, log_probabilities
+from jobloom.llm.words import TERMS_AND_MARKS, count_words, positions_in, split_folded
+from jobloom.operators.joins import hot_keys, with_shards
+from jobloom.sources.workspace import discard, short_lived_shuffles, stage
+
+_SYMBOL = np.dtype(np.uint16)
+# The examples per step in the first round, which is short, and in all later ones.
+_FIRST_BATCH, _LATER_BATCH = 2048, 16_384
+_SCORING_BATCH = 16_384
+_SHUFFLED_TOKENS = 1 << 18
+
+
+@dataclass(frozen=True)
+class ModelOptions:
+    """The size of the network and of its training. The table of counts grows with the vocabulary regardless.
+
+    The ``own_symbols`` commonest tokens are a symbol each, ties going to the smaller hash; all others share
+    ``shared_symbols``. The network sees ``reach`` tokens on each side through a hidden layer of size ``width``. An
+    epoch learns from every position once, and its first round has one shard of ``shard_tokens``. At most
+    ``listed_counts`` counts of rare tokens are sent to the tasks, which affects only the cost.
+    """
+
+    own_symbols: int = 16_000
+    shared_symbols: int = 256
+    reach: int = 2
+    width: int = 16
+    epochs: int = 1
+    shard_tokens: int = 1 << 18
+    listed_counts: int = 1 << 19
 
-_TRAINING_BATCH = 1024
-_SCORING_BATCH = 2048
-_WEIGHTS_PER_SHARD = 4096
+    def __post_init__(self):
+        if self.own_symbols + self.shared_symbols > np.iinfo(_SYMBOL).max:
+            raise ValueError(f"there can be at most {np.iinfo(_SYMBOL).max} symbols")
 
 
 class MaskedModel(NamedTuple):
     """A trained network with its vocabulary.
 
-    Each of the hashed ``tokens`` is a symbol. All other tokens share further symbols by hash, and ``rare_counts`` has
-    the ``count`` of each such ``word``. ``log_shares`` says how much of a symbol's probability one token gets: all of
-    it, or so much for each of its occurrences in the corpus. An unseen token counts as one occurrence.
+    Each of the hashed ``tokens`` is a symbol. All other tokens share further symbols by hash; the commonest of these
+    are ``listed`` with their counts, and ``rare_counts`` has the ``count`` of every further ``word``. ``log_shares``
+    says how much of a symbol's probability one token gets: all of it, or so much for each of its occurrences in the
+    corpus. An unseen token counts as one occurrence.
     """
 
     tokens: np.ndarray
@@ -56,156 +86,212 @@ class MaskedModel(NamedTuple):
     tree: Tree
     weights: Weights
     reach: int
+    listed: pd.Series
     rare_counts: DataFrame
 
 
-def train_masked_model(
-    docs: DataFrame,
-    *,
-    own_symbols: int = 16_000,
-    shared_symbols: int = 256,
-    reach: int = 2,
-    width: int = 16,
-    epochs: int = 2,
-    mask_rate: float | None = None,
-) -> MaskedModel:
+def train_masked_model(docs: DataFrame, options: ModelOptions = ModelOptions()) -> MaskedModel:
     """Count the tokens of all texts and train the network on all of them; repeated rows weigh as often as they occur.
 
-    The network sees ``reach`` tokens on each side through embeddings and a hidden layer of size ``width``. Each epoch
-    hides another ``mask_rate`` of all positions: by default one in ``epochs``, so that every position is learnt from
-    exactly once. The parameters fix the size of the network, while the table of counts grows with the vocabulary.
     Without any token, the model is uniform.
     """
-    texts = docs.select(whole_text())
-    partial_counts = expand_texts(texts, _token_counts, "word bigint, count bigint", BATCH_BYTES)
+    model, encoded = _trained(docs, options)
+    discard(encoded)
+    return model
+
+
+def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity``, with every token predicted.
+
+    ``log_likelihood`` is the sum of the tokens' conditional natural log-probabilities. ``perplexity`` is e to minus
+    their mean: the lower, the more the text is like the corpus. A null or blank text has 0, 0.0 and null.
+    """
+    return _scored(model, _encoded(docs, model))
+
+
+def score_corpus(docs: DataFrame, options: ModelOptions = ModelOptions()) -> DataFrame:
+    """``score_documents`` under a model of these very documents, which are then encoded only once."""
+    return _scored(*_trained(docs, options))
+
+
+def _trained(docs: DataFrame, options: ModelOptions) -> tuple[MaskedModel, DataFrame]:
+    with short_lived_shuffles(docs.sparkSession):
+        model = _counted(docs, options)
+        encoded = _encoded(docs, model)
+        state = packed(*model.weights, *(np.ones(len(part)) for part in model.weights))
+        batch_size = _FIRST_BATCH
+        for epoch in range(options.epochs):
+            for shards in _rounds(encoded, options.shard_tokens, epoch):
+                state += mean_over_partitions(shards, partial(_train_shard, _for_tasks(model), state, batch_size))
+                batch_size = _LATER_BATCH
+    return model._replace(weights=_weights_and_energies(state, model)[0]), encoded
+
+
+def _counted(docs: DataFrame, options: ModelOptions) -> MaskedModel:
+    """The untrained model, which predicts every token by its share of the corpus."""
+    partial_counts = expand_texts(docs.select(whole_text()), _token_counts, "word bigint, count bigint", BATCH_BYTES)
     counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    own = stage(counts.orderBy(F.desc("count"), "word").limit(own_symbols))
+    own = stage(counts.orderBy(F.desc("count"), "word").limit(options.own_symbols))
     rare = counts.join(F.broadcast(own), "word", "left_anti")
     # Every shared symbol holds one more token with one occurrence, which stands for the unseen ones.
-    occurrences = np.ones(shared_symbols)
-    for symbol, total in rare.groupBy(F.pmod("word", F.lit(shared_symbols))).agg(F.sum("count")).collect():
+    occurrences = np.ones(options.shared_symbols)
+    for symbol, total in rare.groupBy(F.pmod("word", F.lit(len(occurrences)))).agg(F.sum("count")).collect():
         occurrences[symbol] += total
 
     ranked = own.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    tokens = ranked["word"].to_numpy()
-    log_shares = np.append(np.zeros(len(tokens)), -np.log(occurrences))
+    log_shares = np.append(np.zeros(len(ranked)), -np.log(occurrences))
     tree = huffman_tree(np.append(ranked["count"].to_numpy(), occurrences))
-    model = MaskedModel(tokens, log_shares, tree, initial_weights(len(log_shares), reach, width), reach, rare)
-    for epoch in range(epochs):
-        model = _trained_once(texts, model, 1 / epochs if mask_rate is None else mask_rate, epoch)
-    return model
+    weights = initial_weights(len(log_shares), options.reach, options.width)
+    listed, unlisted = _head_and_tail(rare.where("count > 1"), options.listed_counts)
+    return MaskedModel(ranked["word"].to_numpy(), log_shares, tree, weights, options.reach, listed, unlisted)
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity``, with every token predicted.
+def _head_and_tail(counts: DataFrame, most_words: int) -> tuple[pd.Series, DataFrame]:
+    """Split word counts at the least count that at most so many words reach. Different counts are few."""
+    reaching = F.sum("words").over(Window.orderBy(F.desc("count")))
+    levels = counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("reaching", reaching)
+    least = levels.where(F.col("reaching") <= most_words).agg(F.min("count")).first()[0] or math.inf
+    head = counts.where(F.col("count") >= least).toArrow()
+    return pd.Series(head["count"].to_numpy(), head["word"].to_numpy()), counts.where(F.col("count") < least)
 
-    ``log_likelihood`` is the sum of the tokens' conditional natural log-probabilities. ``perplexity`` is e to minus
-    their mean: the lower, the more the text is like the corpus. A null or blank text has 0, 0.0 and null.
+
+def _encoded(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Store each row's ``symbols``, the log-counts of its ``listed`` tokens, its ``rare`` ones, and a ``key``."""
+    encode = per_text(
+        partial(_encode, tokens=model.tokens, n_symbols=len(model.log_shares), listed=model.listed),
+        "n_tokens bigint, symbols binary, listed double, rare binary",
+    )
+    rows = docs.select("doc_id", F.xxhash64("doc_id", whole_text()).alias("key"), encode(whole_text()).alias("code"))
+    return with_row_numbers(rows.select("doc_id", "key", "code.*"))
+
+
+def _rounds(encoded: DataFrame, shard_tokens: int, epoch: int) -> Iterator[DataFrame]:
+    """Each round's symbols with a partition per shard. The next round has four times the shards, twice as long.
+
+    Documents are hashed onto a line as long as the corpus, of which each round takes a stretch. Mass repeats of one
+    row would all land on one point, so these are told apart by their row numbers.
     """
-    schema = "n_tokens bigint, log_likelihood double, rare array<struct<word: bigint, times: int>>"
-    score = per_text(partial(_scores, model=_for_tasks(model)), schema)
-    rows = with_row_numbers(docs.select("doc_id", score(whole_text()).alias("score")).select("doc_id", "score.*"))
-    # So far every rare token is scored as if the corpus had it once; only a higher count adds anything.
-    repeated = measure(model.rare_counts.where("count > 1"), stage)
-    counted = join_lookup(rows.select("row_no", F.inline("rare")), repeated, ["word"], key_counts=repeated.rows)
-    gains = counted.groupBy("row_no").agg(F.sum(F.col("times") * F.log("count")).alias("gain"))
-    total = (F.col("log_likelihood") + F.zeroifnull("gain")).alias("log_likelihood")
-    scored = rows.join(gains, "row_no", "left").select("doc_id", "n_tokens", total)
+    total, key = encoded.agg(F.sum("n_tokens")).first()[0] or 0, F.col("key")
+    if (repeated := hot_keys(encoded, ["key"])) is not None:
+        encoded = with_shards(encoded, ["key"], repeated)
+        key = F.when(F.col("_shards") > 1, F.col("row_no")).otherwise(key)
+    placed = encoded.withColumn("place", F.pmod(F.xxhash64(key, F.lit(epoch)), F.lit(total)))
+    start, most_shards = 0, 1
+    while start < total:
+        end = min(start + most_shards * shard_tokens, total)
+        shards = math.ceil((end - start) / shard_tokens)
+        dealt = placed.where(F.col("place").between(start, end - 1))
+        dealt = dealt.repartitionById(shards, (F.col("place") % shards).cast("int"))
+        yield dealt.sortWithinPartitions("place", "key").select("symbols")
+        start, most_shards, shard_tokens = end, 4 * most_shards, 2 * shard_tokens
+
+
+def _scored(model: MaskedModel, encoded: DataFrame) -> DataFrame:
+    """Score the encoded rows into a stored table, and free them."""
+    predict = per_text(partial(_log_likelihoods, model=_for_tasks(model)), "double")
+    predicted = encoded.select("row_no", "doc_id", "n_tokens", "listed", predict("symbols").alias("predicted"))
+    # The network scores a rare token as if the corpus had it once; the logarithm of its count has to be added. Each
+    # batch of rows asks once per word, so no word is a hot key.
+    rare = encoded.select("row_no", "rare")
+    asked = expand_texts(rare, _rows_by_word, "word bigint, rows array<bigint>", BATCH_BYTES)
+    counted = asked.join(model.rare_counts.hint("merge"), "word")
+    gains = counted.select(F.explode("rows").alias("row_no"), F.log("count").alias("gain"))
+    gains = gains.groupBy("row_no").agg(F.sum("gain").alias("gain"))
+    total = (F.col("predicted") + F.col("listed") + F.zeroifnull("gain")).alias("log_likelihood")
+    with short_lived_shuffles(encoded.sparkSession):
+        scored = stage(predicted.join(gains, "row_no", "left").select("doc_id", "n_tokens", total))
+    discard(encoded)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def _for_tasks(model: MaskedModel) -> MaskedModel:
-    """The model without its table, which is joined and never sent to a task."""
-    return model._replace(rare_counts=None)
+    """The model without its counts, which the network does not need."""
+    return model._replace(listed=None, rare_counts=None)
 
 
-def _trained_once(texts: DataFrame, model: MaskedModel, mask_rate: float, epoch: int) -> MaskedModel:
-    """Move the weights by the mean of the tasks' changes, each weighted by its number of examples."""
-    schema = "shard bigint, examples bigint, change binary"
-    changes = texts.mapInArrow(partial(_train_task, model=_for_tasks(model), mask_rate=mask_rate, epoch=epoch), schema)
-    mean = changes.groupBy("shard").applyInArrow(_mean_change, "shard bigint, change binary").toArrow()
-    if not len(mean):
-        return model
-    change = raw_bytes(mean.sort_by("shard")["change"].combine_chunks())[0].view(np.float32)
-    return model._replace(weights=model.weights.moved_by(change))
+def _weights_and_energies(state: np.ndarray, model: MaskedModel) -> tuple[Weights, list[np.ndarray]]:
+    shapes = [part.shape for part in model.weights]
+    parts = unpacked(state, shapes + [shape[:1] for shape in shapes])
+    return Weights(*parts[: len(shapes)]), parts[len(shapes) :]
 
 
 def _token_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
     return count_words(batch["text"], lambda texts: split_folded(texts, TERMS_AND_MARKS).hashes().view(np.int64))
 
 
-def _laid_out(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, ...]:
-    """The texts' symbols in one line with padding around each text, and every token's place, text and hash."""
+def _encode(texts: pa.Array, tokens: np.ndarray, n_symbols: int, listed: pd.Series) -> pa.Array:
     words = split_folded(texts, TERMS_AND_MARKS)
-    hashes, owners = words.hashes().view(np.int64), words.owners()
-    symbols, own, padding = positions_in(hashes, model.tokens), len(model.tokens), len(model.log_shares)
-    places = np.arange(len(hashes)) + model.reach * (owners + 1)
-    line = np.full(len(hashes) + model.reach * (len(texts) + 1), padding)
-    line[places] = np.where(symbols < 0, own + hashes % (padding - own), symbols)
-    return line, places, owners, hashes
+    hashes = words.hashes().view(np.int64)
+    positions = positions_in(hashes, tokens)
+    sharing, symbols = np.flatnonzero(positions < 0), positions.astype(_SYMBOL)
+    symbols[sharing] = len(tokens) + hashes[sharing] % (n_symbols - len(tokens))
+    entries = listed.index.get_indexer(hashes[sharing])
+    log_counts, rare = np.log(listed.to_numpy()[entries[entries >= 0]]), sharing[entries < 0]
+    return struct_array(
+        n_tokens=words.counts(),
+        symbols=packed_lists(symbols, words.offsets),
+        listed=np.bincount(words.owners()[sharing[entries >= 0]], log_counts, len(texts)).astype(float),
+        rare=packed_lists(hashes[rare], np.searchsorted(rare, words.offsets)),
+    )
+
+
+def _laid_out(symbols: np.ndarray, sizes: np.ndarray, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols in one line with padding around each text, and their places in it."""
+    places = np.arange(len(symbols)) + model.reach * (owners_of(sizes) + 1)
+    line = np.full(places.max(initial=0) + model.reach + 1, len(model.log_shares), _SYMBOL)
+    line[places] = symbols
+    return line, places
 
 
 def _examples(line: np.ndarray, places: np.ndarray, reach: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of neighbours and of the symbols that they surround."""
-    around = np.delete(np.arange(-reach, reach + 1), reach)
+    around = np.delete(np.arange(-reach, reach + 1), reach)[:, None]
     for start in range(0, len(places), size):
         batch = places[start : start + size]
-        yield line[batch[:, None] + around], line[batch]
-
-
-def _is_masked(owners: np.ndarray, hashes: np.ndarray, mask_rate: float, epoch: int) -> np.ndarray:
-    """Which tokens an epoch hides. A token's turn depends on its text alone, however the rows are dealt to tasks."""
-    draws = mix(hashes + ranges(0, np.bincount(owners))) >> np.uint64(32)
-    return ((draws + 0.5) / 2**32 - epoch * mask_rate) % 1 < mask_rate
-
-
-def _train_task(
-    batches: Iterator[pa.RecordBatch], model: MaskedModel, mask_rate: float, epoch: int
-) -> Iterator[pa.RecordBatch]:
-    trainer, random, examples = Trainer(model.weights, model.tree), np.random.default_rng(epoch), 0
-    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-        line, places, owners, hashes = _laid_out(texts, model)
-        masked = random.permutation(places[_is_masked(owners, hashes, mask_rate, epoch)])
-        examples += len(masked)
-        for contexts, targets in _examples(line, masked, model.reach, _TRAINING_BATCH):
-            trainer.step(contexts, targets)
-    if examples:
-        change = trainer.weights.flat() - model.weights.flat()
-        cuts = np.append(np.arange(0, len(change), _WEIGHTS_PER_SHARD), len(change))
-        shards = binary_array(change.view(np.uint8), change.itemsize * cuts)
-        numbers = np.arange(len(shards))
-        yield pa.record_batch({"shard": numbers, "examples": np.full_like(numbers, examples), "change": shards})
-
-
-def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average one shard of the weights as its rows stream by, so the number of tasks does not matter."""
-    total, examples = 0.0, 0
-    for batch in batches:
-        changes = raw_bytes(batch["change"])[0].view(np.float32).reshape(len(batch), -1)
-        total += batch["examples"].to_numpy() @ changes
-        examples += batch["examples"].to_numpy().sum()
-    yield pa.record_batch({"shard": batch["shard"][:1], "change": [np.float32(total / examples).tobytes()]})
-
-
-def _scores(texts: pa.Array, model: MaskedModel) -> pa.Array:
-    line, places, owners, hashes = _laid_out(texts, model)
+        yield line.take(batch + around), line.take(batch)
+
+
+def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The texts in groups whose positions are shuffled together, cut the same way however they arrive."""
+    pool, size = [], 0
+    for text in (text for batch in batches for text in batch["symbols"].to_pylist()):
+        pool.append(text)
+        size += len(text) // _SYMBOL.itemsize
+        if size >= _SHUFFLED_TOKENS:
+            yield pa.array(pool, pa.binary())
+            pool, size = [], 0
+    yield pa.array(pool, pa.binary())
+
+
+def _train_shard(
+    model: MaskedModel, state: np.ndarray, batch_size: int, batches: Iterator[pa.RecordBatch]
+) -> tuple[int, np.ndarray]:
+    """The number of positions in a shard, and how learning from them changes the weights and their energies."""
+    own_state = state.copy()
+    weights, energies = _weights_and_energies(own_state, model)
+    random, examples = np.random.default_rng(0), 0
+    for texts in _pools(batches):
+        line, places = _laid_out(*unpacked_lists(texts, _SYMBOL), model)
+        examples += len(places)
+        for contexts, targets in _examples(line, random.permutation(places), model.reach, batch_size):
+            learn(weights, energies, model.tree, contexts, targets)
+    return examples, own_state - state
+
+
+def _log_likelihoods(texts: pa.Array, model: MaskedModel) -> pa.Array:
+    symbols, sizes = unpacked_lists(texts, _SYMBOL)
     predicted = [
         log_probabilities(model.weights, model.tree, contexts, targets)
-        for contexts, targets in _examples(line, places, model.reach, _SCORING_BATCH)
+        for contexts, targets in _examples(*_laid_out(symbols, sizes, model), model.reach, _SCORING_BATCH)
     ]
-    per_token = np.concatenate([[], *predicted]) + model.log_shares[line[places]]
-    rare = line[places] >= len(model.tokens)
-    return struct_array(
-        n_tokens=np.bincount(owners, minlength=len(texts)),
-        log_likelihood=np.bincount(owners, per_token, len(texts)).astype(float),
-        rare=_tallies(owners[rare], hashes[rare], len(texts)),
-    )
+    per_token = np.concatenate([[], *predicted]) + model.log_shares.take(symbols)
+    return pa.array(np.bincount(owners_of(sizes), per_token, len(texts)), pa.float64())
 
 
-def _tallies(owners: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
-    """For each text, its distinct hashes as ``word``, and how many ``times`` it has them."""
-    words, numbers = np.unique(hashes, return_inverse=True)
-    pairs, times = np.unique(owners * len(words) + numbers, return_counts=True)
-    texts, numbers = np.divmod(pairs, len(words))
-    tallies = struct_array(word=words[numbers], times=times.astype(np.int32))
-    return list_array(tallies, offsets_of(np.bincount(texts, minlength=n_texts)))
+def _rows_by_word(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each rare ``word`` of the batch with the row number of each of its occurrences."""
+    hashes, sizes = unpacked_lists(batch["rare"], np.int64)
+    order = np.argsort(hashes, kind="stable")
+    words, firsts = np.unique(hashes[order], return_index=True)
+    rows = list_array(batch["row_no"].to_numpy().repeat(sizes)[order], np.append(firsts, len(order)))
+    return pa.record_batch({"word": words, "rows": rows})

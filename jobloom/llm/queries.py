@@ -10,7 +10,7 @@ from jobloom.llm.bpe import decode, encode
 from jobloom.llm.corpus import in_fold, read_documents, read_labels, single_spaced
 from jobloom.llm.exact_dedup import exact_duplicates
 from jobloom.llm.language_id import identify_languages, learn_languages
-from jobloom.llm.lm_scoring import score_documents, train_masked_model
+from jobloom.llm.lm_scoring import score_corpus
 from jobloom.llm.packing import cut_pieces, place_pieces
 from jobloom.llm.quality import judge_quality
 from jobloom.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
@@ -39,8 +39,7 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document is to a masked language model that was trained on the whole corpus."""
-    docs = read_documents(spark, data_dir)
-    return score_documents(docs, train_masked_model(docs))
+    return score_corpus(read_documents(spark, data_dir))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,138 +1,205 @@
 """A small network that predicts a masked symbol from the symbols on both sides of it.
 
-The neighbours' embeddings, each in the slot of its position, pass through one hidden layer. The output is a
-hierarchical softmax (Morin and Bengio, 2005): a symbol is a path in the Huffman tree of the corpus counts, and every
-fork has a logistic unit. Probabilities sum to one, yet a prediction costs about ten forks and not a whole vocabulary.
+Each neighbour adds the embedding that it has in its slot to one hidden layer. The output is a hierarchical softmax
+(Morin and Bengio, 2005): a symbol is a path in the Huffman tree of the corpus counts, and every fork has a logistic
+unit. Probabilities sum to one, yet a prediction costs about ten forks and not a whole vocabulary.
+
+A batch is sorted by its targets' leaves, so the examples that pass one fork stand together. Those that take the same
+way through the *trunk*, the levels nearest the root, share one matrix product. The rest is climbed a level at a time.
 """
 
 import heapq
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from jobloom.llm.arrays import offsets_of, ranges
+from jobloom.llm.arrays import offsets_of
 
 _LEARNING_RATE = 0.2
+_TRUNK_LEVELS = 8
 
 
 class Tree(NamedTuple):
-    """Each symbol's path as ``forks`` and ``turns`` of plus or minus one, and each fork's log-odds of a plus."""
+    """Nodes numbered level by level from the deepest on. Fork ``f`` chooses between the nodes ``2f`` and ``2f + 1``.
+
+    ``leaves`` has the node of each symbol, ``forks`` that of each fork, and ``log_odds`` each fork's bias to the odd.
+    ``level_ends`` are those of the levels below the trunk. ``ways`` has each symbol's way through the trunk, which is a
+    row of ``trunk_forks`` and of ``trunk_turns``: minus one to the even node, one to the odd, and zero beyond a leaf.
+    """
 
-    offsets: np.ndarray
+    leaves: np.ndarray
     forks: np.ndarray
-    turns: np.ndarray
     log_odds: np.ndarray
+    level_ends: np.ndarray
+    ways: np.ndarray
+    trunk_forks: np.ndarray
+    trunk_turns: np.ndarray
 
 
 class Weights(NamedTuple):
-    """The last row of ``embeddings`` stands for the space beyond a text's ends, and that of ``hidden`` is a bias."""
+    """``embeddings`` has a block of rows per slot: one for each symbol, and one for the space beyond a text's ends."""
 
     embeddings: np.ndarray
-    hidden: np.ndarray
     forks: np.ndarray
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([part.ravel() for part in self])
 
-    def moved_by(self, change: np.ndarray) -> "Weights":
-        parts = np.split(self.flat() + change.astype(np.float32), np.cumsum([part.size for part in self])[:-1])
-        return Weights(*(new.reshape(old.shape) for new, old in zip(parts, self)))
+class _Steps(NamedTuple):
+    """Forks that examples pass, with their weights, the turn taken at each, and the network's log-odds of the odd."""
 
-
-class _Pass(NamedTuple):
-    inputs: np.ndarray
-    hidden: np.ndarray
-    depths: np.ndarray
     forks: np.ndarray
-    turns: np.ndarray
-    margins: np.ndarray
     fork_weights: np.ndarray
-    fork_inputs: np.ndarray
+    turns: np.ndarray
+    log_odds: np.ndarray
 
 
 def huffman_tree(counts: np.ndarray) -> Tree:
-    """The tree of two or more symbols with positive counts."""
-    heap = [(count, symbol, [symbol]) for symbol, count in enumerate(counts.tolist())]
-    heapq.heapify(heap)
-    paths, log_odds = [[] for _ in counts], []
-    while len(heap) > 1:
-        (plus, first, plus_symbols), (minus, _, minus_symbols) = heapq.heappop(heap), heapq.heappop(heap)
-        for symbols, turn in ((plus_symbols, 1), (minus_symbols, -1)):
-            step = (len(log_odds), turn)
-            for symbol in symbols:
-                paths[symbol].append(step)
-        log_odds.append(np.log(plus / minus))
-        heapq.heappush(heap, (plus + minus, first, plus_symbols + minus_symbols))
-    forks, turns = np.array([step for path in paths for step in path], np.int32).T
-    return Tree(offsets_of([len(path) for path in paths]), forks.copy(), turns.astype(np.int8), np.float32(log_odds))
+    """The tree of two or more symbols with positive counts. On each level, forks come before leaves."""
+    depths, leaves = _huffman_depths(counts), np.zeros(len(counts), np.intp)
+    forks, level_ends, log_odds, fork_counts = [], [0], [], np.zeros(0)
+    for depth in range(depths.max(), 0, -1):
+        symbols = np.flatnonzero(depths == depth)
+        leaves[symbols] = level_ends[-1] + len(fork_counts) + np.arange(len(symbols))
+        level = np.append(fork_counts, counts[symbols])
+        level_ends.append(level_ends[-1] + len(level))
+        fork_counts = level[0::2] + level[1::2]
+        forks.append(level_ends[-1] + np.arange(len(fork_counts)))
+        log_odds.append(np.log(level[1::2] / level[0::2]))
+    forks, below_trunk = np.concatenate(forks), np.array(level_ends[1:-_TRUNK_LEVELS], np.intp)
+    return Tree(leaves, forks, np.float32(np.concatenate(log_odds)), below_trunk, *_trunk(leaves, forks, below_trunk))
 
 
 def initial_weights(symbols: int, reach: int, width: int) -> Weights:
     """Weights with which the network predicts every symbol by its corpus frequency alone."""
-    random = np.random.default_rng(0)
-    inputs = 2 * reach * width
-    return Weights(
-        random.normal(0, 0.1, (symbols + 1, width)).astype(np.float32),
-        random.normal(0, inputs**-0.5, (inputs + 1, width)).astype(np.float32),
-        np.zeros((symbols - 1, width), np.float32),
-    )
+    embeddings = np.random.default_rng(0).normal(0, 0.05, (2 * reach * (symbols + 1), width))
+    return Weights(embeddings.astype(np.float32), np.zeros((symbols - 1, width), np.float32))
 
 
 def log_probabilities(weights: Weights, tree: Tree, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each target's probability, given its row of neighbours."""
-    run = _forward(weights, tree, contexts, targets)
-    losses = np.log(1 + np.exp(-np.abs(run.margins))) - np.minimum(run.margins, 0)
-    return -np.add.reduceat(losses, offsets_of(run.depths)[:-1])
-
-
-class Trainer:
-    """Raises the log-probabilities of batches by AdaGrad, with one step size per row of weights."""
-
-    def __init__(self, weights: Weights, tree: Tree):
-        self.weights = Weights(*(part.copy() for part in weights))
-        self._tree = tree
-        self._energies = [np.ones(len(part), np.float32) for part in weights]
-
-    def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        weights = self.weights
-        run = _forward(weights, self._tree, contexts, targets)
-        errors = (run.turns * (1 - np.tanh(run.margins / 2)) / 2)[:, None]
-        run.fork_weights[:] *= errors
-        run.fork_inputs[:] *= errors
-        at_hidden = np.add.reduceat(_paired(run.fork_weights), offsets_of(run.depths)[:-1]).view(np.float32)
-        at_hidden *= 1 - run.hidden**2
-        at_inputs = (at_hidden @ weights.hidden[:-1].T).reshape(contexts.size, -1)
-        slopes = (
-            _sum_by_row(contexts.ravel(), at_inputs),
-            (np.arange(len(weights.hidden)), np.vstack((run.inputs.T @ at_hidden, at_hidden.sum(axis=0)))),
-            _sum_by_row(run.forks, run.fork_inputs),
-        )
-        for values, energy, (rows, slope) in zip(weights, self._energies, slopes):
-            energy[rows] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-            slope *= (_LEARNING_RATE / np.sqrt(energy[rows]))[:, None]
-            values[rows] = values.take(rows, axis=0) + slope
-
-
-def _forward(weights: Weights, tree: Tree, contexts: np.ndarray, targets: np.ndarray) -> _Pass:
-    inputs = weights.embeddings.take(contexts, axis=0).reshape(len(targets), len(weights.hidden) - 1)
-    hidden = np.tanh(inputs @ weights.hidden[:-1] + weights.hidden[-1])
-    starts = tree.offsets[targets]
-    depths = tree.offsets[targets + 1] - starts
-    steps = ranges(starts, depths)
-    forks, turns = tree.forks.take(steps).astype(np.intp), tree.turns.take(steps)
-    fork_weights, fork_inputs = weights.forks.take(forks, axis=0), np.repeat(hidden, depths, axis=0)
-    margins = turns * (np.einsum("ij,ij->i", fork_weights, fork_inputs) + tree.log_odds.take(forks))
-    return _Pass(inputs, hidden, depths, forks, turns, margins, fork_weights, fork_inputs)
-
-
-def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The natural logarithm of each target's probability, given its column of neighbours."""
+
+    def of_turns(steps: _Steps) -> np.ndarray:
+        margins = steps.turns * steps.log_odds
+        return np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+
+    order = _by_leaf(tree, targets)
+    hidden = _hidden_layer(weights, contexts.take(order, axis=1))
+    _, trunk = _through_trunk(weights, tree, hidden, targets)
+    sums = np.einsum("ij,ij->i", of_turns(trunk), np.abs(trunk.turns))
+    for level in _below_trunk(weights, tree, hidden, targets.take(order)):
+        sums[: len(level.forks)] += of_turns(level)
+    found = np.empty_like(sums)
+    found[order] = sums
+    return found
+
+
+def learn(weights: Weights, energies: list[np.ndarray], tree: Tree, contexts: np.ndarray, targets: np.ndarray) -> None:
+    """Raise the targets' probabilities by a step of AdaGrad, in place. Each row of weights has one energy."""
+    order = _by_leaf(tree, targets)
+    contexts = contexts.take(order, axis=1).astype(np.intp)
+    hidden = _hidden_layer(weights, contexts)
+
+    spans, trunk = _through_trunk(weights, tree, hidden, targets)
+    errors = (trunk.turns - np.tanh(trunk.log_odds / 2) * np.abs(trunk.turns)) / 2
+    at_hidden, at_trunk = np.empty_like(hidden), np.zeros_like(trunk.fork_weights)
+    for span, fork_weights, slopes in zip(spans, trunk.fork_weights, at_trunk):
+        errors[span].dot(fork_weights, at_hidden[span])
+        errors[span].T.dot(hidden[span], slopes)
+    at_forks = [_sum_by_row(trunk.forks.ravel(), _paired(at_trunk.reshape(trunk.forks.size, -1)).T)]
+
+    for level in _below_trunk(weights, tree, hidden, targets.take(order)):
+        errors = ((level.turns - np.tanh(level.log_odds / 2)) / 2)[:, None]
+        at_hidden[: len(errors)] += level.fork_weights * errors
+        firsts = np.flatnonzero(np.concatenate(([True], level.forks[1:] != level.forks[:-1])))
+        slopes = np.add.reduceat(_paired(hidden[: len(errors)] * errors), firsts)
+        at_forks.append((level.forks[firsts], slopes.view(np.float32)))
+
+    at_hidden *= 1 - hidden * hidden
+    columns, slot_rows = _paired(at_hidden).T.copy(), len(weights.embeddings) // len(contexts)
+    for slot, symbols in enumerate(contexts):
+        rows, slopes = _sum_by_row(symbols, columns)
+        _step(weights.embeddings, energies[0], slot * slot_rows + rows, slopes)
+    _step(weights.forks, energies[1], *map(np.concatenate, zip(*at_forks)))
+
+
+def _huffman_depths(counts: np.ndarray) -> np.ndarray:
+    heap, joined = [(count, node) for node, count in enumerate(counts.tolist())], []
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        (least, first), (next_least, second) = heapq.heappop(heap), heapq.heappop(heap)
+        heapq.heappush(heap, (least + next_least, len(counts) + len(joined)))
+        joined.append((first, second))
+    depths = [0] * (len(counts) + len(joined))
+    for parent, (first, second) in reversed(list(enumerate(joined, len(counts)))):
+        depths[first] = depths[second] = depths[parent] + 1
+    return np.array(depths[: len(counts)])
+
+
+def _trunk(leaves: np.ndarray, forks: np.ndarray, level_ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The last three fields of a tree, found by climbing from each node at which a symbol leaves the trunk."""
+    nodes = leaves.copy()
+    for end in level_ends:
+        nodes[nodes < end] = forks[nodes[nodes < end] >> 1]
+    nodes, ways = np.unique(nodes, return_inverse=True)
+    passed, turns = np.zeros((2, len(nodes), _TRUNK_LEVELS), np.intp)
+    for level in range(_TRUNK_LEVELS):
+        climbing = nodes != forks[-1]
+        passed[climbing, level], turns[climbing, level] = nodes[climbing] >> 1, 2 * (nodes[climbing] & 1) - 1
+        nodes[climbing] = forks[nodes[climbing] >> 1]
+    return ways, passed, np.float32(turns)
+
+
+def _by_leaf(tree: Tree, targets: np.ndarray) -> np.ndarray:
+    """The order of the targets' leaves. NumPy sorts narrow integers by radix."""
+    return np.argsort(tree.leaves.take(targets).astype(np.min_scalar_type(tree.forks[-1])), kind="stable")
+
+
+def _hidden_layer(weights: Weights, contexts: np.ndarray) -> np.ndarray:
+    hidden = np.zeros((contexts.shape[1], weights.forks.shape[1]), np.float32)
+    for embeddings, symbols in zip(np.split(weights.embeddings, len(contexts)), contexts):
+        hidden += embeddings.take(symbols, axis=0)
+    return np.tanh(hidden, out=hidden)
+
+
+def _through_trunk(weights: Weights, tree: Tree, hidden: np.ndarray, targets: np.ndarray) -> tuple[list[slice], _Steps]:
+    """The examples that take each way, and the steps: forks and weights by way, turns and log-odds by example."""
+    counts = np.bincount(tree.ways.take(targets), minlength=len(tree.trunk_forks))
+    spans = [slice(*ends) for ends in pairwise(offsets_of(counts).tolist())]
+    fork_weights = weights.forks.take(tree.trunk_forks, axis=0)
+    log_odds = np.empty((len(targets), _TRUNK_LEVELS), np.float32)
+    for span, columns in zip(spans, fork_weights.transpose(0, 2, 1)):
+        hidden[span].dot(columns, log_odds[span])
+    log_odds += tree.log_odds.take(tree.trunk_forks).repeat(counts, axis=0)
+    return spans, _Steps(tree.trunk_forks, fork_weights, tree.trunk_turns.repeat(counts, axis=0), log_odds)
+
+
+def _below_trunk(weights: Weights, tree: Tree, hidden: np.ndarray, targets: np.ndarray) -> Iterator[_Steps]:
+    """The steps on each level from the deepest up. They are those of the first examples, whose leaves lie so deep."""
+    nodes = tree.leaves.take(targets)
+    for count in filter(None, np.searchsorted(nodes, tree.level_ends).tolist()):
+        forks = nodes[:count] >> 1
+        fork_weights = weights.forks.take(forks, axis=0)
+        log_odds = np.einsum("ij,ij->i", fork_weights, hidden[:count]) + tree.log_odds.take(forks)
+        yield _Steps(forks, fork_weights, np.float32(nodes[:count] & 1) * 2 - 1, log_odds)
+        nodes[:count] = tree.forks.take(forks)
+
+
+def _step(values: np.ndarray, energy: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    energy[rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+    slopes *= (_LEARNING_RATE / np.sqrt(energy[rows]))[:, None]
+    values[rows] = values.take(rows, axis=0) + slopes
+
+
+def _sum_by_row(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows with the sums of their slopes, which are given as ``_paired`` columns."""
     numbers = np.bincount(rows)
     distinct = np.flatnonzero(numbers > 0)
     numbers[distinct] = np.arange(len(distinct))
-    places, totals = numbers.take(rows), np.zeros((len(distinct), slopes.shape[1]), np.float32)
-    for total, column in zip(_paired(totals).T, _paired(slopes).T):
+    places, totals = numbers.take(rows), np.zeros((len(columns), len(distinct)), columns.dtype)
+    for total, column in zip(totals, columns):
         np.add.at(total, places, column)
-    return distinct, totals
+    return distinct, totals.T.copy().view(np.float32)
 
 
 def _paired(values: np.ndarray) -> np.ndarray:

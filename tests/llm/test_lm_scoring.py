@@ -1,15 +1,18 @@
 import math
 import random
-from statistics import fmean
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from jobloom.llm import queries
-from jobloom.llm.lm_scoring import _TRAINING_BATCH, score_documents, train_masked_model
+from jobloom.llm import lm_scoring, queries
+from jobloom.llm.lm_scoring import _FIRST_BATCH, ModelOptions, score_corpus, score_documents, train_masked_model
 from jobloom.llm.window_network import log_probabilities
-from tests.llm.support import ODD_ROWS, documents, supplied_rows
-from tests.support import records, values
+from jobloom.llm.words import hash_strings
+from tests.llm.support import ODD_ROWS, documents, prose, supplied_rows
+from tests.support import settings, tight_limits, values
 
 
 def paired_text(seed):
@@ -17,9 +20,48 @@ def paired_text(seed):
     return " ".join(f"a{number} b{number}" for number in random.Random(seed).choices(range(10), k=200))
 
 
+def hashed(tokens):
+    return hash_strings(pa.array(tokens, pa.string())).view(np.int64).tolist()
+
+
+def token_by_token(model, counts, tokens):
+    """A text's pseudo-log-likelihood, with each token predicted alone and its path walked a fork at a time."""
+    weights, tree, own, padding = model.weights, model.tree, model.tokens.tolist(), len(model.log_shares)
+
+    def symbol(token):
+        return own.index(token) if token in own else len(own) + token % (padding - len(own))
+
+    line, total = [padding] * 2 + [symbol(token) for token in tokens] + [padding] * 2, 0.0
+    for place, token in enumerate(tokens, 2):
+        rows = [slot * (padding + 1) + line[place + step] for slot, step in enumerate((-2, -1, 1, 2))]
+        hidden, node = np.tanh(weights.embeddings[rows].sum(axis=0)), tree.leaves[line[place]]
+        while node != tree.forks[-1]:
+            odd = 1 / (1 + math.exp(-weights.forks[node // 2] @ hidden - tree.log_odds[node // 2]))
+            total, node = total + math.log(odd if node % 2 else 1 - odd), tree.forks[node // 2]
+        if token not in own:
+            classmates = sum(count for other, count in counts.items() if symbol(other) == line[place])
+            total += math.log(max(counts[token], 1) / (classmates + 1))
+    return total
+
+
+def corpus_perplexity(scores):
+    tokens, total = scores.agg(F.sum("n_tokens"), F.sum("log_likelihood")).first()
+    return math.exp(-total / tokens)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_masked_model(documents(spark, [paired_text(seed) for seed in range(600)]), mask_rate=0.5)
+    return train_masked_model(documents(spark, [paired_text(seed) for seed in range(600)]))
+
+
+def test_a_trained_model_scores_like_a_plain_loop(spark):
+    texts = [prose(seed, 150).replace(".", " .") for seed in range(305)]
+    options = ModelOptions(own_symbols=60, shared_symbols=4, shard_tokens=10_000, listed_counts=200)
+    trained = train_masked_model(documents(spark, texts[5:]), options)
+    counts = Counter(hashed(" ".join(texts[5:]).split()))
+    found = [row[2] for row in values(score_documents(documents(spark, texts[:8]), trained))]
+    assert np.abs(trained.weights.forks).max() > 0.1 and 0 < len(trained.listed) <= 200 < trained.rare_counts.count()
+    assert found == pytest.approx([token_by_token(trained, counts, hashed(text.split())) for text in texts[:8]], 1e-5)
 
 
 def test_held_out_tokens_are_predicted_from_both_sides(spark, model):
@@ -32,13 +74,13 @@ def test_held_out_tokens_are_predicted_from_both_sides(spark, model):
 
 def test_the_probabilities_of_all_symbols_add_up_to_one(model):
     symbols = np.arange(len(model.log_shares))
-    contexts = np.tile([3, 1, 4, len(symbols)], (len(symbols), 1))
+    contexts = np.tile([3, 1, 4, len(symbols)], (len(symbols), 1)).T
     assert np.exp(log_probabilities(model.weights, model.tree, contexts, symbols)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_an_untrained_model_gives_the_exact_corpus_frequencies(spark):
     docs = documents(spark, ["A a a b, b", "a c"])
-    untrained = train_masked_model(docs, own_symbols=2, shared_symbols=1, epochs=0)
+    untrained = train_masked_model(docs, ModelOptions(own_symbols=2, shared_symbols=1, epochs=0))
     # With an unseen token there are nine occurrences: a has four, b two, and the comma, c and the unseen one each.
     a, b, rare = (math.log(share) for share in (4 / 9, 2 / 9, 1 / 9))
     assert values(score_documents(docs, untrained), "doc_id", "n_tokens", "log_likelihood") == [
@@ -49,26 +91,43 @@ def test_an_untrained_model_gives_the_exact_corpus_frequencies(spark):
 
 def test_rare_tokens_keep_their_own_frequencies(spark, any_limits):
     docs = documents(spark, ["a " * 9 + "b " * 5, "c c d"])
-    untrained = train_masked_model(docs, own_symbols=1, shared_symbols=1, epochs=0)
+    untrained = train_masked_model(docs, ModelOptions(own_symbols=1, shared_symbols=1, epochs=0))
     a, b, c, once = (math.log(count / 18) for count in (9, 5, 2, 1))
     asked = documents(spark, [(0, "b"), (0, "b"), (1, "c"), (2, "d"), (3, "unseen"), (4, "b a c b d")])
     found = [row[2] for row in values(score_documents(asked, untrained))]
     assert found == pytest.approx([b, b, c, once, once, a + 2 * b + c + once])
 
 
+def test_equal_counts_at_the_edge_of_the_vocabulary_go_by_hash(spark):
+    untrained = train_masked_model(documents(spark, ["top c top", "b a"]), ModelOptions(own_symbols=2, epochs=0))
+    assert untrained.tokens.tolist() == [*hashed(["top"]), min(hashed(["a", "b", "c"]))]
+
+
 def test_every_position_is_learnt_from(spark):
-    docs = documents(spark, [f"a{number} b{number}" for number in range(2000)]).coalesce(1)
-    before, after = (train_masked_model(docs, **options).weights.embeddings for options in ({"epochs": 0}, {}))
+    docs = documents(spark, [f"a{number} b{number}" for number in range(8000)])
+    before, after = (train_masked_model(docs, ModelOptions(epochs=epochs)).weights.embeddings for epochs in (0, 1))
     # Each token is the only neighbour of one position. The first batch meets zero output weights and moves none.
-    assert (np.abs(after - before)[:4000].max(axis=1) > 0).sum() == 4000 - _TRAINING_BATCH
+    moved = (after != before).reshape(4, -1, after.shape[1]).any(axis=(0, 2))
+    assert moved[:16_000].sum() == 16_000 - _FIRST_BATCH
+
+
+def test_the_shards_hold_every_row_once_and_split_mass_repeats(spark):
+    columns = "id AS row_no", "greatest(id, 3000) AS key", "1 AS n_tokens", "id AS symbols"
+    with tight_limits(spark):
+        rounds = lm_scoring._rounds(spark.range(6000).selectExpr(*columns), shard_tokens=100, epoch=0)
+        dealt = [values(shards, "symbols", F.spark_partition_id()) for shards in rounds]
+    assert sorted(row for rows in dealt for row, _ in rows) == list(range(6000))
+    sizes = [Counter(shard for _, shard in rows) for rows in dealt]
+    assert [len(shards) for shards in sizes] == [1, 4, 13] and max(sizes[-1].values()) < 500
 
 
-def test_training_beats_corpus_frequencies(spark, medium_dir):
+def test_training_halves_the_perplexity_however_the_input_is_split(spark, medium_dir):
     docs = documents(spark, supplied_rows(medium_dir))
-    trained = records(queries.pseudo_likelihood(spark, medium_dir))
-    untrained = records(score_documents(docs, train_masked_model(docs, epochs=0)))
-    assert len(trained) == len(untrained)
-    assert fmean(row["log_likelihood"] for row in trained) > fmean(row["log_likelihood"] for row in untrained)
+    trained = corpus_perplexity(queries.pseudo_likelihood(spark, medium_dir))
+    assert trained < corpus_perplexity(score_corpus(docs, ModelOptions(epochs=0))) / 2
+    for partitions in (1, 4, 16):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(20 * partitions)}):
+            assert corpus_perplexity(score_corpus(docs.repartition(partitions))) == pytest.approx(trained, 1e-4)
 
 
 def test_odd_rows_are_scored_alone(odd_docs):
