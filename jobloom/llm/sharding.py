@@ -11,6 +11,7 @@ that survive such a look are optimal for all groups.
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,7 +39,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, *, group: Column | None = No
 
     A row's size is the UTF-8 bytes of its text plus one for a separator. Rows with equal texts, or with equal values
     of ``group``, stay together, and no other cuts of the same line give a smaller largest shard. A group that exceeds
-    the capacity fills a shard alone while the others are balanced. Shards that are not needed are the last, and empty.
+    the capacity fills a shard alone while the others are balanced. With fewer groups than shards, the last stay empty.
 
     Null and empty texts are one group, of size 1 each and checksum 0. Repeated rows get a slot each; within a group,
     slots follow ``doc_id``, nulls last. The result does not depend on the order or partitioning of the input.
@@ -58,19 +59,28 @@ def write_shards(docs: DataFrame, path: str, shards: int = 8, *, group: Column |
 
 
 def minimax_cuts(atomic: Sequence[Extent], total: int, shards: int) -> list[int]:
-    """Where each shard ends at the smallest feasible capacity, if only the sorted ``atomic`` extents cannot be cut."""
-
-    def greedy(capacity: int) -> list[int]:
-        cuts = [0]
-        for _ in range(shards):
-            cut = min(cuts[-1] + capacity, total)
-            before = bisect_left(atomic, cut, key=lambda extent: extent.start)
-            if before and (split := atomic[before - 1]).end > cut:
-                cut = split.start if split.start > cuts[-1] else split.end
-            cuts.append(cut)
-        return cuts[1:]
-
-    return greedy(bisect_right(range(total), False, key=lambda capacity: greedy(capacity)[-1] == total))
+    """Where each shard ends at the smallest feasible capacity, if only the sorted ``atomic`` extents cannot be cut.
+
+    Whenever the rest would fit a smaller capacity, the search is repeated for it, so the last shards don't go short.
+    """
+    starts = [extent.start for extent in atomic]
+
+    def cut_after(start: int, capacity: int) -> int:
+        cut = min(start + capacity, total)
+        before = bisect_left(starts, cut)
+        if before and (split := atomic[before - 1]).end > cut:
+            return split.start if split.start > start else split.end
+        return cut
+
+    def rest_fits(capacity: int) -> bool:
+        return reduce(cut_after, [capacity] * (shards + 1 - len(cuts)), cuts[-1]) == total
+
+    cuts, capacity = [0], total
+    while len(cuts) <= shards:
+        if capacity and rest_fits(capacity - 1):
+            capacity = bisect_right(range(capacity), False, key=rest_fits)
+        cuts.append(cut_after(cuts[-1], capacity))
+    return cuts[1:]
 
 
 def _sharded(docs: DataFrame, shards: int, group: Column | None, content: Column) -> DataFrame:

@@ -51,9 +51,14 @@ def test_the_cuts_are_optimal_and_split_no_group(sizes, shards):
     bounds = [0, *accumulate(sizes)]
     cuts = minimax_cuts([Extent(*extent, 0) for extent in pairwise(bounds)], bounds[-1], shards)
     assert len(cuts) == shards and cuts[-1] == bounds[-1] and set(cuts) <= set(bounds)
+    assert len(set(cuts) - {0}) == min(shards, len(sizes))
     assert max(end - start for start, end in pairwise([0, *cuts])) == least_largest_shard(sizes, shards)
 
 
+def test_equal_groups_are_dealt_evenly():
+    assert minimax_cuts([Extent(start, start + 5, 0) for start in range(0, 45, 5)], 45, 4) == [15, 25, 35, 45]
+
+
 def test_the_supplied_documents(spark, medium_dir):
     texts = {doc_id: text or "" for doc_id, text, _ in supplied_rows(medium_dir)}
     placed = records(queries.balanced_shards(spark, medium_dir))
