@@ -24,7 +24,8 @@ _REPORT_SCHEMA = """
         step: string, rows_before: bigint, rows_after: bigint, rows_removed: bigint, pct_removed: double,
         detail: string>>,
     raw_shape struct<rows: bigint, cols: int>, final_shape struct<rows: bigint, cols: int>,
-    null_summary map<string, bigint>, quality_counters map<string, bigint>
+    null_summary map<string, bigint>, quality_counters map<string, bigint>, rejections map<string, bigint>,
+    warnings array<string>
 """
 
 _log = logging.getLogger(__name__)

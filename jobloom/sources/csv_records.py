@@ -55,7 +55,8 @@ def scan_csv(spark: SparkSession, path: str, *, max_record_bytes: int = 256 << 2
     header, scanned = files.rows.agg(F.min_by("header", "file_no"), F.sum(F.col("scanned") - 1)).first()
     _require_none(files.rows, _file_problem(header or []))
     body = join_lookup(records, files, ["file_path"]).where("place > header_place")
-    return CsvScan(_distinct_names(header or []), body.select("file_no", "place", "values"), scanned or 0)
+    body = body.selectExpr("file_no", "place - header_place - 1 AS place", "values")
+    return CsvScan(_distinct_names(header or []), body, scanned or 0)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

@@ -130,4 +130,4 @@ def test_a_record_that_is_scanned_but_not_parsed_is_noticed(spark, tmp_path, mon
 def test_a_compressed_file_with_repeated_names_and_bad_bytes(spark, tmp_path):
     (tmp_path / "raw.csv.gz").write_bytes(gzip.compress(b"a,A,\n1,\xff,3"))
     raw = read_raw(spark, str(tmp_path))
-    assert raw.columns == ["seq", "a", "A1", "_c2"] and values(raw) == [(1, "1", "\N{REPLACEMENT CHARACTER}", "3")]
+    assert raw.columns == ["seq", "a", "A1", "_c2"] and values(raw) == [(0, "1", "\N{REPLACEMENT CHARACTER}", "3")]
