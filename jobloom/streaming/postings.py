@@ -8,12 +8,13 @@ from jobloom.cleaning.steps import CleaningOptions, clean_rows
 from jobloom.concurrency import run_together
 from jobloom.schemas import CLEANED_ROWS, LISTING_COLUMNS, RAW_POSTINGS
 from jobloom.sources.batches import AppendTable
-from jobloom.sources.files import read_json, write_json
+from jobloom.sources.files import Location, read_json, write_json
 from jobloom.sources.partitions import PartitionedTable
 from jobloom.streaming.firsts import CHAINED_MINIMA, claimed, with_claims
 from jobloom.streaming.job import StatefulStreamJob, StreamJob
 
 _LATEST_COLUMNS = ("seq", "scraped_at", "title", "company", "remote_type", "salary_midpoint", "date_posted")
+_FIRST_BUCKETS = 8
 
 
 class Deduplication(StatefulStreamJob):
@@ -67,14 +68,13 @@ class RowCleaning(StreamJob):
 class LatestSightings(StatefulStreamJob):
     """Keeps each job's latest sighting, its first time and its number of sightings, whatever the arrival order.
 
-    The table has ``buckets`` partitions by hash of the id, and a batch rewrites those of its ids. Choose enough for
-    each to stay small; the number is fixed when the folder is first used.
+    The table is partitioned by hash of the id, and a batch rewrites only the buckets of its ids. When the buckets
+    outgrow ``bucket_bytes``, the next batch deals the table into four times as many.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, bucket_bytes: int = 128 << 20):
         super().__init__(spark, inbox, folder)
-        self.buckets = read_json(spark, f"{folder}/layout.json").get("buckets", buckets)
-        write_json(spark, f"{folder}/layout.json", {"buckets": self.buckets})
+        self.bucket_bytes = bucket_bytes
         columns = {name: RAW_POSTINGS[name] for name in ("job_id", *_LATEST_COLUMNS)}
         columns |= {"first_scraped_at": "timestamp_ntz", "sightings": "bigint", "bucket": "int"}
         self.latest = PartitionedTable(spark, f"{folder}/latest", columns, "bucket")
@@ -93,7 +93,28 @@ class LatestSightings(StatefulStreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.latest.upsert(rows.withColumn("bucket", F.pmod(F.hash("job_id"), F.lit(self.buckets))), ["job_id"], batch)
+        buckets, since = self._layout(batch)
+        bucket = F.pmod(F.hash("job_id"), F.lit(buckets))
+        if since != batch:
+            self.latest.upsert(rows.withColumn("bucket", bucket), ["job_id"], batch)
+            return
+
+        def dealt_anew() -> DataFrame:
+            everything = self.read().join(rows, "job_id", "left_anti").unionByName(rows).withColumn("bucket", bucket)
+            # A bucket is overwritten only if it has a row, so each gets a blank one.
+            blanks = self.spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+            return everything.unionByName(blanks, allowMissingColumns=True)
+
+        self.latest.update(dealt_anew, batch)
 
     def read(self) -> DataFrame:
-        return self.latest.read().drop("bucket")
+        return self.latest.read().dropna(subset="job_id").drop("bucket")
+
+    def _layout(self, batch: int) -> tuple[int, int | None]:
+        """The number of buckets for a batch, and the batch that introduced it. A repeated batch gets the same."""
+        path = f"{self.folder}/layout.json"
+        layout = read_json(self.spark, path) or {"buckets": _FIRST_BUCKETS, "since": None}
+        if layout["since"] != batch and Location(self.spark, self.latest.folder("0")).size() > self.bucket_bytes:
+            layout = {"buckets": 4 * layout["buckets"], "since": batch}
+            write_json(self.spark, path, layout)
+        return layout["buckets"], layout["since"]

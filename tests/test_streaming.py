@@ -178,6 +178,13 @@ def test_a_late_row_opens_only_the_partitions_that_it_touches(spark, folders, jo
     assert list(map(len, opened)) == [most]
 
 
+def test_the_table_of_latest_sightings_gains_buckets_even_across_a_crash(spark, odd_dir, folders):
+    job = LatestSightings(spark, *folders, bucket_bytes=1)
+    latest = backfill_with_a_crash(job, odd_dir, ["raw_postings"], OVERWRITE)
+    assert_matches_sql(latest, sql.STREAM_LATEST_POSTINGS, odd_dir)
+    assert len(job.latest.partitions()) == 32
+
+
 def test_a_backlog_can_be_taken_in_bounded_batches(spark, odd_dir, folders):
     job = HiringVelocity(spark, *folders).in_batches_of(1)
     read_table(spark, odd_dir, "archive_postings").repartition(3).write.parquet(f"{job.inbox}/archive_postings/backlog")
