@@ -1,9 +1,10 @@
-"""Preparing a text corpus for language-model training: filtering, deduplication, tokenisation and packing.
+"""Preparing a text corpus for language-model training: filtering, deduplication, tokenisation, packing and sharding.
 
-Every operator takes a DataFrame with ``doc_id`` and ``text``. Unless its docstring says more:
+Every operator on texts takes a DataFrame with ``doc_id`` and ``text``. Unless its docstring says more:
 
 - it returns one row per input row, and no rows for an empty table;
-- a null text counts as empty, and a text of any length is processed whole;
+- a null text counts as empty, and a text of any length is processed whole, in one task and with about fifteen times its
+  size in memory;
 - ``doc_id`` may be null or repeated, and null sorts after every id;
 - other columns are neither read nor returned, so their names cannot clash.
 """

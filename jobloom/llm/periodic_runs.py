@@ -44,7 +44,7 @@ def collapse_runs(docs: DataFrame, *, min_repeats: int = 4, min_words: int = 6)
     is dropped, with the white space before it, if any run holds it after that run's first period.
 
     A null or blank text has no words and no runs, and repeated rows are treated alike. A text is one working array,
-    which takes up to about 300 bytes a word.
+    which takes about 100 bytes a word, and 230 if it is all one loop.
     """
     if min_repeats < 4:
         raise ValueError("a run needs at least four repeats, so that two lie on one side of any boundary within it")

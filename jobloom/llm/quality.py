@@ -98,7 +98,7 @@ def language_references(docs: DataFrame, *, common_words: int = 32) -> DataFrame
     Texts without a language may be in any, so that group gets no common words.
     """
     schema = "lang string, kind int, steps int, word string, count bigint"
-    tallies = expand_texts(docs.select(_language(), whole_text()), _tallies, schema, BATCH_BYTES)
+    tallies = expand_texts(docs.select(_language(docs), whole_text()), _tallies, schema, BATCH_BYTES)
     totals = stage(tallies.groupBy("lang", "kind", "steps", "word").agg(F.sum("count").alias("count")))
     median = F.percentile("steps", 0.5, F.col("count")) / _SHARE_STEPS
     medians = totals.where("word IS NULL").groupBy("lang", "kind").agg(median.alias("share"))
@@ -127,10 +127,12 @@ def judge_quality(
     - ``char_distance`` and ``word_distance``, from 0 to 1; null, and no reason to reject, if there is nothing to count
       or no reference to compare with.
 
-    A null or empty text has zero counts and fails. Repeated rows all count towards the references.
+    A null or empty text has zero counts and fails. Repeated rows all count towards the references. Without a ``lang``
+    column, all rows have the null language.
     """
     references = language_references(docs) if references is None else references
-    rows = join_lookup(docs.select("doc_id", _language(), whole_text()), references, ["lang"], "left", nulls_equal=True)
+    texts = docs.select("doc_id", _language(docs), whole_text())
+    rows = join_lookup(texts, references, ["lang"], "left", nulls_equal=True)
     measures = per_text(_measure, _MEASURES)("text", "lang", "class_shares", "words", "word_shares")
     measured = rows.select("doc_id", "words", measures.alias("measures")).select("doc_id", "words", "measures.*")
 
@@ -154,8 +156,10 @@ def jensen_shannon(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.sqrt(np.clip(bits.sum(axis=1) / 2, 0, 1))
 
 
-def _language() -> Column:
-    return F.col("lang").cast("string")
+def _language(docs: DataFrame) -> Column:
+    # Spark would fold a constant null into the join's condition and plan a cross join.
+    unknown = F.when(F.octet_length(whole_text()) < 0, "")
+    return (F.col("lang") if "lang" in docs.columns else unknown).cast("string").alias("lang")
 
 
 def _listed(order: str, value: str) -> Column:

@@ -1,11 +1,13 @@
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from jobloom.llm import queries
-from jobloom.llm.quality import QualityRules, jensen_shannon, judge_quality, language_references
+from jobloom.llm.quality import CHARACTER_CLASSES, QualityRules, jensen_shannon, judge_quality, language_references
 from tests.llm.support import ODD_ROWS, documents, prose, supplied_labels, supplied_rows, words_of
 from tests.support import assert_same_rows, records, values
 
@@ -56,6 +58,35 @@ def test_each_histogram_rejects_its_own_kind_of_junk_unless_the_text_is_too_shor
     assert all(row["kept"] for row in records(guarded))
 
 
+def test_distances_and_verdicts_equal_plain_histograms(spark):
+    def distance(counts, shares):
+        p, q = ([value / sum(side) for value in side] for side in (counts, shares))
+        return (sum(x * math.log2(2 * x / (x + y)) for x, y in [*zip(p, q), *zip(q, p)] if x) / 2) ** 0.5
+
+    def within(counts, shares, limit):
+        return distance(counts, shares) ** 2 <= limit**2 + (len(counts) - 1) / (8 * math.log(2) * sum(counts))
+
+    texts = [f"{prose(seed, 200)} {prose(-seed, 5 * max(seed - 24, 0), 'ru')}" for seed in range(36)]
+    docs = documents(spark, texts)
+    (reference,) = records(language_references(docs))
+    expected = []
+    for text in texts:
+        classes = [sum(letter.encode()[0] in firsts for letter in text) for firsts in CHARACTER_CLASSES.values()]
+        terms = re.findall(r"\w+", text)
+        common = [*map(terms.count, reference["words"]), sum(term not in reference["words"] for term in terms)]
+        chars = classes, reference["class_shares"]
+        words = common, [*reference["word_shares"], 1 - sum(reference["word_shares"])]
+        expected.append((within(*chars, 0.2) and within(*words, 0.35), distance(*chars), distance(*words)))
+    assert {row[0] for row in expected} == {True, False}
+    assert_same_rows(values(judge_quality(docs), "kept", "char_distance", "word_distance"), expected)
+
+
+def test_without_a_language_column_all_rows_share_one_reference(spark):
+    texts = [prose(seed, 100) for seed in range(5)] + [prose(5, 100).upper()]
+    found = values(judge_quality(documents(spark, texts).drop("lang")), "doc_id", "kept", "word_distance")
+    assert found == [(number, number < 5, None) for number in range(6)]
+
+
 def test_references_hold_exact_shares_of_all_texts(spark):
     rows = [(0, "B b, a", "x"), (1, "b c", "x"), (2, "a", None)]
     found = {row["lang"]: row for row in records(language_references(documents(spark, rows), common_words=2))}

@@ -1,11 +1,13 @@
 import random
+from hashlib import sha256
 
 import pytest
+import xxhash
 
 from jobloom.llm import queries, sql, substring_dedup
 from jobloom.llm.corpus import KeyedTexts
 from jobloom.llm.substring_dedup import remove_repeats
-from tests.llm.support import ODD_ROWS, assert_matches_documents_sql, documents, prose, words_of
+from tests.llm.support import ODD_ROWS, assert_matches_documents_sql, documents, prose, supplied_rows, words_of
 from tests.support import assert_same_rows, tight_limits, values
 
 
@@ -33,6 +35,19 @@ def test_the_query_equals_its_sql(spark, small_dir):
     assert_matches_documents_sql(queries.substring_dedup(spark, small_dir), sql.SUBSTRING_DEDUP, small_dir)
 
 
+def test_the_query_equals_brute_force(spark, medium_dir):
+    judged = brute_force(supplied_rows(medium_dir), 20)
+    expected = [(*figures, sha256(" ".join(kept).encode()).hexdigest()) for *figures, kept in judged]
+    assert_same_rows(values(queries.substring_dedup(spark, medium_dir)), expected)
+
+
+def test_of_two_texts_under_one_id_the_smaller_hash_keeps_their_passage(spark):
+    texts = [f"{opening} {prose(0, 30)}" for opening in ("One", "Two")]
+    first, later = sorted(texts, key=lambda text: xxhash.xxh64_intdigest(text.encode(), 42) ^ (1 << 63))
+    found = values(remove_repeats(documents(spark, [(7, text) for text in texts])), "n_removed", "text")
+    assert found == [(0, first), (30, later[:4])]
+
+
 def test_a_repeat_needs_a_whole_window_and_is_removed_with_its_spacing(spark):
     texts = ["a b c d e f", "x a b c y", "Go\n b  c d\te f\n\nthen stop", "b c d E", "k k k k k k"]
     result = remove_repeats(documents(spark, texts), window_words=4, anchor_words=2)
