@@ -1,6 +1,7 @@
 """Training on many executors: each task computes slopes or improves its copy of a model, and Spark averages them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,30 +10,41 @@ from pyspark.sql import DataFrame
 from jobloom.llm.arrays import binary_array, raw_bytes
 from jobloom.sources.workspace import short_lived_shuffles
 
-_NUMBERS_PER_PIECE = 1 << 17
+# Vectors are cut so finely that one piece of all of them is about this many numbers, which one task averages.
+_NUMBERS_PER_TASK = 1 << 20
+_LEAST_PIECE = 256
+_FEW_PARTITIONS = 8
 
 
 def mean_over_partitions(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], tuple[int, np.ndarray]]
+    rows: DataFrame, partitions: int, compute: Callable[[Iterator[pa.RecordBatch]], tuple[int, np.ndarray]]
 ) -> np.ndarray | float:
-    """The mean of the 32-bit vectors that ``compute`` gives for the partitions, or 0 if none has an example.
+    """The mean of the 32-bit vectors that ``compute`` gives for so many partitions, or 0 if none has an example.
 
-    ``compute`` returns its number of examples, which is its weight, and its vector. The vectors meet piece by piece on
-    the executors, so the application gets one however many partitions there are.
+    ``compute`` returns its number of examples, which is its weight, and its vector. The application averages a few
+    vectors itself. More meet piece by piece on the executors, so it gets one however many there are.
     """
+    are_few = partitions <= _FEW_PARTITIONS
 
     def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, vector = compute(batches)
         if examples:
-            cuts = np.append(np.arange(0, len(vector), _NUMBERS_PER_PIECE), len(vector))
+            piece = len(vector) if are_few else max(_NUMBERS_PER_TASK // partitions, _LEAST_PIECE)
+            cuts = np.append(np.arange(0, len(vector), piece), len(vector))
             pieces = binary_array(vector.view(np.uint8), vector.itemsize * cuts)
             numbers = np.arange(len(pieces))
             yield pa.record_batch({"piece": numbers, "examples": np.full_like(numbers, examples), "vector": pieces})
 
-    parts = rows.mapInArrow(in_pieces, "piece bigint, examples bigint, vector binary").groupBy("piece")
+    parts = rows.mapInArrow(in_pieces, "piece bigint, examples bigint, vector binary")
     with short_lived_shuffles(rows.sparkSession):
-        means = sorted(parts.applyInArrow(_mean_piece, "piece bigint, vector binary").collect())
-    return np.frombuffer(b"".join(vector for _, vector in means), np.float32) if means else 0.0
+        if not are_few:
+            parts = parts.groupBy("piece").applyInArrow(_mean_piece, "piece bigint, vector binary")
+        fetched = parts.toArrow()
+    if not len(fetched):
+        return 0.0
+    if are_few:
+        return _weighted_mean(fetched.to_batches())
+    return raw_bytes(fetched.sort_by("piece")["vector"].combine_chunks())[0].view(np.float32)
 
 
 def packed(*arrays: np.ndarray) -> np.ndarray:
@@ -47,9 +59,14 @@ def unpacked(state: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarra
 
 
 def _mean_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches)
+    yield pa.record_batch({"piece": first["piece"][:1], "vector": [_weighted_mean(chain([first], batches)).tobytes()]})
+
+
+def _weighted_mean(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     total, examples = 0.0, 0
     for batch in batches:
         vectors = raw_bytes(batch["vector"])[0].view(np.float32).reshape(len(batch), -1)
         total += batch["examples"].to_numpy() @ vectors
         examples += batch["examples"].to_numpy().sum()
-    yield pa.record_batch({"piece": batch["piece"][:1], "vector": [np.float32(total / examples).tobytes()]})
+    return np.float32(total / examples)

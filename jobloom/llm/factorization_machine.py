@@ -1,5 +1,6 @@
 """A second-order factorization machine over binary features (Rendle, ICDM 2010), trained with logistic loss."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import list_sizes, offsets_of, slices
+from jobloom.llm.arrays import offsets_of, slices, unpacked_lists
 from jobloom.llm.averaging import mean_over_partitions, packed, unpacked
 
 _FIRST_FACTORS = 0.03
@@ -19,7 +20,8 @@ _SLOPE_MEMORY, _SQUARE_MEMORY = 0.65, 0.5
 _WEIGHT_PENALTY = 0.3
 _FACTOR_PENALTY = 2.0
 _LEANING_PENALTY = 10.0
-_FEATURES_PER_TASK = 1 << 20
+_BYTES_PER_TASK = 12 << 20
+_BYTES_PER_SLICE = 1 << 20
 
 
 class FeatureSets(NamedTuple):
@@ -41,28 +43,32 @@ class FactorizationMachine(NamedTuple):
 
     def gradients(self, rows: FeatureSets, labels: np.ndarray) -> "FactorizationMachine":
         """The slope of the rows' mean logistic loss for every parameter."""
-        probabilities, damping, factors, sums = self._forward(rows)
+        probabilities, damping, sums = self._forward(rows)
         errors = (probabilities - labels) / len(labels)
-        damped = np.repeat(errors * damping, rows.sizes)
-        slopes = [np.repeat(errors, rows.sizes), *(damped * (np.repeat(sums, rows.sizes, axis=1) - factors))]
-        totals = np.array([np.bincount(rows.features, slope, len(self.weights)) for slope in slopes], np.float32)
-        return FactorizationMachine(errors.sum(keepdims=True), totals[0], totals[1:])
+        damped = errors * damping
+
+        def by_feature(by_row: np.ndarray) -> np.ndarray:
+            return np.bincount(rows.features, by_row.repeat(rows.sizes), len(self.weights)).astype(np.float32)
+
+        at_factors = np.array([by_feature(damped * part) for part in sums]) - self.factors * by_feature(damped)
+        return FactorizationMachine(errors.sum(keepdims=True), by_feature(errors), at_factors)
 
     def _forward(self, rows: FeatureSets) -> tuple[np.ndarray, ...]:
         """All pairs in linear time. Their sum is damped by the root of the row's size, or it would swamp long rows."""
-        factors = self.factors.take(rows.features, axis=1)
-        sums = _row_sums(factors, rows.sizes)
-        squares = _row_sums(np.einsum("ij,ij->j", factors, factors), rows.sizes)
+        in_use = np.flatnonzero(((self.weights != 0) | self.factors.any(axis=0)).take(rows.features))
+        features, sizes = rows.features[in_use], np.diff(np.searchsorted(in_use, offsets_of(rows.sizes)))
+        factors = self.factors.take(features, axis=1)
+        sums, squares = _row_sums(factors, sizes), _row_sums(np.einsum("ij,ij->j", factors, factors), sizes)
         damping = 1 / np.sqrt(np.maximum(rows.sizes, 1))
         pairs = (np.square(sums).sum(axis=0) - squares) / 2
-        logits = self.bias + _row_sums(self.weights.take(rows.features), rows.sizes) + damping * pairs
-        return (1 + np.tanh(logits / 2)) / 2, damping, factors, sums
+        logits = self.bias + _row_sums(self.weights.take(features), sizes) + damping * pairs
+        return (1 + np.tanh(logits / 2)) / 2, damping, sums
 
 
 def fit_machine(
     rows: DataFrame, n_features: int, n_factors: int, steps: int, n_shared: int = 0
 ) -> FactorizationMachine:
-    """Minimise the penalised loss over a stored table of ``label`` and ``features`` by proximal Adam.
+    """Minimise the penalised loss over a stored table of ``label`` and packed 32-bit ``features`` by proximal Adam.
 
     For each step, the executors add up the slopes of all rows. The application holds only the machine and its slopes,
     and the result does not depend on how the rows are split, but for rounding.
@@ -73,9 +79,11 @@ def fit_machine(
     The last ``n_shared`` features are many and mostly rare, so their factors could learn the rows by heart. These have
     a lasso penalty too, which is heavier the more a feature leans: what it says alone is left to its weight.
     """
-    size, positives, volume = rows.agg(F.count("*"), F.sum("label"), F.sum(F.size("features"))).fillna(0).first()
-    prior = (positives + 0.5) / (size + 2)
-    positive, negative = _label_counts(rows, n_features)
+    size, positives, volume = rows.agg(F.count("*"), F.sum("label"), F.sum(F.length("features"))).fillna(0).first()
+    prior, tasks = (positives + 0.5) / (size + 2), volume // _BYTES_PER_TASK + 1
+    mean_of = partial(mean_over_partitions, rows.coalesce(tasks), tasks)
+    shares = np.zeros(2 * n_features) + mean_of(partial(_label_shares, n_features=n_features))
+    negative, positive = np.rint(size * shares).reshape(2, n_features)
     factors = np.random.default_rng(0).normal(0, _FIRST_FACTORS, (n_factors, n_features)) * (positive + negative > 0)
     shapes = [(1,), (n_features,), factors.shape]
 
@@ -94,9 +102,10 @@ def fit_machine(
     ridge = per_parameter(0, 0, _FACTOR_PENALTY) / size
     rates = per_parameter(_WEIGHT_RATE, _WEIGHT_RATE * (0.1 + leanings), _FACTOR_RATE)
     means, squares = np.zeros_like(values), np.zeros_like(values)
-    shards = rows.coalesce(volume // _FEATURES_PER_TASK + 1)
     for step in range(1, steps + 1):
-        slopes = mean_over_partitions(shards, partial(_mean_slopes, machine=machine)) + ridge * values
+        # Only the few parameters in use are sent; Spark would keep a file of every whole machine.
+        in_use = np.flatnonzero(values).astype(np.int32)
+        slopes = mean_of(partial(_mean_slopes, shapes=shapes, places=in_use, values=values[in_use])) + ridge * values
         means += (1 - _SLOPE_MEMORY) * (slopes - means)
         squares += (1 - _SQUARE_MEMORY) * (slopes**2 + lasso**2 - squares)
         lengths = rates * (1 - (step - 1) / steps) / (np.sqrt(squares / (1 - _SQUARE_MEMORY**step)) + 1e-8)
@@ -105,24 +114,36 @@ def fit_machine(
     return machine
 
 
-def _mean_slopes(batches: Iterator[pa.RecordBatch], machine: FactorizationMachine) -> tuple[int, np.ndarray]:
-    total, size = np.zeros_like(packed(*machine)), 0
-    for rows in (batch[part] for batch in batches for part in slices(batch["features"])):
-        features = FeatureSets(rows["features"].flatten().to_numpy().astype(np.intp), list_sizes(rows["features"]))
-        total += len(rows) * packed(*machine.gradients(features, rows["label"].to_numpy()))
-        size += len(rows)
+def _label_shares(batches: Iterator[pa.RecordBatch], n_features: int) -> tuple[int, np.ndarray]:
+    """For each feature, the share of rows that have it and label 0; then the same for label 1."""
+    total, size = np.zeros(2 * n_features), 0
+    for rows, labels in _slices(batches):
+        total += np.bincount(rows.features + n_features * labels.repeat(rows.sizes), minlength=len(total))
+        size += len(labels)
+    return size, np.float32(total / max(size, 1))
+
+
+def _mean_slopes(
+    batches: Iterator[pa.RecordBatch], shapes: list[tuple[int, ...]], places: np.ndarray, values: np.ndarray
+) -> tuple[int, np.ndarray]:
+    """The slopes of the machine that has these values at these places, and zeros elsewhere."""
+    parameters, total = np.zeros((2, sum(map(math.prod, shapes))), np.float32)
+    parameters[places] = values
+    machine, size = FactorizationMachine(*unpacked(parameters, shapes)), 0
+    for rows, labels in _slices(batches):
+        total += len(labels) * packed(*machine.gradients(rows, labels))
+        size += len(labels)
     return size, total / max(size, 1)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[FeatureSets, np.ndarray]]:
+    for batch in batches:
+        for part in slices(batch["features"], _BYTES_PER_SLICE):
+            features, sizes = unpacked_lists(batch["features"][part], np.int32)
+            yield FeatureSets(features.astype(np.intp), sizes), batch["label"][part].to_numpy()
+
+
 def _row_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     sums = np.zeros((*values.shape[:-1], len(sizes)), values.dtype)
     sums[..., sizes > 0] = np.add.reduceat(values, offsets_of(sizes)[:-1][sizes > 0], axis=-1)
     return sums
-
-
-def _label_counts(rows: DataFrame, n_features: int) -> np.ndarray:
-    """In how many rows with label 1, and in how many with label 0, each feature occurs."""
-    counted = rows.select("label", F.explode("features").alias("feature")).groupBy("label", "feature").count().toArrow()
-    counts = np.zeros((2, n_features))
-    counts[1 - counted["label"].to_numpy(), counted["feature"].to_numpy()] = counted["count"].to_numpy()
-    return counts

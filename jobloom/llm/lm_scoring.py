@@ -121,8 +121,9 @@ def _trained(docs: DataFrame, options: ModelOptions) -> tuple[MaskedModel, DataF
         state = packed(*model.weights, *(np.ones(len(part)) for part in model.weights))
         batch_size = _FIRST_BATCH
         for epoch in range(options.epochs):
-            for shards in _rounds(encoded, options.shard_tokens, epoch):
-                state += mean_over_partitions(shards, partial(_train_shard, _for_tasks(model), state, batch_size))
+            for symbols, shards in _rounds(encoded, options.shard_tokens, epoch):
+                train = partial(_train_shard, _for_tasks(model), state, batch_size)
+                state += mean_over_partitions(symbols, shards, train)
                 batch_size = _LATER_BATCH
     return model._replace(weights=_weights_and_energies(state, model)[0]), encoded
 
@@ -165,8 +166,8 @@ def _encoded(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return with_row_numbers(rows.select("doc_id", "key", "code.*"))
 
 
-def _rounds(encoded: DataFrame, shard_tokens: int, epoch: int) -> Iterator[DataFrame]:
-    """Each round's symbols with a partition per shard. The next round has four times the shards, twice as long.
+def _rounds(encoded: DataFrame, shard_tokens: int, epoch: int) -> Iterator[tuple[DataFrame, int]]:
+    """Each round's symbols and its number of shards, or partitions. The next has four times as many, twice as long.
 
     Documents are hashed onto a line as long as the corpus, of which each round takes a stretch. Mass repeats of one
     row would all land on one point, so these are told apart by their row numbers.
@@ -182,7 +183,7 @@ def _rounds(encoded: DataFrame, shard_tokens: int, epoch: int) -> Iterator[DataF
         shards = math.ceil((end - start) / shard_tokens)
         dealt = placed.where(F.col("place").between(start, end - 1))
         dealt = dealt.repartitionById(shards, (F.col("place") % shards).cast("int"))
-        yield dealt.sortWithinPartitions("place", "key").select("symbols")
+        yield dealt.sortWithinPartitions("place", "key").select("symbols"), shards
         start, most_shards, shard_tokens = end, 4 * most_shards, 2 * shard_tokens
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import list_array, offsets_of, per_text, ranges
+from jobloom.llm.arrays import list_array, offsets_of, packed_lists, per_text, ranges
 from jobloom.llm.corpus import text_key, whole_text
 from jobloom.llm.factorization_machine import FactorizationMachine, FeatureSets, fit_machine
 from jobloom.llm.words import TERMS, hash_spans, mix, positions_in, split_folded
@@ -65,7 +65,7 @@ def train_toxicity(
 
     terms = _feature_terms(sample, telling_terms, frequent_terms)
     n_features = len(terms) + shared_features
-    features = per_text(lambda texts: _as_lists(_features(texts, terms, n_features), np.int32), "array<int>")
+    features = per_text(lambda texts: _packed(_features(texts, terms, n_features)), "binary")
     rows = stage(sample.select("toxic", features("text")).toDF("label", "features"))
     discard(sample)
     machine = fit_machine(rows, n_features, factors, steps, shared_features)
@@ -76,8 +76,7 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
-    Only the text is scored. A null or empty text has no terms and gets the score of the model's bias. A text is one
-    working array, of about fifteen times its size.
+    Only the text is scored. A null or empty text has no terms and gets the score of the model's bias.
     """
     scored = docs.select("doc_id", per_text(partial(_scores, model=model), "double")(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -92,7 +91,7 @@ def _feature_terms(sample: DataFrame, telling: int, frequent: int) -> np.ndarray
     """Choose terms by the likelihood ratio of their documents' labels against the prior, and by frequency."""
     size, toxic = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
     prior = (toxic + 1) / (size + 2)
-    distinct = per_text(lambda texts: _as_lists(_all_features(texts), np.int64), "array<bigint>")
+    distinct = per_text(lambda texts: _as_lists(_all_features(texts)), "array<bigint>")
     counts = (
         sample.select("toxic", F.explode_outer(distinct("text")).alias("term"))
         .groupBy("term")
@@ -140,8 +139,12 @@ def _features(texts: pa.Array, terms: np.ndarray, n_features: int) -> FeatureSet
     return FeatureSets(numbers, np.bincount(owners, minlength=len(texts)))
 
 
-def _as_lists(rows: FeatureSets, kind: type) -> pa.Array:
-    return list_array(rows.features.astype(kind), offsets_of(rows.sizes))
+def _as_lists(rows: FeatureSets) -> pa.Array:
+    return list_array(rows.features, offsets_of(rows.sizes))
+
+
+def _packed(rows: FeatureSets) -> pa.Array:
+    return packed_lists(rows.features.astype(np.int32), offsets_of(rows.sizes))
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> pa.Array:

@@ -115,7 +115,7 @@ def test_the_shards_hold_every_row_once_and_split_mass_repeats(spark):
     columns = "id AS row_no", "greatest(id, 3000) AS key", "1 AS n_tokens", "id AS symbols"
     with tight_limits(spark):
         rounds = lm_scoring._rounds(spark.range(6000).selectExpr(*columns), shard_tokens=100, epoch=0)
-        dealt = [values(shards, "symbols", F.spark_partition_id()) for shards in rounds]
+        dealt = [values(shards, "symbols", F.spark_partition_id()) for shards, _ in rounds]
     assert sorted(row for rows in dealt for row, _ in rows) == list(range(6000))
     sizes = [Counter(shard for _, shard in rows) for rows in dealt]
     assert [len(shards) for shards in sizes] == [1, 4, 13] and max(sizes[-1].values()) < 500

@@ -66,7 +66,7 @@ def rare_pair_corpus():
 
 
 def test_pairs_of_rare_terms_are_learnt_in_a_large_vocabulary_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(factorization_machine, "_FEATURES_PER_TASK", 25_000)
+    monkeypatch.setattr(factorization_machine, "_BYTES_PER_TASK", 100_000)
     taught, held_out = rare_pair_corpus()
     texts, labels = zip(*taught)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
