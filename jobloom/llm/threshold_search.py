@@ -5,34 +5,41 @@ is positive and up those in which it is negative, and scores each candidate that
 candidate that it has not met can beat the threshold, which is the score of the components at the current depth.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
 # The lists are read in steps that grow by half, so a search takes few NumPy calls and overshoots by little.
-_FIRST_STEP = 8
+_FIRST_STEP = 16
+
+# A candidate's negated score and its id, so that the better hit is the smaller.
+Hit = tuple[int, int]
 
 
 @dataclass
 class ScoreWindow:
-    """The best ``k`` candidates so far whose scores lie from ``low`` to ``high``, as ``(score, id)``, best first."""
+    """The best ``k`` candidates so far whose scores lie from ``low`` to ``high``."""
 
     k: int
     low: int
     high: int
-    best: list[tuple[int, int]] = field(default_factory=list)
+    _hits: list[Hit] = field(default_factory=list)
+
+    @property
+    def best(self) -> list[tuple[int, int]]:
+        """The score and id of each, best first."""
+        return [(-negated, candidate) for negated, candidate in self._hits]
 
     def floor(self) -> int:
         """The least score that can still enter. One equal to the k-th may, as ties go to the smaller id."""
-        return self.best[-1][0] if len(self.best) == self.k else self.low
+        return -self._hits[-1][0] if len(self._hits) == self.k else self.low
 
-    def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        inside = np.flatnonzero((scores >= self.floor()) & (scores <= self.high))
-        if len(inside):
-            leading = inside[np.lexsort((ids[inside], -scores[inside]))[: self.k]]
-            offered = [*self.best, *zip(scores[leading].tolist(), ids[leading].tolist())]
-            self.best = sorted(offered, key=lambda hit: (-hit[0], hit[1]))[: self.k]
+    def offer(self, sorted_hits: list[Hit]) -> None:
+        first = bisect_left(sorted_hits, (-self.high,))
+        inside = [hit for hit in sorted_hits[first : first + self.k] if -hit[0] >= self.low]
+        self._hits = sorted(self._hits + inside)[: self.k]
 
 
 class SortedLists:
@@ -60,9 +67,11 @@ class SortedLists:
             before = unmet.copy()
             unmet[met.ravel()] = False
             fresh = np.flatnonzero(before != unmet)
-            scores, ids = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), anchor), self._ids.take(fresh)
+            scores = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), anchor)
+            hopeful = np.flatnonzero(scores >= min(window.floor() for window in unfinished))
+            hits = sorted(zip((-scores[hopeful]).tolist(), self._ids[fresh[hopeful]].tolist()))
             for window in unfinished:
-                window.offer(scores, ids)
+                window.offer(hits)
             threshold = int(self._vectors[met[:, -1], dimensions] @ weights)
             unfinished = [window for window in unfinished if threshold >= window.floor()]
             depth, scored = depth + met.shape[1], scored + len(fresh)
