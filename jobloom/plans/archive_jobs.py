@@ -64,8 +64,8 @@ class Archive:
         merge, changes = partial(upkeep.merge, incoming=incoming), upkeep.merge_changes(stored, incoming)
         if expire_as_of:
             expiry = upkeep.Expiry(merge(stored), expire_as_of)
-            changes = [changes, expiry.removed(stored)]
-            self._write(version, lambda tables: expiry.remaining(merge(tables)), changes, expire_as_of)
+            all_changes = [changes, expiry.removed(stored)]
+            self._write(version, lambda tables: expiry.remaining(merge(tables)), all_changes, expire_as_of)
         else:
             self._write(version, merge, [changes])
         self._done.add(version)

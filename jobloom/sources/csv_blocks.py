@@ -27,17 +27,24 @@ PIECES = f"""
 def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn lines, in the order of their scan, into ``PIECES``: the runs of lines that share a record in both cases.
 
-    A line has ``file_path``, ``split``, a unique ``line_id``, ``place``, ``text``, and whether it ends within quotes if
-    it starts outside (``opens``) or within (``stays_open``). A block is the lines of one batch and split.
+    A line has ``file_path``, ``split``, a unique ``line_id``, ``text``, and whether it ends within quotes if it starts
+    outside (``opens``) or within (``stays_open``). A block is the lines of one batch and split.
     """
+    current, place = None, 0
     for batch in batches:
         moves_on = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_path", "split")))
         for start, end in pairwise([0, *(np.flatnonzero(moves_on) + 1), len(batch)]):
-            yield _pieces(batch[start:end])
+            file_path, split = batch["file_path"][start].as_py(), batch["split"][start].as_py()
+            if (file_path, split) != current:
+                # A split has the lines that start after its offset, up to the next one's. Counting on from there, a
+                # line's place never exceeds its own offset, so places rise through the whole file.
+                current, place = (file_path, split), split + (split > 0)
+            yield _pieces(batch[start:end], place + np.arange(end - start))
+            place += end - start
 
 
-def _pieces(lines: pa.RecordBatch) -> pa.RecordBatch:
-    opens, stays_open, places = (np.asarray(lines[name]) for name in ("opens", "stays_open", "place"))
+def _pieces(lines: pa.RecordBatch, places: np.ndarray) -> pa.RecordBatch:
+    opens, stays_open = np.asarray(lines["opens"]), np.asarray(lines["stays_open"])
     filled = ~np.asarray(pc.is_in(lines["text"], pa.array(["", "\r"])))
     # A line keeps the state, flips it, or settles it whatever it was. Each array from here on has a row per case.
     at_first = np.array([[False], [True]])

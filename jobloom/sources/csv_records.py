@@ -20,8 +20,6 @@ from jobloom.sources.workspace import Measured, checkpoint, measure, stage
 # Reader options under which no session setting can make a scan skip a file.
 EVERY_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
-# Spark numbers the rows of a task within the low 33 bits of ``monotonically_increasing_id``.
-_ROW_IN_TASK = (1 << 33) - 1
 _RECORD = ("file_path", "place", "values", "width", "stray")
 
 
@@ -46,7 +44,8 @@ def scan_csv(spark: SparkSession, path: str, *, max_record_bytes: int = 256 << 2
 
     Raises ``MalformedCsvError``, naming the file, for a stray or unclosed quote, surplus fields, another header, lines
     that end in CR alone, or any difference between the records scanned and parsed. A quote that stays open for more
-    than ``max_record_bytes`` counts as stray. Repeated and empty header names get their position added.
+    than ``max_record_bytes`` counts as stray. A CR at the very end of a file counts as a line ending. Repeated and
+    empty header names get their position added.
     """
     pieces = stage(_parsed_pieces(_lines(spark, path).mapInArrow(join_lines, PIECES)))
     blocks = checkpoint(_traced_blocks(pieces))
@@ -60,19 +59,14 @@ def scan_csv(spark: SparkSession, path: str, *, max_record_bytes: int = 256 << 2
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    split, line_id = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
     lines = spark.read.options(**EVERY_FILE).text(path, lineSep="\n").select(
-        "_metadata.file_path", split.alias("split"), line_id.alias("line_id"), F.make_valid_utf8("value").alias("text")
-    )
-    return lines.withColumns(
-        {
-            # A split has the lines that start after its offset, up to the next one's. Counting on from there, a
-            # line's place never exceeds its own offset.
-            "place": F.col("split") + F.sign("split").cast("int") + F.col("line_id").bitwiseAND(_ROW_IN_TASK),
-            "opens": ends_inside_quotes(F.col("text")),
-            "stays_open": stays_inside_quotes(F.col("text")),
-        }
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.make_valid_utf8("value").alias("text"),
     )
+    text = F.col("text")
+    return lines.withColumns({"opens": ends_inside_quotes(text), "stays_open": stays_inside_quotes(text)})
 
 
 def _parsed_pieces(pieces: DataFrame) -> DataFrame:

@@ -34,6 +34,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()
@@ -89,7 +92,7 @@ class Location:
         draft = Location(self._spark, f"{self.qualified().rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         try:
             draft.write_text(pieces)
-            if self._system.isDirectory(self._path):
+            if self.is_folder():
                 raise IsADirectoryError(self._path.toString())
             if not self._system.rename(draft._path, self._path):
                 self._rename_over(draft)

@@ -39,6 +39,8 @@ class Releases:
         return [path for path in earlier if Location(self._spark, path).exists()]
 
     def _number(self) -> int:
+        if not Location(self._spark, self._folder).is_folder():
+            return 0
         return read_json(self._spark, f"{self._folder}/{POINTER_FILE}").get("release", 0)
 
     def _path(self, number: int) -> str:

@@ -51,6 +51,14 @@ def test_records_are_the_same_wherever_the_files_are_cut(spark, tmp_path, any_li
     assert [row[2] for row in values(scan.records)] == expected
 
 
+def test_records_stay_in_order_when_a_task_reads_many_splits(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    assert read_raw(spark, str(tmp_path)).collect() == []
+    (tmp_path / "raw.csv").write_text("\n".join(map(str, range(3000))))
+    with small_blocks(spark, 100, 10_000), settings(spark, {"spark.sql.files.maxPartitionNum": 2}):
+        assert [int(row[1]) for row in values(read_raw(spark, str(tmp_path)))] == list(range(1, 3000))
+
+
 def test_stored_files_and_delivered_texts_give_the_same_rows(spark, tmp_path):
     (tmp_path / "raw.csv").write_bytes((awkward_file(5, 200)[0] + '\n"a"b"c,5" disk,""\n ').encode())
     delivered = typed_records(split_records(read_drop_folder(spark, str(tmp_path))))
