@@ -81,10 +81,14 @@ class Cleaning:
 
     def write(self, output_dir: str, input_name: str) -> CleaningOutputs:
         """Create or replace both tables and the report in ``output_dir``."""
+        postings = self.postings
+        if "date_posted" in postings.columns:
+            # Otherwise every task would leave a file in every month. Skill lists are expanded only after this shuffle.
+            postings = postings.hint("rebalance", "year_month")
         outputs = run_together(
             self._raw.sparkSession,
-            lambda: write_by_month(self.postings, f"{output_dir}/{POSTINGS_TABLE}"),
-            lambda: write_by_month(explode_skills(self.postings), f"{output_dir}/{SKILLS_TABLE}"),
+            lambda: write_by_month(postings, f"{output_dir}/{POSTINGS_TABLE}"),
+            lambda: write_by_month(explode_skills(postings), f"{output_dir}/{SKILLS_TABLE}"),
             lambda: self.write_report(f"{output_dir}/{REPORT_FILE}", input_name),
         )
         return CleaningOutputs(*outputs)
