@@ -46,15 +46,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: for wide rows that are read only in part, and for loops.
 
     A checkpoint inherits Spark's size estimate. In a loop with joins that estimate is raised to a power on every
-    pass, until planning stalls on the arithmetic; a table has its real size.
+    pass, until planning stalls on the arithmetic; a table has its real size. It may be handed to another session.
     """
     folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), "stage")
     rows.write.parquet(f"{folder.path}/rows")
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    staged = (reader or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _staged_folders[staged] = folder
     return staged
 
@@ -65,9 +65,9 @@ def discard(staged: DataFrame) -> None:
 
 
 @contextmanager
-def staging(rows: DataFrame) -> Iterator[DataFrame]:
+def staging(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """The rows as a staged table that is freed when the block ends."""
-    staged = stage(rows)
+    staged = stage(rows, reader)
     try:
         yield staged
     finally:

@@ -13,6 +13,7 @@ from jobloom.operators.joins import join_lookup, join_on, join_skewed
 from jobloom.sources.batches import AppendTable
 from jobloom.sources.partitions import PartitionedTable
 from jobloom.sources.workspace import checkpoint
+from jobloom.streaming.firsts import first_copies
 from jobloom.streaming.job import StatefulStreamJob
 
 _MEETING_POINT = {"listing": "string", "day": "date"}
@@ -39,7 +40,7 @@ class CardMatches(StatefulStreamJob):
         """Both feeds in one stream, in which only postings have a ``seq``."""
         both = self.arrivals("scraped_cards").unionByName(self.arrivals("raw_postings"), allowMissingColumns=True)
         keyed = with_loose_listing(both).withColumn("day", F.col("scraped_at").cast("date"))
-        return keyed.dropna(subset=list(_MEETING_POINT)).select(*_SIGHTING).dropDuplicates()
+        return first_copies(keyed.dropna(subset=list(_MEETING_POINT)).select(*_SIGHTING))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.sightings.overwrite(rows.withColumn("batch", F.lit(batch)))
@@ -77,7 +78,7 @@ class ListingSessions(StatefulStreamJob):
         self.sessions = PartitionedTable(spark, f"{folder}/sessions", columns, "day")
 
     def changes(self) -> DataFrame:
-        return self.arrivals("scraped_cards").dropDuplicates().withColumn("day", F.col("scraped_at").cast("date"))
+        return first_copies(self.arrivals("scraped_cards")).withColumn("day", F.col("scraped_at").cast("date"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.sessions.update(lambda: self._rewritten_days(rows), batch)

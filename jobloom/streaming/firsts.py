@@ -31,3 +31,10 @@ def claimed(batch: DataFrame, position: str) -> DataFrame:
     identity = [position, "_batch_time"]
     passing = batch.where("NOT _is_claim").join(batch.where("_is_claim").select(*identity), identity, "left_semi")
     return passing.drop("_is_claim", "_batch_time")
+
+
+def first_copies(arrivals: DataFrame) -> DataFrame:
+    """Each distinct row once, in the first batch that has it. Unlike ``dropDuplicates``, this thins out mass copies."""
+    timed = arrivals.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*arrivals.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")

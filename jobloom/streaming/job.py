@@ -69,8 +69,9 @@ class StatefulStreamJob(StreamJob):
     """A job whose ``changes`` keep state in Spark's state store.
 
     Spark commits that state as a batch's rows are computed, so they are computed exactly once, into a staged table.
+    The job's own session reads it, since that of a stateful stream cannot adapt its plans to skew.
     """
 
     def _take(self, rows: DataFrame, batch: int) -> None:
-        with staging(rows) as staged:
+        with staging(rows, self.spark) as staged:
             self.store(staged, batch)
