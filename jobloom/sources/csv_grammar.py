@@ -25,9 +25,16 @@ def split_record(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """A field's value. Text after the closing quote is kept."""
+    """A field's value. Text after the closing quote is kept; only such a field needs a pattern."""
+    doubled, quote = F.lit('""'), F.lit('"')
+    inner = F.substring(field, 2, F.length(field) - 2)
+    closes_at_end = field.endswith(quote) & ~F.replace(inner, doubled).contains(quote)
     inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    return (
+        F.when(~field.startswith(quote), field)
+        .when(closes_at_end, F.replace(inner, doubled, quote))
+        .otherwise(F.concat(F.replace(inside, doubled, quote), after))
+    )
 
 
 def ends_inside_quotes(text: Column) -> Column:
