@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from jobloom.llm import queries, sql
 from jobloom.llm.exact_dedup import content_defined_chunks, drop_exact_duplicates, exact_duplicates
 from tests.brute_force import grouped
-from tests.llm.support import ODD_ROWS, ODD_TEXTS, assert_matches_documents_sql, documents, prose
+from tests.llm.support import ODD_ROWS, ODD_TEXTS, assert_matches_documents_sql, documents, prose, supplied_rows
 from tests.support import assert_same_rows, tight_limits, values
 
 
@@ -25,8 +25,10 @@ def chunks_of(spark, texts):
     return [row[1] for row in values(documents(spark, texts).select("doc_id", chunks))]
 
 
-def test_the_query_equals_its_sql(spark, medium_dir):
-    assert_matches_documents_sql(queries.exact_dedup(spark, medium_dir), sql.EXACT_DEDUP, medium_dir)
+def test_the_query_equals_its_sql_and_brute_force(spark, medium_dir):
+    result = queries.exact_dedup(spark, medium_dir)
+    assert_matches_documents_sql(result, sql.EXACT_DEDUP, medium_dir)
+    assert_same_rows(values(result), brute_force(supplied_rows(medium_dir)))
 
 
 def test_odd_rows(odd_docs):
