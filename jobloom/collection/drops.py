@@ -14,7 +14,8 @@ from jobloom.operators.projection import with_computed
 from jobloom.operators.timeline import numbered
 from jobloom.schemas import RAW_COLUMNS, REQUIRED_COLUMNS
 from jobloom.sources.csv_grammar import ends_inside_quotes, split_file, split_record, unquote
-from jobloom.sources.postings import SEQS_PER_FILE, numbered_files
+from jobloom.sources.folders import files_below, numbered_files
+from jobloom.sources.postings import SEQS_PER_FILE
 from jobloom.sources.workspace import checkpoint
 
 LOADED_RECORDS = {"file_id": "bigint", "record_no": "int", **RAW_COLUMNS}
@@ -24,8 +25,8 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files of a folder as drops, with ``file_id`` counting from 1 in the order of their paths."""
-    files = spark.read.format("binaryFile").load(path).select(
+    """The UTF-8 files below a folder as drops, with ``file_id`` counting from 1 in the order of their paths."""
+    files = files_below(spark, path).select(
         "_metadata.file_path",
         "_metadata.file_name",
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),

@@ -15,11 +15,9 @@ from jobloom.operators.joins import join_lookup
 from jobloom.operators.timeline import Timeline, numbered
 from jobloom.sources.csv_blocks import PIECES, join_lines
 from jobloom.sources.csv_grammar import ends_inside_quotes, runs_on, split_record, stays_inside_quotes, unquote
+from jobloom.sources.folders import EVERY_FILE
 from jobloom.sources.workspace import Measured, checkpoint, measure, stage
 
-# Reader options under which no session setting can make a scan skip a file.
-EVERY_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-
 _RECORD = ("file_path", "place", "values", "width", "stray")
 
 
@@ -43,9 +41,9 @@ def scan_csv(spark: SparkSession, path: str, *, max_record_bytes: int = 256 << 2
     """Parse the UTF-8 files below ``path``, which must share one header, into a stored table.
 
     Raises ``MalformedCsvError``, naming the file, for a stray or unclosed quote, surplus fields, another header, lines
-    that end in CR alone, or any difference between the records scanned and parsed. A quote that stays open for more
-    than ``max_record_bytes`` counts as stray. A CR at the very end of a file counts as a line ending. Repeated and
-    empty header names get their position added.
+    that end in CR alone, UTF-16 or UTF-32 text, or any difference between the records scanned and parsed. A quote that
+    stays open for more than ``max_record_bytes`` counts as stray. A CR at the very end of a file counts as a line
+    ending. Repeated and empty header names get their position added.
     """
     pieces = stage(_parsed_pieces(_lines(spark, path).mapInArrow(join_lines, PIECES)))
     blocks = checkpoint(_traced_blocks(pieces))
@@ -161,7 +159,8 @@ def _file_accounts(records: DataFrame, blocks: DataFrame) -> DataFrame:
 def _file_problem(header: Sequence[str]) -> Column:
     lost = F.format_string("%d records, of which %d were parsed", "scanned", "parsed")
     return (
-        F.when(F.col("has_stray"), "a stray quote that runs on into a later record")
+        F.when(F.exists("header", lambda name: name.contains("\0")), "UTF-16 or UTF-32 text, or is not text at all")
+        .when(F.col("has_stray"), "a stray quote that runs on into a later record")
         .when(F.col("scanned") != F.col("parsed"), lost)
         .when(F.exists("header", lambda name: name.rlike(r"\r(?!\n)")), "lines that end with a carriage return alone")
         .when(F.col("widest") > F.size("header"), "a record with more fields than the header")

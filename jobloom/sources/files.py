@@ -37,6 +37,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches the pattern."""
+        return bool(self._system.globStatus(self._path))
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from jobloom.concurrency import run_together
 from jobloom.functions.fields import typed_field
 from jobloom.operators.joins import join_lookup
-from jobloom.operators.timeline import numbered
 from jobloom.schemas import CLEANED_POSTINGS, RAW_POSTINGS
 from jobloom.sources.csv_datasets import read_csv, typed_columns, write_csv
-from jobloom.sources.csv_records import EVERY_FILE, scan_csv
+from jobloom.sources.csv_records import scan_csv
 from jobloom.sources.files import Location
+from jobloom.sources.folders import is_parquet, numbered_files, read_parquet
 from jobloom.sources.releases import Releases
 
 # Each file gets this many values of ``seq``: enough for one per byte of a terabyte, and for eight million files.
@@ -41,11 +41,12 @@ class CuratedPaths(NamedTuple):
 def scan_raw(spark: SparkSession, path: str) -> RawInput:
     """Raw postings with the declared types. Absent columns stay absent and unknown ones pass through.
 
-    Input without ``seq`` gets one from the order of the file paths and of the rows within each file. CSV from which a
-    record would be lost raises ``MalformedCsvError``; ``collection.drops`` loads such files with a quarantine.
+    A folder is read with all its subfolders. Input without ``seq`` gets one from the order of the file paths and of the
+    rows within each file. CSV from which a record would be lost raises ``MalformedCsvError``; ``collection.drops``
+    loads such files with a quarantine.
     """
-    if _is_parquet(spark, path):
-        return RawInput(_cast(_with_seq(spark.read.options(**EVERY_FILE).parquet(path), path), RAW_POSTINGS))
+    if is_parquet(spark, path):
+        return RawInput(_cast(_with_seq(read_parquet(spark, path), path), RAW_POSTINGS))
     scan = scan_csv(spark, path)
     seq = [] if "seq" in scan.header else [_seq()]
     return RawInput(scan.records.select(*seq, *typed_columns(scan, RAW_POSTINGS, typed_field)), scan.scanned)
@@ -61,10 +62,14 @@ def read_curated(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The cleaned postings and, if it exists, the skill table, both with the declared types.
 
-    Given only a folder that ``publish_curated`` has written to, both come from its current release.
+    Given only a folder that ``publish_curated`` has written to, both come from its current release. If its first one is
+    not finished, that raises ``FileNotFoundError``.
     """
-    if skills_path is None and (release := Releases(spark, postings_path).current()):
+    releases = Releases(spark, postings_path)
+    if skills_path is None and (release := releases.current()):
         postings_path, skills_path = CuratedPaths.within(release)
+    elif skills_path is None and releases.has_draft():
+        raise FileNotFoundError(f"nothing has been published in {postings_path} yet")
     has_skills = skills_path is not None and Location(spark, skills_path).exists()
     postings, skills = run_together(
         spark,
@@ -90,12 +95,6 @@ def publish_curated(postings: DataFrame, skills: DataFrame, folder: str) -> Cura
     return paths
 
 
-def numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file_path`` below a path with its ``file_no``, counted from 0 in path order. No content is read."""
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    return numbered(files, ["file_path"], "file_no")
-
-
 def _seq() -> Column:
     return (F.col("file_no") * SEQS_PER_FILE + F.col("place")).alias("seq")
 
@@ -108,8 +107,8 @@ def _with_seq(stored: DataFrame, path: str) -> DataFrame:
 
 
 def _read_typed(spark: SparkSession, path: str) -> DataFrame:
-    if _is_parquet(spark, path):
-        return _cast(spark.read.options(**EVERY_FILE).parquet(path), CLEANED_POSTINGS)
+    if is_parquet(spark, path):
+        return _cast(read_parquet(spark, path), CLEANED_POSTINGS)
     return read_csv(spark, path, CLEANED_POSTINGS)
 
 
@@ -117,12 +116,3 @@ def _cast(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return table.withColumns(
         {name: F.col(name).try_cast(types[name]) for name, kind in table.dtypes if types.get(name, kind) != kind}
     )
-
-
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    """Tell the format by the name of the path, or else by the first bytes of one of its files."""
-    name = path.rstrip("/")
-    if name.endswith((".parquet", ".csv")):
-        return name.endswith(".parquet")
-    file = spark.read.format("binaryFile").load(path).select("path").first()
-    return file is not None and Location(spark, file.path).starts_with(b"PAR1")

@@ -26,6 +26,10 @@ class Releases:
         number = self._number()
         return self._path(number) if number else None
 
+    def has_draft(self) -> bool:
+        """Whether a release has been begun that is not current yet."""
+        return Location(self._spark, self._path(self._number() + 1)).exists()
+
     @contextmanager
     def publishing(self) -> Iterator[str]:
         """The folder of the next release, which becomes current if the block ends without an error."""
