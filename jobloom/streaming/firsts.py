@@ -1,40 +1,52 @@
 """Keeping the first row of each key across batches, in Spark's own state store.
 
 Streaming ``dropDuplicates`` keeps any one row of a batch, not the first. Here a streaming aggregation keeps each key's
-least position instead and announces it as a *claim*, and a row passes if a claim of its batch names it. Hot keys are
-reduced before the shuffle, and a batch looks up only its own keys, however long the history is.
+least position instead and, in the batch that brings the key, announces it as a *claim*. A row passes if a claim of its
+batch names it. Hot keys are reduced before the shuffle, and a batch looks up only its own keys, however long the
+history is.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark refuses to chain aggregations because the later one would see an updated result twice. That cannot change a
-# minimum, so a query with several keys is started with this setting.
+from jobloom.operators.ranking import first_per_key
+
+# Spark refuses to chain aggregations because the later one might see a key's result twice. A claim is handed on only
+# once, so a query with several keys is started with this setting.
 CHAINED_MINIMA = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def with_claims(arrivals: DataFrame, position: str, *keys: Column) -> DataFrame:
     """A stream's rows, and claims for those that are first in the first key, among these in the next, and so on.
 
-    ``position`` must be unique and rise from batch to batch, except that a row may be sent again.
+    Rows of an earlier batch come first, and within a batch those with a lower ``position``. No key passes twice, even
+    if a lower position arrives late. Rows that share a position must be copies of each other.
     """
-    rows = arrivals.withColumn("_batch_time", F.current_timestamp())
-    claims = rows.select(position, "_batch_time", *(key.alias(f"_key{number}") for number, key in enumerate(keys)))
+    named = [key.alias(f"_key{number}") for number, key in enumerate(keys)]
+    claims = _timed(arrivals).select(position, "_batch_time", *named)
     for key in claims.columns[2:]:
-        claims = claims.groupBy(key).agg(F.min(F.struct(*claims.drop(key).columns)).alias("first")).select("first.*")
-    claims = claims.withColumn("_is_claim", F.lit(True))
-    return rows.withColumn("_is_claim", F.lit(False)).unionByName(claims, allowMissingColumns=True)
+        first = F.min(F.struct(*claims.drop(key).columns)).alias("first")
+        claims = claims.groupBy(key).agg(first, _is_new()).where("_is_new").select("first.*")
+    claims = claims.select(position, F.lit(True).alias("_is_claim"))
+    return arrivals.withColumn("_is_claim", F.lit(False)).unionByName(claims, allowMissingColumns=True)
 
 
 def claimed(batch: DataFrame, position: str) -> DataFrame:
-    """The rows that pass, given a stored batch of ``with_claims``."""
-    identity = [position, "_batch_time"]
-    passing = batch.where("NOT _is_claim").join(batch.where("_is_claim").select(*identity), identity, "left_semi")
-    return passing.drop("_is_claim", "_batch_time")
+    """The rows that pass, given a stored batch of ``with_claims``. One that was sent twice passes once."""
+    passing = batch.where("NOT _is_claim").join(batch.where("_is_claim").select(position), position, "left_semi")
+    return first_per_key(passing.drop("_is_claim"), [position], position)
 
 
 def first_copies(arrivals: DataFrame) -> DataFrame:
     """Each distinct row once, in the first batch that has it. Unlike ``dropDuplicates``, this thins out mass copies."""
-    timed = arrivals.withColumn("_batch_time", F.current_timestamp())
-    seen = timed.groupBy(*arrivals.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return _timed(arrivals).groupBy(*arrivals.columns).agg(_is_new()).where("_is_new").drop("_is_new")
+
+
+def _timed(arrivals: DataFrame) -> DataFrame:
+    """Add the time of the rows' batch, which Spark keeps if it has to repeat the batch."""
+    return arrivals.withColumn("_batch_time", F.current_timestamp())
+
+
+def _is_new() -> Column:
+    """Whether all rows that a group has ever had are of this batch."""
+    return (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")

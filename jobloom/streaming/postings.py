@@ -18,7 +18,10 @@ _FIRST_BUCKETS = 8
 
 
 class Deduplication(StatefulStreamJob):
-    """Passes on the first sighting of each id and listing. Rows must arrive in ``seq`` order across batches."""
+    """Passes on the first sighting of each id and listing: that of the earliest batch, and there of the least ``seq``.
+
+    If the batches come in ``seq`` order, these are the rows that one deduplication of all of them keeps.
+    """
 
     settings = CHAINED_MINIMA
 

@@ -161,10 +161,25 @@ def test_first_sightings_are_remembered_in_the_state_store_and_looked_up_by_key(
     progress = deliver_rows(job, "raw_postings", [dict(zip(history[0], row)) for row in later])
     assert values(job.read(), "seq") == [(seq,) for seq in (*range(300), 302)]
     stores = sorted((store.numRowsTotal, store.numRowsUpdated) for store in progress.stateOperators)
-    assert stores == [(301, 3), (302, 3)]
+    assert stores == [(301, 2), (302, 3)]
     assert all(spark.conf.get(setting) != value for setting, value in job.settings.items())
 
 
+@pytest.mark.parametrize(
+    "batches, passed",
+    [
+        ([[(1, "a", "T"), (1, "a", "T"), (2, "b", "U")]], [1, 2]),
+        ([[(10, "a", "T")], [(1, "a", "U"), (2, "b", "T"), (3, "c", "U")]], [3, 10]),
+    ],
+    ids=["sent-twice-in-one-batch", "lower-seq-arrives-late"],
+)
+def test_no_id_or_listing_is_passed_on_twice(spark, folders, batches, passed):
+    job = Deduplication(spark, *folders)
+    for rows in batches:
+        deliver_rows(job, "raw_postings", [dict(zip(("seq", "job_id", "title"), row)) for row in rows])
+    assert values(job.read(), "seq") == [(seq,) for seq in passed]
+
+
 @pytest.mark.parametrize("job_type, most", [(LatestSightings, 1), (SkillDemand, 7), (CardMatches, 4)])
 def test_a_late_row_opens_only_the_partitions_that_it_touches(spark, folders, job_type, most):
     def sighting(seq, day):
