@@ -10,8 +10,9 @@ that survive such a look are optimal for all groups.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,17 +73,26 @@ def minimax_cuts(atomic: Sequence[Extent], total: int, shards: int) -> list[int]
             return split.start if split.start > start else split.end
         return cut
 
-    def rest_fits(capacity: int) -> bool:
-        return reduce(cut_after, [capacity] * (shards + 1 - len(cuts)), cuts[-1]) == total
+    def greedy(start: int, left: int, capacity: int) -> list[int]:
+        return list(accumulate([capacity] * left, cut_after, initial=start))
+
+    def fits(start: int, left: int, capacity: int) -> bool:
+        return capacity >= 0 and greedy(start, left, capacity)[-1] == total
 
     cuts, capacity = [0], total
-    while len(cuts) <= shards:
-        if capacity and rest_fits(capacity - 1):
-            capacity = bisect_right(range(capacity), False, key=rest_fits)
-        cuts.append(cut_after(cuts[-1], capacity))
+    while left := shards + 1 - len(cuts):
+        capacity = _least(partial(fits, cuts[-1], left), capacity)
+        ahead = greedy(cuts[-1], left, capacity)
+        kept = _least(lambda made: fits(ahead[made], left - made, capacity - 1), left)
+        cuts += ahead[1 : kept + 1]
     return cuts[1:]
 
 
+def _least(suffices: Callable[[int], bool], most: int) -> int:
+    """The least number below ``most`` that suffices, as all greater ones then do; or else ``most``."""
+    return bisect_right(range(most), False, key=suffices)
+
+
 def _sharded(docs: DataFrame, shards: int, group: Column | None, content: Column) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -143,17 +153,19 @@ def _around(extents: DataFrame, cuts: Sequence[int]) -> DataFrame:
     return near.drop("shard")
 
 
-def _interval_of(value: Column, starts: Sequence[int], first: int = 0) -> Column:
+def _interval_of(value: Column, starts: Sequence[int]) -> Column:
     """The number of the last of the ascending ``starts`` that the value reaches, found by bisection."""
-    if len(starts) == 1:
-        return F.lit(first)
-    middle = len(starts) // 2
-    lower, upper = _interval_of(value, starts[:middle], first), _interval_of(value, starts[middle:], first + middle)
-    return F.when(value < starts[middle], lower).otherwise(upper)
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(_constants(starts), found + step) <= value, found + step).otherwise(found)
+
+    steps = [1 << power for power in reversed(range(len(starts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _constants(values: Sequence[int]) -> Column:
-    return F.lit(list(values)).cast("array<bigint>")
+    """An array from a single literal, so that the plan has as many nodes for thousands of shards as for one."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
 def _total_before(value: str, order: str, *within: str) -> Column:

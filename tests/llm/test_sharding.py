@@ -86,6 +86,22 @@ def test_a_few_groups_give_the_cuts_of_all(spark, monkeypatch, shards):
     assert known[-1] < len(texts) / 5
 
 
+def test_thousands_of_shards_are_optimal_and_do_not_grow_the_plan(spark):
+    rng = random.Random(0)
+    texts = [f"{number} " + "x" * rng.randrange(200) for number in range(20_000)]
+    placed = assign_shards(documents(spark, texts), 3000)
+    assert placed._jdf.queryExecution().analyzed().toString().count("CASE WHEN") < 5
+
+    def shards_needed(capacity):
+        count, load = 1, 0
+        for size in group_sizes(texts):
+            count, load = (count, load + size) if load + size <= capacity else (count + 1, size)
+        return count
+
+    loads = loads_of(records(placed))
+    assert len(loads) == 3000 and shards_needed(max(loads)) <= 3000 < shards_needed(max(loads) - 1)
+
+
 def test_a_huge_group_fills_one_shard_and_the_others_stay_in_use(spark):
     docs = documents(spark, ["copy" if number % 3 == 0 else f"{number:04}" for number in range(6000)])
     loads = loads_of(records(assign_shards(docs)))
