@@ -3,7 +3,8 @@
 Vectors are quantised, so scores are exact integers and ties are real. Candidates are dealt into blocks and anchors into
 batches, both of bounded size; a task searches one block for one batch by the threshold algorithm, and Spark merges the
 few best of each block. Positives are searched first, within the anchor's label, since they set the windows of scores
-in which negatives are then searched.
+in which negatives are then searched. Mass copies of a vector, whose ties would keep a search from stopping, are first
+reduced to the few that can be hits.
 """
 
 import math
@@ -76,7 +77,7 @@ def mine_hard_negatives(
     """
     if min(positives, negatives) < 1:
         raise ValueError("at least one positive and one negative must be asked for")
-    rows = stage(_quantised(embeddings, is_anchor, scale))
+    rows = stage(_without_surplus_copies(_quantised(embeddings, is_anchor, scale), max(positives, negatives)))
     width, kind = _matrix_layout(rows)
     block_rows = max(block_cells // width, 1)
     dealt = {"blocks": F.count("*"), "batches": F.count_if("is_anchor")}
@@ -110,6 +111,12 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
     return first_per_key(rows, ["vec_id"], "label", "vector", F.desc("is_anchor"))
 
 
+def _without_surplus_copies(rows: DataFrame, wanted: int) -> DataFrame:
+    """All anchors and, of other rows with one label and vector, the first by id: they tie, so no later one is a hit."""
+    told_apart = rows.withColumn("anchor_id", F.when(F.col("is_anchor"), F.col("vec_id")))
+    return top(told_apart, wanted, "vec_id", by=["anchor_id", "label", "vector"]).select(rows.columns)
+
+
 def _matrix_layout(rows: DataFrame) -> tuple[int, type]:
     """The length of the longest vector, and the narrowest integer type that holds any score."""
     largest_component = F.greatest(F.array_max("vector").cast("double"), -F.array_min("vector").cast("double"))

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jobloom.llm import hard_negatives
 from jobloom.llm.corpus import read_embeddings
 from jobloom.llm.hard_negatives import mine_hard_negatives
 from jobloom.llm.threshold_search import ScoreWindow, SortedLists
@@ -76,6 +77,16 @@ def test_ties_across_many_blocks_and_waves(spark, any_limits):
     assert values(mine_hard_negatives(embeddings(spark, rows), F.expr(EVERY_ROW), block_cells=100)) == triplets(rows)
 
 
+def test_mass_copies_are_not_searched_and_no_hit_is_lost(spark, monkeypatch):
+    rows = coarse_rows(60)
+    rows += [(100 + n, n % 2, [(3 - n % 2) / 256] * 4) for n in range(3000)]
+    searched, layout = [], hard_negatives._matrix_layout
+    monkeypatch.setattr(hard_negatives, "_matrix_layout", lambda table: searched.append(table.count()) or layout(table))
+    found = values(mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 51 == 0))
+    assert found == triplets(rows, lambda vec_id: vec_id % 51 == 0) and len(found) > 300
+    assert searched[0] <= 60 + 3000 / 51 + 1 + 2 * 5
+
+
 def test_both_ends_of_the_band_are_included(spark):
     rows = [(n, "ab"[n > 1], [x / 256]) for n, x in enumerate([1, 100, 96, 95, 50, 49])]
     found = mine_hard_negatives(embeddings(spark, rows, "string"), F.col("vec_id") == 0)
