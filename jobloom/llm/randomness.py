@@ -13,6 +13,7 @@ string that passes them is therefore also weighed against how paths and names ar
 
 import math
 import re
+from statistics import fmean
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -51,13 +52,15 @@ _FOLLOWERS = (
     (120, 916, 272, 180, 470, 92, 4934, 3017),
     (2349, 5589, 592, 250, 815, 94, 95, 216),
 )
+# How often in 1,000 each letter from a to z occurs, in 10,120 long paths, URLs and names from Python libraries.
+_LETTER_USES = (79, 13, 44, 40, 122, 18, 20, 16, 66, 2, 9, 48, 35, 66, 65, 40, 3, 77, 70, 88, 31, 10, 9, 11, 15, 2)
 
 
 def battery(strings: Column) -> Column:
     """Test an array of strings of two or more characters in any of the ``ENCODINGS``, or in URL-safe base 64.
 
     Gives a struct for each: ``encoding``, ``length``, the standard scores ``uniformity``, ``runs`` and ``serial``, and
-    ``spelling``, the logarithm of how much likelier its sequence of sounds is in ordinary text than in a random draw.
+    ``spelling``, the logarithm of how much likelier its sounds and letters are in ordinary text than in a random draw.
     """
     plain = F.transform(strings, lambda value: F.translate(value, "-_=", "+/"))
     inferred = F.transform(plain, lambda value: _encoding(value).withField("value", value))
@@ -100,6 +103,7 @@ def _encoding(value: Column) -> Column:
             "two_alike": sum(share**2 for share in shares),
             "three_alike": sum(share**3 for share in shares),
             "log_ratios": _log_ratios(alphabet),
+            "letter_ratios": [_letter_ratio(character, alphabet) for character in alphabet],
         }
         described = F.struct(*(F.lit(fact).alias(label) for label, fact in facts.items()))
         choices.append(F.when(value.rlike(f"^[{re.escape(alphabet)}]*+$"), described))
@@ -116,6 +120,15 @@ def _log_ratios(alphabet: str) -> list[float]:
     return ratios
 
 
+def _letter_ratio(character: str, alphabet: str) -> float:
+    """The log of how much more often ordinary text has this letter than an average one of its sound."""
+    if not character.isalpha():
+        return 0.0
+    uses = dict(zip(ascii_lowercase, _LETTER_USES))
+    sound = next(sound for sound in _SOUNDS if character in sound)
+    return math.log(uses[character.lower()] / fmean(uses[letter.lower()] for letter in sound if letter in alphabet))
+
+
 def _decoded(string: Column) -> Column:
     """Add ``symbols``, each character's place in the alphabet, counted from 1, and ``sounds``, counted from 0."""
     symbols = F.transform(F.split(string["value"], ""), lambda character: F.position(character, string["alphabet"]))
@@ -147,12 +160,13 @@ def _scores(string: Column) -> Column:
     changes_variance = (n - 1) * alike * (1 - alike) + 2 * (n - 2) * (string["three_alike"] - alike**2)
     middle = (size + 1) / 2
     products = over_neighbours(lambda left, right: (left - middle) * (right - middle))
-    spelling = over_neighbours(lambda left, right: string["log_ratios"][left * len(_SOUNDS) + right], string["sounds"])
+    sounds = over_neighbours(lambda left, right: string["log_ratios"][left * len(_SOUNDS) + right], string["sounds"])
+    letters = total(F.transform(symbols, lambda symbol: string["letter_ratios"][symbol - 1]))
     return F.struct(
         string["encoding"].alias("encoding"),
         F.size(symbols).alias("length"),
         ((chi_squared - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))).alias("uniformity"),
         ((changes - (n - 1) * (1 - alike)) / F.sqrt(changes_variance)).alias("runs"),
         (products / ((size * size - 1) / 12) / F.sqrt(n - 1)).alias("serial"),
-        spelling.alias("spelling"),
+        (sounds + letters).alias("spelling"),
     )

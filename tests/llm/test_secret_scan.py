@@ -2,16 +2,18 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
 import string
+from collections import defaultdict
 from itertools import pairwise, product
 from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.llm import queries
+from jobloom.llm import queries, randomness
 from jobloom.llm.randomness import ENCODINGS, battery, discovery_threshold
 from jobloom.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.support import ODD_ROWS, documents, supplied_rows
@@ -81,6 +83,8 @@ def test_short_keys_are_found_among_hundreds_of_paths(spark):
 @pytest.mark.parametrize(
     ("alphabet", "length"),
     [
+        (string.ascii_lowercase, 20),
+        (string.ascii_uppercase, 20),
         (string.ascii_lowercase, 24),
         (string.ascii_lowercase, 32),
         (string.ascii_uppercase, 32),
@@ -104,26 +108,73 @@ def test_long_words_are_left_alone_in_either_case(spark):
     assert not any(spans_of(spark, [form(word) for word in words for form in (str, str.upper, str.title)]))
 
 
+def textbook_scores(value, encoding):
+    alphabet = "".join(ENCODINGS[encoding])
+    n, size, kind = len(value), len(alphabet), {letter: kind for kind in ENCODINGS[encoding] for letter in kind}
+    chi_squared = sum((value.count(letter) - n / size) ** 2 / (n / size) for letter in alphabet)
+    once = fmean(kind[a] != kind[b] for a, b in product(alphabet, repeat=2))
+    twice = fmean(fmean(kind[a] != kind[b] for a in alphabet) ** 2 for b in alphabet)
+    changes = sum(kind[a] != kind[b] for a, b in pairwise(value))
+    centred = [alphabet.index(letter) - fmean(range(size)) for letter in value]
+    return (
+        (chi_squared - size + 1) / (2 * (size - 1) * (1 - 1 / n)) ** 0.5,
+        (changes - (n - 1) * once) / ((n - 1) * once * (1 - once) + 2 * (n - 2) * (twice - once**2)) ** 0.5,
+        sum(a * b for a, b in pairwise(centred)) / pvariance(range(size)) / (n - 1) ** 0.5,
+    )
+
+
+def spelling_ratio(value, alphabet):
+    """The chance of the string in ordinary text over that in a random draw, given its first sound."""
+    sounds = [[letter for letter in sound if letter in alphabet] for sound in randomness._SOUNDS]
+    number = {letter: n for n, sound in enumerate(sounds) for letter in sound}
+    uses = dict.fromkeys(alphabet, 1) | dict(zip(string.ascii_letters, 2 * randomness._LETTER_USES))
+    in_text = math.prod(uses[letter] / sum(map(uses.get, sounds[number[letter]])) for letter in value)
+    for before, letter in pairwise(value):
+        followers = randomness._FOLLOWERS[number[before]]
+        in_text *= followers[number[letter]] / sum(count for count, sound in zip(followers, sounds) if sound)
+    return in_text * len(sounds[number[value[0]]]) * len(alphabet) ** (len(value) - 1)
+
+
+def brute_force_random_spans(text):
+    tested = defaultdict(list)
+    for run in re.finditer(r"[A-Za-z0-9+/_-]{20,}={0,2}", text):
+        value = run[0].translate(str.maketrans("-_", "+/", "="))
+        encoding = next(name for name, kinds in ENCODINGS.items() if set(value) <= set("".join(kinds)))
+        distance = math.hypot(*textbook_scores(value, encoding))
+        z = distance - (0.75**2 * len(value) + 2) ** 0.5
+        p = 1 if "letters" in encoding else 1 / (1 + math.exp(-0.07056 * z**3 - 1.5976 * z))
+        if distance <= 4:
+            p = min(p, spelling_ratio(value, "".join(ENCODINGS[encoding])))
+        tested[encoding].append((p, run.span()))
+    found = set()
+    for runs in map(sorted, tested.values()):
+        accepted = max((rank for rank, (p, _) in enumerate(runs, 1) if p <= 0.05 * rank / len(runs)), default=0)
+        found |= {span for _, span in runs[:accepted]}
+    return [("random", *span) for span in sorted(found - {span[1:] for span in brute_force(text)})]
+
+
 def test_the_battery_equals_its_textbook_formulas(spark):
     rng = random.Random(4)
     alphabets = ["".join(kinds) for kinds in ENCODINGS.values()]
     strings = ["".join(rng.sample(alphabet * 3, 3 * len(alphabet) - 2)) for alphabet in alphabets]
     found = spark.range(1).select(battery(F.lit(strings))).first()[0]
-    for name, alphabet, value, scores in zip(ENCODINGS, alphabets, strings, found, strict=True):
-        n, size, kind = len(value), len(alphabet), {letter: kind for kind in ENCODINGS[name] for letter in kind}
-        chi_squared = sum((value.count(letter) - n / size) ** 2 / (n / size) for letter in alphabet)
-        once = fmean(kind[a] != kind[b] for a, b in product(alphabet, repeat=2))
-        twice = fmean(kind[a] != kind[b] != kind[c] for a, b, c in product(alphabet, repeat=3))
-        changes = sum(kind[a] != kind[b] for a, b in pairwise(value))
-        centred = [alphabet.index(letter) - fmean(range(size)) for letter in value]
-        assert (scores.encoding, scores.length) == (name, n)
-        assert (scores.uniformity, scores.runs, scores.serial) == pytest.approx(
-            (
-                (chi_squared - size + 1) / (2 * (size - 1) * (1 - 1 / n)) ** 0.5,
-                (changes - (n - 1) * once) / ((n - 1) * once * (1 - once) + 2 * (n - 2) * (twice - once**2)) ** 0.5,
-                sum(a * b for a, b in pairwise(centred)) / pvariance(range(size)) / (n - 1) ** 0.5,
-            )
-        )
+    for name, value, scores in zip(ENCODINGS, strings, found, strict=True):
+        assert (scores.encoding, scores.length) == (name, len(value))
+        assert (scores.uniformity, scores.runs, scores.serial) == pytest.approx(textbook_scores(value, name))
+
+
+def test_the_added_spans_equal_testing_each_run_in_plain_python(spark):
+    rng = random.Random(5)
+
+    def run():
+        alphabet = "".join(rng.choice(list(ENCODINGS.values())))
+        drawn = "".join(rng.choices(alphabet[rng.randrange(4) :], k=rng.randrange(14, 30)))
+        return rng.choice([drawn, drawn, drawn[:9] * 3, f"release-notes/{drawn[:9]}", f"station{drawn}=="])
+
+    texts = [" é ".join(run() for _ in range(rng.randrange(1, 12))) for _ in range(120)]
+    found = [[span for span in spans if span[0] == "random"] for spans in spans_of(spark, texts)]
+    assert found == list(map(brute_force_random_spans, texts))
+    assert 100 < sum(map(len, found)) < sum(text.count("é") for text in texts) - 100
 
 
 def test_long_ordinary_strings_are_left_alone(spark):
