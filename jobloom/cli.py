@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.catalog import named_queries
 from jobloom.cleaning.skill_lists import explode_skills
 from jobloom.cleaning.steps import CleaningOptions
-from jobloom.collection.drops import read_drop_folder
 from jobloom.dashboard.selections import restrict, skills_of
 from jobloom.plans import cleaning_job, collection_jobs, insights_job, market_run
 from jobloom.plans.archive_jobs import Archive
-from jobloom.plans.delivery_run import run_delivery
+from jobloom.plans.delivery_run import run_folder_delivery
 from jobloom.plans.gated_run import DEFAULT_LIMIT, run_gated_publication
 from jobloom.plans.refresh_run import run_refresh
 from jobloom.plans.vacancy_job import run_vacancy_master
 from jobloom.rules import SKILL_RULES
 from jobloom.schemas import FACETS, TABLES, ddl
 from jobloom.session import build_session
+from jobloom.sources.folders import read_parquet
 from jobloom.sources.postings import publish_curated, read_curated
 from jobloom.sources.tables import ArchiveTables, table_path, write_table
 
@@ -35,8 +35,7 @@ def collect(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Load a folder of CSV files with differing headers as one raw table, and quarantine malformed records."""
-    raw = collection_jobs.store_drops(read_drop_folder(spark, args.folder), args.output)
-    return {"raw_rows": raw.count()}
+    return {"raw_rows": collection_jobs.store_drop_folder(spark, args.folder, args.output).count()}
 
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -79,7 +78,7 @@ def live(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def deliver(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Take a folder of delivered CSV files through to the dashboard's datasets and both reports."""
-    outcomes = run_delivery(read_drop_folder(spark, args.folder), args.output, _options(spark, args))
+    outcomes = run_folder_delivery(spark, args.folder, args.output, _options(spark, args))
     return dict(outcomes.groupBy("outcome").count().collect())
 
 
@@ -174,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[table])).parquet(path)
+    return read_parquet(spark, path, ddl(TABLES[table]))
 
 
 def _curated(spark: SparkSession, args: argparse.Namespace) -> ArchiveTables:

@@ -1,7 +1,8 @@
 """CSV files that other collectors deliver ("drops"), each with a header of its own.
 
-Spark's CSV reader applies one header to all files and cannot number their records, so a drop is one row, with
-the file's text in ``body``, and is split by regular expressions inside the JVM. Loading needs no shuffle.
+Spark's CSV reader applies one header to all files and cannot number their records. In a table of drops each is one
+row, with the file's text in ``body``, and is split by regular expressions inside the JVM without a shuffle. Files in a
+folder may be of any size: they are scanned in splits, and each record looks up the layout of its file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from jobloom.operators.projection import with_computed
 from jobloom.operators.timeline import numbered
 from jobloom.schemas import RAW_COLUMNS, REQUIRED_COLUMNS
 from jobloom.sources.csv_grammar import ends_inside_quotes, split_file, split_record, unquote
+from jobloom.sources.csv_records import record_texts
 from jobloom.sources.folders import files_below, numbered_files
 from jobloom.sources.postings import SEQS_PER_FILE
 from jobloom.sources.workspace import checkpoint
@@ -25,7 +27,10 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files below a folder as drops, with ``file_id`` counting from 1 in the order of their paths."""
+    """The UTF-8 files below a folder as drops, with ``file_id`` counting from 1 in the order of their paths.
+
+    Each file has to fit into one row, which ``folder_records`` does not need.
+    """
     files = files_below(spark, path).select(
         "_metadata.file_path",
         "_metadata.file_name",
@@ -41,29 +46,28 @@ def split_records(drops: DataFrame) -> DataFrame:
 
     Columns are matched by header name. Store the result if both kinds of row are needed, so that files are split once.
     """
-    places = F.transform(string_array(RAW_COLUMNS), lambda name: F.array_position("header", name).cast("int") - 1)
-    files = _with_header(drops).select("file_id", F.size("header").alias("width"), places.alias("places"), "records")
+    files = _with_header(drops).select("file_id", *_layout(), "records")
     records = files.select("file_id", "width", "places", F.posexplode("records").alias("position", "record"))
-    split = with_computed(records, fields=split_record(F.col("record")))
-    checked = with_computed(split, problem=_problem(F.col("fields"), F.col("width")))
-    texts = F.transform("places", lambda place: unquote(F.get("fields", place)))
-    typed = [
-        typed_field(F.get("texts", index), kind).alias(name) for index, (name, kind) in enumerate(RAW_COLUMNS.items())
-    ]
-    return with_computed(checked, texts=F.when(F.isnull("problem"), texts)).select(
-        "file_id",
-        (F.col("position") + 1).alias("record_no"),
-        "problem",
-        F.when(F.isnotnull("problem"), F.col("record")).alias("record"),
-        *typed,
-    )
+    return _parsed(records.withColumn("record_no", F.col("position") + 1))
+
+
+def folder_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``split_records``, with ``seq`` added, for the files below a folder. Many tasks may read one file.
+
+    ``file_id`` counts from 1 in path order. A CR at the very end of a file counts as a line ending.
+    """
+    texts = record_texts(spark, path)
+    headers = texts.where("record_no = 0").select("file_path", _names(F.col("record")).alias("header"))
+    files = headers.join(numbered_files(spark, path), "file_path")
+    files = files.select("file_path", (F.col("file_no") + 1).alias("file_id"), *_layout())
+    records = _parsed(join_lookup(texts.where("record_no > 0"), files, ["file_path"]))
+    return records.withColumn("seq", _seq(F.col("file_id") - 1))
 
 
 def in_delivery_order(records: DataFrame, drops: DataFrame) -> DataFrame:
     """Add ``seq``, which rises with ``file_id`` and then with ``record_no``."""
     files = numbered(drops.select("file_id"), ["file_id"], "file_no")
-    seq = F.col("file_no") * SEQS_PER_FILE + F.col("record_no")
-    return join_lookup(records, files, ["file_id"]).withColumn("seq", seq).drop("file_no")
+    return join_lookup(records, files, ["file_id"]).withColumn("seq", _seq(F.col("file_no"))).drop("file_no")
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -119,10 +123,41 @@ def _with_header(drops: DataFrame) -> DataFrame:
     """Replace ``body`` by the names in its ``header`` and the texts of its later ``records``."""
     body = F.when(F.col("body").startswith(_BYTE_ORDER_MARK), F.substr("body", F.lit(2))).otherwise(F.col("body"))
     lines = with_computed(drops, lines=split_file(body)).drop("body")
-    header = F.coalesce(F.transform(split_record(F.get("lines", 0)), unquote), F.array())
+    header = F.coalesce(_names(F.get("lines", 0)), F.array())
     return with_computed(lines, header=header, records=F.slice("lines", 2, F.size("lines"))).drop("lines")
 
 
+def _names(header: Column) -> Column:
+    return F.transform(split_record(header), unquote)
+
+
+def _layout() -> tuple[Column, Column]:
+    """The ``width`` of a file's ``header``, and the ``places`` of the raw columns in it, -1 for an absent one."""
+    places = F.transform(string_array(RAW_COLUMNS), lambda name: F.array_position("header", name).cast("int") - 1)
+    return F.size("header").alias("width"), places.alias("places")
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    """The rows of ``split_records``, from the text of each ``record`` and the ``_layout`` of its file."""
+    split = with_computed(records, fields=split_record(F.col("record")))
+    checked = with_computed(split, problem=_problem(F.col("fields"), F.col("width")))
+    texts = F.transform("places", lambda place: unquote(F.get("fields", place)))
+    typed = [
+        typed_field(F.get("texts", index), kind).alias(name) for index, (name, kind) in enumerate(RAW_COLUMNS.items())
+    ]
+    return with_computed(checked, texts=F.when(F.isnull("problem"), texts)).select(
+        "file_id",
+        F.col("record_no").cast("int"),
+        "problem",
+        F.when(F.isnotnull("problem"), F.col("record")).alias("record"),
+        *typed,
+    )
+
+
+def _seq(file_no: Column) -> Column:
+    return file_no * SEQS_PER_FILE + F.col("record_no")
+
+
 def _problem(fields: Column, width: Column) -> Column:
     unclosed = ends_inside_quotes(F.element_at(fields, -1))
     return F.when(unclosed, "unclosed_quote").when(F.size(fields) > width, "surplus_fields")

@@ -10,6 +10,7 @@ from jobloom.cleaning.skill_lists import explode_skills
 from jobloom.cleaning.steps import CleaningOptions, analysis_table, screen, verdicts
 from jobloom.concurrency import run_together
 from jobloom.sources.files import write_json
+from jobloom.sources.folders import require_apart
 from jobloom.sources.postings import scan_raw
 from jobloom.sources.tables import write_by_month, write_table
 from jobloom.sources.workspace import stage
@@ -104,6 +105,7 @@ def run_cleaning(
     spark: SparkSession, input_path: str, output_dir: str, options: CleaningOptions
 ) -> CleaningOutputs:
     """Clean the header CSV or Parquet postings at ``input_path`` into ``output_dir``."""
+    require_apart(spark, input_path, output_dir)
     return Cleaning.of_files(spark, input_path, options).write(output_dir, input_path)
 
 

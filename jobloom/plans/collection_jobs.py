@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.collection import drops
 from jobloom.collection.cards import as_raw_postings, with_annual_pay
 from jobloom.collection.pages import collect_job_cards
 from jobloom.schemas import RAW_POSTINGS, SCRAPED_CARDS
 from jobloom.sources.csv_datasets import read_csv, write_csv_unless_empty
+from jobloom.sources.folders import require_apart
 from jobloom.sources.tables import small_table, write_table
 from jobloom.sources.workspace import checkpoint, stage
 
@@ -32,13 +33,8 @@ def convert_cards(cards: DataFrame, raw_path: str) -> DataFrame:
 
 
 def load_drops(delivered: DataFrame, quarantine_path: str) -> DataFrame:
-    """Store the malformed records of delivered CSV files and return the others in the raw schema.
-
-    Pass a table of drops, or ``drops.read_drop_folder`` for a folder of files.
-    """
-    records = stage(drops.split_records(delivered))
-    write_table(drops.malformed_records(records), quarantine_path)
-    return drops.typed_records(records)
+    """Store the malformed records of delivered CSV files and return the others in the raw schema."""
+    return _usable(drops.split_records(delivered), quarantine_path)
 
 
 def store_drops(delivered: DataFrame, output_dir: str) -> DataFrame:
@@ -48,8 +44,22 @@ def store_drops(delivered: DataFrame, output_dir: str) -> DataFrame:
     return write_table(raw, f"{output_dir}/{RAW_TABLE}")
 
 
+def store_drop_folder(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Like ``store_drops``, for the CSV files below a folder, which may be of any size."""
+    require_apart(spark, path, output_dir)
+    raw = _usable(drops.folder_records(spark, path), f"{output_dir}/{QUARANTINE_TABLE}")
+    return write_table(raw.select(*RAW_POSTINGS), f"{output_dir}/{RAW_TABLE}")
+
+
 def save_raw_csv(raw: DataFrame, path: str) -> DataFrame:
     """Write raw postings as a CSV dataset, unless there are none, and return them as read back."""
     if not write_csv_unless_empty(raw, path):
         return small_table(raw.sparkSession, [], raw.schema)
     return read_csv(raw.sparkSession, path, dict(raw.dtypes))
+
+
+def _usable(records: DataFrame, quarantine_path: str) -> DataFrame:
+    """The typed records, once the malformed ones are stored."""
+    stored = stage(records)
+    write_table(drops.malformed_records(stored), quarantine_path)
+    return drops.typed_records(stored)

@@ -1,6 +1,6 @@
 """From delivered CSV files to the dashboard's datasets and both reports, accounting for every record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.salaries import SALARY_FLAGS
@@ -11,6 +11,7 @@ from jobloom.concurrency import run_together
 from jobloom.plans import cleaning_job, insights_job
 from jobloom.plans.market_run import write_status
 from jobloom.schemas import RAW_POSTINGS
+from jobloom.sources.folders import require_apart
 from jobloom.sources.postings import publish_curated
 from jobloom.sources.tables import write_table
 from jobloom.sources.workspace import stage
@@ -31,9 +32,19 @@ def run_delivery(delivered: DataFrame, output_dir: str, options: CleaningOptions
     cleaned values. Malformed and invalid records are also stored, so a bad file stops no other. Every output is
     replaced before it is read, so a run that stopped anywhere can simply be repeated.
     """
-    spark = delivered.sparkSession
+    write_status(delivered.sparkSession, output_dir, options, "running")
+    return _run(drops.in_delivery_order(stage(drops.split_records(delivered)), delivered), output_dir, options)
+
+
+def run_folder_delivery(spark: SparkSession, path: str, output_dir: str, options: CleaningOptions) -> DataFrame:
+    """Like ``run_delivery``, for the CSV files below a folder, which may be of any size."""
+    require_apart(spark, path, output_dir)
     write_status(spark, output_dir, options, "running")
-    records = drops.in_delivery_order(stage(drops.split_records(delivered)), delivered)
+    return _run(stage(drops.folder_records(spark, path)), output_dir, options)
+
+
+def _run(records: DataFrame, output_dir: str, options: CleaningOptions) -> DataFrame:
+    spark = records.sparkSession
     malformed = write_table(drops.malformed_records(records), f"{output_dir}/{MALFORMED_TABLE}").count()
     cleaning = cleaning_job.Cleaning(drops.typed_records(records).select(*RAW_POSTINGS), options)
     rejections = cleaning.screened.where("NOT is_valid").select("seq", "reasons")

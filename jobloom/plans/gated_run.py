@@ -11,6 +11,7 @@ from jobloom.cleaning.steps import CleaningOptions
 from jobloom.plans import cleaning_job
 from jobloom.plans.market_run import write_status
 from jobloom.sources.files import write_json
+from jobloom.sources.folders import require_apart
 from jobloom.sources.postings import publish_curated
 from jobloom.sources.tables import ArchiveTables, small_table
 
@@ -45,6 +46,7 @@ def run_gated_publication(
     the earlier release current. Nothing that an earlier run left is read, so a stopped run can simply be repeated.
     """
     spark = archive.postings.sparkSession
+    require_apart(spark, raw_path, output_dir)
     write_status(spark, output_dir, options, "running")
     cleaning = cleaning_job.Cleaning.of_files(spark, raw_path, options)
     audit = cleaning.write_report(f"{output_dir}/{cleaning_job.REPORT_FILE}", raw_path)

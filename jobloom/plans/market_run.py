@@ -14,6 +14,7 @@ from jobloom.plans import insights_job
 from jobloom.plans.cleaning_job import POSTINGS_TABLE, SKILLS_TABLE, CleaningOutputs, require_all_rows, run_cleaning
 from jobloom.plans.collection_jobs import RAW_TABLE, collect_cards
 from jobloom.sources.files import write_json
+from jobloom.sources.folders import require_apart
 from jobloom.sources.postings import publish_curated
 from jobloom.sources.tables import ArchiveTables, small_table, write_table
 
@@ -43,6 +44,7 @@ def run_market(
     status file tells consumers whether the folder holds one finished run, which it does only if every record of the
     input is accounted for and both stored tables are whole. With ``csv``, they are then published for the dashboard.
     """
+    require_apart(spark, raw_path, output_dir)
     write_status(spark, output_dir, options, "running")
     cleaned = run_cleaning(spark, raw_path, output_dir, options)
     skills = cleaned.skills if "skills_list" in cleaned.postings.columns else None

@@ -12,6 +12,7 @@ from jobloom.plans import cleaning_job, insights_job
 from jobloom.plans.archive_jobs import Archive
 from jobloom.plans.market_run import STATUS_FILE, write_status
 from jobloom.sources.files import read_json
+from jobloom.sources.folders import require_apart
 from jobloom.sources.tables import ArchiveTables, small_table
 
 _MOVEMENT_SCHEMA = """
@@ -40,6 +41,7 @@ def run_refresh(
     If cleaning fails, the archive stays as it was. The status file notes the version that the run started from, so a
     run that stopped anywhere, even after changing the archive, can be repeated and gives the same comparison.
     """
+    require_apart(spark, raw_path, output_dir)
     cleaning = cleaning_job.Cleaning.of_files(spark, raw_path, options)
     run = {"input": raw_path, "archive": archive.folder}
     status = read_json(spark, f"{output_dir}/{STATUS_FILE}")

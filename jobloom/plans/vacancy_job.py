@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.cleaning.skill_lists import SkillRules
 from jobloom.matching.vacancies import master_records, standard_sightings, vacancy_members
 from jobloom.rules import SKILL_RULES
+from jobloom.sources.folders import require_apart
 from jobloom.sources.postings import read_raw
 from jobloom.sources.tables import write_table
 from jobloom.sources.workspace import discard
@@ -17,6 +18,7 @@ def run_vacancy_master(
     spark: SparkSession, raw_path: str, output_dir: str, rules: SkillRules = SKILL_RULES
 ) -> DataFrame:
     """Create or replace the master table and the table that maps each raw ``seq`` to it; return the stored masters."""
+    require_apart(spark, raw_path, output_dir)
     sightings = standard_sightings(read_raw(spark, raw_path), rules)
     members = write_table(vacancy_members(sightings), f"{output_dir}/{MEMBERS_TABLE}")
     masters = write_table(master_records(sightings, members), f"{output_dir}/{MASTER_TABLE}")

@@ -18,6 +18,8 @@ from jobloom.sources.csv_grammar import ends_inside_quotes, runs_on, split_recor
 from jobloom.sources.folders import EVERY_FILE
 from jobloom.sources.workspace import Measured, checkpoint, measure, stage
 
+_MAX_RECORD_BYTES = 256 << 20
+_EMPTY_LINES = ("", "\r")
 _RECORD = ("file_path", "place", "values", "width", "stray")
 
 
@@ -37,7 +39,7 @@ class CsvScan:
     scanned: int
 
 
-def scan_csv(spark: SparkSession, path: str, *, max_record_bytes: int = 256 << 20) -> CsvScan:
+def scan_csv(spark: SparkSession, path: str, *, max_record_bytes: int = _MAX_RECORD_BYTES) -> CsvScan:
     """Parse the UTF-8 files below ``path``, which must share one header, into a stored table.
 
     Raises ``MalformedCsvError``, naming the file, for a stray or unclosed quote, surplus fields, another header, lines
@@ -56,6 +58,27 @@ def scan_csv(spark: SparkSession, path: str, *, max_record_bytes: int = 256 << 2
     return CsvScan(_distinct_names(header or []), body, scanned or 0)
 
 
+def record_texts(spark: SparkSession, path: str, *, max_record_bytes: int = _MAX_RECORD_BYTES) -> DataFrame:
+    """Each ``record`` below ``path`` as unchecked text, with its ``file_path`` and ``record_no``, 0 for the header.
+
+    A quote that is never closed takes the rest of its file into one record. Only a record of over ``max_record_bytes``
+    raises ``MalformedCsvError``.
+    """
+    pieces = stage(_lines(spark, path).mapInArrow(join_lines, PIECES))
+    blocks = Timeline.of(_traced_blocks(pieces), ["file_path"], ["place"])
+    blocks = blocks.with_total_before("earlier", F.col("started")).rows.select("block", "starts_inside", "earlier")
+    trace = _true_trace(F.col("starts_inside"))
+    placed = {"record_no": F.col("earlier") + trace["started"] - 1, "whole": _is_whole(trace)}
+    traced = join_lookup(pieces, blocks, ["block"]).withColumns(placed)
+
+    parts = stage(traced.where("NOT whole").select("file_path", "record_no", "place", "text"))
+    parts = parts.groupBy("file_path", "record_no")
+    _require_none(parts.agg(_size_problem(max_record_bytes)), F.col("size_problem"))
+    whole = traced.where(F.col("whole") & ~F.col("text").isin(*_EMPTY_LINES)).select("file_path", "record_no", "text")
+    records = whole.union(stage(parts.agg(_joined_text())))
+    return records.select("file_path", "record_no", _without_line_end(F.col("text")).alias("record"))
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.options(**EVERY_FILE).text(path, lineSep="\n").select(
         "_metadata.file_path",
@@ -76,13 +99,16 @@ def _parsed_pieces(pieces: DataFrame) -> DataFrame:
 def _parsed(texts: DataFrame) -> DataFrame:
     """Add the ``values`` of the record in ``text``, its ``width``, 0 for an empty line, and if a quote is ``stray``."""
     text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     findings = {
         "values": F.transform("fields", unquote),
-        "width": F.when(text.isin("", "\r"), 0).otherwise(F.size("fields")),
+        "width": F.when(text.isin(*_EMPTY_LINES), 0).otherwise(F.size("fields")),
         "stray": text.contains("\n") & F.exists("fields", runs_on),
     }
-    return texts.withColumn("fields", split_record(record)).withColumns(findings).drop("fields")
+    return texts.withColumn("fields", split_record(_without_line_end(text))).withColumns(findings).drop("fields")
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _is_whole(trace: Column) -> Column:
@@ -105,7 +131,7 @@ def _traced_blocks(pieces: DataFrame) -> DataFrame:
         .with_previous("carried", _true_trace(starts_inside)["record"])
     )
     started = _true_trace(starts_inside)["started"].alias("started")
-    return traced.rows.select("file_path", "block", starts_inside.alias("starts_inside"), "carried", started)
+    return traced.rows.select("file_path", "block", "place", starts_inside.alias("starts_inside"), "carried", started)
 
 
 def _records(pieces: DataFrame, carried: Measured, max_record_bytes: int) -> DataFrame:
@@ -125,12 +151,10 @@ def _records(pieces: DataFrame, carried: Measured, max_record_bytes: int) -> Dat
         )
     ).groupBy("file_path", "record")
     _require_none(
-        parts.agg(F.some("closes").alias("closes"), F.sum(F.octet_length("text") + 1).alias("bytes")),
-        F.when(~F.col("closes"), "a quote that is never closed")
-        .when(F.col("bytes") > max_record_bytes, f"a stray quote, or a record of over {max_record_bytes} bytes"),
+        parts.agg(F.some("closes").alias("closes"), _size_problem(max_record_bytes)),
+        F.when(~F.col("closes"), "a quote that is never closed").otherwise(F.col("size_problem")),
     )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
-    joined = _parsed(parts.agg(text.alias("text"))).withColumnRenamed("record", "place")
+    joined = _parsed(parts.agg(_joined_text())).withColumnRenamed("record", "place")
 
     # Pieces that are certain need no lookup, and go round it if it would shuffle them.
     looked_up = traced(pieces) if carried.fits_broadcast else doubtful
@@ -140,6 +164,15 @@ def _records(pieces: DataFrame, carried: Measured, max_record_bytes: int) -> Dat
     return records.where("width > 0")
 
 
+def _size_problem(max_record_bytes: int) -> Column:
+    too_long = F.sum(F.octet_length("text") + 1) > max_record_bytes
+    return F.when(too_long, f"a stray quote, or a record of over {max_record_bytes} bytes").alias("size_problem")
+
+
+def _joined_text() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n").alias("text")
+
+
 def _file_accounts(records: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per file with any record: its header, its faults, and its records as ``scanned`` and as ``parsed``."""
     parsed = measure(

@@ -32,13 +32,13 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return file is not None and Location(spark, file.path).starts_with(b"PAR1")
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all Parquet files below a path, with every column that any of them has.
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows of all Parquet files below a path, with the columns of ``schema`` or else all that any of them has.
 
     Folders named ``column=value`` at the top are partitions and give a column. A file outside them then has no value
     for it, and raises ``ValueError``.
     """
-    reader = spark.read.options(**EVERY_FILE, mergeSchema=True)
+    reader = (spark.read.schema(schema) if schema else spark.read).options(**EVERY_FILE, mergeSchema=True)
     if not Location(spark, f"{path}/*=*/*").has_matches():
         return reader.parquet(path)
     in_partitions = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
@@ -46,3 +46,10 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     if outside:
         raise ValueError(f"{outside.file_path} lies outside the partitions of {path} and would not be read")
     return reader.parquet(path, recursiveFileLookup=False)
+
+
+def require_apart(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """Raise ``ValueError`` if a job would write within its input, where it would take its own files for new ones."""
+    source, target = (f"{Location(spark, path).qualified()}/" for path in (input_path, output_dir))
+    if target.startswith(source):
+        raise ValueError(f"the output folder {output_dir} lies within the input {input_path}")

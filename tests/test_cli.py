@@ -45,6 +45,22 @@ def test_a_run_can_read_further_date_formats_and_leave_csv(jobloom, tmp_path):
         assert any("2025-03-01" in part.read_text() for part in (tmp_path / "release-1" / dataset).glob("part-*"))
 
 
+def test_a_delivery_accounts_for_every_record_of_its_folder(jobloom, tmp_path):
+    # Made-up records: a good one twice, one without a company, and one with a field too many.
+    lines = ["job_id,title,company,role_category,date_posted,skills", *["a,T,C,R,2025-03-01,py"] * 2]
+    (tmp_path / "in" / "march").mkdir(parents=True)
+    (tmp_path / "in" / "march" / "1.csv").write_text("\n".join([*lines, "b,U,,R,2025-03-01,py", "c,V,C,R,,py,x"]))
+    outcomes = jobloom("deliver", tmp_path / "in", tmp_path / "out", "--as-of", "2025-03-22")
+    assert outcomes == {"kept": 1, "duplicate": 1, "invalid": 1, "malformed": 1}
+
+
+@pytest.mark.parametrize("command", ["load", "deliver", "clean", "run", "consolidate"])
+def test_no_job_writes_within_its_input(jobloom, tmp_path, command):
+    with pytest.raises(ValueError, match="lies within the input"):
+        jobloom(command, tmp_path, tmp_path / "out")
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_named_query_is_stored(jobloom, small_dir, tmp_path):
     assert jobloom("query", "top_skills_overall", small_dir, tmp_path / "top") == {"rows": 25}
     assert jobloom("collect", table_path(small_dir, "listing_pages"), tmp_path)["cards"] > 0

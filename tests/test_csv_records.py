@@ -7,9 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.collection.drops import read_drop_folder, split_records, typed_records
+from jobloom.collection.drops import folder_records, read_drop_folder, split_records, typed_records
 from jobloom.sources import csv_records
-from jobloom.sources.csv_records import MalformedCsvError, scan_csv
+from jobloom.sources.csv_records import MalformedCsvError, record_texts, scan_csv
 from jobloom.sources.postings import read_curated, read_raw
 from tests.support import settings, values
 
@@ -66,6 +66,34 @@ def test_stored_files_and_delivered_texts_give_the_same_rows(spark, tmp_path):
     assert [row[1:] for row in values(read_raw(spark, str(tmp_path)))] == expected and len(expected) == 202
 
 
+@pytest.mark.parametrize("lines", [1, 7])
+def test_a_delivery_gives_the_same_records_in_splits_as_whole(spark, tmp_path, any_limits, lines):
+    texts = [
+        awkward_file(6, 300)[0] + '\na,b,c,surplus\nx,"stray,c\ny,"fine",c\n' + awkward_file(7, 100)[0],
+        'yoe_min,"un\nknown",job_id\r\n3,?,a\r\n\r\n4\r\n5,"cut off' + "\n\nand,on" * 300,
+        "job_id,title\n",
+        "\n\r\n",
+        "",
+        "title\nlast\n",
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    with small_blocks(spark, lines=lines):
+        records = folder_records(spark, str(tmp_path))
+    assert values(records.drop("seq")) == values(split_records(read_drop_folder(spark, str(tmp_path))))
+    in_order = [row[1:] for row in values(records, "seq", "file_id", "record_no", "problem")]
+    assert in_order == sorted(in_order) and in_order[-1] == (5, 1, None)
+    assert {problem for _, _, problem in in_order} == {None, "surplus_fields", "unclosed_quote"}
+
+
+def test_a_large_delivered_file_is_parsed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("job_id,title\n" + 'a,"two\nlines"\n' * 900)
+    with small_blocks(spark, lines=10_000):
+        records = folder_records(spark, str(tmp_path))
+    counts = [count for _, count in values(records.groupBy(F.spark_partition_id()).count())]
+    assert sum(counts) == 900 and max(counts) < 300
+
+
 @pytest.mark.parametrize("first, later", [("\r\n", "\n"), ("\n", "\r\n")])
 def test_curated_files_with_mixed_line_endings_load_whole(spark, tmp_path, first, later):
     lines = [f"{number},7{first if number < 100 else later}" for number in range(1000)]
@@ -92,6 +120,8 @@ def test_a_field_may_span_many_splits_unless_it_is_absurdly_long(spark, tmp_path
         assert [row[2] for row in values(scan_csv(spark, str(tmp_path)).records)] == [["1", story], ["2", "short"]]
         with pytest.raises(MalformedCsvError, match="over 5000 bytes"):
             scan_csv(spark, str(tmp_path), max_record_bytes=5000)
+        with pytest.raises(MalformedCsvError, match="over 5000 bytes"):
+            record_texts(spark, str(tmp_path), max_record_bytes=5000)
 
 
 @pytest.mark.parametrize(
