@@ -44,6 +44,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, *, group: Column | None = No
 
     Null and empty texts are one group, of size 1 each and checksum 0. Repeated rows get a slot each; within a group,
     slots follow ``doc_id``, nulls last. The result does not depend on the order or partitioning of the input.
+
+    The application holds three numbers for each group near a cut, typically 130 to 200 groups a shard.
     """
     return _sharded(docs, shards, group, F.crc32(whole_text()).alias("text_crc32"))
 
