@@ -77,7 +77,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(items, ",")
 
     matched = F.filter("secrets", lambda span: span["kind"] != RANDOM)
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    return scan_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *map(count, PATTERNS),
         F.sha2(listed(matched), 256).alias("base_sha256"),

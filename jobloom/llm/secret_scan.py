@@ -46,17 +46,20 @@ def redact_secrets(docs: DataFrame, *, mask: str = "[SECRET]", **options: float)
     return found.select("row", masked.alias("masked")).select(changed.alias("row")).select("row.*")
 
 
-def secret_spans(text: Column, *, min_length: int = 20, false_discovery_rate: float = 0.05) -> Column:
+def secret_spans(
+    text: Column, *, min_length: int = 20, false_discovery_rate: float = 0.05, whole_matches: bool = False
+) -> Column:
     """The secrets of a text as structs of ``kind``, ``start`` and ``end``, ordered by start and then by kind.
 
-    Positions count code points from 0, and ``end`` is exclusive. A span covers the secret itself, not the name that it
-    is assigned to. Each of the ``PATTERNS`` takes its leftmost non-overlapping matches, so kinds may overlap. The kind
-    ``random`` marks runs of ``min_length`` or more key characters that pass the battery, unless a pattern has found
-    just the same span.
+    Positions count code points from 0, and ``end`` is exclusive. A span covers the secret itself; with
+    ``whole_matches`` it starts at the name that the secret is assigned to. Each of the ``PATTERNS`` takes its leftmost
+    non-overlapping matches, so kinds may overlap. The kind ``random`` marks runs of ``min_length`` or more key
+    characters that pass the battery, unless a pattern has found just the same secret.
     """
     if min_length < 2:
         raise ValueError("the randomness tests need at least two characters")
-    matched = [_labelled(_matches(text, pattern, least), kind) for kind, (pattern, least) in PATTERNS.items()]
+    shown = "match_start" if whole_matches else "start"
+    matched = [_labelled(_matches(text, pattern, least), kind, shown) for kind, (pattern, least) in PATTERNS.items()]
     random = _random_runs(text, min_length, false_discovery_rate)
 
     def with_random(known: Column) -> Column:
@@ -64,7 +67,7 @@ def secret_spans(text: Column, *, min_length: int = 20, false_discovery_rate: fl
 
     def named(span: Column) -> Column:
         kind = F.lit(_KINDS)[span["rank"]]
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return F.struct(kind.alias("kind"), span["shown"].alias("start"), span["end"].alias("end"))
 
     return F.transform(F.sort_array(_using(F.concat(*matched), with_random)), named)
 
@@ -94,22 +97,30 @@ def _random_runs(text: Column, min_length: int, rate: float) -> Column:
 
 
 def _matches(text: Column, pattern: str, min_length: int) -> Column:
-    """``value``, ``start`` and ``end`` of the group that ends each match, where it is long enough.
+    """``value``, ``start`` and ``end`` of the group that ends each match, if long enough, and the ``match_start``.
 
     Spark's functions give no positions, so they are added up from the lengths of the matches and the gaps between.
     """
 
-    def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        wholes = F.regexp_extract_all(text, F.lit(pattern), 0)
+    def located(wholes: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(wholes))
+        matches = F.zip_with(wholes, F.regexp_extract_all(text, F.lit(pattern), 1), paired)
         steps = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
-        spans = F.zip_with(values, _running(steps, lambda left, right: left + right), span)
-        return F.when(F.size(values) > 0, spans).otherwise(F.array())
+        spans = F.zip_with(matches, _running(steps, lambda left, right: left + right), span)
+        return F.when(F.size(wholes) > 0, spans).otherwise(F.array())
 
-    def span(value: Column, end: Column) -> Column:
-        return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
+    def paired(whole: Column, value: Column) -> Column:
+        return F.struct(whole.alias("whole"), value.alias("value"))
 
-    spans = _using(F.regexp_extract_all(text, F.lit(pattern), 1), located)
+    def span(match: Column, end: Column) -> Column:
+        return F.struct(
+            match["value"].alias("value"),
+            (end - F.length(match["value"])).alias("start"),
+            end.alias("end"),
+            (end - F.length(match["whole"])).alias("match_start"),
+        )
+
+    spans = _using(F.regexp_extract_all(text, F.lit(pattern), 0), located)
     return F.filter(spans, lambda found: found["end"] - found["start"] >= min_length)
 
 
@@ -147,9 +158,14 @@ def _places(spans: Column) -> Column:
     return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end")))
 
 
-def _labelled(spans: Column, kind: str) -> Column:
-    rank = F.lit(_KINDS.index(kind)).alias("rank")
-    return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), rank, span["end"].alias("end")))
+def _labelled(spans: Column, kind: str, shown: str = "start") -> Column:
+    """The spans as structs that sort by the start to be ``shown`` and then by kind."""
+
+    def label(span: Column) -> Column:
+        rank = F.lit(_KINDS.index(kind)).alias("rank")
+        return F.struct(span[shown].alias("shown"), rank, span["start"].alias("start"), span["end"].alias("end"))
+
+    return F.transform(spans, label)
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobloom.llm import queries, randomness
 from jobloom.llm.randomness import ENCODINGS, battery, discovery_threshold
 from jobloom.llm.secret_scan import redact_secrets, scan_secrets
+from jobloom.sources.tables import table_path
 from tests.llm.support import ODD_ROWS, documents, supplied_rows
 from tests.support import assert_same_rows, records, values
 
@@ -23,9 +24,9 @@ ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 KINDS = [("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
 
-def brute_force(text):
+def brute_force(text, group=1):
     spans = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(group), rank, kind, match.end(1))
         for rank, (kind, pattern, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -40,7 +41,7 @@ def spans_of(spark, texts):
 def test_the_query_equals_plain_regular_expressions(spark, medium_dir):
     expected = []
     for doc_id, text, _ in supplied_rows(medium_dir):
-        spans = brute_force(text)
+        spans = brute_force(text, group=0)
         counts = [sum(span[0] == kind for span in spans) for kind, _, _ in KINDS]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -48,6 +49,20 @@ def test_the_query_equals_plain_regular_expressions(spark, medium_dir):
     assert_same_rows(values(queries.secret_scan(spark, medium_dir)), expected)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    listed = {
+        "😀 Password: 'hunter22'": "assign:2:21",
+        f'token = "{"a" * 24}"': "assign:0:33,hex:9:33",
+        f"{'0' * 23}api_key=abcdef": "hex:0:24,assign:23:37",
+        "secret=q7Zk2LpX9vB4nRt8WcY1mHs6DfJ3gUe5": "assign:0:39",
+        "token=short": "",
+    }
+    documents(spark, listed).write.parquet(table_path(str(tmp_path), "documents"))
+    found = values(queries.secret_scan(spark, str(tmp_path)), "doc_id", "base_sha256", "spans")
+    assert [row[1] for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed.values()]
+    assert found[3][2] == "assign:0:39"
+
+
 def test_positions_count_code_points_among_overlapping_and_failing_matches(spark):
     rng = random.Random(0)
     pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', "AKIA", "ABCDEFGH", "0123abcd", "ab", *" 😀\n"]
