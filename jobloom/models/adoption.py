@@ -9,8 +9,9 @@ score is its popularity plus the leads from the company's skills.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.models.lead_sums import best_led_offers
 from jobloom.operators.cooccurrence import count_together
-from jobloom.operators.joins import join_lookup, join_skewed
+from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import top
 from jobloom.skills.postings import with_posting_columns
 from jobloom.skills.vocabulary import skill_codes, skill_vocabulary
@@ -39,11 +40,10 @@ class SkillAdoption:
 
     def recommend(self, lead_weight: float = 8.0) -> DataFrame:
         """The model's choice: ``company``, ``rank``, ``skill`` and a ``score`` that never rises with rank."""
-        held = self._companies.select("company", "size", F.explode("codes").alias("source"))
-        lead = lead_weight * F.col("strength") / F.col("size")
-        led = join_skewed(held, self._leads(), ["source"]).select("company", "code", lead.alias("lead"))
-        offers = led.union(self._widespread_offers()).groupBy("company", "code").agg(F.sum("lead").alias("lead"))
-        return self._best(offers.join(held.withColumnRenamed("source", "code"), ["company", "code"], "left_anti"))
+        led = best_led_offers(self._companies, self._leads(), lead_weight, self._k)
+        # A widespread skill whose lead is not among these is beaten by ``k`` others, with that lead or without it.
+        offers = led.union(self._widespread_offers()).repartition("company")
+        return self._best(offers.groupBy("company", "code").agg(F.sum("lead").alias("lead")))
 
     def most_widespread(self) -> DataFrame:
         """The choice to beat: the skills a company lacks that the most companies have."""
@@ -59,7 +59,7 @@ class SkillAdoption:
         expected = F.col("voters") * F.col("popularity")
         surplus = F.col("weight") - expected - F.sqrt("variance")
         strength = surplus / (F.col("voters") + _PRIOR_COMPANIES)
-        return described.where(surplus > 0).select("source", "code", strength.alias("strength"))
+        return described.where(surplus > 0).select("source", "code", strength.alias("strength"), "popularity")
 
     def _widespread_offers(self) -> DataFrame:
         """The first ``k`` skills that each company lacks. No other skill without a lead can score higher."""

@@ -1,4 +1,5 @@
 import json
+import random
 from collections import Counter
 from datetime import date, timedelta
 from statistics import fmean, median
@@ -19,7 +20,7 @@ from jobloom.schemas import ARCHIVE_POSTINGS, SCRAPED_CARDS
 from jobloom.sources.tables import read_table, small_table
 from tests.brute_force import grouped, skill_sets
 from tests.odd_tables import read_rows
-from tests.support import assert_same_rows, records, table_of, values
+from tests.support import assert_same_rows, records, table_of, tight_limits, values
 
 
 def archive(spark, data_dir):
@@ -178,6 +179,35 @@ def test_a_company_is_offered_all_that_it_lacks_if_that_is_little(spark):
     assert {company: "".join(sorted(skills)) for company, skills in offered.items()} == lacking
 
 
+def test_only_a_few_offers_per_company_are_ranked_however_many_leads_it_has(spark, monkeypatch):
+    # Made-up employers in four trades, each with 12 of its trade's 60 skills.
+    rng, real, offers = random.Random(0), SkillAdoption._best, []
+    companies = {f"firm {n}": [f"trade {n % 4} skill {s}" for s in rng.sample(range(60), 12)] for n in range(400)}
+    monkeypatch.setattr(SkillAdoption, "_best", lambda model, rows: offers.append(rows.count()) or real(model, rows))
+    for company, offered in recommendations(spark, companies).items():
+        own = companies[company]
+        assert len(set(offered) - set(own)) == 5 and {skill[:7] for skill in offered} == {own[0][:7]}
+    assert 5 * 400 <= sum(offers) <= 10 * 400
+
+
+def test_scores_equal_adding_up_every_lead_when_the_model_is_cut_into_blocks(spark):
+    rng = random.Random(1)
+    known = [(f"firm {n}", f"skill {n % 3}-{s}") for n in range(150) for s in rng.sample(range(20), n % 9 + 1)]
+    model = SkillAdoption(small_table(spark, known, "company string, skill string"))
+    skills, leads = records(model._skills.rows), values(model._leads(), "source", "code", "strength")
+    expected = []
+    for company, rows in grouped(known, lambda row: row[0]).items():
+        held = {skill["code"] for skill in skills if (company, skill["skill"]) in rows}
+        scores = {skill["code"]: skill["popularity"] for skill in skills if skill["code"] not in held}
+        for source, code, strength in leads:
+            if source in held and code in scores:
+                scores[code] += 8 * strength / len(held)
+        expected += [(company, rank, score) for rank, score in enumerate(sorted(scores.values(), reverse=True)[:5], 1)]
+    assert len(leads) > 400
+    with tight_limits(spark):
+        assert_same_rows(values(model.recommend(), "company", "rank", "score"), expected)
+
+
 def test_the_rarest_skills_drive_and_win_a_recommendation(spark):
     companies = {f"firm {n}": [f"common {(n + step) % 400}" for step in range(8)] for n in range(400)}
     companies |= {f"niche {n}": ["Cobol", "Mainframe"] for n in range(3)} | {"newcomer": ["Cobol"]}
