@@ -4,7 +4,8 @@ Adverts are put on *shelves*, and each is compared only with earlier ones on the
 to one site, an employer at one location, and come in two kinds.
 
 By default a shelf is a MinHash band, which stands for many phrases at once. Adverts that are assembled from the same
-stock sentences then seldom meet, and a short sketch parts most that do before their phrases are fetched.
+stock sentences then seldom meet, and a short sketch parts most that do before their phrases are fetched. A site's
+bands are matched within one task; only those of a site that is too large for that are shuffled.
 
 The exact search uses the prefix, length and positional filters of Xiao, Wang, Lin and Yu (WWW 2008). Phrases are
 ordered rarest first. If a phrase is the first that two adverts share, they can share no more than each has *left* from
@@ -19,16 +20,20 @@ from pyspark.sql import functions as F
 
 from jobloom.cleaning.standardize import normalize_strings
 from jobloom.functions.text import words
-from jobloom.operators.joins import join_lookup, join_skewed
-from jobloom.operators.minhash import may_be_similar, signature
+from jobloom.operators.joins import hot_keys, join_lookup, join_skewed, with_shards
+from jobloom.operators.minhash import SHORT_SHELF, band_meetings, may_be_similar, signature
 from jobloom.operators.projection import with_computed
 from jobloom.operators.ranking import first_per_key
 from jobloom.operators.timeline import Timeline
+from jobloom.session import group_rows
 from jobloom.sources.workspace import checkpoint, measure, stage
 
 _SITE = ["company", "location"]
 _PHRASE_WORDS = 3
 
+# Small sites share a task, in buckets of this fraction of what a single site may have.
+_BUCKET_SHARE = 0.1
+
 # Each pass looks this many times further into a shelf than the one before.
 _REACH_GROWTH = 8
 
@@ -45,15 +50,29 @@ def reworded_reposts(postings: DataFrame, threshold: float = 0.7, *, exact: bool
     similar ones. With ``exact`` none is, but adverts without any rare phrase may then all be compared.
     """
     adverts = stage(_with_phrases(postings))
-    wordings = adverts.groupBy(*_SITE, "wording").agg(F.min("seq").alias("earlier_seq"), F.count("*").alias("uses"))
-    marked = join_lookup(adverts, wordings.where("uses > 1").drop("uses"), [*_SITE, "wording"], "left")
+    wordings = adverts.groupBy(*_SITE, "wording").agg(F.min("seq").alias("earlier_seq"), F.count("*").alias("count"))
+    repeated = measure(wordings.where("count > 1"))
     is_copy = F.coalesce(F.col("seq") > F.col("earlier_seq"), F.lit(False))
-    copies = marked.where(is_copy).select("seq", "earlier_seq", F.lit(1.0).alias("similarity"))
-    busy_sites = wordings.groupBy(*_SITE).count().where("count > 1")
-    varied = join_lookup(marked.where(~is_copy), busy_sites, _SITE, "left_semi")
-    members = stage((_shelved if exact else _banded)(varied, threshold))
-    visits = _visits(members, threshold) if exact else members.where("place > 0").drop("place")
-    return reduce(DataFrame.union, _search(visits, members, adverts, threshold), copies)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, repeated, [*_SITE, "wording"], "left", key_counts=repeated.rows).drop("count")
+
+    copies = marked(adverts.drop("phrases")).where(is_copy).select("seq", "earlier_seq", F.lit(1.0).alias("similarity"))
+    if exact:
+        busy_sites = wordings.groupBy(*_SITE).count().where("count > 1")
+        varied = join_lookup(marked(adverts).where(~is_copy), busy_sites, _SITE, "left_semi")
+        members = stage(_shelved(varied, threshold))
+        return reduce(DataFrame.union, _search(_visits(members, threshold), members, adverts, threshold), copies)
+
+    hot = hot_keys(adverts, _SITE)
+    sized = adverts.withColumn("_shards", F.lit(1)) if hot is None else with_shards(adverts, _SITE, hot)
+    met = stage(_met_within_sites(sized.where("_shards = 1"), threshold))
+    members = met.dropna(subset="shelf").drop("earlier_seq")
+    if hot is not None:
+        varied = marked(sized.where("_shards > 1").drop("_shards")).where(~is_copy)
+        members = members.unionByName(stage(_banded(varied, threshold)))
+    visits, paired = members.where("place > 0").drop("place"), met.dropna(subset="earlier_seq")
+    return reduce(DataFrame.union, _search(visits, members, adverts, threshold, paired), copies)
 
 
 def _with_phrases(postings: DataFrame) -> DataFrame:
@@ -69,6 +88,13 @@ def _with_phrases(postings: DataFrame) -> DataFrame:
     return worded.select("seq", *_SITE, phrases.alias("phrases"), F.xxhash64("words").alias("wording"))
 
 
+def _met_within_sites(adverts: DataFrame, threshold: float) -> DataFrame:
+    """The ``band_meetings`` of adverts whose sites each fit a task."""
+    buckets = int(adverts.count() / (_BUCKET_SHARE * group_rows(adverts.sparkSession))) + 1
+    sets = adverts.select("seq", F.xxhash64(*_SITE), "wording", "phrases").toDF("seq", "scope", "digest", "hashes")
+    return band_meetings(sets, threshold, buckets)
+
+
 def _banded(adverts: DataFrame, threshold: float) -> DataFrame:
     """Each advert's ``sketch`` and ``shelf`` for every band that it shares with another, and its ``place`` there."""
     signed = stage(adverts.select("seq", *_SITE, signature(F.col("phrases"), threshold).alias("signature")))
@@ -110,8 +136,13 @@ def _visits(members: DataFrame, threshold: float) -> DataFrame:
     return visits.where("first_seq < seq").select("seq", "shelf")
 
 
-def _search(visits: DataFrame, members: DataFrame, adverts: DataFrame, threshold: float) -> Iterator[DataFrame]:
-    """The matches of each pass. A visit ends at the advert's first match, or where the shelf's adverts are later."""
+def _search(
+    visits: DataFrame, members: DataFrame, adverts: DataFrame, threshold: float, paired: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """The matches of each pass. A visit ends at the advert's first match, or where the shelf's adverts are later.
+
+    Adverts that were already ``paired`` on a short shelf are tried in the pass that reaches their ``place``.
+    """
     worth_trying = F.col("earlier_seq") < F.col("seq")
     if "sketch" in visits.columns:
         worth_trying &= may_be_similar(F.col("sketch"), F.col("earlier_sketch"), threshold)
@@ -123,19 +154,27 @@ def _search(visits: DataFrame, members: DataFrame, adverts: DataFrame, threshold
         goes_on = (F.col("earlier_seq") < F.col("seq")) & (F.col("place") == end - 1)
         onward = F.when(goes_on, F.struct(*visits.columns)).alias("onward")
         met = stage(met.where(worth_trying | goes_on).select("seq", "earlier_seq", worth_trying.alias("tries"), onward))
-        pairs = met.where("tries").select("seq", "earlier_seq").distinct()
+        pairs = met.where("tries").select("seq", "earlier_seq")
+        if paired is not None:
+            pairs = pairs.union(paired.where(F.col("place") < end).select(pairs.columns))
+        pairs = pairs.distinct()
         untried = reduce(lambda new, old: new.join(old, pairs.columns, "left_anti"), tried, pairs)
-        matches = checkpoint(_verified(untried, adverts, threshold))
+        matches = checkpoint(_verified(stage(untried), adverts, threshold))
         yield matches
         unfinished = met.dropna(subset="onward").join(matches, "seq", "left_anti")
         remaining = measure(unfinished.select("onward.*"), stage)
-        if not remaining.count:
+        if paired is not None:
+            further = paired.where(F.col("place") >= end).join(matches, "seq", "left_anti")
+            paired = stage(further) if end < SHORT_SHELF else None
+        if not remaining.count and (paired is None or paired.isEmpty()):
             return
         visits, tried, start, end = remaining.rows, [*tried, pairs], end, end * _REACH_GROWTH
 
 
 def _verified(candidates: DataFrame, adverts: DataFrame, threshold: float) -> DataFrame:
-    """Each advert's most similar candidate, if that reaches the threshold."""
+    """Each advert's most similar candidate, if that reaches the threshold. Only their phrases are joined."""
+    named = measure(candidates.select(F.explode(F.array("seq", "earlier_seq")).alias("seq")).distinct())
+    adverts = stage(adverts.join(named.hinted(named.rows), "seq", "left_semi"))
     earlier = adverts.select(F.col("seq").alias("earlier_seq"), *_SITE, F.col("phrases").alias("earlier_phrases"))
     shared = F.size(F.array_intersect("phrases", "earlier_phrases"))
     similarity = shared / (F.size("phrases") + F.size("earlier_phrases") - shared)

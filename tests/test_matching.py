@@ -9,10 +9,11 @@ from jobloom.matching import comparables, queries, reposts
 from jobloom.matching.comparables import comparable_postings
 from jobloom.matching.reposts import reworded_reposts
 from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, RAW_POSTINGS
+from jobloom.session import GROUP_ROWS
 from tests import brute_force
 from tests.brute_force import grouped, jaccard, tidy
 from tests.odd_tables import read_rows
-from tests.support import assert_same_rows, duckdb_over, table_of, values
+from tests.support import assert_same_rows, duckdb_over, settings, table_of, values
 
 
 def assert_finds_the_reposts(result, postings, exact):
@@ -128,6 +129,21 @@ def test_boilerplate_and_large_families_cost_a_few_pairs_per_advert(spark, monke
     assert sum(verified) <= (2 if exact else 10) * adverts
 
 
+def test_only_an_oversized_site_has_its_bands_shuffled_and_its_reposts_stay_the_same(spark, monkeypatch):
+    # Made-up adverts in families of 2 to 40, each with a few words of its own; the last ten are copies.
+    rng, families = random.Random(1), [family for family, size in enumerate([40, 12, 5, 2, 2]) for _ in range(size)]
+    texts = [[f"f{family}w{n}" if rng.random() > 0.03 else str(rng.random()) for n in range(60)] for family in families]
+    postings = adverts_of_one_site(texts + texts[:10])
+    postings += [row | {"seq": row["seq"] + 1000, "location": "Elmby"} for row in postings[30:60]]
+    table, banded = table_of(spark, RAW_POSTINGS, postings), counting_rows(monkeypatch, reposts, "_banded")
+    found = reworded_reposts(table)
+    assert_finds_the_reposts(found, postings, exact=False)
+    assert banded == []
+    with settings(spark, {GROUP_ROWS: "50"}):
+        assert values(reworded_reposts(table)) == values(found)
+    assert banded == [len(set(map(tuple, texts)))]
+
+
 def test_comparables_come_close_to_the_best(spark, data_dir):
     tables = [read_rows(data_dir, name) for name in ("archive_postings", "archive_skills")]
     assert_good_comparables(queries.comparable_postings(spark, data_dir), *tables, quality=0.9)
