@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from jobloom.concurrency import run_together
 from jobloom.dashboard.selections import SavedFilters
 from jobloom.insights.questions import QUESTIONS, Question, Tallies
+from jobloom.operators.joins import join_lookup
+from jobloom.operators.middles import middle_counts
 from jobloom.schemas import FACETS
+from jobloom.sources.workspace import checkpoint, measure, stage
 
 
 def filtered_headlines(postings: DataFrame, skills: DataFrame, saved: SavedFilters) -> DataFrame:
@@ -17,8 +20,19 @@ def filtered_headlines(postings: DataFrame, skills: DataFrame, saved: SavedFilte
     Postings and skill rows are counted per facet cell, and only the counts are repeated for the filters that hold them.
     A skill row counts under its posting's facets and keeps its own salary.
     """
-    placed = skills.select("job_id", "skill", "salary_midpoint").join(postings.select("job_id", *FACETS), "job_id")
-    tallies = Tallies(postings, placed, list(FACETS), saved.apply)
+    listed = saved.cells.rows.groupBy(*FACETS).agg(F.collect_list("filter_id").alias("groups"))
+    cells = checkpoint(listed.withColumn("cell", F.monotonically_increasing_id()))
+    members = measure(cells.select("cell", "groups"))
+
+    def per_filter(counts: DataFrame) -> DataFrame:
+        return join_lookup(counts, members, ["cell"]).withColumn("filter_id", F.explode("groups")).drop("groups")
+
+    def medians_per_filter(counts: DataFrame, key: str) -> DataFrame:
+        return middle_counts(counts, members, "filter_id", key, "salary_midpoint")
+
+    held = join_lookup(postings.drop("cell"), cells.drop("groups"), list(FACETS), nulls_equal=True)
+    placed = stage(skills.select("job_id", "skill", "salary_midpoint").join(held.select("job_id", "cell"), "job_id"))
+    tallies = Tallies(held, placed, ["cell"], per_filter, medians_per_filter)
     asked = [partial(_facts, question, tallies, saved.ids) for question in QUESTIONS if question.facts()]
     return reduce(DataFrame.union, run_together(postings.sparkSession, *asked))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 
 from jobloom.insights import demand, headlines, pay
 from jobloom.insights.answer_tables import Nesting, one_row_per, rows_by
-from jobloom.operators.counts import counted
+from jobloom.operators.counts import WEIGHT, counted
 from jobloom.schemas import FACETS
 from jobloom.session import shuffle_partitions
 from jobloom.sources.workspace import checkpoint
@@ -45,7 +45,8 @@ class Question:
 class Tallies:
     """The counts that the questions read in place of postings and skill rows. Each is taken once, when first needed.
 
-    The counts keep the ``carried`` columns apart, and ``regroup`` may turn these into the groups to answer for.
+    The counts keep the ``carried`` columns apart, and ``regroup`` may turn these into the groups to answer for. Counts
+    that are read only for the median salary per value of one column go to ``regroup_medians``, if that is given.
     """
 
     # Tally -> the rows it counts and its keys. Absent keys are left out, so only the questions that need them fail.
@@ -59,6 +60,7 @@ class Tallies:
         "cohort_skills": ("cohort_skills", ("skill",)),
     }
     _SHARED = ("postings", "salaries", "skills")
+    _MEDIANS_PER = {"places": "location", "skill_salaries": "skill"}
 
     def __init__(
         self,
@@ -66,9 +68,10 @@ class Tallies:
         skills: DataFrame | None,
         carried: Sequence[str] = (),
         regroup: Callable[[DataFrame], DataFrame] = lambda counts: counts,
+        regroup_medians: Callable[[DataFrame, str], DataFrame] | None = None,
     ):
         self._postings, self._skills = postings, skills
-        self._carried, self._regroup = carried, regroup
+        self._carried, self._regroup, self._regroup_medians = carried, regroup, regroup_medians
         self._taken: dict[str, Any] = {}
         self._locks = defaultdict(threading.Lock)
 
@@ -78,11 +81,19 @@ class Tallies:
         if name not in self._SHARED and not self._carried:
             return rows
         present = [key for key in dict.fromkeys((*self._carried, *keys)) if key in rows.columns]
-        return self._regroup(self._once(name, lambda: self._stored(counted(rows, *present))))
+        counts = self._once(name, lambda: self._stored(counted(rows, *present)))
+        if self._regroup_medians and name in self._MEDIANS_PER:
+            return self._regroup_medians(counts, self._MEDIANS_PER[name])
+        return self._regroup(counts)
 
     def _stored(self, counts: DataFrame) -> DataFrame:
+        if not self._carried:
+            return checkpoint(counts)
         # Spark sizes tasks by their input, but regrouping may repeat each of these rows many times.
-        return checkpoint(counts.repartition(shuffle_partitions(counts.sparkSession)) if self._carried else counts)
+        # Rows whose repeats will be added up lie side by side, so that this happens before any shuffle.
+        alike = [name for name in counts.columns if name not in (*self._carried, *FACETS, WEIGHT)]
+        dealt = counts.repartition(shuffle_partitions(counts.sparkSession), *alike)
+        return checkpoint(dealt.sortWithinPartitions(*alike) if alike else dealt)
 
     def _rows(self, source: str) -> DataFrame:
         if source == "postings":

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from datetime import timedelta
 from statistics import fmean, median
@@ -6,16 +7,21 @@ import pytest
 
 from jobloom.dashboard import queries
 from jobloom.dashboard.charts import CHARTS
+from jobloom.dashboard.headlines import filtered_headlines
 from jobloom.dashboard.sampling import stratified_sample
-from jobloom.dashboard.selections import restrict, skills_of
+from jobloom.dashboard.selections import SavedFilters, restrict, skills_of
+from jobloom.insights import pay
 from jobloom.insights.demand import top_skills_overall
 from jobloom.insights.sql import INSIGHT_HEADLINES
+from jobloom.operators.counts import WEIGHT
+from jobloom.operators.middles import middle_counts
 from jobloom.rules import SALARY_BANDS
-from jobloom.schemas import FACETS
-from jobloom.sources.tables import read_table
+from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, FACETS, SAVED_FILTERS
+from jobloom.sources.tables import read_table, small_table
+from jobloom.sources.workspace import measure
 from tests.brute_force import grouped
 from tests.odd_tables import read_rows
-from tests.support import assert_same_rows, duckdb_over, records, values
+from tests.support import assert_same_rows, duckdb_over, records, table_of, values
 
 
 def matches(posting, saved):
@@ -112,3 +118,38 @@ def test_each_filter_gets_the_headlines_of_its_own_postings(spark, request, fold
             jobs = [posting["job_id"] for posting in postings if matches(posting, saved)]
             expected = connection.execute(restricted, {"jobs": jobs}).fetchall()
             assert_same_rows([row[1:] for row in found[saved["filter_id"]]], expected)
+
+
+def test_a_filter_gets_only_the_middle_salaries_of_a_skill_or_place(spark, monkeypatch):
+    job = {"role_category": "Data", "location": "Oakby", "skill": "Go"}
+    rows = [job | {"job_id": f"job-{n}", "salary_midpoint": 5e4 + 2 * n} for n in range(200)]
+    postings, skills = (table_of(spark, columns, rows) for columns in (ARCHIVE_POSTINGS, ARCHIVE_SKILLS))
+    saved = SavedFilters(table_of(spark, SAVED_FILTERS, [{"filter_id": n} for n in range(5)]), postings)
+    real, given = pay.salary_medians, {}
+
+    def counting(counts, *keys, **options):
+        given[keys[-1]] = counts.count()
+        return real(counts, *keys, **options)
+
+    monkeypatch.setattr(pay, "salary_medians", counting)
+    facts = filtered_headlines(postings, skills, saved).where("report_key = 'location_salary'")
+    assert values(facts, "metric", "value") == [("top", 50199.0)] * 5 + [("top_count", 200.0)] * 5
+    assert given["skill"] == given["location"] == 2 * 5
+
+
+def test_middle_counts_keep_the_median_and_size_of_every_group(spark, any_limits):
+    rng, groups = random.Random(0), {cell: [-7, 10**12 + cell % 3, cell][: cell % 3 + 1] for cell in range(6)}
+    keys = ["common"] * 150 + [f"rare {n}" for n in range(12) for _ in range(n + 1)] + [None]
+    rows = [(rng.randrange(7), key, rng.choice([None, *map(float, range(30))]), rng.randrange(1, 4)) for key in keys]
+    counts = small_table(spark, rows, f"cell bigint, skill string, salary_midpoint double, {WEIGHT} bigint")
+    members = measure(small_table(spark, groups.items(), "cell bigint, groups array<bigint>"))
+    listed = [
+        ((group, key), salary)
+        for cell, key, salary, weight in rows
+        for group in groups.get(cell, []) * weight
+        if None not in (key, salary)
+    ]
+    samples = grouped(listed, lambda row: row[0])
+    expected = [(*name, median(row[1] for row in sample), len(sample)) for name, sample in samples.items()]
+    middles = middle_counts(counts, members, "filter_id", "skill", "salary_midpoint")
+    assert_same_rows(values(pay.salary_medians(middles, "filter_id", "skill")), expected)
