@@ -11,6 +11,7 @@ A long list of skills has too many branches. Such seekers meet candidates in Min
 until an exact search for a fixed random panel of them shows that little is left to gain.
 """
 
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 from statistics import fmean, stdev
@@ -18,10 +19,12 @@ from statistics import fmean, stdev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import join_lookup, join_skewed
+from jobloom.operators.joins import hot_keys, join_lookup, join_salted, join_skewed
+from jobloom.operators.projection import with_computed
 from jobloom.operators.ranking import top
+from jobloom.session import broadcast_bytes, group_rows, using_settings
 from jobloom.skills.vocabulary import skill_codes, skill_vocabulary
-from jobloom.sources.workspace import Measured, measure, stage
+from jobloom.sources.workspace import Measured, checkpoint, discard, measure, stage
 
 _SCORED_PER_NODE = 16
 
@@ -30,8 +33,14 @@ _LONGEST_BRANCHING = 16
 _FIRST_BANDS = 8
 _PANEL_SEEKERS = 64
 
+# Visited nodes are sent to the candidates in up to this many broadcasts; beyond that, the candidates are shuffled.
+_MOST_BROADCASTS = 64
+# Stored candidates take over ten times their size once sorted, so they are read in small splits.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 # ``size`` counts all of a posting's skills; ``codes`` lists those that some other job has too.
 _PROFILE = ("job_id", "market", "codes", "size")
+_SEEKER = ("job_id", "market")
 _MATCHES = "array<struct<distance: double, comparable_job_id: string, comparable_salary: double>>"
 
 
@@ -49,17 +58,20 @@ def comparable_postings(postings: DataFrame, skills: DataFrame, k: int = 5, qual
     )
     salaried = top(profiles.dropna(subset="salary_midpoint"), k, "job_id", by=["market", "codes", "size"]).drop("rank")
     root = {"node": F.col("market"), "used": F.lit(0)}
-    entries = salaried.withColumns(root)
-    seekers = profiles.where(F.isnull("salary_midpoint")).withColumns(root)
+    parts = [stage(_side_by_side(salaried, profiles.count()).withColumns(root))]
+    seekers = profiles.where(F.isnull("salary_midpoint")).distinct().withColumns(root)
     seekers = seekers.withColumns({"best": F.array().cast(_MATCHES), "branches": _children(F.size("codes"))})
 
     is_open = F.size("branches") > 0
     goes_on = is_open & _can_branch()
     resting: list[DataFrame] = []
     for depth in count(1):
-        visits = seekers.select(*_PROFILE, "best", F.inline("branches"))
-        entries = _descend(entries, visits, k)
-        searched = stage(_visit(visits, entries, depth, k))
+        nodes = _visited_nodes(seekers, k)
+        above, parts = parts, _descend(reduce(DataFrame.union, parts), nodes)
+        for part in above:
+            discard(part)
+        with using_settings(postings.sparkSession, _SMALL_SPLITS):
+            searched = stage(_visit(seekers, reduce(DataFrame.union, parts), nodes, depth, k))
         everyone = reduce(DataFrame.union, [*resting, searched])
         found, possible_gain, going_on = everyone.agg(*_progress(k), F.count_if(goes_on)).first()
         if found >= quality * (found + possible_gain):
@@ -94,17 +106,52 @@ def _children(at_most: Column) -> Column:
     return F.transform(_unused_codes(at_most), lambda code, skipped: F.struct(*_child(code, skipped)))
 
 
-def _descend(entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """Move candidates one level down, into the visited nodes where they don't have too many skills to matter."""
-    nodes = visits.groupBy("node").agg(F.min(_to_beat(k) / F.size("codes")).alias("strictness"))
-    unused = entries.select("*", F.posexplode(_unused_codes(F.size("codes"))).alias("skipped", "code"))
-    children = unused.select(*_PROFILE, "salary_midpoint", *_child(F.col("code"), F.col("skipped")))
-    useful = join_lookup(children, nodes, ["node"]).where(F.col("size") * F.col("strictness") <= 1)
-    return stage(useful.drop("strictness"))
+def _side_by_side(candidates: DataFrame, at_most: int) -> DataFrame:
+    """Order the candidates by market and skills, so that a task can cut a node to its shortlist before any shuffle."""
+    spark = candidates.sparkSession
+    tasks = max(at_most // group_rows(spark) + 1, spark.sparkContext.defaultParallelism)
+    return candidates.repartitionByRange(tasks, "market", "codes").sortWithinPartitions("market", "codes")
+
+
+def _visited_nodes(seekers: DataFrame, k: int) -> Measured:
+    """Each ``node`` of the seekers' branches, with its ``count`` of visits and the ``strictness`` of the laxest."""
+    visits = seekers.select("market", (_to_beat(k) / F.size("codes")).alias("strictness"), F.inline("branches"))
+    figures = F.min("strictness").alias("strictness"), F.count("*").alias("count")
+    return measure(visits.groupBy("node").agg(F.min("market").alias("market"), *figures))
+
 
+def _descend(entries: DataFrame, nodes: Measured) -> list[DataFrame]:
+    """Move candidates one level down, into the visited nodes where they don't have too many skills to matter.
 
-def _visit(visits: DataFrame, entries: DataFrame, depth: int, k: int) -> DataFrame:
-    """One row per seeker with its ``best`` matches so far and the ``branches`` still worth following."""
+    The candidates far outnumber the nodes and stay where they are. Nodes that exceed one broadcast are sent a range of
+    markets at a time, and each range gives a staged table.
+    """
+
+    def moved(parents: DataFrame, visited: Measured) -> DataFrame:
+        unused = parents.select("*", F.posexplode(_unused_codes(F.size("codes"))).alias("skipped", "code"))
+        children = unused.select(*_PROFILE, "salary_midpoint", *_child(F.col("code"), F.col("skipped")))
+        limits = replace(visited, rows=visited.rows.select("node", "strictness"))
+        return stage(join_lookup(children, limits, ["node"]).where("size * strictness <= 1").drop("strictness"))
+
+    room = broadcast_bytes(entries.sparkSession)
+    if not room < nodes.bytes <= _MOST_BROADCASTS * room:
+        return [moved(entries, nodes)]
+    number = -(-nodes.bytes // room)
+    cut = checkpoint(nodes.rows.repartitionByRange(number, "market", "node").withColumn("part", F.spark_partition_id()))
+    return [
+        moved(
+            entries.where(F.col("market").between(first, last)),
+            Measured(cut.where(F.col("part") == part), size, nodes.bytes // number),
+        )
+        for part, first, last, size in cut.groupBy("part").agg(F.min("market"), F.max("market"), F.count("*")).collect()
+    ]
+
+
+def _visit(seekers: DataFrame, entries: DataFrame, nodes: Measured, depth: int, k: int) -> DataFrame:
+    """One row per seeker with its ``best`` matches so far and the ``branches`` still worth following.
+
+    A visit takes along only the last of its seeker's matches, and brings back only what could displace that.
+    """
 
     def with_bound(branch: Column) -> Column:
         most_shared = depth + 1 + F.size("codes") - branch["used"]
@@ -120,11 +167,20 @@ def _visit(visits: DataFrame, entries: DataFrame, depth: int, k: int) -> DataFra
     # A seeker that cannot branch keeps just each node's first branch, whose bound is the highest.
     children = _children(F.when(_can_branch(), _LONGEST_BRANCHING).otherwise(1))
     deeper = F.when(F.size("shortlist") == width, F.transform(children, with_bound))
-    merged = _merge(
-        join_lookup(visits, shortlists, ["node"], "left"),
-        _shortlist_matches(),
-        k,
-        F.flatten(F.collect_list(deeper)).alias("branches"),
+    visits = seekers.select(*_PROFILE, F.get("best", k - 1).alias("last"), F.inline("branches"))
+    met = join_salted(visits, shortlists, ["node"], hot_keys(nodes.rows, ["node"], weight="count"))
+    better = F.filter(
+        _shortlist_matches(), lambda match: (match["distance"] < 0) & (F.isnull("last") | (match < F.col("last")))
+    )
+    promising = F.filter(deeper, lambda branch: branch["bound"] > F.zeroifnull(-F.col("last.distance")))
+    gains = with_computed(met, matches=F.slice(F.sort_array(better), 1, k), branches=promising)
+    gains = gains.where("size(matches) > 0 OR size(branches) > 0").select(*_SEEKER, "matches", "branches")
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("matches", "branches")]
+    gains = gains.repartition(*_SEEKER).groupBy(*_SEEKER).agg(*gathered)
+    found = F.array_distinct(F.concat("best", F.coalesce("matches", F.array())))
+    merged = seekers.select(*_PROFILE, "best").join(gains, list(_SEEKER), "left")
+    merged = merged.select(
+        *_PROFILE, F.slice(F.sort_array(found), 1, k).alias("best"), F.coalesce("branches", F.array()).alias("branches")
     )
     return merged.withColumn("branches", F.filter("branches", lambda branch: branch["bound"] > _to_beat(k)))
 

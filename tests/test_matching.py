@@ -9,7 +9,7 @@ from jobloom.matching import comparables, queries, reposts
 from jobloom.matching.comparables import comparable_postings
 from jobloom.matching.reposts import reworded_reposts
 from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, RAW_POSTINGS
-from jobloom.session import GROUP_ROWS
+from jobloom.session import BROADCAST_BYTES, GROUP_ROWS
 from tests import brute_force
 from tests.brute_force import grouped, jaccard, tidy
 from tests.odd_tables import read_rows
@@ -178,3 +178,23 @@ def test_long_lists_in_one_market_meet_a_bounded_number_of_candidates(spark, mon
     tables = table_of(spark, ARCHIVE_POSTINGS, postings), table_of(spark, ARCHIVE_SKILLS, skills)
     assert_good_comparables(comparable_postings(*tables), postings, skills, quality=0.9)
     assert searched_exactly == [64] and sum(shortlists) <= 12 * size
+
+
+def test_candidates_stay_in_place_when_the_visited_nodes_exceed_one_broadcast(spark, monkeypatch):
+    rng, real, sent = random.Random(8), comparables.join_lookup, []
+    markets = [{"role_category": role, "seniority": "Senior"} for role in ("Data", "Data", "Web")]
+    postings = [markets[n % 3] | {"job_id": f"j{n}", "salary_midpoint": 5e4 + n if n % 5 else None} for n in range(600)]
+    skills = [{"job_id": f"j{n}", "skill": f"skill {s}"} for n in range(600) for s in rng.sample(range(15), 3)]
+    tables = table_of(spark, ARCHIVE_POSTINGS, postings), table_of(spark, ARCHIVE_SKILLS, skills)
+    expected = values(comparable_postings(*tables))
+
+    def noting(facts, lookup, *arguments):
+        sent.append(getattr(lookup, "fits_broadcast", False))
+        return real(facts, lookup, *arguments)
+
+    monkeypatch.setattr(comparables, "join_lookup", noting)
+    levels = counting_rows(monkeypatch, comparables, "_descend")
+    with settings(spark, {BROADCAST_BYTES: "1500"}):
+        found = comparable_postings(*tables)
+    assert values(found) == expected and all(sent) and len(sent) > len(levels)
+    assert_good_comparables(found, postings, skills, quality=0.9)
