@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from jobloom.collection.markup import CARD_FIELDS, replace_html_with_cards
 from jobloom.operators.joins import join_lookup
 from jobloom.rules import UNKNOWN
+from jobloom.session import prefer_small_batches
 from jobloom.sources.workspace import checkpoint
 
 BLOCKED_STATUS = 403
@@ -21,6 +22,7 @@ def parse_pages(pages: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     Pages are parsed where they are read, so that only cards, and never HTML, are shuffled to drop the copies.
     On a stream, a page is remembered for good.
     """
+    prefer_small_batches(pages.sparkSession)
     fetches = pages.select(
         "page_id",
         "crawl_id",

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.jobloom.broadcastBytes"
 GROUP_ROWS = "spark.jobloom.groupRows"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Results never depend on these settings; only speed and memory use do.
 RECOMMENDED_SETTINGS = {
@@ -54,6 +55,12 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(key, value)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session chooses a size, keep Arrow batches small: several copies of each live outside the heap."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(8 << 20))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size of a table that may be sent whole to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))

@@ -6,13 +6,15 @@ import pytest
 
 from jobloom.collection import drops, markup, queries
 from jobloom.collection.markup import find_cards
+from jobloom.collection.pages import crawl_health
 from jobloom.plans import collection_jobs
 from jobloom.schemas import LISTING_PAGES, RAW_COLUMNS, REQUIRED_COLUMNS, SCRAPED_CARDS
+from jobloom.session import ARROW_BATCH_BYTES
 from jobloom.sources.csv_datasets import read_csv
 from jobloom.sources.postings import SEQS_PER_FILE
 from tests import brute_force
 from tests.odd_tables import read_rows
-from tests.support import assert_same_rows, table_of, values
+from tests.support import assert_same_rows, settings, table_of, values
 
 # All markup and CSV text in this file is made up, and broken on purpose.
 CARD = '<div class="jobCard"><h2 class="title">Engineer</h2></div>'
@@ -99,6 +101,22 @@ def test_crawl_health_classifies_every_page(spark, data_dir):
     assert_same_rows(values(queries.crawl_health(spark, data_dir)), expected)
 
 
+def test_pages_reach_python_in_small_batches(spark, monkeypatch):
+    def checking(batches, fields):
+        for batch in batches:
+            if batch.nbytes > 10 << 20:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield from replace_html([batch], fields)
+
+    replace_html = markup.replace_html_with_cards
+    monkeypatch.setattr("jobloom.collection.pages.replace_html_with_cards", checking)
+    page = table_of(spark, LISTING_PAGES, [{"crawl_id": 1, "html": CARD + " " * 50_000}]).drop("page_id")
+    pages = page.selectExpr("*", "explode(sequence(1L, 600L)) AS page_id")
+    with settings(spark, {ARROW_BATCH_BYTES: "1"}):
+        spark.conf.unset(ARROW_BATCH_BYTES)
+        assert values(crawl_health(pages), "pages", "cards") == [(600, 600)]
+
+
 def test_drops_load_like_the_csv_module_reads_them(spark, data_dir):
     expected = brute_force.loaded_records(read_rows(data_dir, "csv_drops"))
     assert_same_rows(values(queries.read_raw_postings(spark, data_dir)), expected)
