upsert_archive: shuffle each posting once in the merge

Symptom: upsert_archive shuffled 653 MB for 0.073 GB of input.
Evidence: The merged postings were read back and shuffled whole again (135 MB) only to add action and skill_rows, and incoming postings were shuffled with columns that the archive never stores (125 MB).
Fix: Archive.upsert(in_full=True) adds both columns while the merge has the rows grouped by id, and writes the archive from those same rows; unused columns go first, and month files are written without a sort so that the narrower rows cannot enlarge a task. No broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1295 -> 1165 s, shuffle 6.51 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.48 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 780 -> 411 MB; at 6 GB of input CPU 5449 -> 4474 s, shuffle 38.55 -> 28.48 GB, spill 7.81 -> 0.00 GB, read 9.19 -> 8.81 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 1074 -> 839 MB; with hot keys, at 1 GB of input CPU 1188 -> 1061 s, shuffle 6.50 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.46 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 780 -> 411 MB.

@@ -15,9 +15,7 @@ def upsert_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned raw postings into the archive; return every posting with what the merge did to it."""
     archive = Archive(spark, scratch_folder(spark, "archive"), seed_dir=data_dir)
     cleaning = Cleaning(read_table(spark, data_dir, "raw_postings"), folder_options(spark, data_dir))
-    actions = archive.upsert(cleaning.postings)
-    postings, skills = archive.tables()
-    return upkeep.with_skill_rows(postings.join(actions, "job_id", "left").fillna("kept", ["action"]), skills)
+    return archive.upsert(cleaning.postings, in_full=True)
 
 
 def expire_old_postings(spark: SparkSession, data_dir: str) -> DataFrame:

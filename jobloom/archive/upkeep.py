@@ -1,9 +1,9 @@
 """Changes to the two archive tables, and checks on them. All functions leave their inputs untouched."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.cleaning.duplicates import dedup_by_id
@@ -28,19 +28,38 @@ def archivable(cleaned: DataFrame) -> DataFrame:
     return dedup_by_id(cleaned.dropna(subset="job_id"))
 
 
-def merge(stored: ArchiveTables, incoming: DataFrame) -> ArchiveTables:
-    """The tables after ``archivable`` postings have replaced everything stored under their ids."""
+def kept_rows(table: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows that a merge leaves as they are."""
+    return table.join(incoming.select("job_id"), "job_id", "left_anti")
 
-    def replaced(table: DataFrame, rows: DataFrame) -> DataFrame:
-        return table.join(incoming.select("job_id"), "job_id", "left_anti").unionByName(rows.select(table.columns))
 
-    return ArchiveTables(replaced(stored.postings, incoming), replaced(stored.skills, explode_skills(incoming)))
+def merge(stored: ArchiveTables, incoming: DataFrame, kept_postings: DataFrame | None = None) -> ArchiveTables:
+    """The tables after ``archivable`` postings have replaced everything stored under their ids.
 
+    Pass the postings' ``kept_rows`` if they are at hand, so that they are not looked for again.
+    """
+    kept_postings = kept_rows(stored.postings, incoming) if kept_postings is None else kept_postings
+    return ArchiveTables(
+        kept_postings.unionByName(incoming.select(stored.postings.columns)),
+        kept_rows(stored.skills, incoming).unionByName(explode_skills(incoming).select(stored.skills.columns)),
+    )
 
-def merge_actions(stored_postings: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For each incoming id, the ``action`` that a merge takes: ``updated`` or ``inserted``."""
+
+def merge_actions(stored_postings: DataFrame, incoming: DataFrame, columns: Sequence[str] = ("job_id",)) -> DataFrame:
+    """For each incoming id, its ``columns`` and the ``action`` that a merge takes: ``updated`` or ``inserted``."""
     known = stored_postings.select("job_id", F.lit("updated").alias("action"))
-    return incoming.select("job_id").join(known, "job_id", "left").fillna("inserted", ["action"])
+    return incoming.select(*columns).join(known, "job_id", "left").fillna("inserted", ["action"])
+
+
+def merge_outcomes(stored_postings: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming postings with their ``action`` and the ``skill_rows`` that they have once merged.
+
+    An id that is stored several times has as many rows, which ``match`` numbers from 1.
+    """
+    listed = F.array_size("skills_list") if "skills_list" in incoming.columns else F.lit(0)
+    match = F.row_number().over(Window.partitionBy("job_id").orderBy("job_id"))
+    actions = merge_actions(stored_postings, incoming, incoming.columns)
+    return actions.withColumns({"skill_rows": F.zeroifnull(listed).cast("bigint"), "match": match})
 
 
 class Expiry:

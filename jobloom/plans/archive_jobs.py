@@ -1,6 +1,6 @@
 """The jobs that change the stored archive."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from jobloom.archive import upkeep
 from jobloom.concurrency import run_together
 from jobloom.functions.dates import month_label
-from jobloom.schemas import TABLES, ddl
+from jobloom.schemas import ARCHIVE_POSTINGS, TABLES, ddl
 from jobloom.sources.batches import DoneMarkers
 from jobloom.sources.files import Location, read_json, write_json
-from jobloom.sources.tables import ArchiveTables, read_archive, small_table, write_table
+from jobloom.sources.tables import ArchiveTables, read_archive, small_table, unsorted_month_writes, write_table
 from jobloom.sources.workspace import stage
 
 UNKEYED_TABLE = "without_job_id"
@@ -21,6 +21,7 @@ EXPIRY_REPORT = "expiry_report.json"
 
 _MONTHS_FILE = "months.json"
 _TABLE_NAMES = ("archive_postings", "archive_skills")
+_MERGED_COLUMNS = ("seq", *ARCHIVE_POSTINGS, "skills_list")
 
 
 class Archive:
@@ -53,21 +54,30 @@ class Archive:
             return read_archive(self._spark, self._seed_dir)
         return ArchiveTables(*[self._read(name, version, self._holders(name, version)) for name in _TABLE_NAMES])
 
-    def upsert(self, cleaned: DataFrame, expire_as_of: datetime | None = None) -> DataFrame:
+    def upsert(self, cleaned: DataFrame, expire_as_of: datetime | None = None, *, in_full: bool = False) -> DataFrame:
         """Merge a cleaning run in, and return the ``action`` taken for each of its ids.
 
         Postings without an id cannot be keyed; they are set aside in the new version's folder. With ``expire_as_of``,
-        the merged tables are also expired, within the same version.
+        the merged tables are also expired, within the same version. With ``in_full`` instead, all merged postings are
+        returned, each with its ``action``, which may be ``kept``, and its number of ``skill_rows``.
         """
-        version, stored, incoming = self.version() + 1, self.tables(), stage(upkeep.archivable(cleaned))
+        if in_full and expire_as_of:
+            raise ValueError("in_full cannot be combined with expire_as_of")
+        version, stored = self.version() + 1, self.tables()
+        keyed = upkeep.archivable(cleaned.select([name for name in cleaned.columns if name.lower() in _MERGED_COLUMNS]))
         write_table(cleaned.where(F.isnull("job_id")), f"{self.version_dir(version)}/{UNKEYED_TABLE}")
-        merge, changes = partial(upkeep.merge, incoming=incoming), upkeep.merge_changes(stored, incoming)
+        if in_full:
+            return self._merge_in_full(version, stored, keyed)
+
+        incoming = stage(keyed)
+        changes = upkeep.merge_changes(stored, incoming)
         if expire_as_of:
-            expiry = upkeep.Expiry(merge(stored), expire_as_of)
-            all_changes = [changes, expiry.removed(stored)]
-            self._write(version, lambda tables: expiry.remaining(merge(tables)), all_changes, expire_as_of)
+            expiry = upkeep.Expiry(upkeep.merge(stored, incoming), expire_as_of)
+            affected, untouched = self._affected(version, changes, expiry.removed(stored))
+            self._write(version, expiry.remaining(upkeep.merge(affected, incoming)), untouched, expire_as_of)
         else:
-            self._write(version, merge, [changes])
+            affected, untouched = self._affected(version, changes)
+            self._write(version, upkeep.merge(affected, incoming), untouched)
         self._done.add(version)
         return upkeep.merge_actions(stored.postings, incoming)
 
@@ -75,7 +85,8 @@ class Archive:
         """Drop what is past the age limit, and report the rows removed from each table, also as a JSON file."""
         version, stored = self.version() + 1, self.tables()
         expiry = upkeep.Expiry(stored, as_of)
-        self._write(version, expiry.remaining, [expiry.removed(stored)], as_of)
+        affected, untouched = self._affected(version, expiry.removed(stored))
+        self._write(version, expiry.remaining(affected), untouched, as_of)
         counts = run_together(self._spark, *[table.count for table in (*stored, *self.tables(version))])
         removed = {"postings_removed": counts[0] - counts[2], "skill_rows_removed": counts[1] - counts[3]}
         report = {"as_of": as_of.isoformat(), **removed}
@@ -116,21 +127,42 @@ class Archive:
         older = {month: holder for month, holder in holders.items() if month not in newer}
         return upkeep.with_ages(scan(older), date.fromisoformat(ageing["day"])).union(scan(newer))
 
+    def _merge_in_full(self, version: int, stored: ArchiveTables, keyed: DataFrame) -> DataFrame:
+        """Merge, and label each posting while the merge has it grouped by id, so that none is shuffled again."""
+        outcomes = stage(upkeep.merge_outcomes(stored.postings, keyed))
+        incoming = outcomes.where("match = 1")
+        affected, untouched = self._affected(version, upkeep.merge_changes(stored, incoming))
+        rewritten = stage(upkeep.with_skill_rows(upkeep.kept_rows(affected.postings, incoming), stored.skills))
+        self._write(version, upkeep.merge(affected, incoming, rewritten.drop("skill_rows")), untouched)
+        self._done.add(version)
+
+        other_months = self._read(_TABLE_NAMES[0], version, untouched[0])
+        kept = rewritten.unionByName(upkeep.with_skill_rows(other_months, self.tables(version).skills))
+        columns = [*ARCHIVE_POSTINGS, "action", "skill_rows"]
+        return kept.withColumn("action", F.lit("kept")).select(columns).union(outcomes.select(columns))
+
+    def _affected(self, version: int, *changed_rows: ArchiveTables) -> tuple[ArchiveTables, Sequence[dict[str, int]]]:
+        """The rows to rewrite, and the holders of each table's other months.
+
+        A version rewrites the months in which any changed row is dated; the first one rewrites all.
+        """
+        if version == 1:
+            return self.tables(0), [{}, {}]
+        splits = [partial(self._split, name, version - 1, rows) for name, *rows in zip(_TABLE_NAMES, *changed_rows)]
+        affected, untouched = zip(*run_together(self._spark, *splits))
+        return ArchiveTables(*affected), untouched
+
     def _write(
         self,
         version: int,
-        change: Callable[[ArchiveTables], ArchiveTables],
-        changed_rows: list[ArchiveTables],
+        changed: ArchiveTables,
+        untouched: Sequence[dict[str, int]],
         aged_to: datetime | None = None,
     ) -> None:
-        """Apply a change to the months in which any changed row is dated, or to all in the first version."""
-        if version == 1:
-            affected, untouched = self.tables(0), [{}, {}]
-        else:
-            splits = [partial(self._split, name, version - 1, rows) for name, *rows in zip(_TABLE_NAMES, *changed_rows)]
-            affected, untouched = zip(*run_together(self._spark, *splits))
-        tables = zip(_TABLE_NAMES, change(ArchiveTables(*affected)))
-        written = run_together(self._spark, *[partial(self._write_months, *table, version) for table in tables])
+        """Store the changed months, and list them together with the untouched ones."""
+        tables = zip(_TABLE_NAMES, changed)
+        with unsorted_month_writes(self._spark):
+            written = run_together(self._spark, *[partial(self._write_months, *table, version) for table in tables])
         listing = {name: old | new for name, old, new in zip(_TABLE_NAMES, untouched, written)}
         if aged_to:
             listing["ageing"] = {"version": version, "day": aged_to.date().isoformat()}

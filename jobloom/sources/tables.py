@@ -1,6 +1,7 @@
 """Parquet tables, and the small results that pass between Spark and the application."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -11,9 +12,11 @@ from pyspark.sql.types import StructType
 from jobloom.functions.dates import month_label
 from jobloom.functions.text import column
 from jobloom.schemas import TABLES, ddl
-from jobloom.session import broadcast_bytes
+from jobloom.session import broadcast_bytes, using_settings
 from jobloom.sources.files import Location
 
+_OPEN_MONTHS = 24
+
 
 class ArchiveTables(NamedTuple):
     postings: DataFrame
@@ -63,6 +66,14 @@ def write_by_month(rows: DataFrame, path: str) -> DataFrame:
     return stored if "year_month" in rows.columns else stored.drop("year_month")
 
 
+def unsorted_month_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task keeps a file open for each month, and so holds encoded pages instead of sorting rows.
+
+    One that meets more than two years of months sorts the rest of its rows after all.
+    """
+    return using_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_MONTHS)})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows held by the application; reading it needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,6 +2,8 @@ import json
 from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
+
 from jobloom.archive import upkeep
 from jobloom.plans import archive_jobs
 from jobloom.plans.archive_jobs import Archive
@@ -60,6 +62,23 @@ def test_a_merge_survives_a_stop_between_its_writes_and_a_repeat(spark, tmp_path
     assert contents(archive) == merged
 
 
+def test_a_merge_in_full_returns_what_it_stored_even_for_null_and_repeated_ids(spark, tmp_path):
+    odd = [{"job_id": job, "skill": "Go", "date_posted": KEPT} for job in (None, "", "old", "twice", "twice")]
+    seed = write_tables(tmp_path, {name: rows + odd for name, rows in SEED.items()})
+    full, plain = (Archive(spark, str(tmp_path / name), seed) for name in ("full", "plain"))
+    skill_less = [{"seq": 5, "job_id": "no list"}, {"seq": 6, "job_id": "", "skills_list": []}]
+    later = [{"seq": 7, "job_id": "old", "date_posted": date(2025, 3, 5), "skills_list": ["Go", None]}]
+    for rows in (INCOMING + skill_less * 2, later, []):
+        incoming = table_of(spark, CLEANED_POSTINGS, rows)
+        merged, actions = full.upsert(incoming, in_full=True), plain.upsert(incoming)
+        postings, skills = plain.tables()
+        expected = upkeep.with_skill_rows(postings.join(actions, "job_id", "left").fillna("kept", ["action"]), skills)
+        assert (merged.dtypes, values(merged)) == (expected.dtypes, values(expected))
+        assert list(map(values, full.tables())) == [values(postings), values(skills)]
+    with pytest.raises(ValueError, match="in_full"):
+        full.upsert(incoming, SNAPSHOT_TIME, in_full=True)
+
+
 def test_an_archive_can_start_empty(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.upsert(table_of(spark, CLEANED_POSTINGS, INCOMING))

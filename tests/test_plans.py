@@ -11,14 +11,14 @@ from jobloom.cleaning.steps import CleaningOptions, screen
 from jobloom.dashboard.selections import SavedFilters, restrict
 from jobloom.insights.demand import hiring_velocity
 from jobloom.operators.joins import join_lookup
-from jobloom.plans import collection_jobs
+from jobloom.plans import archive_jobs, collection_jobs
 from jobloom.rules import SNAPSHOT_TIME
 from jobloom.schemas import ARCHIVE_POSTINGS, FACETS, SAVED_FILTERS
 from jobloom.sources.partitions import PartitionedTable
 from jobloom.sources.tables import read_table
 from jobloom.sources.workspace import stage
 from jobloom.streaming.cards import sessions_near
-from tests.support import table_of, tight_limits
+from tests.support import settings, table_of, tight_limits
 
 # Jobs with loops, models or stored state, where having nothing to work on is a case of its own.
 MULTI_STEP_JOBS = [
@@ -53,6 +53,18 @@ def test_cleaning_is_two_thinned_shuffles_and_parses_skills_once_in_the_jvm(spar
     assert "EvalPython" not in plan and "description_snippet" not in plan
 
 
+def test_a_merge_shuffles_each_posting_once_and_only_what_it_stores(spark, small_dir, plan_of, monkeypatch):
+    staged = []
+    monkeypatch.setattr(archive_jobs, "stage", lambda rows: staged.append(rows) or stage(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not operators(plan_of(named_queries()["upsert_archive"](spark, small_dir)), "Exchange")
+        incoming, kept = map(plan_of, staged)
+    for plan in (incoming, kept):
+        (whole_rows,) = [shuffle for shuffle in operators(plan, "Exchange") if "title" in shuffle]
+        assert "skills_clean" not in whole_rows
+        assert not any("job_id" in broadcast for broadcast in operators(plan, "BroadcastExchange"))
+
+
 def test_html_is_never_shuffled_once_it_is_too_large_to_broadcast(spark, small_dir, plan_of):
     with tight_limits(spark):
         (shuffle,) = operators(plan_of(named_queries()["extract_job_cards"](spark, small_dir)), "Exchange")
