@@ -20,7 +20,7 @@ from jobloom.sources.workspace import Measured, checkpoint, measure, stage
 
 _MAX_RECORD_BYTES = 256 << 20
 _EMPTY_LINES = ("", "\r")
-_RECORD = ("file_path", "place", "values", "width", "stray")
+_RECORD = ("file_path", "place", "values", "width", "stray", "heading")
 
 
 class MalformedCsvError(ValueError):
@@ -91,20 +91,30 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed_pieces(pieces: DataFrame) -> DataFrame:
-    """Parse each piece as if it were a record. Its text is kept only if it may be needed and the values lack it."""
-    parsed = _parsed(pieces).withColumn("certain", _is_whole(F.col("if_outside")) & _is_whole(F.col("if_inside")))
+    """Parse each piece as if it were a record. Its text is kept only if it may be needed and the values lack it.
+
+    A piece is ``plain`` if it is a whole record unless its block starts within quotes, and ``certain`` if even then.
+    """
+    plain = F.col("plain")
+    pieces = pieces.withColumn("plain", _is_whole(F.col("if_outside")))
+    parsed = _parsed(pieces, plain & (F.col("if_outside.started") == 1))
+    parsed = parsed.withColumn("certain", plain & _is_whole(F.col("if_inside")))
     return parsed.withColumn("text", F.when(~F.col("certain"), F.nullif("text", F.array_join("values", ","))))
 
 
-def _parsed(texts: DataFrame) -> DataFrame:
-    """Add the ``values`` of the record in ``text``, its ``width``, 0 for an empty line, and if a quote is ``stray``."""
+def _parsed(texts: DataFrame, first_in_block: Column) -> DataFrame:
+    """Add the ``values`` of the record in ``text``, its ``width``, 0 for an empty line, and if a quote is ``stray``.
+
+    Only a block's first record can be a header; ``heading`` repeats its values and is null for all others.
+    """
     text = F.col("text")
     findings = {
         "values": F.transform("fields", unquote),
         "width": F.when(text.isin(*_EMPTY_LINES), 0).otherwise(F.size("fields")),
         "stray": text.contains("\n") & F.exists("fields", runs_on),
     }
-    return texts.withColumn("fields", split_record(_without_line_end(text))).withColumns(findings).drop("fields")
+    parsed = texts.withColumn("fields", split_record(_without_line_end(text))).withColumns(findings).drop("fields")
+    return parsed.withColumn("heading", F.when(first_in_block, F.col("values")))
 
 
 def _without_line_end(text: Column) -> Column:
@@ -140,7 +150,9 @@ def _records(pieces: DataFrame, carried: Measured, max_record_bytes: int) -> Dat
     def traced(some: DataFrame) -> DataFrame:
         return join_lookup(some, carried, ["block"], "left").withColumn("trace", _true_trace(F.isnotnull("carried")))
 
-    doubtful, is_whole = traced(pieces.where("NOT certain")), _is_whole(F.col("trace"))
+    # If no block starts within quotes, plain pieces are settled too, and row groups that hold no others are skipped.
+    settled = F.col("certain" if carried.count else "plain")
+    doubtful, is_whole = traced(pieces.where(~settled)), _is_whole(F.col("trace"))
     parts = stage(
         doubtful.where(~is_whole).select(
             "file_path",
@@ -148,19 +160,21 @@ def _records(pieces: DataFrame, carried: Measured, max_record_bytes: int) -> Dat
             "place",
             F.coalesce("text", F.array_join("values", ",")).alias("text"),
             "trace.closes",
+            "trace.started",
         )
     ).groupBy("file_path", "record")
     _require_none(
         parts.agg(F.some("closes").alias("closes"), _size_problem(max_record_bytes)),
         F.when(~F.col("closes"), "a quote that is never closed").otherwise(F.col("size_problem")),
     )
-    joined = _parsed(parts.agg(_joined_text())).withColumnRenamed("record", "place")
+    texts = parts.agg(_joined_text(), F.max("started").alias("started"))
+    joined = _parsed(texts, F.col("started") == 1).withColumnRenamed("record", "place")
 
-    # Pieces that are certain need no lookup, and go round it if it would shuffle them.
+    # Pieces that are settled need no lookup, and go round it if it would shuffle them.
     looked_up = traced(pieces) if carried.fits_broadcast else doubtful
     records = looked_up.where(is_whole).select(*_RECORD).union(stage(joined.select(*_RECORD)))
     if not carried.fits_broadcast:
-        records = records.union(pieces.where("certain").select(*_RECORD))
+        records = records.union(pieces.where(settled).select(*_RECORD))
     return records.where("width > 0")
 
 
@@ -174,18 +188,25 @@ def _joined_text() -> Column:
 
 
 def _file_accounts(records: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Per file with any record: its header, its faults, and its records as ``scanned`` and as ``parsed``."""
-    parsed = measure(
-        records.groupBy("file_path").agg(
-            F.count("*").alias("parsed"),
-            F.min("place").alias("header_place"),
-            F.max("width").alias("widest"),
-            F.some("stray").alias("has_stray"),
-        )
+    """Per file with any record: its header, its faults, and its records as ``scanned`` and as ``parsed``.
+
+    The few records that may be headers are counted apart, so one pass finds them without reading all values.
+    """
+    by_heading = records.groupBy("file_path", "heading").agg(
+        F.count("*").alias("parsed"),
+        F.min("place").alias("place"),
+        F.max("width").alias("width"),
+        F.some("stray").alias("stray"),
+    )
+    parsed = by_heading.groupBy("file_path").agg(
+        F.sum("parsed").alias("parsed"),
+        F.min("place").alias("header_place"),
+        F.max("width").alias("widest"),
+        F.some("stray").alias("has_stray"),
+        F.min_by("heading", "place").alias("header"),
     )
-    headers = join_lookup(records, parsed, ["file_path"]).where("place = header_place")
     scanned = blocks.groupBy("file_path").agg(F.sum("started").alias("scanned")).where("scanned > 0")
-    accounts = scanned.join(headers.select(*parsed.rows.columns, F.col("values").alias("header")), "file_path", "full")
+    accounts = scanned.join(parsed, "file_path", "full")
     return numbered(accounts.fillna(0, ["scanned", "parsed"]), ["file_path"], "file_no")
 
 

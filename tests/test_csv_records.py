@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from jobloom.collection.drops import folder_records, read_drop_folder, split_rec
 from jobloom.sources import csv_records
 from jobloom.sources.csv_records import MalformedCsvError, record_texts, scan_csv
 from jobloom.sources.postings import read_curated, read_raw
+from jobloom.sources.workspace import stage
 from tests.support import settings, values
 
 HEADER = ["job_id", "title", "company"]
@@ -165,6 +167,32 @@ def test_a_record_that_is_scanned_but_not_parsed_is_noticed(spark, tmp_path, mon
         scan_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("lines", [1, 3, 100])
+def test_a_header_may_follow_empty_blocks_span_lines_and_recur_as_a_record(spark, tmp_path, any_limits, lines):
+    header = '"job\nid",title\n'
+    (tmp_path / "0.csv").write_text("\n" * 5 + header + ",\n\na,\na,\n" + header)
+    (tmp_path / "1.csv").write_text(header)
+    with small_blocks(spark, lines=lines):
+        scan = scan_csv(spark, str(tmp_path))
+    assert (scan.header, scan.scanned) == (["job\nid", "title"], 4)
+    assert [row[2] for row in values(scan.records)] == [["", ""], ["a", ""], ["a", ""], scan.header]
+
+
+def test_single_line_records_are_checked_in_one_pass_that_skips_their_values(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "raw.csv").write_text("a,b\n" + '1,2\n3,"4,5"\n' * 20)
+    plans, numbered = [], csv_records.numbered
+    monkeypatch.setattr(csv_records, "stage", lambda rows: plans.append(rows) or stage(rows))
+    monkeypatch.setattr(csv_records, "numbered", lambda rows, *rest: plans.append(rows) or numbered(rows, *rest))
+    with small_blocks(spark):
+        assert scan_csv(spark, str(tmp_path)).records.count() == 40
+    _, parts, _, accounts = plans
+    parts.explain("formatted")
+    assert re.search(r"PushedFilters: .*Not\(EqualTo\(plain,true\)\)", capsys.readouterr().out)
+    accounts.explain("formatted")
+    (pieces_read,) = re.findall("ReadSchema: .*if_outside.*", capsys.readouterr().out)
+    assert "values" not in pieces_read
+
+
 def test_a_compressed_file_with_repeated_names_and_bad_bytes(spark, tmp_path):
     (tmp_path / "raw.csv.gz").write_bytes(gzip.compress(b"a,A,\n1,\xff,3"))
     raw = read_raw(spark, str(tmp_path))
