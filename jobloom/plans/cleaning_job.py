@@ -12,7 +12,7 @@ from jobloom.concurrency import run_together
 from jobloom.sources.files import write_json
 from jobloom.sources.folders import require_apart
 from jobloom.sources.postings import scan_raw
-from jobloom.sources.tables import write_by_month, write_table
+from jobloom.sources.tables import unsorted_month_writes, write_by_month, write_table
 from jobloom.sources.workspace import stage
 
 POSTINGS_TABLE = "cleaned_postings"
@@ -48,8 +48,8 @@ class CleaningOutputs:
 class Cleaning:
     """One cleaning of some raw postings.
 
-    The two deduplication shuffles and all parsing run once, into a staged table. The role medians, both output
-    tables and the audit each read only the columns they need from there. Where it is known how many records were
+    The two deduplication shuffles and all parsing run once, into a staged table. The role medians, the analysis
+    table and the audit each read only the columns they need from there. Where it is known how many records were
     ``scanned`` in the input's files, no report is written unless as many rows reached the cleaner.
     """
 
@@ -82,17 +82,22 @@ class Cleaning:
 
     def write(self, output_dir: str, input_name: str) -> CleaningOutputs:
         """Create or replace both tables and the report in ``output_dir``."""
-        postings = self.postings
-        if "date_posted" in postings.columns:
-            # Otherwise every task would leave a file in every month. Skill lists are expanded only after this shuffle.
-            postings = postings.hint("rebalance", "year_month")
-        outputs = run_together(
+        tables, audit = run_together(
             self._raw.sparkSession,
-            lambda: write_by_month(postings, f"{output_dir}/{POSTINGS_TABLE}"),
-            lambda: write_by_month(explode_skills(postings), f"{output_dir}/{SKILLS_TABLE}"),
+            lambda: self._write_tables(output_dir),
             lambda: self.write_report(f"{output_dir}/{REPORT_FILE}", input_name),
         )
-        return CleaningOutputs(*outputs)
+        return CleaningOutputs(*tables, audit)
+
+    def _write_tables(self, output_dir: str) -> tuple[DataFrame, DataFrame]:
+        """The skill table comes from the stored postings, which already lie together by month."""
+        postings = self.postings
+        if "date_posted" in postings.columns:
+            # Otherwise every task would leave a file in every month.
+            postings = postings.hint("rebalance", "year_month")
+        stored = write_by_month(postings, f"{output_dir}/{POSTINGS_TABLE}")
+        with unsorted_month_writes(stored.sparkSession):
+            return stored, write_by_month(explode_skills(stored), f"{output_dir}/{SKILLS_TABLE}")
 
 
 def require_all_rows(path: str, *, expected: int, found: int) -> None:

@@ -7,18 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.catalog import named_queries
+from jobloom.cleaning.skill_lists import explode_skills
 from jobloom.cleaning.steps import CleaningOptions, screen
 from jobloom.dashboard.selections import SavedFilters, restrict
 from jobloom.insights.demand import hiring_velocity
 from jobloom.operators.joins import join_lookup
-from jobloom.plans import archive_jobs, collection_jobs
+from jobloom.plans import archive_jobs, cleaning_job, collection_jobs
 from jobloom.rules import SNAPSHOT_TIME
-from jobloom.schemas import ARCHIVE_POSTINGS, FACETS, SAVED_FILTERS
+from jobloom.schemas import ARCHIVE_POSTINGS, FACETS, RAW_POSTINGS, SAVED_FILTERS
 from jobloom.sources.partitions import PartitionedTable
-from jobloom.sources.tables import read_table
+from jobloom.sources.tables import read_table, write_by_month
 from jobloom.sources.workspace import stage
 from jobloom.streaming.cards import sessions_near
-from tests.support import settings, table_of, tight_limits
+from tests.support import settings, table_of, tight_limits, values
 
 # Jobs with loops, models or stored state, where having nothing to work on is a case of its own.
 MULTI_STEP_JOBS = [
@@ -53,6 +54,20 @@ def test_cleaning_is_two_thinned_shuffles_and_parses_skills_once_in_the_jvm(spar
     assert "EvalPython" not in plan and "description_snippet" not in plan
 
 
+def test_the_skill_table_is_whole_without_a_shuffle_of_its_own(spark, tmp_path, plan_of, monkeypatch):
+    written = []
+    monkeypatch.setattr(cleaning_job, "write_by_month", lambda *args: written.append(args[0]) or write_by_month(*args))
+    usual = {"company": "Acme", "role_category": "Data", "skills": "py|k8s"}
+    rows = [
+        usual | {"seq": seq, "job_id": job, "title": f"Title {seq}", "date_posted": f"{2025 + seq}-03-01"}
+        for seq, job in enumerate([None, "", "a", " a", *map(str, range(30))])
+    ]
+    cleaning = cleaning_job.Cleaning(table_of(spark, RAW_POSTINGS, rows * 2), CleaningOptions(SNAPSHOT_TIME))
+    skills = values(cleaning.write(str(tmp_path), "raw").skills)
+    assert skills == values(explode_skills(cleaning.postings)) and len(skills) == 2 * len(rows)
+    assert [len(operators(plan_of(table), "Exchange")) for table in written] == [1, 0]
+
+
 def test_a_merge_shuffles_each_posting_once_and_only_what_it_stores(spark, small_dir, plan_of, monkeypatch):
     staged = []
     monkeypatch.setattr(archive_jobs, "stage", lambda rows: staged.append(rows) or stage(rows))
