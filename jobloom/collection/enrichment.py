@@ -1,7 +1,7 @@
 """Filling in what a job card lacks, so that it can be cleaned like a full posting."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,13 @@ from jobloom.functions.text import squash
 from jobloom.matching.listings import CARD_LISTING
 from jobloom.operators.joins import join_lookup
 from jobloom.operators.ranking import first_per_key
-from jobloom.operators.timeline import numbered
+from jobloom.operators.timeline import Timeline, numbered
 from jobloom.skills.spellings import mentions
 from jobloom.sources.tables import ArchiveTables
 from jobloom.sources.workspace import measure, stage
 
-# What a card lacks -> the column of the card by which the archive tells it.
-_LEARNT_FROM = {"role_category": "title", "seniority": "title", "company_tier": "company"}
+# A column of a card -> what the card lacks and the archive tells by that column.
+_LEARNT_BY = {"title": ("role_category", "seniority"), "company": ("company_tier",)}
 _CARD = ["page_id", "card_no"]
 
 
@@ -33,21 +33,37 @@ def complete_cards(cards: DataFrame, archive: ArchiveTables, rules: SkillRules,
     so that its later sightings are recognised as duplicates.
     """
     cards = stage(with_annual_pay(cards))
-    first_seen = cards.groupBy(*CARD_LISTING).agg(F.min("scraped_at").cast("date").alias("date_posted"))
-    usual = [_commonest(archive.postings, trait, key) for trait, key in _LEARNT_FROM.items()]
-    order, skills, first_seen, *usual = run_together(
+    usual = [_usual_traits(archive.postings, key) for key in _LEARNT_BY]
+    sightings, skills, *usual = run_together(
         cards.sparkSession,
-        lambda: numbered(cards.select("scraped_at", *_CARD), ["scraped_at", *_CARD], "seq").drop("scraped_at"),
+        lambda: _sightings(cards),
         lambda: _described_skills(cards, archive.skills, rules),
-        *(partial(measure, lookup) for lookup in (first_seen, *usual)),
+        *(partial(measure, lookup) for lookup in usual),
     )
-    postings = join_lookup(cards.join(order, _CARD).join(skills, _CARD, "left"), first_seen, CARD_LISTING, "left")
-    for lookup, key in zip(usual, _LEARNT_FROM.values()):
+    postings = cards.join(sightings, _CARD).join(skills, _CARD, "left")
+    for lookup, key in zip(usual, _LEARNT_BY):
         postings = join_lookup(postings.withColumn("loose", squash(key)), lookup, ["loose"], "left")
     aged = postings.withColumn("days_since_posted", F.datediff(date_literal(as_of.date()), "date_posted"))
     return as_raw_postings(aged, "seq")
 
 
+def _sightings(cards: DataFrame) -> DataFrame:
+    """Per card, its ``seq`` and the day on which its listing was first seen.
+
+    Listings are nearly as many as cards, so the day is found among the cards' keys and not looked up for whole cards.
+    """
+    is_listing = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CARD_LISTING))
+    listings = Timeline.of(cards.select(*_CARD, "scraped_at", *CARD_LISTING), CARD_LISTING, _CARD)
+    dated = listings.with_lowest("date_posted", F.when(is_listing, F.col("scraped_at").cast("date"))).rows
+    return numbered(dated.drop(*CARD_LISTING), ["scraped_at", *_CARD], "seq").drop("scraped_at")
+
+
+def _usual_traits(postings: DataFrame, key: str) -> DataFrame:
+    """One lookup for all that a column tells, so that the cards are joined on it only once."""
+    traits = [_commonest(postings, trait, key) for trait in _LEARNT_BY[key]]
+    return reduce(lambda some, more: some.join(more, "loose", "full"), traits)
+
+
 def _commonest(postings: DataFrame, trait: str, key: str) -> DataFrame:
     counts = postings.groupBy(squash(key).alias("loose"), trait).count().dropna()
     return first_per_key(counts, ["loose"], F.desc("count"), trait).drop("count")

@@ -59,6 +59,10 @@ class Timeline:
         """Add the sum of the value over the key's earlier rows."""
         return self._add(name, value, _sum_before, F.sum(value), lambda own, carry: own + F.zeroifnull(carry))
 
+    def with_lowest(self, name: str, value: Column) -> "Timeline":
+        """Add the lowest non-null value among all the key's rows."""
+        return self._add(name, value, _lowest, F.min(value), F.least)
+
     def _add(
         self,
         name: str,
@@ -88,5 +92,9 @@ def _last_before(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
+def _lowest(value: Column, window: WindowSpec) -> Column:
+    return F.min(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))

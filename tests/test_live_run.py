@@ -7,18 +7,20 @@ from datetime import date, datetime
 import pytest
 
 from jobloom.cleaning.steps import CleaningOptions
+from jobloom.collection.enrichment import complete_cards
 from jobloom.collection.sql import CARDS_TO_RAW_POSTINGS
 from jobloom.plans import cleaning_job, market_run, queries
 from jobloom.plans.collection_jobs import RAW_TABLE
 from jobloom.plans.sql import MARKET_RUN
 from jobloom.rules import SNAPSHOT_TIME
-from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, LISTING_PAGES, RAW_POSTINGS
+from jobloom.schemas import ARCHIVE_POSTINGS, ARCHIVE_SKILLS, LISTING_PAGES, RAW_POSTINGS, SCRAPED_CARDS
 from jobloom.sources.tables import ArchiveTables
 from tests import brute_force
 from tests.odd_tables import read_rows, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, table_of, values
 
 CARD = ("title", "company", "location", "salary_raw", "description_snippet", "remote_type")
+COLLECTED_CARDS = {"page_id": "bigint", "card_no": "int", **SCRAPED_CARDS, "description_snippet": "string"}
 
 
 def commonest(archive, trait, key):
@@ -75,6 +77,35 @@ def test_a_live_run_is_a_run_over_cards_completed_one_by_one(spark, tmp_path, mo
     assert_same_rows(stored, [tuple(map(card.get, compared)) for card in cards])
 
 
+def test_cards_are_dated_without_joining_them_by_listing(spark, any_limits, capsys):
+    seen = [("Acme", 9), ("Acme", None), *[("Acme", 5)] * 30, ("Acme", 2), (None, 3), ("", 4), ("Undated", None)]
+    rows = [
+        {"page_id": page, "card_no": 1, "title": "Poet", "location": "Oslo", "company": company}
+        | {"scraped_at": day and datetime(2025, 3, day)}
+        for page, (company, day) in enumerate(seen)
+    ]
+    archive = ArchiveTables(table_of(spark, ARCHIVE_POSTINGS, []), table_of(spark, ARCHIVE_SKILLS, []))
+    postings = complete_cards(table_of(spark, COLLECTED_CARDS, [*rows, rows[-2]]), archive, {}, SNAPSHOT_TIME)
+
+    # Each copy of a repeated card meets the numbers of both.
+    assert Counter(values(postings, "company", "date_posted")) == {
+        ("Acme", "2025-03-02"): 33, (None, None): 1, ("", "2025-03-04"): 4, ("Undated", None): 1,
+    }
+    postings.explain("formatted")
+    join_keys = re.findall("Left keys .*", capsys.readouterr().out)
+    assert join_keys and not any("location" in keys for keys in join_keys)
+
+
+def test_a_title_may_tell_only_a_role_or_only_a_level(spark):
+    known = [("Poet", "Arts", None), ("Chief", None, "Lead"), ("Cook", None, None), (None, "Any", "Mid")]
+    names = ("title", "role_category", "seniority")
+    postings = table_of(spark, ARCHIVE_POSTINGS, [dict(zip(names, row)) for row in known])
+    archive = ArchiveTables(postings, table_of(spark, ARCHIVE_SKILLS, []))
+    rows = [{"page_id": page, "card_no": 1, "title": row[0]} for page, row in enumerate(known)]
+    completed = complete_cards(table_of(spark, COLLECTED_CARDS, rows), archive, {}, SNAPSHOT_TIME)
+    assert_same_rows(values(completed, *names), [*known[:3], (None, None, None)])
+
+
 def test_a_card_needs_a_known_title_and_a_described_skill(spark, tmp_path):
     # A made-up listing page.
     shown = [("PIPE<b>fitter</b>", "Use<br>py, <b>Pipe</b><i>Bending</i>."), ("Pipe Fitter", "Happy!"), ("Poet", "py")]

@@ -115,6 +115,17 @@ def test_timeline_agrees_with_a_plain_loop(spark, any_limits):
     assert_same_rows(values(timeline.rows), expected)
 
 
+def test_the_lowest_value_reaches_every_row_of_its_key(spark, any_limits):
+    rows = [(key, time, abs(time - 150) if time % 9 == 0 else None) for time, key in enumerate(skewed_keys(300))]
+    expected = [
+        (*row, min((mark for _, _, mark in group if mark is not None), default=None))
+        for group in brute_force.grouped(rows, lambda row: row[0]).values()
+        for row in group
+    ]
+    timeline = Timeline.of(small_table(spark, rows, "key string, time int, mark int"), ["key"], ["time"])
+    assert_same_rows(values(timeline.with_lowest("lowest", F.col("mark")).rows), expected)
+
+
 def test_numbering_a_large_table_uses_many_tasks(spark):
     with tight_limits(spark), settings(spark, UNCOALESCED):
         result = numbered(spark.range(1000).repartition(4), ["id"], "number")
